@@ -39,6 +39,7 @@ def source_freshness(
         .groupBy(*exprs("source", success_at))
         .agg(
             *exprs(
+                "count(*) AS runs",
                 "count_if(status = 'FAILED') AS failed_runs",
                 "count_if(status = 'STARTED') AS open_runs",
             )
@@ -48,7 +49,7 @@ def source_freshness(
             f"{time_block('success_at')} AS block",
             "success_at AS first_at",
             "success_at AS last_at",
-            "double(NULL) AS gap",
+            "IF(success_at IS NOT NULL AND runs > 1, 0D, NULL) AS gap",
         )
     )
     sources = _join_spans(_join_spans(instants, "source", "block"), "source")

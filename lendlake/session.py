@@ -23,7 +23,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Masks the padded HMAC keys in printed plans and event logs.
     "spark.sql.redaction.string.regex": "0x[0-9A-F]{128}",
+    # Jobs run many small queries, so time spent on building and compiling each one adds up.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
