@@ -20,8 +20,9 @@ def csv_records(text: str) -> str:
 def csv_fields(record: str) -> str:
     """The fields of one record, unquoted and otherwise unchanged."""
     fields = f"regexp_extract_all(concat(',', {record}), {literal(f',({_FIELD})')}, 1)"
-    content = f"regexp_replace(field, {literal(f'^"({_QUOTED_CONTENT})"?')}, '$1')"
-    unquoted = f"""IF(startswith(field, '"'), replace({content}, '""', '"'), field)"""
+    quoted = literal(f'(?s)"({_QUOTED_CONTENT})"?(.*)')
+    inside, after = (f"regexp_extract(field, {quoted}, {group})" for group in (1, 2))
+    unquoted = f"""IF(startswith(field, '"'), replace({inside}, '""', '"') || {after}, field)"""
     return f"""IF(contains({record}, '"'),
                   transform({fields}, field -> {unquoted}),
                   split({record}, ','))"""

@@ -26,25 +26,35 @@ def _pick(rows: DataFrame, key: Sequence[str], order: Sequence[str], function: s
 
 
 @dataclass(frozen=True)
-class MergeRule:
-    """How rows with the same key combine, whatever their order and however they were batched.
+class Pick:
+    """Columns that are taken together from one row: those that rank the rows, and the rest.
 
-    The ``earliest`` columns are taken together from the row that sorts first by them, the
-    ``latest`` columns from the row that sorts last. A row takes no part in a group whose first
-    column it has null. The ``summed`` columns add up.
+    A row whose first ranking column is null is not a candidate.
     """
 
-    earliest: tuple[str, ...] = ()
-    latest: tuple[str, ...] = ()
+    by: tuple[str, ...]
+    values: tuple[str, ...]
+
+    def aggregate(self, function: str, tie_break: str) -> str:
+        row, rank = struct_of([*self.by, *self.values]), struct_of([*self.by, tie_break])
+        return f"{function}({row}, {rank}) FILTER (WHERE {self.by[0]} IS NOT NULL)"
+
+
+@dataclass(frozen=True)
+class MergeRule:
+    """How rows with the same key combine, whatever their order and however they were batched."""
+
+    earliest: Pick | None = None
+    latest: Pick | None = None
     summed: tuple[str, ...] = ()
 
-    def apply(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        groups = {"min": self.earliest, "max": self.latest}
-        picks = {
-            f"_{function}": f"{function}({struct_of(group)}) FILTER (WHERE {group[0]} IS NOT NULL)"
-            for function, group in groups.items()
-            if group
-        }
+    def apply(self, rows: DataFrame, key: Sequence[str], revision: str = "0") -> DataFrame:
+        """One row per key. Of rows that rank the same, the greater ``revision`` is picked."""
+        picks = {}
+        if self.earliest:
+            picks["_earliest"] = self.earliest.aggregate("min_by", f"-{revision}")
+        if self.latest:
+            picks["_latest"] = self.latest.aggregate("max_by", revision)
         sums = [
             f"CAST(sum({column}) AS {rows.schema[column].dataType.simpleString()}) AS {column}"
             for column in self.summed

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.identifiers import has_format
 from lendlake.functions.sql import literal, with_computed
 from lendlake.functions.times import read_time
-from lendlake.operators.picks import MergeRule
+from lendlake.operators.picks import MergeRule, Pick
 from lendlake.plans.ingest.loading import Feed, load_feed
 from lendlake.sources.lake import Lake
 from lendlake.sources.landed_files import read_landed_files
@@ -118,13 +118,9 @@ BUREAU = Feed(
         "silver/bureau_reports",
         key=("emirates_id", "bureau_batch_id"),
         merge=MergeRule(
-            latest=(
-                "received_at",
-                "raw_object_id",
-                "position",
-                "report_ts",
-                "bureau_score",
-                "delinquency_flags",
+            latest=Pick(
+                by=("received_at", "raw_object_id", "position"),
+                values=("report_ts", "bureau_score", "delinquency_flags"),
             )
         ),
     ),

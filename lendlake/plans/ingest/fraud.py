@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.documents import number_at, string_at, strings_at, with_json_object
-from lendlake.operators.picks import MergeRule
+from lendlake.operators.picks import MergeRule, Pick
 from lendlake.plans.ingest.loading import Feed, load_feed
 from lendlake.sources.lake import Lake
 from lendlake.sources.landed_files import read_landed_files
 from lendlake.sources.store import TableSpec
 
-# What each half of a call contributes, with the JSON type declared for each field. The first two
-# columns are the order of arrival.
+# What each half of a call contributes, with the JSON type declared for each field.
 REQUEST_FIELDS = {
     "provider_request_ts": "received_at",
     "raw_req_object_id": "object_id",
@@ -85,7 +84,16 @@ FRAUD = Feed(
     table=TableSpec(
         "silver/fraud_scores",
         key=("decision_id",),
-        merge=MergeRule(earliest=tuple(REQUEST_FIELDS), latest=tuple(RESPONSE_FIELDS)),
+        merge=MergeRule(
+            earliest=Pick(
+                by=("provider_request_ts", "raw_req_object_id"),
+                values=("phone_e164", "email_norm", "provider_name"),
+            ),
+            latest=Pick(
+                by=("provider_response_ts", "raw_res_object_id"),
+                values=("score", "risk_band", "reason_codes"),
+            ),
+        ),
     ),
     complete="provider_request_ts IS NOT NULL AND provider_response_ts IS NOT NULL",
     gaps=_unanswered,

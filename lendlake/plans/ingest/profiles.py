@@ -8,7 +8,7 @@ from lendlake.functions.delimited import csv_fields, csv_records
 from lendlake.functions.identifiers import UUID_FORMAT, has_format
 from lendlake.functions.sql import labels_where, literals, struct_of, with_computed
 from lendlake.functions.times import read_date, read_time
-from lendlake.operators.picks import MergeRule
+from lendlake.operators.picks import MergeRule, Pick
 from lendlake.plans.ingest.loading import Feed, load_feed
 from lendlake.sources.folders import materialize
 from lendlake.sources.lake import Lake
@@ -84,7 +84,7 @@ PROFILES = Feed(
         "silver/profiles",
         key=("internal_uuid",),
         merge=MergeRule(
-            latest=("effective_ts", "received_at", "raw_object_id", "position", *ATTRIBUTES)
+            latest=Pick(("effective_ts", "received_at", "raw_object_id", "position"), ATTRIBUTES)
         ),
     ),
 )

@@ -7,7 +7,7 @@ from lendlake.functions.hashing import hmac_sha256
 from lendlake.functions.identifiers import trim_space
 from lendlake.functions.sql import with_computed
 from lendlake.functions.times import read_date, read_time
-from lendlake.operators.picks import MergeRule
+from lendlake.operators.picks import MergeRule, Pick
 from lendlake.plans.ingest.loading import Feed, load_feed
 from lendlake.sources.lake import Lake
 from lendlake.sources.store import TableSpec
@@ -80,14 +80,10 @@ SCREENINGS = Feed(
         "silver/screenings",
         key=("aml_event_id",),
         merge=MergeRule(
-            earliest=("created_at", "first_object_id", "full_name", "dob"),
-            latest=(
-                "received_at",
-                "raw_object_id",
-                "screening_ts",
-                "status",
-                "match_details",
-                "detail_keys",
+            earliest=Pick(by=("created_at", "first_object_id"), values=("full_name", "dob")),
+            latest=Pick(
+                by=("received_at", "raw_object_id"),
+                values=("screening_ts", "status", "match_details", "detail_keys"),
             ),
         ),
     ),

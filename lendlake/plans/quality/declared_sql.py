@@ -35,7 +35,7 @@ def declared_query(lake: Lake, sql: str, as_of: datetime) -> DataFrame:
     tables = {name: lake.table(name) for name in words & INPUT_SCHEMAS.keys()}
     tables |= {name: feed.conformed(lake) for name, feed in CONFORMED_TABLES.items() if name in words}
 
-    query = f"SELECT * FROM (\n{sql.rstrip('; \t\r\n')}\n) AS declared"
+    query = f"SELECT * FROM ((\n{sql.rstrip('; \t\r\n')}\n) LIMIT ALL) AS declared"
     if tables:
         bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
         query = f"WITH {bindings} {query.replace('{', '{{').replace('}', '}}')}"

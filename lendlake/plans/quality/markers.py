@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendlake.defaults import AS_OF
 from lendlake.functions.sql import exprs, literal, literals
 from lendlake.functions.times import elapsed
-from lendlake.operators.picks import MergeRule
+from lendlake.operators.picks import MergeRule, Pick
 from lendlake.plans.quality.alerts import BLOCKING_RESULTS
 from lendlake.sources.lake import Lake
 from lendlake.sources.runs import new_run_id
@@ -21,7 +21,9 @@ GREEN = f"(status = 'succeeded' AND size({BLOCKING_RESULTS}) = 0)"
 
 # Merging by time means that repeating an old run cannot move a marker backwards.
 MARKER_ORDER = ("last_green_at", "recorded_at", "last_green_run_id")
-MARKERS = TableSpec("quality/markers", key=("layer",), merge=MergeRule(latest=MARKER_ORDER))
+MARKERS = TableSpec(
+    "quality/markers", key=("layer",), merge=MergeRule(latest=Pick(MARKER_ORDER, values=()))
+)
 
 
 def green_runs(runs: DataFrame, layer: str) -> DataFrame:

@@ -179,7 +179,8 @@ class StoredTable:
         rows = reader.option("basePath", self._data.path).parquet(*paths)
         if upserted and len(folders) > 1:
             key, merge = self.spec.key, self.spec.merge
-            rows = merge.apply(rows, key) if merge else latest_per_key(rows, key, ["write_id"])
+            version = "bigint(substr(write_id, 2, 10))"
+            rows = merge.apply(rows, key, version) if merge else latest_per_key(rows, key, [version])
         return rows.selectExpr(*names)
 
     def _write(

@@ -96,3 +96,17 @@ def crash_before(monkeypatch):
             yield
 
     return crashing
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes Spark settings for the rest of a test."""
+    before = {}
+
+    def change(values):
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(dict(before))
