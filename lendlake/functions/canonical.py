@@ -5,18 +5,29 @@ Spark's own JSON writer respells numbers (``1.0`` becomes ``1``), hence this Arr
 """
 
 import json
+from collections.abc import Sequence
+from functools import partial
 from json.encoder import encode_basestring
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lendlake.functions.sql import struct_of
+
 
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
+def _number(kind: type, spelling: str) -> int | float | bytes:
+    """The number if Python would write it the same way, else the bytes of its spelling."""
+    number = kind(spelling)
+    return number if repr(number) == spelling else spelling.encode()
+
+
 def _spell(value: object) -> str:
+    """Writes the rare document that holds such bytes, which the standard encoder refuses."""
     kind = type(value)
     if kind is str:
         return encode_basestring(value)
@@ -30,25 +41,33 @@ def _spell(value: object) -> str:
     return "null" if value is None else "true" if value else "false"
 
 
-def _canonical_objects(rows: pa.Array) -> pa.Array:
-    # Numbers are decoded to their own bytes, a type that no other JSON value has.
+def _canonical_objects(parts: pa.Array) -> pa.Array:
     decode = json.JSONDecoder(
-        parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse_constant
+        parse_int=partial(_number, int),
+        parse_float=partial(_number, float),
+        parse_constant=_refuse_constant,
     ).decode
+    encode = json.JSONEncoder(sort_keys=True, separators=(",", ":"), ensure_ascii=False).encode
+    names = parts.type.names[1:]
 
-    def canonical(members: dict[str, str | None]) -> bytes | None:
+    def canonical(base: str, *texts: str) -> bytes | None:
         try:
-            document = {key: decode(text) for key, text in members.items() if text is not None}
-            return _spell(document).encode()
+            document = decode(base) | dict(zip(names, map(decode, texts), strict=True))
+            try:
+                return encode(document).encode()
+            except TypeError:
+                return _spell(document).encode()
         except (ValueError, RecursionError):
             return None
 
-    return pa.array([canonical(members) for members in rows.to_pylist()], pa.string())
+    columns = (column.to_numpy(zero_copy_only=False) for column in parts.flatten())
+    return pa.array(list(map(canonical, *columns)), pa.string())
 
 
-def canonical_object(members: str) -> Column:
-    """The canonical text of an object given as a struct whose fields each hold JSON text.
+def canonical_object(base: str, members: Sequence[str]) -> Column:
+    """The canonical text of the JSON object ``base``, with columns of JSON text added as members.
 
-    A null field is left out. The result is null if any field is not exactly one JSON value.
+    The result is null if any of them is not exactly one JSON value.
     """
-    return F.arrow_udf(_canonical_objects, "string")(F.expr(members))
+    parts = struct_of([f"{base} AS _base", *(f"coalesce({name}, '') AS {name}" for name in members)])
+    return F.arrow_udf(_canonical_objects, "string")(F.expr(parts))

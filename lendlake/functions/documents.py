@@ -39,18 +39,24 @@ def _get(document: str, path: str, as_type: str) -> str:
     return f"try_variant_get({document}, {literal(path)}, '{as_type}')"
 
 
-def _type_at(document: str, path: str) -> str:
-    return f"schema_of_variant({_get(document, path, 'variant')})"
+def value_at(document: str, path: str) -> str:
+    """The VARIANT at a path. Only an absent value is SQL null; JSON's null is a VARIANT."""
+    return _get(document, path, "variant")
+
+
+def type_at(document: str, path: str) -> str:
+    """Spark's name for the type of the value at a path, such as STRING or ARRAY<BIGINT>."""
+    return f"schema_of_variant({value_at(document, path)})"
 
 
 def string_at(document: str, path: str) -> str:
     """The JSON string at a path."""
-    return f"IF({_type_at(document, path)} = 'STRING', {_get(document, path, 'string')}, NULL)"
+    return f"IF({type_at(document, path)} = 'STRING', {_get(document, path, 'string')}, NULL)"
 
 
 def number_at(document: str, path: str) -> str:
     """The JSON number at a path, as a double."""
-    type_name = f"substring_index({_type_at(document, path)}, '(', 1)"
+    type_name = f"substring_index({type_at(document, path)}, '(', 1)"
     return f"IF({type_name} IN ({literals(_NUMBER_TYPES)}), {_get(document, path, 'double')}, NULL)"
 
 
@@ -58,13 +64,13 @@ def integer_text_at(document: str, path: str) -> str:
     """The digits of the JSON integer at a path. Integers past 64 bits parse as wide decimals."""
     integer_types = literal(r"^(BIGINT|DECIMAL\((19|[23][0-9]),0\))")
     text = _get(document, path, "string")
-    return f"IF({_type_at(document, path)} RLIKE {integer_types}, {text}, NULL)"
+    return f"IF({type_at(document, path)} RLIKE {integer_types}, {text}, NULL)"
 
 
 def strings_at(document: str, path: str) -> str:
     """The JSON array at a path, if it is empty or holds nothing but strings."""
     values = _get(document, path, "array<string>")
-    return f"""IF({_type_at(document, path)} IN ('ARRAY<STRING>', 'ARRAY<VOID>')
+    return f"""IF({type_at(document, path)} IN ('ARRAY<STRING>', 'ARRAY<VOID>')
                   AND forall({values}, element -> element IS NOT NULL), {values}, NULL)"""
 
 

@@ -2,7 +2,11 @@
 
 from lendlake.plans.decisions.caps import degraded_cap_admission, degraded_cap_usage_daily
 from lendlake.plans.decisions.inputs import decision_input_availability, decision_inputs_latest
-from lendlake.plans.decisions.policy import decision_policy_derive, product_adherence
+from lendlake.plans.decisions.policy import (
+    decision_policy_audit,
+    decision_policy_derive,
+    product_adherence,
+)
 from lendlake.plans.decisions.replay import snapshot_replay_verify
 from lendlake.plans.decisions.snapshots import (
     bureau_arrival_reassessment,
@@ -41,6 +45,7 @@ from lendlake.plans.monitoring.drift import (
     snapshot_size_p99,
 )
 from lendlake.plans.monitoring.feed_checks import (
+    aml_delivery_sla,
     bureau_file_quality,
     bureau_null_score_spikes,
     fraud_coverage_daily,
@@ -53,13 +58,18 @@ from lendlake.plans.monitoring.histories import (
     volume_zscore_history,
     weekday_volume_baseline,
 )
-from lendlake.plans.monitoring.service_levels import feed_arrival_sla, source_freshness
+from lendlake.plans.monitoring.service_levels import (
+    feed_arrival_sla,
+    ingestion_reliability_daily,
+    source_freshness,
+)
 from lendlake.plans.monitoring.suite import anomaly_suite
 from lendlake.plans.provisions.early_warning import early_warning_limit_actions
 from lendlake.plans.provisions.expected_loss import (
     ecl_month_end_close,
     ecl_month_movement,
     ecl_provision_run,
+    ecl_scenario_sensitivity,
 )
 from lendlake.plans.provisions.outcomes import (
     ecl_audit_thread,
@@ -73,6 +83,7 @@ from lendlake.plans.provisions.staging import (
     ecl_stage_transitions,
 )
 from lendlake.plans.quality.alerts import dq_run_alerts
+from lendlake.plans.quality.contract_rules import dq_contract_rules
 from lendlake.plans.quality.gate import dq_run_and_publish
 from lendlake.plans.quality.history import dq_rule_promotion, dq_rule_targets
 from lendlake.plans.quality.markers import publication_markers
@@ -112,6 +123,7 @@ from lendlake.streaming.volume import stream_feed_volume
 from lendlake.streaming.webhooks import aml_webhook_intake, stream_aml_dedupe, stream_aml_reconcile
 
 __all__ = [
+    "aml_delivery_sla",
     "aml_reconcile",
     "aml_webhook_intake",
     "anomaly_suite",
@@ -130,6 +142,7 @@ __all__ = [
     "decision_input_availability",
     "decision_inputs_latest",
     "decision_outlier_scores",
+    "decision_policy_audit",
     "decision_policy_derive",
     "decision_retention_archive",
     "decision_snapshot_write",
@@ -140,6 +153,7 @@ __all__ = [
     "degraded_cap_usage_daily",
     "dq_completeness_rules",
     "dq_consistency_rules",
+    "dq_contract_rules",
     "dq_referential_rules",
     "dq_rule_promotion",
     "dq_rule_targets",
@@ -156,6 +170,7 @@ __all__ = [
     "ecl_month_movement",
     "ecl_parameter_lookup",
     "ecl_provision_run",
+    "ecl_scenario_sensitivity",
     "ecl_stage_proposals",
     "ecl_stage_transitions",
     "enum_drift",
@@ -172,6 +187,7 @@ __all__ = [
     "identity_observations_build",
     "identity_probabilistic_match",
     "identity_resolve",
+    "ingestion_reliability_daily",
     "input_distribution_shift",
     "model_version_shrinkage",
     "null_rate_anomalies",

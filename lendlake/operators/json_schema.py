@@ -1,7 +1,7 @@
 """JSON Schema validation as Spark expressions over VARIANT.
 
-Documents are unnested into one row per value that a schema describes, and each keyword is one
-predicate over those rows. Any number of schemas are checked in one scan, without a shuffle.
+Each assertion of a schema becomes one predicate on a path of the parsed document, so any number of
+schemas are checked in one scan, without a shuffle and without leaving the JVM.
 
 Asserted are type, required, properties, additionalProperties, items, enum, const, pattern,
 minLength, minimum and maximum, as in draft 2020-12. As there, format is only an annotation.
@@ -9,14 +9,21 @@ minLength, minimum and maximum, as in draft 2020-12. As there, format is only an
 
 import json
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
-from lendlake.functions.documents import elements_at, members_at
-from lendlake.functions.sql import literal, literals, with_computed
+from lendlake.functions.documents import (
+    elements_at,
+    members_at,
+    number_at,
+    string_at,
+    type_at,
+    value_at,
+)
+from lendlake.functions.sql import literal, literals
 
 # A schema that uses one of these is refused, because ignoring it would let bad payloads pass.
 UNSUPPORTED_KEYWORDS = frozenset(
@@ -26,35 +33,22 @@ UNSUPPORTED_KEYWORDS = frozenset(
     exclusiveMaximum multipleOf""".split()
 )
 
-_JSON_TYPE = """IF(names IS NOT NULL, 'object',
-    CASE substring_index(schema_of_variant(value), '<', 1)
-        WHEN 'STRING' THEN 'string' WHEN 'ARRAY' THEN 'array' WHEN 'BOOLEAN' THEN 'boolean'
-        WHEN 'VOID' THEN 'null' ELSE 'number' END)"""
-
-
-@dataclass
-class _Place:
-    """A subschema: SQL arrays of the violations it finds, and of the values it passes inward."""
-
-    depth: int
-    violations: list[str] = field(default_factory=list)
-    children: list[str] = field(default_factory=list)
-
 
 class SchemaSet:
     """Schemas by number, and the validation of documents against the one that each names."""
 
     def __init__(self) -> None:
-        self._places: list[_Place] = []
+        self._checks: list[str] = []
 
     def add(self, schema_text: str) -> int | None:
         """Register a schema and return its number, or None if it cannot be understood."""
-        first = len(self._places)
         try:
-            return self._add(json.loads(schema_text), depth=0, held_by="schema")
+            checks = _all_of(_checks(json.loads(schema_text), _Value("document"), "schema"))
         except (ValueError, TypeError, AttributeError, re.error):
-            del self._places[first:]
             return None
+        if checks not in self._checks:
+            self._checks.append(checks)
+        return self._checks.index(checks)
 
     def violations(self, documents: DataFrame, carry: Sequence[str]) -> DataFrame:
         """One row ``(*carry, path, keyword, property, message)`` per failed assertion.
@@ -62,106 +56,126 @@ class SchemaSet:
         ``documents`` has the columns ``document`` (VARIANT), ``schema_number`` and ``problem``. A
         non-null problem is reported as the only keyword of its document, which is not examined.
         """
-        values = documents.selectExpr(
-            *carry,
-            "problem",
-            "int(IF(problem IS NULL, schema_number, NULL)) AS place",
-            "'' AS path",
-            "document AS value",
+        unexamined = _violation("'/'", "problem", "''", "concat('not validated: ', problem)")
+        by_schema = " ".join(f"WHEN schema_number = {n} THEN {sql}" for n, sql in enumerate(self._checks))
+        checked = documents.selectExpr(
+            *carry, f"CASE WHEN problem IS NOT NULL THEN {unexamined} {by_schema} END AS found"
         )
-        for depth in sorted({place.depth for place in self._places if place.children}):
-            values = self._with_children(values, carry, depth)
-
-        named = with_computed(values, names=f"map_keys({members_at('value')})")
-        typed = with_computed(named, kind=_JSON_TYPE).selectExpr(
-            "*",
-            "IF(kind = 'string', try_variant_get(value, '$', 'string'), NULL) AS text",
-            "IF(kind = 'number', try_variant_get(value, '$', 'double'), NULL) AS number",
-        )
-        unexamined = _violation("problem", "concat('not validated: ', problem)")
-        asserted = _cases((n, place.violations) for n, place in enumerate(self._places))
-        return typed.selectExpr(
-            *carry,
-            "IF(path = '', '/', path) AS path",
-            f"inline(CASE WHEN problem IS NOT NULL THEN array({unexamined}) {asserted} END)",
-        )
-
-    def _with_children(self, values: DataFrame, carry: Sequence[str], depth: int) -> DataFrame:
-        itself = f"array({_value('place', 'path', 'value')})"
-        parents = {
-            number: [itself, *place.children]
-            for number, place in enumerate(self._places)
-            if place.children and place.depth == depth
-        }
-        members = f"IF(place IN ({literals(parents)}), {members_at('value')}, NULL)"
-        unnested = with_computed(values, members=members).selectExpr(
-            *carry, "problem", f"inline(CASE {_cases(parents.items())} ELSE {itself} END)"
-        )
-        return unnested.where("value IS NOT NULL OR problem IS NOT NULL")
-
-    def _add(self, schema: dict | bool, depth: int, held_by: str) -> int:
-        number, place = len(self._places), _Place(depth)
-        self._places.append(place)
-        if isinstance(schema, bool):
-            place.violations = [] if schema else [_fails("true", held_by, "is not allowed")]
-            return number
-        if unsupported := UNSUPPORTED_KEYWORDS & schema.keys():
-            raise ValueError(f"unsupported keywords: {sorted(unsupported)}")
-        place.violations = list(_assertions(schema))
-
-        def child(subschema: dict | bool, keyword: str, step: str, value: str) -> str:
-            inner = self._add(subschema, depth + 1, keyword)
-            return _value(str(inner), f"concat(path, '/', {step})", value)
-
-        for name, subschema in schema.get("properties", {}).items():
-            member = child(subschema, "properties", literal(name), f"members[{literal(name)}]")
-            place.children.append(f"array({member})")
-        if isinstance(others := schema.get("additionalProperties"), dict):
-            member = child(others, "additionalProperties", "name", "members[name]")
-            names = _unlisted("coalesce(map_keys(members), array())", schema)
-            place.children.append(f"transform({names}, name -> {member})")
-        if "items" in schema:
-            element = child(schema["items"], "items", "at", "element")
-            elements = f"coalesce({elements_at('value')}, array())"
-            place.children.append(f"transform({elements}, (element, at) -> {element})")
-        return number
-
-
-def _value(place: str, path: str, value: str) -> str:
-    return f"struct({place} AS place, {path} AS path, {value} AS value)"
-
-
-def _violation(keyword: str, message: str, name: str = "''") -> str:
-    return f"struct({keyword} AS keyword, {name} AS property, {message} AS message)"
-
-
-def _fails(condition: str, keyword: str, message: str) -> str:
-    """Messages say what the schema wants and never quote the value, which may be personal."""
-    return f"IF({condition}, array({_violation(literal(keyword), literal(message))}), array())"
-
-
-def _cases(arrays_by_place: Iterable[tuple[int, list[str]]]) -> str:
-    """WHEN branches that give each place its concatenated arrays; equal places share one."""
-    places = defaultdict(list)
-    for number, arrays in arrays_by_place:
-        if arrays:
-            places[f"concat({', '.join(arrays)})"].append(number)
-    return " ".join(f"WHEN place IN ({literals(at)}) THEN {sql}" for sql, at in places.items())
-
-
-def _unlisted(names: str, schema: dict) -> str:
-    return f"array_except({names}, array({literals(schema.get('properties', {}))}))"
+        # An inner inline would make the optimizer evaluate all checks once more, as a filter.
+        return checked.selectExpr(*carry, "inline_outer(found)").where("keyword IS NOT NULL")
+
+
+@dataclass(frozen=True)
+class _Value:
+    """A value at ``route`` inside the VARIANT ``root``. ``path`` is SQL for how it is reported."""
+
+    root: str
+    route: str = "$"
+    path: str | None = None
+    depth: int = 0
+
+    @property
+    def at(self) -> tuple[str, str]:
+        return self.root, self.route
+
+    def inner(self, root: str, route: str, step: str) -> Self:
+        return _Value(root, route, f"concat({self.path or literal('')}, '/', {step})", self.depth + 1)
+
+    def member(self, name: str) -> Self:
+        if re.fullmatch(r"\w+", name):
+            return self.inner(self.root, f"{self.route}.{name}", literal(name))
+        return self.inner(f"{members_at(*self.at)}[{literal(name)}]", "$", literal(name))
+
+    def fails(self, condition: str, keyword: str, message: str, name: str = "") -> str:
+        """Messages say what the schema wants and never quote the value, which may be personal."""
+        violation = _violation(self.path or "'/'", *map(literal, (keyword, name, message)))
+        return f"IF({condition}, {violation}, array())"
+
+    def fails_unless(self, any_of: Iterable[str], keyword: str, message: str) -> str:
+        holds = " OR ".join(any_of) or "false"
+        return self.fails(f"({holds}) IS NOT TRUE AND {value_at(*self.at)} IS NOT NULL", keyword, message)
+
+    def has_type(self, name: str) -> str:
+        return {
+            "string": f"{type_at(*self.at)} = 'STRING'",
+            "boolean": f"{type_at(*self.at)} = 'BOOLEAN'",
+            "null": f"is_variant_null({value_at(*self.at)})",
+            "number": f"{number_at(*self.at)} IS NOT NULL",
+            "integer": f"{number_at(*self.at)} % 1 = 0",
+            "array": f"{elements_at(*self.at)} IS NOT NULL",
+            "object": f"{members_at(*self.at)} IS NOT NULL",
+        }.get(name, "false")
+
+    def equals(self, constant: object) -> str:
+        if isinstance(constant, int | float) and not isinstance(constant, bool):
+            return f"{number_at(*self.at)} = {literal(float(constant))}"
+        return f"to_json({value_at(*self.at)}) = to_json(parse_json({literal(json.dumps(constant))}))"
+
+
+def _violation(path: str, keyword: str, name: str, message: str) -> str:
+    return f"array(struct({path} AS path, {keyword} AS keyword, {name} AS property, {message} AS message))"
+
+
+def _all_of(checks: Iterable[str]) -> str:
+    return f"concat({', '.join(checks) or 'array()'})"
+
+
+def _checks(schema: dict | bool, value: _Value, held_by: str) -> Iterator[str]:
+    """SQL arrays of the violations that a schema finds in a value and in everything inside it."""
+    if isinstance(schema, bool):
+        yield value.fails_unless([literal(schema)], held_by, "is not allowed")
+        return
+    if unsupported := UNSUPPORTED_KEYWORDS & schema.keys():
+        raise ValueError(f"unsupported keywords: {sorted(unsupported)}")
+    yield from _scalar_checks(schema, value)
+    yield from _object_checks(schema, value)
+    if "items" in schema:
+        element, index = f"element{value.depth}", f"index{value.depth}"
+        checks = _all_of(_checks(schema["items"], value.inner(element, "$", index), "items"))
+        elements = f"coalesce({elements_at(*value.at)}, array())"
+        yield f"flatten(transform({elements}, ({element}, {index}) -> {checks}))"
+
+
+def _scalar_checks(schema: dict, value: _Value) -> Iterator[str]:
+    text, number = string_at(*value.at), number_at(*value.at)
+    if "type" in schema:
+        types = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
+        yield value.fails_unless(map(value.has_type, types), "type", f"must be {' or '.join(types)}")
+    for keyword, options in (("enum", schema.get("enum")), ("const", [schema.get("const")])):
+        if keyword in schema:
+            texts = [option for option in options if isinstance(option, str)]
+            tests = [f"{text} IN ({literals(texts)})"] if texts else []
+            tests += [value.equals(option) for option in options if option not in texts]
+            yield value.fails_unless(tests, keyword, f"must be {' or '.join(map(json.dumps, options))}")
+    if "pattern" in schema:
+        pattern = literal(_java_pattern(schema["pattern"]))
+        yield value.fails(f"{text} NOT RLIKE {pattern}", "pattern", f"must match {schema['pattern']}")
+    for keyword, beyond, wording in (
+        ("minLength", f"length({text}) <", "must have a length of at least"),
+        ("minimum", f"{number} <", "must be at least"),
+        ("maximum", f"{number} >", "must be at most"),
+    ):
+        if keyword in schema:
+            bound = schema[keyword]
+            yield value.fails(f"{beyond} {literal(float(bound))}", keyword, f"{wording} {bound}")
 
 
-def _equals_any(options: list) -> str:
-    def equals(option: object) -> str:
-        if isinstance(option, str):
-            return f"text <=> {literal(option)}"
-        if isinstance(option, int | float) and not isinstance(option, bool):
-            return f"number <=> {literal(float(option))}"
-        return f"to_json(value) = to_json(parse_json({literal(json.dumps(option))}))"
+def _object_checks(schema: dict, value: _Value) -> Iterator[str]:
+    for name in dict.fromkeys(schema.get("required", ())):
+        lacking = f"{value_at(*value.member(name).at)} IS NULL AND {value.has_type('object')}"
+        yield value.fails(lacking, "required", f"lacks the required property {name}", name)
+    listed, others = schema.get("properties", {}), schema.get("additionalProperties", True)
+    for name, subschema in listed.items():
+        yield from _checks(subschema, value.member(name), "properties")
 
-    return f"({' OR '.join(map(equals, options)) or 'false'})"
+    members, keyword = members_at(*value.at), "additionalProperties"
+    unlisted = f"array_except(coalesce(map_keys({members}), array()), array({literals(listed)}))"
+    if others is False:
+        yield value.fails(f"size({unlisted}) > 0", keyword, "has properties that are not listed")
+    elif others is not True:
+        key = f"key{value.depth}"
+        checks = _all_of(_checks(others, value.inner(f"{members}[{key}]", "$", key), keyword))
+        yield f"flatten(transform({unlisted}, {key} -> {checks}))"
 
 
 def _java_pattern(pattern: str) -> str:
@@ -169,36 +183,3 @@ def _java_pattern(pattern: str) -> str:
     re.compile(re.sub(r"\\[pP]\{[^}]*\}", "x", pattern))
     token = r"\\.|\[(?:\\.|[^\]\\])*\]|\$"
     return re.sub(token, lambda found: r"\z" if found[0] == "$" else found[0], pattern)
-
-
-def _assertions(schema: dict) -> Iterator[str]:
-    if "type" in schema:
-        types = [schema["type"]] if isinstance(schema["type"], str) else list(schema["type"])
-        accepted = f"array_contains(array({literals(map(str, types))}), kind)"
-        if "integer" in types:
-            accepted += " OR coalesce(number = rint(number), false)"
-        yield _fails(f"NOT ({accepted})", "type", f"must be of type {' or '.join(types)}")
-    if "required" in schema:
-        required = f"array({literals(map(str, schema['required']))})"
-        missing = _violation("'required'", "concat('lacks the required property ', name)", "name")
-        yield f"coalesce(transform(array_except({required}, names), name -> {missing}), array())"
-    if schema.get("additionalProperties") is False:
-        has_others = f"array_size({_unlisted('names', schema)}) > 0"
-        yield _fails(has_others, "additionalProperties", "has properties that are not listed")
-    if "enum" in schema:
-        options = schema["enum"]
-        yield _fails(f"NOT {_equals_any(options)}", "enum", f"must be one of {json.dumps(options)}")
-    if "const" in schema:
-        constant = schema["const"]
-        yield _fails(f"NOT {_equals_any([constant])}", "const", f"must be {json.dumps(constant)}")
-    if "pattern" in schema:
-        pattern = literal(_java_pattern(schema["pattern"]))
-        yield _fails(f"text NOT RLIKE {pattern}", "pattern", f"must match {schema['pattern']}")
-    for keyword, beyond, wording in (
-        ("minLength", "length(text) <", "must have a length of at least"),
-        ("minimum", "number <", "must be at least"),
-        ("maximum", "number >", "must be at most"),
-    ):
-        if keyword in schema:
-            bound = schema[keyword]
-            yield _fails(f"{beyond} {literal(float(bound))}", keyword, f"{wording} {bound}")

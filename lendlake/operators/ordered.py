@@ -14,7 +14,7 @@ from lendlake.functions.documents import json_text
 from lendlake.functions.sql import exprs, literal, literals, struct_of, with_computed
 from lendlake.operators.joins import lookup_join
 
-BLOCK_SECONDS = 60
+BLOCK_SECONDS = 600
 BLOCKS_PER_SHUFFLE_PARTITION = 8
 MAX_BLOCKS = 1 << 15
 
@@ -37,9 +37,9 @@ def sampled_block(rows: DataFrame, order: Sequence[str]) -> str:
     position = struct_of(order)
     positions = rows.selectExpr(f"{position} AS position", f"xxhash64({position}) AS draw")
     sample = positions.groupBy(F.expr(f"pmod(draw, {blocks})")).agg(
-        F.expr("min_by(position, draw) AS cut")
+        F.expr(f"{json_text('min_by(position, draw)')} AS cut")
     )
-    sample_text = sample.agg(F.expr(json_text("collect_list(cut)"))).first()[0]
+    sample_text = f"[{','.join(row.cut for row in sample.collect())}]"
     cut_type = positions.schema["position"].dataType.simpleString()
     cuts = f"sort_array(from_json({literal(sample_text)}, {literal(f'array<{cut_type}>')}))"
     halving_steps = literals(1 << bit for bit in reversed(range(blocks.bit_length())))
@@ -97,29 +97,29 @@ def asof_join(
     *,
     forward: bool = False,
     strict: bool = False,
+    block: str | None = None,
 ) -> DataFrame:
     """Add to each row the columns of the nearest mark with the same key, or nulls.
 
     The nearest mark is the last at or before the row's time or, if ``forward``, the first at or
     after it. ``strict`` excludes the row's own instant. Marks of one instant rank by their
-    remaining columns in order. Null keys and times match nothing; ``on`` may be empty.
+    remaining columns in order. Null keys and times match nothing; ``on`` may be empty. Both sides
+    are sampled for blocks unless ``block`` gives them from ``row_time``.
     """
     values = [mark_time, *(column for column in marks.columns if column not in (*on, mark_time))]
     nearest, sign = ("min", "-") if forward else ("max", "")
     present = " AND ".join(f"{column} IS NOT NULL" for column in (*on, row_time))
-    instants = (
+    events = (
         marks.selectExpr(*on, f"{mark_time} AS {row_time}", f"{struct_of(values)} AS _mark")
         .unionByName(rows.selectExpr(*on, row_time, "NULL AS _mark"))
         .where(present)
-        .groupBy(*on, row_time)
-        .agg(F.expr(f"{nearest}(_mark) AS _mark"))
     )
     scanned = with_totals_before(
-        instants,
+        events.groupBy(*on, row_time).agg(F.expr(f"{nearest}(_mark) AS _mark")),
         on,
         [f"{sign}unix_micros({row_time})"],
         {"_passed": (nearest, "_mark")},
-        block=f"{sign}{time_block(row_time)}",
+        block=f"{sign}{block or sampled_block(events, [row_time])}",
     )
     found = "_passed" if strict else "coalesce(_mark, _passed)"
     matches = scanned.selectExpr(*on, row_time, f"{found} AS _match")

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame
 
 from lendlake.functions.canonical import canonical_object
-from lendlake.functions.documents import number_at, string_at, strings_at, with_json_object
+from lendlake.functions.documents import (
+    json_text,
+    number_at,
+    string_at,
+    strings_at,
+    with_json_object,
+)
+from lendlake.functions.sql import struct_of
 from lendlake.operators.picks import earliest_per_key
 from lendlake.sources.lake import Lake
 from lendlake.sources.store import TableSpec
@@ -49,16 +56,10 @@ def with_payload(snapshots: DataFrame) -> DataFrame:
 
     Writing and replaying both come through here, so they cannot disagree.
     """
-
-    def as_json(text: str) -> str:
-        return f"trim(BOTH '[]' FROM to_json(array({text})))"
-
-    members = [
-        *(f"{as_json(column)} AS {column}" for column in TEXT_MEMBERS),
-        *JSON_MEMBERS,
-        f"IF(schema_version IS NULL, NULL, {as_json('schema_version')}) AS schema_version",
-    ]
-    return snapshots.withColumn("payload", canonical_object(f"struct({', '.join(members)})"))
+    unversioned = json_text(struct_of(TEXT_MEMBERS))
+    versioned = json_text(struct_of([*TEXT_MEMBERS, "schema_version"]))
+    base = f"IF(schema_version IS NULL, {unversioned}, {versioned})"
+    return snapshots.withColumn("payload", canonical_object(base, JSON_MEMBERS))
 
 
 def with_signals(snapshots: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.identifiers import with_name_key
 from lendlake.functions.times import day_of
 from lendlake.operators.joins import lookup_join
-from lendlake.operators.ordered import asof_join
+from lendlake.operators.ordered import asof_join, time_block
 from lendlake.plans.ingest.bureau import BUREAU
 from lendlake.plans.ingest.fraud import FRAUD
 from lendlake.plans.ingest.profiles import PROFILES
@@ -99,7 +99,14 @@ def with_availability(decisions: DataFrame, lake: Lake) -> DataFrame:
         decisions, customers.select("customer_key", "emirates_id"), ["customer_key"]
     )
     reports = BUREAU.conformed(lake).select("emirates_id", "report_ts")
-    reported = asof_join(identified, reports, ["emirates_id"], "requested_at", "report_ts")
+    reported = asof_join(
+        identified,
+        reports,
+        ["emirates_id"],
+        "requested_at",
+        "report_ts",
+        block=time_block("requested_at"),
+    )
     facts = lookup_join(
         reported, known.select("customer_key", "first_screened_at", "profiled"), ["customer_key"]
     ).join(scored, "decision_id", "left")

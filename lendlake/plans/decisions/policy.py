@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.sql import exprs, labels_where, literal, literals
-from lendlake.plans.decisions.caps import LIMITS, NO_BUREAU_POLICY, POOL, admit
+from lendlake.functions.times import day_of, month_of
+from lendlake.plans.decisions.caps import CHARGED_AMOUNT, LIMITS, NO_BUREAU_POLICY, POOL, admit
 from lendlake.plans.decisions.inputs import with_availability, with_product
 from lendlake.sources.catalogue import Catalogue
 from lendlake.sources.folders import materialize
@@ -108,3 +109,31 @@ def product_adherence(spark: SparkSession, input_dir: str) -> DataFrame:
                          ELSE {term_breaches} END) AS breach""",
         "product_id",
     )
+
+
+def decision_policy_audit(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Compare the policy that the live service recorded with the one its inputs called for.
+
+    One row per month, recorded policy and derived reason, with the approvals that the derived
+    policy would not have allowed and the exposure that they added.
+    """
+    lake = Lake(spark, input_dir, output_dir)
+    decisions = lake.table("decisions")
+    derived = derive_policies(with_availability(decisions, lake), lake.catalogue).selectExpr(
+        "decision_id", "policy_code AS derived_policy", "reason", "allowed"
+    )
+    unsupported = "decision_status = 'approved' AND NOT allowed"
+    month = f"{month_of(day_of('requested_at'))} AS month"
+    return (
+        decisions.join(derived, "decision_id")
+        .groupBy(*exprs(month, "policy_code AS recorded_policy", "derived_policy", "reason"))
+        .agg(
+            *exprs(
+                "count(*) AS decisions",
+                f"count_if({unsupported}) AS unsupported_approvals",
+                f"sum(IF({unsupported}, {CHARGED_AMOUNT}, 0)) AS unsupported_exposure_aed",
+            )
+        )
+    )

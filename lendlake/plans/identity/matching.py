@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake.functions.identifiers import with_name_key
 from lendlake.functions.sql import exprs, literals
 from lendlake.operators.joins import lookup_join
+from lendlake.operators.ordered import with_totals_before
 from lendlake.operators.picks import earliest_per_key
 from lendlake.operators.similarity import within_two_edits
 from lendlake.plans.identity.keys import MATCH_RULES, MatchRule, match_keys, normalize, rule_rank
@@ -78,14 +79,12 @@ def identity_fuzzy_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     near = within_two_edits(unmatched, customers, "dob", "full_name_norm")
     named = customers.withColumnRenamed("full_name_norm", "near_text")
-    ranked = lookup_join(named, near, ["dob", "near_text"], "inner").selectExpr(
-        *person,
-        "customer_key",
-        "distance",
-        """bigint(row_number() OVER (PARTITION BY dob, full_name_norm
-                                     ORDER BY distance, created_at, customer_key))
-           AS candidate_rank""",
+    ranked = with_totals_before(
+        materialize(lookup_join(named, near, ["dob", "near_text"], "inner")),
+        person,
+        ["distance", *SENIORITY],
+        {"better": ("sum", "1")},
     )
     return lookup_join(unmatched, ranked, person, "inner").selectExpr(
-        "observation_id", "customer_key", "distance", "candidate_rank"
+        "observation_id", "customer_key", "distance", "better + 1 AS candidate_rank"
     )

@@ -132,10 +132,12 @@ def load_feed(
 
         def conform() -> None:
             table = lake.stored(feed.table)
-            table.upsert(feed.merged(records))
+            written = table.upsert(feed.merged(records))
             errors = records.where("error IS NOT NULL")
             if feed.gaps:
-                errors = errors.unionByName(feed.gaps(table.read()), allowMissingColumns=True)
+                in_doubt = written.where(f"NOT ({feed.complete})")
+                merged = table.read().join(in_doubt, list(feed.table.key), "left_semi")
+                errors = errors.unionByName(feed.gaps(merged), allowMissingColumns=True)
             lake.stored(feed.errors).insert_absent(errors.selectExpr("*", run_id))
 
         try:

@@ -12,6 +12,7 @@ from lendlake.operators.baselines import mean_of, median_of, with_preceding_days
 from lendlake.plans.ingest.bureau import BUREAU, bureau_files
 from lendlake.plans.ingest.fraud import FRAUD
 from lendlake.plans.ingest.profiles import PROFILES, export_lines
+from lendlake.plans.ingest.screenings import SCREENINGS
 from lendlake.plans.monitoring.drift import PERCENTILE_ACCURACY
 from lendlake.sources.lake import Lake
 
@@ -21,14 +22,21 @@ MAX_NULL_SCORE_RISE = 0.05
 MAX_EXPORT_SIZE_DRIFT = Decimal("0.2")
 SLOW_FRAUD_CALL_MS = 800
 MAX_SLOW_CALL_RATE = 0.01
+SCREENING_DUE_SECONDS = 60
+MAX_LATE_SCREENING_RATE = Decimal("0.001")
 
 _LATENCY_MS = elapsed("provider_request_ts", "provider_response_ts", timedelta(milliseconds=1))
 
 
 def bureau_file_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check that every bureau file names its batch and that 99.9% of its subjects can be read."""
+    return file_quality(BUREAU.objects(Lake(spark, input_dir)))
+
+
+def file_quality(objects: DataFrame) -> DataFrame:
+    """One verdict per bureau file. One that is not readable counts no subjects."""
     identified = "size(filter(subjects, s -> s.emirates_id IS NOT NULL))"
-    files = bureau_files(BUREAU.objects(Lake(spark, input_dir))).selectExpr(
+    files = bureau_files(objects).selectExpr(
         "object_id",
         "error IS NULL AS readable",
         "IF(error IS NULL, size(subjects), 0L) AS subjects",
@@ -64,7 +72,12 @@ def bureau_null_score_spikes(
 
 def profile_snapshot_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check each daily profile export for unique ids, valid formats and a plausible row count."""
-    lines = export_lines(PROFILES.objects(Lake(spark, input_dir))).where("snapshot_date IS NOT NULL")
+    return export_quality(PROFILES.objects(Lake(spark, input_dir)))
+
+
+def export_quality(objects: DataFrame) -> DataFrame:
+    """One verdict per snapshot date, its row count compared with the median of the week before."""
+    lines = export_lines(objects).where("snapshot_date IS NOT NULL")
     by_uuid = lines.groupBy(
         *exprs("snapshot_date", "position > 0 AND error IS NULL AS whole", "lower(internal_uuid) AS uuid")
     ).agg(
@@ -151,3 +164,29 @@ def fraud_daily_percentiles(
         "latency[2] AS latency_p99",
         "score_p99",
     )
+
+
+def aml_delivery_sla(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Check daily that the screening vendor delivers 99.9% of its results within a minute.
+
+    A result is an event with its screening time, and counts as delivered when it first arrives, so
+    ``resends`` do not make the vendor look slow.
+    """
+    lake = Lake(spark, input_dir)
+    delay = elapsed("screening_ts", "min(received_at)", timedelta(seconds=1))
+    results = (
+        SCREENINGS.parse(lake, SCREENINGS.objects(lake))
+        .where("error IS NULL")
+        .groupBy("aml_event_id", "screening_ts")
+        .agg(*exprs(f"{delay} AS delay", "count(*) - 1 AS resends"))
+    )
+    late = f"count_if(delay > {SCREENING_DUE_SECONDS})"
+    return results.groupBy(*exprs(f"{day_of('screening_ts')} AS day")).agg(
+        *exprs(
+            "count(*) AS results",
+            "sum(resends) AS resends",
+            f"{late} AS late",
+            "max(delay) AS longest_delay_seconds",
+            f"{late} <= count(*) * {literal(MAX_LATE_SCREENING_RATE)} AS on_target",
+        )
+    )

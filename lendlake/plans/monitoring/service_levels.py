@@ -1,13 +1,14 @@
 """Whether the feeds arrive when they are promised, from the ingestion audit log."""
 
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.defaults import AS_OF, LOCAL_UTC_OFFSET_HOURS, TODAY
 from lendlake.functions.sql import exprs, literal, literals
 from lendlake.functions.times import day_of, elapsed
-from lendlake.operators.ordered import time_block
+from lendlake.operators.ordered import time_block, with_totals_before
 from lendlake.sources.findings import ANOMALY_LOG, log_findings
 from lendlake.sources.lake import Lake
 
@@ -120,3 +121,33 @@ def feed_arrival_sla(
         f"""CASE WHEN local_day != run_day OR at IS NULL THEN 'missing'
                  WHEN unix_seconds(at) < {deadline} THEN 'on_time' ELSE 'late' END AS standing""",
     )
+
+
+def ingestion_reliability_daily(
+    spark: SparkSession, input_dir: str, *, target: Decimal = Decimal("0.995")
+) -> DataFrame:
+    """Compare each source's daily share of successful runs with its target.
+
+    Runs that have not ended are left out. ``repeat_failures`` counts the runs that failed right
+    after another failure of the same source, which is what raises the alarm.
+    """
+    ended = (
+        Lake(spark, input_dir)
+        .table("ingestion_runs")
+        .where(f"status != 'STARTED' AND {LIVE_RUN}")
+        .selectExpr("source", "started_at", "run_id", "status")
+    )
+    previous = {"previous": ("max", "struct(started_at, run_id, status)")}
+    succeeded = "count_if(status = 'SUCCEEDED')"
+    return (
+        with_totals_before(ended, ["source"], ["started_at", "run_id"], previous)
+        .groupBy(*exprs("source", f"{day_of('started_at')} AS day"))
+        .agg(
+            *exprs(
+                "count(*) AS runs",
+                f"{succeeded} / count(*) AS success_rate",
+                f"{succeeded} >= count(*) * {literal(target)} AS on_target",
+                "count_if(status = 'FAILED' AND previous.status = 'FAILED') AS repeat_failures",
+            )
+        )
+    )

@@ -10,6 +10,7 @@ from lendlake.defaults import REPORTING_DATE
 from lendlake.functions.sql import exprs, literal
 from lendlake.plans.provisions.parameters import (
     scenario_factors,
+    segment_scenarios,
     values_out_of_range,
     with_lgd,
     with_pd,
@@ -50,6 +51,7 @@ def expected_losses(positions: DataFrame, catalogue: Catalogue, day: date) -> Da
         "ead_used",
         "IF(missing IS NULL, pd.pd_value * try_divide(pd_factor, total_weight), NULL) AS pd_used",
         "IF(missing IS NULL, lgd.lgd_value * try_divide(lgd_factor, total_weight), NULL) AS lgd_used",
+        "double(pd.pd_value * lgd.lgd_value) * ead_used AS ecl_before_scenarios",
         "double(pd.pd_value * lgd.lgd_value) * loss_factor * ead_used AS ecl_amount",
         "missing",
         "pd.entry_id AS pd_entry_id",
@@ -189,3 +191,33 @@ def ecl_month_movement(
         f"{literal(new_run_id())} AS report_id",
     ).orderBy(F.expr("-abs(delta)"), "account_id")
     return lake.stored(MOVEMENT_REPORTS).append(report).drop("as_of_date", "report_id")
+
+
+def ecl_scenario_sensitivity(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    reporting_date: date = REPORTING_DATE,
+) -> DataFrame:
+    """Show what each segment and stage would provide for if one macro scenario were certain.
+
+    ``contribution`` is the scenario's weighted part; over all scenarios it adds up to the provision.
+    """
+    lake = Lake(spark, input_dir, output_dir)
+    books = (
+        provisions_on(lake, reporting_date)
+        .where("missing IS NULL")
+        .groupBy("segment_id", "stage")
+        .agg(*exprs("count(*) AS accounts", "sum(ecl_before_scenarios) AS unadjusted"))
+    )
+    scenarios = segment_scenarios(lake.catalogue, reporting_date)
+    return books.join(scenarios, "segment_id").selectExpr(
+        "scenario_id",
+        "segment_id",
+        "stage",
+        "accounts",
+        "weight",
+        "unadjusted * pd_multiplier * lgd_multiplier AS ecl_if_certain",
+        "unadjusted * pd_multiplier * lgd_multiplier * weight AS contribution",
+    )

@@ -34,15 +34,20 @@ def with_lgd(rows: DataFrame, name: str, catalogue: Catalogue, basis: str = "PIT
     return catalogue.with_entry(rows, name, entries, ["segment_id"], "as_of_date")
 
 
+def segment_scenarios(catalogue: Catalogue, day: date) -> DataFrame:
+    """The weight and multipliers of each scenario that has an overlay for a segment on a day."""
+    scenarios = catalogue.in_force("macro_scenario", ["scenario_id"], day)
+    overlays = catalogue.in_force("macro_overlay", ["scenario_id", "segment_id"], day)
+    return overlays.join(scenarios.select("scenario_id", "weight"), "scenario_id")
+
+
 def scenario_factors(catalogue: Catalogue, day: date) -> DataFrame:
     """The weighted sums over each segment's scenarios, in exact decimals.
 
     Expected loss is linear in them, so accounts are not multiplied out by scenario.
     """
-    scenarios = catalogue.in_force("macro_scenario", ["scenario_id"], day)
-    overlays = catalogue.in_force("macro_overlay", ["scenario_id", "segment_id"], day)
     return (
-        overlays.join(scenarios.select("scenario_id", "weight"), "scenario_id")
+        segment_scenarios(catalogue, day)
         .groupBy("segment_id")
         .agg(
             *exprs(

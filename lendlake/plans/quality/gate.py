@@ -99,6 +99,14 @@ def record(lake: Lake, runs: Sequence[QualityRun], alert_on_green: bool = False)
     return results
 
 
+def check_rules(
+    lake: Lake, rules: Sequence[Rule], as_of: datetime, scope: Mapping[str, str]
+) -> DataFrame:
+    """Evaluate and record rules as one run that publishes nothing."""
+    run = QualityRun(evaluate(lake, rules, as_of), as_of, scope)
+    return record(lake, [run]).selectExpr("rule_id", "severity", "metric_value", "passed")
+
+
 def dq_run_and_publish(
     spark: SparkSession,
     input_dir: str,

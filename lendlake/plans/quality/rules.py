@@ -36,11 +36,15 @@ Rows = Callable[[Lake], DataFrame]
 
 @dataclass(frozen=True)
 class Violations:
-    """Counts the rows that meet a condition, and samples their record ids."""
+    """Counts the rows that meet a condition, and samples their record ids.
+
+    Where rows are already grouped, ``weight`` says how many records each stands for.
+    """
 
     rows: Rows
     where: str
     record_id: str
+    weight: str = "1"
 
     def aggregates(self) -> tuple[str, str]:
         # The least id in each of a fixed number of hash slots is a sample that needs no second
@@ -50,7 +54,7 @@ class Violations:
             f"min(string({self.record_id})) FILTER (WHERE ({self.where}) AND {slot} = {number})"
             for number in range(MAX_SAMPLES)
         )
-        return f"count_if({self.where})", f"array({samples})"
+        return f"coalesce(sum({self.weight}) FILTER (WHERE {self.where}), 0)", f"array({samples})"
 
 
 @dataclass(frozen=True)

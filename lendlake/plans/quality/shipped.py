@@ -24,8 +24,8 @@ from lendlake.plans.ingest.fraud import FRAUD
 from lendlake.plans.ingest.profiles import PROFILES
 from lendlake.plans.ingest.screenings import SCREENING_STATUSES, SCREENINGS, judge_deliveries
 from lendlake.plans.monitoring.service_levels import DEADLINE_HOURS
-from lendlake.plans.quality.gate import QualityRun, record
-from lendlake.plans.quality.rules import MUST_PASS, WARN, Metric, Rows, Rule, Violations, evaluate
+from lendlake.plans.quality.gate import check_rules
+from lendlake.plans.quality.rules import MUST_PASS, WARN, Metric, Rows, Rule, Violations
 from lendlake.sources.lake import Lake
 
 _BUREAU_RECORD = "concat(raw_object_id, '#', position)"
@@ -55,11 +55,18 @@ def _decisions_with_snapshots(lake: Lake) -> DataFrame:
     return lake.table("decisions").join(recorded, "decision_id", "left")
 
 
-def _unpromoted_deliveries(lake: Lake) -> DataFrame:
-    deliveries = judge_deliveries(SCREENINGS.objects(lake), lake.webhook_secret)
-    accepted = deliveries.where("verdict = 'accepted'").select("object_id", "received_at", "event_id")
-    promoted = SCREENINGS.conformed(lake).selectExpr("aml_event_id AS event_id")
-    return lookup_join(accepted, promoted, ["event_id"], "left_anti")
+def _unpromoted_deliveries(received_before: datetime) -> Violations:
+    def events(lake: Lake) -> DataFrame:
+        overdue = SCREENINGS.objects(lake).where(f"received_at < {literal(received_before)}")
+        accepted = (
+            judge_deliveries(overdue, lake.webhook_secret)
+            .where("verdict = 'accepted'")
+            .groupBy(F.expr("event_id AS aml_event_id"))
+            .count()
+        )
+        return accepted.join(SCREENINGS.conformed(lake), "aml_event_id", "left_anti")
+
+    return Violations(events, "true", "aml_event_id", weight="count")
 
 
 def _unaudited_scores(lake: Lake) -> DataFrame:
@@ -102,7 +109,6 @@ def _volume_drift(as_of: datetime) -> Metric:
 
 def shipped_rules(as_of: datetime = AS_OF) -> list[Rule]:
     """All shipped rules as of a time. The first word of a rule's id is its layer."""
-    now = literal(as_of)
     today = calendar_day(as_of, LOCAL_UTC_OFFSET_HOURS)
     bureau_deadline = midnight(today, LOCAL_UTC_OFFSET_HOURS) + timedelta(hours=DEADLINE_HOURS["aecb"])
     observations = _input("identity_observations")
@@ -218,9 +224,7 @@ def shipped_rules(as_of: datetime = AS_OF) -> list[Rule]:
         consistent("mart_decision_volume_drift_vs_7d", _volume_drift(as_of), WARN, ("lt", 0.5)),
         timely(
             "silver_aml_reconcile_lag_minutes",
-            Violations(
-                _unpromoted_deliveries, f"received_at < {now} - INTERVAL 10 MINUTES", "object_id"
-            ),
+            _unpromoted_deliveries(as_of - timedelta(minutes=10)),
             WARN,
         ),
         timely(
@@ -257,8 +261,7 @@ def shipped_rules(as_of: datetime = AS_OF) -> list[Rule]:
 
 def _check_dimension(lake: Lake, dimension: str, as_of: datetime) -> DataFrame:
     rules = [rule for rule in shipped_rules(as_of) if rule.dimension == dimension]
-    run = QualityRun(evaluate(lake, rules, as_of), as_of, scope={"dimension": dimension})
-    return record(lake, [run]).selectExpr("rule_id", "severity", "metric_value", "passed")
+    return check_rules(lake, rules, as_of, scope={"dimension": dimension})
 
 
 def dq_completeness_rules(

@@ -60,10 +60,16 @@ def schema_version_retirement(
     today: date = TODAY,
     quiet_days: int = 14,
 ) -> DataFrame:
-    """Show each source's current schema version, and the older ones that nobody sends any more."""
+    """Show each source's current schema version, and the older ones that nobody sends any more.
+
+    New entries are added to the stored registry, whose current schemas become the session view
+    ``current_feed_schemas``.
+    """
     lake = Lake(spark, input_dir, output_dir)
     entries = lake.catalogue.entries("feed_schema")
-    lake.stored(SCHEMA_REGISTRY).insert_absent(entries)
+    registry = lake.stored(SCHEMA_REGISTRY)
+    registry.insert_absent(entries)
+    current_schemas(registry.read()).createOrReplaceTempView("current_feed_schemas")
 
     recently = on_days("received_at", today - timedelta(days=quiet_days - 1), today)
     traffic = (

@@ -10,7 +10,7 @@ from lendlake.operators.picks import latest_per_key
 from lendlake.plans.decisions.evidence import JSON_MEMBERS, TEXT_MEMBERS, all_snapshots
 from lendlake.plans.ingest.bureau import BUREAU, flags_as_map
 from lendlake.plans.ingest.profiles import HEADER, PROFILES
-from lendlake.sources.catalogue import PRECEDENCE, as_configuration
+from lendlake.sources.catalogue import PRECEDENCE, Catalogue, as_configuration
 from lendlake.sources.folders import materialize
 from lendlake.sources.lake import Lake
 from lendlake.sources.runs import new_run_id
@@ -45,21 +45,16 @@ def _report_totals(lake: Lake, run_id: str, checked: DataFrame, failing: DataFra
     lake.stored(VALIDATION_TOTALS).append(totals.selectExpr(f"{literal(run_id)} AS run_id", "*"))
 
 
-def payload_contract_violations(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Validate every raw JSON payload against the schema its tags name, listing each violation.
+def payload_violations(objects: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """The violations in raw JSON objects, each held to the schema that its tags name.
 
-    Schemas are chosen by major version, since minor versions only add. Violations are logged with
-    a message, and totals per source.
+    Schemas are chosen by major version, since minor versions only add.
     """
-    lake, run_id = Lake(spark, input_dir, output_dir), new_run_id()
 
     def selector(source: str, version: str) -> str:
         return f"concat({major_version(version)}, '.', {source})"
 
-    schemas, numbers = _compile(lake.catalogue.entries("feed_schema"), selector("source", "version"))
-    objects = lake.table("bronze_objects").where(f"source IN ({literals(JSON_FEEDS)})")
+    schemas, numbers = _compile(catalogue.entries("feed_schema"), selector("source", "version"))
     number = f"{numbers}[{selector('schema_source', 'schema_version')}]"
     documents = with_json(objects, "body", "document").selectExpr(
         "*",
@@ -68,7 +63,19 @@ def payload_contract_violations(
                  WHEN {number} IS NULL THEN 'no_schema'
                  WHEN document IS NULL THEN 'not_json' END AS problem""",
     )
-    found = schemas.violations(documents, ["object_id", "source"])
+    return schemas.violations(documents, ["object_id", "source"])
+
+
+def payload_contract_violations(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Validate every raw JSON payload against its registered schema, listing each violation.
+
+    Violations are logged with a message, and so are the totals per source.
+    """
+    lake, run_id = Lake(spark, input_dir, output_dir), new_run_id()
+    objects = lake.table("bronze_objects").where(f"source IN ({literals(JSON_FEEDS)})")
+    found = payload_violations(objects, lake.catalogue)
     logged = lake.stored(VIOLATION_LOG).append(found.selectExpr(f"{literal(run_id)} AS run_id", "*"))
     _report_totals(lake, run_id, objects, logged.select("source", "object_id").distinct())
     return logged.selectExpr("object_id", "path", "keyword", "property")

@@ -9,7 +9,7 @@ from lendlake.defaults import AS_OF
 from lendlake.functions.sql import exprs, literal
 from lendlake.functions.times import day_of, midnight, month_of
 from lendlake.sources.lake import Lake
-from lendlake.sources.store import TableSpec
+from lendlake.sources.store import TableSpec, clustered
 
 MONTH = "requested_month"
 EXPORT_MANIFESTS = TableSpec("exports/decision_manifests")
@@ -33,7 +33,7 @@ def _listing(rows: DataFrame) -> DataFrame:
 
 def export_by_month(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new folder, one subfolder per month, and list the files written."""
-    rows.hint("rebalance", MONTH).write.parquet(path, partitionBy=MONTH)
+    clustered(rows, [MONTH]).write.parquet(path, partitionBy=MONTH)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return _listing(written.selectExpr(MONTH, *_FILE_FACTS))
 

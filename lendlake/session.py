@@ -13,6 +13,8 @@ ERASURE_SALT_SETTING = "spark.lendlake.erasure.secret"
 REQUIRED_SETTINGS = {
     # Split a hot join partition even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods, so a stage that would need one is split instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A JSON object that repeats a key is still JSON; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

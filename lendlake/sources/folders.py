@@ -24,6 +24,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._child(name))
 
+    def is_folder(self, name: str) -> bool:
+        return self._fs.isDirectory(self._child(name))
+
     def size(self, name: str = "") -> int:
         """Bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._child(name)).getLength()

@@ -36,12 +36,14 @@ class Lake:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An input table as a stream of its files, oldest first."""
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
+        # By default Spark skips a file that is a week older than the newest one it has seen.
+        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A late file must not be skipped for its age. The braces make the path a pattern, which
-        # the file source accepts for a table of one file as well as for a folder.
-        return reader.option("maxFileAge", "36500d").parquet(f"{self.input_dir}/{{{name}}}.parquet")
+        if Folder(self.spark, self.input_dir).is_folder(f"{name}.parquet"):
+            return reader.parquet(f"{self.input_dir}/{name}.parquet")
+        # The file source takes a single file only when it is named by a pattern.
+        return reader.parquet(f"{self.input_dir}/{{{name}}}.parquet")
 
     def stored(self, spec: TableSpec) -> StoredTable:
         return StoredTable(self.spark, self.output_dir, spec)

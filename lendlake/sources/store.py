@@ -7,7 +7,7 @@ application at a time may write a table.
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from threading import Lock
 from uuid import uuid4
@@ -18,8 +18,11 @@ from pyspark.sql.types import StructType
 from lendlake.operators.picks import MergeRule, latest_per_key
 from lendlake.sources.folders import Folder
 
-# Upserts are folded together on read; past this many they are folded on disk.
-MAX_UPSERT_FOLDERS = 16
+# Writes are combined on read. Past this many, or once a large one is outgrown, they are on disk too.
+MAX_FOLDERS = 16
+LARGE_BYTES = 256 << 20
+
+REMEMBERED_BATCHES = 10_000
 
 _COMMIT_LOCK = Lock()
 
@@ -48,6 +51,17 @@ class _Commit:
     batches: list[tuple[str, str]] = field(default_factory=list)
 
 
+def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows arranged so that a partitioned write makes few files per partition.
+
+    Rebalancing splits a hot partition over many tasks. Little data would all go to one task, which
+    then waits for file after file to be created, so that is dealt out to all cores instead.
+    """
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > LARGE_BYTES:
+        return rows.hint("rebalance", *partition_by)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
+
+
 class StoredTable:
     """One table below an output folder.
 
@@ -100,8 +114,7 @@ class StoredTable:
     def upsert(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Insert or update rows, unique by key. The cost follows the rows, not the table."""
         written = self._write(rows, batch=batch, upsert=True)
-        if len(self._latest().folders) > MAX_UPSERT_FOLDERS:
-            self.compact()
+        self.compact()
         return written
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -111,13 +124,19 @@ class StoredTable:
         self._commit(lambda commit: commit.folders.clear())
 
     def compact(self) -> None:
-        """Fold the later writes into one, together with the first once they have outgrown it."""
+        """If it is due, fold a write that the later ones have outgrown together with those.
+
+        A row is then rewritten only each time the data around it doubles.
+        """
         commit = self._latest()
-        first, *later = commit.folders
-        outgrown = sum(map(self._data.size, later)) >= self._data.size(first)
-        folders = commit.folders if outgrown else later
-        if len(folders) > 1:
-            self._write(self._rows(commit.schema, folders, commit.upserted), supersedes=folders)
+        if len(commit.folders) < 2:
+            return
+        sizes = [self._data.size(folder) for folder in commit.folders]
+        for first, size in enumerate(sizes[:-1]):
+            if size <= sum(sizes[first + 1 :]) and (len(sizes) > MAX_FOLDERS or size > LARGE_BYTES):
+                folders = commit.folders[first:]
+                self._write(self._rows(commit.schema, folders, commit.upserted), supersedes=folders)
+                return
 
     def drop_partitions(self, values: Collection[str]) -> None:
         """Take partitions, named by the first partition column, out of the table."""
@@ -196,8 +215,7 @@ class StoredTable:
             rows = rows.to(StructType.fromDDL(self.spec.columns))
         partition_by = list(self.spec.partition_by) or None
         if partition_by:
-            # Few files per partition, while a hot partition is still split over many tasks.
-            rows = rows.hint("rebalance", *partition_by)
+            rows = clustered(rows, partition_by)
         version = self.version()
         folder = f"write_id=v{version + 1:010}-{uuid4().hex[:12]}"
         rows.write.parquet(f"{self._data.path}/{folder}", partitionBy=partition_by)
@@ -209,7 +227,7 @@ class StoredTable:
             commit.folders = [*(kept for kept in commit.folders if kept not in supersedes), folder]
             commit.upserted |= upsert
             if batch is not None:
-                commit.batches.append((batch, folder))
+                commit.batches = [*commit.batches, (batch, folder)][-REMEMBERED_BATCHES:]
 
         if not version or supersedes or batch is not None or not written.isEmpty():
             self._commit(add)

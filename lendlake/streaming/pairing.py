@@ -99,6 +99,7 @@ def await_answers(
             f"IF({in_time}, answered_at, NULL) AS answered_at",
         )
         lake.stored(wait.table).upsert(settled.selectExpr(*wait.columns), batch)
+        log.compact()
 
     events = waiters.unionByName(answers, allowMissingColumns=True)
     return run_stream(lake, wait.name, events, settle, wait.table, interval)

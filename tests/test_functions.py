@@ -102,12 +102,12 @@ def test_canonical_json_ignores_layout_and_keeps_number_spelling(texts):
         '{"b": 1, "a": [1.0, {"y": 1E2, "x": -0}]}': '{"text":{"a":[1.0,{"x":-0,"y":1E2}],"b":1}}',
         '"\\u00e9\\/\\u001F\\n"': '{"text":"é/\\u001f\\n"}',
         '{"\U0001f600": true, "Ａ": false}': '{"text":{"Ａ":false,"\U0001f600":true}}',
-        None: "{}",
+        None: None,
         "NaN": None,
         '"\\ud800"': None,
         '1, "other": 2': None,
     }
-    assert dict(texts(cases).select("text", canonical_object("struct(text)")).collect()) == cases
+    assert dict(texts(cases).select("text", canonical_object("'{}'", ["text"])).collect()) == cases
 
 
 def test_csv_splitting_agrees_with_the_standard_library_on_any_text(check):

@@ -33,7 +33,7 @@ def test_insert_keeps_and_upsert_replaces_what_is_stored(lake, pairs):
 
 
 def test_a_named_batch_counts_once_even_after_compaction(lake, pairs, monkeypatch):
-    monkeypatch.setattr("lendlake.sources.store.MAX_UPSERT_FOLDERS", 2)
+    monkeypatch.setattr("lendlake.sources.store.MAX_FOLDERS", 2)
     table = lake.stored(TableSpec("totals", key=("k",), merge=MergeRule(summed=("v",))))
     for batch in "1123441":
         table.upsert(pairs(a=int(batch)), batch)
@@ -41,13 +41,14 @@ def test_a_named_batch_counts_once_even_after_compaction(lake, pairs, monkeypatc
     assert len(table.read().inputFiles()) <= 2
 
 
-def test_compaction_leaves_a_large_first_write_in_place(lake, pairs):
+def test_compaction_leaves_a_large_first_write_in_place(lake, pairs, monkeypatch):
+    monkeypatch.setattr("lendlake.sources.store.MAX_FOLDERS", 2)
     table = lake.stored(PLAIN)
     base = table.upsert(lake.spark.range(20_000).selectExpr("string(id) AS k", "int(id) AS v"))
     for value in (1, 2):
         table.upsert(pairs(**{"7": value}))
-    table.compact()
     assert set(base.inputFiles()) < set(table.read().inputFiles())
+    assert len(table.unused_folders()) == 2
     assert [row.v for row in table.read().where("k = '7'").collect()] == [2]
 
 
@@ -72,6 +73,14 @@ def test_dropping_partitions_rewrites_and_removes_nothing(lake, pairs):
     assert Path(unused).is_dir()
 
 
+def test_a_large_hot_partition_is_written_by_several_tasks(lake, settings, monkeypatch):
+    monkeypatch.setattr("lendlake.sources.store.LARGE_BYTES", 1000)
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
+    rows = lake.spark.range(0, 100_000, 1, 8).selectExpr("xxhash64(id) AS v", "int(id > 9) AS k")
+    written = lake.stored(TableSpec("parted", partition_by=("k",))).append(rows)
+    assert sum("/k=1/" in file for file in written.inputFiles()) >= 4
+
+
 def test_the_run_log_records_failures_without_their_message(lake):
     with pytest.raises(KeyError), lake.runs.record("bad"):
         raise KeyError("a name that must not be logged")
