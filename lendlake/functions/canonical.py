@@ -7,7 +7,6 @@ Spark's own JSON writer respells numbers (``1.0`` becomes ``1``), hence this Arr
 import json
 from collections.abc import Sequence
 from functools import partial
-from json.encoder import encode_basestring
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -28,17 +27,15 @@ def _number(kind: type, spelling: str) -> int | float | bytes:
 
 def _spell(value: object) -> str:
     """Writes the rare document that holds such bytes, which the standard encoder refuses."""
-    kind = type(value)
-    if kind is str:
-        return encode_basestring(value)
-    if kind is bytes:
-        return value.decode()
-    if kind is dict:
-        members = [f"{encode_basestring(key)}:{_spell(value[key])}" for key in sorted(value)]
-        return f"{{{','.join(members)}}}"
-    if kind is list:
-        return f"[{','.join([_spell(element) for element in value])}]"
-    return "null" if value is None else "true" if value else "false"
+    match value:
+        case bytes():
+            return value.decode()
+        case dict():
+            members = (f"{_spell(key)}:{_spell(value[key])}" for key in sorted(value))
+            return f"{{{','.join(members)}}}"
+        case list():
+            return f"[{','.join(map(_spell, value))}]"
+    return json.dumps(value, ensure_ascii=False)
 
 
 def _canonical_objects(parts: pa.Array) -> pa.Array:
@@ -69,5 +66,7 @@ def canonical_object(base: str, members: Sequence[str]) -> Column:
 
     The result is null if any of them is not exactly one JSON value.
     """
-    parts = struct_of([f"{base} AS _base", *(f"coalesce({name}, '') AS {name}" for name in members)])
+    parts = struct_of(
+        [f"{base} AS _base", *(f"coalesce({name}, '') AS {name}" for name in members)]
+    )
     return F.arrow_udf(_canonical_objects, "string")(F.expr(parts))

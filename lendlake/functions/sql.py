@@ -38,6 +38,12 @@ def literals(values: Iterable[object]) -> str:
     return ", ".join(map(literal, values))
 
 
+def map_of(entries: Mapping[object, object], types: str = "string, string") -> str:
+    """A small Python mapping as a SQL map with the given key and value types."""
+    pairs = literals(part for entry in entries.items() for part in entry)
+    return f"CAST(map({pairs}) AS map<{types}>)"
+
+
 def struct_of(fields: Iterable[str]) -> str:
     """A struct of columns. Structs compare field by field, and nulls sort first."""
     return f"struct({', '.join(fields)})"

@@ -21,8 +21,9 @@ MAD_TO_SIGMA = 1.4826
 
 def trailing_samples(by: Sequence[str], order: str, samples: int) -> str:
     """The up to ``samples`` values of ``observed`` before each row of a series, oldest first."""
+    series = f"PARTITION BY {', '.join(by)} ORDER BY {order}"
     frame = f"ROWS BETWEEN {samples} PRECEDING AND 1 PRECEDING"
-    return f"collect_list(double(observed)) OVER (PARTITION BY {', '.join(by)} ORDER BY {order} {frame})"
+    return f"collect_list(double(observed)) OVER ({series} {frame})"
 
 
 def mean_of(values: str) -> str:
@@ -77,7 +78,7 @@ def score_history(
 
 
 def with_preceding_days(daily: DataFrame, day: str, value: str, days: int) -> DataFrame:
-    """Add ``preceding``: the sorted values of those of the last ``days`` calendar days with a row."""
+    """Add ``preceding``: the sorted values of the rows in the ``days`` calendar days before."""
     offered = daily.selectExpr(
         f"{struct_of(daily.columns)} AS _row", f"explode(sequence(0, {days})) AS _ahead"
     )

@@ -38,7 +38,12 @@ def _jump(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     the remaining paths are going in circles and have seen all they ever will.
     """
     open_paths = links.selectExpr(
-        "node", "parent", "parent AS reached", "1L AS hops", "parent AS least_seen", "false AS ended"
+        "node",
+        "parent",
+        "parent AS reached",
+        "1L AS hops",
+        "parent AS least_seen",
+        "false AS ended",
     )
     ended: list[DataFrame] = []
     while True:

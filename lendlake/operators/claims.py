@@ -75,7 +75,9 @@ def _bounded_pieces(claims: DataFrame, size: int) -> DataFrame:
     edges = lookup_join(by_key, earliest, ["key"]).selectExpr("id AS a", "b")
     groups = connected_components(edges).withColumnRenamed("node", "id")
     grouped = materialize(
-        claims.join(groups, "id", "left").selectExpr("id", "keys", "coalesce(component, id) AS piece")
+        claims.join(groups, "id", "left").selectExpr(
+            "id", "keys", "coalesce(component, id) AS piece"
+        )
     )
     large = grouped.groupBy("piece").count().where(f"count > {size}")
     head = lookup_join(grouped, large, ["piece"], "left_semi").orderBy("id").limit(size)

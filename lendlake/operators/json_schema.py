@@ -57,7 +57,9 @@ class SchemaSet:
         non-null problem is reported as the only keyword of its document, which is not examined.
         """
         unexamined = _violation("'/'", "problem", "''", "concat('not validated: ', problem)")
-        by_schema = " ".join(f"WHEN schema_number = {n} THEN {sql}" for n, sql in enumerate(self._checks))
+        by_schema = " ".join(
+            f"WHEN schema_number = {n} THEN {sql}" for n, sql in enumerate(self._checks)
+        )
         checked = documents.selectExpr(
             *carry, f"CASE WHEN problem IS NOT NULL THEN {unexamined} {by_schema} END AS found"
         )
@@ -79,7 +81,9 @@ class _Value:
         return self.root, self.route
 
     def inner(self, root: str, route: str, step: str) -> Self:
-        return _Value(root, route, f"concat({self.path or literal('')}, '/', {step})", self.depth + 1)
+        return _Value(
+            root, route, f"concat({self.path or literal('')}, '/', {step})", self.depth + 1
+        )
 
     def member(self, name: str) -> Self:
         if re.fullmatch(r"\w+", name):
@@ -93,7 +97,9 @@ class _Value:
 
     def fails_unless(self, any_of: Iterable[str], keyword: str, message: str) -> str:
         holds = " OR ".join(any_of) or "false"
-        return self.fails(f"({holds}) IS NOT TRUE AND {value_at(*self.at)} IS NOT NULL", keyword, message)
+        return self.fails(
+            f"({holds}) IS NOT TRUE AND {value_at(*self.at)} IS NOT NULL", keyword, message
+        )
 
     def has_type(self, name: str) -> str:
         return {
@@ -109,11 +115,14 @@ class _Value:
     def equals(self, constant: object) -> str:
         if isinstance(constant, int | float) and not isinstance(constant, bool):
             return f"{number_at(*self.at)} = {literal(float(constant))}"
-        return f"to_json({value_at(*self.at)}) = to_json(parse_json({literal(json.dumps(constant))}))"
+        return (
+            f"to_json({value_at(*self.at)}) = to_json(parse_json({literal(json.dumps(constant))}))"
+        )
 
 
 def _violation(path: str, keyword: str, name: str, message: str) -> str:
-    return f"array(struct({path} AS path, {keyword} AS keyword, {name} AS property, {message} AS message))"
+    fields = f"{path} AS path, {keyword} AS keyword, {name} AS property, {message} AS message"
+    return f"array(struct({fields}))"
 
 
 def _all_of(checks: Iterable[str]) -> str:
@@ -140,16 +149,22 @@ def _scalar_checks(schema: dict, value: _Value) -> Iterator[str]:
     text, number = string_at(*value.at), number_at(*value.at)
     if "type" in schema:
         types = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
-        yield value.fails_unless(map(value.has_type, types), "type", f"must be {' or '.join(types)}")
+        yield value.fails_unless(
+            map(value.has_type, types), "type", f"must be {' or '.join(types)}"
+        )
     for keyword, options in (("enum", schema.get("enum")), ("const", [schema.get("const")])):
         if keyword in schema:
             texts = [option for option in options if isinstance(option, str)]
             tests = [f"{text} IN ({literals(texts)})"] if texts else []
             tests += [value.equals(option) for option in options if option not in texts]
-            yield value.fails_unless(tests, keyword, f"must be {' or '.join(map(json.dumps, options))}")
+            yield value.fails_unless(
+                tests, keyword, f"must be {' or '.join(map(json.dumps, options))}"
+            )
     if "pattern" in schema:
         pattern = literal(_java_pattern(schema["pattern"]))
-        yield value.fails(f"{text} NOT RLIKE {pattern}", "pattern", f"must match {schema['pattern']}")
+        yield value.fails(
+            f"{text} NOT RLIKE {pattern}", "pattern", f"must match {schema['pattern']}"
+        )
     for keyword, beyond, wording in (
         ("minLength", f"length({text}) <", "must have a length of at least"),
         ("minimum", f"{number} <", "must be at least"),
@@ -179,7 +194,7 @@ def _object_checks(schema: dict, value: _Value) -> Iterator[str]:
 
 
 def _java_pattern(pattern: str) -> str:
-    """In JSON Schema ``$`` is the very end of the text; in Java it also matches before a line end."""
+    """In JSON Schema ``$`` is the very end; in Java it also matches before a line end."""
     re.compile(re.sub(r"\\[pP]\{[^}]*\}", "x", pattern))
     token = r"\\.|\[(?:\\.|[^\]\\])*\]|\$"
     return re.sub(token, lambda found: r"\z" if found[0] == "$" else found[0], pattern)

@@ -18,7 +18,11 @@ BLOCK_SECONDS = 600
 BLOCKS_PER_SHUFFLE_PARTITION = 8
 MAX_BLOCKS = 1 << 15
 
-_COMBINE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "max": "greatest({}, {})", "min": "least({}, {})"}
+_COMBINE = {
+    "sum": "coalesce({}, 0) + coalesce({}, 0)",
+    "max": "greatest({}, {})",
+    "min": "least({}, {})",
+}
 
 
 def time_block(instant: str) -> str:
@@ -68,7 +72,8 @@ def with_totals_before(
     named = [(name, function, value) for name, (function, value) in totals.items()]
 
     local = blocked.selectExpr(
-        "*", *(f"{function}({value}) OVER {inside} AS _in_{name}" for name, function, value in named)
+        "*",
+        *(f"{function}({value}) OVER {inside} AS _in_{name}" for name, function, value in named),
     )
     carried = (
         blocked.groupBy("_group", "_block")

@@ -1 +1 @@
-"""The batch jobs, by business area: DataFrame transformations and the entry points that store them."""
+"""The batch jobs by business area: transformations, and the entry points that store them."""

@@ -1,4 +1,4 @@
-"""Daily caps on lending while an input is missing: enforcing them, and auditing what was granted."""
+"""Daily caps on lending while an input is missing: enforcing and auditing them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -96,7 +96,7 @@ def degraded_cap_admission(spark: SparkSession, input_dir: str) -> DataFrame:
 def degraded_cap_usage_daily(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Tally the degraded approvals actually granted each day, and show where they broke the caps."""
+    """Tally the degraded approvals granted each day, and show where they broke the caps."""
     lake = Lake(spark, input_dir, output_dir)
     granted = (
         lake.table("decisions")

@@ -1,4 +1,4 @@
-"""The conformed inputs behind each decision: which existed when it was requested, and the newest."""
+"""The conformed inputs behind each decision: those at request time, and the newest."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,9 @@ MICROS_PER_DAY = 86_400_000_000
 def with_product(decisions: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Add the struct ``product``: the catalogue entry in force on the day of the request."""
     products = catalogue.entries("product")
-    return catalogue.with_entry(decisions, "product", products, ["product_id"], day_of("requested_at"))
+    return catalogue.with_entry(
+        decisions, "product", products, ["product_id"], day_of("requested_at")
+    )
 
 
 def with_latest_report(customers: DataFrame, lake: Lake) -> DataFrame:
@@ -67,7 +69,7 @@ def with_latest_inputs(decisions: DataFrame, lake: Lake) -> DataFrame:
 def decision_inputs_latest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Give every decision its fraud score and its customer's newest report, screening and profile."""
+    """Give each decision its fraud score and the newest report, screening and profile."""
     lake = Lake(spark, input_dir, output_dir)
     return with_latest_inputs(lake.table("decisions"), lake).selectExpr(
         "decision_id",
@@ -126,7 +128,7 @@ def with_availability(decisions: DataFrame, lake: Lake) -> DataFrame:
 def decision_input_availability(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Tell for each request which inputs existed at the time, and if the bureau report was fresh."""
+    """Tell for each request which inputs existed then, and if the bureau report was fresh."""
     lake = Lake(spark, input_dir, output_dir)
     return with_availability(lake.table("decisions"), lake).selectExpr(
         "decision_id",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.functions.sql import exprs, labels_where, literal, literals
+from lendlake.functions.sql import exprs, labels_where, literal, literals, map_of
 from lendlake.functions.times import day_of, month_of
 from lendlake.plans.decisions.caps import CHARGED_AMOUNT, LIMITS, NO_BUREAU_POLICY, POOL, admit
 from lendlake.plans.decisions.inputs import with_availability, with_product
@@ -55,8 +55,7 @@ def derive_policies(requests: DataFrame, catalogue: Catalogue) -> DataFrame:
     settled = triaged.where("settled_by IS NOT NULL").selectExpr(
         "decision_id", "settled_by AS reason"
     )
-    policies = f"map({literals(text for pair in POLICY_BY_REASON.items() for text in pair)})"
-    policy = f"coalesce({policies}[reason], {literal(NO_BUREAU_POLICY)})"
+    policy = f"coalesce({map_of(POLICY_BY_REASON)}[reason], {literal(NO_BUREAU_POLICY)})"
     return verdicts.unionByName(settled, allowMissingColumns=True).selectExpr(
         "*",
         f"{policy} AS policy_code",

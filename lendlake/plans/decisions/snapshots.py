@@ -10,7 +10,7 @@ from lendlake.functions.documents import json_text
 from lendlake.functions.hashing import derived_uuid
 from lendlake.functions.sql import exprs, labels_where, literal, literals, struct_of
 from lendlake.operators.chains import follow_chains
-from lendlake.operators.joins import lookup_join, prefilter
+from lendlake.operators.joins import prefilter
 from lendlake.plans.decisions.caps import NO_BUREAU_POLICY
 from lendlake.plans.decisions.evidence import SNAPSHOT_ORDER, SNAPSHOTS, all_snapshots, with_payload
 from lendlake.plans.decisions.inputs import with_latest_inputs, with_product
@@ -140,7 +140,9 @@ def decision_snapshot_write(
         "string(NULL) AS supersedes_snapshot_id",
         f"CAST(NULL AS {_REASSESSMENT_TYPE}) AS reassessment",
     )
-    stored = _store(lake, freeze(decisions, lake.table("bronze_objects"), as_of, model_rule_version))
+    stored = _store(
+        lake, freeze(decisions, lake.table("bronze_objects"), as_of, model_rule_version)
+    )
     return stored.where("reassessment IS NULL").selectExpr(
         "decision_id",
         "snapshot_id",

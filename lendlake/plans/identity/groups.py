@@ -28,7 +28,11 @@ def identity_components(spark: SparkSession, input_dir: str) -> DataFrame:
     anchored = materialize(
         lookup_join(keys, anchors, ["key"])
         .groupBy("observation_id", "emirates_id")
-        .agg(*exprs("min(coalesce(anchor, observation_id)) AS node", "collect_set(anchor) AS anchors"))
+        .agg(
+            *exprs(
+                "min(coalesce(anchor, observation_id)) AS node", "collect_set(anchor) AS anchors"
+            )
+        )
     )
     components = connected_components(anchored.selectExpr("node AS a", "explode(anchors) AS b"))
     members = materialize(

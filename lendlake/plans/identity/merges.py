@@ -37,8 +37,9 @@ def merge_proposals(observations: DataFrame, customers: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(slice(by_seniority, 1, elders)) AS to_customer_key")
         .selectExpr(
             *PAIR,
-            """aggregate(filter(pointers, p -> p.customer_key IN (from_customer_key, to_customer_key)),
-                         0, (bits, p) -> bits | p.signal) AS signals""",
+            """aggregate(
+                   filter(pointers, p -> p.customer_key IN (from_customer_key, to_customer_key)),
+                   0, (bits, p) -> bits | p.signal) AS signals""",
         )
     )
     supported = supports.groupBy(*PAIR).agg(

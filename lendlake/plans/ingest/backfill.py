@@ -42,7 +42,10 @@ def silver_backfill(
     in_range = on_days("received_at", start, end)
     reports = concurrently(
         spark,
-        *(partial(_backfill_feed, lake, feed, in_range, parser_version, finished) for feed in FEEDS),
+        *(
+            partial(_backfill_feed, lake, feed, in_range, parser_version, finished)
+            for feed in FEEDS
+        ),
     )
     return small_frame(
         spark,
@@ -79,6 +82,11 @@ def _backfill_feed(
                 run.rows_stored = rows_parsed[day] = counts.get(day, 0)
 
     return [
-        {"feed": feed.name, "ingest_date": day, "objects_read": read, "rows_parsed": rows_parsed[day]}
+        {
+            "feed": feed.name,
+            "ingest_date": day,
+            "objects_read": read,
+            "rows_parsed": rows_parsed[day],
+        }
         for day, read in sorted(objects_read.items())
     ]

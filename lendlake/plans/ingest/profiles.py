@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.delimited import csv_fields, csv_records
 from lendlake.functions.identifiers import UUID_FORMAT, has_format
-from lendlake.functions.sql import labels_where, literals, struct_of, with_computed
+from lendlake.functions.sql import labels_where, literals, map_of, struct_of, with_computed
 from lendlake.functions.times import read_date, read_time
 from lendlake.operators.picks import MergeRule, Pick
 from lendlake.plans.ingest.loading import Feed, load_feed
@@ -122,8 +122,7 @@ def profile_export_changes(spark: SparkSession, input_dir: str) -> DataFrame:
         )
     )
     days = sorted(row.snapshot_date for row in exports.select("snapshot_date").distinct().collect())
-    day_pairs = literals(day for pair in pairwise(days) for day in pair)
-    next_export = f"CAST(map({day_pairs}) AS map<date, date>)"
+    next_export = map_of(dict(pairwise(days)), "date, date")
 
     by_day = "OVER (PARTITION BY internal_uuid ORDER BY snapshot_date)"
     compared = exports.selectExpr(
@@ -133,14 +132,18 @@ def profile_export_changes(spark: SparkSession, input_dir: str) -> DataFrame:
         f"nullif({next_export}[snapshot_date], lead(snapshot_date) {by_day}) AS gone_on",
     )
     differing = labels_where(
-        {name: f"continues AND NOT profile.{name} <=> previous.{name}" for name in sorted(ATTRIBUTES)}
+        {
+            name: f"continues AND NOT profile.{name} <=> previous.{name}"
+            for name in sorted(ATTRIBUTES)
+        }
     )
     changes = compared.selectExpr(
         "internal_uuid",
         f"""inline(array(
                 struct(snapshot_date, IF(continues, 'update', 'insert') AS change,
                        {differing} AS changed_columns),
-                struct(gone_on AS snapshot_date, 'delete' AS change, array() AS changed_columns)))""",
+                struct(gone_on AS snapshot_date, 'delete' AS change,
+                       array() AS changed_columns)))""",
     )
     return changes.where(
         "snapshot_date IS NOT NULL AND (change != 'update' OR size(changed_columns) > 0)"

@@ -16,13 +16,16 @@ PORTFOLIO_MART = TableSpec("mart/risk_portfolio_daily", key=("as_of_date", "prod
 
 def portfolio_by_day(decisions: DataFrame, quality_runs: DataFrame) -> DataFrame:
     """Decision counts per day and product type, beside that day's failed must-pass results."""
-    volumes = decisions.groupBy(*exprs(f"{day_of('requested_at')} AS as_of_date", "product_type")).agg(
+    volumes = decisions.groupBy(
+        *exprs(f"{day_of('requested_at')} AS as_of_date", "product_type")
+    ).agg(
         *exprs(
             "count(*) AS decisions_total",
             "count_if(decision_status = 'approved') AS approvals_total",
             "count_if(decision_status = 'declined') AS declines_total",
             "count_if(decision_policy LIKE 'degraded%') AS degraded_total",
-            "try_divide(double(sum(requested_amount)), count(requested_amount)) AS avg_requested_amount",
+            """try_divide(double(sum(requested_amount)), count(requested_amount))
+               AS avg_requested_amount""",
         )
     )
     failures = quality_runs.groupBy(*exprs(f"{day_of('executed_at')} AS as_of_date")).agg(

@@ -47,7 +47,9 @@ def _probability(intercept: float, weights: dict[str, float]) -> str:
 
 def _train(examples: DataFrame) -> dict:
     """Fit a logistic regression to the train rows and measure it on the test rows."""
-    counts = {(r.split, r.label): r["count"] for r in examples.groupBy("split", "label").count().collect()}
+    counts = {
+        (r.split, r.label): r["count"] for r in examples.groupBy("split", "label").count().collect()
+    }
     (good, bad), (test_good, test_bad) = (
         (counts.get((split, 0), 0), counts.get((split, 1), 0)) for split in ("train", "test")
     )
@@ -60,7 +62,9 @@ def _train(examples: DataFrame) -> dict:
         fitted = LogisticRegression(regParam=PRIOR_STRENGTH / (good + bad), maxIter=50).fit(train)
         # Published to six decimals, which also hides the order in which tasks were summed.
         intercept = round(fitted.intercept, 6)
-        weights = {f: round(w, 6) for f, w in zip(FEATURES, fitted.coefficients.tolist(), strict=True)}
+        weights = {
+            f: round(w, 6) for f, w in zip(FEATURES, fitted.coefficients.tolist(), strict=True)
+        }
     if test_good and test_bad:
         scored = examples.where("split = 'test'").selectExpr(
             "label", f"{_probability(intercept, weights)} AS rawPrediction"

@@ -41,7 +41,7 @@ def _with_fields(people: DataFrame) -> DataFrame:
 
 
 def _with_subsets(people: DataFrame) -> DataFrame:
-    """One row per ``subset`` of the fields ``present``, both as bit masks, with its ``lookup`` key."""
+    """A ``lookup`` key for each ``subset`` of the fields ``present``; both are bit masks."""
     present = " + ".join(f"IF(fields[{bit}] IS NULL, 0, {1 << bit})" for bit in _BITS)
     chosen = ", ".join(
         f"IF(bit_get(subset, {bit}) = 1, concat(length(fields[{bit}]), ':', fields[{bit}]), '-')"
@@ -102,7 +102,11 @@ def identity_probabilistic_match(spark: SparkSession, input_dir: str) -> DataFra
     index = (
         _with_subsets(_with_fields(customers))
         .groupBy("lookup")
-        .agg(*exprs("count(*) AS holders", "min(struct(created_at, customer_key, emirates_id)) AS first"))
+        .agg(
+            *exprs(
+                "count(*) AS holders", "min(struct(created_at, customer_key, emirates_id)) AS first"
+            )
+        )
     )
     probes = _with_subsets(observations.select("fields").distinct())
     hits = materialize(lookup_join(probes, index.hint("merge"), ["lookup"], "inner").drop("lookup"))
@@ -131,7 +135,9 @@ def identity_probabilistic_match(spark: SparkSession, input_dir: str) -> DataFra
     keys = observations.selectExpr("observation_id", "explode(keys) AS key")
     matched = lookup_join(keys, key_holders(customers), ["key"], "left_semi")
     unmatched = observations.join(matched, "observation_id", "left_anti")
-    agreed = labels_where({name: f"bit_get(best.subset, {bit}) = 1" for bit, name in enumerate(FIELDS)})
+    agreed = labels_where(
+        {name: f"bit_get(best.subset, {bit}) = 1" for bit, name in enumerate(FIELDS)}
+    )
     scored = lookup_join(unmatched, best, ["fields"], "inner").selectExpr(
         "observation_id",
         "best.first.customer_key",
@@ -143,7 +149,8 @@ def identity_probabilistic_match(spark: SparkSession, input_dir: str) -> DataFra
     )
     return scored.selectExpr(
         "*",
-        f"""CASE WHEN match_probability >= {LINK_PROBABILITY} AND NOT national_id_conflict THEN 'link'
+        f"""CASE WHEN match_probability >= {LINK_PROBABILITY} AND NOT national_id_conflict
+                     THEN 'link'
                  WHEN match_probability * (rivals + 1) >= {REVIEW_PROBABILITY} THEN 'review'
                  ELSE 'no_link' END AS action""",
     )

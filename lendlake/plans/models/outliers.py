@@ -32,7 +32,7 @@ FEATURES = {
     "time_of_day_cosine": f"cos({_TIME_OF_DAY})",
 }
 
-# The covariance starts from this many imagined approvals with unit spread, so it is always invertible.
+# The covariance starts from this many imagined approvals with unit spread, so it has an inverse.
 PRIOR_APPROVALS = 10
 
 # The distance that one in a thousand exceeds if the eight features are normal: sqrt of chi-squared.
@@ -56,7 +56,9 @@ def _models_by_day(daily: pd.DataFrame) -> pd.DataFrame:
     products[:, row, column] = products[:, column, row] = before("products")
     means = sums / np.maximum(counts, 1)[:, None]
     scatter = products - sums[:, :, None] * means[:, None, :]
-    covariances = (scatter + PRIOR_APPROVALS * np.eye(width)) / (counts + PRIOR_APPROVALS)[:, None, None]
+    covariances = (
+        (scatter + PRIOR_APPROVALS * np.eye(width)) / (counts + PRIOR_APPROVALS)[:, None, None]
+    )
     return daily[["product_type", "day"]].assign(
         earlier_approvals=counts,
         mean=list(means),
@@ -91,7 +93,13 @@ def decision_outlier_scores(
     )
     models = (
         applicants.groupBy("product_type", "day")
-        .agg(*exprs("sum(approved) AS approvals", f"array({sums}) AS sums", f"array({products}) AS products"))
+        .agg(
+            *exprs(
+                "sum(approved) AS approvals",
+                f"array({sums}) AS sums",
+                f"array({products}) AS products",
+            )
+        )
         .groupBy("product_type")
         .applyInPandas(_models_by_day, _MODEL_COLUMNS)
     )
@@ -103,7 +111,9 @@ def decision_outlier_scores(
         lookup_join(applicants, models, ["product_type", "day"]),
         d=f"array({', '.join(f'x[{i}] - mean[{i}]' for i in axes)})",
     )
-    explained = with_computed(centered, parts=f"array({', '.join(f'd[{i}] * ({pull(i)})' for i in axes)})")
+    explained = with_computed(
+        centered, parts=f"array({', '.join(f'd[{i}] * ({pull(i)})' for i in axes)})"
+    )
     distance = f"sqrt(greatest({' + '.join(f'parts[{i}]' for i in axes)}, 0))"
     return explained.selectExpr(
         "decision_id",

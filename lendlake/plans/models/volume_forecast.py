@@ -33,7 +33,9 @@ def project(counts: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray]:
     for _ in range(FIT_ITERATIONS):
         own_factor = factors[weekday[:known]]
         weights = np.sqrt(usual * own_factor)
-        line = np.linalg.lstsq(trend_terms[:known] * weights[:, None], counts / own_factor * weights)[0]
+        line = np.linalg.lstsq(
+            trend_terms[:known] * weights[:, None], counts / own_factor * weights
+        )[0]
         trend = np.maximum(trend_terms @ line, 0)
         factors = (np.bincount(weekday[:known], usual * counts, 7) + WEEKDAY_PRIOR) / (
             np.bincount(weekday[:known], usual * trend[:known], 7) + WEEKDAY_PRIOR
@@ -59,7 +61,7 @@ def decision_volume_forecast(
 ) -> DataFrame:
     """Forecast daily decisions per product type with a 95% interval, and flag the days outside it.
 
-    The cluster reduces decisions to daily counts; each type's short series is then fitted in a task.
+    The cluster reduces decisions to daily counts; a task then fits each type's short series.
     """
     known = (train_to - train_from).days + 1
     calendar = [train_from + timedelta(days=n) for n in range(known + horizon_days)]

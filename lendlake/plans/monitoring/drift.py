@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.documents import members_at, number_at, with_json_object
-from lendlake.functions.sql import exprs, literal, literals
+from lendlake.functions.sql import exprs, literal, literals, map_of
 from lendlake.functions.times import day_of, month_of
 from lendlake.operators.baselines import with_preceding_days
 from lendlake.operators.ordered import with_totals_before
@@ -60,10 +60,10 @@ def schema_drift_keys(
         )
     )
 
-    feed_of = literals(name for feed, source in JSON_FEEDS.items() for name in (source, feed))
+    feed_of = map_of({source: feed for feed, source in JSON_FEEDS.items()})
     schemas = with_json_object(lake.catalogue.entries("feed_schema"), "json_schema", "schema")
     listed = schemas.selectExpr(
-        f"map({feed_of})[source] AS source",
+        f"{feed_of}[source] AS source",
         f"explode(map_keys({members_at('schema', '$.properties')})) AS field",
     )
     return log_findings(
@@ -129,7 +129,9 @@ def input_distribution_shift(
         "inputs", f"{month_of(day_of('snapshot_ts'))} AS month"
     )
     baseline = literal(baseline_month)
-    features = ", ".join(f"{literal(f)}, {number_at('doc', at)}" for f, at in SCORE_FEATURES.items())
+    features = ", ".join(
+        f"{literal(f)}, {number_at('doc', at)}" for f, at in SCORE_FEATURES.items()
+    )
     counts = materialize(
         with_json_object(snapshots.where(f"month >= {baseline}"), "inputs", "doc")
         .selectExpr("month", f"stack({len(SCORE_FEATURES)}, {features}) AS (feature, value)")
@@ -140,7 +142,7 @@ def input_distribution_shift(
     # One number per feature and calendar month.
     sizes = dict(counts.groupBy(F.expr("concat(feature, month)")).sum("count").collect())
     later = sorted({key[-len(baseline_month) :] for key in sizes} - {baseline_month})
-    size_of = f"CAST(map({literals(x for pair in sizes.items() for x in pair)}) AS map<string, bigint>)"
+    size_of = map_of(sizes, "string, bigint")
 
     shares = (
         counts.selectExpr(

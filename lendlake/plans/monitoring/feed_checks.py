@@ -60,7 +60,9 @@ def bureau_null_score_spikes(
         BUREAU.conformed(Lake(spark, input_dir, output_dir))
         .where("report_ts IS NOT NULL")
         .groupBy(*exprs(f"{day_of('report_ts')} AS day"))
-        .agg(*exprs("count(*) AS reports", "count_if(bureau_score IS NULL) / count(*) AS null_rate"))
+        .agg(
+            *exprs("count(*) AS reports", "count_if(bureau_score IS NULL) / count(*) AS null_rate")
+        )
     )
     baseline = mean_of("preceding")
     return with_preceding_days(daily, "day", "null_rate", 7).selectExpr(
@@ -79,7 +81,11 @@ def export_quality(objects: DataFrame) -> DataFrame:
     """One verdict per snapshot date, its row count compared with the median of the week before."""
     lines = export_lines(objects).where("snapshot_date IS NOT NULL")
     by_uuid = lines.groupBy(
-        *exprs("snapshot_date", "position > 0 AND error IS NULL AS whole", "lower(internal_uuid) AS uuid")
+        *exprs(
+            "snapshot_date",
+            "position > 0 AND error IS NULL AS whole",
+            "lower(internal_uuid) AS uuid",
+        )
     ).agg(
         *exprs(
             "count(*) AS copies",
@@ -102,10 +108,8 @@ def export_quality(objects: DataFrame) -> DataFrame:
         f"{median_of('preceding')} AS median_records",
     )
     median = "CAST(median_records AS decimal(20,1))"
-    return checked.selectExpr(
-        "*",
-        f"(abs(records - {median}) > {median} * {literal(MAX_EXPORT_SIZE_DRIFT)}) IS TRUE AS drifted",
-    )
+    allowed = f"{median} * {literal(MAX_EXPORT_SIZE_DRIFT)}"
+    return checked.selectExpr("*", f"(abs(records - {median}) > {allowed}) IS TRUE AS drifted")
 
 
 def fraud_coverage_daily(
@@ -131,13 +135,15 @@ def fraud_coverage_daily(
             )
         )
     )
-    return daily.selectExpr("*", f"(slow_rate > {literal(MAX_SLOW_CALL_RATE)}) IS TRUE AS slow_warning")
+    return daily.selectExpr(
+        "*", f"(slow_rate > {literal(MAX_SLOW_CALL_RATE)}) IS TRUE AS slow_warning"
+    )
 
 
 def fraud_daily_percentiles(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Track each fraud provider's daily tail latency, in milliseconds, and 99th percentile score."""
+    """Track each fraud provider's daily tail latency, in ms, and 99th percentile score."""
     daily = (
         FRAUD.conformed(Lake(spark, input_dir, output_dir))
         .groupBy(

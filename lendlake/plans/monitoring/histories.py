@@ -37,7 +37,9 @@ def _daily_rates(rows: DataFrame, instant: str, conditions: dict[str, str]) -> D
 
 def volume_zscore_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score each day's number of decisions per product type against the 28 samples before it."""
-    volume = _daily_counts(Lake(spark, input_dir).table("decisions"), "product_type", "requested_at")
+    volume = _daily_counts(
+        Lake(spark, input_dir).table("decisions"), "product_type", "requested_at"
+    )
     return score_history(volume, ["product_type"], "z_score").selectExpr(
         *volume.columns, "center AS baseline_mean", "spread AS baseline_sd", "score", "severity"
     )
@@ -46,7 +48,7 @@ def volume_zscore_history(spark: SparkSession, input_dir: str) -> DataFrame:
 def rate_mad_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score approval and screening rates against a trailing median, which past spikes leave alone."""
+    """Score approval and screening rates against a trailing median, which spikes do not move."""
     lake = Lake(spark, input_dir, output_dir)
     approvals = _daily_rates(
         lake.table("decisions"), "requested_at", {"approval_rate": "decision_status = 'approved'"}

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.defaults import AS_OF, LOCAL_UTC_OFFSET_HOURS, TODAY
-from lendlake.functions.sql import exprs, literal, literals
+from lendlake.functions.sql import exprs, literal, literals, map_of
 from lendlake.functions.times import day_of, elapsed
 from lendlake.operators.ordered import time_block, with_totals_before
 from lendlake.sources.findings import ANOMALY_LOG, log_findings
@@ -75,7 +75,9 @@ def source_freshness(
 def _join_spans(spans: DataFrame, *by: str) -> DataFrame:
     """Join consecutive spans of time into one, keeping the longest gap within or between them."""
     previous = f"lag(last_at) OVER (PARTITION BY {', '.join(by)} ORDER BY first_at)"
-    measured = spans.selectExpr("*", f"{elapsed(previous, 'first_at', timedelta(minutes=1))} AS pause")
+    measured = spans.selectExpr(
+        "*", f"{elapsed(previous, 'first_at', timedelta(minutes=1))} AS pause"
+    )
     return measured.groupBy(*by).agg(
         *exprs(
             "min(first_at) AS first_at",
@@ -111,7 +113,7 @@ def feed_arrival_sla(
         .where("first_day <= last_day")
         .selectExpr("*", "explode(sequence(first_day, last_day)) AS local_day")
     )
-    hour = f"map({literals(x for pair in DEADLINE_HOURS.items() for x in pair)})[source]"
+    hour = f"{map_of(DEADLINE_HOURS, 'string, int')}[source]"
     deadline = f"(unix_date(local_day) * 24L + {hour} - {LOCAL_UTC_OFFSET_HOURS}) * 3600"
     return calendar.selectExpr(
         "source",

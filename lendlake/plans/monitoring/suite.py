@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.defaults import AS_OF
-from lendlake.functions.sql import literal
+from lendlake.functions.sql import literal, map_of
 from lendlake.operators.baselines import (
     BASELINE_SAMPLES,
     METHODS,
@@ -67,7 +67,7 @@ def load_detectors(path: str | Path = SHIPPED_DETECTORS) -> list[Detector]:
 
 
 def _samples(lake: Lake, detector: Detector, as_of: datetime) -> DataFrame:
-    renamed = zip(SEVERITIES, detector.severities, strict=True)
+    renamed = dict(zip(SEVERITIES, detector.severities, strict=True))
     series = declared_query(lake, detector.metric_sql, as_of).toDF("at", "value")
     return series.selectExpr(
         "timestamp(at) AS at",
@@ -76,7 +76,7 @@ def _samples(lake: Lake, detector: Detector, as_of: datetime) -> DataFrame:
         f"{literal(detector.method)} AS method",
         f"{literal(detector.baseline_window)} AS needed",
         f"{literal(float(detector.threshold))} AS threshold",
-        f"map({', '.join(f'{literal(usual)}, {literal(own)}' for usual, own in renamed)}) AS reports",
+        f"{map_of(renamed)} AS reports",
     )
 
 

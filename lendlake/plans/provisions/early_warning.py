@@ -66,7 +66,9 @@ def early_warning_limit_actions(
     it. Nothing after the reporting date is used, and nothing is changed: these are proposals.
     """
     lake, day = Lake(spark, input_dir, output_dir), literal(reporting_date)
-    performing = _recent_conduct(lake.table("exposures"), day).where(f"days_past_due < {STAGE_2_DAYS}")
+    performing = _recent_conduct(lake.table("exposures"), day).where(
+        f"days_past_due < {STAGE_2_DAYS}"
+    )
     accounts = staged_accounts(lake).where("status = 'active'").join(performing, "account_id")
     for name, when in (("pd_then", "origination_date"), ("pd_now", day)):
         position = accounts.selectExpr(
@@ -85,7 +87,9 @@ def early_warning_limit_actions(
         .groupBy("customer_key")
         .agg(F.expr(f"max_by(bureau_score, {struct_of(SNAPSHOT_ORDER)}) AS score_now"))
     )
-    scored = lookup_join(lookup_join(accounts, at_approval, ["decision_id"]), newest, ["customer_key"])
+    scored = lookup_join(
+        lookup_join(accounts, at_approval, ["decision_id"]), newest, ["customer_key"]
+    )
     measured = scored.selectExpr(
         "*",
         f"{stage_on(day)} AS current_stage",

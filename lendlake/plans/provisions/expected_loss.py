@@ -40,7 +40,7 @@ def expected_losses(positions: DataFrame, catalogue: Catalogue, day: date) -> Da
         "double(outstanding_principal + accrued_profit + ccf * undrawn_commitment) AS ead_used",
         """CASE WHEN stage IS NULL THEN 'stage' WHEN segment_id IS NULL THEN 'segment'
                 WHEN pd IS NULL THEN 'pd' WHEN lgd IS NULL THEN 'lgd'
-                WHEN total_weight IS NULL THEN 'scenario' END AS missing""",
+                WHEN loss_factor IS NULL THEN 'scenario' END AS missing""",
     )
     return priced.selectExpr(
         "account_id",
@@ -49,8 +49,8 @@ def expected_losses(positions: DataFrame, catalogue: Catalogue, day: date) -> Da
         "segment_id",
         "restaged" if "restaged" in positions.columns else "false AS restaged",
         "ead_used",
-        "IF(missing IS NULL, pd.pd_value * try_divide(pd_factor, total_weight), NULL) AS pd_used",
-        "IF(missing IS NULL, lgd.lgd_value * try_divide(lgd_factor, total_weight), NULL) AS lgd_used",
+        "IF(missing IS NULL, pd.pd_value * pd_factor, NULL) AS pd_used",
+        "IF(missing IS NULL, lgd.lgd_value * lgd_factor, NULL) AS lgd_used",
         "double(pd.pd_value * lgd.lgd_value) * ead_used AS ecl_before_scenarios",
         "double(pd.pd_value * lgd.lgd_value) * loss_factor * ead_used AS ecl_amount",
         "missing",
@@ -202,7 +202,7 @@ def ecl_scenario_sensitivity(
 ) -> DataFrame:
     """Show what each segment and stage would provide for if one macro scenario were certain.
 
-    ``contribution`` is the scenario's weighted part; over all scenarios it adds up to the provision.
+    ``contribution`` is the scenario's weighted part. Together they make up the provision.
     """
     lake = Lake(spark, input_dir, output_dir)
     books = (

@@ -42,18 +42,17 @@ def segment_scenarios(catalogue: Catalogue, day: date) -> DataFrame:
 
 
 def scenario_factors(catalogue: Catalogue, day: date) -> DataFrame:
-    """The weighted sums over each segment's scenarios, in exact decimals.
+    """What each segment's scenarios do to PD, LGD and loss, summed in exact decimals.
 
-    Expected loss is linear in them, so accounts are not multiplied out by scenario.
+    Expected loss is linear in these factors, so accounts are not multiplied out by scenario.
     """
     return (
         segment_scenarios(catalogue, day)
         .groupBy("segment_id")
         .agg(
             *exprs(
-                "double(sum(weight)) AS total_weight",
-                "double(sum(weight * pd_multiplier)) AS pd_factor",
-                "double(sum(weight * lgd_multiplier)) AS lgd_factor",
+                "try_divide(double(sum(weight * pd_multiplier)), sum(weight)) AS pd_factor",
+                "try_divide(double(sum(weight * lgd_multiplier)), sum(weight)) AS lgd_factor",
                 "double(sum(weight * pd_multiplier * lgd_multiplier)) AS loss_factor",
                 """map_from_entries(sort_array(collect_list(struct(scenario_id, weight))))
                    AS scenario_weights""",

@@ -30,7 +30,9 @@ def stage_on(day: str) -> str:
 def segment_on(day: str) -> str:
     """The risk segment that an account is assigned to on a day, if any."""
     covering = f"filter(segments, s -> {covers(day, 's')})"
-    return f"array_max(transform({covering}, s -> struct(s.effective_from, s.segment_id))).segment_id"
+    return (
+        f"array_max(transform({covering}, s -> struct(s.effective_from, s.segment_id))).segment_id"
+    )
 
 
 def staged_accounts(lake: Lake, before_restaging_of: date | None = None) -> DataFrame:

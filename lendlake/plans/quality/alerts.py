@@ -14,7 +14,9 @@ ALERTS = TableSpec(
 )
 
 # The results of a run that stand in the way of publication.
-BLOCKING_RESULTS = "coalesce(filter(results, r -> r.severity = 'MUST_PASS' AND NOT r.passed), array())"
+BLOCKING_RESULTS = (
+    "coalesce(filter(results, r -> r.severity = 'MUST_PASS' AND NOT r.passed), array())"
+)
 
 
 def run_alerts(runs: DataFrame, include_passing: bool = False) -> DataFrame:

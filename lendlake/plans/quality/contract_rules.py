@@ -61,7 +61,9 @@ def contract_rules(as_of: datetime = AS_OF, window: timedelta = timedelta(hours=
         "silver_aecb_file_parse_success": (
             "completeness",
             Violations(
-                bureau_files, f"NOT readable OR parse_rate < {literal(LEAST_PARSE_RATE)}", "object_id"
+                bureau_files,
+                f"NOT readable OR parse_rate < {literal(LEAST_PARSE_RATE)}",
+                "object_id",
             ),
         ),
         "silver_internal_profile_export_valid": (

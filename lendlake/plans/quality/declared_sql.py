@@ -33,7 +33,9 @@ def declared_query(lake: Lake, sql: str, as_of: datetime) -> DataFrame:
         raise ValueError("declared SQL may not call Java methods")
     words = set(re.findall(r"\w+", sql.lower()))
     tables = {name: lake.table(name) for name in words & INPUT_SCHEMAS.keys()}
-    tables |= {name: feed.conformed(lake) for name, feed in CONFORMED_TABLES.items() if name in words}
+    tables |= {
+        name: feed.conformed(lake) for name, feed in CONFORMED_TABLES.items() if name in words
+    }
 
     query = f"SELECT * FROM ((\n{sql.rstrip('; \t\r\n')}\n) LIMIT ALL) AS declared"
     if tables:

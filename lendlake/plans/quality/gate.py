@@ -28,7 +28,8 @@ _RULE_COLUMNS = """
 RULE_REGISTRY = TableSpec(
     "quality/rules",
     key=("rule_id",),
-    columns=f"{_RULE_COLUMNS}, sql_check string, sql_metric string, description string, owner string",
+    columns=f"""
+        {_RULE_COLUMNS}, sql_check string, sql_metric string, description string, owner string""",
 )
 RUNS = TableSpec("quality/runs", columns=INPUT_SCHEMAS["dq_runs"])
 RESULTS = TableSpec(
@@ -55,7 +56,11 @@ class QualityRun:
         return not any(result.blocks for result in self.results)
 
     def result_rows(self) -> list[dict]:
-        run = {"dq_run_id": self.dq_run_id, "executed_at": self.executed_at, "run_green": self.green}
+        run = {
+            "dq_run_id": self.dq_run_id,
+            "executed_at": self.executed_at,
+            "run_green": self.green,
+        }
         measured = ("metric_value", "violation_count", "outcome", "passed", "samples", "note")
         return [
             run | _rule_row(result.rule) | {name: getattr(result, name) for name in measured}
@@ -78,7 +83,7 @@ def _rule_row(rule: Rule) -> dict:
 
 
 def record(lake: Lake, runs: Sequence[QualityRun], alert_on_green: bool = False) -> DataFrame:
-    """Store runs, their results and alerts, then move the green ones' markers; returns the results."""
+    """Store runs, results and alerts, then move the green runs' markers. Returns the results."""
 
     def frame(spec: TableSpec, rows: list[dict]) -> DataFrame:
         return small_frame(lake.spark, rows, spec.columns)

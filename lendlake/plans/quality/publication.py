@@ -64,7 +64,8 @@ def create_publishable_views(spark: SparkSession, input_dir: str, output_dir: st
             SELECT stamped.*, marker.last_green_at
             FROM ({rows}) AS stamped
             JOIN (SELECT max({struct_of(MARKER_ORDER)}) AS marker FROM ({markers.live_sql()})
-                  WHERE layer = {literal(layer)}) ON stamped.dq_run_id = marker.last_green_run_id""")
+                  WHERE layer = {literal(layer)})
+            ON stamped.dq_run_id = marker.last_green_run_id""")
     return list(views)
 
 

@@ -110,7 +110,9 @@ def _volume_drift(as_of: datetime) -> Metric:
 def shipped_rules(as_of: datetime = AS_OF) -> list[Rule]:
     """All shipped rules as of a time. The first word of a rule's id is its layer."""
     today = calendar_day(as_of, LOCAL_UTC_OFFSET_HOURS)
-    bureau_deadline = midnight(today, LOCAL_UTC_OFFSET_HOURS) + timedelta(hours=DEADLINE_HOURS["aecb"])
+    bureau_deadline = midnight(today, LOCAL_UTC_OFFSET_HOURS) + timedelta(
+        hours=DEADLINE_HOURS["aecb"]
+    )
     observations = _input("identity_observations")
 
     def successes_today(lake: Lake) -> DataFrame:
@@ -131,7 +133,9 @@ def shipped_rules(as_of: datetime = AS_OF) -> list[Rule]:
         )
 
     complete, unique, valid = (partial(rule, d) for d in ("completeness", "uniqueness", "validity"))
-    consistent, timely, linked = (partial(rule, d) for d in ("consistency", "timeliness", "referential"))
+    consistent, timely, linked = (
+        partial(rule, d) for d in ("consistency", "timeliness", "referential")
+    )
     scores = partial(Violations, FRAUD.conformed, record_id="decision_id")
     reports = partial(Violations, BUREAU.conformed, record_id=_BUREAU_RECORD)
     screenings = partial(Violations, SCREENINGS.conformed, record_id="aml_event_id")

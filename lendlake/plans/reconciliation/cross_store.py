@@ -113,7 +113,10 @@ def reconcile_cross_store(
     }
 
     def count_failures(name: str) -> dict:
-        return {"check_name": name, "failures": checks[name](lake, run_id).where("NOT passed").count()}
+        return {
+            "check_name": name,
+            "failures": checks[name](lake, run_id).where("NOT passed").count(),
+        }
 
     outcomes = concurrently(spark, *(partial(count_failures, name) for name in checks))
     failed = sorted(outcome["check_name"] for outcome in outcomes if outcome["failures"])

@@ -29,7 +29,13 @@ _ARRIVAL_COLUMNS = (
 )
 
 FINGERPRINTED_COLUMNS = ("decision_id", "decision_status")
-COPIED_COLUMNS = (*FINGERPRINTED_COLUMNS, "product_type", "requested_amount", "requested_at", "customer_key")
+COPIED_COLUMNS = (
+    *FINGERPRINTED_COLUMNS,
+    "product_type",
+    "requested_amount",
+    "requested_at",
+    "customer_key",
+)
 
 
 def unmatched_objects(lake: Lake) -> DataFrame:
@@ -183,7 +189,7 @@ def compare_warehouse(
 def warehouse_fingerprint_parity(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Compare decisions with their warehouse copy per day, by row count and MD5 of ids and statuses.
+    """Compare decisions with their warehouse copy per day, by count and MD5 of ids and statuses.
 
     The fingerprint is one that the warehouse can compute by itself with an ordered aggregate.
     """

@@ -40,7 +40,9 @@ def schema_versions_observed(
     )
     entries = lake.catalogue.entries("feed_schema")
     registered = entries.groupBy("source").agg(
-        *exprs("collect_set(version) AS versions", f"collect_set({major_version('version')}) AS majors")
+        *exprs(
+            "collect_set(version) AS versions", f"collect_set({major_version('version')}) AS majors"
+        )
     )
     known_major = f"array_contains(majors, {major_version('version')})"
     observed = lake.catalogue.join(traffic, registered, ["source"]).selectExpr(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.documents import json_text, with_json
-from lendlake.functions.sql import exprs, literal, literals, struct_of
+from lendlake.functions.sql import exprs, literal, literals, map_of, struct_of
 from lendlake.operators.json_schema import SchemaSet
 from lendlake.operators.picks import latest_per_key
 from lendlake.plans.decisions.evidence import JSON_MEMBERS, TEXT_MEMBERS, all_snapshots
@@ -28,17 +28,19 @@ def major_version(version: str) -> str:
 
 
 def _compile(entries: DataFrame, selector: str) -> tuple[SchemaSet, str]:
-    """The top schema for each value of ``selector``, and a SQL map from that value to its number."""
+    """The top schema for each value of ``selector``, and a SQL map from those to numbers."""
     ranked = entries.selectExpr(f"{selector} AS selector", "json_schema", *PRECEDENCE)
-    schemas, numbers = SchemaSet(), []
+    schemas, numbers = SchemaSet(), {}
     for entry in sorted(as_configuration(latest_per_key(ranked, ["selector"], PRECEDENCE))):
-        numbers += [entry.selector, schemas.add(entry.json_schema)]
-    return schemas, f"CAST(map({literals(numbers)}) AS map<string, int>)"
+        numbers[entry.selector] = schemas.add(entry.json_schema)
+    return schemas, map_of(numbers, "string, int")
 
 
 def _report_totals(lake: Lake, run_id: str, checked: DataFrame, failing: DataFrame) -> None:
     """Store how many rows of each source were checked, and how many of them failed."""
-    rows = checked.selectExpr("source", "false AS failed").union(failing.selectExpr("source", "true"))
+    rows = checked.selectExpr("source", "false AS failed").union(
+        failing.selectExpr("source", "true")
+    )
     totals = rows.groupBy("source").agg(
         *exprs("count_if(NOT failed) AS checked", "count_if(failed) AS failing")
     )
@@ -76,7 +78,9 @@ def payload_contract_violations(
     lake, run_id = Lake(spark, input_dir, output_dir), new_run_id()
     objects = lake.table("bronze_objects").where(f"source IN ({literals(JSON_FEEDS)})")
     found = payload_violations(objects, lake.catalogue)
-    logged = lake.stored(VIOLATION_LOG).append(found.selectExpr(f"{literal(run_id)} AS run_id", "*"))
+    logged = lake.stored(VIOLATION_LOG).append(
+        found.selectExpr(f"{literal(run_id)} AS run_id", "*")
+    )
     _report_totals(lake, run_id, objects, logged.select("source", "object_id").distinct())
     return logged.selectExpr("object_id", "path", "keyword", "property")
 
@@ -100,7 +104,9 @@ def row_contract_validation(
     profiles = PROFILES.conformed(lake).selectExpr(
         literal(PROFILES.name), "internal_uuid", json_text(struct_of(HEADER))
     )
-    rows = materialize(reports.union(profiles)).selectExpr("*", f"{numbers}[source] AS schema_number")
+    rows = materialize(reports.union(profiles)).selectExpr(
+        "*", f"{numbers}[source] AS schema_number"
+    )
     documents = rows.where("schema_number IS NOT NULL").selectExpr(
         "*", "explode(array(parse_json(record))) AS document", "string(NULL) AS problem"
     )
@@ -134,6 +140,7 @@ def snapshot_contract_violations(
         f"{number} AS schema_number",
         f"""IF(schema_version IS NULL, to_variant_object({struct_of(members)}),
                to_variant_object({struct_of([*members, "schema_version"])})) AS document""",
-        f"CASE WHEN {number} IS NULL THEN 'no_schema' WHEN {unparsed} THEN 'not_json' END AS problem",
+        f"""CASE WHEN {number} IS NULL THEN 'no_schema'
+                 WHEN {unparsed} THEN 'not_json' END AS problem""",
     )
     return schemas.violations(documents, ["snapshot_id"]).drop("message")

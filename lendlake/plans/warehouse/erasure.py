@@ -30,7 +30,9 @@ def pseudonymise(profiles: DataFrame, as_of: datetime, salt: str) -> DataFrame:
     due = profiles.selectExpr("*", f"(erasure_requested_at <= {literal(as_of)}) IS TRUE AS erased")
     return due.selectExpr(
         *(
-            f"IF(erased, {replaced[column]}, {column}) AS {column}" if column in replaced else column
+            f"IF(erased, {replaced[column]}, {column}) AS {column}"
+            if column in replaced
+            else column
             for column in due.columns
         )
     )

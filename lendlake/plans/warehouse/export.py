@@ -80,7 +80,9 @@ def warehouse_export_merge(
         target = warehouse.read() if warehouse.exists() else _with_month(copy)
         kept = target.join(staged, "decision_id", "left_anti")
         merged = warehouse.replace(
-            staged.selectExpr("*", "'staged' AS origin").union(kept.selectExpr(*rows.columns, "'kept'"))
+            staged.selectExpr("*", "'staged' AS origin").union(
+                kept.selectExpr(*rows.columns, "'kept'")
+            )
         )
         lake.stored(STAGING).clear()
     return merged.drop("loaded_at")

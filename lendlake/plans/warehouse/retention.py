@@ -22,9 +22,11 @@ class ArchiveMismatch(RuntimeError):
 
 
 def verified_months(expired: DataFrame, archived: DataFrame) -> list[str]:
-    """The months of ``expired``, after proving by count and hash that the archive has their rows."""
+    """The months of ``expired``, once count and hash prove that the archive has their rows."""
     copies = archived.join(expired, "decision_id", "left_semi")
-    both = expired.selectExpr("*", "true AS live").unionByName(copies.selectExpr("*", "false AS live"))
+    both = expired.selectExpr("*", "true AS live").unionByName(
+        copies.selectExpr("*", "false AS live")
+    )
     months = (
         unordered_checksums(both, ["month", "live"], expired.columns)
         .groupBy("month")
@@ -50,7 +52,9 @@ def decision_retention_archive(
     """
     lake = Lake(spark, input_dir, output_dir)
     live, archive = lake.stored(LIVE_DECISIONS), lake.stored(ARCHIVE)
-    decisions = lake.table("decisions").selectExpr("*", f"{month_of(day_of('requested_at'))} AS month")
+    decisions = lake.table("decisions").selectExpr(
+        "*", f"{month_of(day_of('requested_at'))} AS month"
+    )
     live.insert_absent(archive.absent(decisions))
 
     oldest_kept = month_of(f"add_months({literal(today)}, -{literal(retention_months)})")

@@ -1,4 +1,4 @@
-"""The logs that checks and monitors share. They hold ids, counts and hashes, never personal data."""
+"""The logs that checks and monitors share: ids, counts and hashes, never personal data."""
 
 from pyspark.sql import DataFrame
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from lendlake.operators.picks import MergeRule, latest_per_key
 from lendlake.sources.folders import Folder
 
-# Writes are combined on read. Past this many, or once a large one is outgrown, they are on disk too.
+# Compaction is due past this many writes, or once a large write has been outgrown.
 MAX_FOLDERS = 16
 LARGE_BYTES = 256 << 20
 
@@ -166,7 +166,7 @@ class StoredTable:
         return [f"{self._data.path}/{folder}" for folder in found if folder not in live]
 
     def live_sql(self) -> str:
-        """SQL for a view over the stored rows and their ``write_id``, as of each time it is queried."""
+        """SQL for the stored rows and their ``write_id`` that finds the latest commit itself."""
         return f"""
             SELECT * FROM parquet.`{self._data.path}`
             WHERE concat('write_id=', write_id) IN (
@@ -197,9 +197,11 @@ class StoredTable:
         paths = [f"{self._data.path}/{folder}" for folder in folders]
         rows = reader.option("basePath", self._data.path).parquet(*paths)
         if upserted and len(folders) > 1:
-            key, merge = self.spec.key, self.spec.merge
             version = "bigint(substr(write_id, 2, 10))"
-            rows = merge.apply(rows, key, version) if merge else latest_per_key(rows, key, [version])
+            if self.spec.merge:
+                rows = self.spec.merge.apply(rows, self.spec.key, version)
+            else:
+                rows = latest_per_key(rows, self.spec.key, [version])
         return rows.selectExpr(*names)
 
     def _write(

@@ -80,7 +80,9 @@ def await_answers(
             first, last = events.agg(*exprs("unix_micros(min(at))", "unix_micros(max(at))")).first()
             if first is None:
                 return
-            in_reach = f"at BETWEEN timestamp_micros({first - limit}) AND timestamp_micros({last + limit})"
+            in_reach = (
+                f"at BETWEEN timestamp_micros({first - limit}) AND timestamp_micros({last + limit})"
+            )
             events = prefilter(log.read().where(in_reach), events, "key")
             affected = f"at <= timestamp_micros({last})"
         nearest = asof_join(
@@ -117,7 +119,9 @@ def stream_fraud_pairing(
     lake = Lake(spark, input_dir, output_dir)
 
     def side(source: str, role: str) -> DataFrame:
-        objects = lake.stream("bronze_objects", files_per_batch).where(f"source = {literal(source)}")
+        objects = lake.stream("bronze_objects", files_per_batch).where(
+            f"source = {literal(source)}"
+        )
         return objects.selectExpr("external_id AS key", "received_at AS at", f"object_id AS {role}")
 
     requests, responses = side("fraud_req", "waiter"), side("fraud_res", "answer")

@@ -56,13 +56,19 @@ def aml_webhook_intake(
         raw = ("object_id", "object_key", "received_at", "body")
         writes = {
             ACCEPTED_BODIES: accepted.selectExpr(*raw, "event_id", "ingest_date"),
-            ACCEPTED_DELIVERIES: accepted.selectExpr(*OBJECT_FACTS, *outcome, f"{literal(batch)} AS batch"),
+            ACCEPTED_DELIVERIES: accepted.selectExpr(
+                *OBJECT_FACTS, *outcome, f"{literal(batch)} AS batch"
+            ),
             REFUSED_DELIVERIES: refused.selectExpr(*raw, *outcome),
         }
-        concurrently(spark, *(partial(lake.stored(t).append, part, batch) for t, part in writes.items()))
+        concurrently(
+            spark, *(partial(lake.stored(t).append, part, batch) for t, part in writes.items())
+        )
 
     accepted = run_stream(lake, "webhook_intake", judged, sort_out, ACCEPTED_DELIVERIES, interval)
-    verdicts = accepted.unionByName(lake.stored(REFUSED_DELIVERIES).read(), allowMissingColumns=True)
+    verdicts = accepted.unionByName(
+        lake.stored(REFUSED_DELIVERIES).read(), allowMissingColumns=True
+    )
     return verdicts.selectExpr(
         "object_id", "verdict", "http_status", "event_id", "sha256_hex", "ingest_date"
     )
@@ -120,7 +126,9 @@ def stream_aml_reconcile(
     lake = Lake(spark, input_dir, output_dir)
 
     def promote(records: DataFrame, batch: str) -> None:
-        counts = records.where("error IS NULL").groupBy("aml_event_id").agg(*exprs("count(*) AS deliveries"))
+        counts = records.where("error IS NULL").groupBy("aml_event_id").agg(
+            *exprs("count(*) AS deliveries")
+        )
         refused = records.where("error IS NOT NULL").selectExpr("object_id", "received_at", "error")
         concurrently(
             spark,

@@ -17,7 +17,9 @@ import duckdb
 
 VERSIONS = {}
 
-PROFILE_COLUMNS = "internal_uuid full_name dob phone_e164 email_norm emirates_id kyc_status effective_ts".split()
+PROFILE_COLUMNS = (
+    "internal_uuid full_name dob phone_e164 email_norm emirates_id kyc_status effective_ts".split()
+)
 MATCH_RULES = [
     ("emirates_id_exact", 1.0, ["emirates_id"]),
     ("internal_uuid_exact", 1.0, ["internal_uuid"]),
@@ -51,7 +53,9 @@ def read_date(text):
 
 
 def read_time(text):
-    if not re.fullmatch(r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:\d\d)?)?", text or ""):
+    if not re.fullmatch(
+        r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:\d\d)?)?", text or ""
+    ):
         return None
     try:
         moment = datetime.fromisoformat(text)
@@ -67,7 +71,9 @@ def arrivals(data, *sources):
 
 def entries(data, kind, day=None):
     """The entries of a kind, in force on a day if given, the one that counts last."""
-    ranked = sorted(data.rows("reference_entries"), key=lambda e: (e["effective_from"], e["entry_id"]))
+    ranked = sorted(
+        data.rows("reference_entries"), key=lambda e: (e["effective_from"], e["entry_id"])
+    )
     return [
         entry[kind]
         for entry in ranked
@@ -86,7 +92,9 @@ def bureau_document(raw):
         return next((child for child in children(node) if child.tagName == name), None)
 
     def text(node):
-        return "".join(getattr(part, "data", "") for part in node.childNodes).strip() if node else ""
+        return (
+            "".join(getattr(part, "data", "") for part in node.childNodes).strip() if node else ""
+        )
 
     try:
         root = minidom.parseString(raw["body"].encode()).documentElement
@@ -226,7 +234,9 @@ def profile_export_changes(data):
 @version
 def profile_snapshot_quality(data):
     def misfits(records, column, pattern):
-        return sum(1 for r in records if r[column] and not re.fullmatch(pattern, r[column], re.ASCII))
+        return sum(
+            1 for r in records if r[column] and not re.fullmatch(pattern, r[column], re.ASCII)
+        )
 
     sizes = {}
     for day, files in exports_by_date(data):
@@ -267,13 +277,17 @@ def silver_backfill(data):
                 yield {"feed": feed, "ingest_date": day, **counts, "trigger_type": "backfill"}
 
 
-def normalized(emirates_id=None, internal_uuid=None, phone=None, email=None, full_name=None, dob=None):
+def normalized(
+    emirates_id=None, internal_uuid=None, phone=None, email=None, full_name=None, dob=None
+):
     letters = unicodedata.normalize("NFKD", full_name or "").casefold()
     keys = {
         "emirates_id": emirates_id or None,
         "internal_uuid": (internal_uuid or "").lower() or None,
         "phone_e164": "".join(c for c in phone or "" if c.isdecimal() or c == "+") or None,
-        "full_name_norm": " ".join("".join(c for c in letters if not unicodedata.combining(c)).split())
+        "full_name_norm": " ".join(
+            "".join(c for c in letters if not unicodedata.combining(c)).split()
+        )
         or None,
     }
     others = {"email_norm": email.strip().lower() if email else None, "dob": dob}
@@ -283,7 +297,9 @@ def normalized(emirates_id=None, internal_uuid=None, phone=None, email=None, ful
 @version
 def identity_keys_normalize(data):
     raw = operator.itemgetter("emirates_id", "internal_uuid", "phone", "email", "full_name", "dob")
-    for row in sorted(data.rows("identity_observations"), key=operator.itemgetter("observation_id")):
+    for row in sorted(
+        data.rows("identity_observations"), key=operator.itemgetter("observation_id")
+    ):
         yield {"observation_id": row["observation_id"], **normalized(*raw(row))}
 
 
@@ -316,7 +332,9 @@ def identified(data):
 
 
 def by_seniority(data):
-    return sorted(data.rows("known_customers"), key=operator.itemgetter("created_at", "customer_key"))
+    return sorted(
+        data.rows("known_customers"), key=operator.itemgetter("created_at", "customer_key")
+    )
 
 
 @version
@@ -378,7 +396,9 @@ def identity_fuzzy_candidates(data):
         name = normalized(full_name=seen["full_name"])["full_name_norm"]
         if seen["source"] != "aml" or not name:
             continue
-        measured = [(edit_distance(name, known["full_name_norm"]), known) for known in born_on[seen["dob"]]]
+        measured = [
+            (edit_distance(name, known["full_name_norm"]), known) for known in born_on[seen["dob"]]
+        ]
         near = sorted((pair for pair in measured if pair[0] <= 2), key=operator.itemgetter(0))
         for rank, (distance, known) in enumerate(near if near and near[0][0] else [], 1):
             pair = {"observation_id": seen["observation_id"], "customer_key": known["customer_key"]}
@@ -415,11 +435,15 @@ def customer_merge_closure(data):
 
 @version
 def snapshot_chain_heads(data):
-    rows = sorted(data.rows("decision_snapshots"), key=operator.itemgetter("snapshot_ts", "snapshot_id"))
+    rows = sorted(
+        data.rows("decision_snapshots"), key=operator.itemgetter("snapshot_ts", "snapshot_id")
+    )
     named = {row["snapshot_id"]: row["supersedes_snapshot_id"] for row in rows}
     parents = {child: parent for child, parent in named.items() if parent in named}
     heads = named.keys() - set(parents.values())
-    current = {row["decision_id"]: row["snapshot_id"] for row in rows if row["snapshot_id"] in heads}
+    current = {
+        row["decision_id"]: row["snapshot_id"] for row in rows if row["snapshot_id"] in heads
+    }
     for row in rows:
         path, cycle = walk(row["snapshot_id"], parents)
         yield {
@@ -433,9 +457,17 @@ def snapshot_chain_heads(data):
 
 
 def snapshot_payload(row, **hooks):
-    texts = ("snapshot_id", "decision_id", "customer_key", "model_rule_version", "supersedes_snapshot_id")
+    texts = (
+        "snapshot_id",
+        "decision_id",
+        "customer_key",
+        "model_rule_version",
+        "supersedes_snapshot_id",
+    )
     payload = {name: row[name] for name in texts}
-    payload |= {n: parse_json(row[n], **hooks) for n in ("identity_summary", "inputs", "dq_summary")}
+    payload |= {
+        n: parse_json(row[n], **hooks) for n in ("identity_summary", "inputs", "dq_summary")
+    }
     if row["schema_version"] is not None:
         payload["schema_version"] = row["schema_version"]
     return NOT_JSON if NOT_JSON in payload.values() else payload
@@ -484,11 +516,15 @@ def schema_violations(value, schema, path=""):
         and not re.search(re.sub(r"\$$", r"\\Z", schema.get("pattern", "")), value),
         "minimum": "number" in kinds and value < schema.get("minimum", value),
         "maximum": "number" in kinds and value > schema.get("maximum", value),
-        "additionalProperties": "object" in kinds and others is False and value.keys() - listed.keys(),
+        "additionalProperties": "object" in kinds
+        and others is False
+        and value.keys() - listed.keys(),
     }
     yield from ((path or "/", keyword, "") for keyword, fails in failed.items() if fails)
     if "object" in kinds:
-        yield from ((path or "/", "required", n) for n in schema.get("required", []) if n not in value)
+        yield from (
+            (path or "/", "required", n) for n in schema.get("required", []) if n not in value
+        )
         for name, member in value.items():
             inner = listed.get(name, others if isinstance(others, dict) else {})
             yield from schema_violations(member, inner, f"{path}/{name}")
@@ -530,12 +566,18 @@ def snapshot_contract_violations(data):
     for row in data.rows("decision_snapshots"):
         major = "1" if row["schema_version"] is None else row["schema_version"].split(".")[0]
         schema = schemas.get(("decision_input_snapshot", major))
-        yield from violation_rows({"snapshot_id": row["snapshot_id"]}, snapshot_payload(row), schema)
+        yield from violation_rows(
+            {"snapshot_id": row["snapshot_id"]}, snapshot_payload(row), schema
+        )
 
 
 @version
 def row_contract_validation(data):
-    active = {e["source"]: e["json_schema"] for e in entries(data, "feed_schema") if e["status"] == "active"}
+    active = {
+        e["source"]: e["json_schema"]
+        for e in entries(data, "feed_schema")
+        if e["status"] == "active"
+    }
     for source, job, record_id in [
         ("aecb", "bureau_xml_ingest", "{emirates_id}|{bureau_batch_id}"),
         ("internal_profile", "profile_load", "{internal_uuid}"),
@@ -544,10 +586,16 @@ def row_contract_validation(data):
             record = json.loads(json.dumps(row, default=str))
             del record["raw_object_id"]
             if source == "aecb":
-                record["delinquency_flags"] = dict(f.split("=", 1) for f in row["delinquency_flags"])
+                record["delinquency_flags"] = dict(
+                    f.split("=", 1) for f in row["delinquency_flags"]
+                )
             found = schema_violations(record, json.loads(active[source]))
             if violations := sorted({f"{path}:{keyword}" for path, keyword, _ in found}):
-                yield {"source": source, "record_id": record_id.format(**row), "violations": violations}
+                yield {
+                    "source": source,
+                    "record_id": record_id.format(**row),
+                    "violations": violations,
+                }
 
 
 @version
@@ -556,7 +604,9 @@ def schema_drift_keys(data):
     known, sightings = {("aecb", "Dpd30Plus"), ("aecb", "Dpd60Plus")}, defaultdict(list)
     for entry in entries(data, "feed_schema"):
         if entry["source"] in feeds:
-            known |= {(feeds[entry["source"]], n) for n in json.loads(entry["json_schema"])["properties"]}
+            known |= {
+                (feeds[entry["source"]], n) for n in json.loads(entry["json_schema"])["properties"]
+            }
     for raw in arrivals(data, "aecb", *feeds.values()):
         if raw["source"] == "aecb":
             names = {name for _, _, flags in bureau_document(raw)[1] for name in flags}
@@ -578,7 +628,9 @@ def decision_policy_derive(data):
     def compete(row):
         day, amount = row["requested_at"].date(), max(row["requested_amount"] or 0, 0)
         caps = {(cap["product_id"], cap["policy_code"]): cap for cap in entries(data, "cap", day)}
-        cap, pool = caps.get((row["product_id"], "degraded_no_bureau")), granted[day, row["product_id"]]
+        cap, pool = (
+            caps.get((row["product_id"], "degraded_no_bureau")), granted[day, row["product_id"]]
+        )
         if cap is None:
             return "blocked", "no_degraded_cap_configured"
         refusals = {
@@ -590,7 +642,9 @@ def decision_policy_derive(data):
             pool.append(amount)
         return "degraded_no_bureau", next(filter(refusals.get, refusals), "within_degraded_caps")
 
-    for row in sorted(data.rows("decisions"), key=operator.itemgetter("requested_at", "decision_id")):
+    for row in sorted(
+        data.rows("decisions"), key=operator.itemgetter("requested_at", "decision_id")
+    ):
         has = flags[row["decision_id"]]
         lacking_bureau = None if has["bureau_fresh"] else row["product_type"]
         cases = [
@@ -616,25 +670,50 @@ def decision_policy_derive(data):
 
 @version
 def dq_run_and_publish(data):
-    dimensions = (None, *"completeness uniqueness validity consistency timeliness referential".split())
-    operators = {"eq": "eq", "ne": "ne", "lt": "lt", "lte": "le", "gt": "gt", "gte": "ge", None: "le"}
+    dimensions = (
+        None,
+        *"completeness uniqueness validity consistency timeliness referential".split(),
+    )
+    operators = {
+        "eq": "eq",
+        "ne": "ne",
+        "lt": "lt",
+        "lte": "le",
+        "gt": "gt",
+        "gte": "ge",
+        None: "le",
+    }
 
     def judge(rule):
         check, metric = rule["sql_check"], rule["sql_metric"]
         well_formed = rule["dimension"] in dimensions and rule["threshold_op"] in operators
-        if not (well_formed and rule["severity"] in ("MUST_PASS", "WARN") and bool(check) != bool(metric)):
+        if not (
+            well_formed
+            and rule["severity"] in ("MUST_PASS", "WARN")
+            and bool(check) != bool(metric)
+        ):
             return None, "invalid"
         try:
             found = data.db.sql(f"FROM ({(check or metric).rstrip(';')}\n)").fetchall()
         except duckdb.Error:
             return None, "error"
         value = float(len(found) if check else (found and found[0][0]) or 0)
-        holds = getattr(operator, operators[rule["threshold_op"]])(value, rule["threshold_value"] or 0)
+        holds = getattr(operator, operators[rule["threshold_op"]])(
+            value, rule["threshold_value"] or 0
+        )
         return value, "passed" if holds else "failed"
 
     rules = {rule["rule_id"]: rule for rule in entries(data, "dq_rule", date(2025, 6, 30))}
     judged = [(rule, *judge(rule)) for rule in rules.values() if rule["enabled"]]
-    held = {r["layer"] for r, _, outcome in judged if r["severity"] == "MUST_PASS" and outcome != "passed"}
+    held = {
+        r["layer"]
+        for r, _, outcome in judged
+        if r["severity"] == "MUST_PASS" and outcome != "passed"
+    }
     for rule, value, outcome in judged:
         declared = {name: rule[name] for name in ("rule_id", "layer", "severity")}
-        yield declared | {"metric_value": value, "outcome": outcome, "published": rule["layer"] not in held}
+        yield declared | {
+            "metric_value": value,
+            "outcome": outcome,
+            "published": rule["layer"] not in held,
+        }

@@ -41,7 +41,9 @@ def _same(left, right):
 
 
 def assert_same_rows(actual, expected):
-    actual, expected = sorted(as_rows(actual), key=_sort_key), sorted(as_rows(expected), key=_sort_key)
+    actual, expected = sorted(as_rows(actual), key=_sort_key), sorted(
+        as_rows(expected), key=_sort_key
+    )
     for found, wanted in zip(actual, expected, strict=False):
         assert found.keys() == wanted.keys()
         assert all(_same(found[name], wanted[name]) for name in found), f"{found} is not {wanted}"

@@ -1,4 +1,4 @@
-"""Rows at the edges of what the jobs accept. The broken and hostile bodies are made up on purpose."""
+"""Rows at the edges of what the jobs accept. The broken and hostile bodies are made up."""
 
 import json
 import random
@@ -66,7 +66,9 @@ def _bureau_files():
         r.bureau_file("ODD-2", r.subject(first, 4), report_ts="2025-06-25T10:00:00"),
         r.bureau_file("ODD-3", *(r.subject(f"id &amp; {n}", s) for n, s in enumerate(scores))),
         r.bureau_file("", r.subject("<![CDATA[a<b]]>"), r.subject(first), report_ts=""),
-        r.bureau_file("ODD-4", r.subject(first, flags="<Fresh/>"), report_ts="2025-02-30T00:00:00Z"),
+        r.bureau_file(
+            "ODD-4", r.subject(first, flags="<Fresh/>"), report_ts="2025-02-30T00:00:00Z"
+        ),
         r.bureau_file("ODD-5", r.subject(first), report_ts="2025-06-25"),
         r.bureau_file(
             "ODD-6", r.subject(first), report_ts="2025-06-27T00:00:00.1234567Z", when="2025-06-27"
@@ -83,9 +85,13 @@ def _fraud_objects():
         r.fraud_request("odd-1", body={"phone": 5, "email": " Odd@Mail.example "}),
         r.fraud_request("odd-1"),
         r.fraud_response("odd-1", "2025-06-25 10:00:03", {"score": 1}),
-        r.fraud_response("odd-1", "2025-06-25 10:00:03", {"score": None, "reason_codes": ["a", None]}),
+        r.fraud_response(
+            "odd-1", "2025-06-25 10:00:03", {"score": None, "reason_codes": ["a", None]}
+        ),
         r.fraud_request("odd-2", "2025-06-25 23:59:59.5"),
-        r.fraud_response("odd-2", "2025-06-26 00:00:02.500001", '\n{"score": 1e2, "risk_band": 3} '),
+        r.fraud_response(
+            "odd-2", "2025-06-26 00:00:02.500001", '\n{"score": 1e2, "risk_band": 3} '
+        ),
         r.fraud_request("odd-3", body={"phone": "+999 (5) 55-55-55", "email": "odd@mail.example"}),
         r.fraud_response("odd-3", "2025-06-25 09:00", {"score": True, "reason_codes": [["a"]]}),
         r.fraud_response("odd-3", body='{"score": 5} trailing'),
@@ -94,8 +100,12 @@ def _fraud_objects():
         r.fraud_response("odd-3", body="null"),
         r.fraud_request(None, body={"id": 2.0, "a.b": {"x": [1.0, None]}, "mode": 1.0}, **strict),
         r.fraud_request(None, body={"id": 0.5, "it's": "a", "mode": "1", "x": 1, "y": 2}, **strict),
-        r.fraud_request(None, body={"id": True, "a.b": None, "it's": "ab\n", "mode": False}, **strict),
-        r.fraud_request(None, body={"grid": [[1, "2"], 3, [{}]], "tags": {"note": 1, "b": 0}}, **strict),
+        r.fraud_request(
+            None, body={"id": True, "a.b": None, "it's": "ab\n", "mode": False}, **strict
+        ),
+        r.fraud_request(
+            None, body={"grid": [[1, "2"], 3, [{}]], "tags": {"note": 1, "b": 0}}, **strict
+        ),
         r.fraud_request(None, body="[1]", **strict),
         r.fraud_request(None, schema_source="unreadable"),
         r.fraud_request(None, schema_version=""),
@@ -106,10 +116,14 @@ def _webhooks():
     plain = json.dumps({"event_id": "odd-signed"})
     return [
         r.screening("odd-a", "  \u00d6dd\u2003STRA\u00dfE ", screening_ts="2025-06-20 10:00:00+04"),
-        r.screening("odd-a", "Someone Else", status="MATCH", ts="2025-06-19T00:00:00", screening_ts=""),
+        r.screening(
+            "odd-a", "Someone Else", status="MATCH", ts="2025-06-19T00:00:00", screening_ts=""
+        ),
         r.screening("odd-a", when="2025-06-26 10:00", screening_ts="2025-06-25T24:00:00Z"),
         r.screening("odd-b", dob="1990-02-30"),
-        r.screening("odd-c", 17, 19900101, status=3, match_details={"z": 1.50, "\u00e9": [], "A": None}),
+        r.screening(
+            "odd-c", 17, 19900101, status=3, match_details={"z": 1.50, "\u00e9": [], "A": None}
+        ),
         r.webhook({"event_id": 0, "id": -7, "subject": [], "match_details": ["x"]}),
         r.webhook({"event_id": True, "id": 2.5}),
         r.webhook({"event_id": "", "id": None}),
@@ -138,12 +152,16 @@ def _profile_files():
             [*r.profile_line(7), "one too many"],
             [],
         ),
-        r.profile_file("2025-06-26", [*r.profile_line(1, "Renamed"), "x"], header=[*HEADER, "extra"]),
+        r.profile_file(
+            "2025-06-26", [*r.profile_line(1, "Renamed"), "x"], header=[*HEADER, "extra"]
+        ),
         r.profile_file("2025-06-28", r.profile_line(1, "Renamed")),
         r.profile_file("2025-06-10", r.profile_line(8), header=HEADER[::-1]),
         r.profile_file("someday", r.profile_line(9), when="2025-06-25 21:00"),
         r.landed("internal_profile", f"{header}\n{line}", external_id="2025-06-25"),
-        r.landed("internal_profile", f'{header}\r\n{uuid_of(41)},"cut\r\noff', external_id="2025-06-25"),
+        r.landed(
+            "internal_profile", f'{header}\r\n{uuid_of(41)},"cut\r\noff', external_id="2025-06-25"
+        ),
         r.landed("internal_profile", "", external_id="2025-06-11"),
     ]
 
@@ -164,7 +182,10 @@ def _customers():
         r.customer("odd-empty-1", emirates_id="", phone_e164="+9996", email_norm=""),
         r.customer("odd-empty-2", emirates_id="", phone_e164="+9996", email_norm=""),
         r.customer("odd-a-tail", merges=[r.merged_into("odd-ring-3")]),
-        *(r.customer(f"odd-ring-{n}", merges=[r.merged_into(f"odd-ring-{(n + 1) % 7}")]) for n in range(7)),
+        *(
+            r.customer(f"odd-ring-{n}", merges=[r.merged_into(f"odd-ring-{(n + 1) % 7}")])
+            for n in range(7)
+        ),
         r.customer(
             "odd-fork",
             merges=[
@@ -217,12 +238,16 @@ def _decisions():
 
 
 def _snapshots():
-    numbers = '{"b": [1.0, 1.10, -0, 1E+2], "\\ud83d\\ude00": "\\u001F\\u007f\\/", "\uff21": "\\u00e9"}'
+    numbers = (
+        '{"b": [1.0, 1.10, -0, 1E+2], "\\ud83d\\ude00": "\\u001F\\u007f\\/", "\uff21": "\\u00e9"}'
+    )
     return [
         r.snapshot("odd-numbers", "odd-3", identity_summary=numbers, customer_key='["x"]\n'),
         r.snapshot("odd-broken", "odd-3", inputs='{"fraud": {}} x'),
         r.snapshot("odd-scalar", "odd-3", inputs="7", dq_summary='{"failures": [1]}'),
-        r.snapshot("odd-text-score", "odd-1", inputs='{"fraud": {"score": "1"}}', schema_version="2"),
+        r.snapshot(
+            "odd-text-score", "odd-1", inputs='{"fraud": {"score": "1"}}', schema_version="2"
+        ),
         r.snapshot("odd-self", "odd-loops", supersedes_snapshot_id="odd-self"),
         r.snapshot("odd-loop-1", "odd-loops", supersedes_snapshot_id="odd-loop-2"),
         r.snapshot("odd-loop-2", "odd-loops", supersedes_snapshot_id="odd-loop-1"),
@@ -233,7 +258,9 @@ def _snapshots():
 
 def _catalogue():
     def schema(source, text):
-        return r.entry("feed_schema", source=source, version="7.1", status="active", json_schema=text)
+        return r.entry(
+            "feed_schema", source=source, version="7.1", status="active", json_schema=text
+        )
 
     return [
         r.cap("tiny", 4, 8, 6),
@@ -248,8 +275,12 @@ def _catalogue():
         *r.scenario("weightless", "0", "odd"),
         schema("strict", json.dumps(STRICT_SCHEMA)),
         schema("unreadable", "{"),
-        r.declared_rule("odd_braces", sql_check="select '{a}', 1, 1 from decisions limit 2 -- note"),
-        r.declared_rule("odd_cte", sql_metric="with d as (select 1 x from Decisions) select max(x) from d;"),
+        r.declared_rule(
+            "odd_braces", sql_check="select '{a}', 1, 1 from decisions limit 2 -- note"
+        ),
+        r.declared_rule(
+            "odd_cte", sql_metric="with d as (select 1 x from Decisions) select max(x) from d;"
+        ),
         r.declared_rule("odd_write", "silver", sql_check="drop table decisions"),
         *(r.entry(kind) for kind in ("cap", "product", "pd", "feed_schema", "dq_rule")),
     ]
@@ -298,7 +329,11 @@ def odd_rows():
             r.account("odd-next-year", opened="2026-01-01"),
         ],
         "exposures": [
-            *(r.exposure(name, when) for name in ("odd-a", "odd-b") for when in ("2025-11-30", "2025-12-31")),
+            *(
+                r.exposure(name, when)
+                for name in ("odd-a", "odd-b")
+                for when in ("2025-11-30", "2025-12-31")
+            ),
             r.exposure("odd-early", "2025-10-31", 90),
             r.exposure("odd-unknown"),
         ],

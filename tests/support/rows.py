@@ -111,14 +111,21 @@ def bureau_file(batch, *subjects, report_ts="2025-06-24T22:00:00Z", when="2025-0
 
 
 def profile_line(number, name="Test Person", effective="2025-06-01 00:00:00+00", **fields):
-    given = {"internal_uuid": uuid_of(number), "full_name": name, "effective_ts": effective, **fields}
+    given = {
+        "internal_uuid": uuid_of(number),
+        "full_name": name,
+        "effective_ts": effective,
+        **fields,
+    }
     return [given.get(column, "") for column in HEADER]
 
 
 def profile_file(snapshot_date, *lines, header=HEADER, when=None):
     text = io.StringIO()
     csv.writer(text).writerows([header, *lines])
-    return landed("internal_profile", text.getvalue(), when or f"{snapshot_date} 21:00", snapshot_date)
+    return landed(
+        "internal_profile", text.getvalue(), when or f"{snapshot_date} 21:00", snapshot_date
+    )
 
 
 def customer(key, created="2024-01-01", **identifiers):
@@ -267,7 +274,10 @@ def lgd_entry(segment, value):
 
 
 def scenario(name, weight, segment, pd_multiplier="1", lgd_multiplier="1"):
-    multipliers = {"pd_multiplier": Decimal(pd_multiplier), "lgd_multiplier": Decimal(lgd_multiplier)}
+    multipliers = {
+        "pd_multiplier": Decimal(pd_multiplier),
+        "lgd_multiplier": Decimal(lgd_multiplier),
+    }
     return [
         entry("macro_scenario", scenario_id=name, weight=Decimal(weight)),
         entry("macro_overlay", scenario_id=name, segment_id=segment, **multipliers),

@@ -17,8 +17,14 @@ from tests.support.compare import by, only
 
 @pytest.fixture
 def screened_customer(lake):
-    person = r.customer("c1", emirates_id="p1", full_name_norm="test person", dob=r.day("1990-01-01"))
-    r.write_tables(lake.input_dir, known_customers=[person], bronze_objects=[r.screening("e1", when="2025-06-01")])
+    person = r.customer(
+        "c1", emirates_id="p1", full_name_norm="test person", dob=r.day("1990-01-01")
+    )
+    r.write_tables(
+        lake.input_dir,
+        known_customers=[person],
+        bronze_objects=[r.screening("e1", when="2025-06-01")],
+    )
 
 
 @pytest.mark.usefixtures("screened_customer")
@@ -33,21 +39,31 @@ def test_a_refusal_uses_up_nothing_and_a_rerun_counts_nothing_twice(lake, run, s
         run(jobs.degraded_cap_usage_daily)
     assert [policies[f"d{n}"]["allowed"] for n in range(4)] == [True, True, False, True]
     assert [row["daily_exposure_cap_aed"] for row in stored(POLICIES)] == [8] * 4
-    assert only(stored(CAP_USAGE), "count_used", "exposure_used_aed") == [{"count_used": 3, "exposure_used_aed": 8}]
-    assert only(stored(GRANTED_USAGE), "count_used", "standing") == [{"count_used": 4, "standing": "breached"}]
+    assert only(stored(CAP_USAGE), "count_used", "exposure_used_aed") == [
+        {"count_used": 3, "exposure_used_aed": 8}
+    ]
+    assert only(stored(GRANTED_USAGE), "count_used", "standing") == [
+        {"count_used": 4, "standing": "breached"}
+    ]
 
 
-def test_new_snapshots_hold_the_latest_inputs_and_replay_cleanly(spark, dirty_dir, expected, tmp_path):
+def test_new_snapshots_hold_the_latest_inputs_and_replay_cleanly(
+    spark, dirty_dir, expected, tmp_path
+):
     written = by("decision_id", jobs.decision_snapshot_write(spark, dirty_dir, tmp_path))
     picked = by("decision_id", expected.rows("decision_inputs_latest"))
     scores = by("decision_id", expected.rows("fraud_score_ingest"))
     objects = by("object_id", expected.rows("bronze_objects"))
-    assert written.keys() == picked.keys() - {row["decision_id"] for row in expected.rows("decision_snapshots")}
+    assert written.keys() == picked.keys() - {
+        row["decision_id"] for row in expected.rows("decision_snapshots")
+    }
 
     for decision_id, row in written.items():
         payload, wanted = json.loads(row["payload"]), picked[decision_id]
         assert row["sha256_hex"] == sha256(row["payload"])
-        assert row["payload"] == json.dumps(payload, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+        assert row["payload"] == json.dumps(
+            payload, sort_keys=True, separators=(",", ":"), ensure_ascii=False
+        )
         inputs = {source: values or {} for source, values in payload["inputs"].items()}
         assert row["input_sources"] == [source for source, values in inputs.items() if values]
         assert bool(inputs["fraud"]) == (decision_id in scores)
@@ -58,17 +74,24 @@ def test_new_snapshots_hold_the_latest_inputs_and_replay_cleanly(spark, dirty_di
         if wanted["report_ts"]:
             assert datetime.fromisoformat(inputs["aecb"]["report_ts"]) == wanted["report_ts"]
         cited = sorted(objects[object_id]["source"] for object_id in row["artifact_object_ids"])
-        assert cited == " ".join(row["input_sources"]).replace("fraud", "fraud_req fraud_res").split()
+        assert (
+            cited == " ".join(row["input_sources"]).replace("fraud", "fraud_req fraud_res").split()
+        )
 
     replayed = by("snapshot_id", jobs.snapshot_replay_verify(spark, dirty_dir, tmp_path))
     assert all(replayed[row["snapshot_id"]]["hash_matches"] for row in written.values())
-    violating = {row.snapshot_id for row in jobs.snapshot_contract_violations(spark, dirty_dir, tmp_path).collect()}
+    violating = {
+        row.snapshot_id
+        for row in jobs.snapshot_contract_violations(spark, dirty_dir, tmp_path).collect()
+    }
     assert not violating & {row["snapshot_id"] for row in written.values()}
 
 
 @pytest.mark.usefixtures("screened_customer")
 def test_evidence_survives_stops_from_approval_to_reassessment(lake, run, stored, crash_before):
-    r.write_tables(lake.input_dir, decisions=[r.bureau_less("d1", "2025-06-20", 5, customer_key="c1")])
+    r.write_tables(
+        lake.input_dir, decisions=[r.bureau_less("d1", "2025-06-20", 5, customer_key="c1")]
+    )
     with crash_before(ARTIFACTS):
         run(jobs.decision_snapshot_write)
     r.write_tables(lake.input_dir, bronze_objects=[r.bureau_file("B1", r.subject("p1"))])
@@ -84,7 +107,9 @@ def test_evidence_survives_stops_from_approval_to_reassessment(lake, run, stored
     assert snapshots[None]["payload"] == original["payload"]
     assert snapshots[original["snapshot_id"]]["input_sources"] == ["aecb", "aml"]
     assert [row["verified"] for row in run(jobs.snapshot_replay_verify)] == [True, True]
-    assert [row["expected_hash"] == row["actual_hash"] for row in stored(ARTIFACT_CHECKS)] == [True] * 3
+    assert [row["expected_hash"] == row["actual_hash"] for row in stored(ARTIFACT_CHECKS)] == [
+        True
+    ] * 3
 
 
 @pytest.mark.parametrize("share", [Decimal("0.01"), Decimal("0.9")])
@@ -100,4 +125,8 @@ def test_the_replay_sample_has_the_right_size_and_verdicts(spark, dirty_dir, exp
     assert sample.sampled == len(sample.sampled_ids) == max(1, int(len(population) * share))
     assert sample.sampled_ids == sorted(population.intersection(sample.sampled_ids))
     failing = [drawn for drawn in sample.sampled_ids if not verdicts[drawn]["verified"]]
-    assert (sample.mismatches, sample.mismatch_ids, sample.passed) == (len(failing), failing[:20], not failing)
+    assert (sample.mismatches, sample.mismatch_ids, sample.passed) == (
+        len(failing),
+        failing[:20],
+        not failing,
+    )

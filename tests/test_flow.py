@@ -12,7 +12,9 @@ from tests.support import rows as r
 from tests.support.compare import by, only
 
 
-def test_the_flow_resumes_after_a_stop_and_a_red_gate_holds_the_marts(lake, run, stored, crash_before):
+def test_the_flow_resumes_after_a_stop_and_a_red_gate_holds_the_marts(
+    lake, run, stored, crash_before
+):
     r.write_tables(
         lake.input_dir,
         bronze_objects=[
@@ -25,7 +27,9 @@ def test_the_flow_resumes_after_a_stop_and_a_red_gate_holds_the_marts(lake, run,
         known_customers=[r.customer("c1", emirates_id="p1")],
         identity_observations=[r.observation(n, emirates_id="p1") for n in range(3)],
         decisions=[r.decision("d1", customer_key="c1")],
-        reference_entries=[r.declared_rule("sane", sql_check="SELECT 1 FROM decisions WHERE requested_amount < 0")],
+        reference_entries=[
+            r.declared_rule("sane", sql_check="SELECT 1 FROM decisions WHERE requested_amount < 0")
+        ],
     )
     with crash_before(POLICIES):
         run(jobs.feeds_to_marts_run)
@@ -46,10 +50,24 @@ def test_the_flow_resumes_after_a_stop_and_a_red_gate_holds_the_marts(lake, run,
 
 def test_the_command_line_runs_a_job_with_typed_options(lake, tmp_path, settings):
     settings({"spark.sql.session.timeZone": "UTC"})
-    r.write_tables(lake.input_dir, decisions=[r.decision("a", "2025-06-01"), r.decision("b", "2025-06-02")])
+    r.write_tables(
+        lake.input_dir, decisions=[r.decision("a", "2025-06-01"), r.decision("b", "2025-06-02")]
+    )
     result = str(tmp_path / "result")
-    main(["risk_portfolio_daily", "--input-dir", lake.input_dir, "--day", "2025-06-02", "--save-to", result])
-    assert only(lake.spark.read.parquet(result), "as_of_date") == [{"as_of_date": r.day("2025-06-02")}]
+    main(
+        [
+            "risk_portfolio_daily",
+            "--input-dir",
+            lake.input_dir,
+            "--day",
+            "2025-06-02",
+            "--save-to",
+            result,
+        ]
+    )
+    assert only(lake.spark.read.parquet(result), "as_of_date") == [
+        {"as_of_date": r.day("2025-06-02")}
+    ]
 
 
 @pytest.mark.parametrize("name", jobs.__all__)

@@ -1,6 +1,5 @@
 import csv
 import io
-import json
 import random
 from datetime import datetime
 from decimal import Decimal
@@ -12,7 +11,13 @@ from lendlake.functions.canonical import canonical_object
 from lendlake.functions.delimited import csv_fields, csv_records
 from lendlake.functions.documents import integer_text_at, with_json
 from lendlake.functions.hashing import derived_uuid, hmac_sha256
-from lendlake.functions.identifiers import UUID_FORMAT, email_key, has_format, phone_key, with_name_key
+from lendlake.functions.identifiers import (
+    UUID_FORMAT,
+    email_key,
+    has_format,
+    phone_key,
+    with_name_key,
+)
 from lendlake.functions.sql import literal, with_computed
 from lendlake.functions.times import read_date, read_time
 from tests.support.rows import at, day, sign
@@ -20,7 +25,9 @@ from tests.support.rows import at, day, sign
 
 @pytest.fixture
 def texts(spark):
-    return lambda values: spark.createDataFrame(pa.table({"text": pa.array(list(values), pa.string())}))
+    return lambda values: spark.createDataFrame(
+        pa.table({"text": pa.array(list(values), pa.string())})
+    )
 
 
 @pytest.fixture
@@ -33,7 +40,15 @@ def check(texts):
 
 
 def test_literals_survive_the_trip_through_sql(spark):
-    values = ["it's \\ ${env:HOME} \n{x}", True, -3, 0.1, Decimal("1.50"), b"\0\xff", day("2025-01-31")]
+    values = [
+        "it's \\ ${env:HOME} \n{x}",
+        True,
+        -3,
+        0.1,
+        Decimal("1.50"),
+        b"\0\xff",
+        day("2025-01-31"),
+    ]
     values.append(at("2025-06-30 18:00:00.000001"))
     row = spark.range(1).selectExpr(*(f"{literal(v)} AS c{n}" for n, v in enumerate(values)))
     assert list(row.toArrow().to_pylist()[0].values()) == values
@@ -45,7 +60,9 @@ def test_a_time_without_a_zone_is_refused():
 
 
 def test_computed_columns_are_not_copied_into_filters(spark):
-    rows = with_computed(spark.range(9), digest="sha2(string(id), 256)").where("digest > 'a' OR digest < '2'")
+    rows = with_computed(spark.range(9), digest="sha2(string(id), 256)").where(
+        "digest > 'a' OR digest < '2'"
+    )
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("sha2(") == 1
 
 
@@ -59,19 +76,47 @@ def test_phone_keys(check):
 
 
 def test_name_keys(texts):
-    cases = {"  Mírà  Valé ": "mira vale", "A\t\tB": "a b", "Straße": "strasse", "ﬁ": "fi", " ": None, None: None}
+    cases = {
+        "  Mírà  Valé ": "mira vale",
+        "A\t\tB": "a b",
+        "Straße": "strasse",
+        "ﬁ": "fi",
+        " ": None,
+        None: None,
+    }
     assert dict(with_name_key(texts(cases), "text").collect()) == cases
 
 
 def test_only_real_dates_are_readable(check):
-    unreadable = ["2025-02-29", "2025-1-01", "2025-01-01 ", "2025-01-01\n", "0000-01-01", "2025", None]
+    unreadable = [
+        "2025-02-29",
+        "2025-1-01",
+        "2025-01-01 ",
+        "2025-01-01\n",
+        "0000-01-01",
+        "2025",
+        None,
+    ]
     check(read_date("text"), {"2024-02-29": day("2024-02-29")} | dict.fromkeys(unreadable))
 
 
 def test_only_complete_times_are_readable(check):
-    noon = ["2025-06-01T12:00:00Z", "2025-06-01 12:00:00", "2025-06-01 16:00:00+04", "2025-06-01T06:30:00-05:30"]
-    unreadable = ["2025-06-01", "2025-06-01T12:00", "2025-06-01T24:00:00", "2025-06-01T12:00:00+0400", "now"]
-    check(read_time("text"), dict.fromkeys(noon, at("2025-06-01 12:00")) | dict.fromkeys(unreadable))
+    noon = [
+        "2025-06-01T12:00:00Z",
+        "2025-06-01 12:00:00",
+        "2025-06-01 16:00:00+04",
+        "2025-06-01T06:30:00-05:30",
+    ]
+    unreadable = [
+        "2025-06-01",
+        "2025-06-01T12:00",
+        "2025-06-01T24:00:00",
+        "2025-06-01T12:00:00+0400",
+        "now",
+    ]
+    check(
+        read_time("text"), dict.fromkeys(noon, at("2025-06-01 12:00")) | dict.fromkeys(unreadable)
+    )
 
 
 # The secrets are made up; the long one exceeds the hash's block size.
@@ -89,12 +134,16 @@ def test_derived_ids_are_distinct_uuids(spark):
 def test_json_must_be_exactly_one_value(texts):
     broken = ["", "{} x", "{}{}", "{},1", "{}]", "{'a':1}", '{"a":NaN}', '{"a":1,}', None]
     cases = {' {"a": 1, "a": 2}\n': '{"a":2}', "null": "null", '"x"': '"x"'} | dict.fromkeys(broken)
-    assert dict(with_json(texts(cases), "text", "doc").selectExpr("text", "to_json(doc)").collect()) == cases
+    assert dict(
+        with_json(texts(cases), "text", "doc").selectExpr("text", "to_json(doc)").collect()
+    ) == cases
 
 
 def test_json_integers_keep_all_their_digits(check):
     huge = "1" + "0" * 25
-    check(integer_text_at("parse_json(text)", "$"), {"-7": "-7", huge: huge, "7.0": None, '"7"': None})
+    check(
+        integer_text_at("parse_json(text)", "$"), {"-7": "-7", huge: huge, "7.0": None, '"7"': None}
+    )
 
 
 def test_canonical_json_ignores_layout_and_keeps_number_spelling(texts):
@@ -113,5 +162,7 @@ def test_canonical_json_ignores_layout_and_keeps_number_spelling(texts):
 def test_csv_splitting_agrees_with_the_standard_library_on_any_text(check):
     chance = random.Random(1)
     files = {"".join(chance.choices('ab ,,""\r\n', k=chance.randrange(25))) for _ in range(3000)}
-    cases = {text: [row or [""] for row in csv.reader(io.StringIO(text, newline=""))] for text in files}
+    cases = {
+        text: [row or [""] for row in csv.reader(io.StringIO(text, newline=""))] for text in files
+    }
     check(f"transform({csv_records('text')}, line -> {csv_fields('line')})", cases)

@@ -8,7 +8,9 @@ from tests.support.compare import by, only
 CONTACT = {"phone": "+1", "email": "a@b.example"}
 
 
-def test_resolution_keeps_its_keys_across_a_stop_and_later_arrivals(lake, run, stored, crash_before):
+def test_resolution_keeps_its_keys_across_a_stop_and_later_arrivals(
+    lake, run, stored, crash_before
+):
     early = [
         r.observation(1, emirates_id="one", **CONTACT),
         r.observation(2, emirates_id="two", **CONTACT),
@@ -28,26 +30,45 @@ def test_resolution_keeps_its_keys_across_a_stop_and_later_arrivals(lake, run, s
         4: (4, "new_customer"),
         5: (1, "emirates_id_exact"),
     }
-    assert [links[n]["customer_key"] == first_key for n in (1, 2, 4, 5)] == [True, True, False, True]
+    assert [links[n]["customer_key"] == first_key for n in (1, 2, 4, 5)] == [
+        True,
+        True,
+        False,
+        True,
+    ]
     assert sorted(row["emirates_id"] for row in stored(CREATED_CUSTOMERS)) == ["one", "two"]
     evidence = by("observation_id", stored(LINKS))[2]["evidence"]
-    assert {k: v for k, v in evidence.items() if v} == {"phone_e164": "+1", "email_norm": "a@b.example"}
+    assert {k: v for k, v in evidence.items() if v} == {
+        "phone_e164": "+1",
+        "email_norm": "a@b.example",
+    }
     assert only(stored(UNIDENTIFIED), "observation_id") == [{"observation_id": 3}]
 
 
 def test_observations_are_inserted_once_and_unidentified_ones_quarantined(lake, run, stored):
-    r.write_tables(lake.input_dir, bronze_objects=[r.screening("e1", "Ann"), r.screening("e2", " ")])
+    r.write_tables(
+        lake.input_dir, bronze_objects=[r.screening("e1", "Ann"), r.screening("e2", " ")]
+    )
     run(jobs.identity_observations_build)
-    r.write_tables(lake.input_dir, bronze_objects=[r.screening("e1", "Bo", when="2025-01-01"), r.screening("e3", "Cy")])
+    r.write_tables(
+        lake.input_dir,
+        bronze_objects=[r.screening("e1", "Bo", when="2025-01-01"), r.screening("e3", "Cy")],
+    )
     observations = by("source_record_id", run(jobs.identity_observations_build))
-    assert {key: row["full_name_norm"] for key, row in observations.items()} == {"e1": "ann", "e3": "cy"}
+    assert {key: row["full_name_norm"] for key, row in observations.items()} == {
+        "e1": "ann",
+        "e3": "cy",
+    }
     assert only(stored(UNIDENTIFIED_RECORDS), "source_record_id") == [{"source_record_id": "e2"}]
 
 
 def test_a_merge_is_proposed_again_but_logged_once(lake, run, stored):
     r.write_tables(
         lake.input_dir,
-        known_customers=[r.customer("old", emirates_id="one"), r.customer("new", "2025-01-01", internal_uuid="u")],
+        known_customers=[
+            r.customer("old", emirates_id="one"),
+            r.customer("new", "2025-01-01", internal_uuid="u"),
+        ],
         identity_observations=[r.observation(1, emirates_id="one", internal_uuid="U")],
     )
     pair = {"from_customer_key": "new", "to_customer_key": "old"}

@@ -38,7 +38,10 @@ def test_a_stopped_bureau_load_is_finished_by_the_next(lake, run, stored, crash_
 
     reports = by("emirates_id", run(jobs.bureau_xml_ingest))
     assert {person: row["bureau_score"] for person, row in reports.items()} == {"p1": 700, "p2": 2}
-    assert sorted(row["error"] for row in stored(BUREAU.errors)) == ["malformed_xml", "missing_emirates_id"]
+    assert sorted(row["error"] for row in stored(BUREAU.errors)) == [
+        "malformed_xml",
+        "missing_emirates_id",
+    ]
     ledger, raw = by("object_id", stored(BUREAU.ledger)), by("object_id", stored(BUREAU.raw))
     for file, records in ((corrected, 1), (cut, 0), (late, 2)):
         listed = ledger[file["object_id"]]
@@ -55,12 +58,16 @@ def test_a_fraud_response_finds_its_request_from_an_earlier_run(lake, run, store
 
     retry = r.fraud_request("d1", "2025-06-25 10:01", {"phone": "+2"})
     r.write_tables(lake.input_dir, bronze_objects=[retry, r.fraud_response("d1")])
-    assert only(run(jobs.fraud_score_ingest), "phone_e164", "score") == [{"phone_e164": "+1", "score": 120.5}]
+    assert only(run(jobs.fraud_score_ingest), "phone_e164", "score") == [
+        {"phone_e164": "+1", "score": 120.5}
+    ]
 
 
 def test_screenings_are_worked_off_oldest_first_and_then_nothing_is_written(lake, run, stored):
     details = {"list": "watch", "hits": [{"strength": 0.5}]}
-    update = r.screening("e1", "Other Name", when="2025-06-26", status="match", match_details=details)
+    update = r.screening(
+        "e1", "Other Name", when="2025-06-26", status="match", match_details=details
+    )
     r.write_tables(lake.input_dir, bronze_objects=[update, r.screening("e1", "First Name")])
     assert only(run(jobs.aml_reconcile, max_objects=1), "status") == [{"status": "clear"}]
     final = run(jobs.aml_reconcile, max_objects=1)
@@ -74,7 +81,9 @@ def test_screenings_are_worked_off_oldest_first_and_then_nothing_is_written(lake
 
 def test_bureau_files_are_read_from_a_folder(spark, tmp_path):
     body = r.bureau_file("B1", r.subject("p1", 712, "<Dpd30Plus>0</Dpd30Plus>"))["body"]
-    folder = drop_files(tmp_path, {"day=1/a.xml": body, "day=2/cut.xml": body[:50], "notes.txt": "x"})
+    folder = drop_files(
+        tmp_path, {"day=1/a.xml": body, "day=2/cut.xml": body[:50], "notes.txt": "x"}
+    )
     assert only(jobs.bureau_folder_ingest(spark, folder), "bureau_score", "delinquency_flags") == [
         {"bureau_score": 712, "delinquency_flags": ["Dpd30Plus=0"]}
     ]
@@ -94,7 +103,11 @@ def test_fraud_calls_are_read_from_a_folder(spark, tmp_path):
 
 def test_an_export_is_taken_once_per_date_and_loads_back_unchanged(lake, run, stored):
     profiles = [
-        {"internal_uuid": r.uuid_of(n), "full_name": name, "created_at": r.at("2025-01-01 00:00:00.000007")}
+        {
+            "internal_uuid": r.uuid_of(n),
+            "full_name": name,
+            "created_at": r.at("2025-01-01 00:00:00.000007"),
+        }
         for n, name in enumerate([*AWKWARD_TEXTS, "nul \0 inside", "﻿marked"])
     ]
     r.write_tables(lake.input_dir, source_profiles=profiles)
@@ -108,35 +121,62 @@ def test_an_export_is_taken_once_per_date_and_loads_back_unchanged(lake, run, st
     listing = stored(EXPORTED_FILES)
     assert sum(file["row_count"] for file in listing) == 2 * len(profiles)
     for file in listing:
-        content = (folder / f"snapshot_date={file['snapshot_date']}" / file["file_name"]).read_bytes()
+        content = (
+            (folder / f"snapshot_date={file['snapshot_date']}" / file["file_name"]).read_bytes()
+        )
         assert (file["byte_count"], file["sha256_hex"]) == (len(content), sha256(content.decode()))
-    assert_same_rows(only(jobs.profile_folder_load(lake.spark, folder), *HEADER), only(exported, *HEADER))
+    assert_same_rows(
+        only(jobs.profile_folder_load(lake.spark, folder), *HEADER), only(exported, *HEADER)
+    )
 
 
 def test_rejected_profiles_are_quarantined_with_the_reason(lake, run, stored):
-    lines = [r.profile_line(1), r.profile_line(2, dob="soon"), r.profile_line(3, internal_uuid="x"), ["short"]]
-    files = [r.profile_file("2025-06-25", *lines), r.profile_file("2025-06-25", lines[0], header=["id"])]
+    lines = [
+        r.profile_line(1),
+        r.profile_line(2, dob="soon"),
+        r.profile_line(3, internal_uuid="x"),
+        ["short"],
+    ]
+    files = [
+        r.profile_file("2025-06-25", *lines),
+        r.profile_file("2025-06-25", lines[0], header=["id"]),
+    ]
     r.write_tables(lake.input_dir, bronze_objects=files)
     assert len(run(jobs.profile_load)) == 1
     rejects = by("error", stored(PROFILES.errors))
-    assert rejects.keys() == {"unreadable_dob", "invalid_uuid", "wrong_field_count", "unexpected_header"}
+    assert rejects.keys() == {
+        "unreadable_dob",
+        "invalid_uuid",
+        "wrong_field_count",
+        "unexpected_header",
+    }
     assert rejects["wrong_field_count"]["record"] == "short"
 
 
 def test_landing_keeps_every_version_and_renumbers_for_a_late_one(lake, run, stored, crash_before):
     first, late, last = (
-        r.landed("aml", body, f"2025-06-2{n}", object_key="same") for n, body in enumerate(["é", "", ""])
+        r.landed("aml", body, f"2025-06-2{n}", object_key="same")
+        for n, body in enumerate(["é", "", ""])
     )
     r.write_tables(lake.input_dir, bronze_objects=[first, last])
-    assert {row["version"]: row["change"] for row in run(jobs.bronze_landing_manifest)} == {1: "first", 2: "drifted"}
+    assert {row["version"]: row["change"] for row in run(jobs.bronze_landing_manifest)} == {
+        1: "first",
+        2: "drifted",
+    }
     r.write_tables(lake.input_dir, bronze_objects=[late])
     with crash_before(MANIFEST):
         run(jobs.bronze_landing_manifest)
 
     manifest = by("object_id", run(jobs.bronze_landing_manifest))
-    assert [manifest[row["object_id"]]["change"] for row in (first, late, last)] == ["first", "drifted", "same"]
+    assert [manifest[row["object_id"]]["change"] for row in (first, late, last)] == [
+        "first",
+        "drifted",
+        "same",
+    ]
     hashes = {object_id: row["sha256_hex"] for object_id, row in manifest.items()}
-    assert {n: sha256(row["body"]) for n, row in by("object_id", stored(RAW_OBJECTS)).items()} == hashes
+    assert {
+        n: sha256(row["body"]) for n, row in by("object_id", stored(RAW_OBJECTS)).items()
+    } == hashes
     assert {n: row["sha256_hex"] for n, row in by("object_id", stored(HASH_LOG)).items()} == hashes
 
 
@@ -152,7 +192,9 @@ def three_days(lake):
 
 
 @pytest.mark.usefixtures("three_days")
-def test_a_backfill_continues_with_unfinished_days_and_keeps_newer_values(lake, run, stored, crash_before):
+def test_a_backfill_continues_with_unfinished_days_and_keeps_newer_values(
+    lake, run, stored, crash_before
+):
     run(jobs.silver_backfill, start=r.day("2025-06-23"))
     with crash_before(FRAUD.table):
         run(jobs.silver_backfill)
@@ -171,8 +213,14 @@ def test_a_backfill_continues_with_unfinished_days_and_keeps_newer_values(lake,
 
 @pytest.mark.usefixtures("three_days")
 @pytest.mark.parametrize("wrong", ["", "zzz"])
-def test_a_backfill_corrects_what_an_older_parser_made_of_the_same_objects(lake, run, stored, wrong):
+def test_a_backfill_corrects_what_an_older_parser_made_of_the_same_objects(
+    lake, run, stored, wrong
+):
     parsed = SCREENINGS.conformed(lake).drop("full_name", "status")
-    lake.stored(SCREENINGS.table).upsert(parsed.selectExpr("*", f"'{wrong}' full_name", f"'{wrong}' status"))
+    lake.stored(SCREENINGS.table).upsert(
+        parsed.selectExpr("*", f"'{wrong}' full_name", f"'{wrong}' status")
+    )
     run(jobs.silver_backfill, parser_version="fixed")
-    assert only(stored(SCREENINGS.table), "full_name", "status") == [{"full_name": "Test Person", "status": "match"}]
+    assert only(stored(SCREENINGS.table), "full_name", "status") == [
+        {"full_name": "Test Person", "status": "match"}
+    ]

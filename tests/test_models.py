@@ -27,13 +27,19 @@ def inputs(bureau_score, fraud_score=200):
     return json.dumps({"aecb": {"bureau_score": bureau_score}, "fraud": {"score": fraud_score}})
 
 
-def test_the_default_model_is_calibrated_and_beats_the_bureau_score_on_later_accounts(spark, sample_data, tmp_path):
+def test_the_default_model_is_calibrated_and_beats_the_bureau_score_on_later_accounts(
+    spark, sample_data, tmp_path
+):
     folder = sample_data / "sf0.1"
     scored = jobs.default_probability_model(spark, folder, tmp_path).collect()
     train, test = ([row for row in scored if row.split == split] for split in ("train", "test"))
-    assert mean(row.probability for row in train) == pytest.approx(mean(row.label for row in train), abs=0.002)
+    assert mean(row.probability for row in train) == pytest.approx(
+        mean(row.label for row in train), abs=0.002
+    )
 
-    snapshots = pq.read_table(folder / "decision_snapshots.parquet").sort_by([("snapshot_ts", "descending")])
+    snapshots = pq.read_table(folder / "decision_snapshots.parquet").sort_by(
+        [("snapshot_ts", "descending")]
+    )
     original = {row["decision_id"]: json.loads(row["inputs"]) for row in snapshots.to_pylist()}
     accounts = by("account_id", pq.read_table(folder / "credit_accounts.parquet").to_pylist())
 
@@ -45,24 +51,35 @@ def test_the_default_model_is_calibrated_and_beats_the_bureau_score_on_later_acc
     labels = [row.label for row in test]
     learned = auc([row.probability for row in test], labels)
     assert learned > auc([-bureau_score(row) for row in test], labels)
-    assert Lake(spark, folder, tmp_path).stored(MODELS).read().first().test_auc == pytest.approx(learned, abs=0.005)
+    assert Lake(spark, folder, tmp_path).stored(MODELS).read().first().test_auc == pytest.approx(
+        learned, abs=0.005
+    )
 
 
 def test_the_default_model_needs_no_defaults_and_a_version_is_trained_once(lake, run, stored):
     r.write_tables(
         lake.input_dir,
         credit_accounts=[r.account(name, decision_id=name) for name in "ab"],
-        decision_snapshots=[r.snapshot("a", "a", inputs=inputs(400)), r.snapshot("b", "b", inputs="[")],
+        decision_snapshots=[
+            r.snapshot("a", "a", inputs=inputs(400)),
+            r.snapshot("b", "b", inputs="["),
+        ],
     )
-    assert [row["probability"] for row in run(jobs.default_probability_model, model_version="1")] == pytest.approx([1 / 6] * 2)
+    assert [
+        row["probability"] for row in run(jobs.default_probability_model, model_version="1")
+    ] == pytest.approx([1 / 6] * 2)
     r.write_tables(lake.input_dir, exposures=[r.exposure("a", days_past_due=90)])
-    assert len({row["probability"] for row in run(jobs.default_probability_model, model_version="1")}) == 1
+    assert len(
+        {row["probability"] for row in run(jobs.default_probability_model, model_version="1")}
+    ) == 1
     retrained = by("account_id", run(jobs.default_probability_model, model_version="2"))
     assert retrained["a"]["probability"] > retrained["b"]["probability"]
 
     held_out = r.account("later", opened="2025-06-01", decision_id="b", status="written_off")
     r.write_tables(lake.input_dir, credit_accounts=[held_out])
-    assert by("account_id", run(jobs.default_probability_model, model_version="3"))["b"] == retrained["b"]
+    assert by(
+        "account_id", run(jobs.default_probability_model, model_version="3")
+    )["b"] == retrained["b"]
     assert by("model_version", stored(MODELS)).keys() == {"1", "2", "3"}
 
 
@@ -75,9 +92,13 @@ def test_the_forecast_beats_recent_weekdays_on_held_out_days(spark, sample_data)
 
     def naive(row):
         earlier = (row.day - timedelta(weeks=n) for n in range(1, 6))
-        return mean([counts[row.product_type, day] for day in earlier if day <= r.day("2025-06-15")][:4])
+        return mean(
+            [counts[row.product_type, day] for day in earlier if day <= r.day("2025-06-15")][:4]
+        )
 
-    assert mean(abs(row.forecast - row.actual) for row in found) < mean(abs(naive(row) - row.actual) for row in found)
+    assert mean(abs(row.forecast - row.actual) for row in found) < mean(
+        abs(naive(row) - row.actual) for row in found
+    )
     assert mean(row.unusual for row in found) <= 0.15
 
 
@@ -85,7 +106,9 @@ def test_the_forecast_beats_recent_weekdays_on_held_out_days(spark, sample_data)
 def test_forecast_intervals_hold_about_95_percent_despite_spikes(level):
     chance, days, inside = np.random.default_rng(3), np.arange(121), []
     for _ in range(100):
-        counts = chance.poisson(level * (1 + days / 250) * np.array([1.2, 1, 1, 1, 1, 1.1, 0.5])[days % 7])
+        counts = chance.poisson(
+            level * (1 + days / 250) * np.array([1.2, 1, 1, 1, 1, 1.1, 0.5])[days % 7]
+        )
         counts[[45, 76]] *= 3
         counts[100] //= 4
         forecast, deviation = project(counts[:107], 14)
@@ -135,7 +158,13 @@ def test_probabilistic_matching_finds_mistyped_people_and_leaves_strangers(lake)
 
     people = [person(number) for number in range(900)]
     customers = [
-        r.customer(str(n), full_name_norm=p["full_name"], dob=p["dob"], phone_e164=p["phone"], email_norm=p["email"])
+        r.customer(
+            str(n),
+            full_name_norm=p["full_name"],
+            dob=p["dob"],
+            phone_e164=p["phone"],
+            email_norm=p["email"],
+        )
         for n, p in enumerate(people[:800])
     ]
     for mistyped in people[600:800]:
@@ -147,4 +176,6 @@ def test_probabilistic_matching_finds_mistyped_people_and_leaves_strangers(lake)
     found = jobs.identity_probabilistic_match(lake.spark, lake.input_dir).collect()
     assert min(row.observation_id for row in found) == 600
     assert all(0 <= row.match_probability <= 1 for row in found)
-    assert {row.observation_id: row.customer_key for row in found if row.action == "link"} == {n: str(n) for n in range(600, 800)}
+    assert {row.observation_id: row.customer_key for row in found if row.action == "link"} == {
+        n: str(n) for n in range(600, 800)
+    }

@@ -27,7 +27,11 @@ def is_percentile(found, values, fraction):
 
 
 def test_detectors_are_read_from_a_file_and_unknown_methods_refused(tmp_path):
-    path, declared = tmp_path / "detectors.json", {"detector_id": "d", "method": "mad", "metric_sql": "x"}
+    path, declared = tmp_path / "detectors.json", {
+        "detector_id": "d",
+        "method": "mad",
+        "metric_sql": "x",
+    }
     path.write_text(json.dumps({"anomalies": [declared | {"threshold_k": 4}]}))
     assert load_detectors(path) == [Detector("d", "mad", "x", baseline_window=28, threshold=4)]
     path.write_text(json.dumps({"anomalies": [declared | {"method": "hunch"}]}))
@@ -45,7 +49,9 @@ def test_each_detector_uses_its_own_window_and_every_score_is_logged(lake, run,
         Detector("no_data", "mad", f"{spike} WHERE false"),
     ]
     scores = by("detector_id", run(jobs.anomaly_suite, detectors=detectors, run_id="nightly"))
-    assert {name: (row["score"], row["severity"], row["cold_start"]) for name, row in scores.items()} == {
+    assert {
+        name: (row["score"], row["severity"], row["cold_start"]) for name, row in scores.items()
+    } == {
         "warns": (4.0, "warn", False),
         "pages": (4.0, "page", False),
         "muted": (4.0, "info", False),
@@ -58,12 +64,17 @@ def test_each_detector_uses_its_own_window_and_every_score_is_logged(lake, run,
 def test_drift_and_silence_reach_the_anomaly_log(lake, run, stored):
     r.write_tables(
         lake.input_dir,
-        bronze_objects=[r.webhook({"id": "e1", "status": "odd"}), r.webhook({"id": "e2", "status": "clear"})],
+        bronze_objects=[
+            r.webhook({"id": "e1", "status": "odd"}),
+            r.webhook({"id": "e2", "status": "clear"}),
+        ],
         ingestion_runs=[r.ingestion_run("aml", "2025-06-01")],
     )
     for job in (jobs.enum_drift, jobs.schema_drift_keys, jobs.source_freshness):
         run(job)
-    assert sorted((row["method"], row["detector_id"], row["severity"]) for row in stored(ANOMALY_LOG)) == [
+    assert sorted(
+        (row["method"], row["detector_id"], row["severity"]) for row in stored(ANOMALY_LOG)
+    ) == [
         ("enum_drift", "aml_status", "warn"),
         ("freshness", "aml", "warn"),
         ("schema_drift", "aml.id", "warn"),
@@ -71,17 +82,27 @@ def test_drift_and_silence_reach_the_anomaly_log(lake, run, stored):
     ]
 
 
-def test_validation_logs_messages_and_totals_and_the_registry_does_not_grow_on_reruns(lake, run, stored):
+def test_validation_logs_messages_and_totals_and_the_registry_does_not_grow_on_reruns(
+    lake, run, stored
+):
     schema = json.dumps({"required": ["phone", "context", "decision_id"]})
     r.write_tables(
         lake.input_dir,
         bronze_objects=[r.fraud_request("d1"), r.fraud_request("d2", body="3")],
         reference_entries=[
-            r.entry("feed_schema", source="fraud_request", version="1.0", status="active", json_schema=schema)
+            r.entry(
+                "feed_schema",
+                source="fraud_request",
+                version="1.0",
+                status="active",
+                json_schema=schema,
+            )
         ],
     )
     run(jobs.payload_contract_violations)
-    assert by("property", stored(VIOLATION_LOG))["context"]["message"] == "lacks the required property context"
+    assert by(
+        "property", stored(VIOLATION_LOG)
+    )["context"]["message"] == "lacks the required property context"
     assert only(stored(VALIDATION_TOTALS), "checked", "failing") == [{"checked": 2, "failing": 1}]
     for job in (jobs.schema_versions_observed, jobs.schema_version_retirement) * 2:
         run(job)
@@ -93,7 +114,10 @@ def test_a_failed_reconciliation_holds_publication_and_alerts(lake, run, stored)
     r.write_tables(lake.input_dir, bronze_objects=[r.screening("e1", "Private Name")])
     assert {row["hold_publication"] for row in run(jobs.reconcile_cross_store)} == {True}
     log, (alert,) = stored(RECONCILIATION_LOG), stored(ALERTS)
-    assert {row["check_name"]: row["tolerance"] for row in log} == {"bronze_audit": 0, "bronze_silver": 0.01}
+    assert {row["check_name"]: row["tolerance"] for row in log} == {
+        "bronze_audit": 0,
+        "bronze_silver": 0.01,
+    }
     assert {row["run_id"] for row in log} == {alert["dq_run_id"]}
     assert "Private Name" not in str(log)
 
@@ -103,7 +127,9 @@ def test_checksums_agree_exactly_on_days_with_the_same_rows(spark, dirty_dir, ex
     for side, table in enumerate(("decisions", "warehouse_decisions")):
         for row in expected.rows(table):
             days[row["requested_at"].date()][side][tuple(map(row.get, COPIED_COLUMNS))] += 1
-    found = {row.day: row.passed for row in jobs.warehouse_checksum_parity(spark, dirty_dir).collect()}
+    found = {
+        row.day: row.passed for row in jobs.warehouse_checksum_parity(spark, dirty_dir).collect()
+    }
     assert found == {day: live == copy for day, (live, copy) in days.items()}
     assert set(found.values()) == {True, False}
 
@@ -113,12 +139,19 @@ def test_fraud_percentiles_are_within_their_rank_error(spark, dirty_dir, expecte
     for call in expected.rows("fraud_score_ingest"):
         groups[call["provider_request_ts"].date(), call["provider_name"] or "unknown"].append(call)
     found = jobs.fraud_daily_percentiles(spark, dirty_dir).collect()
-    assert {(row.day, row.provider_name): row.calls for row in found} == {k: len(v) for k, v in groups.items()}
+    assert {(row.day, row.provider_name): row.calls for row in found} == {
+        k: len(v) for k, v in groups.items()
+    }
     for row in found:
         calls = groups[row.day, row.provider_name]
-        waits = [(c["provider_response_ts"] - c["provider_request_ts"]) / timedelta(milliseconds=1) for c in calls]
+        waits = [
+            (c["provider_response_ts"] - c["provider_request_ts"]) / timedelta(milliseconds=1)
+            for c in calls
+        ]
         assert all(is_percentile(row[f"latency_p{p}"], waits, p / 100) for p in (50, 95, 99))
-        assert is_percentile(row.score_p99, [c["score"] for c in calls if c["score"] is not None], 0.99)
+        assert is_percentile(
+            row.score_p99, [c["score"] for c in calls if c["score"] is not None], 0.99
+        )
 
 
 def test_snapshot_sizes_are_exact_and_their_percentile_close(spark, dirty_dir, expected):
@@ -130,6 +163,10 @@ def test_snapshot_sizes_are_exact_and_their_percentile_close(spark, dirty_dir, e
     assert found.keys() == days.keys()
     for day, sizes in days.items():
         row, oversized = found[day], sum(size > 65_536 for size in sizes)
-        assert (row["snapshots"], row["max_bytes"], row["oversized"]) == (len(sizes), max(sizes), oversized)
+        assert (row["snapshots"], row["max_bytes"], row["oversized"]) == (
+            len(sizes),
+            max(sizes),
+            oversized,
+        )
         assert is_percentile(row["p99_bytes"], sizes, 0.99)
         assert row["warn"] == (row["p99_bytes"] > 65_536)

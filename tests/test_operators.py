@@ -43,7 +43,9 @@ def test_a_hot_key_is_split_even_against_a_freshly_grouped_lookup(spark, setting
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
-    rows = spark.range(0, 100_000, 1, 8).selectExpr("IF(id % 10 = 0, id, 0) AS k", "xxhash64(id) AS v")
+    rows = spark.range(0, 100_000, 1, 8).selectExpr(
+        "IF(id % 10 = 0, id, 0) AS k", "xxhash64(id) AS v"
+    )
     joined = lookup_join(rows, rows.groupBy("k").count(), ["k"]).groupBy("count").max("v")
     assert sorted(row["count"] for row in joined.collect()) == [1, 90_001]
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
@@ -64,8 +66,14 @@ def test_sampled_blocks_split_rows_that_share_an_instant(spark):
 
 
 def test_totals_before_each_row(frame, chance):
-    rows = [{"k": chance.choice(["hot"] * 5 + ["cold", None]), "n": n, "v": chance.randrange(99)} for n in range(600)]
-    found = by("n", with_totals_before(frame(rows), ["k"], ["n"], {"total": ("sum", "v"), "top": ("max", "v")}))
+    rows = [
+        {"k": chance.choice(["hot"] * 5 + ["cold", None]), "n": n, "v": chance.randrange(99)}
+        for n in range(600)
+    ]
+    found = by(
+        "n",
+        with_totals_before(frame(rows), ["k"], ["n"], {"total": ("sum", "v"), "top": ("max", "v")}),
+    )
     earlier = defaultdict(list)
     for row in rows:
         values = earlier[row["k"]]
@@ -77,18 +85,28 @@ def test_totals_before_each_row(frame, chance):
 @pytest.mark.parametrize("strict", [False, True])
 def test_asof_join_finds_the_nearest_mark(frame, chance, forward, strict):
     def events(name, time, count):
-        moments = (at("2025-01-01") + timedelta(seconds=20 * chance.randrange(80)) for _ in range(count))
-        return [{"k": chance.choice(["a", "b", None]), time: t, name: n} for n, t in enumerate(moments)]
+        moments = (
+            at("2025-01-01") + timedelta(seconds=20 * chance.randrange(80)) for _ in range(count)
+        )
+        return [
+            {"k": chance.choice(["a", "b", None]), time: t, name: n} for n, t in enumerate(moments)
+        ]
 
     rows, marks = events("n", "at", 300), events("mark", "marked_at", 60)
-    joined = asof_join(frame(rows), frame(marks), ["k"], "at", "marked_at", forward=forward, strict=strict)
+    joined = asof_join(
+        frame(rows), frame(marks), ["k"], "at", "marked_at", forward=forward, strict=strict
+    )
     found = by("n", joined)
     for row in rows:
         eligible = [
             (mark["marked_at"], mark["mark"])
             for mark in marks
             if row["k"] and mark["k"] == row["k"]
-            if (not strict if mark["marked_at"] == row["at"] else (mark["marked_at"] > row["at"]) == forward)
+            if (
+                not strict
+                if mark["marked_at"] == row["at"]
+                else (mark["marked_at"] > row["at"]) == forward
+            )
         ]
         nearest = (min if forward else max)(eligible, default=(None, None))
         assert (found[row["n"]]["marked_at"], found[row["n"]]["mark"]) == nearest
@@ -97,13 +115,24 @@ def test_asof_join_finds_the_nearest_mark(frame, chance, forward, strict):
 def test_components_of_paths_hubs_and_rings(frame, chance):
     nodes = chance.sample(range(-5000, 5000), 700)
     path, star, ring, pair = sorted(nodes[:300]), nodes[300:650], nodes[650:698], nodes[698:]
-    links = [*zip(path, path[1:]), *((star[9], n) for n in star), *zip(ring, ring[1:] + ring[:1]), pair]
+    links = [
+        *zip(path, path[1:]),
+        *((star[9], n) for n in star),
+        *zip(ring, ring[1:] + ring[:1]),
+        pair,
+    ]
     labels = connected_components(frame([{"a": a, "b": b} for a, b in links]), edges_per_task=60)
-    assert dict(labels.collect()) == {n: min(group) for group in (path, star, ring, pair) for n in group}
+    assert dict(labels.collect()) == {
+        n: min(group) for group in (path, star, ring, pair) for n in group
+    }
 
 
 def test_claims_are_served_in_order_through_chains_and_hot_keys(frame, chance):
-    chains = [[f"{name}{n}", f"{name}{n + 1}"] for name, size in (("long", 70), ("short", 20)) for n in range(size)]
+    chains = [
+        [f"{name}{n}", f"{name}{n + 1}"]
+        for name, size in (("long", 70), ("short", 20))
+        for n in range(size)
+    ]
     crowd = [["kiosk", f"own{n}"] for n in range(50)] + [[f"own{n}"] for n in range(50)]
     tangle = [[f"k{n}" for n in chance.sample(range(60), chance.randint(1, 3))] for _ in range(150)]
     claims = [{"id": n, "keys": keys} for n, keys in enumerate(chains + crowd + tangle)]
@@ -126,7 +155,12 @@ def test_chains_of_any_length_and_cycles(frame, chance):
     for node in parents:
         path, cycle = walk(node, parents)
         root = min(cycle, default=path[-1])
-        assert found[node] == {"node": node, "root": root, "hops": path.index(root), "cyclic": bool(cycle)}
+        assert found[node] == {
+            "node": node,
+            "root": root,
+            "hops": path.index(root),
+            "cyclic": bool(cycle),
+        }
 
 
 def admitted_one_by_one(amounts, places, budget):
@@ -137,7 +171,9 @@ def admitted_one_by_one(amounts, places, budget):
     return admitted
 
 
-@given(st.lists(st.tuples(st.integers(0, 12), st.booleans())), st.integers(-1, 6), st.integers(-1, 30))
+@given(
+    st.lists(st.tuples(st.integers(0, 12), st.booleans())), st.integers(-1, 6), st.integers(-1, 30)
+)
 def test_no_admitted_request_is_discarded_from_a_partial_view(requests, places, budget):
     admitted = admitted_one_by_one([amount for amount, _ in requests], places, budget)
     gate = admission._contender_gate(places, budget)
@@ -152,14 +188,21 @@ def test_admission_of_a_hot_pool_across_tasks_and_arrow_batches(frame, chance, s
             "spark.sql.adaptive.coalescePartitions.enabled": False,
         }
     )
-    pools = {"hot": [chance.randrange(500) for _ in range(3000)], "falling": list(range(400, 0, -1))}
+    pools = {
+        "hot": [chance.randrange(500) for _ in range(3000)],
+        "falling": list(range(400, 0, -1)),
+    }
     requests = [
         {"name": name, "turn": f"{name}{turn:05}", "amount": amount, "places": 25, "budget": 3000}
         for name, amounts in pools.items()
         for turn, amount in enumerate(amounts)
     ]
-    wanted = {f"{name}{turn:05}" for name in pools for turn in admitted_one_by_one(pools[name], 25, 3000)}
-    assert by("turn", admission.admitted_requests(frame(requests), ["name"], ["turn"])).keys() == wanted
+    wanted = {
+        f"{name}{turn:05}" for name in pools for turn in admitted_one_by_one(pools[name], 25, 3000)
+    }
+    assert by(
+        "turn", admission.admitted_requests(frame(requests), ["name"], ["turn"])
+    ).keys() == wanted
 
 
 def test_near_texts_in_small_and_crowded_blocks(frame, chance):
@@ -174,14 +217,17 @@ def test_near_texts_in_small_and_crowded_blocks(frame, chance):
     def texts():
         short = ["".join(chance.choices("ab\U0001f600", k=chance.randrange(7))) for _ in range(90)]
         blocks = {1: short, 2: short[:6], 3: [mistyped(long_name) for _ in range(40)]}
-        return [{"block": block, "text": text} for block, names in blocks.items() for text in set(names)]
+        return [
+            {"block": block, "text": text} for block, names in blocks.items() for text in set(names)
+        ]
 
     probes, targets = texts(), texts()
     wanted = [
         (probe["block"], probe["text"], target["text"], distance)
         for probe in probes
         for target in targets
-        if probe["block"] == target["block"] and (distance := edit_distance(probe["text"], target["text"])) <= 2
+        if probe["block"] == target["block"]
+        and (distance := edit_distance(probe["text"], target["text"])) <= 2
     ]
     found = within_two_edits(frame(probes), frame(targets), "block", "text", direct_partners=8)
     assert sorted(map(tuple, found.collect())) == sorted(wanted)
@@ -218,10 +264,16 @@ def test_scores_of_flat_spiky_and_missing_baselines(frame):
         ("mad", 25.0, [10.0, 11.0, 9.0, 10.0, 12.0], 10.117361, "page"),
         ("mad", 25.0, None, None, "info"),
     ]
-    samples = frame([{"method": m, "observed": o, "baseline": b, "threshold": 3.0} for m, o, b, *_ in cases])
-    assert [(row.score, row.severity) for row in with_scores(samples).collect()] == [c[3:] for c in cases]
+    samples = frame(
+        [{"method": m, "observed": o, "baseline": b, "threshold": 3.0} for m, o, b, *_ in cases]
+    )
+    assert [(row.score, row.severity) for row in with_scores(samples).collect()] == [
+        c[3:] for c in cases
+    ]
 
 
-@pytest.mark.parametrize("text", ["{", "[]", '{"required": 5}', '{"pattern": "("}', '{"items": {"oneOf": []}}'])
+@pytest.mark.parametrize(
+    "text", ["{", "[]", '{"required": 5}', '{"pattern": "("}', '{"items": {"oneOf": []}}']
+)
 def test_a_schema_that_cannot_be_enforced_is_refused(text):
     assert SchemaSet().add(text) is None

@@ -5,7 +5,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from lendlake import jobs
-from lendlake.plans.provisions.expected_loss import MOVEMENT_REPORTS, PARAMETER_ISSUES, PROVISIONS, UNPROVISIONED
+from lendlake.plans.provisions.expected_loss import (
+    MOVEMENT_REPORTS,
+    PARAMETER_ISSUES,
+    PROVISIONS,
+    UNPROVISIONED,
+)
 from lendlake.plans.provisions.staging import STAGE_EVENTS
 from tests.support import rows as r
 from tests.support.compare import assert_same_rows, by, only
@@ -40,9 +45,14 @@ def test_a_run_is_stored_once_with_what_explains_it(lake, run, stored, crash_bef
     (provision,) = stored(PROVISIONS)
     figures = [provision[name] for name in ("ead_used", "pd_used", "lgd_used", "ecl_amount")]
     assert figures == pytest.approx([1150, 0.028, 0.44, 14.72])
-    assert dict(provision["scenario_weights"]) == {"base": Decimal("0.6"), "downside": Decimal("0.4")}
+    assert dict(provision["scenario_weights"]) == {
+        "base": Decimal("0.6"),
+        "downside": Decimal("0.4"),
+    }
     assert provision["pd_entry_id"] < provision["lgd_entry_id"]
-    assert only(stored(UNPROVISIONED), "account_id", "missing") == [{"account_id": "b", "missing": "segment"}]
+    assert only(stored(UNPROVISIONED), "account_id", "missing") == [
+        {"account_id": "b", "missing": "segment"}
+    ]
 
 
 def test_stages_follow_arrears_and_only_changes_are_appended(lake, run, stored):
@@ -54,9 +64,13 @@ def test_stages_follow_arrears_and_only_changes_are_appended(lake, run, stored):
         r.account("fresh", stage_events=None),
     ]
     exposures = [r.exposure(name, days_past_due=days) for name, days in arrears.items()]
-    r.write_tables(lake.input_dir, credit_accounts=accounts, exposures=[*exposures, r.exposure("unknown")])
+    r.write_tables(
+        lake.input_dir, credit_accounts=accounts, exposures=[*exposures, r.exposure("unknown")]
+    )
     proposals = run(jobs.ecl_stage_proposals)
-    assert {row["account_id"]: (row["proposed_stage"], row["reason_code"]) for row in proposals} == {
+    assert {
+        row["account_id"]: (row["proposed_stage"], row["reason_code"]) for row in proposals
+    } == {
         "29": ("S1", None),
         "30": ("S2", "dpd30"),
         "89": ("S2", "dpd30"),
@@ -66,11 +80,17 @@ def test_stages_follow_arrears_and_only_changes_are_appended(lake, run, stored):
         "fresh": ("S1", "initial"),
     }
     assert_same_rows(run(jobs.ecl_stage_proposals), proposals)
-    assert by("account_id", stored(STAGE_EVENTS)).keys() == {row["account_id"] for row in proposals if row["changed"]}
-    assert {row["current_stage"] for row in run(jobs.ecl_current_stage) if row["account_id"] == "90"} == {"S3"}
+    assert by("account_id", stored(STAGE_EVENTS)).keys() == {
+        row["account_id"] for row in proposals if row["changed"]
+    }
+    assert {
+        row["current_stage"] for row in run(jobs.ecl_current_stage) if row["account_id"] == "90"
+    } == {"S3"}
 
 
-def test_a_close_stopped_between_events_and_provisions_doubles_neither(lake, run, stored, crash_before):
+def test_a_close_stopped_between_events_and_provisions_doubles_neither(
+    lake, run, stored, crash_before
+):
     r.write_tables(
         lake.input_dir,
         credit_accounts=[r.account("a", RETAIL, PERFORMING)],
@@ -80,9 +100,15 @@ def test_a_close_stopped_between_events_and_provisions_doubles_neither(lake, run
         run(jobs.ecl_month_end_close)
     assert len(stored(STAGE_EVENTS)) == 1
     (total,) = run(jobs.ecl_month_end_close)
-    assert (total["stage"], total["restaged"], total["ecl_total"]) == ("S2", 1, pytest.approx(147.2))
+    assert (total["stage"], total["restaged"], total["ecl_total"]) == (
+        "S2",
+        1,
+        pytest.approx(147.2),
+    )
     assert len(stored(STAGE_EVENTS)) == len(stored(PROVISIONS)) == 1
-    assert only(stored(PARAMETER_ISSUES), "kind", "value") == [{"kind": "pd", "value": Decimal("1.5")}]
+    assert only(stored(PARAMETER_ISSUES), "kind", "value") == [
+        {"kind": "pd", "value": Decimal("1.5")}
+    ]
 
 
 def test_the_movement_compares_single_runs_and_is_written_largest_first(lake, run):
@@ -97,14 +123,21 @@ def test_the_movement_compares_single_runs_and_is_written_largest_first(lake, ru
     movements = by("account_id", run(jobs.ecl_month_movement, previous_run_id="final"))
     assert movements["same"]["delta"] == 0
     files = sorted(Path(lake.output_dir, MOVEMENT_REPORTS.name).rglob("*.parquet"))
-    assert [name for file in files for name in pq.read_table(file)["account_id"].to_pylist()] == ["gone", "new", "same"]
+    assert [name for file in files for name in pq.read_table(file)["account_id"].to_pylist()] == [
+        "gone",
+        "new",
+        "same",
+    ]
     with pytest.raises(ValueError, match="no provision run"):
         run(jobs.ecl_month_movement, run_id="never")
 
 
 def test_early_warnings_and_the_actions_that_they_propose(lake, run):
     def bureau(score):
-        return {"inputs": f'{{"aecb": {{"bureau_score": {score}}}}}', "customer_key": "owner-slipping"}
+        return {
+            "inputs": f'{{"aecb": {{"bureau_score": {score}}}}}',
+            "customer_key": "owner-slipping",
+        }
 
     r.write_tables(
         lake.input_dir,
@@ -114,7 +147,10 @@ def test_early_warnings_and_the_actions_that_they_propose(lake, run):
             r.account("slipping", RETAIL, PERFORMING, decision_id="d1"),
         ],
         exposures=[
-            *(r.exposure("healthy", when, days) for when, days in (("2025-06-30", 60), ("2025-12-31", 0), ("2026-01-31", 60))),
+            *(
+                r.exposure("healthy", when, days)
+                for when, days in (("2025-06-30", 60), ("2025-12-31", 0), ("2026-01-31", 60))
+            ),
             r.exposure("in_arrears", days_past_due=30),
             r.exposure("drawing", "2025-11-30", principal=100, undrawn=900),
             r.exposure("drawing", principal=950, undrawn=50),

@@ -16,13 +16,24 @@ from lendlake.plans.quality.publication import (
     RESTAMPED_DECISIONS,
     create_publishable_views,
 )
-from lendlake.plans.quality.rules import MUST_PASS, WARN, Metric, Rule, Violations, evaluate, load_rules
+from lendlake.plans.quality.rules import (
+    MUST_PASS,
+    WARN,
+    Metric,
+    Rule,
+    Violations,
+    evaluate,
+    load_rules,
+)
 from lendlake.plans.quality.shipped import shipped_rules
 from tests.support import rows as r
-from tests.support.compare import assert_same_rows, by, only
+from tests.support.compare import assert_same_rows, by
 
 NO_NEGATIVES = Rule(
-    "no_negatives", MUST_PASS, "gold", sql_check="SELECT decision_id FROM decisions WHERE requested_amount < 0"
+    "no_negatives",
+    MUST_PASS,
+    "gold",
+    sql_check="SELECT decision_id FROM decisions WHERE requested_amount < 0",
 )
 
 RULE_FILES = {
@@ -49,12 +60,20 @@ def test_rules_are_read_from_a_file(tmp_path, name):
     if name.endswith(".yml"):
         pytest.importorskip("yaml")
     (tmp_path / name).write_text(RULE_FILES[name])
-    wanted = Rule("share", WARN, "silver", sql_metric="SELECT 0.03", threshold_op="lt", threshold_value=0.05)
+    wanted = Rule(
+        "share", WARN, "silver", sql_metric="SELECT 0.03", threshold_op="lt", threshold_value=0.05
+    )
     assert load_rules(tmp_path / name) == [wanted]
 
 
 def test_a_file_with_a_defective_rule_is_refused(tmp_path):
-    rule = {"rule_id": "both", "severity": WARN, "layer": "gold", "sql_check": "x", "sql_metric": "y"}
+    rule = {
+        "rule_id": "both",
+        "severity": WARN,
+        "layer": "gold",
+        "sql_check": "x",
+        "sql_metric": "y",
+    }
     (tmp_path / "rules.json").write_text(json.dumps({"rules": [rule]}))
     with pytest.raises(ValueError, match="both: needs exactly one"):
         load_rules(tmp_path / "rules.json")
@@ -69,7 +88,9 @@ def test_shipped_rules_are_valid_and_distinct():
 def test_thresholds_at_their_boundary(lake):
     two = Metric(lambda lake: lake.spark.range(2), "count(*)")
     passes = {"eq": True, "ne": False, "lt": False, "lte": True, "gt": False, "gte": True}
-    rules = [Rule(op, WARN, "gold", measure=two, threshold_op=op, threshold_value=2) for op in passes]
+    rules = [
+        Rule(op, WARN, "gold", measure=two, threshold_op=op, threshold_value=2) for op in passes
+    ]
     assert {op: outcome == "passed" for op, outcome in outcomes(lake, rules).items()} == passes
 
 
@@ -80,7 +101,10 @@ def test_rules_over_the_same_rows_share_a_scan_but_not_their_errors(lake):
         scans.append(lake)
         return lake.spark.range(5)
 
-    rules = [Rule(where, WARN, "gold", measure=Violations(rows, where, "id")) for where in ("id > 9", "id > 3")]
+    rules = [
+        Rule(where, WARN, "gold", measure=Violations(rows, where, "id"))
+        for where in ("id > 9", "id > 3")
+    ]
     assert outcomes(lake, rules) == {"id > 9": "passed", "id > 3": "failed"}
     assert len(scans) == 1
     broken = Rule("broken", WARN, "gold", measure=Violations(rows, "no_such_column", "id"))
@@ -106,7 +130,10 @@ def test_declared_sql_can_only_read(lake, tmp_path):
 
 
 def test_declared_sql_sees_conformed_tables_and_the_run_time(lake):
-    r.write_tables(lake.input_dir, bronze_objects=[r.screening("old"), r.screening("new", when="2025-06-30 17:00")])
+    r.write_tables(
+        lake.input_dir,
+        bronze_objects=[r.screening("old"), r.screening("new", when="2025-06-30 17:00")],
+    )
     recent = "SELECT count(*) FROM screenings WHERE screening_ts > :as_of - INTERVAL 2 HOURS"
     rules = [
         Rule("recent", WARN, "silver", sql_metric=recent, threshold_op="eq", threshold_value=1),
@@ -132,7 +159,9 @@ def test_only_a_green_run_with_stored_results_moves_the_marker(lake, run, stored
     with crash_before(RESULTS):
         run(jobs.dq_run_and_publish, **options)
 
-    r.write_tables(lake.input_dir, decisions=[r.decision(f"negative-{n}", amount=-1) for n in range(99)])
+    r.write_tables(
+        lake.input_dir, decisions=[r.decision(f"negative-{n}", amount=-1) for n in range(99)]
+    )
     assert {row["published"] for row in run(jobs.dq_run_and_publish, **options)} == {False}
     assert stored(MARKERS) == [marker]
     (failed,) = (row for row in stored(RESULTS) if row["violation_count"])
@@ -143,15 +172,26 @@ def test_only_a_green_run_with_stored_results_moves_the_marker(lake, run, stored
 
 
 def test_samples_of_shipped_rules_hold_no_national_ids(lake, run, stored):
-    r.write_tables(lake.input_dir, known_customers=[r.customer(key, emirates_id=r.national_id(1)) for key in "ab"])
+    r.write_tables(
+        lake.input_dir,
+        known_customers=[r.customer(key, emirates_id=r.national_id(1)) for key in "ab"],
+    )
     run(jobs.dq_uniqueness_rules)
     assert [row["samples"] for row in stored(RESULTS) if not row["passed"]] == [["a"]]
 
 
 def test_alerts_name_the_failed_rules_once_per_run(lake, run, stored):
-    failures = [r.rule_result(rule, False, violation_count=n) for rule, n in (("b", 2), ("a", None), ("b", 3))]
+    failures = [
+        r.rule_result(rule, False, violation_count=n)
+        for rule, n in (("b", 2), ("a", None), ("b", 3))
+    ]
     runs = [
-        r.quality_run("0123456789-red", "2025-06-01", *failures, r.rule_result("w", False, WARN, violation_count=9)),
+        r.quality_run(
+            "0123456789-red",
+            "2025-06-01",
+            *failures,
+            r.rule_result("w", False, WARN, violation_count=9),
+        ),
         r.quality_run("green", "2025-06-01", r.rule_result("w", False, WARN)),
         r.quality_run("crashed", "2025-06-01", status="failed") | {"results": None},
     ]
@@ -167,7 +207,10 @@ def test_alerts_name_the_failed_rules_once_per_run(lake, run, stored):
 
 def test_views_follow_their_markers(lake, run):
     def publish(run_id, when):
-        runs = [r.quality_run(f"{run_id}-{layer}", when, publish_layer=layer) for layer in ("gold", "mart")]
+        runs = [
+            r.quality_run(f"{run_id}-{layer}", when, publish_layer=layer)
+            for layer in ("gold", "mart")
+        ]
         r.write_tables(lake.input_dir, dq_runs=runs)
         run(jobs.publication_markers)
 
@@ -188,12 +231,22 @@ def test_views_follow_their_markers(lake, run):
 
 
 def test_restamping_changes_nothing_but_missing_stamps(lake, run, stored):
-    decisions = [r.decision("kept", dq_run_id="unknown"), r.decision("due"), r.decision("late", "2025-06-29")]
-    r.write_tables(lake.input_dir, decisions=decisions, dq_runs=[r.quality_run("green", "2025-06-26")])
+    decisions = [
+        r.decision("kept", dq_run_id="unknown"),
+        r.decision("due"),
+        r.decision("late", "2025-06-29"),
+    ]
+    r.write_tables(
+        lake.input_dir, decisions=decisions, dq_runs=[r.quality_run("green", "2025-06-26")]
+    )
     for _ in range(2):
         run(jobs.decisions_restamp)
     repaired, given = lake.stored(RESTAMPED_DECISIONS).read(), lake.table("decisions")
-    assert dict(repaired.select("decision_id", "dq_run_id").collect()) == {"kept": "unknown", "due": "green", "late": None}
+    assert dict(repaired.select("decision_id", "dq_run_id").collect()) == {
+        "kept": "unknown",
+        "due": "green",
+        "late": None,
+    }
     assert_same_rows(repaired.drop("dq_run_id", "action"), given.drop("dq_run_id"))
 
 
@@ -212,10 +265,17 @@ def test_rebuilding_one_day_of_a_mart_leaves_the_others_alone(lake, run, stored)
         r.write_tables(
             lake.input_dir,
             decisions=[r.decision(delivery + when, when) for when in days],
-            dq_runs=[r.quality_run(delivery + when, when, r.rule_result("x", False)) for when in days],
+            dq_runs=[
+                r.quality_run(delivery + when, when, r.rule_result("x", False)) for when in days
+            ],
         )
         run(jobs.risk_portfolio_daily, day=day, dq_run_id=delivery)
         run(jobs.dq_scorecard_daily, day=day)
-    portfolio = sorted((row["as_of_date"].day, row["decisions_total"], row["dq_run_id"]) for row in stored(PORTFOLIO_MART))
+    portfolio = sorted(
+        (row["as_of_date"].day, row["decisions_total"], row["dq_run_id"])
+        for row in stored(PORTFOLIO_MART)
+    )
     assert portfolio == [(1, 1, "first"), (2, 2, "late")]
-    assert sorted((row["as_of_date"].day, row["must_pass_failed"]) for row in stored(SCORECARD_MART)) == [(1, 1), (2, 2)]
+    assert sorted(
+        (row["as_of_date"].day, row["must_pass_failed"]) for row in stored(SCORECARD_MART)
+    ) == [(1, 1), (2, 2)]

@@ -89,18 +89,25 @@ def test_the_run_log_records_failures_without_their_message(lake):
         run.rows_stored = 3
     runs = by("job", lake.runs.read())
     assert (runs["bad"]["status"], runs["bad"]["notes"]) == ("FAILED", "KeyError")
-    assert {key: run.rows_stored for key, run in lake.runs.succeeded("true").items()} == {("good", "today"): 3}
+    assert {key: run.rows_stored for key, run in lake.runs.succeeded("true").items()} == {
+        ("good", "today"): 3
+    }
 
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert all(root.removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
+    assert all(
+        root.removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles()
+    )
 
 
 @pytest.mark.parametrize(("size_bytes", "broadcast"), [(1_000, True), (1 << 40, False)])
 def test_only_a_small_catalogue_is_broadcast(lake, settings, size_bytes, broadcast):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
-    caps = [r.cap("p", 1, 1, 1, start="2025-01-01", end="2025-02-01"), r.cap("p", 2, 1, 1, start="2025-01-31")]
+    caps = [
+        r.cap("p", 1, 1, 1, start="2025-01-01", end="2025-02-01"),
+        r.cap("p", 2, 1, 1, start="2025-01-31"),
+    ]
     r.write_tables(lake.input_dir, reference_entries=caps)
     catalogue = Catalogue(lake.table("reference_entries"), size_bytes)
     days = lake.spark.sql(

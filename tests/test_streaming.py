@@ -20,12 +20,19 @@ from tests.support.compare import assert_same_rows, by, only
 @pytest.fixture
 def interrupted(lake, run, expected, crash_before):
     """Feeds the dirty tables to a stream in three parts; raw objects come in no order at all."""
-    decisions = sorted(expected.rows("decisions"), key=lambda row: (row["requested_at"], row["decision_id"]))
+    decisions = sorted(
+        expected.rows("decisions"), key=lambda row: (row["requested_at"], row["decision_id"])
+    )
     streamed = {"bronze_objects": expected.rows("bronze_objects"), "decisions": decisions}
-    r.write_tables(lake.input_dir, **{t: expected.rows(t) for t in ("known_customers", "reference_entries")})
+    r.write_tables(
+        lake.input_dir, **{t: expected.rows(t) for t in ("known_customers", "reference_entries")}
+    )
 
     def deliver(third):
-        parts = {t: rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3] for t, rows in streamed.items()}
+        parts = {
+            t: rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3]
+            for t, rows in streamed.items()
+        }
         r.write_tables(lake.input_dir, **parts)
 
     def run_interrupted(job, table):
@@ -59,13 +66,20 @@ def test_each_message_passes_once_across_batches_and_restarts(interrupted, expec
     accepted = [row for row in expected.rows("aml_webhook_intake") if row["verdict"] == "accepted"]
     messages = {row["object_id"]: (row["event_id"], row["sha256_hex"]) for row in accepted}
     passed = interrupted(jobs.stream_aml_dedupe, DISTINCT_MESSAGES)
-    assert sorted((row["event_id"], row["sha256_hex"]) for row in passed) == sorted(set(messages.values()))
+    assert sorted((row["event_id"], row["sha256_hex"]) for row in passed) == sorted(
+        set(messages.values())
+    )
     assert all(messages[row["object_id"]] == (row["event_id"], row["sha256_hex"]) for row in passed)
 
 
 def test_usage_carries_over_and_a_redelivered_request_is_not_judged_again(lake, run, stored):
-    requests = [r.bureau_less(f"d{n}", f"2025-06-25 10:0{n}", amount) for n, amount in enumerate([3, 4, 5, 1])]
-    r.write_tables(lake.input_dir, reference_entries=[r.cap("tiny", 9, 8, 8)], decisions=requests[:2])
+    requests = [
+        r.bureau_less(f"d{n}", f"2025-06-25 10:0{n}", amount)
+        for n, amount in enumerate([3, 4, 5, 1])
+    ]
+    r.write_tables(
+        lake.input_dir, reference_entries=[r.cap("tiny", 9, 8, 8)], decisions=requests[:2]
+    )
     run(jobs.stream_cap_usage)
     r.write_tables(lake.input_dir, decisions=requests[1:])
     assert only(run(jobs.stream_cap_usage), "requests", "refused", "exposure_used_aed") == [
@@ -81,7 +95,9 @@ def test_intake_takes_its_secret_as_a_parameter_and_stores_it_nowhere(lake, run,
     verdicts = by("object_id", run(jobs.aml_webhook_intake, secret=secret))
     assert [verdicts[row["object_id"]]["http_status"] for row in deliveries] == [200, 401]
     assert only(stored(ACCEPTED_BODIES), "body") == [{"body": body}]
-    assert secret not in str([stored(t) for t in (ACCEPTED_BODIES, ACCEPTED_DELIVERIES, REFUSED_DELIVERIES)])
+    assert secret not in str(
+        [stored(t) for t in (ACCEPTED_BODIES, ACCEPTED_DELIVERIES, REFUSED_DELIVERIES)]
+    )
 
 
 def test_a_stream_without_any_file_gives_an_empty_table(spark, tmp_path):

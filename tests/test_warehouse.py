@@ -7,7 +7,13 @@ import pytest
 
 from lendlake import jobs
 from lendlake.plans.warehouse.erasure import ERASED_PROFILES, PSEUDONYMISED_COLUMNS
-from lendlake.plans.warehouse.export import STAGING, WAREHOUSE, ManifestMismatch, export_by_month, stage_export
+from lendlake.plans.warehouse.export import (
+    STAGING,
+    WAREHOUSE,
+    ManifestMismatch,
+    export_by_month,
+    stage_export,
+)
 from lendlake.plans.warehouse.retention import ARCHIVE, LIVE_DECISIONS, ArchiveMismatch
 from lendlake.sources.folders import materialize
 from tests.support import rows as r
@@ -16,7 +22,11 @@ from tests.support.compare import assert_same_rows, by, only
 
 
 def test_the_merge_is_atomic_and_repeatable(lake, run, stored, crash_before):
-    copies = [r.decision("moved", "2025-01-01"), r.decision("moved", "2025-02-01"), *[r.decision("kept")] * 2]
+    copies = [
+        r.decision("moved", "2025-01-01"),
+        r.decision("moved", "2025-02-01"),
+        *[r.decision("kept")] * 2,
+    ]
     r.write_tables(lake.input_dir, decisions=[r.decision("moved")], warehouse_decisions=copies)
     merged = run(jobs.warehouse_export_merge)
     assert sorted(row["origin"] for row in merged) == ["kept", "kept", "staged"]
@@ -28,7 +38,9 @@ def test_the_merge_is_atomic_and_repeatable(lake, run, stored, crash_before):
 
 
 def test_staging_ignores_stray_files_and_refuses_altered_ones(lake, tmp_path):
-    rows, path = lake.spark.range(5).selectExpr("id", "'2025-06' AS requested_month"), str(tmp_path / "export")
+    rows, path = lake.spark.range(5).selectExpr("id", "'2025-06' AS requested_month"), str(
+        tmp_path / "export"
+    )
     manifest = materialize(export_by_month(rows, path))
     (file,) = Path(path).rglob("*.parquet")
     shutil.copy(file, file.with_name("copy.parquet"))
@@ -42,7 +54,10 @@ def test_staging_ignores_stray_files_and_refuses_altered_ones(lake, tmp_path):
 
 @pytest.fixture
 def old_and_new(lake):
-    decisions = [r.decision("old", "2018-05-31 23:59:59", None), r.decision("young", "2018-06-01", 7)]
+    decisions = [
+        r.decision("old", "2018-05-31 23:59:59", None),
+        r.decision("young", "2018-06-01", 7),
+    ]
     r.write_tables(lake.input_dir, decisions=decisions)
 
 
@@ -52,7 +67,10 @@ def test_expired_months_end_up_in_the_archive_and_nowhere_else(lake, run, stored
         run(jobs.decision_retention_archive)
     assert len(stored(LIVE_DECISIONS)) == 2
     first = by("month", run(jobs.decision_retention_archive))
-    assert [tuple(first[month].values())[1:6] for month in sorted(first)] == [("archive", 1, 0, 1, 0), ("keep", 1, 7, 0, 1)]
+    assert [tuple(first[month].values())[1:6] for month in sorted(first)] == [
+        ("archive", 1, 0, 1, 0),
+        ("keep", 1, 7, 0, 1),
+    ]
     assert first["2018-06"]["archive_sha256"] is None
 
     r.write_tables(lake.input_dir, decisions=[r.decision("migrated", "2018-05-01")])
@@ -76,9 +94,12 @@ def test_nothing_is_dropped_if_the_archive_differs(lake, run, stored, crash_befo
 
 def test_erasure_pseudonymises_exactly_the_profiles_that_are_due(spark, dirty_dir, expected):
     # The salts are made up.
-    found, other = (by("internal_uuid", jobs.profile_erasure(spark, dirty_dir, salt=salt)) for salt in "ab")
+    found, other = (
+        by("internal_uuid", jobs.profile_erasure(spark, dirty_dir, salt=salt)) for salt in "ab"
+    )
     counts = expected.query(
-        "SELECT internal_uuid, count(*) AS n FROM known_customers JOIN decision_snapshots USING (customer_key) GROUP BY 1"
+        """SELECT internal_uuid, count(*) AS n
+           FROM known_customers JOIN decision_snapshots USING (customer_key) GROUP BY 1"""
     )
     snapshots, pseudonyms = {row["internal_uuid"]: row["n"] for row in counts}, {}
     assert len(found) == len(expected.rows("source_profiles"))
@@ -88,7 +109,11 @@ def test_erasure_pseudonymises_exactly_the_profiles_that_are_due(spark, dirty_di
         if not asked or asked > r.at("2025-06-30 18:00"):
             assert row == {column: profile.get(column) for column in row} | {"erased": False}
             continue
-        assert (row["erased"], row["dob"], row["snapshots_kept"]) == (True, None, snapshots.get(uuid, 0))
+        assert (row["erased"], row["dob"], row["snapshots_kept"]) == (
+            True,
+            None,
+            snapshots.get(uuid, 0),
+        )
         for column in PSEUDONYMISED_COLUMNS:
             if profile[column] is None:
                 assert row[column] is None
@@ -99,9 +124,14 @@ def test_erasure_pseudonymises_exactly_the_profiles_that_are_due(spark, dirty_di
     assert len(set(pseudonyms.values())) == len(pseudonyms) > 0
 
 
-def test_pseudonyms_are_not_hashed_again_when_the_erased_table_is_fed_back(lake, run, stored, tmp_path):
+def test_pseudonyms_are_not_hashed_again_when_the_erased_table_is_fed_back(
+    lake, run, stored, tmp_path
+):
     asked = {"created_at": r.at("2025-01-01"), "erasure_requested_at": r.at("2025-02-01")}
-    r.write_tables(lake.input_dir, source_profiles=[{"internal_uuid": "u", "full_name": "Private Name", **asked}])
+    r.write_tables(
+        lake.input_dir,
+        source_profiles=[{"internal_uuid": "u", "full_name": "Private Name", **asked}],
+    )
     erased = run(jobs.profile_erasure)
     assert "Private Name" not in str(stored(ERASED_PROFILES))
     fed_back = r.write_tables(tmp_path / "fed_back", source_profiles=stored(ERASED_PROFILES))
