@@ -96,6 +96,7 @@ from lendlake.plans.quality.shipped import (
     dq_completeness_rules,
     dq_consistency_rules,
     dq_referential_rules,
+    dq_shipped_rules_gate,
     dq_timeliness_rules,
     dq_uniqueness_rules,
     dq_validity_rules,
@@ -160,6 +161,7 @@ __all__ = [
     "dq_run_alerts",
     "dq_run_and_publish",
     "dq_scorecard_daily",
+    "dq_shipped_rules_gate",
     "dq_timeliness_rules",
     "dq_uniqueness_rules",
     "dq_validity_rules",

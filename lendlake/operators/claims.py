@@ -80,7 +80,10 @@ def _bounded_pieces(claims: DataFrame, size: int) -> DataFrame:
         )
     )
     large = grouped.groupBy("piece").count().where(f"count > {size}")
-    head = lookup_join(grouped, large, ["piece"], "left_semi").orderBy("id").limit(size)
+    head = lookup_join(grouped, large, ["piece"], "left_semi")
+    while (count := head.count()) > size:
+        last_id = head.agg(F.approx_percentile("id", min(size / count, 0.5))).first()[0]
+        head = head.where(f"id <= {last_id}")
     small = lookup_join(grouped, large, ["piece"], "left_anti")
     return small.unionByName(head.selectExpr("id", "keys", "NULL AS piece"))
 

@@ -1,20 +1,19 @@
 """Order-dependent work inside groups that may be too large for one task.
 
-A window partitioned by a key gives a hot key's whole history to one task. Here the history is cut
-into consecutive blocks: windows run inside each block, and a second window over one summary row
-per block carries the totals from block to block.
+A window partitioned by a key gives a hot key's whole history to one task. Here all rows, ordered by
+key and then by position, are cut into blocks of similar size, and windows run inside each block.
+Only the keys that a cut runs through need totals carried from block to block. Those are at most two
+per block, so they are broadcast and the rows are shuffled once, as for a plain window.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.documents import json_text
 from lendlake.functions.sql import exprs, literal, literals, struct_of, with_computed
-from lendlake.operators.joins import lookup_join
 
-BLOCK_SECONDS = 600
 BLOCKS_PER_SHUFFLE_PARTITION = 8
 MAX_BLOCKS = 1 << 15
 
@@ -25,71 +24,61 @@ _COMBINE = {
 }
 
 
-def time_block(instant: str) -> str:
-    """A block number for rows that are unique per key and instant, which bounds a block's size."""
-    return f"floor(unix_seconds({instant}) / {BLOCK_SECONDS})"
+def with_blocks(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_block``, which rises with ``order`` within a key, and ``_is_cut`` for split keys.
 
-
-def sampled_block(rows: DataFrame, order: Sequence[str]) -> str:
-    """A block number that rises with ``order`` and gives blocks of similar size.
-
-    Cut points are a fixed-size sample of the rows' own positions, so bursts and tied times are
-    split like anything else. Only the ``order`` columns are read to find them.
+    Cut points are a fixed-size sample of the rows themselves, so a key gets blocks in proportion to
+    its rows, even if they all fall on one instant. Only the key and order columns are read for it.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = min(partitions * BLOCKS_PER_SHUFFLE_PARTITION, MAX_BLOCKS)
-    position = struct_of(order)
-    positions = rows.selectExpr(f"{position} AS position", f"xxhash64({position}) AS draw")
-    sample = positions.groupBy(F.expr(f"pmod(draw, {blocks})")).agg(
-        F.expr(f"{json_text('min_by(position, draw)')} AS cut")
+    key_hash = f"xxhash64({', '.join(['0', *key])}) AS key_hash"
+    placed = rows.selectExpr("*", f"{struct_of([key_hash, *order])} AS _place")
+    sample = placed.groupBy(F.expr(f"pmod(xxhash64(_place), {blocks})")).agg(
+        F.expr(f"{json_text('min_by(_place, xxhash64(_place))')} AS cut")
     )
-    sample_text = f"[{','.join(row.cut for row in sample.collect())}]"
-    cut_type = positions.schema["position"].dataType.simpleString()
-    cuts = f"sort_array(from_json({literal(sample_text)}, {literal(f'array<{cut_type}>')}))"
+    sample_text = literal(f"[{','.join(row.cut for row in sample.collect())}]")
+    sample_type = literal(f"array<{placed.schema['_place'].dataType.simpleString()}>")
+    cuts = f"sort_array(from_json({sample_text}, {sample_type}))"
+
     halving_steps = literals(1 << bit for bit in reversed(range(blocks.bit_length())))
-    return f"""aggregate(array({halving_steps}), 0, (passed, step) ->
-                   IF(get({cuts}, passed + step - 1) <= {position}, passed + step, passed))"""
+    cuts_passed = f"""aggregate(array({halving_steps}), 0, (passed, step) ->
+                          IF(get({cuts}, passed + step - 1) <= _place, passed + step, passed))"""
+    borders = f"get({cuts}.key_hash, _block - 1), get({cuts}.key_hash, _block)"
+    return with_computed(placed, _block=cuts_passed).selectExpr(
+        "* EXCEPT (_place)", f"(_place.key_hash IN ({borders})) IS TRUE AS _is_cut"
+    )
 
 
 def with_totals_before(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    totals: Mapping[str, tuple[str, str]],
-    block: str | None = None,
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: tuple[str, str]
 ) -> DataFrame:
-    """Add aggregates over the rows of the same key that come strictly before each row.
+    """Add aggregates over the rows of the same key that come before each row in ``order``.
 
-    ``totals`` maps a new column to a function (``sum``, ``min`` or ``max``) and an expression. An
-    empty sum is 0, an empty minimum or maximum null. ``order`` must be unique within a key.
-    ``block`` may name a cheaper non-decreasing block number than :func:`sampled_block`.
+    Each total is a function (``sum``, ``min`` or ``max``) and an expression. An empty sum is 0, an
+    empty minimum or maximum null. ``rows`` is read three times, so costly ones are best stored.
     """
-    group = struct_of(key or ["0"])
-    blocked = with_computed(rows, _group=group, _block=block or sampled_block(rows, order))
+    blocked = with_blocks(rows, key, order).selectExpr("*", f"{struct_of(['0', *key])} AS _key")
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    inside = f"(PARTITION BY _group, _block ORDER BY {', '.join(order)} {earlier})"
-    across = f"(PARTITION BY _group ORDER BY _block {earlier})"
-    named = [(name, function, value) for name, (function, value) in totals.items()]
+    inside = f"(PARTITION BY _key, _block ORDER BY {', '.join(order)} {earlier})"
+    across = f"(PARTITION BY _key ORDER BY _block {earlier})"
+    per_block, in_block, up_to_block, combined = [], [], [], []
+    for name, (function, value) in totals.items():
+        per_block.append(f"{function}({value}) AS {name}")
+        in_block.append(f"{function}({value}) OVER {inside} AS _in_{name}")
+        up_to_block.append(f"{function}({name}) OVER {across} AS _to_{name}")
+        combined.append(f"{_COMBINE[function].format(f'_to_{name}', f'_in_{name}')} AS {name}")
 
-    local = blocked.selectExpr(
-        "*",
-        *(f"{function}({value}) OVER {inside} AS _in_{name}" for name, function, value in named),
-    )
     carried = (
-        blocked.groupBy("_group", "_block")
-        .agg(*exprs(*(f"{function}({value}) AS {name}" for name, function, value in named)))
-        .selectExpr(
-            "_group",
-            "_block",
-            *(f"{function}({name}) OVER {across} AS _to_{name}" for name, function, _ in named),
-        )
+        blocked.where("_is_cut")
+        .groupBy("_key", "_block")
+        .agg(*exprs(*per_block))
+        .selectExpr("_key", "_block", *up_to_block)
     )
-    return local.join(carried, ["_group", "_block"]).selectExpr(
-        *rows.columns,
-        *(
-            f"{_COMBINE[function].format(f'_to_{name}', f'_in_{name}')} AS {name}"
-            for name, function, _ in named
-        ),
+    return (
+        blocked.selectExpr("*", *in_block)
+        .join(F.broadcast(carried), ["_key", "_block"], "left")
+        .selectExpr(*rows.columns, *combined)
     )
 
 
@@ -97,35 +86,38 @@ def asof_join(
     rows: DataFrame,
     marks: DataFrame,
     on: Sequence[str],
+    *,
+    row_id: str,
     row_time: str,
     mark_time: str,
-    *,
     forward: bool = False,
     strict: bool = False,
-    block: str | None = None,
 ) -> DataFrame:
     """Add to each row the columns of the nearest mark with the same key, or nulls.
 
     The nearest mark is the last at or before the row's time or, if ``forward``, the first at or
     after it. ``strict`` excludes the row's own instant. Marks of one instant rank by their
-    remaining columns in order. Null keys and times match nothing; ``on`` may be empty. Both sides
-    are sampled for blocks unless ``block`` gives them from ``row_time``.
+    remaining columns in order. Null keys and times match nothing; ``on`` may be empty. Rows and
+    marks are merged into one timeline, so no pairs are formed.
     """
-    values = [mark_time, *(column for column in marks.columns if column not in (*on, mark_time))]
-    nearest, sign = ("min", "-") if forward else ("max", "")
-    present = " AND ".join(f"{column} IS NOT NULL" for column in (*on, row_time))
-    events = (
-        marks.selectExpr(*on, f"{mark_time} AS {row_time}", f"{struct_of(values)} AS _mark")
-        .unionByName(rows.selectExpr(*on, row_time, "NULL AS _mark"))
-        .where(present)
-    )
-    scanned = with_totals_before(
-        events.groupBy(*on, row_time).agg(F.expr(f"{nearest}(_mark) AS _mark")),
+    mark = struct_of([mark_time, *(name for name in marks.columns if name not in (*on, mark_time))])
+
+    def on_timeline(side: DataFrame, time: str, goes_last: bool, spread_by: str, value: str):
+        return side.selectExpr(
+            *on,
+            f"{'-' if forward else ''}unix_micros({time}) AS _time",
+            f"{literal(goes_last)} AS _goes_last",
+            f"xxhash64({spread_by}) AS _spread",
+            value,
+        )
+
+    asked = on_timeline(rows, row_time, not strict, row_id, f"{struct_of(rows.columns)} AS _row")
+    usable = marks.dropna(subset=[*on, mark_time])
+    offered = on_timeline(usable, mark_time, strict, mark, f"{mark} AS _mark")
+    timeline = with_totals_before(
+        asked.unionByName(offered, allowMissingColumns=True),
         on,
-        [f"{sign}unix_micros({row_time})"],
-        {"_passed": (nearest, "_mark")},
-        block=f"{sign}{block or sampled_block(events, [row_time])}",
+        ["_time", "_goes_last", "_spread"],
+        _nearest=("min" if forward else "max", "_mark"),
     )
-    found = "_passed" if strict else "coalesce(_mark, _passed)"
-    matches = scanned.selectExpr(*on, row_time, f"{found} AS _match")
-    return lookup_join(rows, matches, [*on, row_time]).selectExpr(*rows.columns, "_match.*")
+    return timeline.where("_row IS NOT NULL").selectExpr("_row.*", "_nearest.*")

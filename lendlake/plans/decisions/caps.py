@@ -6,8 +6,7 @@ from lendlake.functions.sql import exprs, literal
 from lendlake.functions.times import day_of
 from lendlake.operators.admission import admitted_requests
 from lendlake.operators.joins import lookup_join
-from lendlake.operators.ordered import sampled_block, with_totals_before
-from lendlake.session import concurrently
+from lendlake.operators.ordered import with_totals_before
 from lendlake.sources.catalogue import Catalogue
 from lendlake.sources.folders import materialize
 from lendlake.sources.lake import Lake
@@ -57,16 +56,12 @@ def admit(requests: DataFrame, catalogue: Catalogue, usage: DataFrame | None = N
         "bigint((daily_exposure_cap_aed - opening_exposure) * 100) AS budget",
     )
     winners = admitted_requests(eligible, POOL, QUEUE_ORDER)
-    admitted, block = concurrently(
-        requests.sparkSession,
-        lambda: materialize(winners.selectExpr("decision_id", "true AS allowed")),
-        lambda: sampled_block(requests, QUEUE_ORDER),
-    )
+    admitted = materialize(winners.selectExpr("decision_id", "true AS allowed"))
     judged = capped.join(admitted, "decision_id", "left").selectExpr(
         *capped.columns, "allowed IS TRUE AS allowed", "IF(allowed, charged, 0) AS granted"
     )
     totals = {"admitted_before": ("sum", "int(allowed)"), "granted_before": ("sum", "granted")}
-    return with_totals_before(judged, POOL, QUEUE_ORDER, totals, block).selectExpr(
+    return with_totals_before(judged, POOL, QUEUE_ORDER, **totals).selectExpr(
         "decision_id",
         *POOL,
         "allowed",

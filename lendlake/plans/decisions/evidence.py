@@ -45,10 +45,7 @@ VALID_FRAUD_SCORE = "IF(fraud_score BETWEEN 0 AND 1000, fraud_score, NULL)"
 
 def all_snapshots(lake: Lake) -> DataFrame:
     """The snapshots of the input table together with those that jobs have written since."""
-    given, written = lake.table("decision_snapshots"), lake.stored(SNAPSHOTS)
-    if not written.exists():
-        return given
-    return written.absent(given).unionByName(written.read().selectExpr(*given.columns))
+    return lake.extended("decision_snapshots", SNAPSHOTS)
 
 
 def with_payload(snapshots: DataFrame) -> DataFrame:

@@ -1,20 +1,32 @@
 """The conformed inputs behind each decision: those at request time, and the newest."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.identifiers import with_name_key
 from lendlake.functions.times import day_of
 from lendlake.operators.joins import lookup_join
-from lendlake.operators.ordered import asof_join, time_block
+from lendlake.operators.ordered import asof_join
 from lendlake.plans.ingest.bureau import BUREAU
 from lendlake.plans.ingest.fraud import FRAUD
 from lendlake.plans.ingest.profiles import PROFILES
 from lendlake.plans.ingest.screenings import SCREENINGS
+from lendlake.session import concurrently
 from lendlake.sources.catalogue import Catalogue
+from lendlake.sources.folders import materialize
 from lendlake.sources.lake import Lake
 
 PERSON = ("full_name_norm", "dob")
+REQUEST_COLUMNS = (
+    "decision_id",
+    "customer_key",
+    "product_type",
+    "product_id",
+    "requested_amount",
+    "requested_at",
+)
 DEFAULT_BUREAU_FRESH_DAYS = 30
 MICROS_PER_DAY = 86_400_000_000
 
@@ -86,7 +98,8 @@ def decision_inputs_latest(
 
 
 def with_availability(decisions: DataFrame, lake: Lake) -> DataFrame:
-    """Add flags for the inputs that existed when each decision was requested."""
+    """Each decision's request, with flags for the inputs that existed when it was made."""
+    requests = decisions.selectExpr(*REQUEST_COLUMNS)
     first_screened = (
         with_name_key(SCREENINGS.conformed(lake))
         .groupBy(*PERSON)
@@ -98,16 +111,15 @@ def with_availability(decisions: DataFrame, lake: Lake) -> DataFrame:
     known = lookup_join(lookup_join(customers, first_screened, PERSON), profiled, ["internal_uuid"])
 
     identified = lookup_join(
-        decisions, customers.select("customer_key", "emirates_id"), ["customer_key"]
+        requests, customers.select("customer_key", "emirates_id"), ["customer_key"]
     )
-    reports = BUREAU.conformed(lake).select("emirates_id", "report_ts")
+    reports = BUREAU.conformed(lake).select("emirates_id", "report_ts", "bureau_batch_id")
     reported = asof_join(
-        identified,
-        reports,
-        ["emirates_id"],
-        "requested_at",
-        "report_ts",
-        block=time_block("requested_at"),
+        *concurrently(lake.spark, partial(materialize, identified), partial(materialize, reports)),
+        on=["emirates_id"],
+        row_id="decision_id",
+        row_time="requested_at",
+        mark_time="report_ts",
     )
     facts = lookup_join(
         reported, known.select("customer_key", "first_screened_at", "profiled"), ["customer_key"]
@@ -116,7 +128,7 @@ def with_availability(decisions: DataFrame, lake: Lake) -> DataFrame:
     fresh_days = f"coalesce(product.bureau_fresh_days, {DEFAULT_BUREAU_FRESH_DAYS})"
     report_age = "unix_micros(requested_at) - unix_micros(report_ts)"
     return with_product(facts, lake.catalogue).selectExpr(
-        *decisions.columns,
+        *REQUEST_COLUMNS,
         "report_ts IS NOT NULL AS bureau_present",
         f"({report_age} <= {fresh_days} * {MICROS_PER_DAY}BD) IS TRUE AS bureau_fresh",
         "scored IS TRUE AS fraud_present",

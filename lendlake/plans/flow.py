@@ -37,8 +37,6 @@ DECIDE = {
 GATE = {9: dq_run_and_publish}
 MARTS = {10: risk_portfolio_daily, 11: dq_scorecard_daily, 12: customer_risk_features_latest}
 
-_TAKES_AS_OF = ("decision_snapshot_write", "dq_run_and_publish")
-
 
 def feeds_to_marts_run(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, as_of: datetime = AS_OF
@@ -50,13 +48,19 @@ def feeds_to_marts_run(
     """
     lake, scope = Lake(spark, input_dir, output_dir), as_of.astimezone(UTC).isoformat()
     finished = lake.runs.succeeded(f"trigger_type = 'flow' AND scope = {literal(scope)}")
+    # The marts leave out this flow's own gate runs, which a restart could record twice.
+    parameters = {
+        decision_snapshot_write: {"as_of": as_of},
+        dq_run_and_publish: {"as_of": as_of},
+        risk_portfolio_daily: {"input_runs_only": True},
+        dq_scorecard_daily: {"input_runs_only": True},
+    }
 
     def run_job(position: int, job: Callable[..., DataFrame]) -> dict:
         name = job.__name__
         if (run := finished.get((name, scope))) is None:
             with lake.runs.record(name, scope=scope, trigger_type="flow") as run:
-                parameters = {"as_of": as_of} if name in _TAKES_AS_OF else {}
-                rows = job(spark, lake.input_dir, lake.output_dir, **parameters)
+                rows = job(spark, lake.input_dir, lake.output_dir, **parameters.get(job, {}))
                 run.rows_stored = rows.count()
                 if position in GATE and not rows.where("layer = 'mart' AND published").isEmpty():
                     run.notes = GATE_OPEN

@@ -83,7 +83,7 @@ def identity_fuzzy_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
         materialize(lookup_join(named, near, ["dob", "near_text"], "inner")),
         person,
         ["distance", *SENIORITY],
-        {"better": ("sum", "1")},
+        better=("sum", "1"),
     )
     return lookup_join(unmatched, ranked, person, "inner").selectExpr(
         "observation_id", "customer_key", "distance", "better + 1 AS candidate_rank"

@@ -22,10 +22,8 @@ def with_versions(manifest: DataFrame) -> DataFrame:
         manifest,
         ["object_key"],
         ARRIVAL_ORDER,
-        {
-            "earlier": ("sum", "1"),
-            "previous": ("max", "struct(received_at, object_id, sha256_hex)"),
-        },
+        earlier=("sum", "1"),
+        previous=("max", "struct(received_at, object_id, sha256_hex)"),
     )
     return history.selectExpr(
         "* EXCEPT (earlier, previous)",

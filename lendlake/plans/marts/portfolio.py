@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.sql import exprs, literal
 from lendlake.functions.times import day_of, on_days
-from lendlake.plans.quality.alerts import BLOCKING_RESULTS
 from lendlake.plans.quality.markers import current_stamp
+from lendlake.plans.quality.runs import BLOCKING_RESULTS, all_runs
 from lendlake.sources.lake import Lake
 from lendlake.sources.store import TableSpec
 
@@ -43,14 +43,17 @@ def risk_portfolio_daily(
     *,
     day: date | None = None,
     dq_run_id: str | None = None,
+    input_runs_only: bool = False,
 ) -> DataFrame:
     """Build the daily mart of decisions, approvals and degraded decisions per product type.
 
     Giving a ``day`` rebuilds only that one, late decisions included. Rows are stamped with
-    ``dq_run_id``, by default the run that the mart layer's marker names.
+    ``dq_run_id``, by default the run that the mart layer's marker names. Failures are counted in
+    the input's quality runs and, unless ``input_runs_only``, those recorded in the output folder.
     """
     lake = Lake(spark, input_dir, output_dir)
-    decisions, runs = lake.table("decisions"), lake.table("dq_runs")
+    decisions = lake.table("decisions")
+    runs = lake.table("dq_runs") if input_runs_only else all_runs(lake)
     if day:
         decisions = decisions.where(on_days("requested_at", day, day))
         runs = runs.where(on_days("executed_at", day, day))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.sql import exprs
 from lendlake.functions.times import day_of, on_days
+from lendlake.plans.quality.runs import all_runs
 from lendlake.sources.lake import Lake
 from lendlake.sources.store import TableSpec
 
@@ -35,14 +36,20 @@ def scorecard_by_day(quality_runs: DataFrame) -> DataFrame:
 
 
 def dq_scorecard_daily(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, day: date | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    day: date | None = None,
+    input_runs_only: bool = False,
 ) -> DataFrame:
     """Build the daily scorecard of failed rules, failed reconciliations and anomalies per layer.
 
-    Giving a ``day`` rebuilds only that one.
+    Giving a ``day`` rebuilds only that one. It counts the input's quality runs and, unless
+    ``input_runs_only``, those recorded in the output folder.
     """
     lake = Lake(spark, input_dir, output_dir)
-    runs = lake.table("dq_runs")
+    runs = lake.table("dq_runs") if input_runs_only else all_runs(lake)
     if day:
         runs = runs.where(on_days("executed_at", day, day))
     return lake.stored(SCORECARD_MART).upsert(scorecard_by_day(runs))

@@ -156,7 +156,7 @@ def input_distribution_shift(
         .agg(*exprs("sum(own) AS own", "sum(base) AS base"))
     )
     totals = {"own_below": ("sum", "own"), "base_below": ("sum", "base")}
-    cumulated = with_totals_before(shares, ["feature", "month"], ["value"], totals).selectExpr(
+    cumulated = with_totals_before(shares, ["feature", "month"], ["value"], **totals).selectExpr(
         "*",
         f"{size_of}[concat(feature, month)] AS n",
         f"{size_of}[concat(feature, {baseline})] AS base_n",

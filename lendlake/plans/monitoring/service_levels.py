@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake.defaults import AS_OF, LOCAL_UTC_OFFSET_HOURS, TODAY
 from lendlake.functions.sql import exprs, literal, literals, map_of
 from lendlake.functions.times import day_of, elapsed
-from lendlake.operators.ordered import time_block, with_totals_before
+from lendlake.operators.ordered import with_totals_before
 from lendlake.sources.findings import ANOMALY_LOG, log_findings
 from lendlake.sources.lake import Lake
 
@@ -27,40 +27,26 @@ def source_freshness(
     as_of: datetime = AS_OF,
     warn_after_minutes: float = 1440.0,
 ) -> DataFrame:
-    """Report per source how long ago ingestion last succeeded, and its longest silence.
-
-    A source has too many runs to sort in one task, so gaps are measured inside short blocks of
-    time and then between the blocks.
-    """
+    """Report per source how long ago ingestion last succeeded, and its longest silence."""
     lake, now = Lake(spark, input_dir, output_dir), literal(as_of)
     success_at = f"IF(status = 'SUCCEEDED' AND ended_at <= {now}, ended_at, NULL) AS success_at"
-    instants = (
+    runs = with_totals_before(
         lake.table("ingestion_runs")
         .where(f"started_at <= {now} AND {LIVE_RUN}")
-        .groupBy(*exprs("source", success_at))
-        .agg(
-            *exprs(
-                "count(*) AS runs",
-                "count_if(status = 'FAILED') AS failed_runs",
-                "count_if(status = 'STARTED') AS open_runs",
-            )
-        )
-        .selectExpr(
-            "*",
-            f"{time_block('success_at')} AS block",
-            "success_at AS first_at",
-            "success_at AS last_at",
-            "IF(success_at IS NOT NULL AND runs > 1, 0D, NULL) AS gap",
-        )
+        .selectExpr("source", "run_id", "status", success_at),
+        ["source"],
+        ["success_at", "run_id"],
+        previous_success_at=("max", "success_at"),
     )
-    sources = _join_spans(_join_spans(instants, "source", "block"), "source")
-    report = sources.selectExpr(
-        "source",
-        "last_at AS last_success_at",
-        f"{elapsed('last_at', now, timedelta(minutes=1))} AS age_minutes",
-        "gap AS longest_gap_minutes",
-        "failed_runs",
-        "open_runs",
+    minute = timedelta(minutes=1)
+    report = runs.groupBy("source").agg(
+        *exprs(
+            "max(success_at) AS last_success_at",
+            f"{elapsed('max(success_at)', now, minute)} AS age_minutes",
+            f"max({elapsed('previous_success_at', 'success_at', minute)}) AS longest_gap_minutes",
+            "count_if(status = 'FAILED') AS failed_runs",
+            "count_if(status = 'STARTED') AS open_runs",
+        )
     )
     return log_findings(
         lake.stored(ANOMALY_LOG),
@@ -72,23 +58,6 @@ def source_freshness(
     )
 
 
-def _join_spans(spans: DataFrame, *by: str) -> DataFrame:
-    """Join consecutive spans of time into one, keeping the longest gap within or between them."""
-    previous = f"lag(last_at) OVER (PARTITION BY {', '.join(by)} ORDER BY first_at)"
-    measured = spans.selectExpr(
-        "*", f"{elapsed(previous, 'first_at', timedelta(minutes=1))} AS pause"
-    )
-    return measured.groupBy(*by).agg(
-        *exprs(
-            "min(first_at) AS first_at",
-            "max(last_at) AS last_at",
-            "max(greatest(gap, pause)) AS gap",
-            "sum(failed_runs) AS failed_runs",
-            "sum(open_runs) AS open_runs",
-        )
-    )
-
-
 def feed_arrival_sla(
     spark: SparkSession, input_dir: str, *, since: date = date(2025, 1, 1), today: date = TODAY
 ) -> DataFrame:
@@ -139,10 +108,10 @@ def ingestion_reliability_daily(
         .where(f"status != 'STARTED' AND {LIVE_RUN}")
         .selectExpr("source", "started_at", "run_id", "status")
     )
-    previous = {"previous": ("max", "struct(started_at, run_id, status)")}
+    latest_run = ("max", "struct(started_at, run_id, status)")
     succeeded = "count_if(status = 'SUCCEEDED')"
     return (
-        with_totals_before(ended, ["source"], ["started_at", "run_id"], previous)
+        with_totals_before(ended, ["source"], ["started_at", "run_id"], previous=latest_run)
         .groupBy(*exprs("source", f"{day_of('started_at')} AS day"))
         .agg(
             *exprs(

@@ -18,9 +18,11 @@ from lendlake.operators.baselines import (
     with_scores,
 )
 from lendlake.plans.quality.declared_sql import declared_query
+from lendlake.plans.quality.runs import RUNS
 from lendlake.sources.config_files import read_config
 from lendlake.sources.findings import ANOMALY_LOG, log_findings
 from lendlake.sources.lake import Lake
+from lendlake.sources.runs import new_run_id
 
 SHIPPED_DETECTORS = Path(__file__).with_name("detectors.toml")
 SEVERITIES = ("info", "warn", "page")
@@ -33,11 +35,13 @@ class Detector:
     detector_id: str
     method: str
     metric_sql: str
+    layer: str = "gold"
     baseline_window: int = BASELINE_SAMPLES
     threshold: float = WARN_SCORE
     severity_below_threshold: str = "info"
     severity_at_threshold: str = "warn"
     severity_at_two_times_threshold: str = "page"
+    metric_name: str | None = None
 
     def __post_init__(self) -> None:
         if self.method not in METHODS:
@@ -85,19 +89,20 @@ def anomaly_suite(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    detectors: str | Sequence[Detector] | None = None,
+    detectors: str | Path | Sequence[Detector] | None = None,
     as_of: datetime = AS_OF,
     run_id: str | None = None,
 ) -> DataFrame:
     """Score the newest day of each monitored metric against its baseline, and log every score.
 
-    A detector that has too few samples reports a cold start instead of a score.
+    A detector that has too few samples reports a cold start instead of a score. The run joins the
+    quality history, where the scorecard finds it, but it publishes nothing.
     """
-    if detectors is None or isinstance(detectors, str):
+    if detectors is None or isinstance(detectors, str | Path):
         detectors = load_detectors(detectors or SHIPPED_DETECTORS)
     if not detectors:
         raise ValueError("no detectors are configured")
-    lake = Lake(spark, input_dir, output_dir)
+    lake, run_id = Lake(spark, input_dir, output_dir), run_id or new_run_id()
     samples = reduce(DataFrame.union, (_samples(lake, detector, as_of) for detector in detectors))
     longest = max(detector.baseline_window for detector in detectors)
     newest = samples.selectExpr(
@@ -120,4 +125,16 @@ def anomaly_suite(
         "date(at) AS window_end",
     )
     common = ("detector_id", "method", "severity", "observed_value", "baseline_value", "score")
-    return log_findings(lake.stored(ANOMALY_LOG), scores, run_id, **{name: name for name in common})
+    logged = log_findings(lake.stored(ANOMALY_LOG), scores, run_id, **{n: n for n in common})
+
+    layers = map_of({detector.detector_id: detector.layer for detector in detectors})
+    lake.stored(RUNS).insert_absent(
+        logged.selectExpr(
+            f"{literal(run_id)} AS dq_run_id",
+            f"{literal(as_of)} AS executed_at",
+            "'succeeded' AS status",
+            f"""collect_list(struct(detector_id, {layers}[detector_id] AS layer, severity))
+                AS anomalies""",
+        )
+    )
+    return logged

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendlake.plans.quality.runs import BLOCKING_RESULTS, all_runs
 from lendlake.sources.lake import Lake
 from lendlake.sources.store import TableSpec
 
@@ -13,11 +14,6 @@ ALERTS = TableSpec(
         failed_rule_ids array<string>, violations bigint, subject string, message string""",
 )
 
-# The results of a run that stand in the way of publication.
-BLOCKING_RESULTS = (
-    "coalesce(filter(results, r -> r.severity = 'MUST_PASS' AND NOT r.passed), array())"
-)
-
 
 def run_alerts(runs: DataFrame, include_passing: bool = False) -> DataFrame:
     """One alert per run with a failed must-pass rule, or per run of any kind."""
@@ -51,6 +47,6 @@ def dq_run_alerts(
 ) -> DataFrame:
     """Summarise each quality run with failed must-pass rules as an alert, stored once per run."""
     lake = Lake(spark, input_dir, output_dir)
-    alerts = run_alerts(lake.table("dq_runs"), include_passing)
+    alerts = run_alerts(all_runs(lake), include_passing)
     lake.stored(ALERTS).insert_absent(alerts)
     return alerts

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +15,11 @@ from lendlake.functions.times import calendar_day
 from lendlake.plans.quality.alerts import ALERTS, run_alerts
 from lendlake.plans.quality.markers import LAYERS, MARKERS, latest_green
 from lendlake.plans.quality.rules import Result, Rule, catalogue_rules, evaluate, load_rules
+from lendlake.plans.quality.runs import RUNS
 from lendlake.session import concurrently
 from lendlake.sources.folders import small_frame
 from lendlake.sources.lake import Lake
 from lendlake.sources.runs import new_run_id
-from lendlake.sources.schemas import INPUT_SCHEMAS
 from lendlake.sources.store import TableSpec
 
 _RULE_COLUMNS = """
@@ -31,7 +32,6 @@ RULE_REGISTRY = TableSpec(
     columns=f"""
         {_RULE_COLUMNS}, sql_check string, sql_metric string, description string, owner string""",
 )
-RUNS = TableSpec("quality/runs", columns=INPUT_SCHEMAS["dq_runs"])
 RESULTS = TableSpec(
     "quality/results",
     columns=f"""
@@ -83,7 +83,7 @@ def _rule_row(rule: Rule) -> dict:
 
 
 def record(lake: Lake, runs: Sequence[QualityRun], alert_on_green: bool = False) -> DataFrame:
-    """Store runs, results and alerts, then move the green runs' markers. Returns the results."""
+    """Store results and alerts, and only then the runs and their markers. Returns the results."""
 
     def frame(spec: TableSpec, rows: list[dict]) -> DataFrame:
         return small_frame(lake.spark, rows, spec.columns)
@@ -95,12 +95,13 @@ def record(lake: Lake, runs: Sequence[QualityRun], alert_on_green: bool = False)
     results, *_ = concurrently(
         lake.spark,
         partial(lake.stored(RESULTS).append, result_rows),
-        partial(lake.stored(RUNS).append, run_rows),
         partial(lake.stored(RULE_REGISTRY).upsert, valid_rules),
         partial(lake.stored(ALERTS).append, run_alerts(run_rows, alert_on_green)),
     )
+    publish = [partial(lake.stored(RUNS).append, run_rows)]
     if any(run.green and run.publish_layer in LAYERS for run in runs):
-        lake.stored(MARKERS).upsert(latest_green(run_rows))
+        publish.append(partial(lake.stored(MARKERS).upsert, latest_green(run_rows)))
+    concurrently(lake.spark, *publish)
     return results
 
 
@@ -118,7 +119,7 @@ def dq_run_and_publish(
     output_dir: str | None = None,
     *,
     as_of: datetime = AS_OF,
-    rules: str | Sequence[Rule] | None = None,
+    rules: str | Path | Sequence[Rule] | None = None,
     scope: Mapping[str, str] | None = None,
     publish_layer: str | None = None,
     alert_on_green: bool = False,
@@ -134,7 +135,7 @@ def dq_run_and_publish(
     lake, scope = Lake(spark, input_dir, output_dir), scope or {}
     if rules is None:
         rules = catalogue_rules(lake.catalogue, calendar_day(as_of))
-    elif isinstance(rules, str):
+    elif isinstance(rules, str | Path):
         rules = load_rules(rules)
     chosen = [r for r in rules if r.applies_to(scope) and publish_layer in (None, r.layer)]
 

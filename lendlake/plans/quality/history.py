@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lendlake.defaults import TODAY
 from lendlake.functions.sql import exprs, literal
 from lendlake.functions.times import day_of, midnight
+from lendlake.plans.quality.runs import all_runs
 from lendlake.sources.lake import Lake
 from lendlake.sources.store import TableSpec
 
@@ -25,7 +26,7 @@ def dq_rule_targets(
     mentions = f"transform(regexp_extract_all({sql}, {literal(_TABLE_MENTION)}), t -> lower(t))"
     rules = lake.catalogue.in_force("dq_rule", ["rule_id"], today).where("enabled")
     last_runs = (
-        lake.table("dq_runs")
+        all_runs(lake)
         .selectExpr("executed_at", "dq_run_id", "inline(results)")
         .groupBy("rule_id")
         .agg(F.expr("max(struct(executed_at, dq_run_id, NOT passed AS failed)) AS last_run"))
@@ -45,13 +46,18 @@ def dq_rule_targets(
 
 
 def dq_rule_promotion(
-    spark: SparkSession, input_dir: str, *, today: date = TODAY, clean_days: int = 14
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    today: date = TODAY,
+    clean_days: int = 14,
 ) -> DataFrame:
     """Find warning rules that have run clean for long enough to become must-pass.
 
     A day without a result breaks a streak, just as a failure does.
     """
-    runs = Lake(spark, input_dir).table("dq_runs")
+    runs = all_runs(Lake(spark, input_dir, output_dir))
     days = (
         runs.where(f"executed_at < {literal(midnight(today + timedelta(days=1)))}")
         .selectExpr(f"{day_of('executed_at')} AS day", "inline(results)")

@@ -9,16 +9,13 @@ from lendlake.defaults import AS_OF
 from lendlake.functions.sql import exprs, literal, literals
 from lendlake.functions.times import elapsed
 from lendlake.operators.picks import MergeRule, Pick
-from lendlake.plans.quality.alerts import BLOCKING_RESULTS
+from lendlake.plans.quality.runs import GREEN, all_runs
 from lendlake.sources.lake import Lake
 from lendlake.sources.runs import new_run_id
 from lendlake.sources.store import TableSpec
 
 LAYERS = ("bronze", "silver", "gold", "mart", "cross_db")
 
-# Warnings, reconciliations and anomalies never turn a run red.
-GREEN = f"(status = 'succeeded' AND size({BLOCKING_RESULTS}) = 0)"
-
 # Merging by time means that repeating an old run cannot move a marker backwards.
 MARKER_ORDER = ("last_green_at", "recorded_at", "last_green_run_id")
 MARKERS = TableSpec(
@@ -26,12 +23,6 @@ MARKERS = TableSpec(
 )
 
 
-def green_runs(runs: DataFrame, layer: str) -> DataFrame:
-    """The ``executed_at`` and ``dq_run_id`` of the runs that could publish a layer."""
-    chosen = runs.where(f"publish_layer = {literal(layer)} AND {GREEN}")
-    return chosen.selectExpr("executed_at", "dq_run_id")
-
-
 def latest_green(runs: DataFrame) -> DataFrame:
     """A marker for each layer that has a green run: at most one row per name in ``LAYERS``."""
     candidates = runs.where(f"publish_layer IN ({literals(LAYERS)}) AND {GREEN}").selectExpr(
@@ -60,7 +51,7 @@ def publication_markers(
 ) -> DataFrame:
     """Rebuild each layer's marker from the history of quality runs and flag the stale layers."""
     lake = Lake(spark, input_dir, output_dir)
-    runs = lake.table("dq_runs").where(f"executed_at <= {literal(as_of)}")
+    runs = all_runs(lake).where(f"executed_at <= {literal(as_of)}")
     markers = lake.stored(MARKERS).upsert(latest_green(runs))
     layers = spark.sql(f"SELECT explode(array({literals(LAYERS)})) AS layer")
     history = runs.where(f"publish_layer IN ({literals(LAYERS)})").selectExpr(

@@ -8,7 +8,8 @@ from lendlake.functions.times import day_of
 from lendlake.operators.joins import lookup_join
 from lendlake.operators.ordered import asof_join
 from lendlake.plans.marts.portfolio import PORTFOLIO_MART
-from lendlake.plans.quality.markers import MARKER_ORDER, MARKERS, green_runs, latest_green
+from lendlake.plans.quality.markers import MARKER_ORDER, MARKERS, latest_green
+from lendlake.plans.quality.runs import all_runs, green_runs
 from lendlake.session import concurrently
 from lendlake.sources.lake import Lake
 from lendlake.sources.store import TableSpec
@@ -80,8 +81,9 @@ def decisions_restamp(
     decisions = lake.table("decisions")
     repaired = asof_join(
         decisions.where("dq_run_id IS NULL").drop("dq_run_id"),
-        green_runs(lake.table("dq_runs"), "gold"),
+        green_runs(all_runs(lake), "gold"),
         on=[],
+        row_id="decision_id",
         row_time="created_at",
         mark_time="executed_at",
         forward=True,
@@ -99,7 +101,7 @@ def staged_rows_held(
     A day with nothing released is flagged to page the on-call engineer.
     """
     lake = Lake(spark, input_dir, output_dir)
-    staged, green = lake.table("decisions"), green_runs(lake.table("dq_runs"), "gold")
+    staged, green = lake.table("decisions"), green_runs(all_runs(lake), "gold")
 
     def part(how: str) -> DataFrame:
         return lookup_join(staged, green, ["dq_run_id"], how).selectExpr(*staged.columns)

@@ -46,15 +46,18 @@ class Violations:
     record_id: str
     weight: str = "1"
 
-    def aggregates(self) -> tuple[str, str]:
-        # The least id in each of a fixed number of hash slots is a sample that needs no second
-        # pass and no more memory for a billion violations than for ten.
-        slot = f"pmod(xxhash64({self.record_id}), {MAX_SAMPLES})"
+    def prepared(self) -> str:
+        """For a violating row, which of a fixed number of hash slots its id falls into."""
+        return f"IF({self.where}, pmod(xxhash64({self.record_id}), {MAX_SAMPLES}), NULL)"
+
+    def aggregates(self, slot: str) -> tuple[str, str]:
+        # The least id in each slot is a sample that needs no second pass, and no more memory for
+        # a billion violations than for ten.
         samples = ", ".join(
-            f"min(string({self.record_id})) FILTER (WHERE ({self.where}) AND {slot} = {number})"
+            f"min(string({self.record_id})) FILTER (WHERE {slot} = {number})"
             for number in range(MAX_SAMPLES)
         )
-        return f"coalesce(sum({self.weight}) FILTER (WHERE {self.where}), 0)", f"array({samples})"
+        return f"coalesce(sum(IF({slot} IS NULL, 0, {self.weight})), 0)", f"array({samples})"
 
 
 @dataclass(frozen=True)
@@ -64,7 +67,10 @@ class Metric:
     rows: Rows
     value: str
 
-    def aggregates(self) -> tuple[str, str]:
+    def prepared(self) -> str:
+        return "NULL"
+
+    def aggregates(self, _prepared: str) -> tuple[str, str]:
         return self.value, "array()"
 
 
@@ -184,12 +190,15 @@ def _declared_measure(rule: Rule, as_of: datetime) -> Violations | Metric:
 
 
 def _scan(lake: Lake, measured: list[tuple[Rule, Violations | Metric]]) -> list[Result]:
+    columns = {f"_measure{at}": measure for at, (_, measure) in enumerate(measured)}
+    prepared = (f"{measure.prepared()} AS {name}" for name, measure in columns.items())
     aggregates = (
-        "struct(double({}) AS value, {} AS samples)".format(*measure.aggregates())
-        for _, measure in measured
+        "struct(double({}) AS value, {} AS samples)".format(*measure.aggregates(name))
+        for name, measure in columns.items()
     )
     try:
-        (found,) = measured[0][1].rows(lake).agg(*exprs(*aggregates)).collect()
+        rows = measured[0][1].rows(lake)
+        (found,) = rows.selectExpr("*", *prepared).agg(*exprs(*aggregates)).collect()
     except (PySparkException, Py4JJavaError, ValueError) as error:
         if len(measured) > 1:
             return [result for alone in measured for result in _scan(lake, [alone])]

@@ -24,7 +24,7 @@ from lendlake.plans.ingest.fraud import FRAUD
 from lendlake.plans.ingest.profiles import PROFILES
 from lendlake.plans.ingest.screenings import SCREENING_STATUSES, SCREENINGS, judge_deliveries
 from lendlake.plans.monitoring.service_levels import DEADLINE_HOURS
-from lendlake.plans.quality.gate import check_rules
+from lendlake.plans.quality.gate import check_rules, dq_run_and_publish
 from lendlake.plans.quality.rules import MUST_PASS, WARN, Metric, Rows, Rule, Violations
 from lendlake.sources.lake import Lake
 
@@ -308,3 +308,18 @@ def dq_referential_rules(
 ) -> DataFrame:
     """Check the links between fraud scores, the audit log, snapshots, decisions and raw objects."""
     return _check_dimension(Lake(spark, input_dir, output_dir), "referential", as_of)
+
+
+def dq_shipped_rules_gate(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: datetime = AS_OF,
+    publish_layer: str | None = None,
+) -> DataFrame:
+    """Run the shipped rules of all dimensions as the gate, and publish the layers that pass."""
+    rules = shipped_rules(as_of)
+    return dq_run_and_publish(
+        spark, input_dir, output_dir, as_of=as_of, rules=rules, publish_layer=publish_layer
+    )

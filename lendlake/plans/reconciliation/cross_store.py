@@ -4,14 +4,16 @@ import secrets
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import partial
+from math import sqrt
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.defaults import AS_OF
-from lendlake.functions.sql import exprs, literal
+from lendlake.functions.sql import literal
 from lendlake.plans.decisions.evidence import all_snapshots
 from lendlake.plans.decisions.replay import replay_some
 from lendlake.plans.quality.alerts import ALERTS
+from lendlake.plans.quality.runs import RUNS
 from lendlake.plans.reconciliation.parity import (
     compare_bronze_silver,
     compare_silver_gold,
@@ -33,6 +35,18 @@ def _recent_snapshots(lake: Lake, as_of: datetime) -> DataFrame:
     return all_snapshots(lake).where(window)
 
 
+def _draw(snapshots: DataFrame, size: int, population: int, seed: int) -> DataFrame:
+    """The ids with the lowest random lots, all ids being equally likely.
+
+    Only the lots under a threshold are ranked. It lies ten standard deviations beyond the expected
+    last lot drawn, so the chance of too few is below 1e-20.
+    """
+    lot = f"xxhash64({literal(seed)}, snapshot_id) / pow(2, 64) + 0.5 AS lot"
+    threshold = (size + 10 * sqrt(size) + 100) / max(population, 1)
+    lots = snapshots.selectExpr("snapshot_id", lot).where(f"lot <= {literal(threshold)}")
+    return lots.orderBy("lot", "snapshot_id").limit(size)
+
+
 def snapshot_replay_sample(
     spark: SparkSession,
     input_dir: str,
@@ -50,8 +64,7 @@ def snapshot_replay_sample(
     seed = secrets.randbits(62) if seed is None else seed
     recent = _recent_snapshots(lake, as_of)
     population = recent.count()
-    draw = exprs(f"xxhash64({literal(seed)}, snapshot_id)", "snapshot_id")
-    drawn = recent.select("snapshot_id").orderBy(*draw).limit(max(1, int(population * share)))
+    drawn = _draw(recent, max(1, int(population * share)), population, seed)
     sample = materialize(recent.join(drawn, "snapshot_id", "left_semi"))
     mismatched = "sort_array(collect_list(snapshot_id) FILTER (WHERE NOT verified))"
     summary = replay_some(sample, lake.table("bronze_objects")).selectExpr(
@@ -112,25 +125,32 @@ def reconcile_cross_store(
         "replay": partial(_replay_recent, as_of=as_of),
     }
 
-    def count_failures(name: str) -> dict:
-        return {
-            "check_name": name,
-            "failures": checks[name](lake, run_id).where("NOT passed").count(),
-        }
+    def count_failures(name: str) -> int:
+        return checks[name](lake, run_id).where("NOT passed").count()
 
-    outcomes = concurrently(spark, *(partial(count_failures, name) for name in checks))
-    failed = sorted(outcome["check_name"] for outcome in outcomes if outcome["failures"])
-    if failed:
-        alert = {
-            "dq_run_id": run_id,
-            "executed_at": as_of,
+    counts = concurrently(spark, *(partial(count_failures, name) for name in checks))
+    failures = dict(zip(checks, counts, strict=True))
+    _record_run(lake, run_id, as_of, failures)
+    outcomes = ({"check_name": name, "failures": count} for name, count in failures.items())
+    return small_frame(spark, outcomes, "check_name string, failures bigint").selectExpr(
+        "*", "failures = 0 AS passed", f"{literal(any(counts))} AS hold_publication"
+    )
+
+
+def _record_run(lake: Lake, run_id: str, as_of: datetime, failures: dict[str, int]) -> None:
+    """Add the run to the quality history, where the scorecard finds it, and alert if it failed."""
+    run = {"dq_run_id": run_id, "executed_at": as_of}
+    outcomes = [
+        {"name": name, "layer": "cross_db", "passed": not n} for name, n in failures.items()
+    ]
+    rows = {RUNS: run | {"status": "succeeded", "reconciliations": outcomes}}
+    if failed := sorted(name for name, count in failures.items() if count):
+        rows[ALERTS] = run | {
             "verdict": "FAIL",
             "failed_rule_ids": failed,
-            "violations": sum(outcome["failures"] for outcome in outcomes),
+            "violations": sum(failures.values()),
             "subject": f"Reconciliation {run_id[:8]}: FAIL",
             "message": f"Reconciliation {run_id} holds publication. Failed: {', '.join(failed)}.",
         }
-        lake.stored(ALERTS).append(small_frame(spark, [alert], ALERTS.columns))
-    return small_frame(spark, outcomes, "check_name string, failures bigint").selectExpr(
-        "*", "failures = 0 AS passed", f"{literal(bool(failed))} AS hold_publication"
-    )
+    for spec, row in rows.items():
+        lake.stored(spec).append(small_frame(lake.spark, [row], spec.columns))

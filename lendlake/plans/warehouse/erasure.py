@@ -10,7 +10,7 @@ from lendlake.functions.hashing import hmac_sha256
 from lendlake.functions.sql import literal
 from lendlake.plans.decisions.evidence import all_snapshots
 from lendlake.plans.ingest.profiles import ATTRIBUTES
-from lendlake.session import ERASURE_SALT_SETTING
+from lendlake.session import ERASURE_SALT_SETTING, secret_setting
 from lendlake.sources.lake import Lake
 from lendlake.sources.store import TableSpec
 
@@ -53,7 +53,7 @@ def profile_erasure(
     """
     lake = Lake(spark, input_dir, output_dir)
     table = lake.stored(ERASED_PROFILES)
-    salt = salt or spark.conf.get(ERASURE_SALT_SETTING, DEMO_ERASURE_SALT)
+    salt = salt or secret_setting(spark, ERASURE_SALT_SETTING, DEMO_ERASURE_SALT)
     profiles = pseudonymise(lake.table("source_profiles"), as_of, salt)
     if table.exists():
         done = table.read().where("erased")

@@ -1,7 +1,9 @@
 """Spark session settings, and running independent Spark actions side by side."""
 
+import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -53,6 +55,19 @@ def apply_required_settings(spark: SparkSession) -> None:
         spark.conf.set(name, value)
 
 
+def secret_setting(spark: SparkSession, name: str, demo_value: str) -> str:
+    """A secret from the session's settings or, with a warning, the one of the sample data."""
+    if value := spark.conf.get(name, None):
+        return value
+    _warn_once(f"{name} is not set; using the public value of the sample data")
+    return demo_value
+
+
+@cache
+def _warn_once(message: str) -> None:
+    logging.getLogger("lendlake").warning(message)
+
+
 def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions side by side and return their results in order.
 

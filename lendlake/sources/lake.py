@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.defaults import DEMO_WEBHOOK_SECRET
-from lendlake.session import WEBHOOK_SECRET_SETTING, apply_required_settings
+from lendlake.session import WEBHOOK_SECRET_SETTING, apply_required_settings, secret_setting
 from lendlake.sources.catalogue import Catalogue
 from lendlake.sources.folders import Folder, scratch_folder
 from lendlake.sources.runs import RunLog
@@ -48,6 +48,14 @@ class Lake:
     def stored(self, spec: TableSpec) -> StoredTable:
         return StoredTable(self.spark, self.output_dir, spec)
 
+    def extended(self, name: str, additions: TableSpec) -> DataFrame:
+        """An input table together with the rows that jobs have added to it in a stored table."""
+        given, stored = self.table(name), self.stored(additions)
+        if not stored.exists():
+            return given
+        added = stored.read().join(given, list(additions.key), "left_anti")
+        return given.unionByName(added.selectExpr(*given.columns))
+
     def folder(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.output_dir}/{name}")
 
@@ -62,4 +70,4 @@ class Lake:
 
     @property
     def webhook_secret(self) -> str:
-        return self.spark.conf.get(WEBHOOK_SECRET_SETTING, DEMO_WEBHOOK_SECRET)
+        return secret_setting(self.spark, WEBHOOK_SECRET_SETTING, DEMO_WEBHOOK_SECRET)

@@ -88,9 +88,10 @@ def await_answers(
         nearest = asof_join(
             events.where(f"waiter IS NOT NULL AND {affected}").drop("answer").distinct(),
             events.where("answer IS NOT NULL").selectExpr("key", "at AS answered_at", "answer"),
-            ["key"],
-            "at",
-            "answered_at",
+            on=["key"],
+            row_id="waiter",
+            row_time="at",
+            mark_time="answered_at",
             forward=True,
             strict=wait.strictly_later,
         )

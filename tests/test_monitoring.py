@@ -59,6 +59,7 @@ def test_each_detector_uses_its_own_window_and_every_score_is_logged(lake, run,
     }
     assert [row["run_id"] for row in stored(ANOMALY_LOG)] == ["nightly"] * 4
     assert not lake.stored(MARKERS).exists()
+    assert only(run(jobs.dq_scorecard_daily), "anomaly_count") == [{"anomaly_count": 2}]
 
 
 def test_drift_and_silence_reach_the_anomaly_log(lake, run, stored):
@@ -107,7 +108,7 @@ def test_validation_logs_messages_and_totals_and_the_registry_does_not_grow_on_r
     for job in (jobs.schema_versions_observed, jobs.schema_version_retirement) * 2:
         run(job)
     assert only(stored(OBSERVED_VERSIONS), "objects") == [{"objects": 2}]
-    assert len(stored(SCHEMA_REGISTRY)) == 1
+    assert len(stored(SCHEMA_REGISTRY)) == lake.spark.table("current_feed_schemas").count() == 1
 
 
 def test_a_failed_reconciliation_holds_publication_and_alerts(lake, run, stored):
@@ -120,6 +121,7 @@ def test_a_failed_reconciliation_holds_publication_and_alerts(lake, run, stored)
     }
     assert {row["run_id"] for row in log} == {alert["dq_run_id"]}
     assert "Private Name" not in str(log)
+    assert [row["reconciliation_failed"] for row in run(jobs.dq_scorecard_daily)] == [2]
 
 
 def test_checksums_agree_exactly_on_days_with_the_same_rows(spark, dirty_dir, expected):

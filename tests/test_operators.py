@@ -18,7 +18,7 @@ from lendlake.operators.components import connected_components
 from lendlake.operators.fingerprints import ordered_md5, unordered_checksums
 from lendlake.operators.joins import lookup_join, prefilter
 from lendlake.operators.json_schema import SchemaSet
-from lendlake.operators.ordered import asof_join, sampled_block, with_totals_before
+from lendlake.operators.ordered import asof_join, with_blocks, with_totals_before
 from lendlake.operators.similarity import within_two_edits
 from tests.support.brute_force import edit_distance, walk
 from tests.support.compare import by
@@ -57,10 +57,11 @@ def test_prefilter_keeps_everything_when_too_much_is_wanted(spark, monkeypatch):
     assert prefilter(spark.range(100), spark.range(10), "id").count() == 100
 
 
-def test_sampled_blocks_split_rows_that_share_an_instant(spark):
-    rows = spark.range(20_000).selectExpr("timestamp_seconds(0) AS at", "id")
-    blocks = rows.selectExpr("id", f"{sampled_block(rows, ['at', 'id'])} AS block").toArrow()
-    numbers = blocks.sort_by("id")["block"].to_pylist()
+def test_a_hot_key_is_cut_into_blocks_even_within_one_instant(spark):
+    rows = spark.range(40_000).selectExpr("id % 2 * id AS k", "timestamp_seconds(0) AS at", "id")
+    blocked = with_blocks(rows, ["k"], ["at", "id"])
+    assert blocked.where("k != 0 AND _is_cut").count() <= 64
+    numbers = blocked.where("k = 0").toArrow().sort_by("id")["_block"].to_pylist()
     assert numbers == sorted(numbers)
     assert max(map(numbers.count, set(numbers))) < 20_000 / 8
 
@@ -72,7 +73,7 @@ def test_totals_before_each_row(frame, chance):
     ]
     found = by(
         "n",
-        with_totals_before(frame(rows), ["k"], ["n"], {"total": ("sum", "v"), "top": ("max", "v")}),
+        with_totals_before(frame(rows), ["k"], ["n"], total=("sum", "v"), top=("max", "v")),
     )
     earlier = defaultdict(list)
     for row in rows:
@@ -94,7 +95,14 @@ def test_asof_join_finds_the_nearest_mark(frame, chance, forward, strict):
 
     rows, marks = events("n", "at", 300), events("mark", "marked_at", 60)
     joined = asof_join(
-        frame(rows), frame(marks), ["k"], "at", "marked_at", forward=forward, strict=strict
+        frame(rows),
+        frame(marks),
+        ["k"],
+        row_id="n",
+        row_time="at",
+        mark_time="marked_at",
+        forward=forward,
+        strict=strict,
     )
     found = by("n", joined)
     for row in rows:

@@ -8,7 +8,7 @@ from lendlake.defaults import AS_OF
 from lendlake.plans.marts.portfolio import PORTFOLIO_MART
 from lendlake.plans.marts.scorecard import SCORECARD_MART
 from lendlake.plans.quality.alerts import ALERTS
-from lendlake.plans.quality.gate import RESULTS, RULE_REGISTRY, RUNS
+from lendlake.plans.quality.gate import RESULTS, RULE_REGISTRY
 from lendlake.plans.quality.markers import MARKERS
 from lendlake.plans.quality.publication import (
     HELD_DECISIONS,
@@ -25,6 +25,7 @@ from lendlake.plans.quality.rules import (
     evaluate,
     load_rules,
 )
+from lendlake.plans.quality.runs import RUNS
 from lendlake.plans.quality.shipped import shipped_rules
 from tests.support import rows as r
 from tests.support.compare import assert_same_rows, by
