@@ -13,6 +13,7 @@ from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendlake.operators.picks import MergeRule, latest_per_key
@@ -22,6 +23,7 @@ from lendlake.sources.folders import Folder
 MAX_FOLDERS = 16
 LARGE_BYTES = 256 << 20
 
+SMALL_WRITE_TASKS = 8
 REMEMBERED_BATCHES = 10_000
 
 _COMMIT_LOCK = Lock()
@@ -54,12 +56,12 @@ class _Commit:
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Rows arranged so that a partitioned write makes few files per partition.
 
-    Rebalancing splits a hot partition over many tasks. Little data would all go to one task, which
-    then waits for file after file to be created, so that is dealt out to all cores instead.
+    A hot partition is split either way. Rebalancing would give little data to a single task, which
+    then waits for file after file to be created, so that is cut into equal ranges instead.
     """
     if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > LARGE_BYTES:
         return rows.hint("rebalance", *partition_by)
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    return rows.repartitionByRange(SMALL_WRITE_TASKS, *partition_by, F.xxhash64(rows.columns[0]))
 
 
 class StoredTable:

@@ -42,7 +42,7 @@ def test_staging_ignores_stray_files_and_refuses_altered_ones(lake, tmp_path):
         tmp_path / "export"
     )
     manifest = materialize(export_by_month(rows, path))
-    (file,) = Path(path).rglob("*.parquet")
+    file = min(Path(path).rglob("*.parquet"))
     shutil.copy(file, file.with_name("copy.parquet"))
     file.with_name("junk.parquet").write_text("made-up junk")
     assert stage_export(lake, path, rows.schema, manifest).count() == 5
