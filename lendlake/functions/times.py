@@ -48,6 +48,11 @@ def on_days(instant: str, first: date, last: date, utc_offset_hours: int = 0) ->
     return f"({instant} >= {literal(start)} AND {instant} < {literal(end)})"
 
 
+def from_day(instant: str, first: date | None) -> str:
+    """Whether a timestamp falls on the UTC day ``first`` or later; always true without one."""
+    return "true" if first is None else f"{instant} >= {literal(midnight(first))}"
+
+
 def read_date(text: str) -> str:
     """A real ``YYYY-MM-DD`` date; null for any other text."""
     return f"IF({text} RLIKE {literal(rf'^{_DATE}\z')}, try_cast({text} AS date), NULL)"

@@ -1,11 +1,8 @@
 """Replaying snapshots, to prove that they and the raw objects they cite are unchanged."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.defaults import AS_OF
 from lendlake.functions.sql import exprs, literal, with_computed
 from lendlake.operators.joins import lookup_join, prefilter
 from lendlake.plans.decisions.evidence import all_snapshots, with_payload
@@ -52,23 +49,34 @@ def verdicts(snapshots: DataFrame, checks: DataFrame) -> DataFrame:
     )
 
 
+def _cited_objects(snapshots: DataFrame, objects: DataFrame) -> DataFrame:
+    cited = snapshots.selectExpr("explode(artifacts.object_key) AS object_key")
+    return prefilter(objects, cited, "object_key")
+
+
 def replay_some(snapshots: DataFrame, objects: DataFrame) -> DataFrame:
     """Verdicts for a small share of all snapshots, hashing only the objects that they cite."""
-    cited = snapshots.selectExpr("explode(artifacts.object_key) AS object_key")
-    return verdicts(snapshots, check_artifacts(snapshots, prefilter(objects, cited, "object_key")))
+    return verdicts(snapshots, check_artifacts(snapshots, _cited_objects(snapshots, objects)))
 
 
 def snapshot_replay_verify(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    decision_id: str | None = None,
 ) -> DataFrame:
     """Recompute the hash of every snapshot and of every raw object that it points to.
 
-    Each artifact's expected and actual hash are logged. A missing object fails its snapshot, not
-    the job.
+    Giving a ``decision_id`` replays only that decision. Each artifact's expected and actual hash
+    are logged. A missing object fails its snapshot, not the job.
     """
     lake = Lake(spark, input_dir, output_dir)
-    snapshots = all_snapshots(lake)
-    checks = check_artifacts(snapshots, lake.table("bronze_objects")).selectExpr(
-        "*", f"{literal(new_run_id())} AS run_id", f"{literal(as_of)} AS checked_at"
+    snapshots, objects = all_snapshots(lake), lake.table("bronze_objects")
+    if decision_id is not None:
+        snapshots = snapshots.where(f"decision_id = {literal(decision_id)}")
+        objects = _cited_objects(snapshots, objects)
+    checks = check_artifacts(snapshots, objects).selectExpr(
+        "*", f"{literal(new_run_id())} AS run_id", "current_timestamp() AS logged_at"
     )
     return verdicts(snapshots, lake.stored(ARTIFACT_CHECKS).append(checks))

@@ -89,8 +89,8 @@ def identity_probabilistic_match(spark: SparkSession, input_dir: str) -> DataFra
     """Find the likeliest customer for each observation that the exact rules leave unmatched.
 
     One row per such observation that agrees with some customer on any field. ``rivals`` counts the
-    other customers that fit equally well; they share the probability. A different national id
-    rules out an automatic link.
+    other customers that fit equally well; they share the probability. An automatic link also needs
+    two independent signals, the name being one, and no differing national id.
     """
     lake = Lake(spark, input_dir)
     customers = lake.table("known_customers")
@@ -147,10 +147,11 @@ def identity_probabilistic_match(spark: SparkSession, input_dir: str) -> DataFra
         "best.holders - 1 AS rivals",
         "(emirates_id != best.first.emirates_id) IS TRUE AS national_id_conflict",
     )
+    signals = "size(array_distinct(transform(agreed_fields, f -> substring_index(f, '_', -1))))"
     return scored.selectExpr(
         "*",
-        f"""CASE WHEN match_probability >= {LINK_PROBABILITY} AND NOT national_id_conflict
-                     THEN 'link'
+        f"""CASE WHEN match_probability >= {LINK_PROBABILITY} AND {signals} > 1
+                      AND NOT national_id_conflict THEN 'link'
                  WHEN match_probability * (rivals + 1) >= {REVIEW_PROBABILITY} THEN 'review'
                  ELSE 'no_link' END AS action""",
     )

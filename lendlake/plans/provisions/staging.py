@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.defaults import REPORTING_DATE
-from lendlake.functions.sql import exprs, literal
+from lendlake.functions.sql import exprs, literal, with_computed
 from lendlake.functions.times import month_of
 from lendlake.sources.catalogue import covers
 from lendlake.sources.lake import Lake
@@ -117,9 +117,10 @@ def ecl_current_stage(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """List each account's current stage. Several events on its last day are all shown."""
-    latest = "filter(stage_events, e -> e.as_of_date = array_max(stage_events.as_of_date))"
     accounts = staged_accounts(Lake(spark, input_dir, output_dir))
-    return accounts.selectExpr("account_id", f"inline({latest})").selectExpr(
+    events = with_computed(accounts, last_day="array_max(stage_events.as_of_date)")
+    latest = "inline(filter(stage_events, e -> e.as_of_date = last_day))"
+    return events.selectExpr("account_id", latest).selectExpr(
         "account_id", "stage_event_id", "as_of_date", "new_stage AS current_stage", "reason_code"
     )
 

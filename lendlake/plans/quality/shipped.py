@@ -3,6 +3,7 @@
 Samples are surrogate ids. Where a table is keyed by a national id, its raw object stands in.
 """
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -28,8 +29,6 @@ from lendlake.plans.quality.gate import check_rules, dq_run_and_publish
 from lendlake.plans.quality.rules import MUST_PASS, WARN, Metric, Rows, Rule, Violations
 from lendlake.sources.lake import Lake
 
-_BUREAU_RECORD = "concat(raw_object_id, '#', position)"
-
 
 def _input(name: str) -> Rows:
     return partial(Lake.table, name=name)
@@ -107,162 +106,191 @@ def _volume_drift(as_of: datetime) -> Metric:
     return Metric(daily_volume, f"abs({latest} - {usual}) / {usual}")
 
 
-def shipped_rules(as_of: datetime = AS_OF) -> list[Rule]:
-    """All shipped rules as of a time. The first word of a rule's id is its layer."""
-    today = calendar_day(as_of, LOCAL_UTC_OFFSET_HOURS)
-    bureau_deadline = midnight(today, LOCAL_UTC_OFFSET_HOURS) + timedelta(
-        hours=DEADLINE_HOURS["aecb"]
-    )
-    observations = _input("identity_observations")
+_scores = partial(Violations, FRAUD.conformed, record_id="decision_id")
+_reports = partial(Violations, BUREAU.conformed, record_id="concat(raw_object_id, '#', position)")
+_screenings = partial(Violations, SCREENINGS.conformed, record_id="aml_event_id")
 
-    def successes_today(lake: Lake) -> DataFrame:
-        started_today = on_days("started_at", today, today, LOCAL_UTC_OFFSET_HOURS)
-        return lake.table("ingestion_runs").where(f"status = 'SUCCEEDED' AND {started_today}")
 
-    def rule(
-        dimension: str,
-        rule_id: str,
-        measure: Violations | Metric,
-        severity: str = MUST_PASS,
-        passes: tuple[str, float] = ("lte", 0.0),
-    ) -> Rule:
-        op, value = passes
-        layer = rule_id.partition("_")[0]
-        return Rule(
-            rule_id, severity, layer, dimension, measure, threshold_op=op, threshold_value=value
-        )
+def _rule(
+    rule_id: str,
+    measure: Violations | Metric,
+    severity: str = MUST_PASS,
+    passes: tuple[str, float] = ("lte", 0.0),
+    layer: str | None = None,
+) -> Rule:
+    """A rule whose layer, unless given, is the first word of its id."""
+    op, value = passes
+    layer = layer or rule_id.partition("_")[0]
+    return Rule(rule_id, severity, layer, measure=measure, threshold_op=op, threshold_value=value)
 
-    complete, unique, valid = (partial(rule, d) for d in ("completeness", "uniqueness", "validity"))
-    consistent, timely, linked = (
-        partial(rule, d) for d in ("consistency", "timeliness", "referential")
-    )
-    scores = partial(Violations, FRAUD.conformed, record_id="decision_id")
-    reports = partial(Violations, BUREAU.conformed, record_id=_BUREAU_RECORD)
-    screenings = partial(Violations, SCREENINGS.conformed, record_id="aml_event_id")
 
+def _completeness(as_of: datetime) -> list[Rule]:
+    last_day = f"report_ts > {literal(as_of - timedelta(hours=24))}"
     return [
-        complete("silver_fraud_score_has_response_ts", scores("provider_response_ts IS NULL")),
-        complete("silver_fraud_score_has_score", scores("score IS NULL")),
-        complete(
+        _rule("silver_fraud_score_has_response_ts", _scores("provider_response_ts IS NULL")),
+        _rule("silver_fraud_score_has_score", _scores("score IS NULL")),
+        _rule(
             "silver_aecb_report_required_fields",
-            reports("emirates_id IS NULL OR bureau_batch_id IS NULL OR report_ts IS NULL"),
+            _reports("emirates_id IS NULL OR bureau_batch_id IS NULL OR report_ts IS NULL"),
         ),
-        complete(
+        _rule(
             "silver_aecb_null_bureau_score_ratio_24h",
-            Metric(
-                BUREAU.conformed,
-                f"""avg(int(bureau_score IS NULL))
-                    FILTER (WHERE report_ts > {literal(as_of - timedelta(hours=24))})""",
-            ),
+            Metric(BUREAU.conformed, f"avg(int(bureau_score IS NULL)) FILTER (WHERE {last_day})"),
             WARN,
             passes=("lt", 0.05),
         ),
-        complete(
+        _rule(
             "silver_aml_screen_required_fields",
-            screenings("aml_event_id IS NULL OR screening_ts IS NULL OR status IS NULL"),
+            _screenings("aml_event_id IS NULL OR screening_ts IS NULL OR status IS NULL"),
         ),
-        complete(
+        _rule(
             "silver_customer_profile_has_internal_uuid",
             Violations(PROFILES.conformed, "internal_uuid IS NULL", "raw_object_id"),
         ),
-        unique(
+    ]
+
+
+def _uniqueness(_as_of: datetime) -> list[Rule]:
+    observations = _input("identity_observations")
+    return [
+        _rule(
             "silver_identity_observation_duplicate_source_record",
             _repeats(observations, ("source", "source_record_id"), "observation_id"),
         ),
-        unique(
+        _rule(
             "silver_customer_duplicate_emirates_id",
             _repeats(_input("known_customers"), ("emirates_id",), "customer_key"),
         ),
-        unique(
+        _rule(
             "silver_fraud_score_duplicate_decision_id",
             _repeats(FRAUD.conformed, ("decision_id",), "decision_id"),
         ),
-        unique(
+        _rule(
             "gold_decision_input_snapshot_dup_hash_per_decision",
             _repeats(all_snapshots, ("decision_id", "sha256_hex"), "snapshot_id"),
         ),
-        Rule(
+        _rule(
             "warehouse_duplicate_decision_id",
-            MUST_PASS,
-            "cross_db",
-            "uniqueness",
             _repeats(_input("warehouse_decisions"), ("decision_id",), "decision_id"),
+            layer="cross_db",
         ),
-        valid(
+    ]
+
+
+def _validity(as_of: datetime) -> list[Rule]:
+    born_later = f"dob > {literal(calendar_day(as_of))}"
+    return [
+        _rule(
             "silver_aecb_emirates_id_format",
-            reports(f"NOT {has_format('emirates_id', EMIRATES_ID_FORMAT)}"),
+            _reports(f"NOT {has_format('emirates_id', EMIRATES_ID_FORMAT)}"),
         ),
-        valid("silver_fraud_score_value_range", scores("score NOT BETWEEN 0 AND 1000")),
-        valid(
+        _rule("silver_fraud_score_value_range", _scores("score NOT BETWEEN 0 AND 1000")),
+        _rule(
             "silver_aml_status_in_enum",
-            screenings(f"status NOT IN ({literals(SCREENING_STATUSES)})"),
+            _screenings(f"status NOT IN ({literals(SCREENING_STATUSES)})"),
         ),
-        valid(
+        _rule(
             "silver_customer_link_confidence_range",
             Violations(_customer_links, "confidence NOT BETWEEN 0 AND 1", "observation_id"),
         ),
-        valid(
+        _rule(
             "gold_decision_requested_amount_positive",
             Violations(_input("decisions"), "requested_amount < 0", "decision_id"),
         ),
-        valid(
+        _rule(
             "silver_identity_observation_dob_not_future",
-            Violations(observations, f"dob > {literal(calendar_day(as_of))}", "observation_id"),
+            Violations(_input("identity_observations"), born_later, "observation_id"),
             WARN,
         ),
-        consistent(
+    ]
+
+
+def _consistency(as_of: datetime) -> list[Rule]:
+    overdue = f"""
+        decision_status = 'approved' AND policy_code = {literal(NO_BUREAU_POLICY)}
+        AND requested_at < {literal(as_of - timedelta(hours=24))}
+        AND coalesce(reassessments, 0) = 0"""
+    return [
+        _rule(
             "gold_decision_without_snapshot",
             Violations(_decisions_with_snapshots, "snapshots IS NULL", "decision_id"),
         ),
-        consistent(
+        _rule(
             "gold_degraded_decision_has_reassessment_tracked",
-            Violations(
-                _decisions_with_snapshots,
-                f"""decision_status = 'approved' AND policy_code = {literal(NO_BUREAU_POLICY)}
-                    AND requested_at < {literal(as_of - timedelta(hours=24))}
-                    AND coalesce(reassessments, 0) = 0""",
-                "decision_id",
-            ),
+            Violations(_decisions_with_snapshots, overdue, "decision_id"),
             WARN,
         ),
-        consistent("mart_decision_volume_drift_vs_7d", _volume_drift(as_of), WARN, ("lt", 0.5)),
-        timely(
+        _rule("mart_decision_volume_drift_vs_7d", _volume_drift(as_of), WARN, passes=("lt", 0.5)),
+    ]
+
+
+def _timeliness(as_of: datetime) -> list[Rule]:
+    today = calendar_day(as_of, LOCAL_UTC_OFFSET_HOURS)
+    deadline = midnight(today, LOCAL_UTC_OFFSET_HOURS) + timedelta(hours=DEADLINE_HOURS["aecb"])
+
+    def successes(lake: Lake) -> DataFrame:
+        started_today = on_days("started_at", today, today, LOCAL_UTC_OFFSET_HOURS)
+        return lake.table("ingestion_runs").where(f"status = 'SUCCEEDED' AND {started_today}")
+
+    return [
+        _rule(
             "silver_aml_reconcile_lag_minutes",
             _unpromoted_deliveries(as_of - timedelta(minutes=10)),
             WARN,
         ),
-        timely(
+        _rule(
             "silver_internal_profile_daily_snapshot_present",
-            Metric(successes_today, "count_if(source = 'internal_profile')"),
+            Metric(successes, "count_if(source = 'internal_profile')"),
             passes=("gte", 1.0),
         ),
-        timely(
+        _rule(
             "silver_aecb_batch_received_by_sla",
-            Metric(
-                successes_today,
-                f"count_if(source = 'aecb' AND started_at < {literal(bureau_deadline)})",
-            ),
+            Metric(successes, f"count_if(source = 'aecb' AND started_at < {literal(deadline)})"),
             passes=("gte", 1.0),
         ),
-        linked(
+    ]
+
+
+def _referential(_as_of: datetime) -> list[Rule]:
+    return [
+        _rule(
             "silver_fraud_score_audit_object_linked",
             Violations(_unaudited_scores, "true", "decision_id"),
         ),
-        linked(
+        _rule(
             "gold_snapshot_artifact_count_matches_inputs",
             Violations(_snapshots_without_artifacts, "has_inputs", "snapshot_id"),
         ),
-        linked(
+        _rule(
             "gold_snapshot_references_decision",
             Violations(_orphan_snapshots, "true", "snapshot_id"),
         ),
-        linked(
+        _rule(
             "gold_snapshot_artifacts_exist",
             Violations(_snapshots_with_bad_artifacts, "true", "snapshot_id"),
         ),
     ]
 
 
+_RULES_BY_DIMENSION = {
+    "completeness": _completeness,
+    "uniqueness": _uniqueness,
+    "validity": _validity,
+    "consistency": _consistency,
+    "timeliness": _timeliness,
+    "referential": _referential,
+}
+
+
+def shipped_rules(as_of: datetime = AS_OF) -> list[Rule]:
+    """All shipped rules, with their time windows ending at ``as_of``."""
+    return [
+        replace(rule, dimension=dimension)
+        for dimension, rules in _RULES_BY_DIMENSION.items()
+        for rule in rules(as_of)
+    ]
+
+
 def _check_dimension(lake: Lake, dimension: str, as_of: datetime) -> DataFrame:
     rules = [rule for rule in shipped_rules(as_of) if rule.dimension == dimension]
     return check_rules(lake, rules, as_of, scope={"dimension": dimension})

@@ -1,5 +1,6 @@
 """Comparisons of neighbouring stores. Each side is reduced to counts or hashes before they meet."""
 
+from datetime import date
 from decimal import Decimal
 from functools import reduce
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.documents import members_at, number_at, with_json_object
 from lendlake.functions.sql import exprs, literal, literals
-from lendlake.functions.times import day_of
+from lendlake.functions.times import day_of, from_day
 from lendlake.operators.fingerprints import ordered_md5, unordered_checksums
 from lendlake.plans.decisions.evidence import all_snapshots
 from lendlake.plans.ingest.bureau import BUREAU
@@ -28,6 +29,7 @@ _ARRIVAL_COLUMNS = (
     (PROFILES, "received_at"),
 )
 
+_SIDE_AND_DAY = ("live", "day")
 FINGERPRINTED_COLUMNS = ("decision_id", "decision_status")
 COPIED_COLUMNS = (
     *FINGERPRINTED_COLUMNS,
@@ -65,6 +67,7 @@ def bronze_audit_parity(spark: SparkSession, input_dir: str) -> DataFrame:
 def compare_bronze_silver(
     lake: Lake, run_id: str | None = None, tolerance: Decimal = BRONZE_SILVER_TOLERANCE
 ) -> DataFrame:
+    """Logs and returns, per feed and day, the counts of audited objects and of conformed rows."""
     audited = (
         lake.table("ingestion_runs")
         .where(f"source IN ({literals(feed.name for feed, _ in _ARRIVAL_COLUMNS)})")
@@ -104,6 +107,7 @@ def bronze_silver_row_parity(
 
 
 def compare_silver_gold(lake: Lake, run_id: str | None = None) -> DataFrame:
+    """Logs and returns, per day, how many fraud scores no snapshot cites with the same value."""
     scores = FRAUD.conformed(lake).selectExpr(
         "decision_id", "score", f"{day_of('provider_request_ts')} AS day", "false AS cited"
     )
@@ -156,10 +160,11 @@ def silver_gold_parity(
     return compare_silver_gold(Lake(spark, input_dir, output_dir))
 
 
-def _both_copies(lake: Lake) -> DataFrame:
+def _both_copies(lake: Lake, since: date | None) -> DataFrame:
     day = f"{day_of('requested_at')} AS day"
     live = lake.table("decisions").selectExpr("true AS live", day, *COPIED_COLUMNS)
-    return live.union(lake.table("warehouse_decisions").selectExpr("false", day, *COPIED_COLUMNS))
+    both = live.union(lake.table("warehouse_decisions").selectExpr("false", day, *COPIED_COLUMNS))
+    return both.where(from_day("requested_at", since))
 
 
 def _compare_checksums(lake: Lake, run_id: str | None, checksums: DataFrame) -> DataFrame:
@@ -179,15 +184,14 @@ def _compare_checksums(lake: Lake, run_id: str | None, checksums: DataFrame) ->
     return _log_counts(lake, run_id, "warehouse", compared)
 
 
-def compare_warehouse(
-    lake: Lake, run_id: str | None = None, columns: tuple[str, ...] = FINGERPRINTED_COLUMNS
-) -> DataFrame:
-    checksums = unordered_checksums(_both_copies(lake), ["live", "day"], columns)
+def compare_warehouse(lake: Lake, run_id: str) -> DataFrame:
+    """Logs and returns, per day, whether both copies hold the same ids and statuses."""
+    checksums = unordered_checksums(_both_copies(lake, None), _SIDE_AND_DAY, FINGERPRINTED_COLUMNS)
     return _compare_checksums(lake, run_id, checksums)
 
 
 def warehouse_fingerprint_parity(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, since: date | None = None
 ) -> DataFrame:
     """Compare decisions with their warehouse copy per day, by count and MD5 of ids and statuses.
 
@@ -195,18 +199,20 @@ def warehouse_fingerprint_parity(
     """
     lake = Lake(spark, input_dir, output_dir)
     text = "concat(decision_id, '|', decision_status)"
-    checksums = ordered_md5(_both_copies(lake), ["live", "day"], FINGERPRINTED_COLUMNS, text)
+    checksums = ordered_md5(_both_copies(lake, since), _SIDE_AND_DAY, FINGERPRINTED_COLUMNS, text)
     return _compare_checksums(lake, None, checksums)
 
 
 def warehouse_checksum_parity(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, since: date | None = None
 ) -> DataFrame:
     """Compare decisions with their warehouse copy per day, over every copied column.
 
     The checksum does not depend on row order, so neither side is sorted or shuffled.
     """
-    return compare_warehouse(Lake(spark, input_dir, output_dir), columns=COPIED_COLUMNS)
+    lake = Lake(spark, input_dir, output_dir)
+    checksums = unordered_checksums(_both_copies(lake, since), _SIDE_AND_DAY, COPIED_COLUMNS)
+    return _compare_checksums(lake, None, checksums)
 
 
 def _log_counts(

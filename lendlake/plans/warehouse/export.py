@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from lendlake.defaults import AS_OF
 from lendlake.functions.sql import exprs, literal
-from lendlake.functions.times import day_of, midnight, month_of
+from lendlake.functions.times import day_of, from_day, month_of
 from lendlake.sources.lake import Lake
 from lendlake.sources.store import TableSpec, clustered
 
@@ -66,10 +66,9 @@ def warehouse_export_merge(
     """
     lake = Lake(spark, input_dir, output_dir)
     copy, warehouse = lake.table("warehouse_decisions"), lake.stored(WAREHOUSE)
-    decisions = lake.table("decisions").selectExpr("*", f"{literal(as_of)} AS loaded_at")
-    if since:
-        decisions = decisions.where(f"requested_at >= {literal(midnight(since))}")
-    rows = _with_month(decisions.selectExpr(*copy.columns))
+    decisions = lake.table("decisions").where(from_day("requested_at", since))
+    loaded = decisions.selectExpr("*", f"{literal(as_of)} AS loaded_at")
+    rows = _with_month(loaded.selectExpr(*copy.columns))
 
     with lake.runs.record("warehouse_export") as run:
         path = lake.folder(f"exports/decisions/{run.run_id}").path
@@ -78,11 +77,7 @@ def warehouse_export_merge(
         staged = stage_export(lake, path, rows.schema, manifest)
 
         target = warehouse.read() if warehouse.exists() else _with_month(copy)
-        kept = target.join(staged, "decision_id", "left_anti")
-        merged = warehouse.replace(
-            staged.selectExpr("*", "'staged' AS origin").union(
-                kept.selectExpr(*rows.columns, "'kept'")
-            )
-        )
+        kept = target.join(staged, "decision_id", "left_anti").selectExpr(*rows.columns, "'kept'")
+        merged = warehouse.replace(staged.selectExpr("*", "'staged' AS origin").union(kept))
         lake.stored(STAGING).clear()
     return merged.drop("loaded_at")

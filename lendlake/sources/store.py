@@ -156,7 +156,7 @@ class StoredTable:
         self._commit(drop)
 
     def unused_folders(self) -> list[str]:
-        """Paths that the table no longer reads, for the storage's clean-up to remove."""
+        """Paths that the table does not read. They may be removed while no job is using it."""
         live = set(self._latest().folders)
         partly_live = {folder.split("/")[0] for folder in live if "/" in folder}
         found = []

@@ -86,7 +86,7 @@ def await_answers(
             events = prefilter(log.read().where(in_reach), events, "key")
             affected = f"at <= timestamp_micros({last})"
         nearest = asof_join(
-            events.where(f"waiter IS NOT NULL AND {affected}").drop("answer").distinct(),
+            events.where(f"waiter IS NOT NULL AND {affected}").drop("answer"),
             events.where("answer IS NOT NULL").selectExpr("key", "at AS answered_at", "answer"),
             on=["key"],
             row_id="waiter",

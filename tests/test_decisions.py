@@ -106,7 +106,9 @@ def test_evidence_survives_stops_from_approval_to_reassessment(lake, run, stored
     snapshots = by("supersedes_snapshot_id", stored(SNAPSHOTS))
     assert snapshots[None]["payload"] == original["payload"]
     assert snapshots[original["snapshot_id"]]["input_sources"] == ["aecb", "aml"]
-    assert [row["verified"] for row in run(jobs.snapshot_replay_verify)] == [True, True]
+    assert run(jobs.snapshot_replay_verify, decision_id="other") == []
+    replayed = run(jobs.snapshot_replay_verify, decision_id="d1")
+    assert [row["verified"] for row in replayed] == [True, True]
     assert [row["expected_hash"] == row["actual_hash"] for row in stored(ARTIFACT_CHECKS)] == [
         True
     ] * 3
