@@ -9,11 +9,12 @@ from lendlake.plans.decisions.inputs import with_availability, with_product
 from lendlake.sources.catalogue import Catalogue
 from lendlake.sources.folders import materialize
 from lendlake.sources.lake import Lake
-from lendlake.sources.store import TableSpec
+from lendlake.sources.store import StoredTable, TableSpec
 
 POLICIES = TableSpec("gold/decision_policies", key=("decision_id",))
 CAP_USAGE = TableSpec("gold/policy_cap_usage", key=(*POOL, "policy_code"))
 
+# The product types that always need a fresh bureau report, and those that can do without.
 BUREAU_REQUIRED_TYPES = ("personal_finance", "card_alt")
 BUREAU_OPTIONAL_TYPES = ("bnpl",)
 
@@ -27,18 +28,25 @@ POLICY_BY_REASON = {
     "fallback_block": "blocked",
 }
 
-# Null leaves the request to compete for the caps.
-REASON_FROM_INPUTS = f"""CASE
-    WHEN NOT aml_present THEN 'aml_missing'
-    WHEN bureau_fresh AND fraud_present THEN 'all_inputs_present'
-    WHEN NOT bureau_fresh AND product_type IN ({literals(BUREAU_REQUIRED_TYPES)})
-        THEN 'bureau_required_for_product'
-    WHEN NOT bureau_fresh AND product_type IN ({literals(BUREAU_OPTIONAL_TYPES)}) THEN NULL
-    WHEN NOT fraud_present THEN 'fraud_missing_requires_review'
-    ELSE 'fallback_block' END"""
 
+def reason_from_inputs(require_fraud: bool) -> str:
+    """The reason that a request's inputs settle on, or null if it has to compete for the caps."""
+    may_compete = f"product_type IN ({literals(BUREAU_OPTIONAL_TYPES)})"
+    if require_fraud:
+        may_compete += " AND fraud_present"
+    return f"""CASE
+        WHEN NOT aml_present THEN 'aml_missing'
+        WHEN bureau_fresh AND fraud_present THEN 'all_inputs_present'
+        WHEN NOT bureau_fresh AND product_type IN ({literals(BUREAU_REQUIRED_TYPES)})
+            THEN 'bureau_required_for_product'
+        WHEN NOT bureau_fresh AND {may_compete} THEN NULL
+        WHEN NOT fraud_present THEN 'fraud_missing_requires_review'
+        ELSE 'fallback_block' END"""
 
-def derive_policies(requests: DataFrame, catalogue: Catalogue) -> DataFrame:
+
+def derive_policies(
+    requests: DataFrame, catalogue: Catalogue, require_fraud: bool = False
+) -> DataFrame:
     """The policy, verdict and reason of requests that carry their input availability flags."""
     triaged = materialize(
         requests.selectExpr(
@@ -46,7 +54,7 @@ def derive_policies(requests: DataFrame, catalogue: Catalogue) -> DataFrame:
             "product_id",
             "requested_at",
             "requested_amount",
-            f"{REASON_FROM_INPUTS} AS settled_by",
+            f"{reason_from_inputs(require_fraud)} AS settled_by",
         )
     )
     verdicts = admit(triaged.where("settled_by IS NULL"), catalogue).selectExpr(
@@ -64,22 +72,36 @@ def derive_policies(requests: DataFrame, catalogue: Catalogue) -> DataFrame:
     )
 
 
+def _store_usage(usage: StoredTable, policies: DataFrame) -> None:
+    """Upsert each pool's totals. One that nobody competes for any more goes back to zero."""
+    drawn = policies.where(f"policy_code = {literal(NO_BUREAU_POLICY)}").select(
+        *CAP_USAGE.key, "allowed", "granted_aed"
+    )
+    if usage.exists():
+        drawn = drawn.union(usage.read().selectExpr(*CAP_USAGE.key, "false", "0"))
+    totals = exprs("count_if(allowed) AS count_used", "sum(granted_aed) AS exposure_used_aed")
+    usage.upsert(drawn.groupBy(*CAP_USAGE.key).agg(*totals))
+
+
 def decision_policy_derive(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    require_fraud: bool = False,
 ) -> DataFrame:
     """Decide each request's policy from the inputs at hand, ignoring the labels it was given.
 
     Nobody is lent to unscreened, and only instalment plans go ahead without a fresh bureau report,
-    within daily caps. Usage is stored as totals, so a rerun counts nothing twice.
+    within daily caps; with ``require_fraud`` they go to review if the fraud score is missing too.
+    Usage is stored as totals, so a rerun counts nothing twice.
     """
     lake = Lake(spark, input_dir, output_dir)
     requests = with_availability(lake.table("decisions"), lake)
-    policies = lake.stored(POLICIES).upsert(derive_policies(requests, lake.catalogue))
-    lake.stored(CAP_USAGE).upsert(
-        policies.where(f"policy_code = {literal(NO_BUREAU_POLICY)}")
-        .groupBy(*CAP_USAGE.key)
-        .agg(*exprs("count_if(allowed) AS count_used", "sum(granted_aed) AS exposure_used_aed"))
+    policies = lake.stored(POLICIES).upsert(
+        derive_policies(requests, lake.catalogue, require_fraud)
     )
+    _store_usage(lake.stored(CAP_USAGE), policies)
     return policies.selectExpr(
         "decision_id", "policy_code", "allowed", "reason", "requires_reassessment"
     )

@@ -20,6 +20,7 @@ FILE_SCHEMA = """struct<
     report_ts string,
     subjects array<struct<emirates_id string, score string, flags array<string>>>>"""
 
+# The flags that the bureau has registered.
 DELINQUENCY_FLAGS = ("Dpd30Plus", "Dpd60Plus")
 
 REPORT_COLUMNS = (

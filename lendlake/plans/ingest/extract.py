@@ -45,7 +45,13 @@ def profile_extract(
     returns the one already taken. Each file's size, hash and row count are recorded.
     """
     lake = Lake(spark, input_dir, output_dir)
-    profiles = lake.table("source_profiles").selectExpr(
+    return export_profiles(lake, lake.table("source_profiles"), snapshot_date)
+
+
+def export_profiles(lake: Lake, live_profiles: DataFrame, snapshot_date: date) -> DataFrame:
+    """The export itself, for profiles from any source, such as ``spark.read.jdbc``."""
+    spark = lake.spark
+    profiles = live_profiles.selectExpr(
         *(
             column if column == "dob" else f"nullif({column}, '') AS {column}"
             for column in ("internal_uuid", *ATTRIBUTES)

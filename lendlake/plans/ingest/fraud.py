@@ -39,6 +39,7 @@ SCORE_COLUMNS = (
     "raw_res_object_id",
 )
 
+# The bands and reason codes that the provider has registered.
 RISK_BANDS = ("low", "medium", "high", "block")
 REASON_CODES = (
     "NEW_DEVICE",

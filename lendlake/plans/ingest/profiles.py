@@ -15,6 +15,7 @@ from lendlake.sources.lake import Lake
 from lendlake.sources.landed_files import read_landed_files
 from lendlake.sources.store import TableSpec
 
+# The columns of an export, in order, and the know-your-customer statuses that are registered.
 ATTRIBUTES = ("full_name", "dob", "phone_e164", "email_norm", "emirates_id", "kyc_status")
 HEADER = ("internal_uuid", *ATTRIBUTES, "effective_ts")
 KYC_STATUSES = ("pending", "verified", "rejected")

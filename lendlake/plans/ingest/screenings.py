@@ -12,6 +12,7 @@ from lendlake.plans.ingest.loading import Feed, load_feed
 from lendlake.sources.lake import Lake
 from lendlake.sources.store import TableSpec
 
+# The outcomes that the vendor has registered.
 SCREENING_STATUSES = ("clear", "potential_match", "match", "error", "in_progress")
 
 

@@ -14,6 +14,7 @@ from lendlake.sources.lake import Lake
 from lendlake.sources.runs import new_run_id
 from lendlake.sources.store import TableSpec
 
+# The layers that can be published.
 LAYERS = ("bronze", "silver", "gold", "mart", "cross_db")
 
 # Merging by time means that repeating an old run cannot move a marker backwards.

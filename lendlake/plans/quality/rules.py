@@ -19,6 +19,7 @@ from lendlake.sources.catalogue import Catalogue, as_configuration
 from lendlake.sources.config_files import read_config
 from lendlake.sources.lake import Lake
 
+# The severities, quality dimensions and threshold operators that a rule may name.
 MUST_PASS, WARN = "MUST_PASS", "WARN"
 DIMENSIONS = ("completeness", "uniqueness", "validity", "consistency", "timeliness", "referential")
 COMPARISONS = {

@@ -23,6 +23,10 @@ VIOLATION_LOG = TableSpec("audit/contract_violations")
 VALIDATION_TOTALS = TableSpec("audit/validation_totals")
 
 
+class ContractViolation(ValueError):
+    """Payloads do not conform to their registered schema."""
+
+
 def major_version(version: str) -> str:
     return f"substring_index({version}, '.', 1)"
 
@@ -69,11 +73,12 @@ def payload_violations(objects: DataFrame, catalogue: Catalogue) -> DataFrame:
 
 
 def payload_contract_violations(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Validate every raw JSON payload against its registered schema, listing each violation.
 
-    Violations are logged with a message, and so are the totals per source.
+    Violations are logged with a message, and so are the totals per source. If ``strict``, the job
+    then fails unless there were none.
     """
     lake, run_id = Lake(spark, input_dir, output_dir), new_run_id()
     objects = lake.table("bronze_objects").where(f"source IN ({literals(JSON_FEEDS)})")
@@ -82,6 +87,8 @@ def payload_contract_violations(
         found.selectExpr(f"{literal(run_id)} AS run_id", "*")
     )
     _report_totals(lake, run_id, objects, logged.select("source", "object_id").distinct())
+    if strict and (first := logged.first()):
+        raise ContractViolation(f"object {first.object_id}: {first.path} {first.message}")
     return logged.selectExpr("object_id", "path", "keyword", "property")
 
 

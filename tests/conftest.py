@@ -7,8 +7,9 @@ import pytest
 from lendlake.session import build_session
 from lendlake.sources.lake import Lake
 from lendlake.sources.store import StoredTable
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support.expected import Expected
+from tests.support.odd_rows import write_dirty_tables
+from tests.support.rows import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -40,23 +41,19 @@ def sample_data():
 @pytest.fixture(scope="session")
 def dirty_dir(spark, sample_data, tmp_path_factory):
     """The sample tables with optional values blanked at random and hand-made odd rows added."""
-    from tests.support.odd_rows import write_dirty_tables
-
     return write_dirty_tables(sample_data / "sf0.01", tmp_path_factory.mktemp("dirty"))
 
 
 @pytest.fixture(scope="session")
 def expected(dirty_dir):
-    from tests.support.expected import Expected
-
     return Expected(dirty_dir)
 
 
 @pytest.fixture
-def lake(spark, tmp_path):
+def lake(spark, tmp_path, settings):
     """Empty input tables and an output folder; tests add the rows that they need."""
-    from tests.support.rows import write_tables
-
+    # For a handful of rows, generating code takes longer than interpreting the expressions.
+    settings({"spark.sql.codegen.wholeStage": False, "spark.sql.codegen.factoryMode": "NO_CODEGEN"})
     write_tables(tmp_path / "input")
     return Lake(spark, tmp_path / "input", tmp_path / "output")
 

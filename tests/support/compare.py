@@ -45,6 +45,6 @@ def assert_same_rows(actual, expected):
         as_rows(expected), key=_sort_key
     )
     for found, wanted in zip(actual, expected, strict=False):
-        assert found.keys() == wanted.keys()
+        assert found.keys() == wanted.keys(), f"{list(found)} is not {list(wanted)}"
         assert all(_same(found[name], wanted[name]) for name in found), f"{found} is not {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

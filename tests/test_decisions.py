@@ -47,6 +47,18 @@ def test_a_refusal_uses_up_nothing_and_a_rerun_counts_nothing_twice(lake, run, s
     ]
 
 
+@pytest.mark.usefixtures("screened_customer")
+def test_requiring_a_fraud_score_sends_requests_to_review_and_frees_their_caps(lake, run, stored):
+    request = r.bureau_less("d1", "2025-06-25", 3, customer_key="c1")
+    r.write_tables(lake.input_dir, decisions=[request], reference_entries=[r.cap("tiny", 9, 8, 8)])
+    for require_fraud, policy, used in (
+        (False, "degraded_no_bureau", 1),
+        (True, "manual_review", 0),
+    ):
+        (derived,) = run(jobs.decision_policy_derive, require_fraud=require_fraud)
+        assert (derived["policy_code"], stored(CAP_USAGE)[0]["count_used"]) == (policy, used)
+
+
 def test_new_snapshots_hold_the_latest_inputs_and_replay_cleanly(
     spark, dirty_dir, expected, tmp_path
 ):

@@ -11,7 +11,7 @@ from lendlake.plans.quality.alerts import ALERTS
 from lendlake.plans.quality.markers import MARKERS
 from lendlake.plans.reconciliation.parity import COPIED_COLUMNS
 from lendlake.plans.schemas.registry import OBSERVED_VERSIONS, SCHEMA_REGISTRY
-from lendlake.plans.schemas.validation import VALIDATION_TOTALS, VIOLATION_LOG
+from lendlake.plans.schemas.validation import VALIDATION_TOTALS, VIOLATION_LOG, ContractViolation
 from lendlake.sources.findings import ANOMALY_LOG, RECONCILIATION_LOG
 from tests.support import rows as r
 from tests.support.compare import by, only
@@ -100,7 +100,8 @@ def test_validation_logs_messages_and_totals_and_the_registry_does_not_grow_on_r
             )
         ],
     )
-    run(jobs.payload_contract_violations)
+    with pytest.raises(ContractViolation, match="lacks the required property"):
+        run(jobs.payload_contract_violations, strict=True)
     assert by(
         "property", stored(VIOLATION_LOG)
     )["context"]["message"] == "lacks the required property context"
