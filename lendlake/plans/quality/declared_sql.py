@@ -19,8 +19,8 @@ CONFORMED_TABLES = {
     "profiles": PROFILES,
 }
 
-# The only built-in functions through which a query can have side effects.
-_CALLS_JAVA = re.compile(r"\b(reflect|try_reflect|java_method)\b", re.IGNORECASE)
+# The plan nodes through which a query can act: Java calls and external scripts.
+_SIDE_EFFECTS = ("CallMethodViaReflection", "TryReflect", "ScriptTransformation")
 
 
 def declared_query(lake: Lake, sql: str, as_of: datetime) -> DataFrame:
@@ -29,8 +29,8 @@ def declared_query(lake: Lake, sql: str, as_of: datetime) -> DataFrame:
     The text runs as a subquery, so anything but a query fails to parse. Table names are bound for
     this query alone, and the session's own views are left untouched.
     """
-    if _CALLS_JAVA.search(sql):
-        raise ValueError("declared SQL may not call Java methods")
+    if "${" in sql:
+        raise ValueError("declared SQL may not read settings, which include secrets")
     words = set(re.findall(r"\w+", sql.lower()))
     tables = {name: lake.table(name) for name in words & INPUT_SCHEMAS.keys()}
     tables |= {
@@ -41,4 +41,8 @@ def declared_query(lake: Lake, sql: str, as_of: datetime) -> DataFrame:
     if tables:
         bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
         query = f"WITH {bindings} {query.replace('{', '{{').replace('}', '}}')}"
-    return lake.spark.sql(query, {"as_of": as_of} if ":as_of" in sql else None, **tables)
+    rows = lake.spark.sql(query, {"as_of": as_of} if ":as_of" in sql else None, **tables)
+    plan = rows._jdf.queryExecution().analyzed().toJSON()
+    if any(node in plan for node in _SIDE_EFFECTS):
+        raise ValueError("declared SQL may not call Java methods or scripts")
+    return rows

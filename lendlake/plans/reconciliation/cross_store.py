@@ -1,6 +1,5 @@
 """The daily reconciliation of all stores, and the cheap tamper check that can run in between."""
 
-import secrets
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import partial
@@ -58,10 +57,11 @@ def snapshot_replay_sample(
 ) -> DataFrame:
     """Replay a random share of the last day's snapshots, at least one, as a cheap tamper check.
 
-    The draw is unpredictable unless a ``seed`` is given. The seed is logged, so it can be repeated.
+    The draw follows from ``as_of``, so a failed check cannot be rerun until it passes. Give a
+    ``seed`` to make it unpredictable; the seed is logged either way.
     """
     lake = Lake(spark, input_dir, output_dir)
-    seed = secrets.randbits(62) if seed is None else seed
+    seed = int(as_of.timestamp()) if seed is None else seed
     recent = _recent_snapshots(lake, as_of)
     population = recent.count()
     drawn = _draw(recent, max(1, int(population * share)), population, seed)

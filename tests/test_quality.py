@@ -121,6 +121,9 @@ def test_declared_sql_can_only_read(lake, tmp_path):
         f"SELECT 1) {target} (SELECT 1",
         "SELECT 1; SET a = b",
         "SELECT java_method('java.lang.System', 'getProperty', 'user.home')",
+        "SELECT (SELECT IDENTIFIER('ref' || 'lect')('java.util.UUID', 'randomUUID'))",
+        f"SELECT TRANSFORM(id) USING 'touch {tmp_path}/written' FROM range(1)",
+        "SELECT '${spark.master}'",
         "SELECT raise_error('at run time') FROM range(1)",
         "decisions",
     ]
