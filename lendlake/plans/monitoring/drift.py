@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.functions.documents import members_at, number_at, with_json_object
+from lendlake.functions.documents import members_at, with_json_object
 from lendlake.functions.sql import exprs, literal, literals, map_of
 from lendlake.functions.times import day_of, month_of
 from lendlake.operators.baselines import with_preceding_days
-from lendlake.operators.ordered import with_totals_before
-from lendlake.plans.decisions.evidence import JSON_MEMBERS, all_snapshots
+from lendlake.operators.distributions import shift_from_baseline
+from lendlake.plans.decisions.evidence import JSON_MEMBERS, all_snapshots, with_signals
 from lendlake.plans.ingest.bureau import BUREAU, DELINQUENCY_FLAGS, bureau_files, flag_name
 from lendlake.plans.ingest.fraud import FRAUD, REASON_CODES, RISK_BANDS
 from lendlake.plans.ingest.profiles import KYC_STATUSES, PROFILES
@@ -25,9 +25,8 @@ REGISTERED_VALUES = {
     "kyc_status": KYC_STATUSES,
 }
 
-SCORE_FEATURES = {"fraud_score": "$.fraud.score", "bureau_score": "$.aecb.bureau_score"}
+SCORE_FEATURES = ("fraud_score", "bureau_score")
 PSI_BIN_EDGES = range(100, 1000, 100)
-PSI_LEAST_SHARE = 0.0001
 
 # Approximate percentiles are off by at most one rank in this many.
 PERCENTILE_ACCURACY = 10_000
@@ -123,59 +122,18 @@ def input_distribution_shift(
     """Measure each later month's drift in the scores that decisions used, against a baseline month.
 
     ``ks`` is the exact Kolmogorov-Smirnov distance and ``psi`` the population stability index over
-    bins of 100 points. Both are computed from counts per distinct score.
+    bins of 100 points.
     """
     snapshots = all_snapshots(Lake(spark, input_dir, output_dir)).selectExpr(
-        "inputs", f"{month_of(day_of('snapshot_ts'))} AS month"
+        "inputs", f"{month_of(day_of('snapshot_ts'))} AS period"
     )
-    baseline = literal(baseline_month)
-    features = ", ".join(
-        f"{literal(f)}, {number_at('doc', at)}" for f, at in SCORE_FEATURES.items()
-    )
-    counts = materialize(
-        with_json_object(snapshots.where(f"month >= {baseline}"), "inputs", "doc")
-        .selectExpr("month", f"stack({len(SCORE_FEATURES)}, {features}) AS (feature, value)")
+    scores = (
+        with_signals(snapshots.where(f"period >= {literal(baseline_month)}"))
+        .unpivot("period", list(SCORE_FEATURES), "feature", "value")
         .where("value IS NOT NULL")
-        .groupBy("feature", "month", "value")
-        .count()
-    )
-    # One number per feature and calendar month.
-    sizes = dict(counts.groupBy(F.expr("concat(feature, month)")).sum("count").collect())
-    later = sorted({key[-len(baseline_month) :] for key in sizes} - {baseline_month})
-    size_of = map_of(sizes, "string, bigint")
-
-    shares = (
-        counts.selectExpr(
-            "feature",
-            "value",
-            f"IF(month = {baseline}, 0, count) AS own",
-            f"IF(month = {baseline}, count, 0) AS base",
-            f"explode(IF(month = {baseline}, array({literals(later)}), array(month))) AS month",
-        )
-        .groupBy("feature", "month", "value")
-        .agg(*exprs("sum(own) AS own", "sum(base) AS base"))
-    )
-    totals = {"own_below": ("sum", "own"), "base_below": ("sum", "base")}
-    cumulated = with_totals_before(shares, ["feature", "month"], ["value"], **totals).selectExpr(
-        "*",
-        f"{size_of}[concat(feature, month)] AS n",
-        f"{size_of}[concat(feature, {baseline})] AS base_n",
-        f"{' + '.join(f'int(value >= {edge})' for edge in PSI_BIN_EDGES)} AS bin",
-    )
-    bins = (
-        cumulated.where("base_n IS NOT NULL")
-        .groupBy("feature", "month", "n", "bin")
-        .agg(
-            *exprs(
-                "max(abs((own_below + own) / n - (base_below + base) / base_n)) AS gap",
-                f"greatest(sum(own) / n, {literal(PSI_LEAST_SHARE)}) AS a",
-                f"greatest(sum(base) / max(base_n), {literal(PSI_LEAST_SHARE)}) AS b",
-            )
-        )
-    )
-    return bins.groupBy("feature", "month", "n").agg(
-        *exprs("max(gap) AS ks", "sum((a - b) * ln(a / b)) AS psi")
     )
+    shifts = shift_from_baseline(scores, baseline_month, PSI_BIN_EDGES)
+    return shifts.withColumnRenamed("period", "month")
 
 
 def model_version_shrinkage(

@@ -25,6 +25,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Keeps stream state, which grows with every distinct message, on disk and off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Masks the padded HMAC keys in printed plans and event logs.
     "spark.sql.redaction.string.regex": "0x[0-9A-F]{128}",
     # Jobs run many small queries, so time spent on building and compiling each one adds up.
