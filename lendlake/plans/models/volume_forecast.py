@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.sql import exprs
 from lendlake.functions.times import day_of, on_days
+from lendlake.operators.baselines import MAD_TO_SIGMA
 from lendlake.sources.lake import Lake
 
 FORECAST_COLUMNS = """
@@ -15,6 +16,9 @@ FORECAST_COLUMNS = """
     upper_bound double"""
 
 FIT_ITERATIONS = 12
+FITTED_TERMS = 8
+RECENT_DAYS = 14
+DRIFT_DEVIATIONS = 4.0
 NORMAL_95 = 1.96
 
 # Days this many deviations off, such as sales and outages, are left out of the fit.
@@ -24,31 +28,41 @@ OUTLIER_DEVIATIONS = 3.5
 WEEKDAY_PRIOR = 5.0
 
 
-def project(counts: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray]:
-    """The expected counts of the days after a daily series, and the standard deviation of each."""
+def _fit(counts: np.ndarray, days: int) -> tuple[np.ndarray, np.ndarray]:
+    """The expected count of each of ``days`` days, and which of the known ones were usual."""
     known = len(counts)
-    days = np.arange(known + horizon)
-    weekday, trend_terms = days % 7, np.column_stack([np.ones(len(days)), days - (known - 1) / 2])
-    factors, usual = np.ones(7), np.ones(known)
+    weekday = np.arange(days) % 7
+    terms = np.column_stack([np.ones(days), np.arange(days) - (known - 1) / 2])
+    factors, usual = np.ones(7), np.ones(known, bool)
     for _ in range(FIT_ITERATIONS):
         own_factor = factors[weekday[:known]]
         weights = np.sqrt(usual * own_factor)
-        line = np.linalg.lstsq(
-            trend_terms[:known] * weights[:, None], counts / own_factor * weights
-        )[0]
-        trend = np.maximum(trend_terms @ line, 0)
-        factors = (np.bincount(weekday[:known], usual * counts, 7) + WEEKDAY_PRIOR) / (
-            np.bincount(weekday[:known], usual * trend[:known], 7) + WEEKDAY_PRIOR
-        )
+        line, *_ = np.linalg.lstsq(terms[:known] * weights[:, None], counts / own_factor * weights)
+        trend = np.maximum(terms @ line, 0)
+        seen, due = (np.bincount(weekday[:known], usual * x, 7) for x in (counts, trend[:known]))
+        factors = (seen + WEEKDAY_PRIOR) / (due + WEEKDAY_PRIOR)
         expected = trend * factors[weekday]
-        residuals = (counts - expected[:known]) / np.sqrt(np.maximum(expected[:known], 1))
-        typical = max(1.0, 1.4826 * np.median(np.abs(residuals)))
-        usual = (np.abs(residuals) <= OUTLIER_DEVIATIONS * typical).astype(float)
+        misses = np.abs(counts - expected[:known]) / np.sqrt(np.maximum(expected[:known], 1))
+        usual = misses <= OUTLIER_DEVIATIONS * max(1.0, MAD_TO_SIGMA * np.median(misses))
+    return expected, usual
+
+
+def project(counts: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray]:
+    """The expected counts of the days after a daily series, and the standard deviation of each."""
+    expected, usual = _fit(counts, len(counts) + horizon)
+    past, ahead = np.maximum(expected[: len(counts)], 1), expected[len(counts) :]
+    errors = counts - expected[: len(counts)]
+
+    # Growth is rarely a straight line. As far as the latest days have left it by more than chance
+    # allows, the forecast follows them and is that much less certain.
+    drift = np.median((errors / past)[-RECENT_DAYS:])
+    by_chance = DRIFT_DEVIATIONS / np.sqrt(past[-RECENT_DAYS:].sum())
+    drift = drift if abs(drift) > by_chance else 0.0
 
     # Counts vary at least as much as a Poisson process, and the fitted terms add their own error.
-    dispersion = max(1.0, (usual * residuals**2).sum() / max(usual.sum() - 8, 1))
-    variance = dispersion * np.maximum(expected[known:], 0.5) * (1 + 11 / usual.sum())
-    return expected[known:], np.sqrt(variance)
+    dispersion = max(1.0, (errors**2 / past)[usual].sum() / max(usual.sum() - FITTED_TERMS, 1))
+    noise = dispersion * np.maximum(ahead, 0.5) * (1 + FITTED_TERMS / usual.sum())
+    return ahead * (1 + drift), np.sqrt(noise + (drift * ahead) ** 2)
 
 
 def decision_volume_forecast(

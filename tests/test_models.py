@@ -116,6 +116,13 @@ def test_forecast_intervals_hold_about_95_percent_despite_spikes(level):
     assert 0.92 <= np.mean(inside) <= 0.98
 
 
+@pytest.mark.parametrize("growth", [np.exp(np.arange(121) / 290), 1 + 0.1 * (np.arange(121) > 85)])
+def test_the_forecast_follows_a_large_series_that_leaves_its_straight_line(growth):
+    counts = np.random.default_rng(4).poisson(30_000 * growth)
+    forecast, deviation = project(counts[:107], 14)
+    assert np.mean(np.abs(counts[107:] - forecast) <= 1.96 * deviation) >= 0.85
+
+
 def test_a_type_without_training_days_gets_no_forecast(lake):
     decisions = [r.decision("a", "2025-03-01"), r.decision("b", "2025-06-16", product_type="new")]
     r.write_tables(lake.input_dir, decisions=decisions)
