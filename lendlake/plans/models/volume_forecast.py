@@ -18,7 +18,7 @@ FORECAST_COLUMNS = """
 FIT_ITERATIONS = 12
 FITTED_TERMS = 8
 RECENT_DAYS = 14
-DRIFT_DEVIATIONS = 4.0
+DRIFT_DEVIATIONS = 2.5
 NORMAL_95 = 1.96
 
 # Days this many deviations off, such as sales and outages, are left out of the fit.
@@ -54,15 +54,19 @@ def project(counts: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray]:
     errors = counts - expected[: len(counts)]
 
     # Growth is rarely a straight line. As far as the latest days have left it by more than chance
-    # allows, the forecast follows them and is that much less certain.
-    drift = np.median((errors / past)[-RECENT_DAYS:])
+    # explains, the forecast follows them, and allows for the gap to go on widening.
+    recent = usual & (np.arange(len(counts)) >= len(counts) - RECENT_DAYS)
+    gap = np.median((errors / past)[-RECENT_DAYS:])
+    if recent.sum() > RECENT_DAYS / 2:
+        gap = errors[recent].sum() / past[recent].sum()
     by_chance = DRIFT_DEVIATIONS / np.sqrt(past[-RECENT_DAYS:].sum())
-    drift = drift if abs(drift) > by_chance else 0.0
+    drift = gap - by_chance**2 / gap if abs(gap) > by_chance else 0.0
+    widening = drift * (1 + 2 * np.arange(1, horizon + 1) / RECENT_DAYS)
 
     # Counts vary at least as much as a Poisson process, and the fitted terms add their own error.
     dispersion = max(1.0, (errors**2 / past)[usual].sum() / max(usual.sum() - FITTED_TERMS, 1))
     noise = dispersion * np.maximum(ahead, 0.5) * (1 + FITTED_TERMS / usual.sum())
-    return ahead * (1 + drift), np.sqrt(noise + (drift * ahead) ** 2)
+    return ahead * (1 + drift), np.sqrt(noise + (widening * ahead) ** 2)
 
 
 def decision_volume_forecast(
