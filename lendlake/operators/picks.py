@@ -1,7 +1,8 @@
 """One row per key. These are aggregates, not windows, so a hot key shrinks before the shuffle."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,14 @@ class MergeRule:
     latest: Pick | None = None
     summed: tuple[str, ...] = ()
 
+    def keeping(self, columns: Collection[str]) -> Self:
+        """The rule for only some values. The optimizer cannot prune inside a picked struct."""
+
+        def narrowed(pick: Pick | None) -> Pick | None:
+            return pick and Pick(pick.by, tuple(value for value in pick.values if value in columns))
+
+        return replace(self, earliest=narrowed(self.earliest), latest=narrowed(self.latest))
+
     def apply(self, rows: DataFrame, key: Sequence[str], revision: str = "0") -> DataFrame:
         """One row per key. Of rows that rank the same, the greater ``revision`` is picked."""
         picks = {}

@@ -66,7 +66,7 @@ def with_signals(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def signals_at_approval(snapshots: DataFrame) -> DataFrame:
-    """The signals of each decision's earliest snapshot: what was known when it was taken."""
-    signals = with_signals(snapshots).selectExpr("decision_id", *SNAPSHOT_ORDER, *SIGNALS)
+def signals_at_approval(snapshots: DataFrame, *names: str) -> DataFrame:
+    """The named signals of each decision's earliest snapshot: what was known at the time."""
+    signals = with_signals(snapshots).selectExpr("decision_id", *SNAPSHOT_ORDER, *names)
     return earliest_per_key(signals, ["decision_id"], SNAPSHOT_ORDER).drop(*SNAPSHOT_ORDER)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.identifiers import with_name_key
+from lendlake.functions.sql import struct_of
 from lendlake.functions.times import day_of
 from lendlake.operators.joins import lookup_join
 from lendlake.operators.ordered import asof_join
@@ -27,6 +28,18 @@ REQUEST_COLUMNS = (
     "requested_amount",
     "requested_at",
 )
+EVIDENCE_DETAILS = {
+    "fraud": (
+        "provider_name",
+        "reason_codes",
+        "provider_response_ts",
+        "raw_req_object_id",
+        "raw_res_object_id",
+    ),
+    "report": ("delinquency_flags", "raw_object_id"),
+    "screening": ("match_details", "raw_object_id"),
+    "profile": ("effective_ts", "raw_object_id"),
+}
 DEFAULT_BUREAU_FRESH_DAYS = 30
 MICROS_PER_DAY = 86_400_000_000
 
@@ -39,43 +52,39 @@ def with_product(decisions: DataFrame, catalogue: Catalogue) -> DataFrame:
     )
 
 
-def with_latest_report(customers: DataFrame, lake: Lake) -> DataFrame:
+def with_latest_report(customers: DataFrame, lake: Lake, *details: str) -> DataFrame:
     """Add the struct ``report``: the newest bureau report for each row's national id."""
-    newest = F.expr(
-        """max(struct(report_ts, bureau_batch_id, bureau_score, delinquency_flags, raw_object_id))
-           AS report"""
-    )
-    reports = BUREAU.conformed(lake).groupBy("emirates_id").agg(newest)
-    return lookup_join(customers, reports, ["emirates_id"])
+    fields = ("report_ts", "bureau_batch_id", "bureau_score", *details)
+    reports = BUREAU.conformed(lake, "emirates_id", *fields)
+    newest = reports.groupBy("emirates_id").agg(F.expr(f"max({struct_of(fields)}) AS report"))
+    return lookup_join(customers, newest, ["emirates_id"])
 
 
-def with_latest_screening(customers: DataFrame, lake: Lake) -> DataFrame:
+def with_latest_screening(customers: DataFrame, lake: Lake, *details: str) -> DataFrame:
     """Add the struct ``screening``: the newest one for each row's name and birth date."""
-    newest = F.expr(
-        "max(struct(screening_ts, aml_event_id, status, match_details, raw_object_id)) AS screening"
-    )
-    screenings = with_name_key(SCREENINGS.conformed(lake)).groupBy(*PERSON).agg(newest)
-    return lookup_join(customers, screenings, PERSON)
+    fields = ("screening_ts", "aml_event_id", "status", *details)
+    screenings = with_name_key(SCREENINGS.conformed(lake, "full_name", "dob", *fields))
+    newest = screenings.groupBy(*PERSON).agg(F.expr(f"max({struct_of(fields)}) AS screening"))
+    return lookup_join(customers, newest, PERSON)
 
 
-def with_latest_inputs(decisions: DataFrame, lake: Lake) -> DataFrame:
+def with_latest_inputs(decisions: DataFrame, lake: Lake, as_evidence: bool = False) -> DataFrame:
     """Add ``customer_known`` and the structs ``fraud``, ``report``, ``screening`` and ``profile``.
 
     Inputs are gathered per customer first, so a customer's many decisions meet them in one join.
+    ``as_evidence`` includes the details and raw object ids that a snapshot needs.
     """
-    profiles = PROFILES.conformed(lake).selectExpr(
-        "internal_uuid", "struct(internal_uuid, kyc_status, effective_ts, raw_object_id) AS profile"
-    )
-    scores = FRAUD.conformed(lake).selectExpr(
-        "decision_id",
-        """struct(provider_name, score, risk_band, reason_codes, provider_response_ts,
-                  raw_req_object_id, raw_res_object_id) AS fraud""",
-    )
-    customers = with_latest_screening(with_latest_report(lake.table("known_customers"), lake), lake)
-    customers = lookup_join(customers, profiles, ["internal_uuid"]).selectExpr(
-        "customer_key", "true AS customer_known", "report", "screening", "profile"
-    )
-    return lookup_join(decisions.join(scores, "decision_id", "left"), customers, ["customer_key"])
+    details = EVIDENCE_DETAILS if as_evidence else dict.fromkeys(EVIDENCE_DETAILS, ())
+    scores = FRAUD.conformed(lake, "decision_id", "score", "risk_band", *details["fraud"])
+    profiles = PROFILES.conformed(lake, "internal_uuid", "kyc_status", *details["profile"])
+    customers = with_latest_report(lake.table("known_customers"), lake, *details["report"])
+    customers = lookup_join(
+        with_latest_screening(customers, lake, *details["screening"]),
+        profiles.selectExpr("internal_uuid", "struct(*) AS profile"),
+        ["internal_uuid"],
+    ).selectExpr("customer_key", "true AS customer_known", "report", "screening", "profile")
+    fraud = scores.selectExpr("decision_id", "struct(*) AS fraud")
+    return lookup_join(decisions.join(fraud, "decision_id", "left"), customers, ["customer_key"])
 
 
 def decision_inputs_latest(
@@ -101,19 +110,19 @@ def with_availability(decisions: DataFrame, lake: Lake) -> DataFrame:
     """Each decision's request, with flags for the inputs that existed when it was made."""
     requests = decisions.selectExpr(*REQUEST_COLUMNS)
     first_screened = (
-        with_name_key(SCREENINGS.conformed(lake))
+        with_name_key(SCREENINGS.conformed(lake, "full_name", "dob", "screening_ts"))
         .groupBy(*PERSON)
         .agg(F.expr("min(screening_ts) AS first_screened_at"))
     )
-    profiled = PROFILES.conformed(lake).selectExpr("internal_uuid", "true AS profiled")
-    scored = FRAUD.conformed(lake).selectExpr("decision_id", "true AS scored")
+    profiled = PROFILES.conformed(lake, "internal_uuid").selectExpr("*", "true AS profiled")
+    scored = FRAUD.conformed(lake, "decision_id").selectExpr("*", "true AS scored")
     customers = lake.table("known_customers")
     known = lookup_join(lookup_join(customers, first_screened, PERSON), profiled, ["internal_uuid"])
 
     identified = lookup_join(
         requests, customers.select("customer_key", "emirates_id"), ["customer_key"]
     )
-    reports = BUREAU.conformed(lake).select("emirates_id", "report_ts", "bureau_batch_id")
+    reports = BUREAU.conformed(lake, "emirates_id", "report_ts", "bureau_batch_id")
     reported = asof_join(
         *concurrently(lake.spark, partial(materialize, identified), partial(materialize, reports)),
         on=["emirates_id"],

@@ -135,7 +135,7 @@ def decision_snapshot_write(
     lake = Lake(spark, input_dir, output_dir)
     recorded = all_snapshots(lake).select("decision_id").distinct()
     unrecorded = lake.table("decisions").join(recorded, "decision_id", "left_anti")
-    decisions = with_latest_inputs(unrecorded, lake).selectExpr(
+    decisions = with_latest_inputs(unrecorded, lake, as_evidence=True).selectExpr(
         "*",
         "string(NULL) AS supersedes_snapshot_id",
         f"CAST(NULL AS {_REASSESSMENT_TYPE}) AS reassessment",
@@ -185,7 +185,8 @@ def bureau_arrival_reassessment(
         )
     )
     waiting = approvals.join(history, "decision_id", "left").where("superseded IS NOT TRUE")
-    due = with_latest_inputs(waiting, lake).where("report.report_ts > requested_at")
+    informed = with_latest_inputs(waiting, lake, as_evidence=True)
+    due = informed.where("report.report_ts > requested_at")
     judged = with_product(due, lake.catalogue).selectExpr(
         "*",
         "latest_snapshot_id AS supersedes_snapshot_id",

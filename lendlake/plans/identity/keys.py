@@ -91,15 +91,15 @@ def feed_observations(lake: Lake) -> DataFrame:
     """One normalised observation per conformed row, with the identifiers that its feed has."""
     contact = ("phone_e164 AS phone", "email_norm AS email")
     sightings = [
-        BUREAU.conformed(lake).selectExpr(
+        BUREAU.conformed(lake, "emirates_id", "bureau_batch_id").selectExpr(
             "'aecb' AS source",
             "concat(emirates_id, '|', bureau_batch_id) AS source_record_id",
             "emirates_id",
         ),
-        FRAUD.conformed(lake).selectExpr(
+        FRAUD.conformed(lake, "decision_id", "phone_e164", "email_norm").selectExpr(
             "'fraud' AS source", "decision_id AS source_record_id", *contact
         ),
-        SCREENINGS.conformed(lake).selectExpr(
+        SCREENINGS.conformed(lake, "aml_event_id", "full_name", "dob").selectExpr(
             "'aml' AS source", "aml_event_id AS source_record_id", "full_name", "dob"
         ),
         PROFILES.conformed(lake).selectExpr(

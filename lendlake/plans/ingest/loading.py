@@ -1,7 +1,7 @@
 """What the four feeds have in common: an incremental, audited and restartable load."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,12 +75,19 @@ class Feed:
         """The usable records reduced to one row per key, separately for each ``also_by``."""
         return self.table.merge.apply(records.where("error IS NULL"), [*also_by, *self.table.key])
 
-    def conformed(self, lake: Lake) -> DataFrame:
-        """The feed's rows: as stored if the output folder has them, else parsed on the fly."""
-        stored = lake.stored(self.table)
-        if stored.exists():
-            return stored.read().where(self.complete)
-        return self.merged(self.parse(lake, self.objects(lake))).where(self.complete)
+    def conformed(self, lake: Lake, *columns: str) -> DataFrame:
+        """The feed's rows: as stored if the output folder has them, else parsed on the fly.
+
+        If ``columns`` are named, no other values are parsed, read or shuffled.
+        """
+        feed = self
+        if columns:
+            feed = replace(self, table=replace(self.table, merge=self.table.merge.keeping(columns)))
+        if (stored := lake.stored(feed.table)).exists():
+            rows = stored.read()
+        else:
+            rows = feed.merged(feed.parse(lake, feed.objects(lake)))
+        return rows.where(self.complete).selectExpr(*columns or ["*"])
 
 
 def unprocessed(

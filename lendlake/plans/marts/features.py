@@ -31,7 +31,8 @@ def customer_risk_features_latest(
         f"nullif({email_key('email_norm')}, '') AS email_norm",
     )
     newest = exprs("max(struct(provider_response_ts, decision_id, score)) AS fraud")
-    scores = FRAUD.conformed(lake).groupBy(*contact).agg(*newest)
+    fields = ("decision_id", "phone_e164", "email_norm", "provider_response_ts", "score")
+    scores = FRAUD.conformed(lake, *fields).groupBy(*contact).agg(*newest)
     customers = with_latest_screening(with_latest_report(lake.table("known_customers"), lake), lake)
     features = lookup_join(customers, scores, ["phone_e164", "email_norm"]).selectExpr(
         "customer_key",

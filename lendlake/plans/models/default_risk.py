@@ -96,7 +96,7 @@ def default_probability_model(
     """
     lake, version = Lake(spark, input_dir, output_dir), model_version or new_run_id()
     examples = materialize(
-        approvals_with_outcome(lake).selectExpr(
+        approvals_with_outcome(lake, "bureau_score", "arrears_count", "fraud_score").selectExpr(
             "account_id",
             f"IF(origination_date < {literal(test_from)}, 'train', 'test') AS split",
             "int(defaulted) AS label",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake.functions.sql import exprs, literals, with_computed
 from lendlake.functions.times import day_of
 from lendlake.operators.joins import lookup_join
-from lendlake.plans.decisions.evidence import all_snapshots, signals_at_approval
+from lendlake.plans.decisions.evidence import SIGNALS, all_snapshots, signals_at_approval
 from lendlake.sources.folders import materialize
 from lendlake.sources.lake import Lake
 
@@ -74,7 +74,7 @@ def decision_outlier_scores(
     One row per decision, with the feature that contributes most to its distance.
     """
     lake = Lake(spark, input_dir, output_dir)
-    signals = signals_at_approval(all_snapshots(lake))
+    signals = signals_at_approval(all_snapshots(lake), *SIGNALS)
     applicants = materialize(
         lake.table("decisions")
         .join(signals, "decision_id", "left")

@@ -78,13 +78,13 @@ def schema_drift_keys(
 def enum_drift(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the values of closed-list fields, map unregistered ones to ``unknown`` and warn."""
     lake = Lake(spark, input_dir, output_dir)
-    scores = FRAUD.conformed(lake).selectExpr(
+    scores = FRAUD.conformed(lake, "risk_band", "reason_codes").selectExpr(
         "posexplode(concat(array(risk_band), coalesce(reason_codes, array()))) AS (at, value)"
     )
     values = (
         scores.selectExpr("IF(at = 0, 'risk_band', 'reason_code') AS field", "value")
-        .union(SCREENINGS.conformed(lake).selectExpr("'aml_status'", "status"))
-        .union(PROFILES.conformed(lake).selectExpr("'kyc_status'", "kyc_status"))
+        .union(SCREENINGS.conformed(lake, "status").selectExpr("'aml_status'", "status"))
+        .union(PROFILES.conformed(lake, "kyc_status").selectExpr("'kyc_status'", "kyc_status"))
     )
     counts = materialize(values.where("value IS NOT NULL").groupBy("field", "value").count())
     # One row for each of the four fields, however many values a field has drifted into.

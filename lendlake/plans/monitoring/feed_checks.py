@@ -25,7 +25,8 @@ MAX_SLOW_CALL_RATE = 0.01
 SCREENING_DUE_SECONDS = 60
 MAX_LATE_SCREENING_RATE = Decimal("0.001")
 
-_LATENCY_MS = elapsed("provider_request_ts", "provider_response_ts", timedelta(milliseconds=1))
+_CALL_TIMES = ("provider_request_ts", "provider_response_ts")
+_LATENCY_MS = elapsed(*_CALL_TIMES, timedelta(milliseconds=1))
 
 
 def bureau_file_quality(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def bureau_null_score_spikes(
 ) -> DataFrame:
     """Warn on days when the share of reports without a score jumps above the previous week's."""
     daily = (
-        BUREAU.conformed(Lake(spark, input_dir, output_dir))
+        BUREAU.conformed(Lake(spark, input_dir, output_dir), "report_ts", "bureau_score")
         .where("report_ts IS NOT NULL")
         .groupBy(*exprs(f"{day_of('report_ts')} AS day"))
         .agg(
@@ -117,7 +118,8 @@ def fraud_coverage_daily(
 ) -> DataFrame:
     """Check daily that every approval has a fraud score and that few scores came slowly."""
     lake = Lake(spark, input_dir, output_dir)
-    latencies = FRAUD.conformed(lake).selectExpr("decision_id", f"{_LATENCY_MS} AS latency")
+    calls = FRAUD.conformed(lake, "decision_id", *_CALL_TIMES)
+    latencies = calls.selectExpr("decision_id", f"{_LATENCY_MS} AS latency")
     unscored = "count_if(decision_status = 'approved' AND latency IS NULL)"
     slow = f"count_if(latency > {SLOW_FRAUD_CALL_MS})"
     daily = (
@@ -145,7 +147,7 @@ def fraud_daily_percentiles(
 ) -> DataFrame:
     """Track each fraud provider's daily tail latency, in ms, and 99th percentile score."""
     daily = (
-        FRAUD.conformed(Lake(spark, input_dir, output_dir))
+        FRAUD.conformed(Lake(spark, input_dir, output_dir), "provider_name", "score", *_CALL_TIMES)
         .groupBy(
             *exprs(
                 f"{day_of('provider_request_ts')} AS day",

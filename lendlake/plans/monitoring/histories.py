@@ -54,7 +54,7 @@ def rate_mad_history(
         lake.table("decisions"), "requested_at", {"approval_rate": "decision_status = 'approved'"}
     )
     screenings = _daily_rates(
-        SCREENINGS.conformed(lake),
+        SCREENINGS.conformed(lake, "screening_ts", "status", "detail_keys"),
         "screening_ts",
         {
             "aml_potential_match_rate": "status = 'potential_match'",

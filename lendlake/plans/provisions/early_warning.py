@@ -78,7 +78,7 @@ def early_warning_limit_actions(
 
     end = literal(midnight(reporting_date + timedelta(days=1)))
     snapshots = all_snapshots(lake).where(f"snapshot_ts < {end}")
-    at_approval = signals_at_approval(snapshots).selectExpr(
+    at_approval = signals_at_approval(snapshots, "bureau_score").selectExpr(
         "decision_id", f"{VALID_BUREAU_SCORE} AS score_then"
     )
     newest = (

@@ -25,10 +25,10 @@ def with_default_date(accounts: DataFrame, exposures: DataFrame) -> DataFrame:
     return accounts.join(defaults, "account_id", "left")
 
 
-def approvals_with_outcome(lake: Lake) -> DataFrame:
+def approvals_with_outcome(lake: Lake, *signal_names: str) -> DataFrame:
     """Accounts that have a snapshot, with the signals seen at approval and ``defaulted``."""
     accounts = with_default_date(lake.table("credit_accounts"), lake.table("exposures"))
-    signals = signals_at_approval(all_snapshots(lake))
+    signals = signals_at_approval(all_snapshots(lake), *signal_names)
     return lookup_join(accounts, signals, ["decision_id"], "inner").selectExpr(
         "*", "status = 'written_off' OR default_date IS NOT NULL AS defaulted"
     )
@@ -82,7 +82,8 @@ def score_band_outcomes(
            AS bureau_band""",
         "coalesce(risk_band, 'none') AS risk_band",
     )
-    accounts = approvals_with_outcome(lake).join(provisions, "account_id", "left")
+    approvals = approvals_with_outcome(lake, "bureau_score", "risk_band")
+    accounts = approvals.join(provisions, "account_id", "left")
     return accounts.groupBy(*bands).agg(
         *exprs(
             "count(*) AS accounts",

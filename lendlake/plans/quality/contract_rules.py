@@ -40,7 +40,8 @@ def contract_rules(as_of: datetime = AS_OF, window: timedelta = timedelta(hours=
         return lake.table("decisions").where(f"requested_at {recent}")
 
     def unscored_decisions(lake: Lake) -> DataFrame:
-        return decisions(lake).join(FRAUD.conformed(lake), "decision_id", "left_anti")
+        scored = FRAUD.conformed(lake, "decision_id")
+        return decisions(lake).join(scored, "decision_id", "left_anti")
 
     def decision_ids(lake: Lake) -> DataFrame:
         return decisions(lake).groupBy("decision_id").count()

@@ -63,7 +63,8 @@ def _unpromoted_deliveries(received_before: datetime) -> Violations:
             .groupBy(F.expr("event_id AS aml_event_id"))
             .count()
         )
-        return accepted.join(SCREENINGS.conformed(lake), "aml_event_id", "left_anti")
+        promoted = SCREENINGS.conformed(lake, "aml_event_id")
+        return accepted.join(promoted, "aml_event_id", "left_anti")
 
     return Violations(events, "true", "aml_event_id", weight="count")
 
@@ -71,7 +72,8 @@ def _unpromoted_deliveries(received_before: datetime) -> Violations:
 def _unaudited_scores(lake: Lake) -> DataFrame:
     requests = FRAUD.objects(lake).selectExpr("object_id AS raw_req_object_id", "object_key")
     audited = lake.table("ingestion_runs").selectExpr("explode(objects.object_key) AS object_key")
-    scores = FRAUD.conformed(lake).join(requests, "raw_req_object_id", "left")
+    calls = FRAUD.conformed(lake, "decision_id", "raw_req_object_id")
+    scores = calls.join(requests, "raw_req_object_id", "left")
     return lookup_join(scores, audited.distinct(), ["object_key"], "left_anti")
 
 

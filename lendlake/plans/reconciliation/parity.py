@@ -77,7 +77,7 @@ def compare_bronze_silver(
         .selectExpr("feed", "day", "true AS audited")
     )
     conformed = (
-        feed.conformed(lake).selectExpr(literal(feed.name), day_of(arrival), "false")
+        feed.conformed(lake, arrival).selectExpr(literal(feed.name), day_of(arrival), "false")
         for feed, arrival in _ARRIVAL_COLUMNS
     )
     counts = (
@@ -108,7 +108,7 @@ def bronze_silver_row_parity(
 
 def compare_silver_gold(lake: Lake, run_id: str | None = None) -> DataFrame:
     """Logs and returns, per day, how many fraud scores no snapshot cites with the same value."""
-    scores = FRAUD.conformed(lake).selectExpr(
+    scores = FRAUD.conformed(lake, "decision_id", "score", "provider_request_ts").selectExpr(
         "decision_id", "score", f"{day_of('provider_request_ts')} AS day", "false AS cited"
     )
     citations = (

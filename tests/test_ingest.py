@@ -224,3 +224,9 @@ def test_a_backfill_corrects_what_an_older_parser_made_of_the_same_objects(
     assert only(stored(SCREENINGS.table), "full_name", "status") == [
         {"full_name": "Test Person", "status": "match"}
     ]
+
+
+def test_reading_some_columns_of_a_feed_parses_no_others(lake):
+    plan = FRAUD.conformed(lake, "score")._jdf.queryExecution().optimizedPlan().toString()
+    assert "$.score" in plan
+    assert "$.reason_codes" not in plan
