@@ -36,6 +36,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="lendlake", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name in jobs.__all__:

@@ -51,6 +51,7 @@ def _jump(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
             "node AS reached", "struct(reached, hops, least_seen, ended) AS onward"
         )
         paths = open_paths.selectExpr("*", "least_seen AS least_before")
+        # Many paths may reach one node. Adaptive execution splits it, as neither side is grouped.
         for _ in range(JUMPS_PER_PASS):
             paths = paths.join(onward, "reached", "left").selectExpr(
                 "node",

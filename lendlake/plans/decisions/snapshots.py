@@ -154,20 +154,8 @@ def decision_snapshot_write(
     )
 
 
-def bureau_arrival_reassessment(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    *,
-    as_of: datetime = AS_OF,
-    model_rule_version: str = MODEL_RULE_VERSION,
-) -> DataFrame:
-    """Revisit, once, each approval made without bureau data for which a report has since come.
-
-    The decision and its earlier snapshots stay as they are. The outcome is written together with
-    a superseding snapshot, and the reassessment table follows from those.
-    """
-    lake = Lake(spark, input_dir, output_dir)
+def _awaiting_reassessment(lake: Lake) -> DataFrame:
+    """Bureau-less approvals that have not been revisited, with their ``latest_snapshot_id``."""
     approvals = lake.table("decisions").where(
         f"decision_status = 'approved' AND policy_code = {literal(NO_BUREAU_POLICY)}"
     )
@@ -184,8 +172,24 @@ def bureau_arrival_reassessment(
             )
         )
     )
-    waiting = approvals.join(history, "decision_id", "left").where("superseded IS NOT TRUE")
-    informed = with_latest_inputs(waiting, lake, as_evidence=True)
+    return approvals.join(history, "decision_id", "left").where("superseded IS NOT TRUE")
+
+
+def bureau_arrival_reassessment(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: datetime = AS_OF,
+    model_rule_version: str = MODEL_RULE_VERSION,
+) -> DataFrame:
+    """Revisit, once, each approval made without bureau data for which a report has since come.
+
+    The decision and its earlier snapshots stay as they are. The outcome is written together with
+    a superseding snapshot, and the reassessment table follows from those.
+    """
+    lake = Lake(spark, input_dir, output_dir)
+    informed = with_latest_inputs(_awaiting_reassessment(lake), lake, as_evidence=True)
     due = informed.where("report.report_ts > requested_at")
     judged = with_product(due, lake.catalogue).selectExpr(
         "*",

@@ -24,10 +24,12 @@ def key_holders(customers: DataFrame, rules: Sequence[MatchRule] = MATCH_RULES)
 
 
 def rule_name(key: str) -> str:
+    """The name of the rule that a match key belongs to."""
     return f"get(array({literals(rule.name for rule in MATCH_RULES)}), {rule_rank(key)})"
 
 
 def rule_confidence(key: str) -> str:
+    """The confidence of the rule that a match key belongs to."""
     return f"get(array({literals(rule.confidence for rule in MATCH_RULES)}), {rule_rank(key)})"
 
 

@@ -60,7 +60,8 @@ def learn_weights(
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """The prior log odds of a match, and each field's log weights for agreeing and differing.
 
-    ``agreeing[present, subset]`` counts the pairs that agree on at least ``subset``.
+    ``agreeing[present, subset]`` counts the pairs that agree on at least ``subset``. Expectation
+    maximisation then finds ``m`` and ``u``: how often each field agrees among matches and others.
     """
     exact = dict(agreeing)
     for bit in (1 << at for at in _BITS):
@@ -85,49 +86,54 @@ def learn_weights(
     return float(prior), agree, differ
 
 
-def identity_probabilistic_match(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the likeliest customer for each observation that the exact rules leave unmatched.
-
-    One row per such observation that agrees with some customer on any field. ``rivals`` counts the
-    other customers that fit equally well; they share the probability. An automatic link also needs
-    two independent signals, the name being one, and no differing national id.
-    """
-    lake = Lake(spark, input_dir)
-    customers = lake.table("known_customers")
-    observations = materialize(
-        _with_fields(normalize(lake.table("identity_observations"))).selectExpr(
-            "observation_id", "emirates_id", "fields", f"{match_keys()} AS keys"
-        )
-    )
-    index = (
-        _with_subsets(_with_fields(customers))
-        .groupBy("lookup")
-        .agg(
-            *exprs(
-                "count(*) AS holders", "min(struct(created_at, customer_key, emirates_id)) AS first"
-            )
-        )
+def _agreements(observations: DataFrame, customers: DataFrame) -> DataFrame:
+    """For each distinct ``fields`` and subset of them, the customers that agree on that subset."""
+    holders = exprs(
+        "count(*) AS holders", "min(struct(created_at, customer_key, emirates_id)) AS first"
     )
+    index = _with_subsets(_with_fields(customers)).groupBy("lookup").agg(*holders)
     probes = _with_subsets(observations.select("fields").distinct())
-    hits = materialize(lookup_join(probes, index.hint("merge"), ["lookup"], "inner").drop("lookup"))
+    # Spark's size estimates ignore the exploding, so it must not choose to broadcast the index.
+    return lookup_join(probes, index.hint("merge"), ["lookup"], "inner").drop("lookup")
+
 
+def _fit(agreements: DataFrame) -> tuple[float, str]:
+    """The prior log odds of a match, and SQL for the log weight of a row's agreement."""
     # At most 3 ** len(FIELDS) rows: each field is missing, left out of the subset or in it.
     patterns = (
-        hits.groupBy("present", "subset")
+        agreements.groupBy("present", "subset")
         .agg(*exprs("sum(CAST(holders AS decimal(28,0))) AS pairs", "max(holders) AS most"))
         .collect()
     )
+    customers = max((row.most for row in patterns), default=1)
     prior, agree, differ = learn_weights(
-        {(row.present, row.subset): int(row.pairs) for row in sorted(patterns)},
-        first_guess=0.5 / max((row.most for row in patterns), default=1),
+        {(row.present, row.subset): int(row.pairs) for row in sorted(patterns)}, 0.5 / customers
     )
-    weight = " + ".join(
+    return prior, " + ".join(
         f"""CASE WHEN bit_get(subset, {bit}) = 1 THEN {literal(float(agree[bit]))}
                  WHEN bit_get(present, {bit}) = 1 THEN {literal(float(differ[bit]))} ELSE 0 END"""
         for bit in _BITS
     )
+
+
+def identity_probabilistic_match(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find the likeliest customer for each observation that the exact rules leave unmatched.
+
+    One row per such observation that agrees with some customer on any field. ``rivals`` counts the
+    other customers that fit equally well; they share the probability. An automatic link also needs
+    two independent signals, the name being one, and no differing national id.
+    """
+    lake = Lake(spark, input_dir)
+    customers = lake.table("known_customers")
+    observations = materialize(
+        _with_fields(normalize(lake.table("identity_observations"))).selectExpr(
+            "observation_id", "emirates_id", "fields", f"{match_keys()} AS keys"
+        )
+    )
+    agreements = materialize(_agreements(observations, customers))
+    prior, weight = _fit(agreements)
     best = (
-        hits.where("subset > 0")
+        agreements.where("subset > 0")
         .groupBy("fields")
         .agg(*exprs(f"max(struct({weight} AS weight, subset, holders, first)) AS best"))
     )

@@ -38,6 +38,7 @@ PRIOR_APPROVALS = 10
 # The distance that one in a thousand exceeds if the eight features are normal: sqrt of chi-squared.
 OUTLIER_DISTANCE = 5.11
 
+_AXES = range(len(FEATURES))
 _MODEL_COLUMNS = """
     product_type string, day date, earlier_approvals bigint, mean array<double>,
     precision array<double>"""
@@ -66,6 +67,19 @@ def _models_by_day(daily: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def _daily_models(applicants: DataFrame) -> DataFrame:
+    """Sum up each day's approved feature vectors ``x``, and turn the sums into models."""
+    sums = ", ".join(f"sum(approved * x[{i}])" for i in _AXES)
+    pairs = combinations_with_replacement(_AXES, 2)
+    products = ", ".join(f"sum(approved * x[{i}] * x[{j}])" for i, j in pairs)
+    daily = applicants.groupBy("product_type", "day").agg(
+        *exprs(
+            "sum(approved) AS approvals", f"array({sums}) AS sums", f"array({products}) AS products"
+        )
+    )
+    return daily.groupBy("product_type").applyInPandas(_models_by_day, _MODEL_COLUMNS)
+
+
 def decision_outlier_scores(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -86,35 +100,18 @@ def decision_outlier_scores(
             f"array({', '.join(f'double({value})' for value in FEATURES.values())}) AS x",
         )
     )
-    axes = range(len(FEATURES))
-    sums = ", ".join(f"sum(approved * x[{i}])" for i in axes)
-    products = ", ".join(
-        f"sum(approved * x[{i}] * x[{j}])" for i, j in combinations_with_replacement(axes, 2)
-    )
-    models = (
-        applicants.groupBy("product_type", "day")
-        .agg(
-            *exprs(
-                "sum(approved) AS approvals",
-                f"array({sums}) AS sums",
-                f"array({products}) AS products",
-            )
-        )
-        .groupBy("product_type")
-        .applyInPandas(_models_by_day, _MODEL_COLUMNS)
-    )
 
     def pull(i: int) -> str:
-        return " + ".join(f"precision[{i * len(axes) + j}] * d[{j}]" for j in axes)
+        return " + ".join(f"precision[{i * len(_AXES) + j}] * d[{j}]" for j in _AXES)
 
     centered = with_computed(
-        lookup_join(applicants, models, ["product_type", "day"]),
-        d=f"array({', '.join(f'x[{i}] - mean[{i}]' for i in axes)})",
+        lookup_join(applicants, _daily_models(applicants), ["product_type", "day"]),
+        d=f"array({', '.join(f'x[{i}] - mean[{i}]' for i in _AXES)})",
     )
     explained = with_computed(
-        centered, parts=f"array({', '.join(f'd[{i}] * ({pull(i)})' for i in axes)})"
+        centered, parts=f"array({', '.join(f'd[{i}] * ({pull(i)})' for i in _AXES)})"
     )
-    distance = f"sqrt(greatest({' + '.join(f'parts[{i}]' for i in axes)}, 0))"
+    distance = f"sqrt(greatest({' + '.join(f'parts[{i}]' for i in _AXES)}, 0))"
     return explained.selectExpr(
         "decision_id",
         "product_type",

@@ -84,6 +84,29 @@ def _samples(lake: Lake, detector: Detector, as_of: datetime) -> DataFrame:
     )
 
 
+def _score_newest(samples: DataFrame, longest: int) -> DataFrame:
+    """One row per detector. No baseline is longer than ``longest`` samples."""
+    newest = samples.selectExpr(
+        "*",
+        f"{trailing_samples(['detector_id'], 'at', longest)} AS earlier",
+        "first(at) OVER (PARTITION BY detector_id ORDER BY at) AS first_at",
+        "lead(true) OVER (PARTITION BY detector_id ORDER BY at) AS followed",
+    ).where("followed IS NULL")
+    baseline = "IF(size(earlier) >= needed, slice(earlier, -needed, needed), NULL) AS baseline"
+    return with_scores(newest.selectExpr("*", baseline)).selectExpr(
+        "detector_id",
+        "method",
+        "IF(baseline IS NULL, NULL, observed) AS observed_value",
+        "center AS baseline_value",
+        "observed - center AS deviation",
+        "score",
+        "IF(baseline IS NULL, 'info', reports[severity]) AS severity",
+        "baseline IS NULL AS cold_start",
+        "date(first_at) AS window_start",
+        "date(at) AS window_end",
+    )
+
+
 def anomaly_suite(
     spark: SparkSession,
     input_dir: str,
@@ -104,26 +127,7 @@ def anomaly_suite(
         raise ValueError("no detectors are configured")
     lake, run_id = Lake(spark, input_dir, output_dir), run_id or new_run_id()
     samples = reduce(DataFrame.union, (_samples(lake, detector, as_of) for detector in detectors))
-    longest = max(detector.baseline_window for detector in detectors)
-    newest = samples.selectExpr(
-        "*",
-        f"{trailing_samples(['detector_id'], 'at', longest)} AS earlier",
-        "first(at) OVER (PARTITION BY detector_id ORDER BY at) AS first_at",
-        "lead(true) OVER (PARTITION BY detector_id ORDER BY at) AS followed",
-    ).where("followed IS NULL")
-    baseline = "IF(size(earlier) >= needed, slice(earlier, -needed, needed), NULL) AS baseline"
-    scores = with_scores(newest.selectExpr("*", baseline)).selectExpr(
-        "detector_id",
-        "method",
-        "IF(baseline IS NULL, NULL, observed) AS observed_value",
-        "center AS baseline_value",
-        "observed - center AS deviation",
-        "score",
-        "IF(baseline IS NULL, 'info', reports[severity]) AS severity",
-        "baseline IS NULL AS cold_start",
-        "date(first_at) AS window_start",
-        "date(at) AS window_end",
-    )
+    scores = _score_newest(samples, max(detector.baseline_window for detector in detectors))
     common = ("detector_id", "method", "severity", "observed_value", "baseline_value", "score")
     logged = log_findings(lake.stored(ANOMALY_LOG), scores, run_id, **{n: n for n in common})
 

@@ -52,30 +52,19 @@ def _recent_conduct(exposures: DataFrame, day: str) -> DataFrame:
     )
 
 
-def early_warning_limit_actions(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    *,
-    reporting_date: date = REPORTING_DATE,
-) -> DataFrame:
-    """Flag active accounts whose risk has risen ahead of arrears, and propose what to do.
-
-    One row per account under 30 days past due that shows any of ``WARNING_SIGNS``. A significant
-    increase proposes at least stage 2 and freezes the undrawn limit; a single lesser sign halves
-    it. Nothing after the reporting date is used, and nothing is changed: these are proposals.
-    """
-    lake, day = Lake(spark, input_dir, output_dir), literal(reporting_date)
-    performing = _recent_conduct(lake.table("exposures"), day).where(
-        f"days_past_due < {STAGE_2_DAYS}"
-    )
-    accounts = staged_accounts(lake).where("status = 'active'").join(performing, "account_id")
+def _with_pd_ratio(accounts: DataFrame, lake: Lake, day: str) -> DataFrame:
+    """Add ``pd_ratio``: the twelve-month probability of default now over that at origination."""
     for name, when in (("pd_then", "origination_date"), ("pd_now", day)):
         position = accounts.selectExpr(
             "*", f"{when} AS as_of_date", "'S1' AS stage", f"{segment_on(when)} AS segment_id"
         )
         accounts = with_pd(position, name, lake.catalogue).drop("as_of_date", "stage", "segment_id")
+    ratio = "double(try_divide(pd_now.pd_value, pd_then.pd_value))"
+    return accounts.selectExpr("*", f"{ratio} AS pd_ratio")
 
+
+def _with_score_change(accounts: DataFrame, lake: Lake, reporting_date: date) -> DataFrame:
+    """Add ``bureau_score_change``: from the account's approval to its owner's newest snapshot."""
     end = literal(midnight(reporting_date + timedelta(days=1)))
     snapshots = all_snapshots(lake).where(f"snapshot_ts < {end}")
     at_approval = signals_at_approval(snapshots, "bureau_score").selectExpr(
@@ -87,15 +76,33 @@ def early_warning_limit_actions(
         .groupBy("customer_key")
         .agg(F.expr(f"max_by(bureau_score, {struct_of(SNAPSHOT_ORDER)}) AS score_now"))
     )
-    scored = lookup_join(
-        lookup_join(accounts, at_approval, ["decision_id"]), newest, ["customer_key"]
-    )
-    measured = scored.selectExpr(
-        "*",
-        f"{stage_on(day)} AS current_stage",
-        "double(try_divide(pd_now.pd_value, pd_then.pd_value)) AS pd_ratio",
-        "score_now - score_then AS bureau_score_change",
+    approved = lookup_join(accounts, at_approval, ["decision_id"])
+    scored = lookup_join(approved, newest, ["customer_key"])
+    return scored.selectExpr("*", "score_now - score_then AS bureau_score_change")
+
+
+def early_warning_limit_actions(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    reporting_date: date = REPORTING_DATE,
+) -> DataFrame:
+    """Flag active accounts whose risk has risen ahead of arrears, and propose what to do.
+
+    One row per account under 30 days past due that shows any of ``WARNING_SIGNS``. A significant
+    increase proposes at least stage 2 and freezes the undrawn limit; a single lesser sign halves
+    it. Nothing after the reporting date is used, and nothing is changed: these are proposals.
+    """
+    lake, day = Lake(spark, input_dir, output_dir), literal(reporting_date)
+    conduct = _recent_conduct(lake.table("exposures"), day)
+    performing = (
+        staged_accounts(lake)
+        .join(conduct, "account_id")
+        .where(f"status = 'active' AND days_past_due < {STAGE_2_DAYS}")
+        .selectExpr("*", f"{stage_on(day)} AS current_stage")
     )
+    measured = _with_score_change(_with_pd_ratio(performing, lake, day), lake, reporting_date)
     flagged = with_computed(measured, signs=labels_where(WARNING_SIGNS)).where("size(signs) > 0")
     significant = f"(size(signs) > 1 OR array_contains(signs, {literal(DECISIVE_SIGN)}))"
     return flagged.selectExpr(

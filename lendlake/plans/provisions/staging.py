@@ -54,6 +54,7 @@ def staged_accounts(lake: Lake, before_restaging_of: date | None = None) -> Data
 
 
 def exposures_on(lake: Lake, day: date) -> DataFrame:
+    """The balances of one day, at most one per account."""
     return lake.table("exposures").where(f"as_of_date = {literal(day)}")
 
 

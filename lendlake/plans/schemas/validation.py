@@ -28,6 +28,7 @@ class ContractViolation(ValueError):
 
 
 def major_version(version: str) -> str:
+    """The part of a version before its first dot."""
     return f"substring_index({version}, '.', 1)"
 
 

@@ -25,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Unlike Spark's default encoding, this one lets scans of stored tables skip by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keeps stream state, which grows with every distinct message, on disk and off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -19,6 +19,7 @@ RUN_COLUMNS = """
 
 
 def new_run_id() -> str:
+    """A random id. It is drawn once per run, never inside a task."""
     return str(uuid4())
 
 
