@@ -52,10 +52,11 @@ def write_tables(folder, **tables):
         if table in tables or not path.exists():
             path.mkdir(parents=True, exist_ok=True)
             number = next(_serial)
-            file = path / f"part-{number}.parquet"
+            file = path / f"_draft-{number}"
             pq.write_table(pa.Table.from_pylist(tables.get(table, []), _arrow_schema(table)), file)
-            # Streams take files in the order of their modification times.
+            # Streams take files in the order of their modification times, and need them whole.
             os.utime(file, (1_700_000_000 + number,) * 2)
+            file.rename(path / f"part-{number}.parquet")
     return str(folder)
 
 

@@ -230,3 +230,13 @@ def test_reading_some_columns_of_a_feed_parses_no_others(lake):
     plan = FRAUD.conformed(lake, "score")._jdf.queryExecution().optimizedPlan().toString()
     assert "$.score" in plan
     assert "$.reason_codes" not in plan
+
+
+def test_a_drop_folder_may_be_empty_and_a_replaced_file_is_loaded_again(spark, tmp_path):
+    folder, output = tmp_path / "drop", tmp_path / "output"
+    folder.mkdir()
+    assert jobs.bureau_folder_ingest(spark, folder, output).collect() == []
+    for score in (1, 22):
+        drop_files(folder, {"daily.xml": r.bureau_file("B1", r.subject("p1", score))["body"]})
+        reports = jobs.bureau_folder_ingest(spark, folder, output)
+        assert only(reports, "bureau_score") == [{"bureau_score": score}]

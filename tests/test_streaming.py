@@ -1,5 +1,8 @@
 """Streams cut into several batches, stopped in the middle of one and started again."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lendlake import jobs
@@ -103,3 +106,33 @@ def test_intake_takes_its_secret_as_a_parameter_and_stores_it_nowhere(lake, run,
 def test_a_stream_without_any_file_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "bronze_objects.parquet").mkdir()
     assert jobs.stream_feed_volume(spark, tmp_path).collect() == []
+
+
+def test_a_continuous_stream_picks_up_new_files_until_it_is_stopped(lake, run):
+    def wait_for_commit(version):
+        deadline = time.monotonic() + 120
+        while lake.stored(FEED_VOLUME).version() < version:
+            assert time.monotonic() < deadline, "the stream made no progress"
+            time.sleep(0.2)
+
+    r.write_tables(lake.input_dir, bronze_objects=[r.screening("e1")])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(run, jobs.stream_feed_volume, interval="1 second")
+        try:
+            wait_for_commit(1)
+            r.write_tables(lake.input_dir, bronze_objects=[r.screening("e2")])
+            wait_for_commit(2)
+        finally:
+            for query in lake.spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert only(running.result(), "objects") == [{"objects": 2}]
+
+
+def test_a_table_partitioned_into_folders_streams_with_its_partition_column(lake, tmp_path):
+    r.write_tables(lake.input_dir, bronze_objects=[r.screening("e1"), r.fraud_request("d1")])
+    folder = tmp_path / "by source"
+    lake.table("bronze_objects").write.parquet(
+        f"{folder}/bronze_objects.parquet", partitionBy="source"
+    )
+    assert by("source", jobs.stream_feed_volume(lake.spark, folder)).keys() == {"aml", "fraud_req"}

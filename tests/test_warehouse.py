@@ -136,3 +136,13 @@ def test_pseudonyms_are_not_hashed_again_when_the_erased_table_is_fed_back(
     assert "Private Name" not in str(stored(ERASED_PROFILES))
     fed_back = r.write_tables(tmp_path / "fed_back", source_profiles=stored(ERASED_PROFILES))
     assert_same_rows(jobs.profile_erasure(lake.spark, fed_back, lake.output_dir), erased)
+
+
+def test_export_and_comparison_can_be_limited_to_recent_days(lake, run):
+    decisions = [r.decision("old", "2025-05-31 23:59:59"), r.decision("new", "2025-06-01")]
+    r.write_tables(lake.input_dir, decisions=decisions, warehouse_decisions=decisions)
+    since = r.day("2025-06-01")
+    merged = run(jobs.warehouse_export_merge, since=since)
+    assert {row["decision_id"]: row["origin"] for row in merged} == {"old": "kept", "new": "staged"}
+    for job in (jobs.warehouse_fingerprint_parity, jobs.warehouse_checksum_parity):
+        assert only(run(job, since=since), "day", "passed") == [{"day": since, "passed": True}]
