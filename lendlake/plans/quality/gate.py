@@ -30,7 +30,8 @@ RULE_REGISTRY = TableSpec(
     "quality/rules",
     key=("rule_id",),
     columns=f"""
-        {_RULE_COLUMNS}, sql_check string, sql_metric string, description string, owner string""",
+        {_RULE_COLUMNS}, sql_check string, sql_metric string, description string, owner string,
+        targets array<map<string, string>>""",
 )
 RESULTS = TableSpec(
     "quality/results",
@@ -123,12 +124,13 @@ def dq_run_and_publish(
     scope: Mapping[str, str] | None = None,
     publish_layer: str | None = None,
     alert_on_green: bool = False,
+    timeout_seconds: float | None = None,
 ) -> DataFrame:
     """Run the quality rules and publish each layer whose must-pass rules all pass.
 
     ``rules`` is a list or a configuration file, by default the catalogue's rules in force. Each
     layer's rules form one run; ``publish_layer`` runs only that layer. A must-pass rule that is
-    invalid or does not run holds its layer like one that fails.
+    invalid, does not run or outlasts ``timeout_seconds`` holds its layer like one that fails.
     """
     if publish_layer not in (None, *LAYERS):
         raise ValueError(f"unknown layer {publish_layer!r}; choose from {', '.join(LAYERS)}")
@@ -140,7 +142,7 @@ def dq_run_and_publish(
     chosen = [r for r in rules if r.applies_to(scope) and publish_layer in (None, r.layer)]
 
     by_layer = defaultdict(list)
-    for result in evaluate(lake, chosen, as_of):
+    for result in evaluate(lake, chosen, as_of, timeout_seconds):
         by_layer[result.rule.layer].append(result)
     runs = [QualityRun(results, as_of, scope, layer) for layer, results in by_layer.items()]
     return record(lake, runs, alert_on_green).selectExpr(

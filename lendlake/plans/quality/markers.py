@@ -9,7 +9,7 @@ from lendlake.defaults import AS_OF
 from lendlake.functions.sql import exprs, literal, literals
 from lendlake.functions.times import elapsed
 from lendlake.operators.picks import MergeRule, Pick
-from lendlake.plans.quality.runs import GREEN, all_runs
+from lendlake.plans.quality.runs import GREEN, all_runs, green_runs
 from lendlake.sources.lake import Lake
 from lendlake.sources.runs import new_run_id
 from lendlake.sources.store import TableSpec
@@ -42,6 +42,28 @@ def current_stamp(lake: Lake, layer: str) -> str:
     return marker.last_green_run_id if marker else new_run_id()
 
 
+def roll_back_marker(lake: Lake, layer: str, dq_run_id: str, *, by: str, at: datetime) -> None:
+    """Point a layer at an earlier green run again, and log who decided so.
+
+    The run counts as green from ``at``, so only a green run after that moves the marker on.
+    """
+    chosen = green_runs(all_runs(lake), layer).where(f"dq_run_id = {literal(dq_run_id)}")
+    if chosen.isEmpty():
+        raise ValueError(f"{dq_run_id} is not a green run of the {layer} layer")
+    notes = f"moved to {dq_run_id} by {by}"
+    with lake.runs.record("roll_back_marker", scope=layer, trigger_type="manual", notes=notes):
+        lake.stored(MARKERS).upsert(
+            chosen.selectExpr(
+                f"{literal(layer)} AS layer",
+                f"{literal(at)} AS last_green_at",
+                "current_timestamp() AS recorded_at",
+                "dq_run_id AS last_green_run_id",
+            )
+        )
+        if current_stamp(lake, layer) != dq_run_id:
+            raise ValueError(f"the {layer} marker is newer than {at} and was not moved")
+
+
 def publication_markers(
     spark: SparkSession,
     input_dir: str,

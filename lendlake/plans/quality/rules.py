@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from lendlake.functions.sql import exprs, literal
 from lendlake.plans.quality.declared_sql import declared_query
-from lendlake.session import concurrently
+from lendlake.session import concurrently, time_limit
 from lendlake.sources.catalogue import Catalogue, as_configuration
 from lendlake.sources.config_files import read_config
 from lendlake.sources.lake import Lake
@@ -80,7 +80,8 @@ class Rule:
     """A number and the threshold it has to meet.
 
     The number is the row count of ``sql_check``, the single value of ``sql_metric``, or a
-    ``measure``. Measures over the same rows share one scan.
+    ``measure``. Measures over the same rows share one scan. ``targets`` may name the tables and
+    columns that the rule guards, for the registry.
     """
 
     rule_id: str
@@ -96,6 +97,7 @@ class Rule:
     description: str | None = None
     owner: str | None = None
     scope: Mapping[str, str] = field(default_factory=dict)
+    targets: Sequence[Mapping[str, str]] = ()
 
     def defect(self) -> str | None:
         """Why the rule cannot be evaluated as declared, if anything."""
@@ -159,10 +161,13 @@ def load_rules(path: str | Path) -> list[Rule]:
     return rules
 
 
-def evaluate(lake: Lake, rules: Iterable[Rule], as_of: datetime) -> list[Result]:
+def evaluate(
+    lake: Lake, rules: Iterable[Rule], as_of: datetime, timeout_seconds: float | None = None
+) -> list[Result]:
     """Evaluate rules side by side, each scan in one aggregate. A broken rule stops no other.
 
-    Only one number and a few samples per rule leave the cluster.
+    Only one number and a few samples per rule leave the cluster. A scan that outlasts
+    ``timeout_seconds`` is cancelled and counts as an error.
     """
     results, scans = [], defaultdict(list)
     for rule in rules:
@@ -171,7 +176,8 @@ def evaluate(lake: Lake, rules: Iterable[Rule], as_of: datetime) -> list[Result]
         else:
             measure = rule.measure or _declared_measure(rule, as_of)
             scans[measure.rows].append((rule, measure))
-    scanned = concurrently(lake.spark, *(partial(_scan, lake, scan) for scan in scans.values()))
+    runs = (partial(_scan, lake, scan, timeout_seconds) for scan in scans.values())
+    scanned = concurrently(lake.spark, *runs)
     results += [result for scan in scanned for result in scan]
     return sorted(results, key=lambda result: result.rule.rule_id)
 
@@ -190,7 +196,9 @@ def _declared_measure(rule: Rule, as_of: datetime) -> Violations | Metric:
     return Metric(rows, "IF(count(*) > 1, raise_error('more than one row'), max(double(value)))")
 
 
-def _scan(lake: Lake, measured: list[tuple[Rule, Violations | Metric]]) -> list[Result]:
+def _scan(
+    lake: Lake, measured: list[tuple[Rule, Violations | Metric]], timeout: float | None
+) -> list[Result]:
     columns = {f"_measure{at}": measure for at, (_, measure) in enumerate(measured)}
     prepared = (f"{measure.prepared()} AS {name}" for name, measure in columns.items())
     aggregates = (
@@ -199,10 +207,11 @@ def _scan(lake: Lake, measured: list[tuple[Rule, Violations | Metric]]) -> list[
     )
     try:
         rows = measured[0][1].rows(lake)
-        (found,) = rows.selectExpr("*", *prepared).agg(*exprs(*aggregates)).collect()
+        with time_limit(lake.spark, timeout):
+            (found,) = rows.selectExpr("*", *prepared).agg(*exprs(*aggregates)).collect()
     except (PySparkException, Py4JJavaError, ValueError) as error:
         if len(measured) > 1:
-            return [result for alone in measured for result in _scan(lake, [alone])]
+            return [result for alone in measured for result in _scan(lake, [alone], timeout)]
         # Only the kind of error is kept, because Spark's messages may quote row data.
         condition = error.getCondition() if isinstance(error, PySparkException) else None
         return [Result(measured[0][0], "error", note=condition or type(error).__name__)]

@@ -1,9 +1,12 @@
 """Spark session settings, and running independent Spark actions side by side."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
+from threading import Event, Thread
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -76,6 +79,30 @@ def _warn_once(message: str) -> None:
     logging.getLogger("lendlake").warning(message)
 
 
+@contextmanager
+def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
+    """Cancel the Spark actions of a block once they have run for too long; None sets no limit."""
+    if seconds is None:
+        yield
+        return
+    tag, finished = f"time-limit-{uuid4().hex}", Event()
+
+    def cancel_when_due() -> None:
+        # Between two stages there is nothing to cancel, so once is not enough.
+        wait = seconds
+        while not finished.wait(wait):
+            spark.sparkContext.cancelJobsWithTag(tag)
+            wait = 1
+
+    spark.sparkContext.addJobTag(tag)
+    Thread(target=cancel_when_due, daemon=True).start()
+    try:
+        yield
+    finally:
+        finished.set()
+        spark.sparkContext.removeJobTag(tag)
+
+
 def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions side by side and return their results in order.
 

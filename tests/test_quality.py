@@ -9,7 +9,7 @@ from lendlake.plans.marts.portfolio import PORTFOLIO_MART
 from lendlake.plans.marts.scorecard import SCORECARD_MART
 from lendlake.plans.quality.alerts import ALERTS
 from lendlake.plans.quality.gate import RESULTS, RULE_REGISTRY
-from lendlake.plans.quality.markers import MARKERS
+from lendlake.plans.quality.markers import MARKERS, roll_back_marker
 from lendlake.plans.quality.publication import (
     HELD_DECISIONS,
     RELEASED_DECISIONS,
@@ -35,6 +35,7 @@ NO_NEGATIVES = Rule(
     MUST_PASS,
     "gold",
     sql_check="SELECT decision_id FROM decisions WHERE requested_amount < 0",
+    targets=[{"table": "decisions"}],
 )
 
 RULE_FILES = {
@@ -112,6 +113,12 @@ def test_rules_over_the_same_rows_share_a_scan_but_not_their_errors(lake):
     assert outcomes(lake, [broken, rules[0]]) == {"broken": "error", "id > 9": "passed"}
 
 
+def test_a_runaway_rule_is_cancelled(lake):
+    endless = "SELECT max(hash(id)) FROM range(0, 1000000000000000, 1, 1)"
+    (result,) = evaluate(lake, [Rule("slow", MUST_PASS, "gold", sql_metric=endless)], AS_OF, 1)
+    assert (result.outcome, result.blocks) == ("error", True)
+
+
 def test_declared_sql_can_only_read(lake, tmp_path):
     # Made-up hostile rules.
     target = f"INSERT OVERWRITE DIRECTORY '{tmp_path}/written' USING parquet"
@@ -159,7 +166,8 @@ def test_only_a_green_run_with_stored_results_moves_the_marker(lake, run, stored
     run(jobs.dq_run_and_publish, **options)
     (marker,), (green,) = stored(MARKERS), stored(RUNS)
     assert (marker["layer"], marker["last_green_run_id"]) == ("gold", green["dq_run_id"])
-    assert by("rule_id", stored(RULE_REGISTRY)).keys() == {"no_negatives", "only_warns"}
+    targets = {row["rule_id"]: row["targets"] for row in stored(RULE_REGISTRY)}
+    assert targets == {"no_negatives": [[("table", "decisions")]], "only_warns": []}
     with crash_before(RESULTS):
         run(jobs.dq_run_and_publish, **options)
 
@@ -233,6 +241,16 @@ def test_views_follow_their_markers(lake, run):
     run(jobs.risk_portfolio_daily)
     assert visible() == (["d2"], [2])
 
+    operator = {"by": "on-call", "at": r.at("2025-06-28")}
+    with pytest.raises(ValueError, match="not a green run"):
+        roll_back_marker(lake, "gold", "first-mart", **operator)
+    with pytest.raises(ValueError, match="was not moved"):
+        roll_back_marker(lake, "gold", "first-gold", by="on-call", at=r.at("2025-06-26"))
+    roll_back_marker(lake, "gold", "first-gold", **operator)
+    run(jobs.publication_markers)
+    assert visible() == (["d1"], [2])
+    assert [row["decision_id"] for row in run(jobs.publishable_decisions)] == ["d1"]
+
 
 def test_restamping_changes_nothing_but_missing_stamps(lake, run, stored):
     decisions = [
