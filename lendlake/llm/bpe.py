@@ -1,15 +1,15 @@
 """Byte-level byte-pair encoding in linear time, and its inverse.
 
 A sequence of tokens is what merging by rank gives exactly if every two neighbours are what merging
-gives for their own bytes. So the encoder never merges a text. An Aho-Corasick automaton finds the
-longest token at each byte, and the encoder takes it, or backs off to shorter ones, until all
-neighbours are compatible. Bytes are held as Latin-1 characters because the automaton reads text.
+gives for their own bytes. So the encoder never merges a text. It takes the longest match of the
+vocabulary's automaton, and backs off to shorter tokens or to earlier choices until all neighbours
+are compatible. Bytes are held as Latin-1 characters because pyahocorasick reads text.
 """
 
 import base64
-from array import array
+import sys
 from collections.abc import Callable, Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 from math import inf
 from pathlib import Path
@@ -29,154 +29,144 @@ from lendlake.llm.corpus import or_empty, text_of
 # Contractions, words, numbers, other marks and white space; no token crosses from one to the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A task remembers this many answers of each kind, some 60 MB, for keys up to this length.
-MAX_REMEMBERED = 400_000
+# A task remembers the ids of this many pieces, some 60 MB, if they are no longer than this.
+MAX_REMEMBERED_PIECES = 500_000
 MAX_REMEMBERED_LENGTH = 48
 
 
 class _Memo(dict):
-    """A function's answers by argument. It starts afresh when it is full."""
+    """A function's answers by argument."""
 
     def __init__(self, function: Callable):
         self._function = function
 
     def __missing__(self, key):
-        answer = self._function(key)
-        if len(key) <= MAX_REMEMBERED_LENGTH:
-            if len(self) >= MAX_REMEMBERED:
-                self.clear()
-            self[key] = answer
+        answer = self[key] = self._function(key)
         return answer
 
 
+class _PieceEncoder(dict):
+    """The packed token ids of pieces of text, each worked out when it is first asked for."""
+
+    def __init__(self, ranks: dict[str, int]):
+        self._ranks = ranks
+        self._reach = max(map(len, ranks))
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for token in ranks:
+            self._automaton.add_word(token)
+        self._packed = _Memo(lambda token: np.int32(ranks[token]).tobytes())
+        self._prefix_tokens = _Memo(self._tokens_that_start)
+        self._history = _Memo(self._merges)
+        self._compatible = _Memo(lambda before: _Memo(partial(self._stay_apart, before)))
+        self._encoded = 0
+
+    def __missing__(self, piece: str) -> bytes:
+        data = piece.encode().decode("latin-1")
+        tokens = [data] if data in self._ranks else self._search(data)
+        packed = b"".join(map(self._packed.__getitem__, tokens))
+        self._encoded += 1 + len(data) // MAX_REMEMBERED_LENGTH
+        if self._encoded > MAX_REMEMBERED_PIECES:
+            self.clear()
+            self._compatible.clear()
+            self._encoded = 0
+        if len(data) <= MAX_REMEMBERED_LENGTH:
+            self[piece] = packed
+        return packed
+
+    def _search(self, data: str) -> list[str]:
+        """Compatible tokens that spell ``data``, trying the longest match first at each byte.
+
+        Only one compatible sequence ends at any byte, so a byte from which there was no way on
+        is never entered again. That keeps the search linear.
+        """
+        match, prefix_tokens = self._automaton.longest_prefix, self._prefix_tokens
+        compatible, reach = self._compatible, self._reach
+        chosen, dead_ends, at = [""], set(), 0
+        while ahead := data[at : at + reach]:
+            may_follow = compatible[chosen[-1]]
+            for token in prefix_tokens[ahead[: match(ahead)]]:
+                if may_follow[token] and (end := at + len(token)) not in dead_ends:
+                    chosen.append(token)
+                    at = end
+                    break
+            else:
+                dead_ends.add(at)
+                at -= len(chosen.pop())
+        return chosen[1:]
+
+    def _tokens_that_start(self, matched: str) -> list[str]:
+        prefixes = (matched[:length] for length in range(len(matched), 0, -1))
+        return [sys.intern(prefix) for prefix in prefixes if prefix in self._ranks]
+
+    def _merges(self, token: str) -> list[tuple[float, str, str]]:
+        """How merging builds a token: ``(rank, first part, last part)`` before each merge.
+
+        The last entry is the outcome, with an infinite rank.
+        """
+        parts, history = list(token), []
+        while True:
+            ranks = [self._ranks.get(left + right, inf) for left, right in pairwise(parts)]
+            history.append((lowest := min(ranks, default=inf), parts[0], parts[-1]))
+            if lowest == inf:
+                return history
+            at = ranks.index(lowest)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+
+    def _stay_apart(self, before: str, after: str) -> bool:
+        """Whether merging leaves two tokens side by side. The first is empty at a piece's start."""
+        right = self._history[after]
+        if not before or right[-1][1] != after:
+            return right[-1][1] == after
+        # Replay both histories by rank, and see if a merge across the border ever comes first.
+        left, i, j = self._history[before], 0, 0
+        while True:
+            (left_rank, _, tail), (right_rank, head, _) = left[i], right[j]
+            across = self._ranks.get(tail + head, inf)
+            if across < left_rank and across <= right_rank:
+                return False
+            if right_rank < left_rank:
+                j += 1
+            elif left_rank < inf:
+                i += 1
+            else:
+                return True
+
+
 class Tokenizer:
-    """A ranked vocabulary that holds all 256 bytes, and the pattern that splits text for it."""
+    """A ranked vocabulary that holds all 256 bytes, and the pattern that splits text for it.
+
+    The pattern knows the letters and digits of the Unicode version of the ``regex`` package.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
-        self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
+        self.ranks = ranks
         self.pattern = regex.compile(pattern)
 
     @classmethod
     def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
         """Read a rank file: on each line a token in Base64, a space and its rank."""
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        return cls({token: rank for token, rank in ranks.items() if token}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
     def __getstate__(self) -> dict:
         """Tasks get the vocabulary alone and build their own automaton and memos."""
         return {"ranks": self.ranks, "pattern": self.pattern}
 
+    @cached_property
+    def _pieces(self) -> _PieceEncoder:
+        return _PieceEncoder({token.decode("latin-1"): rank for token, rank in self.ranks.items()})
+
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text. The names of special tokens are ordinary text."""
         pieces = self.pattern.findall(text, concurrent=False)
-        return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, pieces)), np.int32)
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.int32)
 
     def bytes_by_id(self) -> pa.Array:
-        tokens = {rank: token.encode("latin-1") for token, rank in self.ranks.items()}
+        tokens = {rank: token for token, rank in self.ranks.items()}
         return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
 
-    @cached_property
-    def _packed_ids(self) -> _Memo:
-        def pack(piece: str) -> bytes:
-            tokens = self._tokens(piece.encode().decode("latin-1"))
-            return array("i", map(self.ranks.__getitem__, tokens)).tobytes()
-
-        return _Memo(pack)
-
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for token in self.ranks:
-            automaton.add_word(token, (len(token) - 1, token))
-        automaton.make_automaton()
-        return automaton
-
-    @cached_property
-    def _shorter(self) -> _Memo:
-        """The longest other token that a token starts with; empty for a single byte."""
-
-        def longest_prefix(token: str) -> str:
-            prefixes = (token[:length] for length in range(len(token) - 1, 0, -1))
-            return next(filter(self.ranks.__contains__, prefixes), "")
-
-        return _Memo(longest_prefix)
-
-    @cached_property
-    def _history(self) -> _Memo:
-        """How merging builds a token: ``(rank, first part, last part)`` before each merge.
-
-        The last entry is the outcome, with an infinite rank.
-        """
-
-        def merges(token: str) -> list[tuple[float, str, str]]:
-            parts, history = list(token), []
-            while True:
-                ranks = [self.ranks.get(left + right, inf) for left, right in pairwise(parts)]
-                history.append((lowest := min(ranks, default=inf), parts[0], parts[-1]))
-                if lowest == inf:
-                    return history
-                at = ranks.index(lowest)
-                parts[at : at + 2] = [parts[at] + parts[at + 1]]
-
-        return _Memo(merges)
-
-    @cached_property
-    def _compatible(self) -> _Memo:
-        """Whether merging leaves two tokens side by side. The first is empty at a piece's start."""
-        history, rank_of = self._history, self.ranks.get
-
-        def stay_apart(pair: tuple[str, str]) -> bool:
-            before, after = pair
-            right = history[after]
-            if not before or right[-1][1] != after:
-                return right[-1][1] == after
-            # Replay both histories by rank, and see if a merge across the border ever comes first.
-            left, i, j = history[before], 0, 0
-            while True:
-                (left_rank, _, tail), (right_rank, head, _) = left[i], right[j]
-                across = rank_of(tail + head, inf)
-                if across < left_rank and across <= right_rank:
-                    return False
-                if right_rank < left_rank:
-                    j += 1
-                elif left_rank < inf:
-                    i += 1
-                else:
-                    return True
-
-        return _Memo(stay_apart)
-
-    def _tokens(self, data: str) -> list[str]:
-        """Compatible tokens that spell ``data``.
-
-        Only one compatible sequence ends at any byte, so a byte from which there was no way on
-        is never tried again. That keeps the search linear.
-        """
-        if data in self.ranks:
-            return [data]
-        longest = [""] * (len(data) + 1)
-        for last, (reach, token) in self._automaton.iter(data):
-            longest[last - reach] = token
-        compatible, shorter = self._compatible, self._shorter
-        dead_end = bytearray(len(data) + 1)
-        chosen, at, token = [""], 0, longest[0]
-        while at < len(data):
-            if not token:
-                dead_end[at] = True
-                taken_back = chosen.pop()
-                at -= len(taken_back)
-                token = shorter[taken_back]
-            elif not dead_end[at + len(token)] and compatible[chosen[-1], token]:
-                chosen.append(token)
-                at += len(token)
-                token = longest[at]
-            else:
-                token = shorter[token]
-        return chosen[1:]
-
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text") -> DataFrame:
     """Add ``token_ids array<int>``, the encoding of each whole text, without a shuffle.
