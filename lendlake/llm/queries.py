@@ -145,7 +145,6 @@ def benchmark_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
         "bigint(size(item_ids)) AS n_items",
         "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
         "contaminated",
-        "hit_spans",
     )
 
 
