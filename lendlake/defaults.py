@@ -11,8 +11,3 @@ REPORTING_DATE = date(2025, 12, 31)
 
 # Delivery deadlines are agreed in Gulf Standard Time, which has no daylight saving.
 LOCAL_UTC_OFFSET_HOURS = 4
-
-# Made-up values that sign and pseudonymise the sample data. Real ones come from the Spark
-# settings named in lendlake.session.
-DEMO_WEBHOOK_SECRET = "demo-webhook-secret"
-DEMO_ERASURE_SALT = "demo-erasure-salt"

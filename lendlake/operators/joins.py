@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Eight bytes each, so at most 16 MB of hashes are broadcast.
 MAX_BROADCAST_HASHES = 2_000_000
 
+SALTS = 16
+_SKEW_HANDLING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
@@ -16,13 +19,17 @@ def lookup_join(
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle,
     and a lookup that was just grouped by the key does not. Joining on the key's hash as well
-    gives it that shuffle. A lookup that Spark finds small enough is still broadcast.
+    gives it that shuffle. A lookup that Spark finds small enough is still broadcast. In a session
+    that has turned the splitting off, each key is salted over several tasks instead.
     """
-    key_hash = f"xxhash64({', '.join(on)}) AS _key_hash"
-    joined = rows.selectExpr("*", key_hash).join(
-        lookup.selectExpr("*", key_hash), [*on, "_key_hash"], how
+    splits = all(rows.sparkSession.conf.get(name).lower() == "true" for name in _SKEW_HANDLING)
+    own = other = f"xxhash64({', '.join(on)})"
+    if not splits:
+        own, other = f"spark_partition_id() % {SALTS}", f"explode(sequence(0, {SALTS - 1}))"
+    joined = rows.selectExpr("*", f"{own} AS _spreader").join(
+        lookup.selectExpr("*", f"{other} AS _spreader"), [*on, "_spreader"], how
     )
-    return joined.drop("_key_hash")
+    return joined.drop("_spreader")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.defaults import AS_OF, DEMO_ERASURE_SALT
+from lendlake.defaults import AS_OF
 from lendlake.functions.hashing import hmac_sha256
-from lendlake.functions.sql import literal
+from lendlake.functions.sql import literal, struct_of
 from lendlake.plans.decisions.evidence import all_snapshots
 from lendlake.plans.ingest.profiles import ATTRIBUTES
 from lendlake.session import ERASURE_SALT_SETTING, secret_setting
@@ -15,6 +15,7 @@ from lendlake.sources.lake import Lake
 from lendlake.sources.store import TableSpec
 
 PSEUDONYMISED_COLUMNS = ("full_name", "phone_e164", "email_norm", "emirates_id")
+PERSONAL_COLUMNS = (*PSEUDONYMISED_COLUMNS, "dob")
 ERASED_PROFILES = TableSpec("privacy/profiles")
 
 
@@ -38,6 +39,21 @@ def pseudonymise(profiles: DataFrame, as_of: datetime, salt: str) -> DataFrame:
     )
 
 
+def current_profiles(lake: Lake) -> DataFrame:
+    """The stored profile table, with the details of those not erased taken from the live one."""
+    stored = lake.stored(ERASED_PROFILES).read()
+    live = lake.table("source_profiles").selectExpr(
+        "internal_uuid", f"{struct_of(PERSONAL_COLUMNS)} AS live"
+    )
+    return _unless_erased(stored.join(live, "internal_uuid", "left"), "live.{}").drop("live")
+
+
+def _unless_erased(profiles: DataFrame, detail: str) -> DataFrame:
+    """Replace the personal details of the profiles that are not erased."""
+    details = {name: f"IF(erased, {name}, {detail.format(name)})" for name in PERSONAL_COLUMNS}
+    return profiles.withColumns({name: F.expr(value) for name, value in details.items()})
+
+
 def profile_erasure(
     spark: SparkSession,
     input_dir: str,
@@ -48,19 +64,20 @@ def profile_erasure(
 ) -> DataFrame:
     """Pseudonymise the profiles whose deletion was requested, and count the snapshots that stay.
 
-    A profile that is stored as erased stays as it is, so pseudonyms are never hashed again. Files
-    of the table's earlier states are listed by its ``unused_folders`` and have to be purged.
+    A profile that is stored as erased stays as it is, so pseudonyms are never hashed again. The
+    table never holds anyone's details in clear, so a later request leaves nothing behind in its
+    earlier files or their backups. Read it through :func:`current_profiles`.
     """
     lake = Lake(spark, input_dir, output_dir)
     table = lake.stored(ERASED_PROFILES)
-    salt = salt or secret_setting(spark, ERASURE_SALT_SETTING, DEMO_ERASURE_SALT)
+    salt = salt or secret_setting(spark, ERASURE_SALT_SETTING)
     profiles = pseudonymise(lake.table("source_profiles"), as_of, salt)
     if table.exists():
         done = table.read().where("erased")
         profiles = profiles.join(done, "internal_uuid", "left_anti").unionByName(
             done.join(profiles, "internal_uuid", "left_semi")
         )
-    stored = table.replace(profiles)
+    table.replace(_unless_erased(profiles, "NULL"))
 
     snapshots = all_snapshots(lake).groupBy("customer_key").count()
     evidence = (
@@ -69,7 +86,7 @@ def profile_erasure(
         .groupBy("internal_uuid")
         .agg(F.expr("sum(count) AS snapshots"))
     )
-    return stored.join(evidence, "internal_uuid", "left").selectExpr(
+    return current_profiles(lake).join(evidence, "internal_uuid", "left").selectExpr(
         "internal_uuid",
         *ATTRIBUTES,
         "erased",

@@ -1,10 +1,9 @@
 """Spark session settings, and running independent Spark actions side by side."""
 
-import logging
+import os
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache
 from threading import Event, Thread
 from uuid import uuid4
 
@@ -15,28 +14,35 @@ from pyspark.sql import SparkSession
 WEBHOOK_SECRET_SETTING = "spark.lendlake.webhook.secret"
 ERASURE_SALT_SETTING = "spark.lendlake.erasure.secret"
 
-REQUIRED_SETTINGS = {
+# A JSON object that repeats a key is still JSON; the last value counts.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# Jobs add these to a session that has no value of its own for them.
+DEFAULT_SETTINGS = {
     # Split a hot join partition even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, so a stage that would need one is split instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A JSON object that repeats a key is still JSON; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# These keep stream state, which grows with every distinct message, on disk and off the heap.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_MASK_SETTING = "spark.sql.redaction.string.regex"
+_SHARED_MASK_SETTING = "spark.redaction.string.regex"
+_PADDED_HMAC_KEY = "(?:0x|X')[0-9A-F]{128}"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike Spark's default encoding, this one lets scans of stored tables skip by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Keeps stream state, which grows with every distinct message, on disk and off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Masks the padded HMAC keys in printed plans and event logs.
-    "spark.sql.redaction.string.regex": "0x[0-9A-F]{128}",
     # Jobs run many small queries, so time spent on building and compiling each one adds up.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -56,41 +62,64 @@ def build_session(
     builder = SparkSession.builder.appName("lendlake")
     if master:
         builder = builder.master(master)
-    merged = {**RECOMMENDED_SETTINGS, **REQUIRED_SETTINGS, **(settings or {})}
+    merged = {**RECOMMENDED_SETTINGS, **DEFAULT_SETTINGS, **REQUIRED_SETTINGS, **(settings or {})}
     return builder.config(map=merged).getOrCreate()
 
 
 def apply_required_settings(spark: SparkSession) -> None:
-    """Give a session that was started elsewhere the runtime settings that the jobs rely on."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Give a session the settings that jobs rely on, and mask signing keys in its plans and logs.
+
+    The settings have to outlast the job, because its result is computed later. The caller's own
+    tuning and masking pattern are kept.
+    """
+    for name, value in (_unset(spark, DEFAULT_SETTINGS) | REQUIRED_SETTINGS).items():
         spark.conf.set(name, value)
+    masked = spark.conf.get(_MASK_SETTING, None) or spark.conf.get(_SHARED_MASK_SETTING, "")
+    if _PADDED_HMAC_KEY not in masked:
+        spark.conf.set(_MASK_SETTING, "|".join(filter(None, [_PADDED_HMAC_KEY, masked])))
 
 
-def secret_setting(spark: SparkSession, name: str, demo_value: str) -> str:
-    """A secret from the session's settings or, with a warning, the one of the sample data."""
-    if value := spark.conf.get(name, None):
-        return value
-    _warn_once(f"{name} is not set; using the public value of the sample data")
-    return demo_value
+@contextmanager
+def falling_back_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use those of the settings for which the session has no value."""
+    added = _unset(spark, settings)
+    for name, value in added.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
+def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
-@cache
-def _warn_once(message: str) -> None:
-    logging.getLogger("lendlake").warning(message)
+def secret_setting(spark: SparkSession, name: str) -> str:
+    """A secret from the session's settings or the environment. There is no default.
+
+    The variable for ``spark.lendlake.webhook.secret`` is ``LENDLAKE_WEBHOOK_SECRET``.
+    """
+    variable = name.removeprefix("spark.").replace(".", "_").upper()
+    if value := spark.conf.get(name, None) or os.environ.get(variable):
+        return value
+    raise RuntimeError(f"set {name}, or the environment variable {variable}")
 
 
 @contextmanager
 def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
-    """Cancel the Spark actions of a block once they have run for too long; None sets no limit."""
+    """Cancel a block's Spark actions with a TimeoutError after so long; None sets no limit."""
     if seconds is None:
         yield
         return
-    tag, finished = f"time-limit-{uuid4().hex}", Event()
+    tag, finished, expired = f"time-limit-{uuid4().hex}", Event(), Event()
 
     def cancel_when_due() -> None:
         # Between two stages there is nothing to cancel, so once is not enough.
         wait = seconds
         while not finished.wait(wait):
+            expired.set()
             spark.sparkContext.cancelJobsWithTag(tag)
             wait = 1
 
@@ -98,6 +127,10 @@ def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
     Thread(target=cancel_when_due, daemon=True).start()
     try:
         yield
+    except Exception as error:
+        if expired.is_set():
+            raise TimeoutError(f"cancelled after {seconds} seconds") from error
+        raise
     finally:
         finished.set()
         spark.sparkContext.removeJobTag(tag)

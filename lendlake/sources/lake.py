@@ -4,7 +4,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.defaults import DEMO_WEBHOOK_SECRET
 from lendlake.session import WEBHOOK_SECRET_SETTING, apply_required_settings, secret_setting
 from lendlake.sources.catalogue import Catalogue
 from lendlake.sources.folders import Folder, scratch_folder
@@ -25,6 +24,7 @@ class Lake:
         self.spark = spark
         self.input_dir = str(input_dir).rstrip("/")
         self.output_dir = str(output_dir or scratch_folder(spark)).rstrip("/")
+        self.conformed_feeds: dict[str, DataFrame] = {}
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -70,4 +70,4 @@ class Lake:
 
     @property
     def webhook_secret(self) -> str:
-        return secret_setting(self.spark, WEBHOOK_SECRET_SETTING, DEMO_WEBHOOK_SECRET)
+        return secret_setting(self.spark, WEBHOOK_SECRET_SETTING)

@@ -4,12 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from lendlake.session import build_session
+from lendlake.session import ERASURE_SALT_SETTING, WEBHOOK_SECRET_SETTING, build_session
 from lendlake.sources.lake import Lake
 from lendlake.sources.store import StoredTable
 from tests.support.expected import Expected
 from tests.support.odd_rows import write_dirty_tables
-from tests.support.rows import write_tables
+from tests.support.rows import DEMO_ERASURE_SALT, DEMO_WEBHOOK_SECRET, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
             ),
             # Far from UTC, so that a result which depends on the session's time zone fails.
             "spark.sql.session.timeZone": "America/St_Johns",
+            WEBHOOK_SECRET_SETTING: DEMO_WEBHOOK_SECRET,
+            ERASURE_SALT_SETTING: DEMO_ERASURE_SALT,
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -35,7 +37,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_data():
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")
