@@ -31,6 +31,9 @@ class Folder:
         """Bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._child(name)).getLength()
 
+    def modified_millis(self, name: str) -> int:
+        return self._fs.getFileStatus(self._child(name)).getModificationTime()
+
     def subfolders(self, name: str = "") -> list[str]:
         entries = self._fs.listStatus(self._child(name))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
@@ -52,6 +55,12 @@ class Folder:
             stream.close()
         self.publish(draft, name)
 
+    def remove(self, name: str) -> None:
+        """Delete a child with all below it. Only for what the caller has just made itself."""
+        if not name or "/" in name or name.startswith("."):
+            raise ValueError(f"{name!r} is not the name of a child")
+        self._fs.delete(self._child(name), True)
+
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder its final name, which must still be free."""
         if self.exists(name) or not self._fs.rename(self._child(draft), self._child(name)):

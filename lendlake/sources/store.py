@@ -1,14 +1,18 @@
 """Parquet tables that a job can change atomically.
 
 A write goes to a new folder and takes effect when a numbered commit file lists that folder, so a
-stopped job leaves the old state or the new one. Written files are never changed or removed. One
-application at a time may write a table.
+stopped job leaves the old state or the new one. Files of earlier runs are never changed or removed.
+One application at a time may write a table.
 """
 
 import json
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
+from functools import partial
+from hashlib import sha256
+from itertools import groupby
 from threading import Lock
 from uuid import uuid4
 
@@ -16,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendlake.operators.joins import MAX_BROADCAST_HASHES
 from lendlake.operators.picks import MergeRule, latest_per_key
 from lendlake.sources.folders import Folder
 
@@ -24,8 +29,8 @@ MAX_FOLDERS = 16
 LARGE_BYTES = 256 << 20
 
 SMALL_WRITE_TASKS = 8
-REMEMBERED_BATCHES = 10_000
 
+_NAMED = "-named"
 _COMMIT_LOCK = Lock()
 
 
@@ -50,9 +55,18 @@ class _Commit:
     schema: str = ""
     folders: list[str] = field(default_factory=list)
     upserted: bool = False
+    # The name and folder of this commit's own write, which the next commit files for good.
     batches: list[tuple[str, str]] = field(default_factory=list)
 
 
+class _Overtaken(Exception):
+    """Another thread has folded the same writes first."""
+
+
+def _marker(batch: str) -> str:
+    return sha256(batch.encode()).hexdigest()
+
+
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Rows arranged so that a partitioned write makes few files per partition.
 
@@ -76,6 +90,8 @@ class StoredTable:
         self.spec = spec
         self._data = Folder(spark, f"{root}/{spec.name}/data")
         self._commits = Folder(spark, f"{root}/{spec.name}/commits")
+        self._batches = Folder(spark, f"{root}/{spec.name}/batches")
+        self._own_writes: list[str] = []
 
     def exists(self) -> bool:
         return self._has_version(1)
@@ -97,6 +113,8 @@ class StoredTable:
         """The rows that a named write stored, or None if it has not happened."""
         commit = self._latest()
         folder = dict(commit.batches).get(batch)
+        if folder is None and self._batches.exists(marker := _marker(batch)):
+            folder = self._batches.read_text(marker)
         return None if folder is None else self._rows(commit.schema, [folder])
 
     def absent(self, rows: DataFrame) -> DataFrame:
@@ -107,11 +125,13 @@ class StoredTable:
         return rows.join(self.read().select(*key), key, "left_anti").select(*rows.columns)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        return self._write(rows, batch=batch)
+        written = self._write(rows, batch=batch)
+        self.compact()
+        return written
 
     def insert_absent(self, rows: DataFrame) -> DataFrame:
         """Append the rows, unique by key, whose key is not stored yet."""
-        return self._write(self.absent(rows))
+        return self.append(self.absent(rows))
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Insert or update rows, unique by key. The cost follows the rows, not the table."""
@@ -120,10 +140,17 @@ class StoredTable:
         return written
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        return self._write(rows, supersedes=self._latest().folders)
+        return self._write(rows, keeping=lambda _: [])
+
+    def replace_partitions(self, rows: DataFrame, values: Collection[str]) -> DataFrame:
+        """Put rows in the place of some partitions, in one step that rewrites no others."""
+        return self._write(rows, keeping=partial(self._outside_partitions, values))
 
     def clear(self) -> None:
+        """Empty the table, and remove the files that this very object wrote."""
         self._commit(lambda commit: commit.folders.clear())
+        while self._own_writes:
+            self._data.remove(self._own_writes.pop())
 
     def compact(self) -> None:
         """If it is due, fold a write that the later ones have outgrown together with those.
@@ -131,39 +158,55 @@ class StoredTable:
         A row is then rewritten only each time the data around it doubles.
         """
         commit = self._latest()
-        if len(commit.folders) < 2:
+        writes = [list(parts) for _, parts in groupby(commit.folders, lambda f: f.split("/")[0])]
+        if len(writes) < 2:
             return
-        sizes = [self._data.size(folder) for folder in commit.folders]
+        sizes = [sum(map(self._data.size, parts)) for parts in writes]
         for first, size in enumerate(sizes[:-1]):
             if size <= sum(sizes[first + 1 :]) and (len(sizes) > MAX_FOLDERS or size > LARGE_BYTES):
-                folders = commit.folders[first:]
-                self._write(self._rows(commit.schema, folders, commit.upserted), supersedes=folders)
+                self._fold(commit, [folder for parts in writes[first:] for folder in parts])
                 return
 
+    def _fold(self, commit: _Commit, folders: list[str]) -> None:
+        def others(current: list[str]) -> list[str]:
+            if not set(folders) <= set(current):
+                raise _Overtaken
+            return [folder for folder in current if folder not in folders]
+
+        rows = self._rows(commit.schema, folders, commit.upserted)
+        with suppress(_Overtaken):
+            self._write(rows if self.spec.partition_by else rows.hint("rebalance"), keeping=others)
+
     def drop_partitions(self, values: Collection[str]) -> None:
         """Take partitions, named by the first partition column, out of the table."""
-        dropped = {f"{self.spec.partition_by[0]}={value}" for value in values}
 
+        def drop(commit: _Commit) -> None:
+            commit.folders = self._outside_partitions(values, commit.folders)
+
+        self._commit(drop)
+
+    def _outside_partitions(self, values: Collection[str], folders: list[str]) -> list[str]:
         def partitions(folder: str) -> list[str]:
             if "/" in folder:
                 return [folder]
             return [f"{folder}/{name}" for name in self._data.subfolders(folder)]
 
-        def drop(commit: _Commit) -> None:
-            listed = (path for folder in commit.folders for path in partitions(folder))
-            commit.folders = [path for path in listed if path.split("/")[1] not in dropped]
-
-        self._commit(drop)
+        dropped = {f"{self.spec.partition_by[0]}={value}" for value in values}
+        listed = (path for folder in folders for path in partitions(folder))
+        return [path for path in listed if path.split("/")[1] not in dropped]
 
     def unused_folders(self) -> list[str]:
-        """Paths that the table does not read. They may be removed while no job is using it."""
+        """Paths that the table does not read. They may be removed while no job is using it.
+
+        Named writes are not among them, because repeating one returns its rows.
+        """
         live = set(self._latest().folders)
         partly_live = {folder.split("/")[0] for folder in live if "/" in folder}
         found = []
         for folder in self._data.subfolders():
             if folder in partly_live:
                 found += [f"{folder}/{name}" for name in self._data.subfolders(folder)]
-            else:
+            elif not folder.endswith(_NAMED):
                 found.append(folder)
         return [f"{self._data.path}/{folder}" for folder in found if folder not in live]
 
@@ -186,6 +229,10 @@ class StoredTable:
     def _commit(self, change: Callable[[_Commit], None]) -> None:
         with _COMMIT_LOCK:
             commit = self._latest()
+            while commit.batches:
+                batch, folder = commit.batches.pop()
+                if not self._batches.exists(marker := _marker(batch)):
+                    self._batches.create_text(marker, folder)
             change(commit)
             commit.version += 1
             self._commits.create_text(f"{commit.version:010}.json", json.dumps(asdict(commit)))
@@ -196,23 +243,40 @@ class StoredTable:
             return self.spark.createDataFrame([], schema)
         names = schema.fieldNames()
         reader = self.spark.read.schema(schema.add("write_id", "string"))
-        paths = [f"{self._data.path}/{folder}" for folder in folders]
-        rows = reader.option("basePath", self._data.path).parquet(*paths)
-        if upserted and len(folders) > 1:
+        reader = reader.option("basePath", self._data.path)
+        oldest, *newer = (f"{self._data.path}/{folder}" for folder in folders)
+        if not (upserted and newer):
+            return reader.parquet(oldest, *newer).selectExpr(*names)
+        merged = self._merged(reader.parquet(oldest), reader.parquet(*newer))
+        return merged.selectExpr(*(name for name in names if name in merged.columns))
+
+    def _merged(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """One row per key. While changes are few, the base rows that they miss are not shuffled."""
+
+        def one_per_key(rows: DataFrame) -> DataFrame:
             version = "bigint(substr(write_id, 2, 10))"
             if self.spec.merge:
-                rows = self.spec.merge.apply(rows, self.spec.key, version)
-            else:
-                rows = latest_per_key(rows, self.spec.key, [version])
-        return rows.selectExpr(*names)
+                return self.spec.merge.apply(rows, self.spec.key, version)
+            return latest_per_key(rows, self.spec.key, [version])
+
+        if changes.count() > MAX_BROADCAST_HASHES:
+            return one_per_key(base.unionByName(changes))
+        key_hash = f"xxhash64({', '.join(self.spec.key)})"
+        changed = F.broadcast(changes.selectExpr(f"{key_hash} AS _changed"))
+        touched, untouched = (
+            base.join(changed, F.expr(f"{key_hash} = _changed"), how) for how in ("semi", "anti")
+        )
+        merged = one_per_key(touched.unionByName(changes))
+        return merged.union(untouched.select(*merged.columns))
 
     def _write(
         self,
         rows: DataFrame,
         batch: str | None = None,
         upsert: bool = False,
-        supersedes: Collection[str] = (),
+        keeping: Callable[[list[str]], list[str]] | None = None,
     ) -> DataFrame:
+        """Store rows beside the present folders, or beside those of them that ``keeping`` picks."""
         if batch is not None and (earlier := self.batch(batch)) is not None:
             return earlier
         if self.spec.columns:
@@ -221,18 +285,19 @@ class StoredTable:
         if partition_by:
             rows = clustered(rows, partition_by)
         version = self.version()
-        folder = f"write_id=v{version + 1:010}-{uuid4().hex[:12]}"
+        folder = f"write_id=v{version + 1:010}-{uuid4().hex[:12]}{_NAMED * (batch is not None)}"
         rows.write.parquet(f"{self._data.path}/{folder}", partitionBy=partition_by)
+        self._own_writes.append(folder)
         schema = rows.schema.json()
         written = self._rows(schema, [folder])
 
         def add(commit: _Commit) -> None:
             commit.schema = schema
-            commit.folders = [*(kept for kept in commit.folders if kept not in supersedes), folder]
+            commit.folders = [*(keeping or list)(commit.folders), folder]
             commit.upserted |= upsert
             if batch is not None:
-                commit.batches = [*commit.batches, (batch, folder)][-REMEMBERED_BATCHES:]
+                commit.batches.append((batch, folder))
 
-        if not version or supersedes or batch is not None or not written.isEmpty():
+        if not version or keeping or batch is not None or not written.isEmpty():
             self._commit(add)
         return written

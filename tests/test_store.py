@@ -41,6 +41,42 @@ def test_a_named_batch_counts_once_even_after_compaction(lake, pairs, monkeypatc
     assert len(table.read().inputFiles()) <= 2
 
 
+def test_no_batch_name_is_forgotten_and_logs_stay_compact(lake, pairs, monkeypatch):
+    monkeypatch.setattr("lendlake.sources.store.MAX_FOLDERS", 2)
+    table = lake.stored(TableSpec("log"))
+    for batch in range(6):
+        table.append(pairs(a=batch), f"run/{batch}")
+    assert [tuple(row) for row in table.append(pairs(a=99), "run/0").collect()] == [("a", 0)]
+    assert content(table) == [("a", batch) for batch in range(6)]
+    assert len(table.read().inputFiles()) < 6
+    assert len(table._latest().batches) <= 1
+
+
+def test_a_small_upsert_leaves_the_other_rows_unshuffled(lake, pairs, settings):
+    settings({"spark.sql.adaptive.enabled": False})
+    table = lake.stored(PLAIN)
+    table.upsert(lake.spark.range(20_000).selectExpr("string(id) AS k", "int(id) AS v"))
+    table.upsert(pairs(**{"7": -1, "new": -2}))
+    rows = table.read()
+    assert dict(rows.collect()) == {str(n): n for n in range(20_000)} | {"7": -1, "new": -2}
+
+    def shuffled(node):
+        written = node.metrics().get("shuffleRecordsWritten")
+        below = (shuffled(node.children().apply(at)) for at in range(node.children().size()))
+        return (written.get().value() if written.isDefined() else 0) + sum(below)
+
+    assert 0 < shuffled(rows._jdf.queryExecution().executedPlan()) <= 3
+
+
+def test_clearing_removes_only_the_files_of_the_same_run(lake, pairs):
+    earlier = lake.stored(PLAIN).append(pairs(a=1)).inputFiles()
+    table = lake.stored(PLAIN)
+    own = table.append(pairs(b=2)).inputFiles()
+    table.clear()
+    assert content(table) == []
+    assert [file for file in earlier + own if Path(file.removeprefix("file:")).exists()] == earlier
+
+
 def test_compaction_leaves_a_large_first_write_in_place(lake, pairs, monkeypatch):
     monkeypatch.setattr("lendlake.sources.store.MAX_FOLDERS", 2)
     table = lake.stored(PLAIN)
