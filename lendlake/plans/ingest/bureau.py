@@ -47,7 +47,8 @@ def _read_xml(bodies: pa.Array) -> pa.Array:
 
     def file(body: bytes) -> tuple | None:
         try:
-            root = ElementTree.fromstring(body)
+            # Bodies are UTF-8, whatever encoding they declare.
+            root = ElementTree.fromstring(body, ElementTree.XMLParser(encoding="utf-8"))
         except (ElementTree.ParseError, ValueError, LookupError):
             return None
         subjects = [subject(element) for element in root.iter("Subject")]

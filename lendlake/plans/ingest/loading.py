@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,20 +76,45 @@ class Feed:
         """The usable records reduced to one row per key, separately for each ``also_by``."""
         return self.table.merge.apply(records.where("error IS NULL"), [*also_by, *self.table.key])
 
+    def loaded(self, lake: Lake) -> DataFrame:
+        """The rows of the stored table, however far loading has come."""
+        return lake.stored(self.table).read().where(self.complete)
+
     def conformed(self, lake: Lake, *columns: str) -> DataFrame:
-        """The feed's rows: as stored if the output folder has them, else parsed on the fly.
+        """The rows that all of the feed's objects give, whatever has been stored so far.
 
-        If ``columns`` are named, no other values are parsed, read or shuffled.
+        A backfill or a limited load stores only some, so the objects that the ledger lacks are
+        parsed on the fly and merged in. If ``columns`` are named, no other values are parsed, read
+        or shuffled.
         """
-        feed = self
-        if columns:
-            feed = replace(self, table=replace(self.table, merge=self.table.merge.keeping(columns)))
-        if (stored := lake.stored(feed.table)).exists():
-            rows = stored.read()
-        else:
-            rows = feed.merged(feed.parse(lake, feed.objects(lake)))
+        rows = lake.conformed_feeds.get(self.name)
+        if rows is None:
+            merge = self.table.merge.keeping(columns) if columns else self.table.merge
+            rows, _ = replace(self, table=replace(self.table, merge=merge))._caught_up(lake)
         return rows.where(self.complete).selectExpr(*columns or ["*"])
 
+    def conform_once(self, lake: Lake) -> None:
+        """Do now whatever parsing ``conformed`` needs, for a job that will ask several times."""
+        rows, parses = self._caught_up(lake)
+        lake.conformed_feeds[self.name] = materialize(rows) if parses else rows
+
+    def _caught_up(self, lake: Lake) -> tuple[DataFrame, bool]:
+        """The merged rows, and whether reading them parses any objects."""
+        stored = lake.stored(self.table)
+        if not stored.exists():
+            return self.merged(self.parse(lake, self.objects(lake))), True
+        pending = unprocessed(self.objects(lake), lake.stored(self.ledger))
+        if pending is None:
+            return stored.read(), False
+        fresh = self.merged(self.parse(lake, pending))
+        both = stored.read().select(*fresh.columns).union(fresh)
+        return self.table.merge.apply(both, self.table.key), True
+
+
+def conform_once(lake: Lake, *feeds: Feed) -> None:
+    """Parse several feeds side by side, each once for the rest of a job."""
+    concurrently(lake.spark, *(partial(feed.conform_once, lake) for feed in feeds))
+
 
 def unprocessed(
     objects: DataFrame, ledger: StoredTable, max_objects: int | None = None
@@ -126,7 +152,7 @@ def load_feed(
     ledger = lake.stored(feed.ledger)
     pending = unprocessed(objects, ledger, max_objects)
     if pending is None:
-        return feed.conformed(lake)
+        return feed.loaded(lake) if ledger.exists() else feed.conformed(lake)
 
     with lake.runs.record(feed.name, parser_version=__version__) as run:
         run_id = f"{literal(run.run_id)} AS run_id"
@@ -156,4 +182,4 @@ def load_feed(
             )
         finally:
             records.unpersist()
-    return feed.conformed(lake)
+    return feed.loaded(lake)

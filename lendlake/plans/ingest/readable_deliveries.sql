@@ -12,6 +12,7 @@ WITH accepted AS (
 )
 SELECT object_id, received_at, event_id, t[4] AS full_name, try_cast(dob_text AS DATE) AS dob,
        coalesce(try_cast(time_text AS TIMESTAMPTZ), received_at) AS screening_ts,
+       time_text IS NOT NULL AS is_timed,
        lower(coalesce(t[5], 'unknown')) AS status,
        list_sort(coalesce(json_keys(doc, '$.match_details'), [])) AS detail_keys
 FROM fields

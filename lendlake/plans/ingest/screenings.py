@@ -65,6 +65,7 @@ def screening_records(objects: DataFrame, secret: str) -> DataFrame:
         f"{_filled_string('$.subject.full_name')} AS full_name",
         "dob",
         "object_id AS raw_object_id",
+        "stated_ts",
         "coalesce(stated_ts, received_at) AS screening_ts",
         f"lower(coalesce({_filled_string('$.status')}, 'unknown')) AS status",
         "to_json(variant_get(payload, '$.match_details')) AS match_details",

@@ -1,9 +1,12 @@
 """Raw files dropped into a folder, seen as rows of the ``bronze_objects`` table."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendlake.functions.sql import literal
+from lendlake.sources.folders import Folder, small_frame
 from lendlake.sources.schemas import INPUT_SCHEMAS
 
 # Folder names by which senders say what a file is about.
@@ -14,7 +17,7 @@ _FILE_STEM = r"([^/]+)\.[^./]+$"
 def read_landed_files(
     spark: SparkSession, folder: str, source: str, pattern: str, provider_name: str | None = None
 ) -> DataFrame:
-    """One raw object per non-empty file below ``folder`` whose name matches ``pattern``.
+    """One raw object per file below ``folder`` whose name matches ``pattern``.
 
     The external id comes from a folder such as ``decision_id=D1``, else from the file's name.
     A file that is replaced gets a new object id, and so is loaded again as a later version.
@@ -24,7 +27,7 @@ def read_landed_files(
         .options(recursiveFileLookup=True, pathGlobFilter=pattern)
         .load(str(folder))
     )
-    return files.selectExpr(
+    return files.unionByName(_empty_files(files)).selectExpr(
         "xxhash64(path, modificationTime, length) AS object_id",
         f"{literal(source)} AS source",
         "path AS object_key",
@@ -34,3 +37,20 @@ def read_landed_files(
         f"string({literal(provider_name)}) AS provider_name",
         "string(content) AS body",
     ).to(StructType.fromDDL(INPUT_SCHEMAS["bronze_objects"]))
+
+
+def _empty_files(files: DataFrame) -> DataFrame:
+    """The files of no bytes, which are in Spark's listing but which its reader skips."""
+    spark = files.sparkSession
+    uris = ({"uri": unquote(uri).replace(":///", ":/")} for uri in files.inputFiles())
+    read = files.selectExpr("path AS uri")
+    skipped = small_frame(spark, uris, "uri string").join(read, "uri", "left_anti")
+
+    def described(uri: str) -> dict:
+        folder, _, name = uri.rpartition("/")
+        return {"path": uri, "millis": Folder(spark, folder).modified_millis(name)}
+
+    found = (described(row.uri) for row in skipped.toLocalIterator())
+    return small_frame(spark, found, "path string, millis bigint").selectExpr(
+        "path", "timestamp_millis(millis) AS modificationTime", "0L AS length", "X'' AS content"
+    )

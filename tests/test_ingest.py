@@ -240,3 +240,37 @@ def test_a_drop_folder_may_be_empty_and_a_replaced_file_is_loaded_again(spark, t
         drop_files(folder, {"daily.xml": r.bureau_file("B1", r.subject("p1", score))["body"]})
         reports = jobs.bureau_folder_ingest(spark, folder, output)
         assert only(reports, "bureau_score") == [{"bureau_score": score}]
+
+
+def test_a_partial_table_changes_nothing_for_later_jobs(lake, run):
+    person = {"full_name_norm": "test person", "dob": r.day("1990-01-01")}
+    r.write_tables(
+        lake.input_dir,
+        bronze_objects=[
+            r.screening("old", when="2025-05-01", status="odd"),
+            r.screening("old", "Renamed", when="2025-06-24", status="odd"),
+            r.screening("older", "Other", when="2025-04-01", status="odd"),
+            r.fraud_request("d", "2025-06-20 23:59:59"),
+            r.fraud_response("d", "2025-06-21"),
+        ],
+        known_customers=[r.customer("c", **person)],
+        decisions=[r.decision("d", customer_key="c", product_type="card_alt")],
+    )
+    run(jobs.silver_backfill)
+    assert run(jobs.decision_policy_derive)[0]["reason"] == "bureau_required_for_product"
+    assert run(jobs.decision_snapshot_write)[0]["input_sources"] == ["aml", "fraud"]
+    assert by("rule_id", run(jobs.dq_validity_rules))["silver_aml_status_in_enum"]["metric_value"] == 2
+
+
+def test_empty_files_are_logged_and_declared_encodings_are_ignored(lake, stored, tmp_path):
+    folder = tmp_path / "drop é%20"
+    folder.mkdir()
+    (folder / "no bytes.xml").touch()
+    for encoding in ("ISO-8859-1", "UTF-16"):
+        body = r.bureau_file(f"é-{encoding}", r.subject(r.national_id(1)))["body"]
+        declaration = f'<?xml version="1.0" encoding="{encoding}"?>'
+        (folder / f"{encoding}.xml").write_text(declaration + body, encoding="utf-8")
+    for _ in range(2):
+        reports = jobs.bureau_folder_ingest(lake.spark, str(folder), lake.output_dir)
+    assert by("bureau_batch_id", reports).keys() == {"é-ISO-8859-1", "é-UTF-16"}
+    assert only(stored(BUREAU.errors), "error") == [{"error": "malformed_xml"}]
