@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.sql import exprs, literal
-from lendlake.functions.times import elapsed
+from lendlake.functions.times import day_of, elapsed
 from lendlake.operators.joins import lookup_join, prefilter
 from lendlake.operators.ordered import asof_join
 from lendlake.plans.decisions.caps import NO_BUREAU_POLICY
@@ -70,19 +70,20 @@ def await_answers(
 
     An event is stored as unanswered at once, and corrected whenever an earlier answer turns up.
     """
-    log = lake.stored(TableSpec(f"state/{wait.name}"))
+    log = lake.stored(TableSpec(f"state/{wait.name}", partition_by=("day",)))
     limit = wait.limit // timedelta(microseconds=1)
 
     def settle(arrived: DataFrame, batch: str) -> None:
         has_history = log.exists()
-        events, affected = log.append(arrived, batch), "true"
+        dated = arrived.selectExpr("*", f"{day_of('at')} AS day")
+        events, affected = log.append(dated, batch), "true"
         if has_history:
             first, last = events.agg(*exprs("unix_micros(min(at))", "unix_micros(max(at))")).first()
             if first is None:
                 return
-            in_reach = (
-                f"at BETWEEN timestamp_micros({first - limit}) AND timestamp_micros({last + limit})"
-            )
+            start, end = f"timestamp_micros({first - limit})", f"timestamp_micros({last + limit})"
+            in_reach = f"""
+                day >= {day_of(start)} AND day <= {day_of(end)} AND at >= {start} AND at <= {end}"""
             events = prefilter(log.read().where(in_reach), events, "key")
             affected = f"at <= timestamp_micros({last})"
         nearest = asof_join(
@@ -102,7 +103,6 @@ def await_answers(
             f"IF({in_time}, answered_at, NULL) AS answered_at",
         )
         lake.stored(wait.table).upsert(settled.selectExpr(*wait.columns), batch)
-        log.compact()
 
     events = waiters.unionByName(answers, allowMissingColumns=True)
     return run_stream(lake, wait.name, events, settle, wait.table, interval)

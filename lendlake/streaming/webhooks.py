@@ -84,9 +84,9 @@ def stream_aml_dedupe(
 ) -> DataFrame:
     """Drop the byte-identical repeats of an at-least-once webhook stream; updates pass.
 
-    The messages seen stay in Spark's state store for good, so use RocksDB as ``build_session``
-    does. They are tracked by an aggregate, because ``dropDuplicates`` would send a storm of one
-    message to a single task. A message is new while all its sightings are from one micro-batch.
+    The messages seen stay in Spark's state store for good, on disk unless the session says
+    otherwise. They are tracked by an aggregate, because ``dropDuplicates`` would send a storm of
+    one message to a single task. A message is new while all its sightings are from one micro-batch.
     """
     lake = Lake(spark, input_dir, output_dir)
     sightings = (
@@ -139,6 +139,6 @@ def stream_aml_reconcile(
 
     records = SCREENINGS.parse(lake, _webhooks(lake, files_per_batch))
     counts = run_stream(lake, "screenings", records, promote, DELIVERY_COUNTS, interval)
-    return SCREENINGS.conformed(lake).join(counts, "aml_event_id").selectExpr(
+    return SCREENINGS.loaded(lake).join(counts, "aml_event_id").selectExpr(
         "aml_event_id", "full_name", "dob", "screening_ts", "status", "raw_object_id", "deliveries"
     )

@@ -136,3 +136,26 @@ def test_a_table_partitioned_into_folders_streams_with_its_partition_column(lake
         f"{folder}/bronze_objects.parquet", partitionBy="source"
     )
     assert by("source", jobs.stream_feed_volume(lake.spark, folder)).keys() == {"aml", "fraud_req"}
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_caps_follow_request_time_whatever_the_order_of_files(lake, run, stored, files_per_batch):
+    def arrive(name, hour, amount):
+        r.write_tables(lake.input_dir, decisions=[r.bureau_less(name, f"2025-06-25 {hour}", amount)])
+
+    r.write_tables(lake.input_dir, reference_entries=[r.cap("tiny", 5, 100, 100)])
+    for request in [("third", 12, 90), ("second", 11, 40), ("first", 10, 40)]:
+        arrive(*request)
+    (usage,) = run(jobs.stream_cap_usage, files_per_batch=files_per_batch)
+    assert (usage["count_used"], usage["exposure_used_aed"]) == (2, 80)
+    arrive("straggler", 10, 5)
+    arrive("next", 13, 5)
+    assert run(jobs.stream_cap_usage)[0]["exposure_used_aed"] == 90
+    assert [row["decision_id"] for row in stored(VERDICTS) if row["late"]] == ["straggler"]
+
+
+def test_stream_state_is_on_disk_without_a_change_to_the_session(lake, run):
+    r.write_tables(lake.input_dir, bronze_objects=[r.screening("e1")])
+    run(jobs.stream_aml_dedupe)
+    assert "RocksDB" in lake.folder("checkpoints/webhook_dedupe/offsets").read_text("0")
+    assert "RocksDB" not in lake.spark.conf.get("spark.sql.streaming.stateStore.providerClass")
