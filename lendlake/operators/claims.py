@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lendlake.operators.components import connected_components
 from lendlake.operators.joins import lookup_join
+from lendlake.operators.ordered import with_totals_before
 from lendlake.sources.folders import materialize
 
 MAX_CLAIMS_PER_WALK = 200_000
@@ -23,11 +24,12 @@ MAX_CLAIMS_PER_WALK = 200_000
 STALLED_SHARE = 0.75
 
 
-def winning_claims(claims: DataFrame, claims_per_walk: int = MAX_CLAIMS_PER_WALK) -> DataFrame:
+def winning_claims(claims: DataFrame, claims_per_walk: int | None = None) -> DataFrame:
     """The winners among claims ``(id bigint, keys array<string>)``, served by ascending id.
 
     Every claim needs at least one key, and no key twice.
     """
+    claims_per_walk = claims_per_walk or MAX_CLAIMS_PER_WALK
     # Of claims to exactly the same keys only the first can win.
     open_claims = materialize(claims.groupBy("keys").agg(F.expr("min(id) AS id")))
     winners = []
@@ -42,7 +44,9 @@ def winning_claims(claims: DataFrame, claims_per_walk: int = MAX_CLAIMS_PER_WALK
         before = left
         open_claims, left = settle(_earliest_on_all_keys(open_claims))
         if left > max(claims_per_walk, STALLED_SHARE * before):
-            open_claims, left = settle(_walk(_bounded_pieces(open_claims, claims_per_walk)))
+            if "piece" not in open_claims.columns:
+                open_claims = _with_piece(open_claims)
+            open_claims, left = settle(_walk(_heads(open_claims, claims_per_walk)))
     if left:
         winners.append(_walk(open_claims.selectExpr("id", "keys", "0L AS piece")))
     return reduce(DataFrame.unionByName, winners)
@@ -64,28 +68,20 @@ def _untouched(claims: DataFrame, winners: DataFrame) -> DataFrame:
     return claims.join(settled, "id", "left_anti")
 
 
-def _bounded_pieces(claims: DataFrame, size: int) -> DataFrame:
-    """Sets of at most ``size`` claims whose outcomes depend on nothing outside the set.
-
-    Each small connected group is one. So are the earliest claims of all the large groups together;
-    their later claims wait for the next pass.
-    """
+def _with_piece(claims: DataFrame) -> DataFrame:
+    """Add ``piece``, a claim's connected group. No outcome depends on another piece."""
     by_key = claims.selectExpr("id", "explode(keys) AS key")
     earliest = by_key.groupBy("key").agg(F.expr("min(id) AS b"))
     edges = lookup_join(by_key, earliest, ["key"]).selectExpr("id AS a", "b")
     groups = connected_components(edges).withColumnRenamed("node", "id")
-    grouped = materialize(
-        claims.join(groups, "id", "left").selectExpr(
-            "id", "keys", "coalesce(component, id) AS piece"
-        )
-    )
-    large = grouped.groupBy("piece").count().where(f"count > {size}")
-    head = lookup_join(grouped, large, ["piece"], "left_semi")
-    while (count := head.count()) > size:
-        last_id = head.agg(F.approx_percentile("id", min(size / count, 0.5))).first()[0]
-        head = head.where(f"id <= {last_id}")
-    small = lookup_join(grouped, large, ["piece"], "left_anti")
-    return small.unionByName(head.selectExpr("id", "keys", "NULL AS piece"))
+    grouped = claims.join(groups, "id", "left")
+    return materialize(grouped.selectExpr("id", "keys", "coalesce(component, id) AS piece"))
+
+
+def _heads(claims: DataFrame, size: int) -> DataFrame:
+    """The earliest ``size`` open claims of every piece. Later ones wait for the next pass."""
+    ranked = with_totals_before(claims, ["piece"], ["id"], earlier=("sum", "1"))
+    return ranked.where(f"earlier < {size}")
 
 
 def _walk(pieces: DataFrame) -> DataFrame:

@@ -18,14 +18,14 @@ from lendlake.sources.folders import materialize
 MAX_EDGES_PER_TASK = 250_000
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int | None = None) -> DataFrame:
     """Label the undirected graph ``(a, b)`` of bigint nodes: ``(node, component)``.
 
     A component is named by its least node. Nodes that are linked only to themselves are left out.
     """
     edges = _simplified(edges)
     contractions = []
-    while edges.count() > edges_per_task:
+    while edges.count() > (MAX_EDGES_PER_TASK if edges_per_task is None else edges_per_task):
         leaders = materialize(_leaders(edges, seed=len(contractions)))
         contractions.append(leaders)
         edges = _simplified(_renamed(_renamed(edges, "a", leaders), "b", leaders))

@@ -1,33 +1,44 @@
 """Probabilistic record linkage (Fellegi and Sunter, 1969) without forming pairs of records.
 
-A pair's score depends only on which fields agree. Customers are therefore indexed under every
-subset of their fields, each entry keeping a count and the earliest customer. Looking an
-observation up there finds its best partner exactly, however common its name or phone is. The same
-counts give, by inclusion and exclusion, how many of all pairs show each pattern of agreement,
-which is all that the weights are learned from.
+Customers are indexed under every subset of five short keys, each entry keeping a count and the
+earliest customer. Looking an observation up there gives a few candidates, however common its name
+or phone is. The same counts give, by inclusion and exclusion, how many of all pairs show each
+pattern of agreement, which is all that the weights are learned from. Candidates are then scored on
+their whole values: a field is equal, close, different, or says nothing because one side lacks it.
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.functions.sql import exprs, labels_where, literal, with_computed
+from lendlake.functions.sql import exprs, labels_where, literal, literals, map_of, with_computed
 from lendlake.operators.joins import lookup_join
 from lendlake.plans.identity.keys import match_keys, normalize
 from lendlake.plans.identity.matching import key_holders
+from lendlake.session import concurrently
 from lendlake.sources.folders import materialize
 from lendlake.sources.lake import Lake
 
-# A typing error spoils one part of a name, and contacts are compared without country or domain.
+_PHONE_DIGITS = "translate(phone_e164, '٠١٢٣٤٥٦٧٨٩+', '0123456789')"
+
+# Each field's whole value, and the part of it by which candidates are found. A typing error spoils
+# one part of a name, and contacts are often given with another country code or domain.
 FIELDS = {
-    "given_name": "substring_index(full_name_norm, ' ', 1)",
-    "family_name": "regexp_extract(full_name_norm, ' ([^ ]+)$')",
-    "dob": "string(dob)",
-    "phone": "right(translate(phone_e164, '٠١٢٣٤٥٦٧٨٩+', '0123456789'), 9)",
-    "mailbox": "substring_index(email_norm, '@', 1)",
+    "given_name": ("substring_index(full_name_norm, ' ', 1)",) * 2,
+    "family_name": (
+        "regexp_extract(full_name_norm, ' (.+)')",
+        "regexp_extract(full_name_norm, ' ([^ ]+)$')",
+    ),
+    "dob": ("string(dob)",) * 2,
+    "phone": (_PHONE_DIGITS, f"right({_PHONE_DIGITS}, 9)"),
+    "email": ("email_norm", "substring_index(email_norm, '@', 1)"),
 }
+NAME_FIELDS = ("given_name", "family_name")
 
+# Where a close value's weight lies between those of a different and an equal one (Winkler, 1990).
+CLOSE_CREDIT = 0.6
 LINK_PROBABILITY = 0.95
 REVIEW_PROBABILITY = 0.5
 EM_ITERATIONS = 200
@@ -36,8 +47,12 @@ _BITS = range(len(FIELDS))
 
 
 def _with_fields(people: DataFrame) -> DataFrame:
-    values = ", ".join(f"nullif({value}, '')" for value in FIELDS.values())
-    return with_computed(people, fields=f"array({values})")
+    """Add the arrays ``wholes`` and ``fields``: the whole values and their short keys."""
+    wholes, fields = (
+        f"array({', '.join(f'nullif({part}, {literal("")})' for part in parts)})"
+        for parts in zip(*FIELDS.values(), strict=True)
+    )
+    return with_computed(people, wholes=wholes, fields=fields)
 
 
 def _with_subsets(people: DataFrame) -> DataFrame:
@@ -88,17 +103,16 @@ def learn_weights(
 
 def _agreements(observations: DataFrame, customers: DataFrame) -> DataFrame:
     """For each distinct ``fields`` and subset of them, the customers that agree on that subset."""
-    holders = exprs(
-        "count(*) AS holders", "min(struct(created_at, customer_key, emirates_id)) AS first"
-    )
-    index = _with_subsets(_with_fields(customers)).groupBy("lookup").agg(*holders)
+    holders = exprs("count(*) AS holders", "min(struct(created_at, customer_key)) AS first")
+    index = _with_subsets(customers).groupBy(*exprs("lookup", "present AS known")).agg(*holders)
     probes = _with_subsets(observations.select("fields").distinct())
     # Spark's size estimates ignore the exploding, so it must not choose to broadcast the index.
-    return lookup_join(probes, index.hint("merge"), ["lookup"], "inner").drop("lookup")
+    found = lookup_join(probes, index.hint("merge"), ["lookup"], "inner")
+    return found.selectExpr("fields", "present & known AS present", "subset", "holders", "first")
 
 
 def _fit(agreements: DataFrame) -> tuple[float, str]:
-    """The prior log odds of a match, and SQL for the log weight of a row's agreement."""
+    """The prior log odds of a match, and SQL for the log weight of a pair's ``levels``."""
     # At most 3 ** len(FIELDS) rows: each field is missing, left out of the subset or in it.
     patterns = (
         agreements.groupBy("present", "subset")
@@ -109,55 +123,93 @@ def _fit(agreements: DataFrame) -> tuple[float, str]:
     prior, agree, differ = learn_weights(
         {(row.present, row.subset): int(row.pairs) for row in sorted(patterns)}, 0.5 / customers
     )
+    weights = {"equal": agree, "close": differ + CLOSE_CREDIT * (agree - differ), "other": differ}
+    by_field = ({level: float(each[bit]) for level, each in weights.items()} for bit in _BITS)
     return prior, " + ".join(
-        f"""CASE WHEN bit_get(subset, {bit}) = 1 THEN {literal(float(agree[bit]))}
-                 WHEN bit_get(present, {bit}) = 1 THEN {literal(float(differ[bit]))} ELSE 0 END"""
-        for bit in _BITS
+        f"coalesce({map_of(by_level, 'string, double')}[levels[{bit}]], 0)"
+        for bit, by_level in enumerate(by_field)
     )
 
 
+def _mistyped(a: str, b: str) -> str:
+    """Whether two texts differ by one edit, or by two characters that have changed places."""
+    reordered = f"sort_array(split({a}, '')) = sort_array(split({b}, ''))"
+    return f"(levenshtein({a}, {b}, 1) >= 0 OR levenshtein({a}, {b}, 2) = 2 AND {reordered})"
+
+
+def _level(bit: int, name: str) -> str:
+    ours, theirs = f"wholes[{bit}]", f"customer.wholes[{bit}]"
+    close = [f"fields[{bit}] = customer.fields[{bit}]"]
+    # Among numbers and dates a near miss is far too common to mean anything.
+    if name in NAME_FIELDS:
+        names = (f"concat_ws(' ', {side}[0], {side}[1])" for side in ("wholes", "customer.wholes"))
+        close += [_mistyped(ours, theirs), _mistyped(*names)]
+    return f"""CASE WHEN {ours} IS NULL OR {theirs} IS NULL THEN 'missing'
+                    WHEN {ours} = {theirs} THEN 'equal'
+                    WHEN {" OR ".join(close)} THEN 'close' ELSE 'other' END"""
+
+
+def _best_candidates(unmatched: DataFrame, customers: DataFrame, agreements: DataFrame) -> DataFrame:
+    """For each distinct ``wholes``, the ``best`` of the customers that the index proposes."""
+    prior, weight = _fit(agreements)
+    proposed = agreements.where("subset > 0").groupBy(*exprs("fields", "first.customer_key"))
+    people = unmatched.select("fields", "wholes").distinct()
+    pairs = lookup_join(people, proposed.agg(*exprs("min(holders) holders")), ["fields"], "inner")
+    known = customers.selectExpr("customer_key", "struct(fields, wholes, emirates_id) AS customer")
+    levels = f"array({', '.join(_level(*field) for field in enumerate(FIELDS))})"
+    compared = with_computed(lookup_join(pairs, known, ["customer_key"]), levels=levels)
+    ranking = "struct(weight, customer_key, holders, levels, customer.emirates_id)"
+    ranked = with_computed(compared, weight=weight).groupBy("wholes").agg(
+        *exprs(f"max({ranking}) AS best", "sum(holders * exp(weight)) AS evidence")
+    )
+    probability = f"round(exp(best.weight) / (evidence + exp(-{literal(prior)})), 6)"
+    return ranked.selectExpr("wholes", "best", f"{probability} AS match_probability")
+
+
 def identity_probabilistic_match(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the likeliest customer for each observation that the exact rules leave unmatched.
 
-    One row per such observation that agrees with some customer on any field. ``rivals`` counts the
-    other customers that fit equally well; they share the probability. An automatic link also needs
-    two independent signals, the name being one, and no differing national id.
+    One row per such observation that agrees with some customer on any field. All candidates share
+    the probability, and ``rivals`` counts those that have the same keys as the best. An automatic
+    link also needs two independent signals, the name being one, and neither another national id
+    nor another given or family name, which would be a relative's or a stranger's.
     """
     lake = Lake(spark, input_dir)
-    customers = lake.table("known_customers")
+    customers = _with_fields(lake.table("known_customers"))
     observations = materialize(
         _with_fields(normalize(lake.table("identity_observations"))).selectExpr(
-            "observation_id", "emirates_id", "fields", f"{match_keys()} AS keys"
+            "observation_id", "emirates_id", "fields", "wholes", f"{match_keys()} AS keys"
         )
     )
-    agreements = materialize(_agreements(observations, customers))
-    prior, weight = _fit(agreements)
-    best = (
-        agreements.where("subset > 0")
-        .groupBy("fields")
-        .agg(*exprs(f"max(struct({weight} AS weight, subset, holders, first)) AS best"))
-    )
-
     keys = observations.selectExpr("observation_id", "explode(keys) AS key")
-    matched = lookup_join(keys, key_holders(customers), ["key"], "left_semi")
-    unmatched = observations.join(matched, "observation_id", "left_anti")
-    agreed = labels_where(
-        {name: f"bit_get(best.subset, {bit}) = 1" for bit, name in enumerate(FIELDS)}
+    matched = lookup_join(keys, key_holders(lake.table("known_customers")), ["key"], "left_semi")
+    unmatched, agreements = concurrently(
+        spark,
+        partial(materialize, observations.join(matched, "observation_id", "left_anti")),
+        partial(materialize, _agreements(observations, customers)),
     )
-    scored = lookup_join(unmatched, best, ["fields"], "inner").selectExpr(
+
+    def fields_that_are(*levels: str) -> str:
+        holds = (f"best.levels[{bit}] IN ({literals(levels)})" for bit in _BITS)
+        return labels_where(dict(zip(FIELDS, holds, strict=True)))
+
+    best = _best_candidates(unmatched, customers, agreements)
+    scored = lookup_join(unmatched, best, ["wholes"], "inner").selectExpr(
         "observation_id",
-        "best.first.customer_key",
-        f"{agreed} AS agreed_fields",
+        "best.customer_key",
+        f"{fields_that_are('equal', 'close')} AS agreed_fields",
+        f"{fields_that_are('other')} AS differing_fields",
         "round(best.weight / ln(2), 6) AS match_weight",
-        f"round(1 / (best.holders + exp(-best.weight - {literal(prior)})), 6) AS match_probability",
+        "match_probability",
         "best.holders - 1 AS rivals",
-        "(emirates_id != best.first.emirates_id) IS TRUE AS national_id_conflict",
+        "(emirates_id != best.emirates_id) IS TRUE AS national_id_conflict",
     )
     signals = "size(array_distinct(transform(agreed_fields, f -> substring_index(f, '_', -1))))"
+    other_name = f"arrays_overlap(differing_fields, array({literals(NAME_FIELDS)}))"
     return scored.selectExpr(
         "*",
         f"""CASE WHEN match_probability >= {LINK_PROBABILITY} AND {signals} > 1
-                      AND NOT national_id_conflict THEN 'link'
+                      AND NOT national_id_conflict AND NOT {other_name} THEN 'link'
                  WHEN match_probability * (rivals + 1) >= {REVIEW_PROBABILITY} THEN 'review'
                  ELSE 'no_link' END AS action""",
     )

@@ -75,3 +75,19 @@ def test_a_merge_is_proposed_again_but_logged_once(lake, run, stored):
     proposal = pair | {"observations": 1, "signals": ["emirates_id", "internal_uuid"]}
     for _ in range(2):
         assert run(jobs.customer_merge_proposals) == stored(MERGE_LOG) == [proposal]
+
+
+def test_long_chains_resolve_alike_when_no_task_may_hold_them(lake, run, monkeypatch):
+    monkeypatch.setattr("lendlake.operators.components.MAX_EDGES_PER_TASK", 25)
+    monkeypatch.setattr("lendlake.operators.claims.MAX_CLAIMS_PER_WALK", 10)
+    observations = [
+        r.observation(n, emirates_id=f"id{n // 2}", internal_uuid=r.uuid_of((n + 1) // 2))
+        for first in (100, 200)
+        for n in range(first, first + 24)
+    ]
+    r.write_tables(lake.input_dir, identity_observations=observations)
+    links = by("observation_id", run(jobs.identity_resolve))
+    assert len({link["customer_key"] for link in links.values()}) == 24
+    assert all(link["customer_key"] == links[n - n % 2]["customer_key"] for n, link in links.items())
+    groups = jobs.identity_components(lake.spark, lake.input_dir).collect()
+    assert {row[:2] for row in groups} == {(n, n // 100 * 100) for n in links}

@@ -152,7 +152,7 @@ def test_an_applicant_who_breaks_the_usual_correlation_stands_out(lake, run):
     assert by("decision_id", run(jobs.decision_outlier_scores))["today1"] == scores["today1"]
 
 
-def test_probabilistic_matching_finds_mistyped_people_and_leaves_strangers(lake):
+def test_probabilistic_matching_finds_mistyped_people_and_leaves_twins_and_strangers(lake):
     chance = random.Random(2)
 
     def person(number):
@@ -177,6 +177,10 @@ def test_probabilistic_matching_finds_mistyped_people_and_leaves_strangers(lake)
     for mistyped in people[600:800]:
         mistyped["full_name"] = chance.choice(["x{}", "{}x"]).format(mistyped["full_name"])
         mistyped[chance.choice(["phone", "email"])] = "1"
+    for known in people[:20]:
+        given, family = known["full_name"].split()
+        twin = known | {"full_name": f"sibling {family}", "email": None}
+        people += [twin, {"full_name": f"{given} stranger", "dob": known["dob"]}]
     observations = [r.observation(n, **p) for n, p in enumerate(people)]
     r.write_tables(lake.input_dir, known_customers=customers, identity_observations=observations)
 
