@@ -94,11 +94,16 @@ def early_warning_limit_actions(
     increase proposes at least stage 2 and freezes the undrawn limit; a single lesser sign halves
     it. Nothing after the reporting date is used, and nothing is changed: these are proposals.
     """
-    lake, day = Lake(spark, input_dir, output_dir), literal(reporting_date)
+    lake = Lake(spark, input_dir, output_dir)
+    return warned_accounts(lake, staged_accounts(lake), reporting_date)
+
+
+def warned_accounts(lake: Lake, accounts: DataFrame, reporting_date: date) -> DataFrame:
+    """Those of the accounts that show warning signs on a day, with the proposals for each."""
+    day = literal(reporting_date)
     conduct = _recent_conduct(lake.table("exposures"), day)
     performing = (
-        staged_accounts(lake)
-        .join(conduct, "account_id")
+        accounts.join(conduct, "account_id")
         .where(f"status = 'active' AND days_past_due < {STAGE_2_DAYS}")
         .selectExpr("*", f"{stage_on(day)} AS current_stage")
     )

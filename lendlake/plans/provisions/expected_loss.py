@@ -66,7 +66,7 @@ def provisions_on(lake: Lake, day: date) -> DataFrame:
     return expected_losses(positions, lake.catalogue, day)
 
 
-def _store_run(lake: Lake, losses: DataFrame, day: date, run_id: str) -> DataFrame:
+def store_run(lake: Lake, losses: DataFrame, day: date, run_id: str) -> DataFrame:
     """Store a run's provisions and rejects, each once per date and run id, and return both."""
     rows = losses.selectExpr("*", f"{literal(run_id)} AS run_id").persist()
     batch = f"{day}/{run_id}"
@@ -96,7 +96,7 @@ def ecl_provision_run(
     """
     lake = Lake(spark, input_dir, output_dir)
     losses = provisions_on(lake, reporting_date)
-    return _store_run(lake, losses, reporting_date, run_id or new_run_id()).selectExpr(
+    return store_run(lake, losses, reporting_date, run_id or new_run_id()).selectExpr(
         "account_id",
         "stage",
         "segment_id",
@@ -138,7 +138,7 @@ def ecl_month_end_close(
     )
     losses = expected_losses(positions, lake.catalogue, reporting_date)
     totals = (
-        _store_run(lake, losses, reporting_date, run_id)
+        store_run(lake, losses, reporting_date, run_id)
         .groupBy(*exprs("coalesce(segment_id, 'unassigned') AS segment_id", "stage"))
         .agg(
             *exprs(

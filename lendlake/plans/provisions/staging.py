@@ -1,6 +1,7 @@
 """Credit stages. An account's stage is its latest event; events are only ever appended."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,10 @@ from pyspark.sql import functions as F
 from lendlake.defaults import REPORTING_DATE
 from lendlake.functions.sql import exprs, literal, with_computed
 from lendlake.functions.times import month_of
+from lendlake.operators.ordered import with_totals_before
+from lendlake.session import concurrently
 from lendlake.sources.catalogue import covers
+from lendlake.sources.folders import materialize
 from lendlake.sources.lake import Lake
 from lendlake.sources.store import TableSpec
 
@@ -16,8 +20,13 @@ from lendlake.sources.store import TableSpec
 STAGE_2_DAYS = 30
 DEFAULT_DAYS = 90
 
-# The ids of these events continue each account's own, so that they rank after its earlier events.
-STAGE_EVENTS = TableSpec("ledger/stage_events", key=("account_id", "stage_event_id"))
+STAGE_EVENTS = TableSpec(
+    "ledger/stage_events",
+    key=("stage_event_id",),
+    columns="""
+        account_id string, stage_event_id bigint, as_of_date date, prev_stage string,
+        new_stage string, reason_code string, decided_by string, detail array<string>""",
+)
 
 _TIMELINE = "transform(stage_events, e -> struct(e.as_of_date, e.stage_event_id, e.new_stage))"
 
@@ -85,22 +94,34 @@ def restage(lake: Lake, reporting_date: date) -> DataFrame:
     """
     exposures = exposures_on(lake, reporting_date)
     proposals = propose_stages(exposures, staged_accounts(lake, before_restaging_of=reporting_date))
-    events = lake.stored(STAGE_EVENTS)
-    outstanding = propose_stages(exposures, staged_accounts(lake)) if events.exists() else proposals
-    events.append(
-        outstanding.where("changed").selectExpr(
-            "account_id",
-            "coalesce(array_max(stage_events.stage_event_id), 0) + 1 AS stage_event_id",
-            "as_of_date",
-            "current_stage AS prev_stage",
-            "proposed_stage AS new_stage",
-            "reason_code",
-            "'rule' AS decided_by",
-        )
-    )
+    record_changes(lake, propose_stages(exposures, staged_accounts(lake)))
     return proposals
 
 
+def record_changes(
+    lake: Lake, proposals: DataFrame, detail: str = "NULL", batch: str | None = None
+) -> None:
+    """Append an event for each proposal that is a change, once if the ``batch`` is named.
+
+    Ids go on from the greatest in the whole book, in order of account, so they are unused and a
+    repeated attempt assigns the same ones.
+    """
+    changes = proposals.where("changed").selectExpr(
+        "account_id",
+        "as_of_date",
+        "current_stage AS prev_stage",
+        "proposed_stage AS new_stage",
+        "reason_code",
+        "'rule' AS decided_by",
+        f"CAST({detail} AS array<string>) AS detail",
+    )
+    greatest = staged_accounts(lake).agg(F.expr("max(array_max(stage_events.stage_event_id))"))
+    changes, (last_id,) = concurrently(lake.spark, partial(materialize, changes), greatest.first)
+    ranked = with_totals_before(changes, [], ["account_id"], earlier=("sum", "1"))
+    events = ranked.selectExpr("*", f"{last_id or 0} + earlier + 1 AS stage_event_id")
+    lake.stored(STAGE_EVENTS).append(events, batch)
+
+
 def ecl_stage_proposals(
     spark: SparkSession,
     input_dir: str,
