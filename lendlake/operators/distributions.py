@@ -1,6 +1,6 @@
-"""Distances between the distributions of a value in different periods."""
+"""Exact percentiles of a value, and distances between its distributions in different periods."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,18 @@ from lendlake.sources.folders import materialize
 LEAST_BIN_SHARE = 0.0001
 
 
+def exact_percentile(values: DataFrame, by: Sequence[str], percent: int) -> DataFrame:
+    """``(*by, n, percentile)``: the least ``value`` that ``percent`` of a group do not exceed.
+
+    Spark's own exact percentile holds a whole group in one task; this ranks it across many.
+    """
+    counts = materialize(values.where("value IS NOT NULL").groupBy(*by, "value").count())
+    ranked = with_totals_before(counts, by, ["value"], below=("sum", "count"))
+    sizes = counts.groupBy(*by).agg(F.expr("sum(count) AS n"))
+    reached = lookup_join(ranked, sizes, by).where(f"100 * (below + count) >= {percent} * n")
+    return reached.groupBy(*by, "n").agg(F.expr("min(value) AS percentile"))
+
+
 def shift_from_baseline(values: DataFrame, baseline: str, bin_edges: Iterable[float]) -> DataFrame:
     """Compare the ``(feature, period, value)`` rows of each other period with the baseline's.
 

@@ -3,14 +3,14 @@
 Each assertion of a schema becomes one predicate on a path of the parsed document, so any number of
 schemas are checked in one scan, without a shuffle and without leaving the JVM.
 
-Asserted are type, required, properties, additionalProperties, items, enum, const, pattern,
-minLength, minimum and maximum, as in draft 2020-12. As there, format is only an annotation.
+The keywords in ``ASSERTED`` mean what they do in draft 2020-12, with numbers compared as doubles.
+As there, format is only an annotation.
 """
 
 import json
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -23,14 +23,21 @@ from lendlake.functions.documents import (
     type_at,
     value_at,
 )
-from lendlake.functions.sql import literal, literals
+from lendlake.functions.sql import literal, literals, struct_of
 
+ASSERTED = frozenset(
+    """type enum const pattern minLength maxLength minimum maximum exclusiveMinimum exclusiveMaximum
+    items minItems maxItems uniqueItems required properties additionalProperties minProperties
+    maxProperties allOf anyOf oneOf not if then else""".split()
+)
+ANNOTATIONS = frozenset(
+    """$schema $id $comment $defs title description default examples deprecated readOnly writeOnly
+    format""".split()
+)
 # A schema that uses one of these is refused, because ignoring it would let bad payloads pass.
 UNSUPPORTED_KEYWORDS = frozenset(
-    """$ref $dynamicRef allOf anyOf oneOf not if contains prefixItems patternProperties
-    propertyNames dependentRequired dependentSchemas unevaluatedItems unevaluatedProperties
-    maxLength minItems maxItems uniqueItems minProperties maxProperties exclusiveMinimum
-    exclusiveMaximum multipleOf""".split()
+    """$ref $dynamicRef contains prefixItems patternProperties propertyNames dependentRequired
+    dependentSchemas unevaluatedItems unevaluatedProperties multipleOf""".split()
 )
 
 
@@ -40,23 +47,29 @@ class SchemaSet:
     def __init__(self) -> None:
         self._checks: list[str] = []
 
-    def add(self, schema_text: str) -> int | None:
-        """Register a schema and return its number, or None if it cannot be understood."""
+    def add(self, schema_text: str, strict: bool = False) -> int | None:
+        """Register a schema and return its number, or None if it cannot be understood.
+
+        If ``strict``, that is an error instead, and so is an unknown keyword, as it may be a typo.
+        """
         try:
-            checks = _all_of(_checks(json.loads(schema_text), _Value("document"), "schema"))
-        except (ValueError, TypeError, AttributeError, re.error):
+            root = _Value("document", strict=strict)
+            checks = _all_of(_checks(json.loads(schema_text), root, "schema"))
+        except (ValueError, TypeError, AttributeError, re.error) as error:
+            if strict:
+                raise ValueError(f"the schema cannot be checked in full: {error}") from error
             return None
         if checks not in self._checks:
             self._checks.append(checks)
         return self._checks.index(checks)
 
     def violations(self, documents: DataFrame, carry: Sequence[str]) -> DataFrame:
-        """One row ``(*carry, path, keyword, property, message)`` per failed assertion.
+        """One row ``(*carry, path, keyword, property, message, schema_path)`` per failed assertion.
 
         ``documents`` has the columns ``document`` (VARIANT), ``schema_number`` and ``problem``. A
         non-null problem is reported as the only keyword of its document, which is not examined.
         """
-        unexamined = _violation("'/'", "problem", "''", "concat('not validated: ', problem)")
+        unexamined = _violation("'/'", "problem", "''", "concat('not validated: ', problem)", "'/'")
         by_schema = " ".join(
             f"WHEN schema_number = {n} THEN {sql}" for n, sql in enumerate(self._checks)
         )
@@ -69,21 +82,28 @@ class SchemaSet:
 
 @dataclass(frozen=True)
 class _Value:
-    """A value at ``route`` inside the VARIANT ``root``. ``path`` is SQL for how it is reported."""
+    """A value at ``route`` inside the VARIANT ``root``. ``path`` is SQL for how it is reported.
+
+    ``schema_path`` leads to the part of the schema that the value is being held to.
+    """
 
     root: str
     route: str = "$"
     path: str | None = None
     depth: int = 0
+    schema_path: str = ""
+    strict: bool = False
 
     @property
     def at(self) -> tuple[str, str]:
         return self.root, self.route
 
     def inner(self, root: str, route: str, step: str) -> Self:
-        return _Value(
-            root, route, f"concat({self.path or literal('')}, '/', {step})", self.depth + 1
-        )
+        path = f"concat({self.path or literal('')}, '/', {step})"
+        return replace(self, root=root, route=route, path=path, depth=self.depth + 1)
+
+    def under(self, *steps: object) -> Self:
+        return replace(self, schema_path="/".join(map(str, (self.schema_path, *steps))))
 
     def member(self, name: str) -> Self:
         if re.fullmatch(r"\w+", name):
@@ -92,7 +112,8 @@ class _Value:
 
     def fails(self, condition: str, keyword: str, message: str, name: str = "") -> str:
         """Messages say what the schema wants and never quote the value, which may be personal."""
-        violation = _violation(self.path or "'/'", *map(literal, (keyword, name, message)))
+        texts = (keyword, name, message, self.schema_path or "/")
+        violation = _violation(self.path or "'/'", *map(literal, texts))
         return f"IF({condition}, {violation}, array())"
 
     def fails_unless(self, any_of: Iterable[str], keyword: str, message: str) -> str:
@@ -101,6 +122,9 @@ class _Value:
             f"({holds}) IS NOT TRUE AND {value_at(*self.at)} IS NOT NULL", keyword, message
         )
 
+    def satisfies(self, schema: dict | bool) -> str:
+        return f"size({_all_of(_checks(schema, self, 'schema'))}) = 0"
+
     def has_type(self, name: str) -> str:
         return {
             "string": f"{type_at(*self.at)} = 'STRING'",
@@ -120,9 +144,10 @@ class _Value:
         )
 
 
-def _violation(path: str, keyword: str, name: str, message: str) -> str:
-    fields = f"{path} AS path, {keyword} AS keyword, {name} AS property, {message} AS message"
-    return f"array(struct({fields}))"
+def _violation(*values: str) -> str:
+    names = ("path", "keyword", "property", "message", "schema_path")
+    fields = (f"{value} AS {name}" for value, name in zip(values, names, strict=True))
+    return f"array({struct_of(fields)})"
 
 
 def _all_of(checks: Iterable[str]) -> str:
@@ -134,22 +159,18 @@ def _checks(schema: dict | bool, value: _Value, held_by: str) -> Iterator[str]:
     if isinstance(schema, bool):
         yield value.fails_unless([literal(schema)], held_by, "is not allowed")
         return
-    if unsupported := UNSUPPORTED_KEYWORDS & schema.keys():
+    refused = schema.keys() - ASSERTED - ANNOTATIONS if value.strict else UNSUPPORTED_KEYWORDS
+    if unsupported := refused & schema.keys():
         raise ValueError(f"unsupported keywords: {sorted(unsupported)}")
-    yield from _scalar_checks(schema, value)
-    yield from _object_checks(schema, value)
-    if "items" in schema:
-        element, index = f"element{value.depth}", f"index{value.depth}"
-        checks = _all_of(_checks(schema["items"], value.inner(element, "$", index), "items"))
-        elements = f"coalesce({elements_at(*value.at)}, array())"
-        yield f"flatten(transform({elements}, ({element}, {index}) -> {checks}))"
+    for part in (_scalar_checks, _bound_checks, _object_checks, _array_checks, _combined_checks):
+        yield from part(schema, value)
 
 
 def _scalar_checks(schema: dict, value: _Value) -> Iterator[str]:
-    text, number = string_at(*value.at), number_at(*value.at)
+    text = string_at(*value.at)
     if "type" in schema:
         types = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
-        yield value.fails_unless(
+        yield value.under("type").fails_unless(
             map(value.has_type, types), "type", f"must be {' or '.join(types)}"
         )
     for keyword, options in (("enum", schema.get("enum")), ("const", [schema.get("const")])):
@@ -157,34 +178,49 @@ def _scalar_checks(schema: dict, value: _Value) -> Iterator[str]:
             texts = [option for option in options if isinstance(option, str)]
             tests = [f"{text} IN ({literals(texts)})"] if texts else []
             tests += [value.equals(option) for option in options if option not in texts]
-            yield value.fails_unless(
+            yield value.under(keyword).fails_unless(
                 tests, keyword, f"must be {' or '.join(map(json.dumps, options))}"
             )
     if "pattern" in schema:
         pattern = literal(_java_pattern(schema["pattern"]))
-        yield value.fails(
+        yield value.under("pattern").fails(
             f"{text} NOT RLIKE {pattern}", "pattern", f"must match {schema['pattern']}"
         )
+
+
+def _bound_checks(schema: dict, value: _Value) -> Iterator[str]:
+    number, length = number_at(*value.at), f"length({string_at(*value.at)})"
+    items = f"array_size({elements_at(*value.at)})"
+    members = f"array_size(map_keys({members_at(*value.at)}))"
     for keyword, beyond, wording in (
-        ("minLength", f"length({text}) <", "must have a length of at least"),
-        ("minimum", f"{number} <", "must be at least"),
-        ("maximum", f"{number} >", "must be at most"),
+        ("minLength", f"{length} <", "must have a length of at least {}"),
+        ("maxLength", f"{length} >", "must have a length of at most {}"),
+        ("minimum", f"{number} <", "must be at least {}"),
+        ("maximum", f"{number} >", "must be at most {}"),
+        ("exclusiveMinimum", f"{number} <=", "must be more than {}"),
+        ("exclusiveMaximum", f"{number} >=", "must be less than {}"),
+        ("minItems", f"{items} <", "must have at least {} items"),
+        ("maxItems", f"{items} >", "must have at most {} items"),
+        ("minProperties", f"{members} <", "must have at least {} properties"),
+        ("maxProperties", f"{members} >", "must have at most {} properties"),
     ):
         if keyword in schema:
-            bound = schema[keyword]
-            yield value.fails(f"{beyond} {literal(float(bound))}", keyword, f"{wording} {bound}")
+            broken = f"{beyond} {literal(float(schema[keyword]))}"
+            yield value.under(keyword).fails(broken, keyword, wording.format(schema[keyword]))
 
 
 def _object_checks(schema: dict, value: _Value) -> Iterator[str]:
     for name in dict.fromkeys(schema.get("required", ())):
         lacking = f"{value_at(*value.member(name).at)} IS NULL AND {value.has_type('object')}"
-        yield value.fails(lacking, "required", f"lacks the required property {name}", name)
+        message = f"lacks the required property {name}"
+        yield value.under("required").fails(lacking, "required", message, name)
     listed, others = schema.get("properties", {}), schema.get("additionalProperties", True)
     for name, subschema in listed.items():
-        yield from _checks(subschema, value.member(name), "properties")
+        yield from _checks(subschema, value.member(name).under("properties", name), "properties")
 
     members, keyword = members_at(*value.at), "additionalProperties"
     unlisted = f"array_except(coalesce(map_keys({members}), array()), array({literals(listed)}))"
+    value = value.under(keyword)
     if others is False:
         yield value.fails(f"size({unlisted}) > 0", keyword, "has properties that are not listed")
     elif others is not True:
@@ -193,6 +229,41 @@ def _object_checks(schema: dict, value: _Value) -> Iterator[str]:
         yield f"flatten(transform({unlisted}, {key} -> {checks}))"
 
 
+def _array_checks(schema: dict, value: _Value) -> Iterator[str]:
+    element, index = f"element{value.depth}", f"index{value.depth}"
+    elements = f"coalesce({elements_at(*value.at)}, array())"
+    if "items" in schema:
+        item = value.inner(element, "$", index).under("items")
+        checks = _all_of(_checks(schema["items"], item, "items"))
+        yield f"flatten(transform({elements}, ({element}, {index}) -> {checks}))"
+    if schema.get("uniqueItems"):
+        spelled = f"coalesce(string({number_at(element, '$')}), to_json({element}))"
+        distinct = f"array_distinct(transform({elements}, {element} -> {spelled}))"
+        yield value.under("uniqueItems").fails(
+            f"size({distinct}) < size({elements})", "uniqueItems", "must not repeat an item"
+        )
+
+
+def _combined_checks(schema: dict, value: _Value) -> Iterator[str]:
+    """``allOf`` and ``if`` report what their parts find; the others fail as a whole."""
+    for at, part in enumerate(schema.get("allOf", ())):
+        yield from _checks(part, value.under("allOf", at), "allOf")
+    for keyword, parts, needed, message in (
+        ("anyOf", schema.get("anyOf"), "> 0", "must fit one of the alternatives"),
+        ("oneOf", schema.get("oneOf"), "= 1", "must fit exactly one of the alternatives"),
+        ("not", [schema.get("not")], "= 0", "must not fit the excluded schema"),
+    ):
+        if keyword in schema:
+            fitting = " + ".join(["0", *(f"int({value.satisfies(part)})" for part in parts)])
+            yield value.under(keyword).fails_unless([f"{fitting} {needed}"], keyword, message)
+    if "if" in schema:
+        then, otherwise = (
+            _all_of(_checks(schema.get(branch, True), value.under(branch), branch))
+            for branch in ("then", "else")
+        )
+        yield f"IF({value.satisfies(schema['if'])}, {then}, {otherwise})"
+
+
 def _java_pattern(pattern: str) -> str:
     """In JSON Schema ``$`` is the very end; in Java it also matches before a line end."""
     re.compile(re.sub(r"\\[pP]\{[^}]*\}", "x", pattern))

@@ -117,7 +117,11 @@ def fraud_coverage_daily(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Check daily that every approval has a fraud score and that few scores came slowly."""
-    lake = Lake(spark, input_dir, output_dir)
+    return fraud_coverage(Lake(spark, input_dir, output_dir))
+
+
+def fraud_coverage(lake: Lake) -> DataFrame:
+    """Per day, the approvals without a fraud score and the scores that came slowly."""
     calls = FRAUD.conformed(lake, "decision_id", *_CALL_TIMES)
     latencies = calls.selectExpr("decision_id", f"{_LATENCY_MS} AS latency")
     unscored = "count_if(decision_status = 'approved' AND latency IS NULL)"
@@ -177,24 +181,26 @@ def fraud_daily_percentiles(
 def aml_delivery_sla(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check daily that the screening vendor delivers 99.9% of its results within a minute.
 
-    A result is an event with its screening time, and counts as delivered when it first arrives, so
-    ``resends`` do not make the vendor look slow.
+    A result is an event with the screening time that it states, and counts as delivered when it
+    first arrives, so ``resends`` do not make the vendor look slow. Results that state no time
+    cannot be judged and are counted apart as ``untimed``, on the day they arrived.
     """
     lake = Lake(spark, input_dir)
-    delay = elapsed("screening_ts", "min(received_at)", timedelta(seconds=1))
     results = (
         SCREENINGS.parse(lake, SCREENINGS.objects(lake))
         .where("error IS NULL")
-        .groupBy("aml_event_id", "screening_ts")
-        .agg(*exprs(f"{delay} AS delay", "count(*) - 1 AS resends"))
+        .groupBy("aml_event_id", "stated_ts")
+        .agg(*exprs("min(received_at) AS arrived_at", "count(*) - 1 AS resends"))
     )
-    late = f"count_if(delay > {SCREENING_DUE_SECONDS})"
-    return results.groupBy(*exprs(f"{day_of('screening_ts')} AS day")).agg(
+    delay = elapsed("stated_ts", "arrived_at", timedelta(seconds=1))
+    late = f"count_if({delay} > {SCREENING_DUE_SECONDS})"
+    return results.groupBy(*exprs(f"{day_of('coalesce(stated_ts, arrived_at)')} AS day")).agg(
         *exprs(
-            "count(*) AS results",
+            "count(stated_ts) AS results",
+            "count_if(stated_ts IS NULL) AS untimed",
             "sum(resends) AS resends",
             f"{late} AS late",
-            "max(delay) AS longest_delay_seconds",
-            f"{late} <= count(*) * {literal(MAX_LATE_SCREENING_RATE)} AS on_target",
+            f"max({delay}) AS longest_delay_seconds",
+            f"{late} <= count(stated_ts) * {literal(MAX_LATE_SCREENING_RATE)} AS on_target",
         )
     )

@@ -5,7 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake.functions.sql import exprs
 from lendlake.functions.times import day_of
 from lendlake.operators.baselines import score_history
+from lendlake.operators.distributions import exact_percentile
+from lendlake.plans.ingest.fraud import FRAUD
 from lendlake.plans.ingest.screenings import SCREENINGS
+from lendlake.sources.findings import ANOMALY_LOG, log_findings
 from lendlake.sources.lake import Lake
 
 OPTIONAL_DECISION_COLUMNS = (
@@ -96,3 +99,39 @@ def null_rate_anomalies(spark: SparkSession, input_dir: str) -> DataFrame:
         "score",
         "severity",
     )
+
+
+def fraud_p99_anomalies(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, run_id: str | None = None
+) -> DataFrame:
+    """Score each day's exact 99th percentile fraud score against the 28 samples before it.
+
+    This notices a shift among the riskiest applicants that leaves the mean where it was. Every
+    day goes to the anomaly log; publication is not affected.
+    """
+    lake = Lake(spark, input_dir, output_dir)
+    scores = FRAUD.conformed(lake, "provider_request_ts", "score").selectExpr(
+        "'fraud_score_p99' AS metric", f"{day_of('provider_request_ts')} AS day", "score AS value"
+    )
+    daily = exact_percentile(scores, ["metric", "day"], 99)
+    history = score_history(daily.withColumnRenamed("percentile", "observed"), ["metric"], "mad")
+    findings = history.selectExpr(
+        "day",
+        "n AS scores",
+        "observed AS score_p99",
+        "center AS baseline_median",
+        "spread AS baseline_mad",
+        "score AS anomaly_score",
+        "severity",
+    )
+    return log_findings(
+        lake.stored(ANOMALY_LOG),
+        findings,
+        run_id,
+        detector_id="'fraud_score_p99'",
+        method="'mad'",
+        severity="severity",
+        observed_value="score_p99",
+        baseline_value="baseline_median",
+        score="anomaly_score",
+    )

@@ -20,7 +20,10 @@ from lendlake.sources.store import TableSpec
 JSON_FEEDS = {"fraud_req": "fraud_request", "fraud_res": "fraud_response", "aml": "aml_webhook"}
 
 VIOLATION_LOG = TableSpec("audit/contract_violations")
-VALIDATION_TOTALS = TableSpec("audit/validation_totals")
+VALIDATION_TOTALS = TableSpec(
+    "audit/validation_totals",
+    columns="run_id string, source string, checked bigint, failing bigint, newly_rejected bigint",
+)
 
 
 class ContractViolation(ValueError):
@@ -97,7 +100,11 @@ def row_contract_validation(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Validate conformed bureau reports and profiles against their active row schemas."""
-    lake = Lake(spark, input_dir, output_dir)
+    return row_violations(Lake(spark, input_dir, output_dir))
+
+
+def row_violations(lake: Lake) -> DataFrame:
+    """The failing rows with their violations. Under an unreadable schema every row fails."""
     active = lake.catalogue.entries("feed_schema").where(
         f"status = 'active' AND source IN ({literals([BUREAU.name, PROFILES.name])})"
     )
@@ -112,18 +119,19 @@ def row_contract_validation(
     profiles = PROFILES.conformed(lake).selectExpr(
         literal(PROFILES.name), "internal_uuid", json_text(struct_of(HEADER))
     )
-    rows = materialize(reports.union(profiles)).selectExpr(
-        "*", f"{numbers}[source] AS schema_number"
-    )
-    documents = rows.where("schema_number IS NOT NULL").selectExpr(
-        "*", "explode(array(parse_json(record))) AS document", "string(NULL) AS problem"
+    rows = materialize(reports.union(profiles)).where(f"map_contains_key({numbers}, source)")
+    documents = rows.selectExpr(
+        "*",
+        f"{numbers}[source] AS schema_number",
+        "explode(array(parse_json(record))) AS document",
+        f"IF({numbers}[source] IS NULL, 'no_schema', NULL) AS problem",
     )
     failing = materialize(
         schemas.violations(documents, ["source", "record_id"])
         .groupBy("source", "record_id")
         .agg(F.expr("sort_array(collect_set(concat(path, ':', keyword))) AS violations"))
     )
-    _report_totals(lake, new_run_id(), rows.where("schema_number IS NOT NULL"), failing)
+    _report_totals(lake, new_run_id(), rows, failing)
     return failing
 
 
@@ -134,7 +142,11 @@ def snapshot_contract_violations(
 
     Snapshots from before versions were declared are held to major version 1.
     """
-    lake = Lake(spark, input_dir, output_dir)
+    return snapshot_violations(Lake(spark, input_dir, output_dir)).drop("message", "schema_path")
+
+
+def snapshot_violations(lake: Lake) -> DataFrame:
+    """One row per snapshot and failed assertion."""
     entries = lake.catalogue.entries("feed_schema").where("source = 'decision_input_snapshot'")
     schemas, numbers = _compile(entries, major_version("version"))
     snapshots = all_snapshots(lake)

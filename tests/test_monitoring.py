@@ -112,7 +112,7 @@ def test_validation_logs_messages_and_totals_and_the_registry_does_not_grow_on_r
     assert len(stored(SCHEMA_REGISTRY)) == lake.spark.table("current_feed_schemas").count() == 1
 
 
-def test_a_failed_reconciliation_holds_publication_and_alerts(lake, run, stored):
+def test_a_failed_reconciliation_is_logged_counted_and_alerted(lake, run, stored):
     r.write_tables(lake.input_dir, bronze_objects=[r.screening("e1", "Private Name")])
     assert {row["hold_publication"] for row in run(jobs.reconcile_cross_store)} == {True}
     log, (alert,) = stored(RECONCILIATION_LOG), stored(ALERTS)
@@ -173,3 +173,48 @@ def test_snapshot_sizes_are_exact_and_their_percentile_close(spark, dirty_dir, e
         )
         assert is_percentile(row["p99_bytes"], sizes, 0.99)
         assert row["warn"] == (row["p99_bytes"] > 65_536)
+
+
+def test_resends_without_a_time_are_not_punctual_results(lake):
+    untimed = [r.screening("untimed", when=f"2025-06-25 10:0{minute}") for minute in range(5)]
+    slow = r.screening("slow", screening_ts="2025-06-25T09:58:00Z")
+    r.write_tables(lake.input_dir, bronze_objects=[*untimed, slow])
+    (day,) = jobs.aml_delivery_sla(lake.spark, lake.input_dir).collect()
+    assert (day.results, day.untimed, day.resends, day.late, day.on_target) == (1, 1, 4, 1, False)
+
+
+def test_a_jump_among_the_riskiest_applicants_pages(lake, run, stored):
+    days = [[500 + day % 3] for day in range(28)] + [[100] * 98 + [900, 990]]
+    objects = []
+    for day, scores in enumerate(days, 1):
+        for number, score in enumerate(scores):
+            call = (f"{day}-{number}", f"2025-06-{day:02} 10:00")
+            objects += [r.fraud_request(*call), r.fraud_response(*call, {"score": score})]
+    r.write_tables(lake.input_dir, bronze_objects=objects)
+    *earlier, last = sorted(run(jobs.fraud_p99_anomalies), key=lambda row: row["day"])
+    assert {(row["anomaly_score"], row["severity"]) for row in earlier} == {(None, "info")}
+    assert tuple(last.values())[1:] == (100, 900, 501, 1, 269.121813, "page")
+    assert len(stored(ANOMALY_LOG)) == 29
+
+
+def test_a_dry_run_names_each_failing_clause_and_refuses_what_it_cannot_check(lake, run, stored):
+    clauses = {
+        "a": {"oneOf": [{"type": "number"}, {"exclusiveMinimum": 0}]},
+        "b": {"allOf": [{"minItems": 3}, {"uniqueItems": True}]},
+        "c": {"if": {"type": "string"}, "then": {"maxLength": 1}, "else": {"minProperties": 1}},
+    }
+    bodies = [{"a": 0, "c": "🙂"}, {"a": 1, "b": [1, 1.0], "c": "xy"}, {"c": {}}, "made-up junk"]
+    objects = [r.fraud_response("d", body=body, object_id=n) for n, body in enumerate(bodies, 1)]
+    r.write_tables(lake.input_dir, bronze_objects=objects)
+    found = run(jobs.schema_change_dry_run, schema=json.dumps({"properties": clauses}))
+    assert sorted((row["object_id"], row["schema_path"]) for row in found) == [
+        (2, "/properties/a/oneOf"),
+        (2, "/properties/b/allOf/0/minItems"),
+        (2, "/properties/b/allOf/1/uniqueItems"),
+        (2, "/properties/c/then/maxLength"),
+        (3, "/properties/c/else/minProperties"),
+    ]
+    assert [tuple(row.values())[2:] for row in stored(VALIDATION_TOTALS)] == [(3, 2, 0)]
+    for schema in ('{"items": {"maxLenght": 1}}', '{"$ref": "#"}', "{"):
+        with pytest.raises(ValueError, match="cannot be checked"):
+            run(jobs.schema_change_dry_run, schema=schema)
