@@ -1,5 +1,6 @@
 """Days, months and timestamps. None of this depends on the session's time zone."""
 
+from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
 from lendlake.functions.sql import literal
@@ -48,9 +49,29 @@ def on_days(instant: str, first: date, last: date, utc_offset_hours: int = 0) ->
     return f"({instant} >= {literal(start)} AND {instant} < {literal(end)})"
 
 
-def from_day(instant: str, first: date | None) -> str:
-    """Whether a timestamp falls on the UTC day ``first`` or later; always true without one."""
-    return "true" if first is None else f"{instant} >= {literal(midnight(first))}"
+@dataclass(frozen=True)
+class Days:
+    """The UTC days from ``since`` to ``until``, both included. An end that is None is open."""
+
+    since: date | None = None
+    until: date | None = None
+
+    @property
+    def bounded(self) -> bool:
+        return bool(self.since or self.until)
+
+    def hold(self, instant: str) -> str:
+        """Whether a timestamp falls on these days, as a range that scans can push down."""
+        tests = [f"{instant} >= {literal(midnight(self.since))}"] if self.since else []
+        if self.until:
+            tests.append(f"{instant} < {literal(midnight(self.until + timedelta(days=1)))}")
+        return f"({' AND '.join(tests) or 'true'})"
+
+    def include(self, day: str) -> str:
+        """Whether a date is one of these days."""
+        bounds = {">=": self.since, "<=": self.until}
+        tests = (f"{day} {comparison} {literal(end)}" for comparison, end in bounds.items() if end)
+        return f"({' AND '.join(tests) or 'true'})"
 
 
 def read_date(text: str) -> str:

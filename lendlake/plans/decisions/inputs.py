@@ -72,12 +72,16 @@ def with_latest_inputs(decisions: DataFrame, lake: Lake, as_evidence: bool = Fal
     """Add ``customer_known`` and the structs ``fraud``, ``report``, ``screening`` and ``profile``.
 
     Inputs are gathered per customer first, so a customer's many decisions meet them in one join.
-    ``as_evidence`` includes the details and raw object ids that a snapshot needs.
+    ``as_evidence`` includes the details and raw object ids that a snapshot needs. Few decisions
+    need a snapshot, so then only their customers are looked at.
     """
     details = EVIDENCE_DETAILS if as_evidence else dict.fromkeys(EVIDENCE_DETAILS, ())
     scores = FRAUD.conformed(lake, "decision_id", "score", "risk_band", *details["fraud"])
     profiles = PROFILES.conformed(lake, "internal_uuid", "kyc_status", *details["profile"])
-    customers = with_latest_report(lake.table("known_customers"), lake, *details["report"])
+    customers = lake.table("known_customers")
+    if as_evidence:
+        customers = customers.join(decisions.select("customer_key").distinct(), "customer_key")
+    customers = with_latest_report(customers, lake, *details["report"])
     customers = lookup_join(
         with_latest_screening(customers, lake, *details["screening"]),
         profiles.selectExpr("internal_uuid", "struct(*) AS profile"),
@@ -119,9 +123,8 @@ def with_availability(decisions: DataFrame, lake: Lake) -> DataFrame:
     customers = lake.table("known_customers")
     known = lookup_join(lookup_join(customers, first_screened, PERSON), profiled, ["internal_uuid"])
 
-    identified = lookup_join(
-        requests, customers.select("customer_key", "emirates_id"), ["customer_key"]
-    )
+    facts = known.select("customer_key", "emirates_id", "first_screened_at", "profiled")
+    identified = lookup_join(requests.join(scored, "decision_id", "left"), facts, ["customer_key"])
     reports = BUREAU.conformed(lake, "emirates_id", "report_ts", "bureau_batch_id")
     reported = asof_join(
         *concurrently(lake.spark, partial(materialize, identified), partial(materialize, reports)),
@@ -130,13 +133,10 @@ def with_availability(decisions: DataFrame, lake: Lake) -> DataFrame:
         row_time="requested_at",
         mark_time="report_ts",
     )
-    facts = lookup_join(
-        reported, known.select("customer_key", "first_screened_at", "profiled"), ["customer_key"]
-    ).join(scored, "decision_id", "left")
 
     fresh_days = f"coalesce(product.bureau_fresh_days, {DEFAULT_BUREAU_FRESH_DAYS})"
     report_age = "unix_micros(requested_at) - unix_micros(report_ts)"
-    return with_product(facts, lake.catalogue).selectExpr(
+    return with_product(reported, lake.catalogue).selectExpr(
         *REQUEST_COLUMNS,
         "report_ts IS NOT NULL AS bureau_present",
         f"({report_age} <= {fresh_days} * {MICROS_PER_DAY}BD) IS TRUE AS bureau_fresh",

@@ -1,9 +1,11 @@
 """Which policy a credit request falls under, and whether its terms follow the product catalogue."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.sql import exprs, labels_where, literal, literals, map_of
-from lendlake.functions.times import day_of, month_of
+from lendlake.functions.times import Days, day_of, month_of
 from lendlake.plans.decisions.caps import CHARGED_AMOUNT, LIMITS, NO_BUREAU_POLICY, POOL, admit
 from lendlake.plans.decisions.inputs import with_availability, with_product
 from lendlake.sources.catalogue import Catalogue
@@ -72,13 +74,14 @@ def derive_policies(
     )
 
 
-def _store_usage(usage: StoredTable, policies: DataFrame) -> None:
+def _store_usage(usage: StoredTable, policies: DataFrame, days: Days) -> None:
     """Upsert each pool's totals. One that nobody competes for any more goes back to zero."""
     drawn = policies.where(f"policy_code = {literal(NO_BUREAU_POLICY)}").select(
         *CAP_USAGE.key, "allowed", "granted_aed"
     )
     if usage.exists():
-        drawn = drawn.union(usage.read().selectExpr(*CAP_USAGE.key, "false", "0"))
+        earlier = usage.read().where(days.include("as_of_date"))
+        drawn = drawn.union(earlier.selectExpr(*CAP_USAGE.key, "false", "0"))
     totals = exprs("count_if(allowed) AS count_used", "sum(granted_aed) AS exposure_used_aed")
     usage.upsert(drawn.groupBy(*CAP_USAGE.key).agg(*totals))
 
@@ -89,19 +92,22 @@ def decision_policy_derive(
     output_dir: str | None = None,
     *,
     require_fraud: bool = False,
+    since: date | None = None,
+    until: date | None = None,
 ) -> DataFrame:
     """Decide each request's policy from the inputs at hand, ignoring the labels it was given.
 
     Nobody is lent to unscreened, and only instalment plans go ahead without a fresh bureau report,
     within daily caps; with ``require_fraud`` they go to review if the fraud score is missing too.
-    Usage is stored as totals, so a rerun counts nothing twice.
+    Usage is stored as totals, so a rerun counts nothing twice. Caps are daily, so a run
+    over the days ``since`` to ``until`` gives those days the same result as a run over all.
     """
-    lake = Lake(spark, input_dir, output_dir)
-    requests = with_availability(lake.table("decisions"), lake)
+    lake, days = Lake(spark, input_dir, output_dir), Days(since, until)
+    requests = with_availability(lake.table("decisions").where(days.hold("requested_at")), lake)
     policies = lake.stored(POLICIES).upsert(
         derive_policies(requests, lake.catalogue, require_fraud)
     )
-    _store_usage(lake.stored(CAP_USAGE), policies)
+    _store_usage(lake.stored(CAP_USAGE), policies, days)
     return policies.selectExpr(
         "decision_id", "policy_code", "allowed", "reason", "requires_reassessment"
     )

@@ -3,13 +3,15 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendlake.defaults import AS_OF
 from lendlake.functions.sql import exprs, literal
-from lendlake.functions.times import day_of, from_day, month_of
+from lendlake.functions.times import Days, day_of, month_of
+from lendlake.operators.joins import prefilter
 from lendlake.sources.lake import Lake
-from lendlake.sources.store import TableSpec, clustered
+from lendlake.sources.store import StoredTable, TableSpec, clustered
 
 MONTH = "requested_month"
 EXPORT_MANIFESTS = TableSpec("exports/decision_manifests")
@@ -38,12 +40,14 @@ def export_by_month(rows: DataFrame, path: str) -> DataFrame:
     return _listing(written.selectExpr(MONTH, *_FILE_FACTS))
 
 
-def stage_export(lake: Lake, path: str, schema: StructType, manifest: DataFrame) -> DataFrame:
+def stage_export(
+    staging: StoredTable, path: str, schema: StructType, manifest: DataFrame
+) -> DataFrame:
     """Load the files that a manifest lists into staging, and fail unless they match it exactly."""
     # A stray file must not break the load. A listed one that is corrupt fails the comparison.
-    files = lake.spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(path)
+    files = staging.spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(path)
     listed = files.selectExpr("*", *_FILE_FACTS).join(manifest, "file", "left_semi")
-    staged = lake.stored(STAGING).replace(listed)
+    staged = staging.replace(listed)
     found = _listing(staged)
     sides = found.union(manifest.select(*found.columns)).groupBy(*found.columns).count()
     if differing := sides.where("count != 2").first():
@@ -62,11 +66,12 @@ def warehouse_export_merge(
     """Export decisions, all or those requested ``since`` a day, and merge them into the warehouse.
 
     The warehouse enforces no key, so every row with a staged id is replaced, in whatever month it
-    lies. The merged table takes the old one's place in a single step.
+    lies. Only the months that gain or lose a row are rewritten, and all of them in a single step.
     """
     lake = Lake(spark, input_dir, output_dir)
-    copy, warehouse = lake.table("warehouse_decisions"), lake.stored(WAREHOUSE)
-    decisions = lake.table("decisions").where(from_day("requested_at", since))
+    staging, warehouse = lake.stored(STAGING), lake.stored(WAREHOUSE)
+    copy = lake.table("warehouse_decisions")
+    decisions = lake.table("decisions").where(Days(since).hold("requested_at"))
     loaded = decisions.selectExpr("*", f"{literal(as_of)} AS loaded_at")
     rows = _with_month(loaded.selectExpr(*copy.columns))
 
@@ -74,10 +79,28 @@ def warehouse_export_merge(
         path = lake.folder(f"exports/decisions/{run.run_id}").path
         listing = export_by_month(rows, path).selectExpr("*", f"{literal(run.run_id)} AS run_id")
         manifest = lake.stored(EXPORT_MANIFESTS).append(listing)
-        staged = stage_export(lake, path, rows.schema, manifest)
-
-        target = warehouse.read() if warehouse.exists() else _with_month(copy)
-        kept = target.join(staged, "decision_id", "left_anti").selectExpr(*rows.columns, "'kept'")
-        merged = warehouse.replace(staged.selectExpr("*", "'staged' AS origin").union(kept))
-        lake.stored(STAGING).clear()
+        staged = stage_export(staging, path, rows.schema, manifest)
+        merged = _merge(staged, warehouse, _with_month(copy))
+        staging.clear()
     return merged.drop("loaded_at")
+
+
+def _merge(staged: DataFrame, warehouse: StoredTable, first_state: DataFrame) -> DataFrame:
+    """Store the merge, and return the whole table with the ``origin`` of each row."""
+
+    def kept(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*staged.columns, "'kept' AS origin")
+
+    def merged_into(target: DataFrame) -> DataFrame:
+        others = kept(target.join(staged, "decision_id", "left_anti"))
+        return staged.selectExpr("*", "'staged' AS origin").union(others)
+
+    if not warehouse.exists():
+        return warehouse.replace(merged_into(first_state))
+    before = warehouse.read()
+    replaced = prefilter(before, staged, "decision_id").join(staged, "decision_id", "left_semi")
+    touched = staged.select(MONTH).union(replaced.select(MONTH)).distinct()
+    months = [row[MONTH] for row in touched.collect()]
+    in_months = F.col(MONTH).isin(months)
+    rewritten = warehouse.replace_partitions(merged_into(before.where(in_months)), months)
+    return rewritten.unionByName(kept(before.where(~in_months)))

@@ -144,3 +144,38 @@ def test_the_replay_sample_has_the_right_size_and_verdicts(spark, dirty_dir, exp
         failing[:20],
         not failing,
     )
+
+
+@pytest.fixture
+def screened_requests(lake):
+    """Two days of bureau-less requests for one place a day; the earliest is a sanctions match."""
+    cases = {"matched": ("match", 1, "25 08"), "risky": ("clear", 601, "26 08"), "fine": ("clear", 600, "25 09")}
+    objects = []
+    for name, (status, score, _) in cases.items():
+        objects += [r.screening(name, name, when="2025-06-01", status=status)]
+        objects += [r.screening(f"{name}-later", name, when="2025-06-29", status="error")]
+        objects += [r.fraud_request(name), r.fraud_response(name, body={"score": score})]
+    r.write_tables(
+        lake.input_dir,
+        bronze_objects=objects,
+        known_customers=[r.customer(n, full_name_norm=n, dob=r.day("1990-01-01")) for n in cases],
+        decisions=[r.bureau_less(n, f"2025-06-{c[2]}", 10, customer_key=n) for n, c in cases.items()],
+        reference_entries=[r.cap("tiny", 1, 100, 100)],
+    )
+
+
+@pytest.mark.usefixtures("screened_requests")
+def test_ineligible_requests_leave_their_place_to_others(run):
+    assert sorted(tuple(row.values()) for row in run(jobs.degraded_eligibility_check)) == [
+        ("fine", "clear", 600, True, "within_degraded_caps", True, False),
+        ("matched", "match", 1, False, "aml_not_clear", False, True),
+        ("risky", "clear", 601, False, "fraud_outside_threshold", False, True),
+    ]
+
+
+@pytest.mark.usefixtures("screened_requests")
+def test_deriving_some_days_leaves_the_others_as_they_are(run, stored):
+    assert len(run(jobs.decision_policy_derive, until=r.day("2025-06-25"))) == 2
+    assert len(run(jobs.decision_policy_derive, since=r.day("2025-06-26"))) == 1
+    assert len(stored(POLICIES)) == 3
+    assert [row["count_used"] for row in stored(CAP_USAGE)] == [1, 1]

@@ -37,6 +37,22 @@ def test_the_merge_is_atomic_and_repeatable(lake, run, stored, crash_before):
     assert stored(STAGING) == []
 
 
+def test_a_later_export_rewrites_only_the_months_that_change(lake, run, stored):
+    def files():
+        paths = map(Path, lake.stored(WAREHOUSE).read().inputFiles())
+        return {path.parent.name[-2:]: path for path in paths}
+
+    copies = [r.decision("still", "2025-01-01"), r.decision("moved", "2025-02-01")]
+    r.write_tables(lake.input_dir, warehouse_decisions=copies)
+    run(jobs.warehouse_export_merge)
+    before = files()
+    r.write_tables(lake.input_dir, decisions=[r.decision("moved")])
+    merged = run(jobs.warehouse_export_merge, since=r.day("2025-06-25"))
+    assert (files().keys(), files()["01"]) == ({"01", "06"}, before["01"])
+    assert_same_rows(only(stored(WAREHOUSE), *merged[0]), merged)
+    assert not list(Path(lake.output_dir, STAGING.name).rglob("*.parquet"))
+
+
 def test_staging_ignores_stray_files_and_refuses_altered_ones(lake, tmp_path):
     rows, path = lake.spark.range(5).selectExpr("id", "'2025-06' AS requested_month"), str(
         tmp_path / "export"
@@ -45,11 +61,11 @@ def test_staging_ignores_stray_files_and_refuses_altered_ones(lake, tmp_path):
     file = min(Path(path).rglob("*.parquet"))
     shutil.copy(file, file.with_name("copy.parquet"))
     file.with_name("junk.parquet").write_text("made-up junk")
-    assert stage_export(lake, path, rows.schema, manifest).count() == 5
+    assert stage_export(lake.stored(STAGING), path, rows.schema, manifest).count() == 5
 
     pq.write_table(pq.ParquetFile(file).read().slice(1), file)
     with pytest.raises(ManifestMismatch):
-        stage_export(lake, path, rows.schema, manifest)
+        stage_export(lake.stored(STAGING), path, rows.schema, manifest)
 
 
 @pytest.fixture
@@ -146,3 +162,16 @@ def test_export_and_comparison_can_be_limited_to_recent_days(lake, run):
     assert {row["decision_id"]: row["origin"] for row in merged} == {"old": "kept", "new": "staged"}
     for job in (jobs.warehouse_fingerprint_parity, jobs.warehouse_checksum_parity):
         assert only(run(job, since=since), "day", "passed") == [{"day": since, "passed": True}]
+
+
+def test_no_file_keeps_a_clear_value_from_before_the_request(lake, run):
+    asked = {"created_at": r.at("2025-01-01"), "erasure_requested_at": r.at("2025-03-01")}
+    profile = {"internal_uuid": "u", "full_name": "Private Name", "dob": r.day("1987-06-05"), **asked}
+    r.write_tables(lake.input_dir, source_profiles=[profile])
+    assert run(jobs.profile_erasure, as_of=r.at("2025-02-01"))[0]["full_name"] == "Private Name"
+    assert run(jobs.profile_erasure)[0]["erased"]
+    files = Path(lake.output_dir).rglob("*.parquet")
+    rows = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    assert len(rows) == 2
+    assert "Private" not in str(rows)
+    assert {row["dob"] for row in rows} == {None}
