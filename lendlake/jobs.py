@@ -1,6 +1,8 @@
 """Every job in one namespace. Each takes ``(spark, input_dir, ...)`` and returns a DataFrame."""
 
 from lendlake.plans.decisions.caps import degraded_cap_admission, degraded_cap_usage_daily
+from lendlake.plans.decisions.eligibility import degraded_eligibility_check
+from lendlake.plans.decisions.impact import raw_object_impact
 from lendlake.plans.decisions.inputs import decision_input_availability, decision_inputs_latest
 from lendlake.plans.decisions.policy import (
     decision_policy_audit,
@@ -53,6 +55,7 @@ from lendlake.plans.monitoring.feed_checks import (
     profile_snapshot_quality,
 )
 from lendlake.plans.monitoring.histories import (
+    fraud_p99_anomalies,
     null_rate_anomalies,
     rate_mad_history,
     volume_zscore_history,
@@ -64,6 +67,7 @@ from lendlake.plans.monitoring.service_levels import (
     source_freshness,
 )
 from lendlake.plans.monitoring.suite import anomaly_suite
+from lendlake.plans.provisions.backtest import ecl_pd_backtest
 from lendlake.plans.provisions.early_warning import early_warning_limit_actions
 from lendlake.plans.provisions.expected_loss import (
     ecl_month_end_close,
@@ -77,6 +81,7 @@ from lendlake.plans.provisions.outcomes import (
     vintage_default_curves,
 )
 from lendlake.plans.provisions.parameters import ecl_parameter_lookup
+from lendlake.plans.provisions.significant_increase import ecl_sicr_staging
 from lendlake.plans.provisions.staging import (
     ecl_current_stage,
     ecl_stage_proposals,
@@ -92,6 +97,7 @@ from lendlake.plans.quality.publication import (
     publishable_decisions,
     staged_rows_held,
 )
+from lendlake.plans.quality.reconciled_gate import reconciled_publish_gate
 from lendlake.plans.quality.shipped import (
     dq_completeness_rules,
     dq_consistency_rules,
@@ -102,6 +108,7 @@ from lendlake.plans.quality.shipped import (
     dq_validity_rules,
 )
 from lendlake.plans.reconciliation.cross_store import reconcile_cross_store, snapshot_replay_sample
+from lendlake.plans.reconciliation.marts import mart_warehouse_parity
 from lendlake.plans.reconciliation.parity import (
     bronze_audit_parity,
     bronze_silver_row_parity,
@@ -109,6 +116,8 @@ from lendlake.plans.reconciliation.parity import (
     warehouse_checksum_parity,
     warehouse_fingerprint_parity,
 )
+from lendlake.plans.reconciliation.snapshot_inputs import snapshot_input_parity
+from lendlake.plans.schemas.dry_run import schema_change_dry_run
 from lendlake.plans.schemas.registry import schema_version_retirement, schema_versions_observed
 from lendlake.plans.schemas.validation import (
     payload_contract_violations,
@@ -152,6 +161,7 @@ __all__ = [
     "default_probability_model",
     "degraded_cap_admission",
     "degraded_cap_usage_daily",
+    "degraded_eligibility_check",
     "dq_completeness_rules",
     "dq_consistency_rules",
     "dq_contract_rules",
@@ -171,8 +181,10 @@ __all__ = [
     "ecl_month_end_close",
     "ecl_month_movement",
     "ecl_parameter_lookup",
+    "ecl_pd_backtest",
     "ecl_provision_run",
     "ecl_scenario_sensitivity",
+    "ecl_sicr_staging",
     "ecl_stage_proposals",
     "ecl_stage_transitions",
     "enum_drift",
@@ -181,6 +193,7 @@ __all__ = [
     "fraud_coverage_daily",
     "fraud_daily_percentiles",
     "fraud_folder_ingest",
+    "fraud_p99_anomalies",
     "fraud_score_ingest",
     "identity_components",
     "identity_fuzzy_candidates",
@@ -191,6 +204,7 @@ __all__ = [
     "identity_resolve",
     "ingestion_reliability_daily",
     "input_distribution_shift",
+    "mart_warehouse_parity",
     "model_version_shrinkage",
     "null_rate_anomalies",
     "payload_contract_violations",
@@ -204,9 +218,12 @@ __all__ = [
     "publication_markers",
     "publishable_decisions",
     "rate_mad_history",
+    "raw_object_impact",
     "reconcile_cross_store",
+    "reconciled_publish_gate",
     "risk_portfolio_daily",
     "row_contract_validation",
+    "schema_change_dry_run",
     "schema_drift_keys",
     "schema_version_retirement",
     "schema_versions_observed",
@@ -215,6 +232,7 @@ __all__ = [
     "silver_gold_parity",
     "snapshot_chain_heads",
     "snapshot_contract_violations",
+    "snapshot_input_parity",
     "snapshot_replay_sample",
     "snapshot_replay_verify",
     "snapshot_size_p99",

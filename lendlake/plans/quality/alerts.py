@@ -1,8 +1,12 @@
 """Alerts about quality runs. They name rules and counts, and never carry row data."""
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.plans.quality.runs import BLOCKING_RESULTS, all_runs
+from lendlake.sources.folders import small_frame
 from lendlake.sources.lake import Lake
 from lendlake.sources.store import TableSpec
 
@@ -38,6 +42,23 @@ def run_alerts(runs: DataFrame, include_passing: bool = False) -> DataFrame:
     )
 
 
+def alert_on_disagreement(
+    lake: Lake, run_id: str, as_of: datetime, failures: Mapping[str, int]
+) -> None:
+    """Store an alert that names the reconciliations with any failures, if there are such."""
+    if failed := sorted(name for name, count in failures.items() if count):
+        alert = {
+            "dq_run_id": run_id,
+            "executed_at": as_of,
+            "verdict": "FAIL",
+            "failed_rule_ids": failed,
+            "violations": sum(failures.values()),
+            "subject": f"Reconciliation {run_id[:8]}: FAIL",
+            "message": f"Reconciliation {run_id} found differences. Failed: {', '.join(failed)}.",
+        }
+        lake.stored(ALERTS).append(small_frame(lake.spark, [alert], ALERTS.columns))
+
+
 def dq_run_alerts(
     spark: SparkSession,
     input_dir: str,

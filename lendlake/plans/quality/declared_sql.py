@@ -5,6 +5,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from lendlake.functions.sql import literal
+from lendlake.functions.times import calendar_day
 from lendlake.plans.ingest.bureau import BUREAU
 from lendlake.plans.ingest.fraud import FRAUD
 from lendlake.plans.ingest.profiles import PROFILES
@@ -19,30 +21,55 @@ CONFORMED_TABLES = {
     "profiles": PROFILES,
 }
 
-# The plan nodes through which a query can act: Java calls and external scripts.
-_SIDE_EFFECTS = ("CallMethodViaReflection", "TryReflect", "ScriptTransformation")
+# The plan nodes through which a query can act, or read anything but rows that it is given.
+_FORBIDDEN_NODE = re.compile(
+    r'"class":"[\w.]*(CallMethodViaReflection|TryReflect|ScriptTransformation'
+    r'|(?<!Local)(?<!OneRow)Relation|RDD|\.View)"'
+)
+
+_COMMENT = r"--[^\n]*|/\*.*?\*/"
+_TOKEN = re.compile(
+    rf"""'(?:\\.|[^'\\])*' | "(?:\\.|[^"\\])*" | `[^`]*` | {_COMMENT}
+      | (?P<ending> ;(?>\s|;|{_COMMENT})*\Z )
+      | (?<![\w.]) (?P<today> current_date\b(?:\s*\(\s*\))? | curdate\s*\(\s*\) )
+      | (?<![\w.:]) (?P<now> current_timestamp\b(?:\s*\(\s*\))? | now\s*\(\s*\) | :as_of\b )""",
+    re.VERBOSE | re.IGNORECASE | re.DOTALL,
+)
 
 
 def declared_query(lake: Lake, sql: str, as_of: datetime) -> DataFrame:
-    """The rows of a read-only query over the input and conformed tables; ``:as_of`` is the time.
+    """The rows of a read-only query over the input and conformed tables, and nothing else.
 
-    The text runs as a subquery, so anything but a query fails to parse. Table names are bound for
-    this query alone, and the session's own views are left untouched.
+    ``:as_of``, ``now()`` and ``current_timestamp`` all mean ``as_of``, and ``current_date`` its
+    UTC day. The text runs as a subquery, so anything but a query fails to parse. Table names are
+    bound for this query alone, and the session's own views are left untouched.
     """
     if "${" in sql:
         raise ValueError("declared SQL may not read settings, which include secrets")
+    meanings = {"ending": "", "today": literal(calendar_day(as_of)), "now": literal(as_of)}
+    sql = _TOKEN.sub(lambda token: meanings.get(token.lastgroup, token[0]), sql)
+    query = f"SELECT * FROM ((\n{sql}\n) LIMIT ALL) AS declared"
+
     words = set(re.findall(r"\w+", sql.lower()))
     tables = {name: lake.table(name) for name in words & INPUT_SCHEMAS.keys()}
     tables |= {
         name: feed.conformed(lake) for name, feed in CONFORMED_TABLES.items() if name in words
     }
 
-    query = f"SELECT * FROM ((\n{sql.rstrip('; \t\r\n')}\n) LIMIT ALL) AS declared"
-    if tables:
-        bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-        query = f"WITH {bindings} {query.replace('{', '{{').replace('}', '}}')}"
-    rows = lake.spark.sql(query, {"as_of": as_of} if ":as_of" in sql else None, **tables)
-    plan = rows._jdf.queryExecution().analyzed().toJSON()
-    if any(node in plan for node in _SIDE_EFFECTS):
-        raise ValueError("declared SQL may not call Java methods or scripts")
-    return rows
+    # With stand-ins for the tables, any source that the plan still has is one that it may not read.
+    stand_ins = {
+        name: f"inline(CAST(NULL AS array<{rows.schema.simpleString()}>))"
+        for name, rows in tables.items()
+    }
+    rehearsal = lake.spark.sql(_with_tables(stand_ins, query))
+    if _FORBIDDEN_NODE.search(rehearsal._jdf.queryExecution().analyzed().toJSON()):
+        raise ValueError("declared SQL may read only the known tables, and call no Java or scripts")
+    if not tables:
+        return rehearsal
+    escaped = query.replace("{", "{{").replace("}", "}}")
+    return lake.spark.sql(_with_tables({name: f"{{{name}}}" for name in tables}, escaped), **tables)
+
+
+def _with_tables(sources: dict[str, str], query: str) -> str:
+    bindings = ", ".join(f"{name} AS (SELECT * FROM {source})" for name, source in sources.items())
+    return f"WITH {bindings} {query}" if sources else query

@@ -38,7 +38,7 @@ RESULTS = TableSpec(
     columns=f"""
         dq_run_id string, executed_at timestamp, {_RULE_COLUMNS}, metric_value double,
         violation_count bigint, outcome string, passed boolean, run_green boolean,
-        samples array<string>, note string""",
+        samples array<string>, note string, kind string""",
 )
 
 
@@ -84,7 +84,7 @@ def _rule_row(rule: Rule) -> dict:
 
 
 def record(lake: Lake, runs: Sequence[QualityRun], alert_on_green: bool = False) -> DataFrame:
-    """Store results and alerts, and only then the runs and their markers. Returns the results."""
+    """Store results and alerts, then the runs, and only then their markers. Returns the results."""
 
     def frame(spec: TableSpec, rows: list[dict]) -> DataFrame:
         return small_frame(lake.spark, rows, spec.columns)
@@ -99,10 +99,9 @@ def record(lake: Lake, runs: Sequence[QualityRun], alert_on_green: bool = False)
         partial(lake.stored(RULE_REGISTRY).upsert, valid_rules),
         partial(lake.stored(ALERTS).append, run_alerts(run_rows, alert_on_green)),
     )
-    publish = [partial(lake.stored(RUNS).append, run_rows)]
+    lake.stored(RUNS).append(run_rows)
     if any(run.green and run.publish_layer in LAYERS for run in runs):
-        publish.append(partial(lake.stored(MARKERS).upsert, latest_green(run_rows)))
-    concurrently(lake.spark, *publish)
+        lake.stored(MARKERS).upsert(latest_green(run_rows))
     return results
 
 
@@ -114,6 +113,28 @@ def check_rules(
     return record(lake, [run]).selectExpr("rule_id", "severity", "metric_value", "passed")
 
 
+def publish_by_layer(
+    lake: Lake,
+    rules: Sequence[Rule],
+    as_of: datetime,
+    scope: Mapping[str, str],
+    publish_layer: str | None,
+    alert_on_green: bool = False,
+    timeout_seconds: float | None = None,
+) -> DataFrame:
+    """Evaluate and record each layer's rules as one run that publishes the layer if it is green."""
+    if publish_layer not in (None, *LAYERS):
+        raise ValueError(f"unknown layer {publish_layer!r}; choose from {', '.join(LAYERS)}")
+    chosen = [r for r in rules if r.applies_to(scope) and publish_layer in (None, r.layer)]
+    by_layer = defaultdict(list)
+    for result in evaluate(lake, chosen, as_of, timeout_seconds):
+        by_layer[result.rule.layer].append(result)
+    runs = [QualityRun(results, as_of, scope, layer) for layer, results in by_layer.items()]
+    return record(lake, runs, alert_on_green).selectExpr(
+        "rule_id", "layer", "severity", "metric_value", "outcome", "run_green AS published"
+    )
+
+
 def dq_run_and_publish(
     spark: SparkSession,
     input_dir: str,
@@ -132,19 +153,11 @@ def dq_run_and_publish(
     layer's rules form one run; ``publish_layer`` runs only that layer. A must-pass rule that is
     invalid, does not run or outlasts ``timeout_seconds`` holds its layer like one that fails.
     """
-    if publish_layer not in (None, *LAYERS):
-        raise ValueError(f"unknown layer {publish_layer!r}; choose from {', '.join(LAYERS)}")
-    lake, scope = Lake(spark, input_dir, output_dir), scope or {}
+    lake = Lake(spark, input_dir, output_dir)
     if rules is None:
         rules = catalogue_rules(lake.catalogue, calendar_day(as_of))
     elif isinstance(rules, str | Path):
         rules = load_rules(rules)
-    chosen = [r for r in rules if r.applies_to(scope) and publish_layer in (None, r.layer)]
-
-    by_layer = defaultdict(list)
-    for result in evaluate(lake, chosen, as_of, timeout_seconds):
-        by_layer[result.rule.layer].append(result)
-    runs = [QualityRun(results, as_of, scope, layer) for layer, results in by_layer.items()]
-    return record(lake, runs, alert_on_green).selectExpr(
-        "rule_id", "layer", "severity", "metric_value", "outcome", "run_green AS published"
+    return publish_by_layer(
+        lake, rules, as_of, scope or {}, publish_layer, alert_on_green, timeout_seconds
     )

@@ -1,6 +1,7 @@
 """What a quality rule is, where rules come from and how they are evaluated."""
 
 import operator
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -9,7 +10,7 @@ from functools import partial
 from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException, PythonException, UnknownException
 from pyspark.sql import DataFrame
 
 from lendlake.functions.sql import exprs, literal
@@ -32,6 +33,14 @@ COMPARISONS = {
 }
 MAX_SAMPLES = 10
 
+# The columns with personal data, or with documents that hold some. Samples leave them out.
+_PERSONAL_COLUMN = re.compile(
+    r"full_name|\bdob\b|phone|email|emirates_id|\bbody\b|identity_summary|\binputs\b|match_details",
+    re.IGNORECASE,
+)
+# The SQLSTATE classes that blame a query or its data: unsupported, cardinality, data, syntax, raised.
+_QUERY_FAULTS = ("0A", "21", "22", "42", "P0")
+
 Rows = Callable[[Lake], DataFrame]
 
 
@@ -51,6 +60,11 @@ class Violations:
         """For a violating row, which of a fixed number of hash slots its id falls into."""
         return f"IF({self.where}, pmod(xxhash64({self.record_id}), {MAX_SAMPLES}), NULL)"
 
+    def first_samples(self, rows: DataFrame) -> list[str]:
+        """The least violating ids, by a second pass, for when several fell into one slot."""
+        ids = rows.where(self.where).selectExpr(f"string({self.record_id}) AS id").dropna()
+        return [row.id for row in ids.distinct().orderBy("id").take(MAX_SAMPLES)]
+
     def aggregates(self, slot: str) -> tuple[str, str]:
         # The least id in each slot is a sample that needs no second pass, and no more memory for
         # a billion violations than for ten.
@@ -167,7 +181,8 @@ def evaluate(
     """Evaluate rules side by side, each scan in one aggregate. A broken rule stops no other.
 
     Only one number and a few samples per rule leave the cluster. A scan that outlasts
-    ``timeout_seconds`` is cancelled and counts as an error.
+    ``timeout_seconds`` is cancelled and counts as an error. A failure of the cluster or of storage
+    says nothing about a rule and is raised, so that the run is repeated.
     """
     results, scans = [], defaultdict(list)
     for rule in rules:
@@ -186,7 +201,8 @@ def _declared_measure(rule: Rule, as_of: datetime) -> Violations | Metric:
     def rows(lake: Lake) -> DataFrame:
         declared = declared_query(lake, rule.sql_check or rule.sql_metric, as_of)
         fields = {f"_{at}": name for at, name in enumerate(declared.columns)}
-        record = ", ".join(f"{literal(name)}, {column}" for column, name in fields.items())
+        shown = {key: name for key, name in fields.items() if not _PERSONAL_COLUMN.search(name)}
+        record = ", ".join(f"{literal(name)}, {column}" for column, name in shown.items())
         return declared.toDF(*fields).selectExpr(
             "_0 AS value", f"to_json(named_struct({record})) AS record"
         )
@@ -209,18 +225,35 @@ def _scan(
         rows = measured[0][1].rows(lake)
         with time_limit(lake.spark, timeout):
             (found,) = rows.selectExpr("*", *prepared).agg(*exprs(*aggregates)).collect()
-    except (PySparkException, Py4JJavaError, ValueError) as error:
+            return [
+                _judge(rule, measure, rows, *numbers)
+                for (rule, measure), numbers in zip(measured, found, strict=True)
+            ]
+    except (PySparkException, Py4JJavaError, ValueError, TimeoutError) as error:
+        if not _is_fault_of_rule(error):
+            raise
         if len(measured) > 1:
             return [result for alone in measured for result in _scan(lake, [alone], timeout)]
         # Only the kind of error is kept, because Spark's messages may quote row data.
         condition = error.getCondition() if isinstance(error, PySparkException) else None
         return [Result(measured[0][0], "error", note=condition or type(error).__name__)]
-    return [_judge(rule, *numbers) for (rule, _), numbers in zip(measured, found, strict=True)]
 
 
-def _judge(rule: Rule, value: float | None, samples: list[str | None]) -> Result:
+def _is_fault_of_rule(error: Exception) -> bool:
+    if isinstance(error, Py4JJavaError):
+        state = re.search(r"SQLSTATE: (\w{5})", error.java_exception.toString())
+        return bool(state) and state[1].startswith(_QUERY_FAULTS)
+    return not isinstance(error, PythonException | UnknownException)
+
+
+def _judge(
+    rule: Rule, measure: Violations | Metric, rows: DataFrame, value: float | None, slots: list
+) -> Result:
     metric_value = value or 0.0
     note = "no value, taken as 0" if value is None else None
     if COMPARISONS[rule.threshold_op](metric_value, rule.threshold_value):
         return Result(rule, "passed", metric_value, note=note)
-    return Result(rule, "failed", metric_value, sorted(s for s in samples if s is not None), note)
+    samples = sorted(sample for sample in slots if sample is not None)
+    if isinstance(measure, Violations) and len(samples) < min(metric_value, MAX_SAMPLES):
+        samples = measure.first_samples(rows)
+    return Result(rule, "failed", metric_value, samples, note)

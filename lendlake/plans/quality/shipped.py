@@ -22,10 +22,12 @@ from lendlake.plans.decisions.replay import check_artifacts
 from lendlake.plans.identity.matching import match_known
 from lendlake.plans.ingest.bureau import BUREAU
 from lendlake.plans.ingest.fraud import FRAUD
+from lendlake.plans.ingest.loading import conform_once
 from lendlake.plans.ingest.profiles import PROFILES
 from lendlake.plans.ingest.screenings import SCREENING_STATUSES, SCREENINGS, judge_deliveries
 from lendlake.plans.monitoring.service_levels import DEADLINE_HOURS
-from lendlake.plans.quality.gate import check_rules, dq_run_and_publish
+from lendlake.plans.quality.contract_rules import contract_rules
+from lendlake.plans.quality.gate import check_rules, publish_by_layer
 from lendlake.plans.quality.rules import MUST_PASS, WARN, Metric, Rows, Rule, Violations
 from lendlake.sources.lake import Lake
 
@@ -348,8 +350,8 @@ def dq_shipped_rules_gate(
     as_of: datetime = AS_OF,
     publish_layer: str | None = None,
 ) -> DataFrame:
-    """Run the shipped rules of all dimensions as the gate, and publish the layers that pass."""
-    rules = shipped_rules(as_of)
-    return dq_run_and_publish(
-        spark, input_dir, output_dir, as_of=as_of, rules=rules, publish_layer=publish_layer
-    )
+    """Run the shipped rules and the last day's contract rules, and publish the layers that pass."""
+    lake = Lake(spark, input_dir, output_dir)
+    conform_once(lake, FRAUD, SCREENINGS)
+    rules = [*shipped_rules(as_of), *contract_rules(as_of)]
+    return publish_by_layer(lake, rules, as_of, {}, publish_layer)

@@ -1,6 +1,6 @@
 """The daily reconciliation of all stores, and the cheap tamper check that can run in between."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
 from math import sqrt
@@ -8,10 +8,12 @@ from math import sqrt
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.defaults import AS_OF
-from lendlake.functions.sql import literal
+from lendlake.functions.sql import literal, literals
+from lendlake.functions.times import Days
+from lendlake.operators.ordered import with_totals_before
 from lendlake.plans.decisions.evidence import all_snapshots
 from lendlake.plans.decisions.replay import replay_some
-from lendlake.plans.quality.alerts import ALERTS
+from lendlake.plans.quality.alerts import alert_on_disagreement
 from lendlake.plans.quality.runs import RUNS
 from lendlake.plans.reconciliation.parity import (
     compare_bronze_silver,
@@ -27,6 +29,7 @@ from lendlake.sources.runs import new_run_id
 
 REPLAY_WINDOW = timedelta(hours=24)
 MAX_LISTED_MISMATCHES = 20
+SPARE_DEVIATIONS = 5
 
 
 def _recent_snapshots(lake: Lake, as_of: datetime) -> DataFrame:
@@ -37,13 +40,15 @@ def _recent_snapshots(lake: Lake, as_of: datetime) -> DataFrame:
 def _draw(snapshots: DataFrame, size: int, population: int, seed: int) -> DataFrame:
     """The ids with the lowest random lots, all ids being equally likely.
 
-    Only the lots under a threshold are ranked. It lies ten standard deviations beyond the expected
-    last lot drawn, so the chance of too few is below 1e-20.
+    Only the lots under a threshold are ranked. It is widened until enough of them are.
     """
     lot = f"xxhash64({literal(seed)}, snapshot_id) / pow(2, 64) + 0.5 AS lot"
-    threshold = (size + 10 * sqrt(size) + 100) / max(population, 1)
-    lots = snapshots.selectExpr("snapshot_id", lot).where(f"lot <= {literal(threshold)}")
-    return lots.orderBy("lot", "snapshot_id").limit(size)
+    lots = snapshots.selectExpr("snapshot_id", lot)
+    threshold = (size + SPARE_DEVIATIONS * sqrt(size + 10)) / max(population, 1)
+    while (low := materialize(lots.where(lots.lot <= threshold))).count() < min(size, population):
+        threshold *= 2
+    ranked = with_totals_before(low, [], ["lot", "snapshot_id"], luckier=("sum", "1"))
+    return ranked.where(f"luckier < {size}")
 
 
 def snapshot_replay_sample(
@@ -66,14 +71,16 @@ def snapshot_replay_sample(
     population = recent.count()
     drawn = _draw(recent, max(1, int(population * share)), population, seed)
     sample = materialize(recent.join(drawn, "snapshot_id", "left_semi"))
-    mismatched = "sort_array(collect_list(snapshot_id) FILTER (WHERE NOT verified))"
-    summary = replay_some(sample, lake.table("bronze_objects")).selectExpr(
+    replayed = materialize(replay_some(sample, lake.table("bronze_objects")))
+    mismatched = replayed.where("NOT verified").orderBy("snapshot_id").take(MAX_LISTED_MISMATCHES)
+    listed = literals(row.snapshot_id for row in mismatched)
+    summary = replayed.selectExpr(
         "'snapshot_replay_sample' AS name",
         f"{population}L AS population",
         "count(*) AS sampled",
         "sort_array(collect_list(snapshot_id)) AS sampled_ids",
         "count_if(NOT verified) AS mismatches",
-        f"slice({mismatched}, 1, {MAX_LISTED_MISMATCHES}) AS mismatch_ids",
+        f"CAST(array({listed}) AS array<string>) AS mismatch_ids",
         "count_if(NOT verified) = 0 AS passed",
     )
     return log_findings(
@@ -94,6 +101,7 @@ def _log_each(lake: Lake, run_id: str, check_name: str, rows: DataFrame, subject
         lake.stored(RECONCILIATION_LOG),
         rows,
         run_id,
+        once_as=check_name,
         check_name=literal(check_name),
         subject=subject,
         tolerance="0",
@@ -101,8 +109,8 @@ def _log_each(lake: Lake, run_id: str, check_name: str, rows: DataFrame, subject
     )
 
 
-def _compare_audit(lake: Lake, run_id: str) -> DataFrame:
-    unmatched = unmatched_objects(lake).selectExpr("*", "false AS passed")
+def _compare_audit(lake: Lake, run_id: str, days: Days) -> DataFrame:
+    unmatched = unmatched_objects(lake, days).selectExpr("*", "false AS passed")
     return _log_each(lake, run_id, "bronze_audit", unmatched, "object_key")
 
 
@@ -112,45 +120,52 @@ def _replay_recent(lake: Lake, run_id: str, as_of: datetime) -> DataFrame:
     return _log_each(lake, run_id, "replay", replayed, "snapshot_id")
 
 
-def reconcile_cross_store(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, as_of: datetime = AS_OF
-) -> DataFrame:
-    """Run all cross-store comparisons under one run id, and alert if publication must be held."""
-    lake, run_id = Lake(spark, input_dir, output_dir), new_run_id()
+def reconcile(lake: Lake, run_id: str, as_of: datetime, days: Days) -> dict[str, int]:
+    """Run and log all cross-store comparisons side by side, and count the failures of each.
+
+    Snapshots are replayed for the day up to ``as_of``, whichever ``days`` the others compare.
+    """
     checks = {
-        "bronze_audit": _compare_audit,
-        "bronze_silver": compare_bronze_silver,
-        "silver_gold": compare_silver_gold,
-        "warehouse": compare_warehouse,
+        "bronze_audit": partial(_compare_audit, days=days),
+        "bronze_silver": partial(compare_bronze_silver, days=days),
+        "silver_gold": partial(compare_silver_gold, days=days),
+        "warehouse": partial(compare_warehouse, days=days),
         "replay": partial(_replay_recent, as_of=as_of),
     }
 
     def count_failures(name: str) -> int:
         return checks[name](lake, run_id).where("NOT passed").count()
 
-    counts = concurrently(spark, *(partial(count_failures, name) for name in checks))
-    failures = dict(zip(checks, counts, strict=True))
-    _record_run(lake, run_id, as_of, failures)
-    outcomes = ({"check_name": name, "failures": count} for name, count in failures.items())
-    return small_frame(spark, outcomes, "check_name string, failures bigint").selectExpr(
-        "*", "failures = 0 AS passed", f"{literal(any(counts))} AS hold_publication"
-    )
+    counts = concurrently(lake.spark, *(partial(count_failures, name) for name in checks))
+    return dict(zip(checks, counts, strict=True))
 
 
-def _record_run(lake: Lake, run_id: str, as_of: datetime, failures: dict[str, int]) -> None:
-    """Add the run to the quality history, where the scorecard finds it, and alert if it failed."""
-    run = {"dq_run_id": run_id, "executed_at": as_of}
+def reconcile_cross_store(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: datetime = AS_OF,
+    since: date | None = None,
+    until: date | None = None,
+) -> DataFrame:
+    """Run all cross-store comparisons under one run id, and alert if publication must be held.
+
+    The run goes into the quality history, where the scorecard finds it. To have markers wait for
+    the verdict, run ``reconciled_publish_gate``.
+    """
+    lake, run_id = Lake(spark, input_dir, output_dir), new_run_id()
+    failures = reconcile(lake, run_id, as_of, Days(since, until))
     outcomes = [
-        {"name": name, "layer": "cross_db", "passed": not n} for name, n in failures.items()
+        {"name": name, "layer": "cross_db", "failures": count, "passed": not count}
+        for name, count in failures.items()
     ]
-    rows = {RUNS: run | {"status": "succeeded", "reconciliations": outcomes}}
-    if failed := sorted(name for name, count in failures.items() if count):
-        rows[ALERTS] = run | {
-            "verdict": "FAIL",
-            "failed_rule_ids": failed,
-            "violations": sum(failures.values()),
-            "subject": f"Reconciliation {run_id[:8]}: FAIL",
-            "message": f"Reconciliation {run_id} holds publication. Failed: {', '.join(failed)}.",
-        }
-    for spec, row in rows.items():
-        lake.stored(spec).append(small_frame(lake.spark, [row], spec.columns))
+    run = {"dq_run_id": run_id, "executed_at": as_of, "status": "succeeded"}
+    lake.stored(RUNS).append(small_frame(spark, [run | {"reconciliations": outcomes}], RUNS.columns))
+    alert_on_disagreement(lake, run_id, as_of, failures)
+    return small_frame(spark, outcomes, "name string, failures bigint, passed boolean").selectExpr(
+        "name AS check_name",
+        "failures",
+        "passed",
+        f"{literal(any(failures.values()))} AS hold_publication",
+    )

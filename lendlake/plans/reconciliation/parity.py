@@ -1,4 +1,7 @@
-"""Comparisons of neighbouring stores. Each side is reduced to counts or hashes before they meet."""
+"""Comparisons of neighbouring stores. Each side is reduced to counts or hashes before they meet.
+
+Every job covers all data, or only the UTC days from ``since`` to ``until``.
+"""
 
 from datetime import date
 from decimal import Decimal
@@ -8,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.documents import members_at, number_at, with_json_object
 from lendlake.functions.sql import exprs, literal, literals
-from lendlake.functions.times import day_of, from_day
+from lendlake.functions.times import Days, day_of
 from lendlake.operators.fingerprints import ordered_md5, unordered_checksums
+from lendlake.operators.joins import prefilter
 from lendlake.plans.decisions.evidence import all_snapshots
 from lendlake.plans.ingest.bureau import BUREAU
 from lendlake.plans.ingest.fraud import FRAUD
 from lendlake.plans.ingest.profiles import PROFILES
 from lendlake.plans.ingest.screenings import SCREENINGS
 from lendlake.sources.findings import RECONCILIATION_LOG, log_findings
+from lendlake.sources.folders import materialize
 from lendlake.sources.lake import Lake
 
 # Rows may be in flight between the raw store and the conformed tables. All other pairs are exact.
@@ -40,44 +45,53 @@ COPIED_COLUMNS = (
 )
 
 
-def unmatched_objects(lake: Lake) -> DataFrame:
-    """Storage keys that are only in the raw store or only in the audit log."""
+def unmatched_objects(lake: Lake, days: Days = Days()) -> DataFrame:
+    """Storage keys, seen on the given days, that are only in the raw store or only in the log."""
     stored = lake.table("bronze_objects").selectExpr("object_key", "received_at", "true AS stored")
-    audited = lake.table("ingestion_runs").selectExpr("inline(objects)", "false")
-    keys = (
-        stored.union(audited)
-        .groupBy("object_key")
-        .agg(
-            *exprs(
-                """CASE WHEN bool_and(stored) THEN 'not_audited'
-                        WHEN NOT bool_or(stored) THEN 'object_missing' END AS problem""",
-                "count(*) AS occurrences",
-                "min(received_at) AS first_seen",
-            )
+    sightings = stored.union(lake.table("ingestion_runs").selectExpr("inline(objects)", "false"))
+    if days.bounded:
+        # The other sighting may lie outside the days, so what looks unmatched is looked up again.
+        doubtful = materialize(_one_sided(sightings.where(days.hold("received_at"))))
+        sightings = prefilter(sightings, doubtful, "object_key").join(doubtful, "object_key", "semi")
+    return _one_sided(sightings)
+
+
+def _one_sided(sightings: DataFrame) -> DataFrame:
+    keys = sightings.groupBy("object_key").agg(
+        *exprs(
+            """CASE WHEN bool_and(stored) THEN 'not_audited'
+                    WHEN NOT bool_or(stored) THEN 'object_missing' END AS problem""",
+            "count(*) AS occurrences",
+            "min(received_at) AS first_seen",
         )
     )
     return keys.where("problem IS NOT NULL")
 
 
-def bronze_audit_parity(spark: SparkSession, input_dir: str) -> DataFrame:
+def bronze_audit_parity(
+    spark: SparkSession, input_dir: str, *, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Find stored raw objects that the audit log lacks, and audited objects that are gone."""
-    return unmatched_objects(Lake(spark, input_dir))
+    return unmatched_objects(Lake(spark, input_dir), Days(since, until))
 
 
 def compare_bronze_silver(
-    lake: Lake, run_id: str | None = None, tolerance: Decimal = BRONZE_SILVER_TOLERANCE
+    lake: Lake, run_id: str | None, days: Days, tolerance: Decimal = BRONZE_SILVER_TOLERANCE
 ) -> DataFrame:
     """Logs and returns, per feed and day, the counts of audited objects and of conformed rows."""
     audited = (
         lake.table("ingestion_runs")
         .where(f"source IN ({literals(feed.name for feed, _ in _ARRIVAL_COLUMNS)})")
         .selectExpr("source AS feed", "inline(objects)")
+        .where(days.hold("created_at"))
         .selectExpr("feed", f"{day_of('created_at')} AS day", "object_key")
         .distinct()
         .selectExpr("feed", "day", "true AS audited")
     )
     conformed = (
-        feed.conformed(lake, arrival).selectExpr(literal(feed.name), day_of(arrival), "false")
+        feed.conformed(lake, arrival)
+        .where(days.hold(arrival))
+        .selectExpr(literal(feed.name), day_of(arrival), "false")
         for feed, arrival in _ARRIVAL_COLUMNS
     )
     counts = (
@@ -101,18 +115,25 @@ def bronze_silver_row_parity(
     output_dir: str | None = None,
     *,
     tolerance: Decimal = BRONZE_SILVER_TOLERANCE,
+    since: date | None = None,
+    until: date | None = None,
 ) -> DataFrame:
     """Compare the number of audited raw objects with that of conformed rows, per feed and day."""
-    return compare_bronze_silver(Lake(spark, input_dir, output_dir), tolerance=tolerance)
+    lake = Lake(spark, input_dir, output_dir)
+    return compare_bronze_silver(lake, None, Days(since, until), tolerance)
 
 
-def compare_silver_gold(lake: Lake, run_id: str | None = None) -> DataFrame:
+def compare_silver_gold(lake: Lake, run_id: str | None, days: Days) -> DataFrame:
     """Logs and returns, per day, how many fraud scores no snapshot cites with the same value."""
     scores = FRAUD.conformed(lake, "decision_id", "score", "provider_request_ts").selectExpr(
         "decision_id", "score", f"{day_of('provider_request_ts')} AS day", "false AS cited"
     )
+    snapshots = all_snapshots(lake)
+    if days.bounded:
+        scores = materialize(scores.where(days.include("day")))
+        snapshots = prefilter(snapshots, scores, "decision_id")
     citations = (
-        with_json_object(all_snapshots(lake), "inputs", "doc")
+        with_json_object(snapshots, "inputs", "doc")
         .where(f"{members_at('doc', '$.fraud')} IS NOT NULL")
         .selectExpr("decision_id", number_at("doc", "$.fraud.score"), "NULL", "true")
     )
@@ -154,17 +175,22 @@ def compare_silver_gold(lake: Lake, run_id: str | None = None) -> DataFrame:
 
 
 def silver_gold_parity(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    since: date | None = None,
+    until: date | None = None,
 ) -> DataFrame:
     """Check that every conformed fraud score shows up, with its value, in a decision snapshot."""
-    return compare_silver_gold(Lake(spark, input_dir, output_dir))
+    return compare_silver_gold(Lake(spark, input_dir, output_dir), None, Days(since, until))
 
 
-def _both_copies(lake: Lake, since: date | None) -> DataFrame:
+def _both_copies(lake: Lake, days: Days) -> DataFrame:
     day = f"{day_of('requested_at')} AS day"
     live = lake.table("decisions").selectExpr("true AS live", day, *COPIED_COLUMNS)
     both = live.union(lake.table("warehouse_decisions").selectExpr("false", day, *COPIED_COLUMNS))
-    return both.where(from_day("requested_at", since))
+    return both.where(days.hold("requested_at"))
 
 
 def _compare_checksums(lake: Lake, run_id: str | None, checksums: DataFrame) -> DataFrame:
@@ -184,34 +210,44 @@ def _compare_checksums(lake: Lake, run_id: str | None, checksums: DataFrame) ->
     return _log_counts(lake, run_id, "warehouse", compared)
 
 
-def compare_warehouse(lake: Lake, run_id: str) -> DataFrame:
+def compare_warehouse(lake: Lake, run_id: str, days: Days) -> DataFrame:
     """Logs and returns, per day, whether both copies hold the same ids and statuses."""
-    checksums = unordered_checksums(_both_copies(lake, None), _SIDE_AND_DAY, FINGERPRINTED_COLUMNS)
+    checksums = unordered_checksums(_both_copies(lake, days), _SIDE_AND_DAY, FINGERPRINTED_COLUMNS)
     return _compare_checksums(lake, run_id, checksums)
 
 
 def warehouse_fingerprint_parity(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, since: date | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    since: date | None = None,
+    until: date | None = None,
 ) -> DataFrame:
     """Compare decisions with their warehouse copy per day, by count and MD5 of ids and statuses.
 
     The fingerprint is one that the warehouse can compute by itself with an ordered aggregate.
     """
-    lake = Lake(spark, input_dir, output_dir)
+    lake, days = Lake(spark, input_dir, output_dir), Days(since, until)
     text = "concat(decision_id, '|', decision_status)"
-    checksums = ordered_md5(_both_copies(lake, since), _SIDE_AND_DAY, FINGERPRINTED_COLUMNS, text)
+    checksums = ordered_md5(_both_copies(lake, days), _SIDE_AND_DAY, FINGERPRINTED_COLUMNS, text)
     return _compare_checksums(lake, None, checksums)
 
 
 def warehouse_checksum_parity(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, since: date | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    since: date | None = None,
+    until: date | None = None,
 ) -> DataFrame:
     """Compare decisions with their warehouse copy per day, over every copied column.
 
     The checksum does not depend on row order, so neither side is sorted or shuffled.
     """
-    lake = Lake(spark, input_dir, output_dir)
-    checksums = unordered_checksums(_both_copies(lake, since), _SIDE_AND_DAY, COPIED_COLUMNS)
+    lake, days = Lake(spark, input_dir, output_dir), Days(since, until)
+    checksums = unordered_checksums(_both_copies(lake, days), _SIDE_AND_DAY, COPIED_COLUMNS)
     return _compare_checksums(lake, None, checksums)
 
 
@@ -232,4 +268,5 @@ def _log_counts(
         "tolerance": literal(tolerance),
         "passed": "passed",
     }
-    return log_findings(lake.stored(RECONCILIATION_LOG), compared, run_id, **usual | columns)
+    log = lake.stored(RECONCILIATION_LOG)
+    return log_findings(log, compared, run_id, once_as=check_name, **usual | columns)

@@ -23,11 +23,16 @@ RECONCILIATION_LOG = TableSpec(
 
 
 def log_findings(
-    log: StoredTable, findings: DataFrame, run_id: str | None = None, **columns: str
+    log: StoredTable,
+    findings: DataFrame,
+    run_id: str | None = None,
+    once_as: str | None = None,
+    **columns: str,
 ) -> DataFrame:
     """Append findings to a log and return them as read back, so they are computed only once.
 
     ``columns`` are expressions for the log's common columns. The whole finding goes to ``details``.
+    Findings that are named by ``once_as`` are logged once under a given run id.
     """
     entries = findings.selectExpr(
         f"{literal(run_id or new_run_id())} AS run_id",
@@ -36,4 +41,5 @@ def log_findings(
         f"{json_text(struct_of(findings.columns))} AS details",
     )
     shape = literal(findings.schema.simpleString())
-    return log.append(entries).selectExpr(f"inline(array(from_json(details, {shape})))")
+    batch = run_id and once_as and f"{run_id}/{once_as}"
+    return log.append(entries, batch).selectExpr(f"inline(array(from_json(details, {shape})))")

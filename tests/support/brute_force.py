@@ -97,7 +97,7 @@ def bureau_document(raw):
         )
 
     try:
-        root = minidom.parseString(raw["body"].encode()).documentElement
+        root = minidom.parseString(raw["body"]).documentElement
     except (ExpatError, LookupError):
         return None, []
     subjects = []
@@ -620,9 +620,8 @@ def schema_drift_keys(data):
             yield {"source": source, "field": name, **seen}
 
 
-@version
-def decision_policy_derive(data):
-    flags = {row["decision_id"]: row for row in data.rows("decision_input_availability")}
+def cap_competition(data):
+    """A function that gives each request, asked in order of arrival, its policy and reason."""
     granted = defaultdict(list)
 
     def compete(row):
@@ -642,6 +641,13 @@ def decision_policy_derive(data):
             pool.append(amount)
         return "degraded_no_bureau", next(filter(refusals.get, refusals), "within_degraded_caps")
 
+    return compete
+
+
+@version
+def decision_policy_derive(data):
+    flags = {row["decision_id"]: row for row in data.rows("decision_input_availability")}
+    compete = cap_competition(data)
     for row in sorted(
         data.rows("decisions"), key=operator.itemgetter("requested_at", "decision_id")
     ):
@@ -717,3 +723,141 @@ def dq_run_and_publish(data):
             "outcome": outcome,
             "published": rule["layer"] not in held,
         }
+
+
+@version
+def degraded_eligibility_check(data):
+    usual = {row["decision_id"]: row for row in data.rows("decision_policy_derive")}
+    scores = {row["decision_id"]: row["score"] for row in data.rows("fraud_score_ingest")}
+    screenings, compete = defaultdict(list), cap_competition(data)
+    for s in data.rows("customer_screenings"):
+        screenings[s["customer_key"]].append((s["screening_ts"], s["aml_event_id"], s["status"]))
+    for row in data.query("FROM decisions ORDER BY requested_at, decision_id"):
+        policy, score = usual[row["decision_id"]], scores.get(row["decision_id"])
+        if policy["policy_code"] != "degraded_no_bureau" and "cap" not in policy["reason"]:
+            continue
+        *_, status = max(s for s in screenings[row["customer_key"]] if s[0] <= row["requested_at"])
+        objections = {
+            "aml_not_clear": status != "clear",
+            "fraud_missing": score is None,
+            "fraud_outside_threshold": not 0 <= (score or 0) <= 600,
+        }
+        objection = next(filter(objections.get, objections), None)
+        yield {
+            "decision_id": row["decision_id"],
+            "aml_status": status,
+            "fraud_score": score,
+            "eligible": not objection,
+            "reason": (reason := objection or compete(row)[1]),
+            "allowed": reason == "within_degraded_caps",
+            "wrongly_admitted": policy["allowed"] and bool(objection),
+        }
+
+
+@version
+def snapshot_input_parity(data):
+    received = {row["object_id"]: row["received_at"] for row in data.rows("bronze_objects")}
+    national_ids = {row["customer_key"]: row["emirates_id"] for row in data.rows("known_customers")}
+    silver = {
+        "aecb": {(r["emirates_id"], r["bureau_batch_id"]): r for r in data.rows("bureau_xml_ingest")},
+        "aml": {row["aml_event_id"]: row for row in data.rows("aml_reconcile")},
+        "internal_profile": {
+            row["internal_uuid"]: row | {"updated_at": row["effective_ts"]}
+            for row in data.rows("profile_load")
+        },
+    }
+    for snapshot in data.rows("decision_snapshots"):
+        inputs = parse_json(snapshot["inputs"])
+        for source, claim in inputs.items() if isinstance(inputs, dict) else ():
+            if source not in silver or not isinstance(claim, dict):
+                continue
+            text = {name: value for name, value in claim.items() if type(value) is str}.get
+            number = {name: value for name, value in claim.items() if type(value) in (int, float)}.get
+            key, field, read, time = {
+                "aecb": (
+                    (national_ids.get(snapshot["customer_key"]), text("bureau_batch_id")),
+                    *("bureau_score", number, "report_ts"),
+                ),
+                "aml": (text("aml_event_id"), "status", text, "screening_ts"),
+                "internal_profile": (text("internal_uuid", "").lower(), "kyc_status", text, "updated_at"),
+            }[source]
+            verdict, differing = "missing_in_silver", []
+            if row := silver[source].get(key):
+                claimed = {field: read(field), time: read_time(text(time))}
+                differing = sorted(name for name, value in claimed.items() if value != row[name])
+                newer = received[row["raw_object_id"]] > snapshot["snapshot_ts"]
+                verdict = ("updated_since" if newer else "differs") if differing else "agrees"
+            yield {
+                "snapshot_id": snapshot["snapshot_id"],
+                "source": source,
+                "differing": differing,
+                "verdict": verdict,
+            }
+
+
+@version
+def schema_change_dry_run(data):
+    rejected = {row["object_id"] for row in data.rows("payload_contract_violations")}
+    for raw in arrivals(data, "fraud_res"):
+        if (body := parse_json(raw["body"])) is NOT_JSON:
+            continue
+        members = body if isinstance(body, dict) else {}
+        score, codes = members.get("score"), members.get("reason_codes")
+        codes = codes if isinstance(codes, list) else []
+        good_score = score is None or type(score) in (int, float) and score < 1000
+        of_codes = "/properties/reason_codes"
+        failing = {
+            ("/", "/type"): not isinstance(body, dict),
+            ("/", "/maxProperties"): len(members) > 6,
+            ("/score", "/properties/score/anyOf"): not good_score,
+            ("/risk_band", "/properties/risk_band/not"): members.get("risk_band") == "block",
+            ("/reason_codes", f"{of_codes}/maxItems"): len(codes) > 3,
+            ("/reason_codes", f"{of_codes}/uniqueItems"): len(set(map(repr, codes))) < len(codes),
+        }
+        for at, code in enumerate(codes):
+            too_long = isinstance(code, str) and len(code) > 13
+            failing[f"/reason_codes/{at}", f"{of_codes}/items/maxLength"] = too_long
+        for path, schema_path in filter(failing.get, failing):
+            yield {
+                "object_id": raw["object_id"],
+                "path": path,
+                "schema_path": schema_path,
+                "newly_rejected": raw["object_id"] not in rejected,
+            }
+
+
+@version
+def reconciled_publish_gate(data):
+    checks = [
+        ("catalogue", row["rule_id"], row["layer"], row["severity"], row["outcome"] == "passed")
+        for row in data.rows("dq_run_and_publish")
+    ]
+    for dimension in "completeness uniqueness validity consistency timeliness referential".split():
+        for row in data.rows(f"dq_{dimension}_rules"):
+            layer = row["rule_id"].split("_")[0].replace("warehouse", "cross_db")
+            checks.append(("shipped", row["rule_id"], layer, row["severity"], row["passed"]))
+    for name, layer, verdict in [
+        ("payload_contract_violations", "silver", None),
+        ("row_contract_validation", "silver", None),
+        ("snapshot_contract_violations", "gold", None),
+        ("bureau_file_quality", "silver", "passed"),
+        ("profile_snapshot_quality", "silver", "must_pass"),
+        ("fraud_coverage_daily", "silver", "covered"),
+    ]:
+        passed = all(row.get(verdict) for row in data.rows(name))
+        checks.append(("contract", name, layer, "MUST_PASS", passed))
+    for row in data.rows("reconcile_cross_store"):
+        severity = "WARN" if row["check_name"] == "bronze_silver" else "MUST_PASS"
+        checks.append(("reconciliation", row["check_name"], "cross_db", severity, row["passed"]))
+
+    blocked = {layer for *_, layer, severity, ok in checks if severity == "MUST_PASS" and not ok}
+    for kind, check_id, layer, severity, passed in checks:
+        yield {
+            "kind": kind,
+            "check_id": check_id,
+            "layer": layer,
+            "severity": severity,
+            "passed": passed,
+            "blocking": severity == "MUST_PASS" and not passed,
+            "published": not blocked if layer in ("gold", "mart") else layer not in blocked,
+        }

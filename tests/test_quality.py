@@ -301,3 +301,54 @@ def test_rebuilding_one_day_of_a_mart_leaves_the_others_alone(lake, run, stored)
     assert sorted(
         (row["as_of_date"].day, row["must_pass_failed"]) for row in stored(SCORECARD_MART)
     ) == [(1, 1), (2, 2)]
+
+
+def test_declared_sql_ends_as_it_likes_and_sees_only_its_tables_and_its_time(lake, tmp_path):
+    (tmp_path / "outside.txt").write_text("not for rules")
+    lake.spark.range(1).createOrReplaceTempView("session_view")
+    queries = {
+        "comment": "select 0; -- fine\n /* ; */ ;",
+        "quoted": "SELECT length('now(); -- x') - 11",
+        "today": "SELECT abs(datediff(current_date, DATE '2025-06-30'))",
+        "now": "SELECT int(NOW() != :as_of OR current_timestamp() != :as_of)",
+        "path": f"SELECT count(*) FROM text.`{tmp_path}/outside.txt`",
+        "nested_path": f"SELECT (SELECT count(*) FROM IDENTIFIER('text.`{tmp_path}/outside.txt`'))",
+        "view": "SELECT count(*) FROM decisions, session_view",
+    }
+    rules = [Rule(name, MUST_PASS, "gold", sql_metric=sql) for name, sql in queries.items()]
+    assert {result.rule.rule_id: result.outcome for result in evaluate(lake, rules, AS_OF)} == {
+        **dict.fromkeys(("comment", "quoted", "today", "now"), "passed"),
+        **dict.fromkeys(("path", "nested_path", "view"), "error"),
+    }
+
+
+def test_ten_violations_give_ten_samples_without_personal_data(lake):
+    customers = [r.customer(f"c{n}", full_name_norm="private name") for n in range(10)]
+    r.write_tables(lake.input_dir, known_customers=customers)
+    rule = Rule("everyone", MUST_PASS, "silver", sql_check="SELECT * FROM known_customers")
+    (result,) = evaluate(lake, [rule], AS_OF)
+    assert by("customer_key", list(map(json.loads, result.samples))).keys() == {f"c{n}" for n in range(10)}
+    assert "private" not in str(result.samples)
+
+
+def test_a_storage_failure_is_raised_instead_of_being_blamed_on_the_rule(lake):
+    Path(lake.input_dir, "decisions.parquet", "part-cut.parquet").write_text("made-up junk")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        evaluate(lake, [Rule("any", MUST_PASS, "gold", sql_check="FROM decisions")], AS_OF)
+
+
+def test_no_marker_is_stored_without_its_run(lake, run, crash_before):
+    with crash_before(RUNS):
+        run(jobs.dq_run_and_publish, rules=[Rule("fine", MUST_PASS, "gold", sql_metric="SELECT 0")])
+    assert not lake.stored(MARKERS).exists()
+
+
+def test_a_broken_contract_holds_its_layer_in_the_shipped_gate(lake, run, stored):
+    r.write_tables(
+        lake.input_dir,
+        ingestion_runs=[r.ingestion_run(f, "2025-06-30 01:00") for f in ("aecb", "internal_profile")],
+        bronze_objects=[r.bureau_file("", when="2025-06-30 01:00")],
+    )
+    failed = [row["rule_id"] for row in run(jobs.dq_shipped_rules_gate) if row["outcome"] != "passed"]
+    assert failed == ["silver_aecb_batch_id_present"]
+    assert "silver" not in by("layer", stored(MARKERS))
