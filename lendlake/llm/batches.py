@@ -26,7 +26,7 @@ def over_texts(
         for batch in batches:
             for piece in pieces(batch.field(0)):
                 texts, *rest = batch[piece].flatten()
-                yield function(texts.fill_null("").to_pylist(), *rest)
+                yield function(strings(texts), *rest)
 
     fields = (column.alias(f"field_{i}") for i, column in enumerate((text, *others)))
     return piecewise(F.struct(*fields))
@@ -39,19 +39,26 @@ def pieces(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*cuts.tolist(), len(texts)]))
 
 
+def strings(texts: pa.Array) -> list[str]:
+    """Texts as Python strings. Spark's may hold bytes that are not UTF-8; those become U+FFFD."""
+    encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()
+    return [text.decode(errors="replace") for text in encoded]
+
+
 def structs(**fields) -> pa.StructArray:
     """Arrays of equal length as the fields of an Arrow struct array."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def without_spans(text: Column, spans: Column) -> Column:
-    """A text with ordered, disjoint ``(start, end)`` spans of code points cut out, if it has any."""
+    """A text without its ordered, disjoint ``(start, end)`` spans of code points, if it has any."""
 
     def cut(texts: list[str], spans: pa.Array) -> pa.Array:
         return pa.array(map(_outside, texts, spans.to_pylist()), pa.string())
 
     affected = spans.isNotNull()
-    return F.when(affected, over_texts(cut, "string", F.when(affected, text), spans)).otherwise(text)
+    shortened = over_texts(cut, "string", F.when(affected, text), spans)
+    return F.when(affected, shortened).otherwise(text)
 
 
 def _outside(text: str, spans: list[dict] | None) -> str:

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.sql import exprs
-from lendlake.llm.arrays import DIGIT, LOWER, Ragged, code_points, kinds, lowered
-from lendlake.llm.batches import over_texts, pieces, structs
+from lendlake.llm.arrays import DIGIT, LOWER, Ragged, Words, code_points, kinds, lowered, scrambled
+from lendlake.llm.batches import over_texts, pieces, strings, structs
 from lendlake.llm.corpus import Corpus, text_of
 from lendlake.llm.learning import binary_labels, descend, sample_per_label, sigmoid
 from lendlake.sources.folders import materialize
@@ -32,6 +32,8 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _PADDING = 500
 # Means are taken per this many n-grams, about a page, which keeps the vectors near unit size.
 _SCALE = 3000
+_SKETCH_WORDS = 5
+_SKETCH_FACTORS = scrambled(np.arange(1, 5)) | 1
 
 
 @dataclass(frozen=True)
@@ -146,14 +148,14 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on a bounded sample of the documents that ``labels`` marks 0 or 1.
 
-    Null and contradictory labels are ignored, and copies of a text count once. With no examples of
-    a class the model gives every text the smoothed share of toxic labels; with none at all, it
-    calls nothing toxic.
+    Null and contradictory labels are ignored, and copies and near copies of a text count about
+    once. With no examples of a class the model gives every text the smoothed share of toxic labels;
+    with none at all, it calls nothing toxic.
     """
     known = materialize(binary_labels(labels, id_column, label_column))
     chosen = F.broadcast(sample_per_label(known, training.rows_per_label))
     labelled = Corpus(docs, id_column, text_column).texts().join(chosen, "doc_id")
-    sample = materialize(labelled.select("text", "label").distinct())
+    sample = _without_lookalikes(labelled.select("text", "label").distinct())
     sampled = _label_counts(sample)
     vocabulary = _telling_ngrams(sample, sampled, training)
     bags, toxic = _collected_bags(sample, vocabulary)
@@ -173,6 +175,28 @@ def fit_toxicity(
     return model
 
 
+def _without_lookalikes(sample: DataFrame) -> DataFrame:
+    """Of the texts with one label that share any of a few min-hashes, the first by hash.
+
+    A toxic text with a thousand near copies would make every n-gram in it look significant, and
+    those would crowd the real signs out of the vocabulary.
+    """
+
+    def minhashes(texts: list[str]) -> pa.Array:
+        shingles = Words.of(texts).shingles(_SKETCH_WORDS)
+        variants = shingles.values * _SKETCH_FACTORS[:, None]
+        filled = shingles.lengths > 0
+        minima = np.minimum.reduceat(variants, shingles.bounds[:-1][filled], axis=1)
+        return Ragged.of_lengths(minima.T.ravel(), filled * len(_SKETCH_FACTORS)).to_arrow()
+
+    sketch = over_texts(minhashes, "array<bigint>", F.col("text"))
+    rows = materialize(sample.withColumns({"sketch": sketch, "lot": F.xxhash64("text", "label")}))
+    marks = rows.selectExpr("lot", "label", "explode(sketch) AS minhash")
+    ranked = marks.selectExpr("lot", "min(lot) OVER (PARTITION BY label, minhash) AS first")
+    lookalikes = F.broadcast(materialize(ranked.where("lot > first")))
+    return rows.join(lookalikes, "lot", "left_anti").select("text", "label")
+
+
 def _label_counts(rows: DataFrame) -> np.ndarray:
     return np.array(rows.agg(*exprs("count_if(label = 0)", "count_if(label = 1)")).first())
 
@@ -204,7 +228,7 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     counts = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
     for batch in batches:
         for piece in pieces(batch["text"]):
-            by_length = list(subwords(batch["text"][piece].to_pylist()))
+            by_length = list(subwords(strings(batch["text"][piece])))
             for row, label in enumerate(batch["label"][piece].to_pylist()):
                 # An indexed increment counts a repeated index once.
                 counts[label][np.concatenate([buckets[row] for buckets in by_length])] += 1

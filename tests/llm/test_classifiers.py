@@ -8,7 +8,7 @@ from lendlake.llm import queries
 from lendlake.llm.learning import binary_labels, sample_per_label
 from lendlake.llm.quality import STATISTICS, QualityModel, fit_quality, score_quality, statistics
 from lendlake.llm.toxicity import Training, drop_toxic, fit_toxicity, score_toxicity, subwords
-from tests.llm.support import ODD_ROWS, TEXT, held_out_rates, prose, rows_of, tables_in
+from tests.llm.support import ODD_ROWS, TEXT, edited, held_out_rates, prose, rows_of, tables_in
 
 # Made-up insults for the test.
 INSULTS = ("vexwhoozy", "chawjyvyx")
@@ -84,6 +84,14 @@ def test_unseen_misspellings_are_toxic_and_the_score_is_a_softmax(docs, labels):
     assert scores[2] == pytest.approx(outputs[1] / outputs.sum())
 
 
+def test_a_toxic_text_with_many_near_copies_does_not_take_over_the_model(docs, labels):
+    copies = [(1000 + i, f"{edited(TEXT, i % 120, tag=str(i))} {INSULTS[0]}") for i in range(300)]
+    rows = insulting_rows() + copies
+    marks = labels([(i, int(i % 5 == 0 or i >= 1000)) for i, _ in rows])
+    model = fit_toxicity(docs(rows), marks, training=Training(max_vocabulary=100))
+    assert (model.scores([TEXT, f"{prose(30, 999)} {INSULTS[1]}"]) >= 0.5).tolist() == [False, True]
+
+
 def test_quality_is_the_posterior_of_two_shrunken_gaussians():
     random = np.random.default_rng(0)
     classes = [random.normal(shift, 1, (size, 3)) @ random.normal(size=(3, 3)) for shift, size in ((0, 50), (1, 150))]

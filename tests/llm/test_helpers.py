@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lendlake.llm import batches
 from lendlake.llm.arrays import Words
@@ -33,6 +34,12 @@ def test_pieces_are_bounded_and_leave_nothing_out(monkeypatch):
     assert all(sum(len(text or "") for text in piece[1:]) <= 10 for piece in pieces)
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    # The broken text is made up.
+    echoed = batches.over_texts(pa.array, "string", F.expr("string(X'61FF62')"))
+    assert spark.range(1).select(echoed).first()[0] == "a\ufffdb"
+
+
 @pytest.mark.parametrize("depth", [1, 3])
 def test_the_sweep_finds_the_longest_stretches_under_enough_intervals(spark, depth):
     chance = random.Random(depth)
