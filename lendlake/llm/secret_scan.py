@@ -51,9 +51,8 @@ PATTERNS = (
     Pattern("hex", re.compile("([0-9a-f]{16,})"), 16, "[0-9a-f]{16}"),
 )
 # A long token is a candidate if it has a digit or a capital inside, as hardly any plain word does.
-_LONG_TOKEN = Pattern(
-    LEARNED, re.compile("([A-Za-z0-9+/_.=-]{11,}[A-Za-z0-9+/_=-])"), 12, "[0-9]|[a-z][A-Z]"
-)
+_TOKEN_WITHOUT_OUTER_DOTS = "([A-Za-z0-9+/_=-][A-Za-z0-9+/_.=-]{10,}[A-Za-z0-9+/_=-])"
+_LONG_TOKEN = Pattern(LEARNED, re.compile(_TOKEN_WITHOUT_OUTER_DOTS), 12, "[0-9]|[a-z][A-Z]")
 _KINDS = [pattern.kind for pattern in (*PATTERNS, _LONG_TOKEN)]
 
 # What random keys are commonly written in: hexadecimal, Base36, Base62 and Base64.

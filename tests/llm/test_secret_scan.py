@@ -72,6 +72,10 @@ def test_pattern_matches_are_leftmost_and_short_ones_are_dropped(text):
     assert [each[:3] for each in found if each.kind < len(PATTERNS)] == pattern_spans(text)
 
 
+def test_long_runs_of_filler_are_scanned_in_linear_time():
+    assert list(candidates([f"1 {'.' * 500_000} token{' ' * 500_000}"])) == [[]]
+
+
 def test_gradients_agree_with_finite_differences():
     chance = np.random.default_rng(0)
     network = CharCnn(*(each.astype(float) for each in CharCnn.untrained(chance).parameters))
