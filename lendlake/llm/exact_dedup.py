@@ -143,9 +143,11 @@ def _entries(texts: DataFrame, directory: Directory) -> DataFrame:
 
     An entry keeps its text only where it may have to be compared again.
     """
+    # Repeated rows have one key, so the partition that they were read from helps to spread them.
+    page = "pmod(xxhash64(key, spark_partition_id()), pages)"
     routed = texts.withColumn("slot", _slot(directory.depth))
     routed = routed.join(F.broadcast(directory.slots), "slot").selectExpr(
-        f"int(pmod(bucket + pmod(key, pages), {directory.owners})) AS owner",
+        f"int(pmod(bucket + {page}, {directory.owners})) AS owner",
         "pages > 1 AS overflows",
         "hash",
         "text",
