@@ -51,7 +51,7 @@ def jaccard_join(
     only. Repeated rows are linked and share one verdict. A null id comes after all others. Other
     columns are ignored. For the options, see :func:`classify`.
     """
-    return classify(Corpus(docs, id_column, text_column), **options).drop("key")
+    return classify(Corpus(docs, id_column, text_column), count_links=True, **options).drop("key")
 
 
 def drop_near_copies(
@@ -59,18 +59,22 @@ def drop_near_copies(
 ) -> DataFrame:
     """One unchanged row for each class of :func:`jaccard_join`."""
     corpus = Corpus(docs, id_column, text_column)
-    return corpus.once_each(classify(corpus, **options))
+    return corpus.once_each(classify(corpus, count_links=False, **options))
 
 
 def classify(
     corpus: Corpus,
+    count_links: bool,
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
     target_recall: float = TARGET_RECALL,
     forest: Forest = Forest(),
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
-    """The result of :func:`jaccard_join`, with each row's key."""
+    """The result of :func:`jaccard_join`, with each row's key, and ``n_links`` if asked for.
+
+    Classes alone are cheaper: all that is linked to a pivot is its core, and needs no comparing.
+    """
     sign = partial(_signatures, width=shingle_words, forest=forest)
     signature = over_texts(sign, f"struct<node: bigint, labels: {LABELS}>", F.col("text"))
     rows = corpus.texts().withColumn("signature", signature).select("key", "doc_id", "signature.*")
@@ -83,7 +87,8 @@ def classify(
         )
     )
     meetings = materialize(forest.meetings(nodes, threshold, target_recall))
-    members = materialize(_in_cells(_sets(corpus, nodes, meetings, shingle_words), threshold))
+    sets = _sets(corpus, nodes, meetings, shingle_words)
+    members = materialize(_in_cells(sets, (1 + threshold) / 2 if count_links else threshold))
     cells = members.groupBy("cell").agg(
         F.expr("sum(copies) AS cell_copies"),
         F.expr("count(*) = 1 OR any(core) AS settled"),
@@ -91,7 +96,8 @@ def classify(
     )
     members = lookup_join(members, materialize(cells), ["cell"])
 
-    compared = _tiles(members, meetings).mapInArrow(partial(links_of_tiles, threshold=threshold), LINKS)
+    tiles = _tiles(members, meetings)
+    compared = tiles.mapInArrow(partial(links_of_tiles, threshold=threshold), LINKS)
     counted = members.where("core").selectExpr("node", "cell_copies - copies", "pivot")
     classes = _classes(nodes, materialize(compared.union(counted)))
     return lookup_join(rows, classes, ["node"]).selectExpr(
@@ -99,7 +105,7 @@ def classify(
         "doc_id",
         "first.doc_id AS class_id",
         "class_size",
-        "n_links",
+        *["n_links"] * count_links,
         "key = first.key AS kept",
     )
 
@@ -126,14 +132,14 @@ def _sets(corpus: Corpus, nodes: DataFrame, meetings: DataFrame, width: int) ->
     return materialize(texts.select("node", "copies", "pivot", shingles))
 
 
-def _in_cells(sets: DataFrame, threshold: float) -> DataFrame:
+def _in_cells(sets: DataFrame, core_similarity: float) -> DataFrame:
     """Add each set's ``size``, its ``cell`` and whether that is the ``core`` of its pivot."""
     pivots = sets.join(sets.selectExpr("pivot AS node").distinct(), "node", "left_semi")
-    measured = lookup_join(sets, pivots.selectExpr("node AS pivot", "shingles AS centre"), ["pivot"])
-    measured = measured.selectExpr(
+    centres = pivots.selectExpr("node AS pivot", "shingles AS centre")
+    measured = lookup_join(sets, centres, ["pivot"]).selectExpr(
         "*", "size(shingles) AS size", "size(array_intersect(shingles, centre)) AS shared"
     )
-    core = F.expr("shared / (size + size(centre) - shared)") >= (1 + threshold) / 2
+    core = F.expr("shared / (size + size(centre) - shared)") >= core_similarity
     placed = measured.withColumn("core", core).withColumn("cell", F.xxhash64("pivot", "core"))
     return placed.drop("centre", "shared")
 

@@ -68,7 +68,10 @@ def test_a_large_loose_group_has_every_link_counted_across_blocks(docs):
     chain = [" ".join(words[start : start + 150]) for start in range(0, 250, 12)]
     rows = list(enumerate([*variants, *variants[:30], *chain, base.upper().replace("SS", "ß")]))
     found = jaccard_join(docs(rows), block_shingles=15_000)
-    assert rows_of(found, *CLASSES) == jaccard_classes(rows)
+    expected = jaccard_classes(rows)
+    assert rows_of(found, *CLASSES) == expected
+    kept = rows_of(drop_near_copies(docs(rows), block_shingles=15_000), "doc_id")
+    assert kept == sorted({row[1:2] for row in expected})
 
 
 def test_a_tight_group_is_counted_without_comparing_its_members(docs, monkeypatch):
