@@ -13,6 +13,7 @@ from typing import get_args, get_origin
 
 from lendlake import jobs
 from lendlake.session import build_session
+from lendlake.sources.folders import reclaiming_scratch
 
 # These are given as Spark settings, which keeps them out of process listings and shell histories.
 _SECRETS = ("secret", "salt")
@@ -52,11 +53,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a job, then save its result or show the first rows."""
+    """Run a job, save its result or show the first rows, and remove its scratch tables."""
     options = vars(build_parser().parse_args(arguments))
     job, save_to = getattr(jobs, options.pop("job")), options.pop("save_to")
-    result = job(build_session(), **options)
-    if save_to:
-        result.write.parquet(save_to)
-    else:
-        result.show(truncate=60)
+    spark = build_session()
+    with reclaiming_scratch(spark):
+        result = job(spark, **options)
+        if save_to:
+            result.write.parquet(save_to)
+        else:
+            result.show(truncate=60)

@@ -2,13 +2,17 @@
 
 import json
 import tempfile
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.sql import literal
 
+# The scratch tables that this process has written and not yet removed.
+_scratch_tables: list[str] = []
+
 
 class Folder:
     """A folder reached through Hadoop's file system API: local, HDFS or an object store."""
@@ -87,9 +91,25 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark)
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    _scratch_tables.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def reclaiming_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch tables that this process wrote during it.
+
+    A job's result may read them, so it has to be used or saved inside the block.
+    """
+    earlier = len(_scratch_tables)
+    try:
+        yield
+    finally:
+        while len(_scratch_tables) > earlier:
+            parent, _, name = _scratch_tables.pop().rpartition("/")
+            Folder(spark, parent).remove(name)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Mapping], columns: str) -> DataFrame:
     """Configuration or per-rule results as a one-partition DataFrame, without Python workers."""
     text = json.dumps(list(rows), default=lambda value: value.isoformat())

@@ -4,7 +4,7 @@ import pytest
 
 from lendlake.operators.picks import MergeRule
 from lendlake.sources.catalogue import Catalogue
-from lendlake.sources.folders import materialize
+from lendlake.sources.folders import materialize, reclaiming_scratch
 from lendlake.sources.store import TableSpec
 from tests.support import rows as r
 from tests.support.compare import by
@@ -137,6 +137,14 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     )
 
 
+def test_only_the_scratch_tables_of_a_block_are_reclaimed(spark):
+    kept = materialize(spark.range(3))
+    with reclaiming_scratch(spark):
+        files = materialize(kept).inputFiles()
+    assert not any(Path(file.removeprefix("file:")).parent.exists() for file in files)
+    assert kept.count() == 3
+
+
 @pytest.mark.parametrize(("size_bytes", "broadcast"), [(1_000, True), (1 << 40, False)])
 def test_only_a_small_catalogue_is_broadcast(lake, settings, size_bytes, broadcast):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
