@@ -51,7 +51,7 @@ def structs(**fields) -> pa.StructArray:
 
 
 def without_spans(text: Column, spans: Column) -> Column:
-    """A text without its ordered, disjoint ``(start, end)`` spans of code points, if it has any."""
+    """A text without its ordered, disjoint ``(start, end)`` spans of code points, if any."""
 
     def cut(texts: list[str], spans: pa.Array) -> pa.Array:
         return pa.array(map(_outside, texts, spans.to_pylist()), pa.string())

@@ -172,7 +172,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text") ->
     """Add ``token_ids array<int>``, the encoding of each whole text, without a shuffle.
 
     Null and empty texts have no tokens. Every row is encoded by itself, repeated ones too, and an
-    existing ``token_ids`` is replaced. Between equal ranks the leftmost pair merges first.
+    existing ``token_ids`` is replaced. Between equal ranks the leftmost pair merges first. Time is
+    linear however long a text or word is, and no rows give no rows.
     """
 
     def encoded(texts: list[str]) -> pa.Array:

@@ -63,8 +63,9 @@ class Benchmark:
         words = items.select(F.col(id_column), words_of(F.col(text_column).cast("string")))
         starts = f"sequence(1, greatest(size(words) - {ngram_words - 1}, 1))"
         ngrams = f"explode(transform({starts}, i -> slice(words, i, {ngram_words}))) AS ngram"
-        listed = words.toDF("item_id", "words").where("size(words) > 0").selectExpr("item_id", ngrams)
-        return cls(materialize(listed.groupBy("ngram").agg(F.expr("collect_set(item_id) item_ids"))))
+        worded = words.toDF("item_id", "words").where("size(words) > 0")
+        holders = F.collect_set("item_id").alias("item_ids")
+        return cls(materialize(worded.selectExpr("item_id", ngrams).groupBy("ngram").agg(holders)))
 
     def occurrences(self, corpus: Corpus) -> DataFrame:
         """``(key, n_words, start, end, item_ids)`` for each verified occurrence of an n-gram."""
@@ -73,7 +74,9 @@ class Benchmark:
         width = min(_OPENING_WORDS, shortest)
         starts = _word_positions(corpus, longest).withColumn("opening", _opening("segment", width))
         hashed = self.ngrams.selectExpr("*", "0 AS at", "size(ngram) AS length")
-        hashed = hashed.withColumns({"opening": _opening("ngram", width), "hash": F.xxhash64("ngram")})
+        hashed = hashed.withColumns(
+            {"opening": _opening("ngram", width), "hash": F.xxhash64("ngram")}
+        )
         scans = -(-count // self.hashes_per_scan)
         shares = (hashed.where(f"pmod(hash, {scans}) = {scan}") for scan in range(scans))
         return reduce(DataFrame.union, (materialize(_hits(starts, share)) for share in shares))
@@ -135,7 +138,8 @@ def find_contamination(
     that at least ``share`` of the words are hit.
 
     A null or empty text has no words and is clean, as is every text if the benchmark is empty.
-    Ids may be null or repeated. Existing columns with these names are replaced.
+    Texts of any length are scanned whole. Ids may be null, repeated rows get equal results, and no
+    rows give no rows. Existing columns with these names are replaced.
     """
     corpus = Corpus(docs, id_column, text_column)
     return corpus.annotated(
@@ -166,7 +170,8 @@ def drop_contaminated(
 
 def _without_words(text: Column, spans: Column) -> Column:
     def between_spans(words: Column) -> Column:
-        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(words))
+        starts = F.array_prepend(spans["end"], 0)
+        ends = F.array_append(spans["start"], F.size(words))
         kept = F.zip_with(starts, ends, lambda start, end: F.slice(words, start + 1, end - start))
         return F.array_join(F.flatten(kept), "")
 

@@ -49,8 +49,9 @@ def find_exact_copies(
 
     Texts are equal if they are identical once each run of ASCII white space is one space, and
     the smallest id among them stays. Null texts equal empty ones. A null id stays only if no
-    equal text has an id. Repeated rows all count in ``group_size`` and share one verdict. Other
-    columns are ignored. ``bucket_bytes`` and ``hash_bits`` shape the index, never the result.
+    equal text has an id. Repeated rows all count in ``group_size`` and share one verdict. Texts of
+    any length are compared whole, other columns are ignored, and no rows give no rows.
+    ``bucket_bytes`` and ``hash_bits`` shape the index, never the result.
     """
     return _verdicts(Corpus(docs, id_column, text_column), bucket_bytes, hash_bits).drop("key")
 
@@ -115,7 +116,8 @@ def grow_directory(rows: DataFrame, bucket_bytes: int) -> Directory:
     slots = rows.sparkSession.range(0, 1 << depth, 1, 1)
     slots = slots.selectExpr("id AS slot", f"{depth} AS local_depth")
     while depth < MAX_DEPTH and load > capacity:
-        filled = by_slot(depth).groupBy("slot").agg(*exprs("sum(load) AS load", "count(*) AS parts"))
+        sizes = exprs("sum(load) AS load", "count(*) AS parts")
+        filled = by_slot(depth).groupBy("slot").agg(*sizes)
         overfull = materialize(filled.where(f"load > {capacity} AND parts > 1"))
         if overfull.isEmpty():
             break

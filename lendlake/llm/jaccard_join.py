@@ -48,10 +48,12 @@ def jaccard_join(
     component, named by its smallest id, and that document is kept.
 
     A text with fewer words is one n-gram. Null, empty and blank texts are linked to each other
-    only. Repeated rows are linked and share one verdict. A null id comes after all others. Other
-    columns are ignored. For the options, see :func:`classify`.
+    only. Repeated rows are linked and share one verdict. A null id comes after all others. Texts of
+    any length are read whole, other columns are ignored, and no rows give no rows. For the options,
+    see :func:`classify`.
     """
-    return classify(Corpus(docs, id_column, text_column), count_links=True, **options).drop("key")
+    corpus = Corpus(docs, id_column, text_column)
+    return classify(corpus, count_links=True, **options).drop("key")
 
 
 def drop_near_copies(
@@ -149,6 +151,7 @@ def _tiles(members: DataFrame, meetings: DataFrame) -> DataFrame:
     present = meetings.join(members.select("node", "cell", "settled", "blocks"), "node")
     present = materialize(present.select("branch", "cell", "settled", "blocks").distinct())
     others = present.selectExpr("branch", "cell AS other_cell", "blocks AS other_blocks")
+    partners = "sequence(IF(cell = other_cell, part, 0), other_blocks - 1)"
     pairs = (
         present.join(others, "branch")
         .where("cell < other_cell OR cell = other_cell AND NOT settled")
@@ -156,7 +159,7 @@ def _tiles(members: DataFrame, meetings: DataFrame) -> DataFrame:
         .distinct()
         .selectExpr("*", "explode(sequence(0, blocks - 1)) AS part")
         .hint("rebalance")
-        .selectExpr("*", "explode(sequence(IF(cell = other_cell, part, 0), other_blocks - 1)) other")
+        .selectExpr("*", f"explode({partners}) AS other")
         .selectExpr("xxhash64(cell, part) AS block", "xxhash64(other_cell, other) AS other_block")
     )
     blocks = materialize(

@@ -16,7 +16,7 @@ def binary_labels(labels: DataFrame, id_column: str, label_column: str) -> DataF
 
 
 def sample_per_label(rows: DataFrame, limit: int) -> DataFrame:
-    """A repeatable random sample of at most ``limit`` rows with label 0 and as many with label 1."""
+    """A repeatable random sample of at most ``limit`` rows for each of the labels 0 and 1."""
     shuffled = [F.xxhash64(*rows.columns), *rows.columns]
     zeros, ones = (rows.where(f"label = {label}").orderBy(*shuffled) for label in (0, 1))
     return zeros.limit(limit).union(ones.limit(limit))

@@ -36,7 +36,8 @@ def remove_repeated_lines(
 
     Adds or replaces ``removed_lines`` and ``removed_spans``, the ``(start, end)`` code points cut
     from the original text. A null text becomes empty. Repeated rows are one document: they get the
-    same result and do not erase each other. A null id comes after all others.
+    same result and do not erase each other. A null id comes after all others. Texts of any length
+    are read whole, and no rows give no rows.
     """
     if min_run < 1:
         raise ValueError("a run has at least one line")
@@ -66,7 +67,8 @@ def winnow(hashes: Ragged, window: int) -> Ragged:
     backwards = hashes.values[ends[:, None] - np.arange(window)]
     picked = np.unique(ends - backwards.argmin(axis=1))
     bounds = np.searchsorted(picked, hashes.bounds)
-    return Ragged((picked - np.repeat(hashes.bounds[:-1], np.diff(bounds))).astype(np.int32), bounds)
+    origins = np.repeat(hashes.bounds[:-1], np.diff(bounds))
+    return Ragged((picked - origins).astype(np.int32), bounds)
 
 
 def _winnowed(texts: list[str], window: int) -> pa.Array:

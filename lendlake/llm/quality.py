@@ -160,7 +160,8 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
     """Add or replace ``quality_score``, the probability that the whole text is good.
 
     Only the text is read, so repeated rows score alike. Null and empty texts are scored like any
-    other, from the statistics of a text without words.
+    other, from the statistics of a text without words. Texts of any length are read whole, and no
+    rows give no rows.
     """
 
     def scores(texts: list[str]) -> pa.Array:

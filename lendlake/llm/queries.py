@@ -106,7 +106,7 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of pattern matches."""
+    """Each document's secrets as ``kind:start:end``; pattern matches are counted and digested."""
     docs = read_table(spark, input_dir, "documents")
     scanned = scan_secrets(docs, fit_secret_model(label_obvious_findings(docs)))
 
@@ -114,7 +114,8 @@ def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
     counts = (
-        f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}" for kind, *_ in PATTERNS
+        f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}"
+        for kind, *_ in PATTERNS
     )
     matched = joined(f"filter(secrets, s -> s.kind != '{LEARNED}')")
     return scanned.selectExpr(

@@ -89,7 +89,8 @@ def candidates(texts: list[str]) -> Iterator[list[Candidate]]:
                 if pattern is _LONG_TOKEN and not (key_like(match[0]) and 0 in matched[start:end]):
                     continue
                 matched[start:end] = b"\1" * (end - start)
-                before, after = text[max(at - CONTEXT_CHARS, 0) : at], text[end : end + CONTEXT_CHARS]
+                before = text[max(at - CONTEXT_CHARS, 0) : at]
+                after = text[end : end + CONTEXT_CHARS]
                 found.append(Candidate(start, kind, end, Snippet(before, text[at:end], after)))
         yield sorted(found)
 
@@ -155,7 +156,8 @@ def fit_secret_model(
     snippets, labels = _varied(parts[True, 0], parts[True, 1], seed=1)
     logits = network.logits(snippets)
     slope, offset = calibration = _platt_scaling(logits, labels)
-    needed = np.quantile(sigmoid(slope * logits + offset)[labels == 1], 1 - min_recall, method="lower")
+    of_secrets = sigmoid(slope * logits + offset)[labels == 1]
+    needed = np.quantile(of_secrets, 1 - min_recall, method="lower")
     return SecretModel(network, calibration, min(0.5, float(needed)))
 
 
@@ -193,12 +195,14 @@ def scan_secrets(
     Spans are in code points, with the end exclusive, ordered by start and then as in ``PATTERNS``.
     The network's own findings have the kind ``learned``. Without a model there are none of those,
     and probabilities are null. Null and empty texts have an empty list, and repeated rows equal
-    ones. The secrets themselves are not copied into the result.
+    ones. Texts and secrets of any length are read whole, and no rows give no rows. The secrets
+    themselves are not copied into the result.
     """
 
     def scanned(texts: list[str]) -> pa.Array:
         found = [(row, *each) for row, some in enumerate(candidates(texts)) for each in some]
-        rows, starts, kinds, ends = np.array([each[:4] for each in found], np.int32).reshape(-1, 4).T
+        places = np.array([each[:4] for each in found], np.int32)
+        rows, starts, kinds, ends = places.reshape(-1, 4).T
         reported, probabilities = kinds < len(PATTERNS), np.full(len(found), np.nan)
         if model:
             probabilities = model.probabilities([each[4] for each in found])

@@ -115,7 +115,8 @@ class ToxicityModel:
     def probabilities(self, bags: Bags) -> np.ndarray:
         """The softmax of the mean embedding. Both steps are linear, so the mean is taken last."""
         contrast = np.array([-1.0, 1.0])
-        return sigmoid(bags.means(self.embeddings @ self.weights @ contrast) + self.biases @ contrast)
+        per_term = self.embeddings @ (self.weights @ contrast)
+        return sigmoid(bags.means(per_term) + self.biases @ contrast)
 
 
 def subwords(texts: list[str]) -> Iterator[Ragged]:
@@ -134,7 +135,9 @@ def subwords(texts: list[str]) -> Iterator[Ragged]:
             inside = inside[:-1] & in_word[length - 2 : -1]
         if length >= SHORTEST_NGRAM:
             starts = np.flatnonzero(inside)
-            yield Ragged(hashes[starts] >> (32 - _BUCKET_BITS), np.searchsorted(starts, chars.bounds))
+            yield Ragged(
+                hashes[starts] >> (32 - _BUCKET_BITS), np.searchsorted(starts, chars.bounds)
+            )
 
 
 def fit_toxicity(
@@ -214,7 +217,9 @@ def _telling_ngrams(sample: DataFrame, sampled: np.ndarray, training: Training)
     pooled = log_likelihood("clean + toxic", n_clean + n_toxic)
     ranked = (
         counts.where(f"toxic * {n_clean} > clean * {n_toxic}")
-        .selectExpr("bucket", "clean + toxic AS texts", f"2 * ({apart} - ({pooled})) AS significance")
+        .selectExpr(
+            "bucket", "clean + toxic AS texts", f"2 * ({apart} - ({pooled})) AS significance"
+        )
         .where(F.col("significance") >= training.min_significance)
         .orderBy(F.desc("significance"), "bucket")
     )
@@ -244,7 +249,9 @@ def _collected_bags(sample: DataFrame, vocabulary: Vocabulary) -> tuple[Bags, np
 
     bag = over_texts(bags_of, "struct<terms: array<int>, shares: array<float>>", F.col("text"))
     table = sample.withColumn("bag", bag).select("label", "bag.*").toArrow()
-    terms, shares = (Ragged.from_arrow(table[name].combine_chunks()) for name in ("terms", "shares"))
+    terms, shares = (
+        Ragged.from_arrow(table[name].combine_chunks()) for name in ("terms", "shares")
+    )
     indexes = Ragged(terms.values.astype(np.intp), terms.bounds)
     return Bags(indexes, shares.values), table["label"].to_numpy()
 
@@ -268,7 +275,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     """Add or replace ``toxicity``, the probability that the whole text is toxic.
 
     Only the text is read, so repeated rows score alike. Null and empty texts get the score of a
-    text without any known n-gram.
+    text without any known n-gram. Texts of any length are read whole, and no rows give no rows.
     """
     return docs.withColumn("toxicity", _toxicity(model, text_column))
 

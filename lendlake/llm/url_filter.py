@@ -45,7 +45,11 @@ class ListEntry:
 def url_parts(url: Column) -> dict[str, Column]:
     """The host, with A to Z lower-cased, the path and the query; all empty without ``://``."""
     host, path, query = (F.regexp_extract(url, _HOST_PATH_QUERY, group) for group in (1, 2, 3))
-    return {"host": F.translate(host, ascii_uppercase, ascii_lowercase), "path": path, "query": query}
+    return {
+        "host": F.translate(host, ascii_uppercase, ascii_lowercase),
+        "path": path,
+        "query": query,
+    }
 
 
 def url_tokens(url: Column) -> Column:
@@ -67,14 +71,18 @@ def listed(url: Column, entries: Sequence[ListEntry]) -> Column:
 
         return F.get(F.filter(table, fits), 0).dropFields("host", "path")
 
-    ordered = sorted(entries, key=lambda entry: (-len(entry.name), entry.verdict != BLOCK, entry.name))
+    ordered = sorted(
+        entries, key=lambda entry: (-len(entry.name), entry.verdict != BLOCK, entry.name)
+    )
     rows = [(entry.name, entry.verdict, f".{entry.host}", entry.path) for entry in ordered]
     columns = (F.lit([row[field] for row in rows]).cast("array<string>") for field in range(4))
     table = F.arrays_zip(*columns).cast(
         "array<struct<rule: string, verdict: string, host: string, path: string>>"
     )
     parts = url_parts(url)
-    dotted = F.struct(F.concat(F.lit("."), parts["host"]).alias("host"), parts["path"].alias("path"))
+    dotted = F.struct(
+        F.concat(F.lit("."), parts["host"]).alias("host"), parts["path"].alias("path")
+    )
     # Passing the parts through a one-element array parses the URL once, not once per entry.
     return F.transform(F.array(dotted), longest_fit)[0]
 
@@ -154,7 +162,8 @@ def judge_urls(
     ``rule`` names the list entry that fits, and its verdict holds. Any other URL is blocked if a
     mined rule matches. ``mined_rule`` has the tokens of the most confident match, of equals the
     best supported. A null URL, or one without ``://``, has an empty host and path and is allowed.
-    Ids may be null or repeated.
+    URLs of any length are read whole. Ids may be null, repeated rows get equal verdicts, and no
+    rows give no rows.
     """
     corpus = Corpus(pages, id_column, url_column)
     entry, parts = listed(corpus.text, entries), url_parts(corpus.text)

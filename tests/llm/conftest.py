@@ -12,7 +12,9 @@ def docs(spark):
     def build(rows, **constants):
         ids, texts = pa.array([row[0] for row in rows], pa.int64()), [row[1] for row in rows]
         columns = {"doc_id": ids, "text": pa.array(texts, pa.string())}
-        columns |= {name: pa.array([value] * len(rows), pa.string()) for name, value in constants.items()}
+        columns |= {
+            name: pa.array([value] * len(rows), pa.string()) for name, value in constants.items()
+        }
         return spark.createDataFrame(pa.table(columns)).repartition(3)
 
     return build

@@ -17,7 +17,9 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 def by_merging(tokenizer):
     pattern = tokenizer.pattern.pattern
-    encoding = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=tokenizer.ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "", pat_str=pattern, mergeable_ranks=tokenizer.ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
@@ -57,7 +59,9 @@ def test_long_runs_get_the_ids_that_merging_gives(both, unit):
 def test_any_ranking_is_followed_even_with_tokens_that_merging_cannot_reach(seed):
     chance = random.Random(seed)
     tokens = {"".join(chance.choices("abc", k=chance.randint(2, 5))): 0 for _ in range(60)}
-    tokenizer = bpe.Tokenizer(BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)})
+    tokenizer = bpe.Tokenizer(
+        BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
+    )
     text = " ".join("".join(chance.choices("abc", k=chance.randint(1, 40))) for _ in range(300))
     assert tokenizer.encode(text).tolist() == by_merging(tokenizer)(text)
 

@@ -34,7 +34,9 @@ def insulting_rows():
 )
 def test_held_out_documents_are_judged_rightly(spark, sample_data, report, label, least_rates):
     folder = str(sample_data / "sf0.1")
-    truth = dict(tables_in(duckdb.connect(), folder).sql(f"SELECT doc_id, {label} FROM labels").fetchall())
+    truth = dict(
+        tables_in(duckdb.connect(), folder).sql(f"SELECT doc_id, {label} FROM labels").fetchall()
+    )
     assert np.greater_equal(held_out_rates(report(spark, folder), truth), least_rates).all()
 
 
@@ -47,7 +49,9 @@ def test_held_out_labels_and_metadata_change_no_score(
     scores = rows_of(report(spark, sample_dir))
     held_out = [doc_id for doc_id, *_ in scores if zlib.crc32(str(doc_id).encode()) % 5 == 0]
     assert [row[0] for row in scores if row[1]] == held_out
-    assert all(0 <= score <= 1 and predicted == (score >= threshold) for *_, score, predicted in scores)
+    assert all(
+        0 <= score <= 1 and predicted == (score >= threshold) for *_, score, predicted in scores
+    )
     flip = f"list_contains({held_out}, doc_id)::int"
     altered = {
         "labels": f"doc_id, xor(toxic, {flip}) AS toxic, xor(quality, {flip}) AS quality",
@@ -80,7 +84,9 @@ def test_unseen_misspellings_are_toxic_and_the_score_is_a_softmax(docs, labels):
     scores = model.scores(texts)
     assert (scores >= 0.5).tolist() == [False, True, True, True]
     bags = model.vocabulary.bags(texts[2:3])
-    outputs = np.exp(bags.shares @ model.embeddings[bags.terms.values] @ model.weights + model.biases)
+    outputs = np.exp(
+        bags.shares @ model.embeddings[bags.terms.values] @ model.weights + model.biases
+    )
     assert scores[2] == pytest.approx(outputs[1] / outputs.sum())
 
 
@@ -94,7 +100,10 @@ def test_a_toxic_text_with_many_near_copies_does_not_take_over_the_model(docs, l
 
 def test_quality_is_the_posterior_of_two_shrunken_gaussians():
     random = np.random.default_rng(0)
-    classes = [random.normal(shift, 1, (size, 3)) @ random.normal(size=(3, 3)) for shift, size in ((0, 50), (1, 150))]
+    classes = [
+        random.normal(shift, 1, (size, 3)) @ random.normal(size=(3, 3))
+        for shift, size in ((0, 50), (1, 150))
+    ]
     extended = [np.column_stack([np.ones(len(points)), points]) for points in classes]
     model = QualityModel.from_moments(np.array([each.T @ each for each in extended]), 0.3, 0.2)
 
@@ -128,7 +137,9 @@ def test_odd_rows_and_labels(odd_docs, docs, labels, fit, score, column, marks):
     assert len(scored.columns) == len(odd_docs.columns)
     scores = rows_of(scored, "xxhash64(coalesce(text, ''))", column)
     assert len(scores) == len(ODD_ROWS)
-    assert all(0 <= value <= 1 and value == pytest.approx(dict(scores)[text]) for text, value in scores)
+    assert all(
+        0 <= value <= 1 and value == pytest.approx(dict(scores)[text]) for text, value in scores
+    )
     assert score(docs([]), model).collect() == []
 
 

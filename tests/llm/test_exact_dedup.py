@@ -35,7 +35,9 @@ def test_splits_overflow_pages_and_collisions_do_not_change_the_result(docs, has
 def test_the_directory_doubles_for_crowded_ranges_and_copies_only_add_pages(spark):
     crowded = [(i << 56, 100) for i in range(32)]
     copies = [(-1, 100)] * 40
-    directory = grow_directory(spark.createDataFrame(crowded + copies, "hash long, bytes long"), 800)
+    directory = grow_directory(
+        spark.createDataFrame(crowded + copies, "hash long, bytes long"), 800
+    )
     slots = rows_of(directory.slots)
     assert [slot for slot, *_ in slots] == list(range(1 << directory.depth)) == list(range(32))
     buckets = Counter(slot[1:] for slot in slots)

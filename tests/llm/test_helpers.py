@@ -46,7 +46,9 @@ def test_the_sweep_finds_the_longest_stretches_under_enough_intervals(spark, dep
     starts = [(chance.randrange(5), chance.randrange(60)) for _ in range(150)]
     intervals = [(key, start, start + chance.randint(1, 6)) for key, start in starts]
     counts = Counter((key, at) for key, start, end in intervals for at in range(start, end))
-    found = rows_of(covered(spark.createDataFrame(intervals, "key int, start int, end int"), depth=depth))
+    found = rows_of(
+        covered(spark.createDataFrame(intervals, "key int, start int, end int"), depth=depth)
+    )
     points = [(key, at) for key, start, end in found for at in range(start, end)]
     assert sorted(points) == sorted(point for point, count in counts.items() if count >= depth)
     assert not {(key, end) for key, _, end in found} & set(points)

@@ -23,7 +23,9 @@ def ragged(sets):
 
 @given(*[st.lists(st.sets(st.integers(0, 400)), min_size=1, max_size=30)] * 2)
 def test_overlaps_are_exact(left, right):
-    assert overlaps(ragged(left), ragged(right)).tolist() == [[len(a & b) for b in right] for a in left]
+    assert overlaps(ragged(left), ragged(right)).tolist() == [
+        [len(a & b) for b in right] for a in left
+    ]
 
 
 def test_labels_collide_as_often_as_the_recall_formula_assumes():
@@ -76,7 +78,9 @@ def test_a_large_loose_group_has_every_link_counted_across_blocks(docs):
 
 def test_a_tight_group_is_counted_without_comparing_its_members(docs, monkeypatch):
     tiles, make_tiles = [], module._tiles
-    monkeypatch.setattr(module, "_tiles", lambda *frames: tiles.append(make_tiles(*frames)) or tiles[0])
+    monkeypatch.setattr(
+        module, "_tiles", lambda *frames: tiles.append(make_tiles(*frames)) or tiles[0]
+    )
     rows = [(i, f"{prose(300, seed=0)} {i}") for i in range(500)]
     assert rows_of(jaccard_join(docs(rows)), *CLASSES) == [(i, 0, 500, 499) for i in range(500)]
     assert tiles[0].isEmpty()

@@ -35,12 +35,19 @@ def test_each_stage_drops_just_what_it_should(spark, sample_dir, sample_db, monk
     assert encoded == [(row[0], len(ids := encode(row[1]).tolist()), ids, True) for row in clean]
 
 
-@pytest.mark.parametrize(("condition", "kept"), [("true", [-9, 1, 4, 6, 6, 7, None]), ("false", [])])
+@pytest.mark.parametrize(
+    ("condition", "kept"), [("true", [-9, 1, 4, 6, 6, 7, None]), ("false", [])]
+)
 def test_odd_and_empty_tables_pass_every_stage(spark, odd_docs, tmp_path, condition, kept):
     docs = odd_docs.where(condition)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    for table, columns in {"labels": "doc_id long, toxic int", "benchmark": "item_id long, text string"}.items():
-        spark.createDataFrame([(None, None)], columns).write.parquet(str(tmp_path / f"{table}.parquet"))
+    for table, columns in {
+        "labels": "doc_id long, toxic int",
+        "benchmark": "item_id long, text string",
+    }.items():
+        spark.createDataFrame([(None, None)], columns).write.parquet(
+            str(tmp_path / f"{table}.parquet")
+        )
     for _, stage in corpus_pipeline.STAGES:
         assert docs.columns == odd_docs.columns
         docs = materialize(stage(spark, docs, str(tmp_path)))

@@ -22,13 +22,16 @@ from lendlake.llm.secret_scan import (
 from tests.llm.support import LONG_TEXT, ODD_ROWS, prose, rows_of
 
 KINDS = ("assign", "access", "hex")
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+NAMES = "password|passwd|secret|token|api_?key"
+ASSIGN = rf"""(?ai)({NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 FINDINGS = "before string, value string, after string, label int"
 
 
 def pattern_spans(text):
     found = [(m.start(), 0, m.end()) for m in re.finditer(ASSIGN, text) if len(m[2]) >= 12]
-    found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
+    found += [
+        (m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18
+    ]
     found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
     return sorted(found)
 
@@ -61,7 +64,16 @@ def model(spark):
 @given(
     st.lists(
         st.sampled_from(
-            [*" =:\"'\n🙂-", "Token", "API_key", "to\u212aen", "paſſwd", "AKIA", "ABC1234", "0123abcd"]
+            [
+                *" =:\"'\n🙂-",
+                "Token",
+                "API_key",
+                "to\u212aen",
+                "paſſwd",
+                "AKIA",
+                "ABC1234",
+                "0123abcd",
+            ]
         ),
         max_size=40,
     ).map("".join)
@@ -79,7 +91,10 @@ def test_long_runs_of_filler_are_scanned_in_linear_time():
 def test_gradients_agree_with_finite_differences():
     chance = np.random.default_rng(0)
     network = CharCnn(*(each.astype(float) for each in CharCnn.untrained(chance).parameters))
-    snippets, labels = [Snippet("key: ", "a1B2c3", " é"), Snippet("", "hello", "")], np.array([1, 0])
+    snippets, labels = [
+        Snippet("key: ", "a1B2c3", " é"),
+        Snippet("", "hello", ""),
+    ], np.array([1, 0])
 
     def loss():
         return np.logaddexp(0, network.logits(snippets) * (1 - 2 * labels)).mean()

@@ -39,7 +39,9 @@ def rules_by_counting(labelled, needed=5):
         subsets = [each for size in (1, 2, 3) for each in combinations(sorted(tokens(url)), size)]
         seen.update(subsets)
         support.update(subsets * blocked)
-    sure = {rule: n / seen[rule] for rule, n in support.items() if n >= max(needed, 0.95 * seen[rule])}
+    sure = {
+        rule: n / seen[rule] for rule, n in support.items() if n >= max(needed, 0.95 * seen[rule])
+    }
     return {
         rule: (support[rule], confidence)
         for rule, confidence in sure.items()
@@ -50,8 +52,9 @@ def rules_by_counting(labelled, needed=5):
 def made_up_urls(count, seed):
     chance = random.Random(seed)
     for _ in range(count):
-        site, topic = chance.choice(["bets", "news", "shop", "wiki"]), chance.choice(["free", "help", "maps"])
-        url = f"https://{site}.example.{chance.choice(['com', 'net'])}/{topic}/{chance.randrange(10**6)}"
+        site = chance.choice(["bets", "news", "shop", "wiki"])
+        ending, topic = chance.choice(["com", "net"]), chance.choice(["free", "help", "maps"])
+        url = f"https://{site}.example.{ending}/{topic}/{chance.randrange(10**6)}"
         yield url, site == "bets" or (site, topic) == ("shop", "free")
 
 
@@ -98,7 +101,9 @@ def test_the_longest_list_entry_wins_on_awkward_urls(mine, docs):
 def test_odd_rows(mine, odd_docs, docs):
     rules = mine(list(made_up_urls(100, seed=0)))
     judged = judge_urls(odd_docs, [], rules, **COLUMNS)
-    assert rows_of(judged, "0", "host", "rule", "verdict") == [(0, "", None, "allow")] * len(ODD_ROWS)
+    assert rows_of(
+        judged, "0", "host", "rule", "verdict"
+    ) == [(0, "", None, "allow")] * len(ODD_ROWS)
     twins = docs([(None, "http://bets.io"), (None, "http://bets.io"), (None, "http://wiki.io")])
     verdicts = rows_of(judge_urls(twins, [], rules, **COLUMNS), "doc_id", "verdict")
     assert verdicts == [(None, "allow"), (None, "block"), (None, "block")]
