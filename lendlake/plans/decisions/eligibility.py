@@ -22,7 +22,7 @@ MAX_FRAUD_SCORE = 600.0
 
 
 def with_objection(requests: DataFrame, lake: Lake, max_fraud_score: float) -> DataFrame:
-    """Add the screening status at request time, the fraud score, and what speaks against lending."""
+    """Add the screening status at request time, the fraud score, and any ``objection``."""
     people = lake.table("known_customers").select("customer_key", *PERSON)
     fields = ("screening_ts", "aml_event_id", "status")
     screenings = with_name_key(SCREENINGS.conformed(lake, "full_name", "dob", *fields))

@@ -149,7 +149,9 @@ def _level(bit: int, name: str) -> str:
                     WHEN {" OR ".join(close)} THEN 'close' ELSE 'other' END"""
 
 
-def _best_candidates(unmatched: DataFrame, customers: DataFrame, agreements: DataFrame) -> DataFrame:
+def _best_candidates(
+    unmatched: DataFrame, customers: DataFrame, agreements: DataFrame
+) -> DataFrame:
     """For each distinct ``wholes``, the ``best`` of the customers that the index proposes."""
     prior, weight = _fit(agreements)
     proposed = agreements.where("subset > 0").groupBy(*exprs("fields", "first.customer_key"))

@@ -38,7 +38,7 @@ _PERSONAL_COLUMN = re.compile(
     r"full_name|\bdob\b|phone|email|emirates_id|\bbody\b|identity_summary|\binputs\b|match_details",
     re.IGNORECASE,
 )
-# The SQLSTATE classes that blame a query or its data: unsupported, cardinality, data, syntax, raised.
+# SQLSTATE classes that blame a query or its data: unsupported, cardinality, data, syntax, raised.
 _QUERY_FAULTS = ("0A", "21", "22", "42", "P0")
 
 Rows = Callable[[Lake], DataFrame]

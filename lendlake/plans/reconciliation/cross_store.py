@@ -161,7 +161,9 @@ def reconcile_cross_store(
         for name, count in failures.items()
     ]
     run = {"dq_run_id": run_id, "executed_at": as_of, "status": "succeeded"}
-    lake.stored(RUNS).append(small_frame(spark, [run | {"reconciliations": outcomes}], RUNS.columns))
+    lake.stored(RUNS).append(
+        small_frame(spark, [run | {"reconciliations": outcomes}], RUNS.columns)
+    )
     alert_on_disagreement(lake, run_id, as_of, failures)
     return small_frame(spark, outcomes, "name string, failures bigint, passed boolean").selectExpr(
         "name AS check_name",

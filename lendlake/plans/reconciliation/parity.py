@@ -52,7 +52,9 @@ def unmatched_objects(lake: Lake, days: Days = Days()) -> DataFrame:
     if days.bounded:
         # The other sighting may lie outside the days, so what looks unmatched is looked up again.
         doubtful = materialize(_one_sided(sightings.where(days.hold("received_at"))))
-        sightings = prefilter(sightings, doubtful, "object_key").join(doubtful, "object_key", "semi")
+        sightings = prefilter(sightings, doubtful, "object_key").join(
+            doubtful, "object_key", "semi"
+        )
     return _one_sided(sightings)
 
 

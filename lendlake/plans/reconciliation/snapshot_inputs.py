@@ -116,7 +116,9 @@ def snapshot_input_parity(
             "snapshot_id", "snapshot_ts", *(claim.extracted() for claim in CLAIMS)
         )
     )
-    verdicts = materialize(reduce(DataFrame.union, (each.verdicts(claims, lake) for each in CLAIMS)))
+    verdicts = materialize(
+        reduce(DataFrame.union, (each.verdicts(claims, lake) for each in CLAIMS))
+    )
 
     sources = small_frame(spark, ({"source": claim.feed.name} for claim in CLAIMS), "source string")
     totals = (

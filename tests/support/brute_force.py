@@ -759,7 +759,9 @@ def snapshot_input_parity(data):
     received = {row["object_id"]: row["received_at"] for row in data.rows("bronze_objects")}
     national_ids = {row["customer_key"]: row["emirates_id"] for row in data.rows("known_customers")}
     silver = {
-        "aecb": {(r["emirates_id"], r["bureau_batch_id"]): r for r in data.rows("bureau_xml_ingest")},
+        "aecb": {
+            (r["emirates_id"], r["bureau_batch_id"]): r for r in data.rows("bureau_xml_ingest")
+        },
         "aml": {row["aml_event_id"]: row for row in data.rows("aml_reconcile")},
         "internal_profile": {
             row["internal_uuid"]: row | {"updated_at": row["effective_ts"]}
@@ -772,14 +774,21 @@ def snapshot_input_parity(data):
             if source not in silver or not isinstance(claim, dict):
                 continue
             text = {name: value for name, value in claim.items() if type(value) is str}.get
-            number = {name: value for name, value in claim.items() if type(value) in (int, float)}.get
+            number = {
+                name: value for name, value in claim.items() if type(value) in (int, float)
+            }.get
             key, field, read, time = {
                 "aecb": (
                     (national_ids.get(snapshot["customer_key"]), text("bureau_batch_id")),
                     *("bureau_score", number, "report_ts"),
                 ),
                 "aml": (text("aml_event_id"), "status", text, "screening_ts"),
-                "internal_profile": (text("internal_uuid", "").lower(), "kyc_status", text, "updated_at"),
+                "internal_profile": (
+                    text("internal_uuid", "").lower(),
+                    "kyc_status",
+                    text,
+                    "updated_at",
+                ),
             }[source]
             verdict, differing = "missing_in_silver", []
             if row := silver[source].get(key):

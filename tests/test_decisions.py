@@ -149,7 +149,11 @@ def test_the_replay_sample_has_the_right_size_and_verdicts(spark, dirty_dir, exp
 @pytest.fixture
 def screened_requests(lake):
     """Two days of bureau-less requests for one place a day; the earliest is a sanctions match."""
-    cases = {"matched": ("match", 1, "25 08"), "risky": ("clear", 601, "26 08"), "fine": ("clear", 600, "25 09")}
+    cases = {
+        "matched": ("match", 1, "25 08"),
+        "risky": ("clear", 601, "26 08"),
+        "fine": ("clear", 600, "25 09"),
+    }
     objects = []
     for name, (status, score, _) in cases.items():
         objects += [r.screening(name, name, when="2025-06-01", status=status)]
@@ -159,7 +163,9 @@ def screened_requests(lake):
         lake.input_dir,
         bronze_objects=objects,
         known_customers=[r.customer(n, full_name_norm=n, dob=r.day("1990-01-01")) for n in cases],
-        decisions=[r.bureau_less(n, f"2025-06-{c[2]}", 10, customer_key=n) for n, c in cases.items()],
+        decisions=[
+            r.bureau_less(n, f"2025-06-{c[2]}", 10, customer_key=n) for n, c in cases.items()
+        ],
         reference_entries=[r.cap("tiny", 1, 100, 100)],
     )
 

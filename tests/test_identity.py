@@ -88,6 +88,8 @@ def test_long_chains_resolve_alike_when_no_task_may_hold_them(lake, run, monkeyp
     r.write_tables(lake.input_dir, identity_observations=observations)
     links = by("observation_id", run(jobs.identity_resolve))
     assert len({link["customer_key"] for link in links.values()}) == 24
-    assert all(link["customer_key"] == links[n - n % 2]["customer_key"] for n, link in links.items())
+    assert all(
+        link["customer_key"] == links[n - n % 2]["customer_key"] for n, link in links.items()
+    )
     groups = jobs.identity_components(lake.spark, lake.input_dir).collect()
     assert {row[:2] for row in groups} == {(n, n // 100 * 100) for n in links}

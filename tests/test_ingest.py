@@ -259,7 +259,9 @@ def test_a_partial_table_changes_nothing_for_later_jobs(lake, run):
     run(jobs.silver_backfill)
     assert run(jobs.decision_policy_derive)[0]["reason"] == "bureau_required_for_product"
     assert run(jobs.decision_snapshot_write)[0]["input_sources"] == ["aml", "fraud"]
-    assert by("rule_id", run(jobs.dq_validity_rules))["silver_aml_status_in_enum"]["metric_value"] == 2
+    assert by("rule_id", run(jobs.dq_validity_rules))[
+        "silver_aml_status_in_enum"
+    ]["metric_value"] == 2
 
 
 def test_empty_files_are_logged_and_declared_encodings_are_ignored(lake, stored, tmp_path):

@@ -291,6 +291,9 @@ def test_hot_keys_are_salted_where_spark_will_not_split_them(spark, settings):
     settings({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
     rows = spark.range(0, 8000, 1, 8).selectExpr("id", "0 AS k")
     joined = lookup_join(rows, spark.range(2).selectExpr("int(id) AS k", "id AS v"), ["k"])
-    sizes = [row[1] for row in joined.selectExpr("spark_partition_id() AS p").groupBy("p").count().collect()]
+    sizes = [
+        row[1]
+        for row in joined.selectExpr("spark_partition_id() AS p").groupBy("p").count().collect()
+    ]
     assert sum(sizes) == 8000
     assert max(sizes) <= 4000

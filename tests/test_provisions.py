@@ -177,19 +177,30 @@ def test_early_warnings_and_the_actions_that_they_propose(lake, run):
 def test_warnings_become_stage_events_with_unused_ids_once(lake, run, stored, crash_before):
     accounts = [r.account(name, RETAIL, PERFORMING) for name in ("arrears", "warned", "well")]
     slips = [r.exposure("warned", f"2025-{month}-30", days) for month, days in ((10, 40), (11, 5))]
-    year_end = [r.exposure(a["account_id"], days_past_due=d) for a, d in zip(accounts, (30, 5, 0), strict=True)]
+    year_end = [
+        r.exposure(a["account_id"], days_past_due=d)
+        for a, d in zip(accounts, (30, 5, 0), strict=True)
+    ]
     r.write_tables(lake.input_dir, credit_accounts=accounts, exposures=slips + year_end)
     with crash_before(PROVISIONS):
         run(jobs.ecl_sicr_staging)
-    found = {name: tuple(row.values())[2:] for name, row in by("account_id", run(jobs.ecl_sicr_staging)).items()}
+    found = {
+        name: tuple(row.values())[2:]
+        for name, row in by("account_id", run(jobs.ecl_sicr_staging)).items()
+    }
     assert found == {
         "arrears": (False, "S2", True, "dpd30", pytest.approx(147.2), 0),
         "warned": (True, "S2", True, "sicr", pytest.approx(147.2), pytest.approx(132.48)),
         "well": (False, "S1", False, None, pytest.approx(14.72), 0),
     }
     last_id = accounts[-1]["stage_events"][0]["stage_event_id"]
-    events = sorted((e["stage_event_id"] - last_id, e["account_id"], e["detail"]) for e in stored(STAGE_EVENTS))
-    assert events == [(1, "arrears", None), (2, "warned", ["recently_in_arrears", "often_slightly_late"])]
+    events = sorted(
+        (e["stage_event_id"] - last_id, e["account_id"], e["detail"]) for e in stored(STAGE_EVENTS)
+    )
+    assert events == [
+        (1, "arrears", None),
+        (2, "warned", ["recently_in_arrears", "often_slightly_late"]),
+    ]
     assert len(stored(PROVISIONS)) == 3
 
 

@@ -327,7 +327,9 @@ def test_ten_violations_give_ten_samples_without_personal_data(lake):
     r.write_tables(lake.input_dir, known_customers=customers)
     rule = Rule("everyone", MUST_PASS, "silver", sql_check="SELECT * FROM known_customers")
     (result,) = evaluate(lake, [rule], AS_OF)
-    assert by("customer_key", list(map(json.loads, result.samples))).keys() == {f"c{n}" for n in range(10)}
+    assert by("customer_key", list(map(json.loads, result.samples))).keys() == {
+        f"c{n}" for n in range(10)
+    }
     assert "private" not in str(result.samples)
 
 
@@ -346,9 +348,13 @@ def test_no_marker_is_stored_without_its_run(lake, run, crash_before):
 def test_a_broken_contract_holds_its_layer_in_the_shipped_gate(lake, run, stored):
     r.write_tables(
         lake.input_dir,
-        ingestion_runs=[r.ingestion_run(f, "2025-06-30 01:00") for f in ("aecb", "internal_profile")],
+        ingestion_runs=[
+            r.ingestion_run(f, "2025-06-30 01:00") for f in ("aecb", "internal_profile")
+        ],
         bronze_objects=[r.bureau_file("", when="2025-06-30 01:00")],
     )
-    failed = [row["rule_id"] for row in run(jobs.dq_shipped_rules_gate) if row["outcome"] != "passed"]
+    failed = [
+        row["rule_id"] for row in run(jobs.dq_shipped_rules_gate) if row["outcome"] != "passed"
+    ]
     assert failed == ["silver_aecb_batch_id_present"]
     assert "silver" not in by("layer", stored(MARKERS))

@@ -22,7 +22,9 @@ def audited(source, raw, when):
 
 @pytest.fixture
 def healthy(lake):
-    deliveries = [r.ingestion_run(feed, "2025-06-30 01:00") for feed in ("aecb", "internal_profile")]
+    deliveries = [
+        r.ingestion_run(feed, "2025-06-30 01:00") for feed in ("aecb", "internal_profile")
+    ]
     r.write_tables(lake.input_dir, ingestion_runs=deliveries)
 
 
@@ -100,7 +102,11 @@ def test_a_window_reports_its_own_days_and_finds_counterparts_beyond_them(lake,
     )
     unmatched = jobs.bronze_audit_parity(lake.spark, lake.input_dir, **JUNE_25)
     assert by("object_key", unmatched).keys() == by("object_key", [inside, *calls[2:]]).keys()
-    for job in (jobs.bronze_silver_row_parity, jobs.silver_gold_parity, jobs.warehouse_checksum_parity):
+    for job in (
+        jobs.bronze_silver_row_parity,
+        jobs.silver_gold_parity,
+        jobs.warehouse_checksum_parity,
+    ):
         assert {row["day"] for row in run(job, **JUNE_25)} == {JUNE_25["since"]}
     quiet = run(jobs.reconcile_cross_store, until=r.day("2025-06-23"))
     assert {row["hold_publication"] for row in quiet} == {False}
@@ -117,7 +123,9 @@ def test_the_replay_sample_has_its_size_even_if_the_first_lots_fall_short(lake,
 def test_a_repeated_warehouse_row_shows_in_the_mart_and_raises_an_alert(lake, run, stored):
     same = [r.decision("a", amount="0.01"), r.decision("b", amount="0.02")]
     doubled = r.decision("c", "2025-06-26")
-    r.write_tables(lake.input_dir, decisions=[*same, doubled], warehouse_decisions=[*same, doubled, doubled])
+    r.write_tables(
+        lake.input_dir, decisions=[*same, doubled], warehouse_decisions=[*same, doubled, doubled]
+    )
     (agreeing,) = run(jobs.mart_warehouse_parity, **JUNE_25)
     assert (agreeing["standing"], agreeing["left_avg_amount"]) == ("agrees", Decimal("0.02"))
     assert not lake.stored(ALERTS).exists()
@@ -128,7 +136,11 @@ def test_a_repeated_warehouse_row_shows_in_the_mart_and_raises_an_alert(lake, ru
 
 def test_claims_that_silver_does_not_bear_out_fail_their_source(lake, run, stored):
     def claiming(name, event_id, status, when="2025-06-30"):
-        claim = {"aml_event_id": event_id, "status": status, "screening_ts": "2025-06-25 14:00:00+04"}
+        claim = {
+            "aml_event_id": event_id,
+            "status": status,
+            "screening_ts": "2025-06-25 14:00:00+04",
+        }
         return r.snapshot(name, "d", when, inputs=json.dumps({"aml": claim}))
 
     snapshots = [
@@ -140,5 +152,7 @@ def test_claims_that_silver_does_not_bear_out_fail_their_source(lake, run, store
     r.write_tables(lake.input_dir, bronze_objects=[r.screening("e1")], decision_snapshots=snapshots)
     verdicts = run(jobs.snapshot_input_parity)
     assert [row["verdict"] == row["snapshot_id"] for row in verdicts] == [True] * 4
-    logged = {row["subject"]: (row["discrepancy"], row["passed"]) for row in stored(RECONCILIATION_LOG)}
+    logged = {
+        row["subject"]: (row["discrepancy"], row["passed"]) for row in stored(RECONCILIATION_LOG)
+    }
     assert logged == {"aecb": (0, True), "aml": (2, False), "internal_profile": (0, True)}

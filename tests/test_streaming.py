@@ -141,7 +141,9 @@ def test_a_table_partitioned_into_folders_streams_with_its_partition_column(lake
 @pytest.mark.parametrize("files_per_batch", [None, 1])
 def test_caps_follow_request_time_whatever_the_order_of_files(lake, run, stored, files_per_batch):
     def arrive(name, hour, amount):
-        r.write_tables(lake.input_dir, decisions=[r.bureau_less(name, f"2025-06-25 {hour}", amount)])
+        r.write_tables(
+            lake.input_dir, decisions=[r.bureau_less(name, f"2025-06-25 {hour}", amount)]
+        )
 
     r.write_tables(lake.input_dir, reference_entries=[r.cap("tiny", 5, 100, 100)])
     for request in [("third", 12, 90), ("second", 11, 40), ("first", 10, 40)]:

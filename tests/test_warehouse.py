@@ -166,7 +166,12 @@ def test_export_and_comparison_can_be_limited_to_recent_days(lake, run):
 
 def test_no_file_keeps_a_clear_value_from_before_the_request(lake, run):
     asked = {"created_at": r.at("2025-01-01"), "erasure_requested_at": r.at("2025-03-01")}
-    profile = {"internal_uuid": "u", "full_name": "Private Name", "dob": r.day("1987-06-05"), **asked}
+    profile = {
+        "internal_uuid": "u",
+        "full_name": "Private Name",
+        "dob": r.day("1987-06-05"),
+        **asked,
+    }
     r.write_tables(lake.input_dir, source_profiles=[profile])
     assert run(jobs.profile_erasure, as_of=r.at("2025-02-01"))[0]["full_name"] == "Private Name"
     assert run(jobs.profile_erasure)[0]["erased"]
