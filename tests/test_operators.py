@@ -189,7 +189,11 @@ def test_no_admitted_request_is_discarded_from_a_partial_view(requests, places,
     assert not set(discarded) & set(admitted)
 
 
-def test_admission_of_a_hot_pool_across_tasks_and_arrow_batches(frame, chance, settings):
+@pytest.mark.parametrize("per_walk", [20, 10_000])
+def test_admission_of_a_hot_pool_across_tasks_and_arrow_batches(
+    frame, chance, settings, monkeypatch, per_walk
+):
+    monkeypatch.setattr(admission, "MAX_REQUESTS_PER_WALK", per_walk)
     settings(
         {
             "spark.sql.execution.arrow.maxRecordsPerBatch": 50,
