@@ -13,6 +13,7 @@ from lendlake.functions.times import Days
 from lendlake.operators.ordered import with_totals_before
 from lendlake.plans.decisions.evidence import all_snapshots
 from lendlake.plans.decisions.replay import replay_some
+from lendlake.plans.ingest.fraud import FRAUD
 from lendlake.plans.quality.alerts import alert_on_disagreement
 from lendlake.plans.quality.runs import RUNS
 from lendlake.plans.reconciliation.parity import (
@@ -155,6 +156,7 @@ def reconcile_cross_store(
     the verdict, run ``reconciled_publish_gate``.
     """
     lake, run_id = Lake(spark, input_dir, output_dir), new_run_id()
+    FRAUD.conform_once(lake)
     failures = reconcile(lake, run_id, as_of, Days(since, until))
     outcomes = [
         {"name": name, "layer": "cross_db", "failures": count, "passed": not count}
