@@ -126,6 +126,7 @@ from lendlake.plans.schemas.validation import (
 )
 from lendlake.plans.warehouse.erasure import profile_erasure
 from lendlake.plans.warehouse.export import warehouse_export_merge
+from lendlake.plans.warehouse.residue import erasure_residue_audit
 from lendlake.plans.warehouse.retention import decision_retention_archive
 from lendlake.streaming.caps import stream_cap_usage
 from lendlake.streaming.pairing import stream_bureau_arrivals, stream_fraud_pairing
@@ -188,6 +189,7 @@ __all__ = [
     "ecl_stage_proposals",
     "ecl_stage_transitions",
     "enum_drift",
+    "erasure_residue_audit",
     "feed_arrival_sla",
     "feeds_to_marts_run",
     "fraud_coverage_daily",

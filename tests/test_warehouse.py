@@ -180,3 +180,28 @@ def test_no_file_keeps_a_clear_value_from_before_the_request(lake, run):
     assert len(rows) == 2
     assert "Private" not in str(rows)
     assert {row["dob"] for row in rows} == {None}
+
+
+def test_the_residue_audit_counts_each_record_once_and_only_for_due_requests(lake, run):
+    profiles = [
+        {
+            "internal_uuid": uuid,
+            "created_at": r.at("2025-01-01"),
+            "erasure_requested_at": r.at(when),
+        }
+        for uuid, when in (("due", "2025-05-01"), ("not-yet", "2025-07-01"))
+    ]
+    profiles[0]["emirates_id"] = r.national_id(1)
+    r.write_tables(
+        lake.input_dir,
+        source_profiles=profiles,
+        identity_observations=[
+            r.observation(1, internal_uuid=" DUE", emirates_id=r.national_id(1)),
+            r.observation(2, internal_uuid="not-yet"),
+        ],
+        bronze_objects=[r.bureau_file(batch, r.subject(r.national_id(1))) for batch in "ab"],
+    )
+    found = {
+        row["store"]: (row["records"], row["overdue"]) for row in run(jobs.erasure_residue_audit)
+    }
+    assert found == {"identity_observations": (1, True), "bureau_reports": (2, True)}
