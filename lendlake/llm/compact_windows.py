@@ -18,12 +18,16 @@ _PLACE = (1 << 32) - 1
 
 @dataclass(frozen=True)
 class CompactWindows:
-    """Nodes of Cartesian trees: in row ``rows``, ``centres`` is least within [lefts, rights)."""
+    """Nodes of Cartesian trees: in row ``rows``, ``centres`` is least within [lefts, rights).
+
+    ``ties`` is where the same hash next occurs in that subtree, and ``rights`` if it does not.
+    """
 
     rows: np.ndarray
     lefts: np.ndarray
     centres: np.ndarray
     rights: np.ndarray
+    ties: np.ndarray
 
     def passage_starts(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The half-open range in which the passages of each window with ``width`` tokens start."""
@@ -52,9 +56,10 @@ def compact_windows(hashes: Ragged, width: int) -> CompactWindows:
 
     rows = np.searchsorted(hashes.bounds, centres, "right") - 1
     origins, limits, own = hashes.bounds[rows], hashes.bounds[rows + 1], keys[centres]
-    lefts, rights = centres.copy(), centres + 1
+    lefts, rights, ties = centres.copy(), centres + 1, centres + 1
     for level in reversed(range(len(minima))):
         step, least = 1 << level, minima[level]
         lefts -= step * ((lefts - step >= origins) & (least.take(lefts - step, mode="clip") > own))
-        rights += step * ((rights + step <= limits) & (least.take(rights, mode="clip") > own))
-    return CompactWindows(rows, lefts - origins, centres - origins, rights - origins)
+        for ends, bar in ((rights, own), (ties, own | _PLACE)):
+            ends += step * ((ends + step <= limits) & (least.take(ends, mode="clip") > bar))
+    return CompactWindows(rows, *(places - origins for places in (lefts, centres, rights, ties)))

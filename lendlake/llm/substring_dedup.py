@@ -4,9 +4,10 @@
 2. A window whose min-hash occurs elsewhere is matched with the first occurrence, never with all.
 3. The matches are intervals of passages. Where enough of them overlap and agree on the source and
    on the offset into it, the passages are verified against that source by exact Jaccard similarity.
-4. A first occurrence can lie in a text that has only a scrap of the passage. So passages whose
-   min-hashes were mostly seen before, but which no source explains, are compared with each other
-   by a hash of all their words. With that, no word-for-word repeat is ever missed.
+4. A first occurrence can lie in a text that has only a scrap of the passage, and a min-hash that
+   occurs twice in a passage says nothing about the offset. So passages with mostly such min-hashes,
+   if no source explains them, are compared with each other by a hash of all their words. With that,
+   no word-for-word repeat is ever missed.
 """
 
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendlake.functions.sql import exprs
 from lendlake.llm.arrays import Ragged, Words, coverage, runs, scrambled, span_hashes
 from lendlake.llm.batches import over_texts, structs, without_spans
 from lendlake.llm.compact_windows import compact_windows
@@ -69,17 +71,26 @@ class Passages:
         return self.shingle_words
 
     def windows(self, texts: list[str]) -> pa.Array:
-        """Each text's ``_WINDOWS``: a min-hash, its place, and where its passages start."""
+        """Each text's ``_WINDOWS``: a min-hash, its place, and where its passages start.
+
+        Passages that have their min-hash twice or more are in windows without a place. Neighbouring
+        ones are joined, or a text that repeats one word would have a window for every word.
+        """
         shingles = Words.of(texts).shingles(self.shingle_words)
         found = []
         for function in range(self.hashes):
             hashes = Ragged(scrambled(shingles.values + function), shingles.bounds)
             nodes = compact_windows(hashes, self.width)
             minhashes = hashes.values[hashes.bounds[nodes.rows] + nodes.centres]
-            found.append([nodes.rows, minhashes, nodes.centres, *nodes.passage_starts(self.width)])
+            starts, ends = nodes.passage_starts(self.width)
+            tied_from = np.clip(nodes.ties - self.width + 1, starts, ends)
+            placed = np.array([nodes.rows, minhashes, nodes.centres, starts, tied_from])
+            tied = np.array([nodes.rows, minhashes, np.full(len(ends), -1), tied_from, ends])
+            found += [placed[:, starts < tied_from], _joined(tied[:, tied_from < ends])]
         table = np.concatenate(found, axis=1)
         rows, minhashes, *places = table[:, np.argsort(table[0], kind="stable")]
         centres, starts, ends = (column.astype(np.int32) for column in places)
+        centres = pa.array(centres, mask=centres < 0)
         windows = structs(minhash=minhashes, centre=centres, start=starts, end=ends)
         return Ragged.of_lengths(windows, np.bincount(rows, minlength=len(texts))).to_arrow()
 
@@ -136,12 +147,13 @@ class Passages:
             repeats[rows[i]] += [(*span, source_ids[i]) for span in zip(*spans, strict=True)]
 
         left = np.flatnonzero(unexplained)
-        bounds = np.searchsorted(left, shingles.bounds)
-        firsts = left + np.repeat(to_word[:-1], np.diff(bounds))
+        contents = span_hashes(shingles.values, left, left + self.width)
+        rows, contents, starts, ends = _joined(np.array([shingles.rows[left], contents, left, left + 1]))
+        bounds = np.searchsorted(starts, shingles.bounds)
         passages = structs(
-            content=span_hashes(shingles.values, left, left + self.width),
-            start=words.starts.values[firsts].astype(np.int32),
-            end=words.ends.values[firsts + self.words - 1].astype(np.int32),
+            content=contents,
+            start=words.starts.values[starts + to_word[rows]].astype(np.int32),
+            end=words.ends.values[ends + to_word[rows] + self.words - 2].astype(np.int32),
         )
         span_type = pa.struct({"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64()})
         return structs(
@@ -150,6 +162,13 @@ class Passages:
         )
 
 
+def _joined(windows: np.ndarray) -> np.ndarray:
+    """Join each column ``(*labels, start, end)`` to the one before, if it only continues that."""
+    opens = np.ones(windows.shape[1], bool)
+    opens[1:] = np.diff(windows[:-2]).any(axis=0) | (windows[-2, 1:] != windows[-1, :-1])
+    return np.vstack([windows[:-1, opens], windows[-1, np.roll(opens, -1)]])
+
+
 def _distinct(rows: np.ndarray) -> np.ndarray:
     return 1 + np.count_nonzero(np.diff(np.sort(rows, axis=1), axis=1), axis=1)
 
@@ -188,12 +207,14 @@ def remove_repeated_passages(
 
 def find_repeats(corpus: Corpus, passages: Passages) -> DataFrame:
     """``(key, start, end, source_id)`` for spans of code points that repeat; they may overlap."""
-    matches = materialize(_matches(_shared_windows(corpus, passages)))
+    shared = _shared_windows(corpus, passages)
+    matches = materialize(_matches(shared.where("centre IS NOT NULL")))
     foreign = matches.where("source != key")
     candidates = materialize(covered(foreign, "source", "shift", depth=passages.votes))
     # A passage's first occurrence fails to get the votes of its repeats only if this many of its
-    # own min-hashes were seen before it. Then both are suspects.
-    suspects = covered(matches, depth=passages.hashes - passages.votes + 1)
+    # own min-hashes are tied or were seen before it. Then both are suspects.
+    doubts = matches.unionByName(shared.where("centre IS NULL"), True).select("key", "start", "end")
+    suspects = covered(doubts, depth=passages.hashes - passages.votes + 1)
     stretches = _with_sources(candidates, corpus, passages).unionByName(suspects, True)
     listed = F.expr("collect_list(struct(start, end, source_id, theirs)) AS stretches")
     evidence = materialize(stretches.groupBy("key").agg(listed))
@@ -206,7 +227,7 @@ def find_repeats(corpus: Corpus, passages: Passages) -> DataFrame:
 
 
 def _shared_windows(corpus: Corpus, passages: Passages) -> DataFrame:
-    """The windows whose min-hash occurs more than once, found in one shuffle.
+    """The windows whose min-hash occurs in several documents, found in one shuffle.
 
     A min-hash that repeats in a small probe of the corpus is shared for certain, so its windows
     need not meet in one task. The probe decides only where rows go, never which are kept.
@@ -217,25 +238,24 @@ def _shared_windows(corpus: Corpus, passages: Passages) -> DataFrame:
         return texts.select("key", F.expr(POSITION), F.inline(found))
 
     probe = windows(corpus.texts().where(f"pmod(key, {_PROBE_ONE_IN}) = 0"))
-    repeated = materialize(probe.groupBy("minhash").count().where("count > 1"))
+    counts = probe.groupBy("minhash").agg(*exprs("count(*) count", "min(key) < max(key) shared"))
+    repeated = materialize(counts.where("shared").drop("shared"))
     total = repeated.agg(F.sum("count")).first()[0] or 0
     frequent = F.broadcast(repeated.where(f"count > {total // _MAX_SPREAD_HASHES}"))
 
     routed = windows(corpus.texts()).join(frequent, "minhash", "left")
     routed = routed.withColumn("salt", F.expr("IF(count IS NULL, 0, key | 1)")).drop("count")
-    counted = routed.withColumn("met", F.count("*").over(Window.partitionBy("minhash", "salt")))
-    return materialize(counted.where("met > 1 OR salt != 0").drop("met", "salt"))
+    together = Window.partitionBy("minhash", "salt")
+    met = routed.withColumn("shared", F.min("key").over(together) < F.max("key").over(together))
+    return materialize(met.where("shared OR salt != 0").distinct().drop("shared", "salt"))
 
 
-def _matches(shared: DataFrame) -> DataFrame:
+def _matches(placed: DataFrame) -> DataFrame:
     """``(key, start, end, source, shift)``: each window against the first with its min-hash."""
     place = "struct(position, key, centre)"
-    firsts = shared.groupBy("minhash").agg(F.expr(f"min({place}) AS first"))
-    later = lookup_join(shared, firsts, ["minhash"], "inner").where(f"{place} > first")
-    matches = later.selectExpr(
-        "minhash", "key", "start", "end", "first.key AS source", "first.centre - centre AS shift"
-    )
-    return matches.distinct().drop("minhash")
+    firsts = placed.groupBy("minhash").agg(F.expr(f"min({place}) AS first"))
+    later = lookup_join(placed, firsts, ["minhash"], "inner").where(f"{place} > first")
+    return later.selectExpr("key", "start", "end", "first.key source", "first.centre - centre shift")
 
 
 def _with_sources(candidates: DataFrame, corpus: Corpus, passages: Passages) -> DataFrame:
