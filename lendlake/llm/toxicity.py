@@ -29,9 +29,12 @@ SHORTEST_NGRAM, LONGEST_NGRAM = 3, 6
 _BUCKET_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Every bag also holds this many zero vectors, so that one n-gram cannot decide a tiny text.
-_PADDING = 500
+_PADDING = 1500
 # Means are taken per this many n-grams, about a page, which keeps the vectors near unit size.
 _SCALE = 3000
+# Repeats of an n-gram this close together are one burst, which counts by its logarithm. Otherwise
+# a harmless word that is stuttered outweighs a real insult.
+_BURST_GAP = 32
 _SKETCH_WORDS = 5
 _SKETCH_FACTORS = scrambled(np.arange(1, 5)) | 1
 
@@ -88,16 +91,23 @@ class Vocabulary:
         return terms
 
     def bags(self, texts: list[str]) -> Bags:
-        sizes, cells = np.full(len(texts), _PADDING), []
+        sizes, hits = np.full(len(texts), _PADDING), []
         for buckets in subwords(texts):
             sizes += buckets.lengths
             terms = self._term_of_bucket[buckets.values]
-            known = np.flatnonzero(terms >= 0)
-            cells.append((np.searchsorted(buckets.bounds, known, "right") - 1) << 32 | terms[known])
-        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-        rows = cells >> 32
-        terms = Ragged.of_lengths(cells.astype(np.int32), np.bincount(rows, minlength=len(texts)))
-        return Bags(terms, (_SCALE * counts / sizes[rows]).astype(np.float32))
+            places = np.flatnonzero(terms >= 0)
+            rows = np.searchsorted(buckets.bounds, places, "right") - 1
+            hits.append([rows << 32 | terms[places], places])
+        hits = np.concatenate(hits, axis=1)
+        cells, places = hits[:, np.argsort(hits[0], kind="stable")]
+        is_first = np.diff(cells, prepend=-1) != 0
+        opens_burst = is_first | (np.diff(places, prepend=0) > _BURST_GAP)
+        entry = np.cumsum(is_first) - 1
+        counts, bursts = np.bincount(entry), np.bincount(entry, opens_burst)
+        rows, terms = np.divmod(cells[is_first], 1 << 32)
+        shares = _SCALE * bursts * (1 + np.log(counts / bursts)) / sizes[rows]
+        lengths = np.bincount(rows, minlength=len(texts))
+        return Bags(Ragged.of_lengths(terms.astype(np.int32), lengths), shares.astype(np.float32))
 
 
 @dataclass(frozen=True)
