@@ -27,7 +27,7 @@ from lendlake.llm.intervals import covered, merged_spans
 from lendlake.operators.joins import lookup_join
 from lendlake.sources.folders import materialize
 
-# Min-hashes that repeat within one document in this many are spread over tasks, up to a bound.
+# One document in this many is probed for frequent min-hashes, of which so many are broadcast.
 _PROBE_ONE_IN = 50
 _MAX_SPREAD_HASHES = 200_000
 # A stretch is verified this many passages at a time.
@@ -58,7 +58,9 @@ class Passages:
 
     def __post_init__(self):
         if not (0 < self.shingle_words < self.words and 0 < self.votes <= self.hashes):
-            raise ValueError(f"{self} needs passages of several n-grams, and votes among the hashes")
+            raise ValueError(
+                f"{self} needs passages of several n-grams, and votes among the hashes"
+            )
 
     @property
     def width(self) -> int:
@@ -67,7 +69,7 @@ class Passages:
 
     @property
     def slack(self) -> int:
-        """By how many words an edge may be out of line with the source, after words were dropped."""
+        """How far a passage's edge may be out of line with the source, if words were dropped."""
         return self.shingle_words
 
     def windows(self, texts: list[str]) -> pa.Array:
@@ -146,21 +148,25 @@ class Passages:
             spans = words.starts.values[firsts], words.ends.values[stops + self.words - 2]
             repeats[rows[i]] += [(*span, source_ids[i]) for span in zip(*spans, strict=True)]
 
-        left = np.flatnonzero(unexplained)
-        contents = span_hashes(shingles.values, left, left + self.width)
-        rows, contents, starts, ends = _joined(np.array([shingles.rows[left], contents, left, left + 1]))
-        bounds = np.searchsorted(starts, shingles.bounds)
-        passages = structs(
-            content=contents,
-            start=words.starts.values[starts + to_word[rows]].astype(np.int32),
-            end=words.ends.values[ends + to_word[rows] + self.words - 2].astype(np.int32),
-        )
         span_type = pa.struct({"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64()})
         return structs(
             repeats=pa.array(repeats, pa.list_(span_type)),
-            unexplained=Ragged(passages, bounds).to_arrow(),
+            unexplained=self._hashed(words, shingles, np.flatnonzero(unexplained)),
         )
 
+    def _hashed(self, words: Words, shingles: Ragged, starts: np.ndarray) -> pa.Array:
+        """Each text's ``(content, start, end)`` for the passages that open at ``starts``."""
+        contents = span_hashes(shingles.values, starts, starts + self.width)
+        single = np.array([shingles.rows[starts], contents, starts, starts + 1])
+        rows, contents, starts, ends = _joined(single)
+        to_word = (words.hashes.bounds - shingles.bounds)[rows]
+        passages = structs(
+            content=contents,
+            start=words.starts.values[starts + to_word].astype(np.int32),
+            end=words.ends.values[ends + to_word + self.words - 2].astype(np.int32),
+        )
+        return Ragged(passages, np.searchsorted(starts, shingles.bounds)).to_arrow()
+
 
 def _joined(windows: np.ndarray) -> np.ndarray:
     """Join each column ``(*labels, start, end)`` to the one before, if it only continues that."""
@@ -183,13 +189,14 @@ def remove_repeated_passages(
     """Cut from each text the passages that repeat one of an earlier document.
 
     Words are parted by white space and lower-cased. Every word-for-word repeat is found. A near
-    one is found if enough min-hashes agree: by default with probability 0.97 at the threshold, for
-    each of the overlapping passages that cover it. Repeats within one document stay.
+    one is found if enough min-hashes agree with the text that had them first: by default with
+    probability 0.97 at the threshold. Repeats within one document stay.
 
     Adds or replaces ``removed_chars``, ``removed_spans``, the ``(start, end)`` code points cut from
     the original text, and ``source_ids``, the documents that they repeat. A null text becomes
     empty, and a text shorter than a passage is never cut. Repeated rows are one document: they get
     the same result and do not erase each other. A null id comes last and is not listed as a source.
+    Texts of any length are read whole, and no rows give no rows.
     """
     corpus = Corpus(docs, id_column, text_column)
     repeats = materialize(find_repeats(corpus, passages))
@@ -213,9 +220,11 @@ def find_repeats(corpus: Corpus, passages: Passages) -> DataFrame:
     candidates = materialize(covered(foreign, "source", "shift", depth=passages.votes))
     # A passage's first occurrence fails to get the votes of its repeats only if this many of its
     # own min-hashes are tied or were seen before it. Then both are suspects.
-    doubts = matches.unionByName(shared.where("centre IS NULL"), True).select("key", "start", "end")
+    interval = ("key", "start", "end")
+    doubts = matches.select(*interval).union(shared.where("centre IS NULL").select(*interval))
     suspects = covered(doubts, depth=passages.hashes - passages.votes + 1)
-    stretches = _with_sources(candidates, corpus, passages).unionByName(suspects, True)
+    sourced = _with_sources(candidates, corpus, passages)
+    stretches = sourced.unionByName(suspects, allowMissingColumns=True)
     listed = F.expr("collect_list(struct(start, end, source_id, theirs)) AS stretches")
     evidence = materialize(stretches.groupBy("key").agg(listed))
 
@@ -255,14 +264,17 @@ def _matches(placed: DataFrame) -> DataFrame:
     place = "struct(position, key, centre)"
     firsts = placed.groupBy("minhash").agg(F.expr(f"min({place}) AS first"))
     later = lookup_join(placed, firsts, ["minhash"], "inner").where(f"{place} > first")
-    return later.selectExpr("key", "start", "end", "first.key source", "first.centre - centre shift")
+    return later.selectExpr(
+        "key", "start", "end", "first.key source", "first.centre - centre shift"
+    )
 
 
 def _with_sources(candidates: DataFrame, corpus: Corpus, passages: Passages) -> DataFrame:
     """Give each candidate the n-grams of its source that it is laid against, and no others."""
     shingles = over_texts(passages.padded_shingles, "array<bigint>", F.col("text"))
-    sources = corpus.texts_of(candidates.selectExpr("source AS key")).select("key", "doc_id", shingles)
-    joined = lookup_join(candidates, sources.toDF("source", "source_id", "padded"), ["source"])
+    texts = corpus.texts_of(candidates.selectExpr("source AS key"))
+    sources = texts.select("key", "doc_id", shingles).toDF("source", "source_id", "padded")
+    joined = lookup_join(candidates, sources, ["source"])
     length = f"end - start + {passages.width - 1 + 2 * passages.slack}"
     theirs = f"slice(padded, start + shift + {passages.width + 1}, {length}) AS theirs"
     return joined.selectExpr("key", "start", "end", "source_id", theirs)
@@ -274,4 +286,6 @@ def _among_unexplained(verdicts: DataFrame) -> DataFrame:
         F.expr(f"min(struct({POSITION}, key, doc_id)) AS first"), F.count("*").alias("count")
     )
     later = lookup_join(passages, firsts.where("count > 1"), ["content"], "inner")
-    return later.where("key != first.key").selectExpr("key", "start", "end", "first.doc_id source_id")
+    return later.where("key != first.key").selectExpr(
+        "key", "start", "end", "first.doc_id source_id"
+    )

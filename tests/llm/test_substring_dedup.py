@@ -16,7 +16,9 @@ def cartesian_nodes(row, left, right, width):
     if right - left < width:
         return []
     centre = min(range(left, right), key=row.__getitem__)
-    before, after = cartesian_nodes(row, left, centre, width), cartesian_nodes(row, centre + 1, right, width)
+    before, after = cartesian_nodes(row, left, centre, width), cartesian_nodes(
+        row, centre + 1, right, width
+    )
     return [*before, (left, centre, right), *after]
 
 
@@ -25,9 +27,13 @@ def test_compact_windows_are_the_wide_nodes_of_the_cartesian_tree(rows, width):
     hashes = Ragged.of_lengths(np.array(sum(rows, []), np.int64) << 32, list(map(len, rows)))
     found = compact_windows(hashes, width)
     assert list(zip(found.rows, found.lefts, found.centres, found.rights, strict=True)) == [
-        (i, *node) for i, row in enumerate(rows) for node in cartesian_nodes(row, 0, len(row), width)
+        (i, *node) for i, row in enumerate(rows) for node in cartesian_nodes(
+            row, 0, len(row), width
+        )
+    ]
+    starts = [
+        start for span in zip(*found.passage_starts(width), strict=True) for start in range(*span)
     ]
-    starts = [start for span in zip(*found.passage_starts(width), strict=True) for start in range(*span)]
     assert starts == [start for row in rows for start in range(len(row) - width + 1)]
 
 
@@ -57,7 +63,10 @@ def test_fifty_shared_words_go_and_nothing_around_them(docs):
     rows = []
     for length in (49, 50, 51, 200):
         passage = prose(length, seed=length)
-        rows += [(length, f"{prose(30, -1 - length)} {passage} one"), (1000 + length, f"Start\n{passage} end.")]
+        rows += [
+            (length, f"{prose(30, -1 - length)} {passage} one"),
+            (1000 + length, f"Start\n{passage} end."),
+        ]
     cleaned = rows_of(remove_repeated_passages(docs(rows)), "doc_id", "text", "source_ids")
     assert cleaned == [
         (doc_id, "Start\n end.", [doc_id - 1000]) if doc_id >= 1050 else (doc_id, text, [])
