@@ -93,6 +93,12 @@ class Feed:
             rows, _ = replace(self, table=replace(self.table, merge=merge))._caught_up(lake)
         return rows.where(self.complete).selectExpr(*columns or ["*"])
 
+    def as_loaded(self, lake: Lake, *columns: str) -> DataFrame:
+        """For checks of the loading itself: the stored rows, or ``conformed`` before a load."""
+        if lake.stored(self.ledger).exists():
+            return self.loaded(lake).selectExpr(*columns or ["*"])
+        return self.conformed(lake, *columns)
+
     def conform_once(self, lake: Lake) -> None:
         """Do now whatever parsing ``conformed`` needs, for a job that will ask several times."""
         rows, parses = self._caught_up(lake)
@@ -152,7 +158,7 @@ def load_feed(
     ledger = lake.stored(feed.ledger)
     pending = unprocessed(objects, ledger, max_objects)
     if pending is None:
-        return feed.loaded(lake) if ledger.exists() else feed.conformed(lake)
+        return feed.as_loaded(lake)
 
     with lake.runs.record(feed.name, parser_version=__version__) as run:
         run_id = f"{literal(run.run_id)} AS run_id"

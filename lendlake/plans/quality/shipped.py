@@ -65,7 +65,7 @@ def _unpromoted_deliveries(received_before: datetime) -> Violations:
             .groupBy(F.expr("event_id AS aml_event_id"))
             .count()
         )
-        promoted = SCREENINGS.conformed(lake, "aml_event_id")
+        promoted = SCREENINGS.as_loaded(lake, "aml_event_id")
         return accepted.join(promoted, "aml_event_id", "left_anti")
 
     return Violations(events, "true", "aml_event_id", weight="count")

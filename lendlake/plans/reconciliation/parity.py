@@ -91,7 +91,7 @@ def compare_bronze_silver(
         .selectExpr("feed", "day", "true AS audited")
     )
     conformed = (
-        feed.conformed(lake, arrival)
+        feed.as_loaded(lake, arrival)
         .where(days.hold(arrival))
         .selectExpr(literal(feed.name), day_of(arrival), "false")
         for feed, arrival in _ARRIVAL_COLUMNS

@@ -2,6 +2,7 @@
 
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -42,15 +43,13 @@ def read_landed_files(
 def _empty_files(files: DataFrame) -> DataFrame:
     """The files of no bytes, which are in Spark's listing but which its reader skips."""
     spark = files.sparkSession
-    uris = ({"uri": unquote(uri).replace(":///", ":/")} for uri in files.inputFiles())
-    read = files.selectExpr("path AS uri")
-    skipped = small_frame(spark, uris, "uri string").join(read, "uri", "left_anti")
-
-    def described(uri: str) -> dict:
-        folder, _, name = uri.rpartition("/")
-        return {"path": uri, "millis": Folder(spark, folder).modified_millis(name)}
-
-    found = (described(row.uri) for row in skipped.toLocalIterator())
+    listed = [unquote(uri).replace(":///", ":/") for uri in files.inputFiles()]
+    paths = spark.createDataFrame(pa.table({"path": pa.array(listed, pa.string())}))
+    found = []
+    for (path,) in paths.join(files.select("path"), "path", "left_anti").toLocalIterator():
+        parent, _, name = path.rpartition("/")
+        if not (folder := Folder(spark, parent)).size(name):
+            found.append({"path": path, "millis": folder.modified_millis(name)})
     return small_frame(spark, found, "path string, millis bigint").selectExpr(
         "path", "timestamp_millis(millis) AS modificationTime", "0L AS length", "X'' AS content"
     )

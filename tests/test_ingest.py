@@ -264,6 +264,15 @@ def test_a_partial_table_changes_nothing_for_later_jobs(lake, run):
     ]["metric_value"] == 2
 
 
+def test_a_load_that_lags_shows_in_its_own_check_and_misleads_no_other_job(lake, run):
+    screenings = [r.screening(name, status="odd") for name in "abc"]
+    r.write_tables(lake.input_dir, bronze_objects=screenings)
+    run(jobs.aml_reconcile, max_objects=1)
+    results = by("rule_id", run(jobs.dq_timeliness_rules) + run(jobs.dq_validity_rules))
+    assert results["silver_aml_reconcile_lag_minutes"]["metric_value"] == 2
+    assert results["silver_aml_status_in_enum"]["metric_value"] == 3
+
+
 def test_empty_files_are_logged_and_declared_encodings_are_ignored(lake, stored, tmp_path):
     folder = tmp_path / "drop é%20"
     folder.mkdir()
