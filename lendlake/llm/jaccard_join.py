@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.sql import exprs
-from lendlake.llm.arrays import Ragged, Words
+from lendlake.llm.arrays import Words
 from lendlake.llm.batches import over_texts, structs
 from lendlake.llm.corpus import POSITION, Corpus
 from lendlake.llm.lsh_forest import LABELS, Forest
@@ -91,6 +91,7 @@ def classify(
     meetings = materialize(forest.meetings(nodes, threshold, target_recall))
     sets = _sets(corpus, nodes, meetings, shingle_words)
     members = materialize(_in_cells(sets, (1 + threshold) / 2 if count_links else threshold))
+    # Within a settled cell there is nothing to compare.
     cells = members.groupBy("cell").agg(
         F.expr("sum(copies) AS cell_copies"),
         F.expr("count(*) = 1 OR any(core) AS settled"),
@@ -102,17 +103,19 @@ def classify(
     compared = tiles.mapInArrow(partial(links_of_tiles, threshold=threshold), LINKS)
     counted = members.where("core").selectExpr("node", "cell_copies - copies", "pivot")
     classes = _classes(nodes, materialize(compared.union(counted)))
-    return lookup_join(rows, classes, ["node"]).selectExpr(
+    verdicts = lookup_join(rows, classes, ["node"]).selectExpr(
         "key",
         "doc_id",
         "first.doc_id AS class_id",
         "class_size",
-        *["n_links"] * count_links,
+        "n_links",
         "key = first.key AS kept",
     )
+    return verdicts if count_links else verdicts.drop("n_links")
 
 
 def _signatures(texts: list[str], width: int, forest: Forest) -> pa.Array:
+    """Each text's labels, and as its node the sum of its n-grams' 64-bit hashes."""
     shingles = Words.of(texts).shingles(width)
     sums = np.concatenate([[0], np.cumsum(shingles.values)])
     return structs(node=np.diff(sums[shingles.bounds]), labels=forest.labels(shingles))

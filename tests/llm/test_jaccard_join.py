@@ -63,7 +63,8 @@ def test_pairs_at_the_threshold_are_linked_and_those_just_below_are_not(docs):
     assert rows_of(jaccard_join(docs(rows), target_recall=0.99999), *CLASSES) == expected
 
 
-def test_a_large_loose_group_has_every_link_counted_across_blocks(docs):
+def test_a_large_loose_group_has_every_link_counted_across_blocks(docs, monkeypatch):
+    monkeypatch.setattr("lendlake.operators.components.MAX_EDGES_PER_TASK", 30)
     chance, base = random.Random(0), prose(200, seed=0)
     variants = [edited(base, *chance.sample(range(200), i % 7), tag=str(i)) for i in range(240)]
     words = prose(400, seed=1).split()
