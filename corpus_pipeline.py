@@ -9,10 +9,8 @@ have any name, and no rows give no rows. Between copies the smallest id wins, an
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendlake.llm import bpe
-from lendlake.llm.corpus import text_of
 from lendlake.llm.decontamination import Benchmark, drop_contaminated
 from lendlake.llm.exact_dedup import drop_exact_copies
 from lendlake.llm.jaccard_join import drop_near_copies
@@ -46,13 +44,11 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``round_trip`` says that the ids decode to the very bytes of the text.
     """
-    tokenizer = load_tokenizer()
-    texts = docs.select("doc_id", "text", F.xxhash64(text_of("text")).alias("text_hash"))
-    return bpe.decode(bpe.encode(texts, tokenizer), tokenizer).selectExpr(
+    return bpe.encode_and_decode(docs.select("doc_id", "text"), load_tokenizer()).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "token_ids",
-        "xxhash64(decoded) = text_hash AS round_trip",
+        "decoded = binary(coalesce(text, '')) AS round_trip",
     )
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.llm.arrays import Ragged
-from lendlake.llm.batches import over_texts
+from lendlake.llm.batches import over_texts, structs
 from lendlake.llm.corpus import or_empty, text_of
 
 # Contractions, words, numbers, other marks and white space; no token crosses from one to the next.
@@ -32,6 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A task remembers the ids of this many pieces, some 60 MB, if they are no longer than this.
 MAX_REMEMBERED_PIECES = 500_000
 MAX_REMEMBERED_LENGTH = 48
+_DECODED_AT_ONCE = 256
 
 
 class _Memo(dict):
@@ -163,10 +164,22 @@ class Tokenizer:
         pieces = self.pattern.findall(text, concurrent=False)
         return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.int32)
 
-    def bytes_by_id(self) -> pa.Array:
+    def encode_all(self, texts: list[str]) -> pa.ListArray:
+        ids = [self.encode(text) for text in texts]
+        return Ragged.of_lengths(np.concatenate(ids), list(map(len, ids))).to_arrow()
+
+    @cached_property
+    def _bytes_by_id(self) -> pa.Array:
         tokens = {rank: token for token, rank in self.ranks.items()}
         return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
 
+    def decode_all(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids; null if any of them is null or unknown."""
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        known = pa.array(ids, mask=(ids < 0) | (ids >= len(self._bytes_by_id)))
+        parts = Ragged.of_lengths(self._bytes_by_id.take(known), lists.value_lengths().to_numpy())
+        return pc.binary_join(parts.to_arrow(), b"")
+
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text") -> DataFrame:
     """Add ``token_ids array<int>``, the encoding of each whole text, without a shuffle.
@@ -175,12 +188,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text") ->
     existing ``token_ids`` is replaced. Between equal ranks the leftmost pair merges first. Time is
     linear however long a text or word is, and no rows give no rows.
     """
-
-    def encoded(texts: list[str]) -> pa.Array:
-        ids = [tokenizer.encode(text) for text in texts]
-        return Ragged.of_lengths(np.concatenate(ids), list(map(len, ids))).to_arrow()
-
-    return docs.withColumn("token_ids", over_texts(encoded, "array<int>", text_of(text_column)))
+    ids = over_texts(tokenizer.encode_all, "array<int>", text_of(text_column))
+    return docs.withColumn("token_ids", ids)
 
 
 def decode(docs: DataFrame, tokenizer: Tokenizer, ids_column: str = "token_ids") -> DataFrame:
@@ -190,19 +199,25 @@ def decode(docs: DataFrame, tokenizer: Tokenizer, ids_column: str = "token_ids")
     gives no bytes, a list with a null or unknown id gives null, and an existing ``decoded`` is
     replaced.
     """
-    tokens = tokenizer.bytes_by_id()
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                yield _joined(batch[start : start + 256], tokens)
+            for start in range(0, len(batch), _DECODED_AT_ONCE):
+                yield tokenizer.decode_all(batch[start : start + _DECODED_AT_ONCE])
 
     return docs.withColumn("decoded", decoded(or_empty(F.col(ids_column))))
 
 
-def _joined(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
-    ids = lists.flatten().fill_null(-1).to_numpy()
-    known = pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))
-    parts = Ragged.of_lengths(tokens.take(known), lists.value_lengths().to_numpy())
-    return pc.binary_join(parts.to_arrow(), b"")
+def encode_and_decode(
+    docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text"
+) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker for each task, not two."""
+
+    def there_and_back(texts: list[str]) -> pa.Array:
+        ids = tokenizer.encode_all(texts)
+        return structs(token_ids=ids, decoded=tokenizer.decode_all(ids))
+
+    returns = "struct<token_ids: array<int>, decoded: binary>"
+    both = over_texts(there_and_back, returns, text_of(text_column))
+    return docs.withColumns({name: both[name] for name in ("token_ids", "decoded")})

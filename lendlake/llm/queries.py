@@ -70,9 +70,8 @@ def bpe_round_trip(
     spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    tokenizer = load_tokenizer(tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, input_dir, "documents"), tokenizer)
-    return bpe.decode(encoded, tokenizer).selectExpr(
+    docs = read_table(spark, input_dir, "documents")
+    return bpe.encode_and_decode(docs, load_tokenizer(tokenizer_dir)).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256",

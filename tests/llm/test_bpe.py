@@ -83,6 +83,7 @@ def test_odd_rows_make_the_round_trip(odd_docs, docs, tokenizer):
     assert decoded.columns == odd_docs.columns
     expected = ordered((doc_id, (text or "").encode()) for doc_id, text in ODD_ROWS)
     assert rows_of(decoded, "doc_id", "decoded") == expected
+    assert rows_of(bpe.encode_and_decode(odd_docs, tokenizer)) == rows_of(decoded)
     assert bpe.decode(bpe.encode(docs([]), tokenizer), tokenizer).collect() == []
 
 
@@ -102,3 +103,4 @@ def test_the_report_has_the_digests_of_merging(spark, sample_dir, sample_texts,
         for doc_id, text in sample_texts
     ]
     assert "Exchange" not in plan_of(report)
+    assert plan_of(report).count("piecewise(") == 1
