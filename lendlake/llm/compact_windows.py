@@ -35,16 +35,17 @@ class CompactWindows:
         return first, np.minimum(self.centres, self.rights - width) + 1
 
 
-def compact_windows(hashes: Ragged, width: int) -> CompactWindows:
+def compact_windows(hashes: Ragged, width: int, reach: int | None = None) -> CompactWindows:
     """The nodes, in order, of each row's Cartesian tree whose subtrees span ``width`` or more.
 
     Hashes are ordered by their upper 32 bits, and of equal ones the leftmost is the ancestor. The
     trees are read off a table of range minima instead of being built by recursion, which would be
-    as deep as a repetitive text is long.
+    as deep as a repetitive text is long. With a ``reach``, subtrees are followed only that far or
+    a little further to either side, and the table stays linear in the length of the text.
     """
     keys = hashes.values & ~_PLACE | np.arange(len(hashes.values))
     minima = [keys]
-    while 1 << len(minima) <= max(width, hashes.lengths.max(initial=0)):
+    while 1 << len(minima) <= max(width, reach or hashes.lengths.max(initial=0)):
         half = 1 << len(minima) - 1
         minima.append(np.minimum(minima[-1][:-half], minima[-1][half:]))
 

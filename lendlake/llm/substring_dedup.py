@@ -82,7 +82,7 @@ class Passages:
         found = []
         for function in range(self.hashes):
             hashes = Ragged(scrambled(shingles.values + function), shingles.bounds)
-            nodes = compact_windows(hashes, self.width)
+            nodes = compact_windows(hashes, self.width, reach=self.width)
             minhashes = hashes.values[hashes.bounds[nodes.rows] + nodes.centres]
             starts, ends = nodes.passage_starts(self.width)
             tied_from = np.clip(nodes.ties - self.width + 1, starts, ends)

@@ -35,6 +35,9 @@ def test_compact_windows_are_the_wide_nodes_of_the_cartesian_tree(rows, width):
         start for span in zip(*found.passage_starts(width), strict=True) for start in range(*span)
     ]
     assert starts == [start for row in rows for start in range(len(row) - width + 1)]
+    near = compact_windows(hashes, width, reach=width)
+    assert np.array_equal(near.passage_starts(width), found.passage_starts(width))
+    assert np.array_equal(*(np.minimum(each.ties, each.centres + width) for each in (near, found)))
 
 
 def test_a_text_of_one_word_has_one_window_for_each_hash_function():
