@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.sql import exprs
 from lendlake.llm.arrays import Words
 from lendlake.llm.batches import over_texts, structs
-from lendlake.llm.corpus import POSITION, Corpus
+from lendlake.llm.corpus import POSITION, Corpus, broadcast_if_small
 from lendlake.llm.lsh_forest import LABELS, Forest
 from lendlake.llm.set_overlaps import LINKS, links_of_tiles
 from lendlake.operators.components import connected_components
@@ -97,7 +97,7 @@ def classify(
         F.expr("count(*) = 1 OR any(core) AS settled"),
         F.expr(f"ceil(sum(size + {_SET_OVERHEAD}) / {block_shingles}) AS blocks"),
     )
-    members = lookup_join(members, materialize(cells), ["cell"])
+    members = lookup_join(members, broadcast_if_small(materialize(cells)), ["cell"])
 
     tiles = _tiles(members, meetings)
     compared = tiles.mapInArrow(partial(links_of_tiles, threshold=threshold), LINKS)
@@ -133,7 +133,7 @@ def _sets(corpus: Corpus, nodes: DataFrame, meetings: DataFrame, width: int) ->
     pivots = meetings.groupBy("node").agg(F.expr("max(leader).node AS pivot"))
     wanted = materialize(pivots.join(nodes, "node").select("node", "copies", "pivot", "first.key"))
     shingles = over_texts(distinct_shingles, "array<bigint>", F.col("text")).alias("shingles")
-    texts = corpus.texts_of(wanted).join(wanted, "key")
+    texts = corpus.texts_of(wanted).join(broadcast_if_small(wanted), "key")
     return materialize(texts.select("node", "copies", "pivot", shingles))
 
 
@@ -178,16 +178,15 @@ def _tiles(members: DataFrame, meetings: DataFrame) -> DataFrame:
 def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``(node, n_links, first, class_size)``, where ``first`` is the class's first document."""
     components = connected_components(links.selectExpr("node AS a", "linked_to AS b"))
-    totals = links.groupBy("node").agg(F.sum("links").alias("links"))
+    facts = nodes.select("node", "copies", "first")
+    for more in (links.select("node", "links"), components):
+        facts = facts.unionByName(more, allowMissingColumns=True)
     labelled = materialize(
-        nodes.join(totals, "node", "left")
-        .join(components, "node", "left")
-        .selectExpr(
-            "node",
-            "copies",
-            "first",
-            "coalesce(links, 0) + copies - 1 AS n_links",
-            "coalesce(component, node) AS component",
+        facts.groupBy("node").agg(
+            F.expr("max(copies) AS copies"),
+            F.expr("max(first) AS first"),
+            F.expr("coalesce(sum(links), 0) + max(copies) - 1 AS n_links"),
+            F.expr("coalesce(max(component), node) AS component"),
         )
     )
     classes = labelled.groupBy("component").agg(
