@@ -11,6 +11,7 @@ have any name, and no rows give no rows. Between copies the smallest id wins, an
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.llm import bpe
+from lendlake.llm.batches import prefer_small_batches
 from lendlake.llm.decontamination import Benchmark, drop_contaminated
 from lendlake.llm.exact_dedup import drop_exact_copies
 from lendlake.llm.jaccard_join import drop_near_copies
@@ -21,6 +22,7 @@ from lendlake.sources.folders import materialize
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model trained on the labelled documents calls toxic; without labels, nothing."""
+    prefer_small_batches(spark)
     return drop_toxic(docs, toxicity_model(spark, sf_dir), threshold=TOXIC_FROM)
 
 
@@ -31,6 +33,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row for each class of similar texts. Texts without words are one class."""
+    prefer_small_batches(spark)
     return drop_near_copies(docs)
 
 
@@ -44,6 +47,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``round_trip`` says that the ids decode to the very bytes of the text.
     """
+    prefer_small_batches(spark)
     return bpe.encode_and_decode(docs.select("doc_id", "text"), load_tokenizer()).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",

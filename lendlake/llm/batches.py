@@ -6,12 +6,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Array code needs some tens of bytes per character, and is quickest while they fit a CPU's cache.
 PIECE_BYTES = 256 << 10
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few pieces at a time, unless the session has a size of its own.
+
+    By default both the JVM and each worker hold buffers of up to 64 MB outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 8 * PIECE_BYTES)
+
 
 def over_texts(
     function: Callable[..., pa.Array], returns: str, text: Column, *others: Column
