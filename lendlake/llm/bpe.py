@@ -7,6 +7,7 @@ are compatible. Bytes are held as Latin-1 characters because pyahocorasick reads
 """
 
 import base64
+import re
 import sys
 from collections.abc import Callable, Iterator
 from functools import cached_property, partial
@@ -29,6 +30,21 @@ from lendlake.llm.corpus import or_empty, text_of
 # Contractions, words, numbers, other marks and white space; no token crosses from one to the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters, then the numbers, that Unicode has added since version 16. The ``regex`` package knows
+# them, but the tokenizers that define the public vocabularies split them like any other symbol.
+_NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF3 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128
+    1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+
+    11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6
+"""
+_NEWER_CHARS = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CODE_POINTS)
+# One range rules out most characters before the many are tried.
+_NEWER = re.compile(f"[\u0558-\U0010ffff](?<=[{_NEWER_CHARS}])")
+
 # A task remembers the ids of this many pieces, some 60 MB, if they are no longer than this.
 MAX_REMEMBERED_PIECES = 500_000
 MAX_REMEMBERED_LENGTH = 48
@@ -136,7 +152,7 @@ class _PieceEncoder(dict):
 class Tokenizer:
     """A ranked vocabulary that holds all 256 bytes, and the pattern that splits text for it.
 
-    The pattern knows the letters and digits of the Unicode version of the ``regex`` package.
+    The pattern's letters and numbers are those of Unicode 16.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
@@ -159,10 +175,16 @@ class Tokenizer:
     def _pieces(self) -> _PieceEncoder:
         return _PieceEncoder({token.decode("latin-1"): rank for token, rank in self.ranks.items()})
 
+    def split(self, text: str) -> list[str]:
+        """The pieces of a text, which are encoded one by one."""
+        if text.isascii() or not _NEWER.search(text):
+            return self.pattern.findall(text, concurrent=False)
+        as_symbols = _NEWER.sub("\N{REPLACEMENT CHARACTER}", text)
+        return [text[slice(*match.span())] for match in self.pattern.finditer(as_symbols)]
+
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text. The names of special tokens are ordinary text."""
-        pieces = self.pattern.findall(text, concurrent=False)
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.int32)
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, self.split(text))), np.int32)
 
     def encode_all(self, texts: list[str]) -> pa.ListArray:
         ids = [self.encode(text) for text in texts]

@@ -1,7 +1,6 @@
 import hashlib
 import os
 import random
-import unicodedata
 from pathlib import Path
 
 import pytest
@@ -13,6 +12,7 @@ from lendlake.llm import bpe, queries
 from tests.llm.support import ODD_ROWS, ordered, plan_of, rows_of
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
+SURROGATES = range(0xD800, 0xE000)
 
 
 def by_merging(tokenizer):
@@ -38,14 +38,14 @@ def both(request):
 @given(text=st.text() | st.text(" \n\t'stdlrve1.=é日\u00a0\x1c"))
 def test_any_text_gets_the_ids_that_merging_gives(both, text):
     ours, theirs = both
-    known = "".join(char for char in text if unicodedata.category(char) != "Cn")
-    assert ours(known) == theirs(known)
+    assert ours(text) == theirs(text)
 
 
-def test_every_assigned_character_is_split_alike(tokenizer):
-    chars = (chr(code) for code in range(0x20000))
-    assigned = (char for char in chars if unicodedata.category(char) not in ("Cn", "Cs"))
-    text = "".join(f"{char}'s  {char}" for char in assigned)
+@pytest.mark.parametrize("plane", range(17))
+def test_every_character_is_split_alike(tokenizer, plane):
+    codes = range(plane << 16, plane + 1 << 16)
+    chars = (chr(code) for code in codes if code not in SURROGATES)
+    text = "".join(f"{char}'s  {char}" for char in chars)
     assert tokenizer.encode(text).tolist() == by_merging(tokenizer)(text)
 
 
