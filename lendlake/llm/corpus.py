@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.llm.bloom import split_by_membership
 from lendlake.sources.folders import materialize
 
 # The place of a document in the corpus: by id, with null ids last.
@@ -18,9 +19,12 @@ _HASH_TABLE_ROW_BYTES = 32
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its measured size allows; otherwise joins shuffle it."""
+    return F.broadcast(stored) if _is_small(stored) else stored
+
+
+def _is_small(stored: DataFrame) -> bool:
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_TABLE_ROW_BYTES
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+    return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def text_of(column: str) -> Column:
@@ -38,7 +42,8 @@ class Corpus:
     """A table of documents, of which only an integer id column and a text column are read.
 
     Operators refer to a document by its ``key``, a hash of id and text, which tells documents
-    apart even where ids are null or repeated.
+    apart even where ids are null or repeated. Findings reach the rows by broadcast while they are
+    small. Beyond that the rows that may have a finding are shuffled, and the others stay in place.
     """
 
     rows: DataFrame
@@ -63,8 +68,8 @@ class Corpus:
 
     def texts_of(self, wanted: DataFrame) -> DataFrame:
         """``(key, doc_id, text)``, once for each document whose key is in ``wanted``."""
-        keys = broadcast_if_small(materialize(wanted.select("key").distinct()))
-        return self.texts().join(keys, "key", "left_semi").distinct()
+        keys = materialize(wanted.select("key").distinct())
+        return _joined(self.texts(), keys, "key", "left_semi").distinct()
 
     def annotated(
         self, findings: DataFrame, columns: Callable[[Column], dict[str, Column]]
@@ -72,7 +77,7 @@ class Corpus:
         """All rows, with ``columns`` computed from each one's row of ``findings`` or from null."""
         key, found = _unused_name(), _unused_name()
         stored = materialize(findings).select(F.col("key").alias(key), F.struct("*").alias(found))
-        joined = self.rows.withColumn(key, self.key).join(broadcast_if_small(stored), key, "left")
+        joined = _joined(self.rows.withColumn(key, self.key), stored, key, "left")
         return joined.withColumns(columns(F.col(found))).drop(key, found)
 
     def without(self, unwanted: DataFrame) -> DataFrame:
@@ -92,8 +97,17 @@ class Corpus:
 
     def _filtered(self, stored: DataFrame, how: str) -> DataFrame:
         key = _unused_name()
-        keys = broadcast_if_small(stored.select(F.col("key").alias(key)))
-        return self.rows.join(keys, self.key == F.col(key), how)
+        keys = stored.select(F.col("key").alias(key))
+        return _joined(self.rows.withColumn(key, self.key), keys, key, how).drop(key)
+
+
+def _joined(rows: DataFrame, stored: DataFrame, key: str, how: str) -> DataFrame:
+    """A left, semi or anti join of wide rows to a stored table, moving few of those rows."""
+    if _is_small(stored):
+        return rows.join(F.broadcast(stored), key, how)
+    possible, absent = split_by_membership(rows, stored, key)
+    joined = possible.join(stored, key, how)
+    return joined if how == "left_semi" else joined.unionByName(absent, allowMissingColumns=True)
 
 
 def _unused_name() -> str:

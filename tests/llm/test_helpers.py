@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lendlake.llm import batches
+from lendlake.llm import batches, bloom
 from lendlake.llm.arrays import Words
 from lendlake.llm.corpus import Corpus
 from lendlake.llm.intervals import covered
@@ -54,14 +54,36 @@ def test_the_sweep_finds_the_longest_stretches_under_enough_intervals(spark, dep
     assert not {(key, end) for key, _, end in found} & set(points)
 
 
-@pytest.mark.parametrize("limit", [1 << 20, 0])
-def test_findings_are_broadcast_only_within_the_limit(odd_docs, settings, monkeypatch, limit):
+@pytest.mark.parametrize(("limit", "words"), [(1 << 20, 0), (0, 0), (0, 1), (0, 100)])
+def test_findings_are_broadcast_only_within_the_limit(
+    odd_docs, settings, monkeypatch, limit, words
+):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     monkeypatch.setattr("lendlake.llm.corpus.MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr(bloom, "MAX_WORDS", words)
     corpus = Corpus(odd_docs)
     findings = corpus.texts().where("text != ''").selectExpr("key", "length(text) AS n").distinct()
     annotated = corpus.annotated(findings, lambda found: {"score": found["n"]})
     expected = ordered((doc_id, len(text) if text else None) for doc_id, text in ODD_ROWS)
     assert rows_of(annotated, "doc_id", "score") == expected
     assert rows_of(corpus.without(findings), "doc_id") == [(1,), (2,), (None,)]
-    assert ("Broadcast" in plan_of(annotated)) == bool(limit)
+    assert corpus.without(findings).columns == odd_docs.columns == annotated.columns
+    with_text = ordered({row for row in ODD_ROWS if row[1]})
+    assert rows_of(corpus.texts_of(findings), "doc_id", "text") == with_text
+    assert ("Broadcast" in plan_of(annotated)) == bool(limit or words)
+    assert ("SortMergeJoin" in plan_of(annotated)) != bool(limit)
+
+
+@pytest.mark.parametrize(
+    ("members", "most_passing"), [(0, 0), (500, 0.01), (4000, 0.06), (16_000, 0.55), (16_001, 1)]
+)
+def test_the_bloom_filter_passes_every_member_and_few_others(
+    spark, monkeypatch, members, most_passing
+):
+    monkeypatch.setattr(bloom, "MAX_WORDS", 500)
+    rows = spark.range(40_000).selectExpr("id", "xxhash64(id) AS key")
+    parts = bloom.split_by_membership(rows, rows.where(f"id < {members}"), "key")
+    possible, absent = ([row[0] for row in rows_of(part, "id")] for part in parts)
+    assert sorted(possible + absent) == list(range(40_000))
+    assert possible[:members] == list(range(members))
+    assert len(possible) - members <= most_passing * (40_000 - members)
