@@ -35,6 +35,8 @@ TARGET_RECALL = 0.999
 # which also bounds the number of sets.
 BLOCK_SHINGLES = 1 << 17
 _SET_OVERHEAD = 256
+# Equal sets are told by 128 bits, because 64 would collide among billions of documents.
+_FINGERPRINT = "struct(checksum, xxhash64(labels) AS sketch) AS fingerprint"
 
 
 def jaccard_join(
@@ -78,16 +80,15 @@ def classify(
     Classes alone are cheaper: all that is linked to a pivot is its core, and needs no comparing.
     """
     sign = partial(_signatures, width=shingle_words, forest=forest)
-    signature = over_texts(sign, f"struct<node: bigint, labels: {LABELS}>", F.col("text"))
+    signature = over_texts(sign, f"struct<checksum: bigint, labels: {LABELS}>", F.col("text"))
     rows = corpus.texts().withColumn("signature", signature).select("key", "doc_id", "signature.*")
-    rows = materialize(rows)
-    nodes = materialize(
-        rows.groupBy("node").agg(
-            F.expr("count(*) AS copies"),
-            F.expr(f"min(struct({POSITION}, key, doc_id)) AS first"),
-            F.expr("any_value(labels) AS labels"),
-        )
+    rows = materialize(rows.selectExpr("key", "doc_id", "labels", _FINGERPRINT))
+    groups = rows.groupBy("fingerprint").agg(
+        F.expr("count(*) AS copies"),
+        F.expr(f"min(struct({POSITION}, key, doc_id)) AS first"),
+        F.expr("any_value(labels) AS labels"),
     )
+    nodes = materialize(groups.withColumn("node", F.col("first.key")))
     meetings = materialize(forest.meetings(nodes, threshold, target_recall))
     sets = _sets(corpus, nodes, meetings, shingle_words)
     members = materialize(_in_cells(sets, (1 + threshold) / 2 if count_links else threshold))
@@ -103,7 +104,7 @@ def classify(
     compared = tiles.mapInArrow(partial(links_of_tiles, threshold=threshold), LINKS)
     counted = members.where("core").selectExpr("node", "cell_copies - copies", "pivot")
     classes = _classes(nodes, materialize(compared.union(counted)))
-    verdicts = lookup_join(rows, classes, ["node"]).selectExpr(
+    verdicts = lookup_join(rows, classes, ["fingerprint"]).selectExpr(
         "key",
         "doc_id",
         "first.doc_id AS class_id",
@@ -115,10 +116,10 @@ def classify(
 
 
 def _signatures(texts: list[str], width: int, forest: Forest) -> pa.Array:
-    """Each text's labels, and as its node the sum of its n-grams' 64-bit hashes."""
+    """Each text's labels, and as its checksum the sum of its n-grams' 64-bit hashes."""
     shingles = Words.of(texts).shingles(width)
     sums = np.concatenate([[0], np.cumsum(shingles.values)])
-    return structs(node=np.diff(sums[shingles.bounds]), labels=forest.labels(shingles))
+    return structs(checksum=np.diff(sums[shingles.bounds]), labels=forest.labels(shingles))
 
 
 def _sets(corpus: Corpus, nodes: DataFrame, meetings: DataFrame, width: int) -> DataFrame:
@@ -176,13 +177,14 @@ def _tiles(members: DataFrame, meetings: DataFrame) -> DataFrame:
 
 
 def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``(node, n_links, first, class_size)``, where ``first`` is the class's first document."""
+    """``(fingerprint, n_links, first, class_size)``; ``first`` is the class's first document."""
     components = connected_components(links.selectExpr("node AS a", "linked_to AS b"))
-    facts = nodes.select("node", "copies", "first")
+    facts = nodes.select("node", "fingerprint", "copies", "first")
     for more in (links.select("node", "links"), components):
         facts = facts.unionByName(more, allowMissingColumns=True)
     labelled = materialize(
         facts.groupBy("node").agg(
+            F.expr("max(fingerprint) AS fingerprint"),
             F.expr("max(copies) AS copies"),
             F.expr("max(first) AS first"),
             F.expr("coalesce(sum(links), 0) + max(copies) - 1 AS n_links"),

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from lendlake.llm import jaccard_join as module
 from lendlake.llm import queries
 from lendlake.llm.arrays import Ragged, scrambled
+from lendlake.llm.batches import structs
 from lendlake.llm.jaccard_join import drop_near_copies, jaccard_join
 from lendlake.llm.lsh_forest import LABELS, Forest
 from lendlake.llm.set_overlaps import overlaps
@@ -99,3 +100,16 @@ def test_the_report_agrees_with_comparing_all_pairs(spark, sample_dir, sample_te
     found = rows_of(queries.near_copies(spark, sample_dir))
     assert [row[:4] for row in found] == jaccard_classes(sample_texts)
     assert all(kept == (doc_id == class_id) for doc_id, class_id, *_, kept in found)
+
+
+def test_texts_whose_checksums_collide_are_not_taken_for_copies(docs, monkeypatch):
+    signatures = module._signatures
+
+    def colliding(texts, **options):
+        labels = signatures(texts, **options).field("labels")
+        return structs(checksum=np.zeros(len(texts), np.int64), labels=labels)
+
+    monkeypatch.setattr(module, "_signatures", colliding)
+    rows = [(1, "a b c d e f"), (2, "u v w x y z"), (3, "a b c d e f"), (4, "")]
+    classes = [(1, 1, 2, 1), (2, 2, 1, 0), (3, 1, 2, 1), (4, 4, 1, 0)]
+    assert rows_of(jaccard_join(docs(rows)), *CLASSES) == classes
