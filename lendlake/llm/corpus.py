@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -41,9 +42,8 @@ def or_empty(values: Column) -> Column:
 class Corpus:
     """A table of documents, of which only an integer id column and a text column are read.
 
-    Operators refer to a document by its ``key``, a hash of id and text, which tells documents
-    apart even where ids are null or repeated. Findings reach the rows by broadcast while they are
-    small. Beyond that the rows that may have a finding are shuffled, and the others stay in place.
+    Operators refer to a document by its ``key``. Findings reach the rows by broadcast while they
+    are small. Beyond that the rows that may have a finding are shuffled, and the others stay put.
     """
 
     rows: DataFrame
@@ -58,9 +58,20 @@ class Corpus:
     def text(self) -> Column:
         return text_of(self.text_column)
 
-    @property
+    @cached_property
     def key(self) -> Column:
-        return F.xxhash64(self.id, self.text)
+        """A well-mixed 64-bit number for each document.
+
+        XXH64 of one 64-bit value is a permutation, so unique ids get unique keys however many
+        there are. If some ids are null or repeated, the text is hashed in to tell those documents
+        apart, and among billions of keys a few may then collide.
+        """
+        rows, ids = self.rows.agg(F.count("*"), F.count_distinct(self.id)).first()
+        return F.xxhash64(self.id) if rows == ids else F.xxhash64(self.id, self.text)
+
+    def by_id(self) -> DataFrame:
+        """``(doc_id, text)`` for every row."""
+        return self.rows.select(self.id, self.text).toDF("doc_id", "text")
 
     def texts(self) -> DataFrame:
         """``(key, doc_id, text)`` for every row."""

@@ -143,7 +143,7 @@ def fit_quality(
         return Ragged.of_lengths(rows.ravel(), [size] * len(texts)).to_arrow()
 
     known = materialize(binary_labels(labels, id_column, label_column))
-    texts = prefilter(Corpus(docs, id_column, text_column).texts(), known, "doc_id")
+    texts = prefilter(Corpus(docs, id_column, text_column).by_id(), known, "doc_id")
     measured = texts.select("doc_id", over_texts(points, "array<double>", F.col("text")).alias("x"))
     labelled = measured.join(known, "doc_id").select("label", "x").distinct()
 

@@ -167,7 +167,7 @@ def fit_toxicity(
     """
     known = materialize(binary_labels(labels, id_column, label_column))
     chosen = F.broadcast(sample_per_label(known, training.rows_per_label))
-    labelled = Corpus(docs, id_column, text_column).texts().join(chosen, "doc_id")
+    labelled = Corpus(docs, id_column, text_column).by_id().join(chosen, "doc_id")
     sample = _without_lookalikes(labelled.select("text", "label").distinct())
     sampled = _label_counts(sample)
     vocabulary = _telling_ngrams(sample, sampled, training)

@@ -87,3 +87,10 @@ def test_the_bloom_filter_passes_every_member_and_few_others(
     assert sorted(possible + absent) == list(range(40_000))
     assert possible[:members] == list(range(members))
     assert len(possible) - members <= most_passing * (40_000 - members)
+
+
+def test_documents_with_unique_ids_are_told_apart_even_if_id_and_text_hash_alike(docs):
+    colliding = docs([(1, "dropped!"), (-4611772812217141222, "innocent")])
+    assert colliding.select(F.xxhash64("doc_id", "text")).distinct().count() == 1
+    corpus = Corpus(colliding)
+    assert rows_of(corpus.without(corpus.texts().where("doc_id = 1")), "text") == [("innocent",)]
