@@ -87,9 +87,10 @@ def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document without the runs of lines that occurred before, and what was cut."""
+    """Each document without any line that occurred before, and what was cut."""
     docs = read_table(spark, input_dir, "documents").select("doc_id", "text")
-    return remove_repeated_lines(docs).select("doc_id", "removed_lines", "removed_spans", "text")
+    cleaned = remove_repeated_lines(docs, min_run=1)
+    return cleaned.select("doc_id", "removed_lines", "removed_spans", "text")
 
 
 def near_copies(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -68,4 +68,16 @@ def test_odd_rows(odd_docs, docs):
 
 def test_the_report_agrees_with_reading_in_order(spark, sample_dir, sample_texts):
     report = queries.repeated_lines(spark, sample_dir)
-    assert rows_of(report, *RESULT) == by_reading_in_order(sample_texts)
+    assert rows_of(report, *RESULT) == by_reading_in_order(sample_texts, min_run=1)
+
+
+def test_the_report_cuts_single_lines_pairs_and_short_copies(spark, docs, tmp_path):
+    rows = [(1, "a\nb\nc"), (2, "x\nb\ny"), (3, "a\nb\nz"), (4, "c"), (5, "q\nr\nq")]
+    docs(rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(queries.repeated_lines(spark, str(tmp_path)), *RESULT) == [
+        (1, 0, "a\nb\nc"),
+        (2, 1, "x\ny"),
+        (3, 2, "z"),
+        (4, 1, ""),
+        (5, 1, "q\nr\n"),
+    ]
