@@ -8,6 +8,8 @@
    occurs twice in a passage says nothing about the offset. So passages with mostly such min-hashes,
    if no source explains them, are compared with each other by a hash of all their words. With that,
    no word-for-word repeat is ever missed.
+5. A first occurrence can also hide the source of a near repeat. So a passage that shares enough
+   min-hashes and is still unexplained is searched for among all earlier passages that share enough.
 """
 
 from dataclasses import dataclass
@@ -19,11 +21,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.sql import exprs
-from lendlake.llm.arrays import Ragged, Words, coverage, runs, scrambled, span_hashes
+from lendlake.llm.arrays import Ragged, Words, coverage, ranges, runs, scrambled, span_hashes
 from lendlake.llm.batches import over_texts, structs, without_spans
 from lendlake.llm.compact_windows import compact_windows
 from lendlake.llm.corpus import POSITION, Corpus, or_empty
 from lendlake.llm.intervals import covered, merged_spans
+from lendlake.llm.passage_search import EXCERPT, search_sources
 from lendlake.operators.joins import lookup_join
 from lendlake.sources.folders import materialize
 
@@ -32,11 +35,14 @@ _PROBE_ONE_IN = 50
 _MAX_SPREAD_HASHES = 200_000
 # A stretch is verified this many passages at a time.
 _VERIFIED_AT_ONCE = 4096
+# Longer runs of passages are split into several excerpts, so that rows stay small.
+_PASSAGES_PER_EXCERPT = 512
 
 _WINDOWS = "array<struct<minhash: bigint, centre: int, start: int, end: int>>"
 _VERDICTS = (
     "struct<repeats: array<struct<start: int, end: int, source_id: bigint>>, "
-    "unexplained: array<struct<content: bigint, start: int, end: int>>>"
+    "unexplained: array<struct<content: bigint, start: int, end: int>>, "
+    f"excerpts: array<{EXCERPT}>>"
 )
 
 
@@ -72,6 +78,11 @@ class Passages:
         """How far a passage's edge may be out of line with the source, if words were dropped."""
         return self.shingle_words
 
+    @property
+    def reach(self) -> int:
+        """The n-grams in a passage with the slack at either end."""
+        return self.width + 2 * self.slack
+
     def windows(self, texts: list[str]) -> pa.Array:
         """Each text's ``_WINDOWS``: a min-hash, its place, and where its passages start.
 
@@ -98,11 +109,16 @@ class Passages:
 
     def padded_shingles(self, texts: list[str]) -> pa.Array:
         """Each text's n-grams, between enough zeros for any passage to be laid against them."""
-        shingles = Words.of(texts).shingles(self.shingle_words)
+        padded, _ = self._padded(Words.of(texts).shingles(self.shingle_words))
+        return padded.to_arrow()
+
+    def _padded(self, shingles: Ragged) -> tuple[Ragged, np.ndarray]:
+        """The n-grams between zeros, and the place that each one has there."""
         margin = self.width + self.slack
-        padded = np.zeros(len(shingles.values) + 2 * margin * len(texts), np.int64)
-        padded[np.arange(len(shingles.values)) + margin * (2 * shingles.rows + 1)] = shingles.values
-        return Ragged.of_lengths(padded, shingles.lengths + 2 * margin).to_arrow()
+        padded = np.zeros(len(shingles.values) + 2 * margin * len(shingles), np.int64)
+        places = np.arange(len(shingles.values)) + margin * (2 * shingles.rows + 1)
+        padded[places] = shingles.values
+        return Ragged.of_lengths(padded, shingles.lengths + 2 * margin), places
 
     def repeated(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
         """Whether each passage of ``ours`` repeats the one of ``theirs`` that it is laid against.
@@ -127,23 +143,34 @@ class Passages:
     def verdicts(self, texts: list[str], stretches: pa.Array) -> pa.Array:
         """Each text's ``_VERDICTS``, in code points, from its stretches of passages.
 
-        A stretch is ``(start, end, source_id, theirs)``; one without ``theirs`` is only suspected.
+        A stretch is ``(start, end, source_id, theirs, suspected, later)``. One without ``theirs``
+        only shares enough min-hashes: with earlier passages if ``later``, mostly if ``suspected``.
         """
         words = Words.of(texts)
         shingles = words.shingles(self.shingle_words)
         flat = stretches.flatten()
         rows = Ragged.of_lengths(flat, stretches.value_lengths().to_numpy()).rows
         starts, ends = (flat.field(edge).to_numpy() + shingles.bounds[rows] for edge in (0, 1))
-        suspected = flat.field("theirs").is_null().to_numpy(zero_copy_only=False)
-        unexplained = coverage(starts[suspected], ends[suspected], len(shingles.values)) > 0
+        sourced = flat.field("theirs").is_valid().to_numpy(zero_copy_only=False)
+        flags = (flat.field(name).fill_null(False) for name in ("suspected", "later"))
+        suspects, later, shared = (
+            coverage(starts[chosen], ends[chosen], len(shingles.values)) > 0
+            for chosen in (*map(np.asarray, flags), ~sourced)
+        )
+        explained, copied = np.zeros_like(shared), np.zeros_like(shared)
+        padded, places = self._padded(shingles)
         to_word = words.hashes.bounds - shingles.bounds
 
         repeats = [[] for _ in texts]
         sources, source_ids = flat.field("theirs"), flat.field("source_id").to_pylist()
-        for i in np.flatnonzero(~suspected):
-            ours = shingles.values[starts[i] : ends[i] + self.width - 1]
-            repeated = self.repeated(ours, sources[i].values.to_numpy())
-            unexplained[starts[i] : ends[i]] &= ~repeated
+        for i in np.flatnonzero(sourced):
+            theirs = sources[i].values.to_numpy()
+            around = padded.values[places[starts[i]] - self.slack :][: len(theirs)]
+            repeated = self.repeated(around[self.slack : -self.slack], theirs)
+            explained[starts[i] : ends[i]] |= repeated
+            # What equals its source, slack and all, can explain nothing that the source does not.
+            unequal = np.concatenate([[0], np.cumsum((around != theirs) & (around != 0))])
+            copied[starts[i] : ends[i]] |= unequal[self.reach :] == unequal[: -self.reach]
             firsts, stops = (edge + starts[i] + to_word[rows[i]] for edge in runs(repeated))
             spans = words.starts.values[firsts], words.ends.values[stops + self.words - 2]
             repeats[rows[i]] += [(*span, source_ids[i]) for span in zip(*spans, strict=True)]
@@ -151,8 +178,46 @@ class Passages:
         span_type = pa.struct({"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64()})
         return structs(
             repeats=pa.array(repeats, pa.list_(span_type)),
-            unexplained=self._hashed(words, shingles, np.flatnonzero(unexplained)),
+            unexplained=self._hashed(words, shingles, np.flatnonzero(suspects & ~explained)),
+            excerpts=self._excerpts(words, shingles, shared & ~copied, later, explained),
+        )
+
+    def _excerpts(
+        self, words: Words, shingles: Ragged, chosen: np.ndarray, later: np.ndarray, cut: np.ndarray
+    ) -> pa.Array:
+        """Each text's ``EXCERPT`` list, which holds the passages that are ``chosen``."""
+        sought = later & ~cut
+        # The edge that points away from a cut neighbour, or else outwards, is more often new.
+        tails = np.zeros_like(sought)
+        for first, stop in zip(*runs(sought), strict=True):
+            middle = (first + stop) // 2
+            tails[first:middle], tails[middle:stop] = cut[first - 1], not cut[stop]
+
+        firsts, stops = runs(chosen)
+        parts = -((firsts - stops) // _PASSAGES_PER_EXCERPT)
+        firsts = np.repeat(firsts, parts) + _PASSAGES_PER_EXCERPT * ranges(0 * parts, parts)
+        counts = np.minimum(np.repeat(stops, parts) - firsts, _PASSAGES_PER_EXCERPT)
+        rows = np.searchsorted(shingles.bounds, firsts, "right") - 1
+
+        padded, places = self._padded(shingles)
+        sizes = counts + self.reach - 1
+        held = Ragged.of_lengths(padded.values[ranges(places[firsts] - self.slack, sizes)], sizes)
+        filled = (held[i][held[i] != 0].tolist() for i in range(len(held)))
+        opening = ranges(firsts + (words.hashes.bounds - shingles.bounds)[rows], counts)
+        edges = words.starts.values[opening], words.ends.values[opening + self.words - 1]
+        starts = ranges(firsts, counts)
+        wanted = pa.StructArray.from_arrays(
+            [*(edge.astype(np.int32) for edge in edges), tails[starts]],
+            ["start", "end", "tail"],
+            mask=pa.array(~sought[starts]),
+        )
+        excerpts = structs(
+            origin=(firsts - shingles.bounds[rows]).astype(np.int32),
+            shingles=held.to_arrow(),
+            doubles=pa.array((len(each) - len(set(each)) for each in filled), pa.int32()),
+            wanted=Ragged.of_lengths(wanted, counts).to_arrow(),
         )
+        return Ragged(excerpts, np.searchsorted(firsts, shingles.bounds)).to_arrow()
 
     def _hashed(self, words: Words, shingles: Ragged, starts: np.ndarray) -> pa.Array:
         """Each text's ``(content, start, end)`` for the passages that open at ``starts``."""
@@ -189,8 +254,8 @@ def remove_repeated_passages(
     """Cut from each text the passages that repeat one of an earlier document.
 
     Words are parted by white space and lower-cased. Every word-for-word repeat is found. A near
-    one is found if enough min-hashes agree with the text that had them first: by default with
-    probability 0.97 at the threshold. Repeats within one document stay.
+    one is found if enough min-hashes agree with any of its sources, whatever other texts have them:
+    by default with probability 0.97 at the threshold. Repeats within one document stay.
 
     Adds or replaces ``removed_chars``, ``removed_spans``, the ``(start, end)`` code points cut from
     the original text, and ``source_ids``, the documents that they repeat. A null text becomes
@@ -223,16 +288,26 @@ def find_repeats(corpus: Corpus, passages: Passages) -> DataFrame:
     interval = ("key", "start", "end")
     doubts = matches.select(*interval).union(shared.where("centre IS NULL").select(*interval))
     suspects = covered(doubts, depth=passages.hashes - passages.votes + 1)
-    sourced = _with_sources(candidates, corpus, passages)
-    stretches = sourced.unionByName(suspects, allowMissingColumns=True)
-    listed = F.expr("collect_list(struct(start, end, source_id, theirs)) AS stretches")
+    sharing = covered(shared.select(*interval), depth=passages.votes)
+    # Tied windows have no order, so all that share their min-hash may come after one.
+    tied = shared.where("centre IS NULL").select("minhash").distinct()
+    unordered = lookup_join(shared, tied, ["minhash"], "left_semi").select(*interval)
+    later = covered(matches.select(*interval).union(unordered), depth=passages.votes)
+    stretches = _with_sources(candidates, corpus, passages)
+    flagged = suspects.selectExpr("*", "true suspected"), later.selectExpr("*", "true later")
+    for unsourced in (sharing, *flagged):
+        stretches = stretches.unionByName(unsourced, allowMissingColumns=True)
+    stretch = "struct(start, end, source_id, theirs, suspected, later)"
+    listed = F.expr(f"collect_list({stretch}) AS stretches")
     evidence = materialize(stretches.groupBy("key").agg(listed))
 
     judge = over_texts(passages.verdicts, _VERDICTS, F.col("text"), F.col("stretches"))
     judged = corpus.texts_of(evidence).join(evidence, "key").withColumn("verdicts", judge)
     verdicts = materialize(judged.select("key", "doc_id", "verdicts.*"))
     verified = verdicts.select("key", F.inline("repeats"))
-    return verified.unionByName(_among_unexplained(verdicts))
+    verbatim = materialize(_among_unexplained(verdicts))
+    excerpts = verdicts.select("key", "doc_id", F.expr(POSITION), F.inline("excerpts"))
+    return verified.unionByName(verbatim).unionByName(search_sources(excerpts, verbatim, passages))
 
 
 def _shared_windows(corpus: Corpus, passages: Passages) -> DataFrame:

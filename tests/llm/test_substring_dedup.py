@@ -1,5 +1,6 @@
 import random
 import re
+from collections import defaultdict
 
 import numpy as np
 from hypothesis import given
@@ -62,6 +63,35 @@ def repeated_words(rows, length):
     return found
 
 
+def nearly_repeated_words(rows):
+    """For each document, the words inside a passage that repeats any earlier one, even nearly."""
+    holders, found = defaultdict(list), {}
+    for doc_id, text in sorted(rows):
+        words, found[doc_id] = text.lower().split(), set()
+        grams = [" ".join(words[i : i + 5]) for i in range(len(words) - 4)]
+        for i in range(len(words) - 49):
+            own = set(grams[i : i + 46])
+            for source, j, theirs in holders[grams[i]]:
+                if source == doc_id:
+                    continue
+                edged = {grams[i], grams[i + 45]} <= set(theirs[max(j - 5, 0) : j + 51])
+                if edged and jaccard(own, set(theirs[j : j + 46])) >= 0.8:
+                    found[doc_id].update(range(i, i + 50))
+                    break
+            for gram in set(grams[max(i - 5, 0) : i + 51]):
+                holders[gram].append((doc_id, i, grams))
+    return found
+
+
+def recall(docs, rows):
+    """The share of the repeated words that are cut. No other word may be."""
+    spans = dict(rows_of(remove_repeated_passages(docs(rows)), "doc_id", "removed_spans"))
+    cuts = {doc_id: cut_words(text, spans[doc_id]) for doc_id, text in rows}
+    expected = nearly_repeated_words(rows)
+    assert all(cut <= expected[doc_id] for doc_id, cut in cuts.items())
+    return sum(map(len, cuts.values())) / sum(map(len, expected.values()))
+
+
 def test_fifty_shared_words_go_and_nothing_around_them(docs):
     rows = []
     for length in (49, 50, 51, 200):
@@ -93,6 +123,22 @@ def test_passages_with_a_changed_added_or_dropped_word_go_too(docs):
     assert not any(spans[seed] for seed in range(150))
 
 
+def test_older_variants_do_not_hide_the_source_of_a_near_repeat(docs):
+    rows = []
+    for seed in range(300):
+        words = prose(60, seed).split()
+        source, middle = " ".join(words), [["changed"], ["added", words[30]], []][seed % 3]
+        rows += [
+            (seed, " ".join([*words[:40], prose(20, 500 + seed)])),
+            (1000 + seed, edited(source, 15, 45)),
+            (2000 + seed, source),
+            (3000 + seed, " ".join([*words[:30], *middle, *words[31:]])),
+        ]
+    # One passage has more older variants than a tile holds.
+    rows += [(-i, edited(prose(60, 0), 15, 45, tag=f"v{i}")) for i in range(1, 100)]
+    assert recall(docs, rows) >= 0.97
+
+
 def test_passages_below_the_threshold_stay(docs):
     rows = [(1, TEXT), (2, edited(TEXT, *range(0, 120, 20)))]
     assert rows_of(remove_repeated_passages(docs(rows)), "doc_id", "text") == rows
