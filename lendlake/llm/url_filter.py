@@ -6,8 +6,9 @@ too little confidence, or no more than a part of them has, are pruned. Rules are
 inverted index that lists each under its rarest token.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 
@@ -104,9 +105,8 @@ def mine_block_rules(
     A repeated URL counts once for each label it has, null labels are ignored, and without enough
     blocked URLs there are no rules.
 
-    FP-growth lists every subset of a frequent basket. It is therefore shown at most
-    ``max_basket_tokens`` of a URL's frequent tokens, those most typical of blocked URLs. Support,
-    confidence and matching always use all tokens.
+    FP-growth lists every subset of a frequent basket. URLs with more than ``max_basket_tokens``
+    frequent tokens are therefore mined level by level instead. The rules are the same either way.
     """
     urls = labelled.select(text_of(url_column), F.col(label_column).cast("boolean"))
     urls = urls.toDF("url", "blocked").where("blocked IS NOT NULL").distinct()
@@ -119,23 +119,51 @@ def mine_block_rules(
     occurrences = baskets.selectExpr("xxhash64(url) AS url", "blocked", "explode(basket) AS token")
     counts = occurrences.groupBy("token").agg(*exprs("count_if(blocked) support", "count(*) urls"))
     frequent = broadcast_if_small(materialize(counts.where(f"support >= {needed}")))
-    typical = "sort_array(collect_list(struct(support / urls, support, token)), false).token"
     blocked_baskets = occurrences.where("blocked").join(frequent, "token").groupBy("url")
-    shown = blocked_baskets.agg(F.expr(f"slice({typical}, 1, {max_basket_tokens}) AS items"))
-    shown = materialize(shown)
-    if (size := shown.count()) < needed:
-        return small_frame(labelled.sparkSession, [], _RULE_COLUMNS)
-    itemsets = FPGrowth(minSupport=(needed - 0.5) / size).fit(shown).freqItemsets
-
-    short = itemsets.where(f"size(items) <= {max_rule_tokens}")
-    postings = short.selectExpr("sort_array(items) AS tokens", "explode(items) AS token")
-    index = postings.join(frequent, "token").groupBy("tokens")
-    index = materialize(index.agg(F.expr("min(struct(urls, token)).token AS rarest")))
-    measured = _matches(baskets, index).groupBy("rarest", "tokens")
-    measured = measured.agg(*exprs("count_if(blocked) support", "avg(int(blocked)) confidence"))
+    items = materialize(blocked_baskets.agg(F.collect_set("token").alias("items")))
+    fits = F.size("items") <= max_basket_tokens
+    short, long = items.where(fits), items.where(~fits).selectExpr("sort_array(items) AS basket")
+
+    found = [frequent.selectExpr("array(token) AS tokens")]
+    if (size := short.count()) >= needed:
+        grown = FPGrowth(minSupport=(needed - 0.5) / size).fit(short).freqItemsets
+        found.append(grown.selectExpr("sort_array(items) AS tokens"))
+    if not long.isEmpty():
+        found += _level_by_level(long.distinct(), baskets, frequent, needed, max_rule_tokens)
+    itemsets = reduce(DataFrame.union, found).where(f"size(tokens) <= {max_rule_tokens}")
+    measured = _counted(itemsets, baskets, frequent)
+    measured = measured.selectExpr("rarest", "tokens", "support", "support / urls AS confidence")
     return _without_redundant(materialize(measured.where(F.col("confidence") >= min_confidence)))
 
 
+def _level_by_level(
+    long: DataFrame, baskets: DataFrame, frequent: DataFrame, needed: int, max_tokens: int
+) -> Iterator[DataFrame]:
+    """The sets of two tokens, then three and so on, of ``long`` that are frequent in ``baskets``.
+
+    A set is not grown if only blocked URLs have it, nor kept if its last token excludes no URL:
+    any rule that contains such a set is no more confident than a part of itself.
+    """
+    level = frequent.selectExpr("token AS rarest", "array(token) AS tokens", "support", "urls")
+    for _ in range(max_tokens - 1):
+        parts = _matches(long, materialize(level.where("support < urls")))
+        further = "explode(filter(basket, token -> token > array_max(tokens))) AS token"
+        grown = parts.selectExpr("tokens", "urls AS part_urls", further)
+        grown = grown.selectExpr("array_append(tokens, token) AS tokens", "part_urls").distinct()
+        counted = _counted(grown, baskets, frequent)
+        level = materialize(counted.where(f"support >= {needed} AND urls < part_urls"))
+        yield level.select("tokens")
+
+
+def _counted(itemsets: DataFrame, baskets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each different itemset with its ``rarest`` token, its ``support`` and its ``urls``."""
+    postings = itemsets.withColumn("token", F.explode("tokens")).join(frequent, "token")
+    rarest = F.expr("min(struct(urls, token)).token AS rarest")
+    index = materialize(postings.groupBy(*itemsets.columns).agg(rarest))
+    matched = _matches(baskets, index).groupBy(*index.columns)
+    return matched.agg(*exprs("count_if(blocked) support", "count(*) urls"))
+
+
 def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with every rule whose tokens are all in its ``basket``."""
     probes = baskets.withColumn("rarest", F.explode_outer("basket"))

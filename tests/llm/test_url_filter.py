@@ -85,6 +85,26 @@ def test_a_long_template_does_not_make_mining_exponential(mine):
     assert set(rows_of(rules, "size(tokens)", "support", "confidence")) == {(1, 50, 1.0)}
 
 
+def test_tokens_that_tell_only_together_are_mined_from_long_urls(mine, docs):
+    template = "/".join(f"step{i}" for i in range(14))
+    # The pair and the triple are frequent only if long and short URLs are counted together.
+    kinds = [(f"{path}/{template}", True, 3) for path in ("free/cash", "win/big/now")]
+    kinds += [(path, True, 3) for path in ("free/cash", "win/big/now")]
+    kinds += [(path, False, 20) for path in ("free", "cash", "win/big", "big/now", "win/now")]
+    kinds += [(template, False, 1)]
+    labelled = [
+        (f"http://example.com/{path}?{i}", blocked)
+        for path, blocked, count in kinds
+        for i in range(count)
+    ]
+    rules = mine(labelled)
+    found = {tuple(row.tokens): (row.support, row.confidence) for row in rules.collect()}
+    assert found == rules_by_counting(labelled)
+    assert {("path:cash", "path:free"), ("path:big", "path:now", "path:win")} <= found.keys()
+    judged = judge_urls(docs([(1, "http://example.net/cash/free")]), [], rules, **COLUMNS)
+    assert rows_of(judged, "doc_id", "verdict") == [(1, "block")]
+
+
 def test_the_longest_list_entry_wins_on_awkward_urls(mine, docs):
     urls = """https://A.Example.ORG/es/1 http://example.org/es http://example.org/en/123?x
         http://example.org/EN/1 http://badexample.org/es/ http://org/ http://org http://borg/
