@@ -176,7 +176,7 @@ def _tiles(excerpts: DataFrame, probes: DataFrame, passages: "Passages") -> Data
 def _first_source(passages: "Passages") -> str:
     """SQL for the first of ``holders`` that has a passage which ``own`` repeats, or null."""
     width, slack, reach = passages.width, passages.slack, passages.reach
-    distance = f"IF(h.source.key = key, 0, {reach})"
+    distance = f"IF(h.source.key = key, passage - h.source.passage - a, {reach})"
     around = f"slice(h.context, a + 1, least({distance} + {slack}, {reach}))"
     other = f"slice(h.context, a + {slack + 1}, {width})"
     similarity = f"size(array_intersect(own, {other})) / size(array_union(own, {other}))"

@@ -1,4 +1,4 @@
-"""Cutting passages that repeat, word for word or nearly, a passage of an earlier document.
+"""Cutting passages that repeat, word for word or nearly, an earlier passage of the corpus.
 
 1. Under each of a few hash functions, compact windows group a text's passages by their min-hash.
 2. A window whose min-hash occurs elsewhere is matched with the first occurrence, never with all.
@@ -42,6 +42,7 @@ _WINDOWS = "array<struct<minhash: bigint, centre: int, start: int, end: int>>"
 _VERDICTS = (
     "struct<repeats: array<struct<start: int, end: int, source_id: bigint>>, "
     "unexplained: array<struct<content: bigint, start: int, end: int>>, "
+    "echoes: array<struct<start: int, end: int>>, "
     f"excerpts: array<{EXCERPT}>>"
 )
 
@@ -175,13 +176,35 @@ class Passages:
             spans = words.starts.values[firsts], words.ends.values[stops + self.words - 2]
             repeats[rows[i]] += [(*span, source_ids[i]) for span in zip(*spans, strict=True)]
 
+        echoed = self._echoed(shingles, np.flatnonzero(shared))
         span_type = pa.struct({"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64()})
         return structs(
             repeats=pa.array(repeats, pa.list_(span_type)),
             unexplained=self._hashed(words, shingles, np.flatnonzero(suspects & ~explained)),
-            excerpts=self._excerpts(words, shingles, shared & ~copied, later, explained),
+            echoes=self._spans(words, shingles, echoed & ~explained),
+            excerpts=self._excerpts(words, shingles, shared & ~copied, later, explained | echoed),
         )
 
+    def _echoed(self, shingles: Ragged, starts: np.ndarray) -> np.ndarray:
+        """Flags those passages of ``starts`` that their own text has had in full before."""
+        rows = np.searchsorted(shingles.bounds, starts, "right")
+        contents = span_hashes(shingles.values, starts, starts + self.width) + rows
+        _, firsts, kinds = np.unique(contents, return_index=True, return_inverse=True)
+        echoed = np.zeros(len(shingles.values), bool)
+        echoed[starts] = starts - starts[firsts][kinds] >= self.words
+        return echoed
+
+    def _spans(self, words: Words, shingles: Ragged, chosen: np.ndarray) -> pa.Array:
+        """Each text's ``(start, end)`` for the runs of passages that are ``chosen``."""
+        firsts, stops = runs(chosen)
+        bounds = np.searchsorted(firsts, shingles.bounds)
+        to_word = np.repeat((words.hashes.bounds - shingles.bounds)[:-1], np.diff(bounds))
+        spans = structs(
+            start=words.starts.values[firsts + to_word].astype(np.int32),
+            end=words.ends.values[stops + to_word + self.words - 2].astype(np.int32),
+        )
+        return Ragged(spans, bounds).to_arrow()
+
     def _excerpts(
         self, words: Words, shingles: Ragged, chosen: np.ndarray, later: np.ndarray, cut: np.ndarray
     ) -> pa.Array:
@@ -251,11 +274,12 @@ def remove_repeated_passages(
     text_column: str = "text",
     passages: Passages = Passages(),
 ) -> DataFrame:
-    """Cut from each text the passages that repeat one of an earlier document.
+    """Cut from each text the passages that repeat an earlier one, in that text or another.
 
     Words are parted by white space and lower-cased. Every word-for-word repeat is found. A near
     one is found if enough min-hashes agree with any of its sources, whatever other texts have them:
-    by default with probability 0.97 at the threshold. Repeats within one document stay.
+    by default with probability 0.97 at the threshold. Within one document, the source has to end
+    before the repeat begins, and the document is then among its own sources.
 
     Adds or replaces ``removed_chars``, ``removed_spans``, the ``(start, end)`` code points cut from
     the original text, and ``source_ids``, the documents that they repeat. A null text becomes
@@ -281,8 +305,12 @@ def find_repeats(corpus: Corpus, passages: Passages) -> DataFrame:
     """``(key, start, end, source_id)`` for spans of code points that repeat; they may overlap."""
     shared = _shared_windows(corpus, passages)
     matches = materialize(_matches(shared.where("centre IS NOT NULL")))
-    foreign = matches.where("source != key")
-    candidates = materialize(covered(foreign, "source", "shift", depth=passages.votes))
+    # At a shift of just one passage the source's slack overlaps the repeat; later steps take those.
+    apart = matches.where(f"source != key OR shift < {-passages.words}")
+    # A text's opening words are no source for its later ones until they make a whole passage.
+    whole = F.expr("IF(source = key, greatest(start, -shift), start)")
+    apart = apart.withColumn("start", whole).where("start < end")
+    candidates = materialize(covered(apart, "source", "shift", depth=passages.votes))
     # A passage's first occurrence fails to get the votes of its repeats only if this many of its
     # own min-hashes are tied or were seen before it. Then both are suspects.
     interval = ("key", "start", "end")
@@ -304,14 +332,15 @@ def find_repeats(corpus: Corpus, passages: Passages) -> DataFrame:
     judge = over_texts(passages.verdicts, _VERDICTS, F.col("text"), F.col("stretches"))
     judged = corpus.texts_of(evidence).join(evidence, "key").withColumn("verdicts", judge)
     verdicts = materialize(judged.select("key", "doc_id", "verdicts.*"))
-    verified = verdicts.select("key", F.inline("repeats"))
+    echoes = verdicts.select("key", F.inline("echoes"), F.col("doc_id").alias("source_id"))
+    verified = verdicts.select("key", F.inline("repeats")).unionByName(echoes)
     verbatim = materialize(_among_unexplained(verdicts))
     excerpts = verdicts.select("key", "doc_id", F.expr(POSITION), F.inline("excerpts"))
     return verified.unionByName(verbatim).unionByName(search_sources(excerpts, verbatim, passages))
 
 
 def _shared_windows(corpus: Corpus, passages: Passages) -> DataFrame:
-    """The windows whose min-hash occurs in several documents, found in one shuffle.
+    """The windows whose min-hash occurs in passages that do not overlap, found in one shuffle.
 
     A min-hash that repeats in a small probe of the corpus is shared for certain, so its windows
     need not meet in one task. The probe decides only where rows go, never which are kept.
@@ -330,7 +359,9 @@ def _shared_windows(corpus: Corpus, passages: Passages) -> DataFrame:
     routed = windows(corpus.texts()).join(frequent, "minhash", "left")
     routed = routed.withColumn("salt", F.expr("IF(count IS NULL, 0, key | 1)")).drop("count")
     together = Window.partitionBy("minhash", "salt")
-    met = routed.withColumn("shared", F.min("key").over(together) < F.max("key").over(together))
+    several = F.min("key").over(together) < F.max("key").over(together)
+    apart = F.max("end").over(together) - F.min("start").over(together) > passages.words
+    met = routed.withColumn("shared", several | apart)
     return materialize(met.where("shared OR salt != 0").distinct().drop("shared", "salt"))
 
 

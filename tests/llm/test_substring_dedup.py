@@ -52,14 +52,14 @@ def cut_words(text, spans):
 
 
 def repeated_words(rows, length):
-    """For each document, the words inside a passage that an earlier one has word for word."""
-    seen, found = set(), {}
+    """For each document, the words inside a passage that occurred in full before, word for word."""
+    firsts, found = {}, {}
     for doc_id, text in sorted(rows):
-        words = text.lower().split()
-        passages = [" ".join(words[i : i + length]) for i in range(len(words) - length + 1)]
-        starts = (i for i, passage in enumerate(passages) if passage in seen)
-        found[doc_id] = {word for start in starts for word in range(start, start + length)}
-        seen.update(passages)
+        words, found[doc_id] = text.lower().split(), set()
+        for i in range(len(words) - length + 1):
+            first = firsts.setdefault(" ".join(words[i : i + length]), (doc_id, i))
+            if first <= (doc_id, i - length):
+                found[doc_id].update(range(i, i + length))
     return found
 
 
@@ -73,7 +73,9 @@ def nearly_repeated_words(rows):
             own = set(grams[i : i + 46])
             for source, j, theirs in holders[grams[i]]:
                 if source == doc_id:
-                    continue
+                    if j + 50 > i:
+                        continue
+                    theirs = grams[:i]
                 edged = {grams[i], grams[i + 45]} <= set(theirs[max(j - 5, 0) : j + 51])
                 if edged and jaccard(own, set(theirs[j : j + 46])) >= 0.8:
                     found[doc_id].update(range(i, i + 50))
@@ -139,6 +141,28 @@ def test_older_variants_do_not_hide_the_source_of_a_near_repeat(docs):
     assert recall(docs, rows) >= 0.97
 
 
+def test_a_passage_that_repeats_within_a_text_stays_once(docs):
+    short, exact, longer = (prose(length, seed=length) for length in (49, 50, 70))
+    texts = [f"{short} {short}", f"{exact} {exact}", f"{longer} and {longer} end"]
+    rows = list(enumerate([*texts, "la " * 99, "lo " * 2000]))
+    assert rows_of(remove_repeated_passages(docs(rows)), "doc_id", "text", "source_ids") == [
+        (*rows[0], []),
+        (1, f"{exact} ", [1]),
+        (2, f"{longer} and  end", [2]),
+        (*rows[3], []),
+        (4, "lo " * 50 + " ", [4]),
+    ]
+
+
+def test_near_repeats_within_a_text_go_too(docs):
+    rows = []
+    for seed in range(200):
+        source = prose(50 if seed % 10 == 0 else 70, seed)
+        variant = edited(source, 10, 40, tag="older") if seed % 3 == 0 else ""
+        rows.append((seed, f"{variant} {source} {edited(source, 25)}"))
+    assert recall(docs, rows) >= 0.97
+
+
 def test_passages_below_the_threshold_stay(docs):
     rows = [(1, TEXT), (2, edited(TEXT, *range(0, 120, 20)))]
     assert rows_of(remove_repeated_passages(docs(rows)), "doc_id", "text") == rows
@@ -187,9 +211,14 @@ def test_the_report_cuts_all_exact_repeats_and_only_near_ones(spark, sample_dir,
         cut = cut_words(texts[doc_id], spans)
         assert exact[doc_id] <= cut
         assert len(text) == len(texts[doc_id]) - removed_chars
-        assert all(source < doc_id for source in source_ids)
+        assert all(source < doc_id for source in set(source_ids) - {doc_id})
+        if doc_id in source_ids:
+            alone = [(doc_id, texts[doc_id])]
+            assert repeated_words(alone, 50)[doc_id] or nearly_repeated_words(alone)[doc_id]
         if near := cut - exact[doc_id]:
             around = passages(doc_id)[max(min(near) - 49, 0) : min(near) + 1]
             reach = set().union(*around)
-            theirs = [each for source in source_ids for each in passages(source) if each & reach]
+            before = {doc_id: max(min(near) - 49, 0)}
+            earlier = (passages(source)[: before.get(source)] for source in source_ids)
+            theirs = [each for held in earlier for each in held if each & reach]
             assert any(jaccard(ours, other) >= 0.8 for ours in around for other in theirs)
