@@ -2,7 +2,8 @@
 
 import hashlib
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from functools import partial
+from itertools import batched, groupby, starmap
 from operator import itemgetter
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from lendlake.functions.sql import exprs, literal, struct_of, with_computed
 
 _HEX_DIGITS_PER_LIMB = 15
 _LIMBS = 4
+_GROUPS_PER_BATCH = 10_000
 
 
 def unordered_checksums(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -31,12 +33,14 @@ def unordered_checksums(rows: DataFrame, by: Sequence[str], columns: Sequence[st
     )
 
 
-def ordered_md5(rows: DataFrame, by: Sequence[str], order: Sequence[str], text: str) -> DataFrame:
-    """``row_count`` and the MD5 ``checksum`` of each group's texts, joined by commas in order.
+def ordered_digest(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], text: str, algorithm: str = "md5"
+) -> DataFrame:
+    """``row_count`` and the ``checksum`` of each group's texts, joined by commas in order.
 
     This is what any SQL store can compute with an ordered string aggregate. The whole cluster
-    sorts the rows and joins them into chunks. MD5 itself cannot be split, so one task per group
-    then streams the chunks through the hash, in constant memory.
+    sorts the rows and joins them into chunks. The hash itself cannot be split, so one task per
+    group then streams the chunks through it, in constant memory.
     """
     entries = rows.selectExpr(
         f"to_json({struct_of(by)}) AS _group", f"{struct_of(order)} AS _order", f"{text} AS _text"
@@ -52,7 +56,9 @@ def ordered_md5(rows: DataFrame, by: Sequence[str], order: Sequence[str], text:
     digests = (
         chunks.repartition("_group")
         .sortWithinPartitions("_group", "_position")
-        .mapInArrow(_hash_chunks, "_group string, row_count bigint, checksum string")
+        .mapInArrow(
+            partial(_hash_chunks, algorithm), "_group string, row_count bigint, checksum string"
+        )
     )
     group_type = literal(rows.select(*by).schema.simpleString())
     return digests.selectExpr(
@@ -75,15 +81,15 @@ def _join_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _hash_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    in_order = (chunk for batch in batches for chunk in batch.to_pylist())
-    results = []
-    for group, chunks in groupby(in_order, itemgetter("_group")):
-        digest, rows = hashlib.md5(usedforsecurity=False), 0
+def _hash_chunks(algorithm: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(group: str, chunks: Iterator[dict]) -> dict:
+        digest, rows = hashlib.new(algorithm, usedforsecurity=False), 0
         for chunk in chunks:
             digest.update(b"," if rows else b"")
             digest.update(chunk["_chunk"])
             rows += chunk["_rows"]
-        results.append({"_group": group, "row_count": rows, "checksum": digest.hexdigest()})
-    if results:
-        yield pa.RecordBatch.from_pylist(results)
+        return {"_group": group, "row_count": rows, "checksum": digest.hexdigest()}
+
+    in_order = (chunk for batch in batches for chunk in batch.to_pylist())
+    results = starmap(hashed, groupby(in_order, itemgetter("_group")))
+    return map(pa.RecordBatch.from_pylist, batched(results, _GROUPS_PER_BATCH))

@@ -51,16 +51,21 @@ def with_blocks(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
 
 
 def with_totals_before(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: tuple[str, str]
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    ties: Sequence[str] = (),
+    **totals: tuple[str, str],
 ) -> DataFrame:
     """Add aggregates over the rows of the same key that come before each row in ``order``.
 
     Each total is a function (``sum``, ``min`` or ``max``) and an expression. An empty sum is 0, an
     empty minimum or maximum null. ``rows`` is read three times, so costly ones are best stored.
+    ``ties`` order the few rows that are equal in ``order``; they may be wide, as none is sampled.
     """
     blocked = with_blocks(rows, key, order).selectExpr("*", f"{struct_of(['0', *key])} AS _key")
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    inside = f"(PARTITION BY _key, _block ORDER BY {', '.join(order)} {earlier})"
+    inside = f"(PARTITION BY _key, _block ORDER BY {', '.join([*order, *ties])} {earlier})"
     across = f"(PARTITION BY _key ORDER BY _block {earlier})"
     per_block, in_block, up_to_block, combined = [], [], [], []
     for name, (function, value) in totals.items():

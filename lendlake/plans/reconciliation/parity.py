@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake.functions.documents import members_at, number_at, with_json_object
 from lendlake.functions.sql import exprs, literal, literals
 from lendlake.functions.times import Days, day_of
-from lendlake.operators.fingerprints import ordered_md5, unordered_checksums
+from lendlake.operators.fingerprints import ordered_digest, unordered_checksums
 from lendlake.operators.joins import prefilter
 from lendlake.plans.decisions.evidence import all_snapshots
 from lendlake.plans.ingest.bureau import BUREAU
@@ -232,7 +232,7 @@ def warehouse_fingerprint_parity(
     """
     lake, days = Lake(spark, input_dir, output_dir), Days(since, until)
     text = "concat(decision_id, '|', decision_status)"
-    checksums = ordered_md5(_both_copies(lake, days), _SIDE_AND_DAY, FINGERPRINTED_COLUMNS, text)
+    checksums = ordered_digest(_both_copies(lake, days), _SIDE_AND_DAY, FINGERPRINTED_COLUMNS, text)
     return _compare_checksums(lake, None, checksums)
 
 

@@ -5,13 +5,15 @@ import tempfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.sql import literal
 
 # The scratch tables that this process has written and not yet removed.
-_scratch_tables: list[str] = []
+_scratch_tables: set[str] = set()
+_scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 class Folder:
@@ -91,8 +93,22 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark)
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    _scratch_tables.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _scratch_tables.add(path)
+    _scratch_paths[stored] = path
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove scratch tables, given as ``materialize`` returned them, that nothing reads again."""
+    for table in stored:
+        _remove_scratch(table.sparkSession, _scratch_paths.pop(table))
+
+
+def _remove_scratch(spark: SparkSession, path: str) -> None:
+    _scratch_tables.discard(path)
+    parent, _, name = path.rpartition("/")
+    Folder(spark, parent).remove(name)
 
 
 @contextmanager
@@ -101,13 +117,12 @@ def reclaiming_scratch(spark: SparkSession) -> Iterator[None]:
 
     A job's result may read them, so it has to be used or saved inside the block.
     """
-    earlier = len(_scratch_tables)
+    earlier = set(_scratch_tables)
     try:
         yield
     finally:
-        while len(_scratch_tables) > earlier:
-            parent, _, name = _scratch_tables.pop().rpartition("/")
-            Folder(spark, parent).remove(name)
+        for path in _scratch_tables - earlier:
+            _remove_scratch(spark, path)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Mapping], columns: str) -> DataFrame:

@@ -15,7 +15,7 @@ from lendlake.operators.baselines import with_scores
 from lendlake.operators.chains import follow_chains
 from lendlake.operators.claims import winning_claims
 from lendlake.operators.components import connected_components
-from lendlake.operators.fingerprints import ordered_md5, unordered_checksums
+from lendlake.operators.fingerprints import ordered_digest, unordered_checksums
 from lendlake.operators.joins import lookup_join, prefilter
 from lendlake.operators.json_schema import SchemaSet
 from lendlake.operators.ordered import asof_join, with_blocks, with_totals_before
@@ -253,7 +253,7 @@ def test_ordered_md5_is_that_of_the_joined_text(frame, chance, settings):
         }
     )
     rows = [{"g": int(n % 9 == 0), "t": f"é{chance.randrange(300) * (n % 2)}"} for n in range(2000)]
-    found = by("g", ordered_md5(frame(rows), ["g"], ["t"], "t"))
+    found = by("g", ordered_digest(frame(rows), ["g"], ["t"], "t"))
     for group in (0, 1):
         texts = sorted(row["t"] for row in rows if row["g"] == group)
         digest = hashlib.md5(",".join(texts).encode()).hexdigest()
