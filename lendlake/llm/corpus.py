@@ -12,7 +12,8 @@ from lendlake.llm.bloom import split_by_membership
 from lendlake.sources.folders import materialize
 
 # The place of a document in the corpus: by id, with null ids last.
-POSITION = f"coalesce(doc_id, {2**63 - 1}) AS position"
+LAST_POSITION = 2**63 - 1
+POSITION = f"coalesce(doc_id, {LAST_POSITION}) AS position"
 
 MAX_BROADCAST_BYTES = 48 << 20
 _HASH_TABLE_ROW_BYTES = 32
