@@ -15,7 +15,9 @@ from lendlake.llm.corpus import text_of
 from lendlake.llm.decontamination import Benchmark, find_contamination
 from lendlake.llm.exact_dedup import find_exact_copies
 from lendlake.llm.jaccard_join import jaccard_join
+from lendlake.llm.lexical_search import rank_documents
 from lendlake.llm.line_dedup import remove_repeated_lines
+from lendlake.llm.prefix_trie import PrefixTrie
 from lendlake.llm.quality import fit_quality, score_quality
 from lendlake.llm.secret_scan import (
     LEARNED,
@@ -25,10 +27,14 @@ from lendlake.llm.secret_scan import (
     scan_secrets,
 )
 from lendlake.llm.substring_dedup import remove_repeated_passages
+from lendlake.llm.token_counts import count_tokens
 from lendlake.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from lendlake.llm.url_filter import ALLOW, BLOCK, ListEntry, judge_urls, listed, mine_block_rules
+from lendlake.operators.fingerprints import ordered_digest
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+COUNTING_MODEL = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
 
@@ -49,12 +55,17 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(input_dir).rstrip('/')}/{name}.parquet")
 
 
-def load_tokenizer(tokenizer_dir: str | None = None) -> bpe.Tokenizer:
-    """The production vocabulary, from the given folder or else the one in ``TOKENIZER_DIR``."""
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
+    """A vocabulary's file, in the given folder or else the one in ``TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise ValueError(f"pass tokenizer_dir, or set TOKENIZER_DIR, to the folder of {RANK_FILE}")
-    return bpe.Tokenizer.from_file(Path(folder, RANK_FILE))
+        raise ValueError(f"pass tokenizer_dir, or set TOKENIZER_DIR, to the folder of {name}")
+    return Path(folder, name)
+
+
+def load_tokenizer(tokenizer_dir: str | None = None) -> bpe.Tokenizer:
+    """The production vocabulary."""
+    return bpe.Tokenizer.from_file(tokenizer_file(RANK_FILE, tokenizer_dir))
 
 
 def training_labels(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -99,7 +110,7 @@ def near_copies(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's probability of being toxic, and whether it counts as such."""
+    """Each document's probability of being toxic. It counts as such at ``TOXIC_FROM`` or above."""
     docs = read_table(spark, input_dir, "documents")
     scored = score_toxicity(docs, toxicity_model(spark, input_dir))
     return _predictions(scored, "toxicity", TOXIC_FROM)
@@ -150,12 +161,40 @@ def benchmark_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's probability of being good, and whether it counts as such."""
+    """Each document's probability of being good. It counts as such at ``GOOD_FROM`` or above."""
     docs = read_table(spark, input_dir, "documents")
     scored = score_quality(docs, fit_quality(docs, training_labels(spark, input_dir)))
     return _predictions(scored, "quality_score", GOOD_FROM)
 
 
+def benchmark_search(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ten documents that are most like each benchmark item, by BM25."""
+    docs, items = (read_table(spark, input_dir, name) for name in ("documents", "benchmark"))
+    ranked = rank_documents(docs, items, query_id_column="item_id")
+    return ranked.withColumnRenamed("query_id", "item_id")
+
+
+def document_lengths(
+    spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's bytes and tokens, and whether it has more than a model's context holds."""
+    docs = read_table(spark, input_dir, "documents")
+    return count_tokens(docs, tokenizer_file(COUNTING_MODEL, tokenizer_dir)).selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "n_tokens",
+        f"n_tokens > {CONTEXT_TOKENS} AS over_limit",
+    )
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """A trie's nodes, each with a digest of the ids of the conversations that end there."""
+    ends = ordered_digest(trie.ends, ["node"], ["conv_id"], "string(conv_id)", "sha256")
+    return trie.nodes.join(ends, "node", "left").selectExpr(
+        *trie.nodes.drop("node").columns, "coalesce(checksum, sha2('', 256)) AS ends_sha256"
+    )
+
+
 def _predictions(scored: DataFrame, score_column: str, threshold: float) -> DataFrame:
     scores = scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", f"{score_column} AS score")
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
