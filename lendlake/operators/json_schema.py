@@ -1,16 +1,19 @@
-"""JSON Schema validation as Spark expressions over VARIANT.
+"""JSON Schema 2020-12 validation as Spark expressions over VARIANT.
 
 Each assertion of a schema becomes one predicate on a path of the parsed document, so any number of
-schemas are checked in one scan, without a shuffle and without leaving the JVM.
+schemas are checked in one scan, without a shuffle and without leaving the JVM. Bounds are compared
+as doubles, multiples as decimals, and format is only an annotation.
 
-The keywords in ``ASSERTED`` mean what they do in draft 2020-12, with numbers compared as doubles.
-As there, format is only an annotation.
+A reference is replaced by its target, unless that would never end because the schema is recursive.
+Then the document is taken apart into its levels, and these are held to the recursive schemas from
+the deepest up. The reference only looks up what was found below it, so nesting has no limit.
 """
 
 import json
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from decimal import Decimal
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -24,38 +27,53 @@ from lendlake.functions.documents import (
     value_at,
 )
 from lendlake.functions.sql import literal, literals, struct_of
+from lendlake.operators.schema_references import (
+    MALFORMED,
+    REFERENCE_KEYWORDS,
+    Registry,
+    Subschema,
+)
 
 ASSERTED = frozenset(
-    """type enum const pattern minLength maxLength minimum maximum exclusiveMinimum exclusiveMaximum
-    items minItems maxItems uniqueItems required properties additionalProperties minProperties
-    maxProperties allOf anyOf oneOf not if then else""".split()
+    """$ref $dynamicRef type enum const pattern minLength maxLength minimum maximum exclusiveMinimum
+    exclusiveMaximum multipleOf prefixItems items contains minContains maxContains minItems maxItems
+    uniqueItems unevaluatedItems required dependentRequired properties patternProperties
+    additionalProperties propertyNames minProperties maxProperties unevaluatedProperties allOf anyOf
+    oneOf not if then else dependentSchemas""".split()
 )
 ANNOTATIONS = frozenset(
-    """$schema $id $comment $defs title description default examples deprecated readOnly writeOnly
-    format""".split()
-)
-# A schema that uses one of these is refused, because ignoring it would let bad payloads pass.
-UNSUPPORTED_KEYWORDS = frozenset(
-    """$ref $dynamicRef contains prefixItems patternProperties propertyNames dependentRequired
-    dependentSchemas unevaluatedItems unevaluatedProperties multipleOf""".split()
+    """$schema $id $anchor $dynamicAnchor $vocabulary $comment $defs definitions title description
+    default examples deprecated readOnly writeOnly format contentEncoding contentMediaType
+    contentSchema""".split()
 )
 
+# References that double at every step could make a short schema too large to plan.
+MAX_SUBSCHEMAS = 5000
+
+_FIELDS = ("path", "keyword", "property", "message", "schema_path")
+_VIOLATIONS = f"array<struct<{', '.join(f'{name}: string' for name in _FIELDS)}>>"
+_EXACT_NUMBER = "decimal(38, 18)"
+
 
 class SchemaSet:
-    """Schemas by number, and the validation of documents against the one that each names."""
+    """Schemas by number, and the validation of documents against the one that each names.
 
-    def __init__(self) -> None:
+    A schema may refer to those of the ``registry`` by their ``$id``.
+    """
+
+    def __init__(self, registry: Registry = tuple) -> None:
+        self._registry = registry
         self._checks: list[str] = []
 
     def add(self, schema_text: str, strict: bool = False) -> int | None:
         """Register a schema and return its number, or None if it cannot be understood.
 
+        It cannot if it is malformed, or has a reference that leads nowhere or around in a circle.
         If ``strict``, that is an error instead, and so is an unknown keyword, as it may be a typo.
         """
         try:
-            root = _Value("document", strict=strict)
-            checks = _all_of(_checks(json.loads(schema_text), root, "schema"))
-        except (ValueError, TypeError, AttributeError, re.error) as error:
+            checks = _Compiler(strict).document(Subschema.parse(schema_text, self._registry))
+        except (*MALFORMED, re.error) as error:
             if strict:
                 raise ValueError(f"the schema cannot be checked in full: {error}") from error
             return None
@@ -68,62 +86,76 @@ class SchemaSet:
 
         ``documents`` has the columns ``document`` (VARIANT), ``schema_number`` and ``problem``. A
         non-null problem is reported as the only keyword of its document, which is not examined.
+        ``schema_path`` is where the keyword is written, by whatever references it was reached.
         """
         unexamined = _violation("'/'", "problem", "''", "concat('not validated: ', problem)", "'/'")
         by_schema = " ".join(
             f"WHEN schema_number = {n} THEN {sql}" for n, sql in enumerate(self._checks)
         )
-        checked = documents.selectExpr(
-            *carry, f"CASE WHEN problem IS NOT NULL THEN {unexamined} {by_schema} END AS found"
-        )
+        found = f"array_distinct(CASE WHEN problem IS NOT NULL THEN {unexamined} {by_schema} END)"
+        checked = documents.selectExpr(*carry, f"{found} AS found")
         # An inner inline would make the optimizer evaluate all checks once more, as a filter.
         return checked.selectExpr(*carry, "inline_outer(found)").where("keyword IS NOT NULL")
 
 
 @dataclass(frozen=True)
 class _Value:
-    """A value at ``route`` inside the VARIANT ``root``. ``path`` is SQL for how it is reported.
+    """A value at ``route`` inside the VARIANT ``root``. An absent one fails no assertion.
 
-    ``schema_path`` leads to the part of the schema that the value is being held to.
+    ``path`` is SQL for how it is reported, and ``address`` for a name that no other value has.
+    ``entered`` holds the schemas that references have led to so far, each with the ``depth`` then.
     """
 
     root: str
     route: str = "$"
     path: str | None = None
+    address: str = "''"
     depth: int = 0
-    schema_path: str = ""
-    strict: bool = False
+    entered: tuple[tuple[Subschema, int], ...] = ()
+    is_name: bool = False
 
     @property
     def at(self) -> tuple[str, str]:
         return self.root, self.route
 
-    def inner(self, root: str, route: str, step: str) -> Self:
-        path = f"concat({self.path or literal('')}, '/', {step})"
-        return replace(self, root=root, route=route, path=path, depth=self.depth + 1)
+    @property
+    def names(self) -> str:
+        return f"coalesce(map_keys({members_at(*self.at)}), array())"
 
-    def under(self, *steps: object) -> Self:
-        return replace(self, schema_path="/".join(map(str, (self.schema_path, *steps))))
+    @property
+    def members(self) -> str:
+        """Its ``(key, value)`` pairs if it is an object, else none."""
+        return f"coalesce(map_entries({members_at(*self.at)}), array())"
+
+    @property
+    def items(self) -> str:
+        """Its ``(key, value)`` pairs, with the index as key, if it is an array, else none."""
+        pair = "(item, at) -> struct(at AS key, item AS value)"
+        return f"transform(coalesce({elements_at(*self.at)}, array()), {pair})"
+
+    def inner(self, root: str, route: str, step: str) -> Self:
+        return replace(
+            self,
+            root=root,
+            route=route,
+            path=f"concat({self.path or literal('')}, '/', {step})",
+            address=f"concat({self.address}, length({step}), ':', {step})",
+            depth=self.depth + 1,
+        )
 
     def member(self, name: str) -> Self:
         if re.fullmatch(r"\w+", name):
             return self.inner(self.root, f"{self.route}.{name}", literal(name))
         return self.inner(f"{members_at(*self.at)}[{literal(name)}]", "$", literal(name))
 
-    def fails(self, condition: str, keyword: str, message: str, name: str = "") -> str:
-        """Messages say what the schema wants and never quote the value, which may be personal."""
-        texts = (keyword, name, message, self.schema_path or "/")
-        violation = _violation(self.path or "'/'", *map(literal, texts))
-        return f"IF({condition}, {violation}, array())"
-
-    def fails_unless(self, any_of: Iterable[str], keyword: str, message: str) -> str:
-        holds = " OR ".join(any_of) or "false"
-        return self.fails(
-            f"({holds}) IS NOT TRUE AND {value_at(*self.at)} IS NOT NULL", keyword, message
-        )
+    def each(self, function: str, pairs: str, body: Callable[[Self], str]) -> str:
+        """A higher-order function over some of its members or items."""
+        pair = f"pair{self.depth}"
+        inner = self.inner(f"{pair}.value", "$", f"string({pair}.key)")
+        return f"{function}({pairs}, {pair} -> {body(inner)})"
 
-    def satisfies(self, schema: dict | bool) -> str:
-        return f"size({_all_of(_checks(schema, self, 'schema'))}) = 0"
+    def has(self, name: str) -> str:
+        return f"({value_at(*self.member(name).at)} IS NOT NULL)"
 
     def has_type(self, name: str) -> str:
         return {
@@ -144,124 +176,312 @@ class _Value:
         )
 
 
-def _violation(*values: str) -> str:
-    names = ("path", "keyword", "property", "message", "schema_path")
-    fields = (f"{value} AS {name}" for value, name in zip(values, names, strict=True))
-    return f"array({struct_of(fields)})"
-
+class _Compiler:
+    """Turns one schema into SQL for the array of a document's violations."""
+
+    def __init__(self, strict: bool):
+        self._strict = strict
+        self._recursive: list[Subschema] = []
+        self._subschemas = 0
+
+    def document(self, schema: Subschema) -> str:
+        checks = self.followed(schema, _Value("document"), "schema")
+        if not self._recursive:
+            return checks
+        node = _Value("node.value", path="node.path", address="node.address")
+        # Compiling one of these may find more of them.
+        found = [f"CAST({self.followed(each, node)} AS {_VIOLATIONS})" for each in self._recursive]
+        verdicts = f"transform(level, node -> array({', '.join(found)}))"
+        return f"""aggregate(
+            {_levels(_Value("document"), node)},
+            CAST(array() AS array<map<string, array<{_VIOLATIONS}>>>),
+            (below, level) -> array_prepend(below, map_from_arrays(level.address, {verdicts})),
+            below -> {checks})"""
+
+    def followed(self, target: Subschema, value: _Value, held_by: str = "$ref") -> str:
+        """The violations that the target of a reference finds."""
+        if (target, value.depth) in value.entered:
+            raise ValueError(f"the references through '{target.location or '/'}' form a circle")
+        if target not in self._recursive and any(target == each for each, _ in value.entered):
+            self._recursive.append(target)
+        if target in self._recursive and value.depth and not value.is_name:
+            verdicts = f"get(below, {value.depth - 1})[{value.address}]"
+            return f"coalesce({verdicts}[{self._recursive.index(target)}], array())"
+        entered = (*value.entered, (target, value.depth))
+        return self.checks(target, replace(value, entered=entered), held_by)
+
+    def checks(self, schema: Subschema, value: _Value, held_by: str) -> str:
+        """The violations that a schema finds in a value and in everything inside it."""
+        self._subschemas += 1
+        if self._subschemas > MAX_SUBSCHEMAS:
+            raise ValueError(f"it unfolds into more than {MAX_SUBSCHEMAS} subschemas")
+        if isinstance(schema.body, bool):
+            refusal = _Assertions(self, schema, value).refusal(held_by)
+            return "array()" if schema.body else refusal
+        if (unknown := schema.body.keys() - ASSERTED - ANNOTATIONS) and self._strict:
+            raise ValueError(f"unsupported keywords: {sorted(unknown)}")
+        return f"concat({', '.join(_Assertions(self, schema, value)) or 'array()'})"
+
+    def satisfied(self, schema: Subschema, value: _Value) -> str:
+        return f"(size({self.checks(schema, value, 'schema')}) = 0)"
 
-def _all_of(checks: Iterable[str]) -> str:
-    return f"concat({', '.join(checks) or 'array()'})"
 
+@dataclass(frozen=True)
+class _Assertions:
+    """What the keywords of one schema say about one value, each as SQL for its violations."""
+
+    compiler: _Compiler
+    schema: Subschema
+    value: _Value
+
+    def __iter__(self) -> Iterator[str]:
+        yield from self._on_scalars()
+        yield from self._on_sizes()
+        yield from self._combined()
+        if not self.value.is_name:
+            yield from self._on_names()
+            yield from self._on_members()
+            yield from self._on_items()
+            yield from self._on_the_rest()
+
+    def refusal(self, held_by: str) -> str:
+        present = f"{value_at(*self.value.at)} IS NOT NULL"
+        return self._fails(held_by, present, "is not allowed", at=self.schema.location or "/")
+
+    def _fails(self, keyword: str, when: str, message: str, name: str = "", at: str = "") -> str:
+        """Messages say what the schema wants and never quote the value, which may be personal."""
+        texts = (keyword, name, message, at or f"{self.schema.location}/{keyword}")
+        return f"IF({when}, {_violation(self.value.path or "'/'", *map(literal, texts))}, array())"
 
-def _checks(schema: dict | bool, value: _Value, held_by: str) -> Iterator[str]:
-    """SQL arrays of the violations that a schema finds in a value and in everything inside it."""
-    if isinstance(schema, bool):
-        yield value.fails_unless([literal(schema)], held_by, "is not allowed")
-        return
-    refused = schema.keys() - ASSERTED - ANNOTATIONS if value.strict else UNSUPPORTED_KEYWORDS
-    if unsupported := refused & schema.keys():
-        raise ValueError(f"unsupported keywords: {sorted(unsupported)}")
-    for part in (_scalar_checks, _bound_checks, _object_checks, _array_checks, _combined_checks):
-        yield from part(schema, value)
+    def _fails_unless(self, keyword: str, any_of: Iterable[str], message: str) -> str:
+        holds, present = " OR ".join(any_of) or "false", f"{value_at(*self.value.at)} IS NOT NULL"
+        return self._fails(keyword, f"({holds}) IS NOT TRUE AND {present}", message)
 
+    def _in_each(self, pairs: str, schema: Subschema, keyword: str) -> str:
+        found = self.value.each(
+            "transform", pairs, lambda inner: self.compiler.checks(schema, inner, keyword)
+        )
+        return f"flatten({found})"
 
-def _scalar_checks(schema: dict, value: _Value) -> Iterator[str]:
-    text = string_at(*value.at)
-    if "type" in schema:
-        types = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
-        yield value.under("type").fails_unless(
-            map(value.has_type, types), "type", f"must be {' or '.join(types)}"
+    def _fitting(self, pairs: str, keyword: str, function: str = "filter") -> str:
+        schema = self.schema.part(keyword)
+        return self.value.each(
+            function, pairs, lambda inner: self.compiler.satisfied(schema, inner)
         )
-    for keyword, options in (("enum", schema.get("enum")), ("const", [schema.get("const")])):
-        if keyword in schema:
-            texts = [option for option in options if isinstance(option, str)]
-            tests = [f"{text} IN ({literals(texts)})"] if texts else []
-            tests += [value.equals(option) for option in options if option not in texts]
-            yield value.under(keyword).fails_unless(
-                tests, keyword, f"must be {' or '.join(map(json.dumps, options))}"
+
+    def _on_scalars(self) -> Iterator[str]:
+        schema, value, text = self.schema, self.value, string_at(*self.value.at)
+        if "type" in schema:
+            types = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
+            wanted = " or ".join(types)
+            yield self._fails_unless("type", map(value.has_type, types), f"must be {wanted}")
+        for keyword, options in (("enum", schema.get("enum")), ("const", [schema.get("const")])):
+            if keyword in schema:
+                texts = [option for option in options if isinstance(option, str)]
+                tests = [f"{text} IN ({literals(texts)})"] if texts else []
+                tests += [value.equals(option) for option in options if option not in texts]
+                wanted = " or ".join(map(json.dumps, options))
+                yield self._fails_unless(keyword, tests, f"must be {wanted}")
+        if "pattern" in schema:
+            unmatched = f"NOT {_matches(text, [schema['pattern']])}"
+            yield self._fails("pattern", unmatched, f"must match {schema['pattern']}")
+        if "multipleOf" in schema:
+            unit = schema["multipleOf"]
+            remainder = _has_remainder(value, unit)
+            yield self._fails("multipleOf", remainder, f"must be a multiple of {unit}")
+
+    def _on_sizes(self) -> Iterator[str]:
+        at = self.value.at
+        number, length = number_at(*at), f"length({string_at(*at)})"
+        items = f"array_size({elements_at(*at)})"
+        members = f"array_size(map_keys({members_at(*at)}))"
+        for keyword, beyond, wording in (
+            ("minLength", f"{length} <", "must have a length of at least {}"),
+            ("maxLength", f"{length} >", "must have a length of at most {}"),
+            ("minimum", f"{number} <", "must be at least {}"),
+            ("maximum", f"{number} >", "must be at most {}"),
+            ("exclusiveMinimum", f"{number} <=", "must be more than {}"),
+            ("exclusiveMaximum", f"{number} >=", "must be less than {}"),
+            ("minItems", f"{items} <", "must have at least {} items"),
+            ("maxItems", f"{items} >", "must have at most {} items"),
+            ("minProperties", f"{members} <", "must have at least {} properties"),
+            ("maxProperties", f"{members} >", "must have at most {} properties"),
+        ):
+            if keyword in self.schema:
+                bound = self.schema[keyword]
+                broken = f"{beyond} {literal(float(bound))}"
+                yield self._fails(keyword, broken, wording.format(bound))
+
+    def _on_names(self) -> Iterator[str]:
+        schema, value = self.schema, self.value
+        for name in dict.fromkeys(schema.get("required", ())):
+            lacking = f"NOT {value.has(name)} AND {value.has_type('object')}"
+            yield self._fails("required", lacking, f"lacks the required property {name}", name)
+        for present, names in schema.get("dependentRequired", {}).items():
+            for name in names:
+                lacking = f"{value.has(present)} AND NOT {value.has(name)}"
+                yield self._fails("dependentRequired", lacking, f"has {present} but lacks {name}")
+        if "propertyNames" in schema:
+            name = _Value("CAST(member_name AS variant)", path=value.path, is_name=True)
+            checks = self.compiler.checks(schema.part("propertyNames"), name, "propertyNames")
+            yield f"flatten(transform({value.names}, member_name -> {checks}))"
+
+    def _on_members(self) -> Iterator[str]:
+        members, keyword = self.value.members, "additionalProperties"
+        for name, part in self.schema.parts("properties").items():
+            yield self.compiler.checks(part, self.value.member(name), "properties")
+        for pattern, part in self.schema.parts("patternProperties").items():
+            matching = f"filter({members}, member -> {_matches('member.key', [pattern])})"
+            yield self._in_each(matching, part, "patternProperties")
+        unlisted = f"filter({members}, member -> NOT {self._lists('member.key')})"
+        if self.schema.get(keyword) is False:
+            yield self._fails(keyword, f"size({unlisted}) > 0", "has unlisted properties")
+        elif keyword in self.schema:
+            yield self._in_each(unlisted, self.schema.part(keyword), keyword)
+
+    def _lists(self, name: str) -> str:
+        """Whether ``properties`` or ``patternProperties`` speaks of a name."""
+        named = self.schema.get("properties")
+        matches = _matches(name, self.schema.get("patternProperties", ()))
+        return f"({name} IN ({literals(named)}) OR {matches})" if named else matches
+
+    def _on_items(self) -> Iterator[str]:
+        schema, value, leading = self.schema, self.value, self.schema.parts("prefixItems")
+        for at, part in leading.items():
+            item = value.inner(value.root, f"{value.route}[{at}]", f"'{at}'")
+            yield self.compiler.checks(part, item, "prefixItems")
+        later = f"filter({value.items}, item -> item.key >= {len(leading)})"
+        if schema.get("items") is False:
+            yield self._fails("items", f"size({later}) > 0", "has more items than are listed")
+        elif "items" in schema:
+            yield self._in_each(later, schema.part("items"), "items")
+        if schema.get("uniqueItems"):
+            spelled = f"coalesce(string({number_at('item.value', '$')}), to_json(item.value))"
+            distinct = f"array_distinct(transform({value.items}, item -> {spelled}))"
+            repeats = f"size({distinct}) < size({value.items})"
+            yield self._fails("uniqueItems", repeats, "must not repeat an item")
+        if "contains" in schema:
+            least, most = int(schema.get("minContains", 1)), schema.get("maxContains")
+            failures = (
+                self._fails(keyword, broken, f"must have {number} of the described items")
+                for keyword, broken, number in (
+                    ("contains", f"fitting = 0 AND {least} > 0", f"at least {least}"),
+                    ("minContains", f"fitting > 0 AND fitting < {least}", f"at least {least}"),
+                    ("maxContains", f"fitting > {literal(most and int(most))}", f"at most {most}"),
+                )
             )
-    if "pattern" in schema:
-        pattern = literal(_java_pattern(schema["pattern"]))
-        yield value.under("pattern").fails(
-            f"{text} NOT RLIKE {pattern}", "pattern", f"must match {schema['pattern']}"
-        )
+            fitting = self._fitting(value.items, "contains")
+            count = f"IF({value.has_type('array')}, size({fitting}), NULL)"
+            yield f"transform(array({count}), fitting -> concat({', '.join(failures)}))[0]"
+
+    def _combined(self) -> Iterator[str]:
+        """Alternatives and ``not`` fail as a whole; the others report what their parts find."""
+        compiler, schema, value = self.compiler, self.schema, self.value
+        for keyword in filter(schema.__contains__, REFERENCE_KEYWORDS):
+            yield compiler.followed(schema.target(keyword), value, keyword)
+        for part in schema.parts("allOf").values():
+            yield compiler.checks(part, value, "allOf")
+        for keyword, part, applies in self._conditional_parts():
+            yield f"IF({applies}, {compiler.checks(part, value, keyword)}, array())"
+        for keyword, needed, message in (
+            ("anyOf", "> 0", "must fit one of the alternatives"),
+            ("oneOf", "= 1", "must fit exactly one of the alternatives"),
+            ("not", "= 0", "must not fit the excluded schema"),
+        ):
+            if keyword in schema:
+                parts = [schema.part("not")] if keyword == "not" else schema.parts(keyword).values()
+                fitting = " + ".join(f"int{compiler.satisfied(part, value)}" for part in parts)
+                yield self._fails_unless(keyword, [f"{fitting or 0} {needed}"], message)
+
+    def _conditional_parts(self) -> Iterator[tuple[str, Subschema, str]]:
+        """The schemas that the value is held to only sometimes, and SQL for when."""
+        for name, part in self.schema.parts("dependentSchemas").items():
+            yield "dependentSchemas", part, self.value.has(name)
+        if "if" in self.schema:
+            holds = self.compiler.satisfied(self.schema.part("if"), self.value)
+            for branch, applies in (("then", holds), ("else", f"NOT {holds}")):
+                if branch in self.schema:
+                    yield branch, self.schema.part(branch), applies
+
+    def _on_the_rest(self) -> Iterator[str]:
+        for keyword, noun, pairs, own in (
+            ("unevaluatedProperties", "properties", self.value.members, _Assertions._own_members),
+            ("unevaluatedItems", "items", self.value.items, _Assertions._own_items),
+        ):
+            if keyword in self.schema:
+                rest = f"filter({pairs}, pair -> NOT exists(seen, key -> key = pair.key))"
+                fits = self._fitting(rest, keyword, "forall")
+                seen = self._evaluated(keyword, pairs, own)
+                broken = f"exists(array({seen}), seen -> NOT {fits})"
+                yield self._fails(keyword, broken, f"has {noun} that no part of the schema allows")
+
+    def _evaluated(self, keyword: str, pairs: str, own: Callable[[Self], str]) -> str:
+        """The keys that this schema has looked at, or any that the same value has satisfied."""
+        schema = self.schema
+        parts = [schema.target(each) for each in REFERENCE_KEYWORDS if each in schema]
+        for each in ("allOf", "anyOf", "oneOf"):
+            parts += schema.parts(each).values()
+        parts += [schema.part("if")] if "if" in schema else []
+        conditional = (each[1:] for each in self._conditional_parts())
+
+        keys = [f"{own(self)}.key"]
+        for part, applies in (*((part, "true") for part in parts), *conditional):
+            inner = replace(self, schema=part)
+            seen = f"{pairs}.key" if keyword in part else inner._evaluated(keyword, pairs, own)
+            counts = f"{applies} AND {self.compiler.satisfied(part, self.value)}"
+            keys.append(f"IF({counts}, {seen}, array())")
+        return f"concat({', '.join(keys)})"
+
+    def _own_members(self) -> str:
+        if "additionalProperties" in self.schema:
+            return self.value.members
+        return f"filter({self.value.members}, member -> {self._lists('member.key')})"
+
+    def _own_items(self) -> str:
+        items = self.value.items
+        if "items" in self.schema:
+            return items
+        leading = f"slice({items}, 1, {len(self.schema.get('prefixItems', ()))})"
+        if "contains" in self.schema:
+            return f"concat({leading}, {self._fitting(items, 'contains')})"
+        return leading
 
 
-def _bound_checks(schema: dict, value: _Value) -> Iterator[str]:
-    number, length = number_at(*value.at), f"length({string_at(*value.at)})"
-    items = f"array_size({elements_at(*value.at)})"
-    members = f"array_size(map_keys({members_at(*value.at)}))"
-    for keyword, beyond, wording in (
-        ("minLength", f"{length} <", "must have a length of at least {}"),
-        ("maxLength", f"{length} >", "must have a length of at most {}"),
-        ("minimum", f"{number} <", "must be at least {}"),
-        ("maximum", f"{number} >", "must be at most {}"),
-        ("exclusiveMinimum", f"{number} <=", "must be more than {}"),
-        ("exclusiveMaximum", f"{number} >=", "must be less than {}"),
-        ("minItems", f"{items} <", "must have at least {} items"),
-        ("maxItems", f"{items} >", "must have at most {} items"),
-        ("minProperties", f"{members} <", "must have at least {} properties"),
-        ("maxProperties", f"{members} >", "must have at most {} properties"),
-    ):
-        if keyword in schema:
-            broken = f"{beyond} {literal(float(schema[keyword]))}"
-            yield value.under(keyword).fails(broken, keyword, wording.format(schema[keyword]))
-
-
-def _object_checks(schema: dict, value: _Value) -> Iterator[str]:
-    for name in dict.fromkeys(schema.get("required", ())):
-        lacking = f"{value_at(*value.member(name).at)} IS NULL AND {value.has_type('object')}"
-        message = f"lacks the required property {name}"
-        yield value.under("required").fails(lacking, "required", message, name)
-    listed, others = schema.get("properties", {}), schema.get("additionalProperties", True)
-    for name, subschema in listed.items():
-        yield from _checks(subschema, value.member(name).under("properties", name), "properties")
-
-    members, keyword = members_at(*value.at), "additionalProperties"
-    unlisted = f"array_except(coalesce(map_keys({members}), array()), array({literals(listed)}))"
-    value = value.under(keyword)
-    if others is False:
-        yield value.fails(f"size({unlisted}) > 0", keyword, "has properties that are not listed")
-    elif others is not True:
-        key = f"key{value.depth}"
-        checks = _all_of(_checks(others, value.inner(f"{members}[{key}]", "$", key), keyword))
-        yield f"flatten(transform({unlisted}, {key} -> {checks}))"
-
-
-def _array_checks(schema: dict, value: _Value) -> Iterator[str]:
-    element, index = f"element{value.depth}", f"index{value.depth}"
-    elements = f"coalesce({elements_at(*value.at)}, array())"
-    if "items" in schema:
-        item = value.inner(element, "$", index).under("items")
-        checks = _all_of(_checks(schema["items"], item, "items"))
-        yield f"flatten(transform({elements}, ({element}, {index}) -> {checks}))"
-    if schema.get("uniqueItems"):
-        spelled = f"coalesce(string({number_at(element, '$')}), to_json({element}))"
-        distinct = f"array_distinct(transform({elements}, {element} -> {spelled}))"
-        yield value.under("uniqueItems").fails(
-            f"size({distinct}) < size({elements})", "uniqueItems", "must not repeat an item"
-        )
+def _violation(*values: str) -> str:
+    fields = (f"{value} AS {name}" for value, name in zip(values, _FIELDS, strict=True))
+    return f"array({struct_of(fields)})"
 
 
-def _combined_checks(schema: dict, value: _Value) -> Iterator[str]:
-    """``allOf`` and ``if`` report what their parts find; the others fail as a whole."""
-    for at, part in enumerate(schema.get("allOf", ())):
-        yield from _checks(part, value.under("allOf", at), "allOf")
-    for keyword, parts, needed, message in (
-        ("anyOf", schema.get("anyOf"), "> 0", "must fit one of the alternatives"),
-        ("oneOf", schema.get("oneOf"), "= 1", "must fit exactly one of the alternatives"),
-        ("not", [schema.get("not")], "= 0", "must not fit the excluded schema"),
-    ):
-        if keyword in schema:
-            fitting = " + ".join(["0", *(f"int({value.satisfies(part)})" for part in parts)])
-            yield value.under(keyword).fails_unless([f"{fitting} {needed}"], keyword, message)
-    if "if" in schema:
-        then, otherwise = (
-            _all_of(_checks(schema.get(branch, True), value.under(branch), branch))
-            for branch in ("then", "else")
-        )
-        yield f"IF({value.satisfies(schema['if'])}, {then}, {otherwise})"
+def _levels(document: _Value, node: _Value) -> str:
+    """The values inside a document as ``(value, path, address)``, level by level, deepest first."""
+
+    def described(inner: _Value) -> str:
+        return f"struct({inner.root} AS value, {inner.path} AS path, {inner.address} AS address)"
+
+    def inside(outer: _Value) -> str:
+        both = (outer.each("transform", pairs, described) for pairs in (outer.members, outer.items))
+        return f"concat({', '.join(both)})"
+
+    brackets = f"regexp_count(to_json({document.root}), {literal(r'[\[{]')})"
+    deeper = f"flatten(transform(levels[0], node -> {inside(node)}))"
+    return f"""aggregate(sequence(0, {brackets}), array({inside(document)}), (levels, step) ->
+        IF(size(levels[0]) = 0, levels, concat(array({deeper}), levels)))"""
+
+
+def _has_remainder(value: _Value, unit: float) -> str:
+    """In decimals where both numbers fit, since in doubles 0.07 is no multiple of 0.01."""
+    if isinstance(unit, bool) or not unit > 0:
+        raise ValueError("multipleOf must be a positive number")
+    number, rough_unit = number_at(*value.at), literal(float(unit))
+    exact = f"try_variant_get({value.root}, {literal(value.route)}, '{_EXACT_NUMBER}')"
+    exact_unit = f"try_cast({literal(str(Decimal(repr(unit))))} AS {_EXACT_NUMBER})"
+    fits = f"double({exact}) = {number} AND double({exact_unit}) = {rough_unit}"
+    return f"IF({fits}, try_mod({exact}, {exact_unit}) != 0, {number} % {rough_unit} != 0)"
+
+
+def _matches(text: str, patterns: Iterable[str]) -> str:
+    tests = (f"{text} RLIKE {literal(_java_pattern(pattern))}" for pattern in patterns)
+    return f"({' OR '.join(tests) or 'false'})"
 
 
 def _java_pattern(pattern: str) -> str:

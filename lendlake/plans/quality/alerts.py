@@ -1,7 +1,7 @@
 """Alerts about quality runs. They name rules and counts, and never carry row data."""
 
-from collections.abc import Mapping
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,6 +59,22 @@ def alert_on_disagreement(
         lake.stored(ALERTS).append(small_frame(lake.spark, [alert], ALERTS.columns))
 
 
+def raise_alert(
+    lake: Lake, run_id: str, subject: str, names: Sequence[str], count: int = 0
+) -> None:
+    """Store an alert, once per run, about the named things, which need not be rules."""
+    alert = {
+        "dq_run_id": run_id,
+        "executed_at": datetime.now(UTC),
+        "verdict": "FAIL",
+        "failed_rule_ids": sorted(names),
+        "violations": count,
+        "subject": subject,
+        "message": f"{subject}: {', '.join(sorted(names))}.",
+    }
+    lake.stored(ALERTS).append(small_frame(lake.spark, [alert], ALERTS.columns), run_id)
+
+
 def dq_run_alerts(
     spark: SparkSession,
     input_dir: str,

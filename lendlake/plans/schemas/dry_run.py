@@ -1,6 +1,7 @@
 """Trying a proposed schema on the traffic so far, before it is registered."""
 
 import json
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +9,12 @@ from lendlake.functions.documents import with_json
 from lendlake.functions.sql import literal
 from lendlake.operators.joins import prefilter
 from lendlake.operators.json_schema import SchemaSet
-from lendlake.plans.schemas.validation import JSON_FEEDS, VALIDATION_TOTALS, payload_violations
+from lendlake.plans.schemas.validation import (
+    JSON_FEEDS,
+    VALIDATION_TOTALS,
+    payload_violations,
+    registered_schemas,
+)
 from lendlake.sources.folders import materialize
 from lendlake.sources.lake import Lake
 from lendlake.sources.runs import new_run_id
@@ -43,7 +49,8 @@ def schema_change_dry_run(
     """
     if source not in JSON_FEEDS:
         raise ValueError(f"unknown source {source!r}; choose from {', '.join(JSON_FEEDS)}")
-    lake, proposal = Lake(spark, input_dir, output_dir), SchemaSet()
+    lake = Lake(spark, input_dir, output_dir)
+    proposal = SchemaSet(partial(registered_schemas, lake.catalogue))
     objects = lake.table("bronze_objects").where(f"source = {literal(source)}")
     documents = with_json(objects, "body", "document").selectExpr(
         "*",
@@ -65,6 +72,5 @@ def schema_change_dry_run(
             "count(DISTINCT IF(rejected, NULL, object_id)) AS newly_rejected",
         )
     )
-    return judged.where(is_json).selectExpr(
-        "object_id", "path", "schema_path", "rejected IS NULL AS newly_rejected"
-    )
+    clauses = ("object_id", "path", "schema_path", "rejected IS NULL AS newly_rejected")
+    return judged.where(is_json).selectExpr(*clauses).distinct()

@@ -1,5 +1,7 @@
 """Validating raw payloads, conformed rows and snapshots against their registered JSON schemas."""
 
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from lendlake.operators.picks import latest_per_key
 from lendlake.plans.decisions.evidence import JSON_MEMBERS, TEXT_MEMBERS, all_snapshots
 from lendlake.plans.ingest.bureau import BUREAU, flags_as_map
 from lendlake.plans.ingest.profiles import HEADER, PROFILES
+from lendlake.plans.quality.alerts import raise_alert
 from lendlake.sources.catalogue import PRECEDENCE, Catalogue, as_configuration
 from lendlake.sources.folders import materialize
 from lendlake.sources.lake import Lake
@@ -22,7 +25,9 @@ JSON_FEEDS = {"fraud_req": "fraud_request", "fraud_res": "fraud_response", "aml"
 VIOLATION_LOG = TableSpec("audit/contract_violations")
 VALIDATION_TOTALS = TableSpec(
     "audit/validation_totals",
-    columns="run_id string, source string, checked bigint, failing bigint, newly_rejected bigint",
+    columns="""
+        run_id string, source string, unchecked bigint, checked bigint, failing bigint,
+        newly_rejected bigint""",
 )
 
 
@@ -35,22 +40,37 @@ def major_version(version: str) -> str:
     return f"substring_index({version}, '.', 1)"
 
 
-def _compile(entries: DataFrame, selector: str) -> tuple[SchemaSet, str]:
-    """The top schema for each value of ``selector``, and a SQL map from those to numbers."""
+def registered_schemas(catalogue: Catalogue) -> list[str]:
+    """Every feed schema, the one that takes precedence first, for others to refer to."""
+    entries = as_configuration(catalogue.entries("feed_schema").select(*PRECEDENCE, "json_schema"))
+    return [entry.json_schema for entry in sorted(entries, reverse=True)]
+
+
+def _compile(
+    catalogue: Catalogue, selector: str, condition: str = "true"
+) -> tuple[SchemaSet, dict[str, int | None]]:
+    """The top schema for each value of ``selector``, and its number if it is readable."""
+    entries = catalogue.entries("feed_schema").where(condition)
     ranked = entries.selectExpr(f"{selector} AS selector", "json_schema", *PRECEDENCE)
-    schemas, numbers = SchemaSet(), {}
+    schemas, numbers = SchemaSet(cache(partial(registered_schemas, catalogue))), {}
     for entry in sorted(as_configuration(latest_per_key(ranked, ["selector"], PRECEDENCE))):
         numbers[entry.selector] = schemas.add(entry.json_schema)
-    return schemas, map_of(numbers, "string, int")
+    return schemas, numbers
+
 
+def _number_of(selector: str, numbers: dict[str, int | None]) -> str:
+    return f"{map_of(numbers, 'string, int')}[{selector}]"
 
-def _report_totals(lake: Lake, run_id: str, checked: DataFrame, failing: DataFrame) -> None:
-    """Store how many rows of each source were checked, and how many of them failed."""
-    rows = checked.selectExpr("source", "false AS failed").union(
-        failing.selectExpr("source", "true")
+
+def _report_totals(
+    lake: Lake, run_id: str, rows: DataFrame, failing: DataFrame, checked: str = "true"
+) -> None:
+    """Store how many rows of each source were and were not checked, and how many failed."""
+    outcomes = rows.selectExpr("source", f"IF({checked}, 'checked', 'unchecked') AS outcome").union(
+        failing.selectExpr("source", "'failing'")
     )
-    totals = rows.groupBy("source").agg(
-        *exprs("count_if(NOT failed) AS checked", "count_if(failed) AS failing")
+    totals = outcomes.groupBy("source").agg(
+        *exprs(*(f"count_if(outcome = '{o}') AS {o}" for o in ("unchecked", "checked", "failing")))
     )
     lake.stored(VALIDATION_TOTALS).append(totals.selectExpr(f"{literal(run_id)} AS run_id", "*"))
 
@@ -64,8 +84,8 @@ def payload_violations(objects: DataFrame, catalogue: Catalogue) -> DataFrame:
     def selector(source: str, version: str) -> str:
         return f"concat({major_version(version)}, '.', {source})"
 
-    schemas, numbers = _compile(catalogue.entries("feed_schema"), selector("source", "version"))
-    number = f"{numbers}[{selector('schema_source', 'schema_version')}]"
+    schemas, numbers = _compile(catalogue, selector("source", "version"))
+    number = _number_of(selector("schema_source", "schema_version"), numbers)
     documents = with_json(objects, "body", "document").selectExpr(
         "*",
         f"{number} AS schema_number",
@@ -93,7 +113,7 @@ def payload_contract_violations(
     _report_totals(lake, run_id, objects, logged.select("source", "object_id").distinct())
     if strict and (first := logged.first()):
         raise ContractViolation(f"object {first.object_id}: {first.path} {first.message}")
-    return logged.selectExpr("object_id", "path", "keyword", "property")
+    return logged.select("object_id", "path", "keyword", "property").distinct()
 
 
 def row_contract_validation(
@@ -104,11 +124,12 @@ def row_contract_validation(
 
 
 def row_violations(lake: Lake) -> DataFrame:
-    """The failing rows with their violations. Under an unreadable schema every row fails."""
-    active = lake.catalogue.entries("feed_schema").where(
-        f"status = 'active' AND source IN ({literals([BUREAU.name, PROFILES.name])})"
-    )
-    schemas, numbers = _compile(active, "source")
+    """The failing rows with their violations. An unreadable schema fails none, but is alerted."""
+    active = f"status = 'active' AND source IN ({literals([BUREAU.name, PROFILES.name])})"
+    schemas, numbers = _compile(lake.catalogue, "source", active)
+    number, run_id = _number_of("source", numbers), new_run_id()
+    if unreadable := [source for source, each in numbers.items() if each is None]:
+        raise_alert(lake, run_id, "Rows went unchecked, as their schema is unreadable", unreadable)
     report = f"""struct(emirates_id, bureau_batch_id, report_ts, bureau_score,
                         {flags_as_map("delinquency_flags")} AS delinquency_flags)"""
     reports = BUREAU.conformed(lake).selectExpr(
@@ -119,19 +140,19 @@ def row_violations(lake: Lake) -> DataFrame:
     profiles = PROFILES.conformed(lake).selectExpr(
         literal(PROFILES.name), "internal_uuid", json_text(struct_of(HEADER))
     )
-    rows = materialize(reports.union(profiles)).where(f"map_contains_key({numbers}, source)")
-    documents = rows.selectExpr(
+    rows = materialize(reports.union(profiles))
+    documents = rows.where(f"{number} IS NOT NULL").selectExpr(
         "*",
-        f"{numbers}[source] AS schema_number",
+        f"{number} AS schema_number",
         "explode(array(parse_json(record))) AS document",
-        f"IF({numbers}[source] IS NULL, 'no_schema', NULL) AS problem",
+        "string(NULL) AS problem",
     )
     failing = materialize(
         schemas.violations(documents, ["source", "record_id"])
         .groupBy("source", "record_id")
         .agg(F.expr("sort_array(collect_set(concat(path, ':', keyword))) AS violations"))
     )
-    _report_totals(lake, new_run_id(), rows, failing)
+    _report_totals(lake, run_id, rows, failing, checked=f"{number} IS NOT NULL")
     return failing
 
 
@@ -142,18 +163,18 @@ def snapshot_contract_violations(
 
     Snapshots from before versions were declared are held to major version 1.
     """
-    return snapshot_violations(Lake(spark, input_dir, output_dir)).drop("message", "schema_path")
+    return snapshot_violations(Lake(spark, input_dir, output_dir)).drop("schema_path").distinct()
 
 
 def snapshot_violations(lake: Lake) -> DataFrame:
     """One row per snapshot and failed assertion."""
-    entries = lake.catalogue.entries("feed_schema").where("source = 'decision_input_snapshot'")
-    schemas, numbers = _compile(entries, major_version("version"))
+    of_snapshots = "source = 'decision_input_snapshot'"
+    schemas, numbers = _compile(lake.catalogue, major_version("version"), of_snapshots)
     snapshots = all_snapshots(lake)
     for column in JSON_MEMBERS:
         snapshots = with_json(snapshots, column, f"parsed_{column}")
     members = [*TEXT_MEMBERS, *(f"parsed_{column} AS {column}" for column in JSON_MEMBERS)]
-    number = f"{numbers}[coalesce({major_version('schema_version')}, '1')]"
+    number = _number_of(f"coalesce({major_version('schema_version')}, '1')", numbers)
     unparsed = " OR ".join(f"parsed_{column} IS NULL" for column in JSON_MEMBERS)
     documents = snapshots.selectExpr(
         "snapshot_id",

@@ -285,7 +285,7 @@ def test_scores_of_flat_spiky_and_missing_baselines(frame):
 
 
 @pytest.mark.parametrize(
-    "text", ["{", "[]", '{"required": 5}', '{"pattern": "("}', '{"items": {"$ref": "#"}}']
+    "text", ["{", "[]", '{"required": 5}', '{"pattern": "("}', '{"items": {"$ref": "#/gone"}}']
 )
 def test_a_schema_that_cannot_be_enforced_is_refused(text):
     assert SchemaSet().add(text) is None
