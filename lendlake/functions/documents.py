@@ -54,6 +54,11 @@ def string_at(document: str, path: str) -> str:
     return f"IF({type_at(document, path)} = 'STRING', {_get(document, path, 'string')}, NULL)"
 
 
+def boolean_at(document: str, path: str) -> str:
+    """The JSON boolean at a path."""
+    return f"IF({type_at(document, path)} = 'BOOLEAN', {_get(document, path, 'boolean')}, NULL)"
+
+
 def number_at(document: str, path: str) -> str:
     """The JSON number at a path, as a double."""
     type_name = f"substring_index({type_at(document, path)}, '(', 1)"

@@ -1,5 +1,6 @@
 """Freezing the inputs of decisions into immutable, hashed snapshots, and their later history."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from lendlake.plans.decisions.evidence import SNAPSHOT_ORDER, SNAPSHOTS, all_sna
 from lendlake.plans.decisions.inputs import with_latest_inputs, with_product
 from lendlake.plans.ingest.bureau import flags_as_map
 from lendlake.plans.ingest.screenings import SCREENING_STATUSES
+from lendlake.plans.quality.runs import RUNS
+from lendlake.sources.derived import Derivation, append_and_derive
 from lendlake.sources.folders import materialize
 from lendlake.sources.lake import Lake
 from lendlake.sources.store import TableSpec
@@ -25,9 +28,11 @@ MODEL_RULE_VERSION = "ruleset-1"
 
 ARTIFACTS = TableSpec("gold/snapshot_artifacts", key=("snapshot_id", "source"))
 REASSESSMENTS = TableSpec("gold/reassessments", key=("decision_id",))
+# These are as many as the decisions, so they are kept apart from the runs that publish layers.
+DECISION_RUNS = TableSpec("quality/decision_runs", RUNS.key, columns=RUNS.columns)
 
 _REASSESSMENT_TYPE = """struct<bureau_batch_id string, bureau_score int, new_policy_code string,
-                               outcome string, triggered_by string>"""
+                               outcome string>"""
 
 # Each key of a snapshot's inputs: the column it is made from, and its members.
 _INPUTS = {
@@ -52,31 +57,55 @@ _INPUTS = {
     ),
 }
 
-# The must-pass rules that a decision's own inputs can break.
-_INPUT_FAILURES = {
-    "silver_aecb_report_required_fields": "report IS NOT NULL AND report.report_ts IS NULL",
-    "silver_aml_status_in_enum": f"screening.status NOT IN ({literals(SCREENING_STATUSES)})",
+# The must-pass rules that a decision's own inputs can break, each with the condition for that.
+FRAUD_SCORE_RULES = {
     "silver_fraud_score_has_score": "fraud IS NOT NULL AND fraud.score IS NULL",
     "silver_fraud_score_value_range": "fraud.score NOT BETWEEN 0 AND 1000",
 }
+INPUT_RULES = {
+    "silver_aecb_report_required_fields": "report IS NOT NULL AND report.report_ts IS NULL",
+    "silver_aml_status_in_enum": f"screening.status NOT IN ({literals(SCREENING_STATUSES)})",
+    **FRAUD_SCORE_RULES,
+}
+
+
+def as_first_snapshot(decisions: DataFrame, occasion: str) -> DataFrame:
+    """Make decisions ready to be frozen in snapshots that supersede none."""
+    return decisions.selectExpr(
+        "*",
+        f"{literal(occasion)} AS occasion",
+        "string(NULL) AS supersedes_snapshot_id",
+        f"CAST(NULL AS {_REASSESSMENT_TYPE}) AS reassessment",
+    )
 
 
 def freeze(
-    decisions: DataFrame, objects: DataFrame, as_of: datetime, model_rule_version: str
+    decisions: DataFrame,
+    objects: DataFrame,
+    as_of: datetime,
+    model_rule_version: str,
+    rules: Mapping[str, str] = INPUT_RULES,
 ) -> DataFrame:
     """One hashed snapshot per decision, with pointers to the raw objects behind it.
 
-    ``decisions`` carries its latest inputs, ``supersedes_snapshot_id`` and ``reassessment``.
+    ``decisions`` carries its latest inputs, the ``occasion``, ``supersedes_snapshot_id`` and
+    ``reassessment``. The hash covers the ``rules`` checked, their verdict and the id of that run.
     """
     inputs = struct_of(
         f"IF({column} IS NULL, NULL, struct({members})) AS {key}"
         for key, (column, members) in _INPUTS.items()
     )
     present = labels_where({key: f"{column} IS NOT NULL" for key, (column, _) in _INPUTS.items()})
-    failures = labels_where(_INPUT_FAILURES)
-    occasion = "concat(coalesce(reassessment.triggered_by, 'decided'), ':', decision_id)"
+    occasion = "concat(occasion, ':', decision_id)"
+    checked = decisions.drop("dq_run_id").selectExpr(
+        "*",
+        f"{derived_uuid('quality-run', occasion)} AS dq_run_id",
+        f"array({literals(sorted(rules))}) AS rule_ids_checked",
+        f"{labels_where(dict(sorted(rules.items())))} AS failures",
+    )
+    verdict = ("dq_run_id", "rule_ids_checked", "failures")
     drafts = materialize(
-        decisions.selectExpr(
+        checked.selectExpr(
             f"{derived_uuid('snapshot', occasion)} AS snapshot_id",
             "decision_id",
             f"{literal(as_of)} AS snapshot_ts",
@@ -84,11 +113,12 @@ def freeze(
             f"{literal(SCHEMA_VERSION)} AS schema_version",
             "to_json(struct(customer_known IS TRUE AS customer_known)) AS identity_summary",
             f"{json_text(inputs)} AS inputs",
-            f"""to_json(struct(size({failures}) = 0 AS must_pass, {failures} AS failures))
-                AS dq_summary""",
+            f"to_json({struct_of([*verdict, 'size(failures) = 0 AS must_pass'])}) AS dq_summary",
             f"{literal(model_rule_version)} AS model_rule_version",
             "supersedes_snapshot_id",
+            "occasion",
             "reassessment",
+            *verdict,
             f"{present} AS input_sources",
             """sort_array(array_compact(array(
                    fraud.raw_req_object_id, fraud.raw_res_object_id, report.raw_object_id,
@@ -111,16 +141,32 @@ def freeze(
     )
 
 
-def _store(lake: Lake, snapshots: DataFrame) -> DataFrame:
-    """Append snapshots, bring the artifact table up to date and return all written so far.
+def decision_runs(snapshots: DataFrame) -> DataFrame:
+    """The quality run that each snapshot names: scoped to its decision, with a result per rule."""
+    return snapshots.selectExpr(
+        "dq_run_id",
+        "snapshot_ts AS executed_at",
+        "to_json(struct(decision_id)) AS run_scope",
+        "'succeeded' AS status",
+        """transform(rule_ids_checked, rule -> struct(
+               rule AS rule_id, 'MUST_PASS' AS severity, substring_index(rule, '_', 1) AS layer,
+               NOT array_contains(failures, rule) AS passed,
+               bigint(array_contains(failures, rule)) AS violation_count)) AS results""",
+    )
 
-    A snapshot row holds its own pointers, so the artifact table can always be caught up.
+
+def store_snapshots(
+    lake: Lake, snapshots: DataFrame, derived: Mapping[TableSpec, Derivation] | None = None
+) -> DataFrame:
+    """Append snapshots, then their artifacts, runs and ``derived`` rows, and return all so far.
+
+    A snapshot row holds all that those tables need, so they can always be caught up.
     """
-    table = lake.stored(SNAPSHOTS)
-    table.append(snapshots)
-    stored = table.read()
-    lake.stored(ARTIFACTS).insert_absent(stored.selectExpr("snapshot_id", "inline(artifacts)"))
-    return stored
+    usual = {
+        ARTIFACTS: lambda stored: stored.selectExpr("snapshot_id", "inline(artifacts)"),
+        DECISION_RUNS: decision_runs,
+    }
+    return append_and_derive(lake, SNAPSHOTS, snapshots, {**usual, **(derived or {})})
 
 
 def decision_snapshot_write(
@@ -135,15 +181,9 @@ def decision_snapshot_write(
     lake = Lake(spark, input_dir, output_dir)
     recorded = all_snapshots(lake).select("decision_id").distinct()
     unrecorded = lake.table("decisions").join(recorded, "decision_id", "left_anti")
-    decisions = with_latest_inputs(unrecorded, lake, as_evidence=True).selectExpr(
-        "*",
-        "string(NULL) AS supersedes_snapshot_id",
-        f"CAST(NULL AS {_REASSESSMENT_TYPE}) AS reassessment",
-    )
-    stored = _store(
-        lake, freeze(decisions, lake.table("bronze_objects"), as_of, model_rule_version)
-    )
-    return stored.where("reassessment IS NULL").selectExpr(
+    decisions = as_first_snapshot(with_latest_inputs(unrecorded, lake, as_evidence=True), "decided")
+    snapshots = freeze(decisions, lake.table("bronze_objects"), as_of, model_rule_version)
+    return store_snapshots(lake, snapshots).where("occasion = 'decided'").selectExpr(
         "decision_id",
         "snapshot_id",
         "customer_key",
@@ -193,6 +233,7 @@ def bureau_arrival_reassessment(
     due = informed.where("report.report_ts > requested_at")
     judged = with_product(due, lake.catalogue).selectExpr(
         "*",
+        "'aecb_arrived' AS occasion",
         "latest_snapshot_id AS supersedes_snapshot_id",
         """struct(
                report.bureau_batch_id,
@@ -203,23 +244,17 @@ def bureau_arrival_reassessment(
                CASE WHEN screening IS NULL THEN 'blocked'
                     WHEN fraud IS NULL THEN 'escalated'
                     WHEN requested_amount > product.max_exposure_aed THEN 'limit_reduced'
-                    ELSE 'reaffirmed' END AS outcome,
-               'aecb_arrived' AS triggered_by) AS reassessment""",
+                    ELSE 'reaffirmed' END AS outcome) AS reassessment""",
     )
-    stored = _store(lake, freeze(judged, lake.table("bronze_objects"), as_of, model_rule_version))
-    reassessments = lake.stored(REASSESSMENTS)
-    reassessments.insert_absent(
-        stored.where("reassessment IS NOT NULL").selectExpr(
-            "decision_id",
-            "reassessment.bureau_batch_id",
-            "reassessment.bureau_score",
-            "reassessment.new_policy_code",
-            "reassessment.outcome",
-            "supersedes_snapshot_id",
-            "reassessment.triggered_by",
-        )
+    snapshots = freeze(judged, lake.table("bronze_objects"), as_of, model_rule_version)
+    store_snapshots(lake, snapshots, {REASSESSMENTS: _reassessments})
+    return lake.stored(REASSESSMENTS).read()
+
+
+def _reassessments(snapshots: DataFrame) -> DataFrame:
+    return snapshots.where("reassessment IS NOT NULL").selectExpr(
+        "decision_id", "reassessment.*", "supersedes_snapshot_id", "occasion AS triggered_by"
     )
-    return reassessments.read()
 
 
 def snapshot_chain_heads(

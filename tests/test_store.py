@@ -4,7 +4,8 @@ import pytest
 
 from lendlake.operators.picks import MergeRule
 from lendlake.sources.catalogue import Catalogue
-from lendlake.sources.folders import materialize, reclaiming_scratch
+from lendlake.sources.derived import append_and_derive
+from lendlake.sources.folders import Folder, materialize, reclaiming_scratch, release
 from lendlake.sources.store import TableSpec
 from tests.support import rows as r
 from tests.support.compare import by
@@ -161,3 +162,30 @@ def test_only_a_small_catalogue_is_broadcast(lake, settings, size_bytes, broadca
     found = found.select("d", "cap.daily_count_cap")
     assert dict(found.collect()) == {"2024-12-31": None, "2025-01-01": 1, "2025-01-31": 2}
     assert ("Broadcast" in found._jdf.queryExecution().executedPlan().toString()) == broadcast
+
+
+def test_derived_tables_get_only_new_rows_unless_a_stop_left_them_behind(lake, crash_before):
+    source, doubled, seen = TableSpec("source"), TableSpec("doubled", key=("id",)), []
+
+    def derive(rows):
+        seen.append(rows.count())
+        return rows.selectExpr("2 * id AS id")
+
+    def append(start, end):
+        append_and_derive(lake, source, lake.spark.range(start, end), {doubled: derive})
+
+    append(0, 10)
+    append(10, 12)
+    with crash_before(doubled):
+        append(12, 15)
+    append(15, 16)
+    assert seen == [10, 2, 3, 15, 1]
+    assert sorted(row.id for row in lake.stored(doubled).read().collect()) == list(range(0, 32, 2))
+
+
+def test_a_released_scratch_table_is_gone_and_others_stay(spark):
+    kept, done = (materialize(spark.range(3)) for _ in range(2))
+    folder = Folder(spark, done.inputFiles()[0].rpartition("/")[0])
+    release(done)
+    assert not folder.exists()
+    assert kept.count() == 3
