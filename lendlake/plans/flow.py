@@ -20,6 +20,7 @@ from lendlake.plans.marts.features import customer_risk_features_latest
 from lendlake.plans.marts.portfolio import risk_portfolio_daily
 from lendlake.plans.marts.scorecard import dq_scorecard_daily
 from lendlake.plans.quality.gate import dq_run_and_publish
+from lendlake.plans.quality.reconciled_gate import reconciled_publish_gate
 from lendlake.session import concurrently
 from lendlake.sources.folders import small_frame
 from lendlake.sources.lake import Lake
@@ -35,16 +36,24 @@ DECIDE = {
     8: decision_snapshot_write,
 }
 GATE = {9: dq_run_and_publish}
+RECONCILED_GATE = {9: reconciled_publish_gate}
 MARTS = {10: risk_portfolio_daily, 11: dq_scorecard_daily, 12: customer_risk_features_latest}
 
 
 def feeds_to_marts_run(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: datetime = AS_OF,
+    reconciled: bool = False,
 ) -> DataFrame:
     """Run everything from raw feeds through identity, policy, snapshots and the gate to the marts.
 
     Later jobs read what earlier ones stored. If the gate does not publish the mart layer, the marts
     are held as they were. Starting again with the same ``as_of`` skips the jobs that finished.
+    The gate runs the catalogue's rules, each for its own layer. If ``reconciled``, it is
+    ``reconciled_publish_gate`` instead, so that a failure in any layer or store holds the marts.
     """
     lake, scope = Lake(spark, input_dir, output_dir), as_of.astimezone(UTC).isoformat()
     finished = lake.runs.succeeded(f"trigger_type = 'flow' AND scope = {literal(scope)}")
@@ -52,6 +61,7 @@ def feeds_to_marts_run(
     parameters = {
         decision_snapshot_write: {"as_of": as_of},
         dq_run_and_publish: {"as_of": as_of},
+        reconciled_publish_gate: {"as_of": as_of, "run_id": f"flow-{scope}"},
         risk_portfolio_daily: {"input_runs_only": True},
         dq_scorecard_daily: {"input_runs_only": True},
     }
@@ -70,7 +80,8 @@ def feeds_to_marts_run(
     def run_wave(jobs: dict[int, Callable[..., DataFrame]]) -> list[dict]:
         return concurrently(spark, *(partial(run_job, *numbered) for numbered in jobs.items()))
 
-    report = [*run_wave(CONFORM), *run_wave(DECIDE), *run_wave(GATE)]
+    gate = RECONCILED_GATE if reconciled else GATE
+    report = [*run_wave(CONFORM), *run_wave(DECIDE), *run_wave(gate)]
     if report[-1]["notes"] == GATE_OPEN:
         report += run_wave(MARTS)
     else:

@@ -16,6 +16,7 @@ from lendlake.plans.quality.alerts import ALERTS, run_alerts
 from lendlake.plans.quality.markers import LAYERS, MARKERS, latest_green
 from lendlake.plans.quality.rules import Result, Rule, catalogue_rules, evaluate, load_rules
 from lendlake.plans.quality.runs import RUNS
+from lendlake.plans.quality.stamps import vouch_for_layers
 from lendlake.session import concurrently
 from lendlake.sources.folders import small_frame
 from lendlake.sources.lake import Lake
@@ -84,7 +85,10 @@ def _rule_row(rule: Rule) -> dict:
 
 
 def record(lake: Lake, runs: Sequence[QualityRun], alert_on_green: bool = False) -> DataFrame:
-    """Store results and alerts, then the runs, and only then their markers. Returns the results."""
+    """Store results, alerts and stamped rows, then the runs, and only then move the markers.
+
+    Returns the results.
+    """
 
     def frame(spec: TableSpec, rows: list[dict]) -> DataFrame:
         return small_frame(lake.spark, rows, spec.columns)
@@ -93,14 +97,16 @@ def record(lake: Lake, runs: Sequence[QualityRun], alert_on_green: bool = False)
     run_rows = frame(RUNS, [run.row() for run in runs])
     result_rows = frame(RESULTS, [row for run in runs for row in run.result_rows()])
     valid_rules = frame(RULE_REGISTRY, [_rule_row(rule) for rule in rules if not rule.defect()])
+    green = {run.publish_layer: run.dq_run_id for run in runs if run.green}
     results, *_ = concurrently(
         lake.spark,
         partial(lake.stored(RESULTS).append, result_rows),
         partial(lake.stored(RULE_REGISTRY).upsert, valid_rules),
         partial(lake.stored(ALERTS).append, run_alerts(run_rows, alert_on_green)),
+        partial(vouch_for_layers, lake, green),
     )
     lake.stored(RUNS).append(run_rows)
-    if any(run.green and run.publish_layer in LAYERS for run in runs):
+    if green.keys() & LAYERS:
         lake.stored(MARKERS).upsert(latest_green(run_rows))
     return results
 

@@ -1,5 +1,6 @@
 """Publication markers: each layer's pointer to its last green quality run."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +43,10 @@ def current_stamp(lake: Lake, layer: str) -> str:
     return marker.last_green_run_id if marker else new_run_id()
 
 
-def roll_back_marker(lake: Lake, layer: str, dq_run_id: str, *, by: str, at: datetime) -> None:
-    """Point a layer at an earlier green run again, and log who decided so.
+def roll_back_marker(
+    lake: Lake, layer: str, dq_run_id: str, *, by: str, at: datetime, along_with: Sequence[str] = ()
+) -> None:
+    """Point a layer, and any ``along_with`` it, at an earlier green run, and log who decided so.
 
     The run counts as green from ``at``, so only a green run after that moves the marker on.
     """
@@ -54,7 +57,7 @@ def roll_back_marker(lake: Lake, layer: str, dq_run_id: str, *, by: str, at: dat
     with lake.runs.record("roll_back_marker", scope=layer, trigger_type="manual", notes=notes):
         lake.stored(MARKERS).upsert(
             chosen.selectExpr(
-                f"{literal(layer)} AS layer",
+                f"explode(array({literals([layer, *along_with])})) AS layer",
                 f"{literal(at)} AS last_green_at",
                 "current_timestamp() AS recorded_at",
                 "dq_run_id AS last_green_run_id",

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.functions.sql import exprs, literal, struct_of
+from lendlake.functions.sql import exprs, struct_of
 from lendlake.functions.times import day_of
 from lendlake.operators.joins import lookup_join
 from lendlake.operators.ordered import asof_join
 from lendlake.plans.marts.portfolio import PORTFOLIO_MART
 from lendlake.plans.quality.markers import MARKER_ORDER, MARKERS, latest_green
 from lendlake.plans.quality.runs import all_runs, green_runs
+from lendlake.plans.quality.stamps import STAMPED_DECISIONS, all_stamped, store_stamped
 from lendlake.session import concurrently
 from lendlake.sources.lake import Lake
 from lendlake.sources.store import TableSpec
@@ -28,7 +29,7 @@ def publishable_decisions(
     if (stored := lake.stored(MARKERS)).exists():
         markers = MARKERS.merge.apply(markers.unionByName(stored.read()), MARKERS.key)
     marker = markers.where("layer = 'gold'").withColumnRenamed("last_green_run_id", "dq_run_id")
-    published = lake.table("decisions").join(F.broadcast(marker), "dq_run_id")
+    published = all_stamped(lake).join(F.broadcast(marker), "dq_run_id")
     return published.selectExpr(
         "decision_id",
         "product_type",
@@ -43,30 +44,38 @@ def publishable_decisions(
 def create_publishable_views(spark: SparkSession, input_dir: str, output_dir: str) -> list[str]:
     """Define session views that follow the stored markers as they move, and return their names.
 
-    ``publishable_decisions`` follows the gold marker. Once the portfolio mart has been built,
-    ``publishable_risk_portfolio`` follows the mart marker.
+    ``publishable_decisions`` follows the gold marker, over given and stored stamps alike. Once the
+    portfolio mart has been built, ``publishable_risk_portfolio`` follows the mart marker.
     """
     lake = Lake(spark, input_dir, output_dir)
-    markers, mart = lake.stored(MARKERS), lake.stored(PORTFOLIO_MART)
+    markers, stamped, mart = map(lake.stored, (MARKERS, STAMPED_DECISIONS, PORTFOLIO_MART))
     if not markers.exists():
         markers.upsert(latest_green(lake.table("dq_runs")))
-    decisions = f"SELECT * FROM parquet.`{lake.input_dir}/decisions.parquet`"
-    views = {"publishable_decisions": (decisions, "gold")}
+    if not stamped.exists():
+        stamped.append(lake.table("decisions").limit(0))
+
+    def shown(layer: str, rows: str, columns: str = "*") -> str:
+        """The marker is a scalar subquery, which lets the scan skip the files of other runs."""
+        marker = f"""
+            (SELECT max({struct_of(MARKER_ORDER)}).{{}} FROM markers WHERE layer = '{layer}')"""
+        return f"""
+            SELECT {columns}, {marker.format("last_green_at")} AS last_green_at FROM ({rows})
+            WHERE dq_run_id = {marker.format("last_green_run_id")}"""
+
+    given = f"SELECT * FROM parquet.`{lake.input_dir}/decisions.parquet`"
+    columns = ", ".join(lake.table("decisions").columns)
+    both = (shown("gold", rows, columns) for rows in (given, stamped.live_sql()))
+    views = {"publishable_decisions": " UNION ALL ".join(both)}
     if mart.exists():
         newest = f"max(write_id) OVER (PARTITION BY {', '.join(PORTFOLIO_MART.key)})"
-        portfolio = f"""
+        views["publishable_risk_portfolio"] = f"""
             SELECT * EXCEPT (write_id, newest)
-            FROM (SELECT *, {newest} AS newest FROM ({mart.live_sql()})) WHERE write_id = newest"""
-        views["publishable_risk_portfolio"] = (portfolio, "mart")
-
-    for name, (rows, layer) in views.items():
+            FROM (SELECT *, {newest} AS newest FROM ({shown("mart", mart.live_sql())}))
+            WHERE write_id = newest"""
+    for name, rows in views.items():
         spark.sql(f"""
             CREATE OR REPLACE TEMPORARY VIEW {name} AS
-            SELECT stamped.*, marker.last_green_at
-            FROM ({rows}) AS stamped
-            JOIN (SELECT max({struct_of(MARKER_ORDER)}) AS marker FROM ({markers.live_sql()})
-                  WHERE layer = {literal(layer)})
-            ON stamped.dq_run_id = marker.last_green_run_id""")
+            WITH markers AS ({markers.live_sql()}) {rows}""")
     return list(views)
 
 
@@ -75,7 +84,7 @@ def decisions_restamp(
 ) -> DataFrame:
     """Repair decisions that a crash left unstamped, with the first green run after their creation.
 
-    The repaired copy replaces the stored one in a single step.
+    The repaired copy replaces the stored one in a single step. Consumers then get the new stamps.
     """
     lake = Lake(spark, input_dir, output_dir)
     decisions = lake.table("decisions")
@@ -90,6 +99,7 @@ def decisions_restamp(
     ).selectExpr(*decisions.columns, "IF(dq_run_id IS NULL, 'waiting', 'stamped') AS action")
     kept = decisions.where("dq_run_id IS NOT NULL").selectExpr("*", "'kept' AS action")
     stored = lake.stored(RESTAMPED_DECISIONS).replace(kept.unionByName(repaired))
+    store_stamped(lake, stored.where("action = 'stamped'"), "dq_run_id")
     return stored.selectExpr("decision_id", "dq_run_id", "action")
 
 

@@ -28,6 +28,7 @@ from lendlake.plans.quality.rules import (
 )
 from lendlake.plans.quality.runs import RUNS
 from lendlake.plans.quality.shipped import shipped_rules
+from lendlake.plans.quality.stamps import vouch_for_layers
 from lendlake.plans.reconciliation.cross_store import reconcile
 from lendlake.plans.schemas.validation import (
     JSON_FEEDS,
@@ -114,6 +115,12 @@ def _run_row(results: DataFrame) -> DataFrame:
     )
 
 
+def _cleared_layers(results: DataFrame) -> set[str]:
+    layers = dict(results.groupBy("layer").agg(*exprs(f"bool_or({_BLOCKING})")).collect())
+    held = {layer for layer, blocked in layers.items() if blocked}
+    return layers.keys() - held - (DERIVED_LAYERS if held else set())
+
+
 def reconciled_publish_gate(
     spark: SparkSession,
     input_dir: str,
@@ -134,13 +141,13 @@ def reconciled_publish_gate(
     stored = lake.stored(RESULTS)
     if (results := stored.batch(run_id)) is None:
         run = QualityRun([], as_of, scope={}, dq_run_id=run_id)
-        results = stored.append(_check_everything(lake, run, Days(since, until)), run_id)
+        results = _check_everything(lake, run, Days(since, until))
+        vouch_for_layers(lake, dict.fromkeys(_cleared_layers(results), run_id))
+        results = stored.append(results, run_id)
     lake.stored(ALERTS).append(run_alerts(_run_row(results)), run_id)
     lake.stored(RUNS).append(_run_row(results), run_id)
 
-    layers = dict(results.groupBy("layer").agg(*exprs(f"bool_or({_BLOCKING})")).collect())
-    held = {layer for layer, blocked in layers.items() if blocked}
-    cleared = layers.keys() - held - (DERIVED_LAYERS if held else set())
+    cleared = _cleared_layers(results)
     published = f"layer IN ({literals(sorted(cleared))})" if cleared else "false"
     if cleared.intersection(LAYERS):
         markers = results.where(f"{published} AND layer IN ({literals(LAYERS)})").selectExpr(

@@ -48,6 +48,15 @@ def test_the_flow_resumes_after_a_stop_and_a_red_gate_holds_the_marts(
     assert [stored(table) for table in (MARKERS, PORTFOLIO_MART, FEATURE_MART)] == published
 
 
+def test_the_reconciled_gate_holds_the_marts_for_a_failure_in_another_layer(lake, run):
+    healthy = r.declared_rule("healthy", sql_metric="SELECT 0")
+    r.write_tables(lake.input_dir, decisions=[r.decision("uncopied")], reference_entries=[healthy])
+    report = by("job", run(jobs.feeds_to_marts_run, reconciled=True))
+    assert report["reconciled_publish_gate"]["status"] == "done"
+    assert report["risk_portfolio_daily"]["status"] == "held"
+    assert not lake.stored(PORTFOLIO_MART).exists()
+
+
 def test_the_command_line_runs_a_job_with_typed_options(lake, tmp_path, settings):
     settings({"spark.sql.session.timeZone": "UTC"})
     r.write_tables(
