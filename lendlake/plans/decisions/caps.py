@@ -1,5 +1,7 @@
 """Daily caps on lending while an input is missing: enforcing and auditing them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.sql import exprs, literal
@@ -16,6 +18,8 @@ NO_BUREAU_POLICY = "degraded_no_bureau"
 POOL = ("as_of_date", "product_id")
 QUEUE_ORDER = ("requested_at", "decision_id")
 LIMITS = ("daily_count_cap", "daily_exposure_cap_aed", "per_decision_max_aed")
+# What a pool had used before the requests at hand.
+OPENING = ("opening_count", "opening_exposure")
 
 # A missing or negative amount takes a place but no exposure.
 CHARGED_AMOUNT = "greatest(requested_amount, 0)"
@@ -29,14 +33,25 @@ def admit(requests: DataFrame, catalogue: Catalogue, usage: DataFrame | None = N
     Each gets a verdict, the limits it was checked against and the usage after it. ``usage`` holds
     the ``count_used`` and ``exposure_used_aed`` of pools that earlier requests have drawn on.
     """
+    capped = with_caps(requests, catalogue, usage)
+    winners = admitted_requests(eligible_requests(capped), POOL, QUEUE_ORDER)
+    return explain_verdicts(capped, materialize(winners.select("decision_id")))
+
+
+def with_caps(
+    requests: DataFrame, catalogue: Catalogue, usage: DataFrame | None, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Each request's place in its pool and what it is charged, with ``LIMITS`` and ``OPENING``."""
     queue = requests.selectExpr(
+        *carry,
         *QUEUE_ORDER,
         f"{day_of('requested_at')} AS as_of_date",
         "product_id",
         f"{CHARGED_AMOUNT} AS charged",
     )
     if usage is None:
-        queue = queue.selectExpr("*", "0L AS opening_count", "0.00 AS opening_exposure")
+        nothing = "CAST(0 AS decimal(18,2))"
+        queue = queue.selectExpr("*", "0L AS opening_count", f"{nothing} AS opening_exposure")
     else:
         queue = lookup_join(queue, usage, POOL).selectExpr(
             *queue.columns,
@@ -44,19 +59,25 @@ def admit(requests: DataFrame, catalogue: Catalogue, usage: DataFrame | None = N
             "coalesce(exposure_used_aed, 0) AS opening_exposure",
         )
     caps = catalogue.entries("cap").where(f"policy_code = {literal(NO_BUREAU_POLICY)}")
-    capped = catalogue.with_entry(queue, "cap", caps, ["product_id"], "as_of_date").selectExpr(
+    return catalogue.with_entry(queue, "cap", caps, ["product_id"], "as_of_date").selectExpr(
         *queue.columns, *(f"cap.{limit}" for limit in LIMITS)
     )
 
-    eligible = capped.where("charged <= per_decision_max_aed").selectExpr(
+
+def eligible_requests(capped: DataFrame) -> DataFrame:
+    """The requests that are not too large by themselves, with the room that their pool has left."""
+    return capped.where("charged <= per_decision_max_aed").selectExpr(
         *POOL,
         *QUEUE_ORDER,
         "bigint(charged * 100) AS amount",
         "daily_count_cap - opening_count AS places",
         "bigint((daily_exposure_cap_aed - opening_exposure) * 100) AS budget",
     )
-    winners = admitted_requests(eligible, POOL, QUEUE_ORDER)
-    admitted = materialize(winners.selectExpr("decision_id", "true AS allowed"))
+
+
+def explain_verdicts(capped: DataFrame, winners: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Given the ids that got in, each request's verdict, its reason and the usage after it."""
+    admitted = winners.selectExpr("decision_id", "true AS allowed")
     judged = capped.join(admitted, "decision_id", "left").selectExpr(
         *capped.columns, "allowed IS TRUE AS allowed", "IF(allowed, charged, 0) AS granted"
     )
@@ -75,6 +96,7 @@ def admit(requests: DataFrame, catalogue: Catalogue, usage: DataFrame | None = N
         "CAST(opening_exposure + granted_before + granted AS decimal(18,2)) AS exposure_used_aed",
         "granted AS granted_aed",
         *LIMITS,
+        *carry,
     )
 
 

@@ -25,8 +25,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-# These keep stream state, which grows with every distinct message, on disk and off the heap.
 STREAM_SETTINGS = {
+    # Requests must time out even while no answer at all comes in.
+    "spark.sql.streaming.multipleWatermarkPolicy": "max",
+    # A join keeps its state in one store for each partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # State stays on disk and off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

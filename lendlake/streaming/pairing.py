@@ -1,111 +1,211 @@
 """Events of one stream waiting a limited time for their first answer from another.
 
-A stream-stream outer join would need a watermark, which drops late rows and withholds the last
-ones, and it would pair every waiting row of a hot key with every answer. Instead both streams are
-logged, and each micro-batch settles again just the waiting events that it can affect.
+A watermarked outer join pairs the two streams. It holds only what is recent, and reports an event
+that is still alone when its time is up. Two kinds of event do not go through it: late ones, which
+it would drop, and crowds under one key, which it would pair all with all. Those, and any event that
+may belong with one, are settled by an as-of join over the days around them in an archive of times.
+The earliest answer wins in the result, whichever way found it and whenever.
 """
 
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendlake.functions.sql import exprs, literal
 from lendlake.functions.times import day_of, elapsed
 from lendlake.operators.joins import lookup_join, prefilter
 from lendlake.operators.ordered import asof_join
+from lendlake.operators.picks import MergeRule, Pick
 from lendlake.plans.decisions.caps import NO_BUREAU_POLICY
 from lendlake.plans.ingest.bureau import bureau_records
+from lendlake.sources.folders import materialize, release
 from lendlake.sources.lake import Lake
 from lendlake.sources.store import TableSpec
+from lendlake.streaming.progress import observe_lag
+from lendlake.streaming.relay import Relay
 from lendlake.streaming.runner import run_stream
 
+# Time is cut into slots as long as the wait. More events of one key, slot and batch are a crowd.
+MAX_EVENTS_PER_SLOT = 32
+
 
 @dataclass(frozen=True)
 class Wait:
     """How long an event waits, whether an answer of the same instant counts, and what is stored.
 
-    ``columns`` are expressions over ``waiter``, ``key``, ``at``, ``answer`` and ``answered_at``.
+    An event is late if it is ``grace`` behind the newest. ``columns`` are expressions over
+    ``waiter``, ``key``, ``at``, ``answer`` and ``answered_at``; the first is the table's key.
     """
 
     name: str
     limit: timedelta
+    grace: timedelta
     strictly_later: bool
-    table: TableSpec
-    columns: tuple[str, ...]
+    table_name: str
+    columns: dict[str, str]
+
+    @property
+    def micros(self) -> int:
+        return self.limit // timedelta(microseconds=1)
+
+    @property
+    def in_time(self) -> str:
+        waited = "unix_micros(answered_at) - unix_micros(at)"
+        return f"{waited} BETWEEN {int(self.strictly_later)} AND {self.micros}"
+
+    @property
+    def table(self) -> TableSpec:
+        key, *values = self.columns
+        return TableSpec(self.table_name, (key,), merge=MergeRule(Pick(("rank",), tuple(values))))
+
+    @property
+    def timeouts(self) -> TableSpec:
+        """Each event that had no answer when its time was up, once, whatever comes later."""
+        return TableSpec(f"{self.table_name}_timeouts")
+
+    def rows(self, pairs: DataFrame) -> DataFrame:
+        """A row of the table for each waiting event, from its best pair."""
+        ranked = pairs.selectExpr(
+            *(f"{value} AS {name}" for name, value in self.columns.items()),
+            "struct(answer IS NULL AS unanswered, answered_at, answer) AS rank",
+        )
+        return self.table.merge.apply(ranked, self.table.key)
 
 
 FRAUD_CALLS = Wait(
     "fraud_calls",
-    timedelta(seconds=3),
+    limit=timedelta(seconds=3),
+    grace=timedelta(minutes=10),
     strictly_later=False,
-    table=TableSpec("silver/fraud_calls", key=("request_object_id",)),
-    columns=(
-        "waiter AS request_object_id",
-        "key AS decision_id",
-        "at AS requested_at",
-        "answer AS response_object_id",
-        f"{elapsed('at', 'answered_at', timedelta(milliseconds=1))} AS latency_ms",
-        "answer IS NOT NULL AS fraud_present",
-    ),
+    table_name="silver/fraud_calls",
+    columns={
+        "request_object_id": "waiter",
+        "decision_id": "key",
+        "requested_at": "at",
+        "response_object_id": "answer",
+        "latency_ms": elapsed("at", "answered_at", timedelta(milliseconds=1)),
+        "fraud_present": "answer IS NOT NULL",
+    },
 )
 BUREAU_ARRIVALS = Wait(
     "bureau_arrivals",
-    timedelta(days=7),
+    limit=timedelta(days=7),
+    grace=timedelta(days=2),
     strictly_later=True,
-    table=TableSpec("gold/reassessment_queue", key=("decision_id",)),
-    columns=(
-        "waiter AS decision_id",
-        "IF(answer IS NULL, 'unmatched', 'triggered') AS state",
-        "answer AS trigger_object_id",
-        "answered_at AS arrived_at",
-    ),
+    table_name="gold/reassessment_queue",
+    columns={
+        "decision_id": "waiter",
+        "state": "IF(answer IS NULL, 'unmatched', 'triggered')",
+        "trigger_object_id": "answer",
+        "arrived_at": "answered_at",
+    },
 )
 
 
-def await_answers(
-    lake: Lake, wait: Wait, waiters: DataFrame, answers: DataFrame, interval: str | None
-) -> DataFrame:
-    """Keep one row per event of ``(key, at, waiter)`` with its first of ``(key, at, answer)``.
-
-    An event is stored as unanswered at once, and corrected whenever an earlier answer turns up.
-    """
-    log = lake.stored(TableSpec(f"state/{wait.name}", partition_by=("day",)))
-    limit = wait.limit // timedelta(microseconds=1)
-
-    def settle(arrived: DataFrame, batch: str) -> None:
-        has_history = log.exists()
-        dated = arrived.selectExpr("*", f"{day_of('at')} AS day")
-        events, affected = log.append(dated, batch), "true"
-        if has_history:
-            first, last = events.agg(*exprs("unix_micros(min(at))", "unix_micros(max(at))")).first()
-            if first is None:
-                return
-            start, end = f"timestamp_micros({first - limit})", f"timestamp_micros({last + limit})"
-            in_reach = f"""
-                day >= {day_of(start)} AND day <= {day_of(end)} AND at >= {start} AND at <= {end}"""
-            events = prefilter(log.read().where(in_reach), events, "key")
-            affected = f"at <= timestamp_micros({last})"
+class _Pairing:
+    def __init__(self, lake: Lake, wait: Wait):
+        self._wait = wait
+        self._table, self._timeouts = lake.stored(wait.table), lake.stored(wait.timeouts)
+        self._archive = lake.stored(TableSpec(f"archive/{wait.name}", partition_by=("day",)))
+        self._detours = lake.stored(TableSpec(f"state/{wait.name}_detours"))
+        self._relay = Relay(lake, f"{wait.name}_join", wait.grace, self._join, self._record)
+
+    def route(self, arrived: DataFrame, batch: str) -> None:
+        """Store the waiting events, settle those that the join cannot, and hand it the others."""
+        events = self._archive.append(arrived.selectExpr("*", f"{day_of('at')} AS day"), batch)
+        slot = f"floor(unix_micros(at) / {self._wait.micros}BD)"
+        slotted = events.selectExpr("* EXCEPT (day)", f"bigint({slot}) AS slot")
+        late = self._relay.is_late("at")
+        routed = materialize(
+            lookup_join(slotted, self._near_detours(slotted), ["key", "slot"]).selectExpr(
+                *slotted.columns,
+                f"key IS NOT NULL AND NOT {late} AND bypassed IS NOT TRUE AS joins",
+                f"key IS NOT NULL AND ({late} OR bypassed IS NOT NULL) AS looks_up",
+            )
+        )
+        pairs = routed.where("waiter IS NOT NULL").selectExpr(
+            "waiter", "key", "at", "answer", "timestamp(NULL) AS answered_at"
+        )
+        if (around := self._around(routed.where("looks_up"))) is not None:
+            pairs = pairs.unionByName(self._answered(around.where("waiter IS NOT NULL"), around))
+        self._table.upsert(self._wait.rows(pairs), batch)
+        self._relay.send(routed.where("joins OR waiter IS NOT NULL").drop("looks_up"), batch)
+        release(routed)
+
+    def _near_detours(self, events: DataFrame) -> DataFrame:
+        """The keys' slots whose events have ``bypassed`` the join, and the slots next to those.
+
+        A slot is forgotten once every event that could belong with one of its own would be late.
+        """
+        irregular = f"count(*) > {MAX_EVENTS_PER_SLOT} OR {self._relay.is_late('min(at)')}"
+        slots = events.groupBy("key", "slot").agg(F.expr(f"{irregular} AS irregular"))
+        detours = slots.where("irregular AND key IS NOT NULL").drop("irregular")
+        if self._detours.exists():
+            detours = detours.union(self._detours.read()).distinct()
+        expired = f"(slot + 2) * {self._wait.micros} <= {self._relay.horizon}"
+        live = self._detours.replace(detours.where(f"({expired}) IS NOT TRUE"))
+        near = live.selectExpr("key", "slot centre", "explode(sequence(slot - 1, slot + 1)) slot")
+        return near.groupBy("key", "slot").agg(F.expr("bool_or(slot = centre) AS bypassed"))
+
+    def _join(self, events: DataFrame) -> DataFrame:
+        """An event that bypasses the join waits in a slot of its own, only to be timed out."""
+        waiting = events.where("waiter IS NOT NULL").selectExpr(
+            "waiter", "key", "at", "clock", "IF(joins, slot, xxhash64(waiter)) AS slot"
+        )
+        answers = events.where("answer IS NOT NULL").selectExpr(
+            "answer", "key answer_key", "clock answered_at", "explode(array(slot - 1, slot)) reach"
+        )
+        longest = f"INTERVAL {self._wait.micros} MICROSECONDS"
+        together = f"""key = answer_key AND slot = reach
+                       AND answered_at >= clock AND answered_at <= clock + {longest}"""
+        pairs = waiting.join(answers, F.expr(f"{together} AND {self._wait.in_time}"), "left")
+        return pairs.select("waiter", "key", "at", "answer", "answered_at")
+
+    def _record(self, pairs: DataFrame, batch: str) -> None:
+        if not (answered := pairs.where("answer IS NOT NULL")).isEmpty():
+            self._table.upsert(self._wait.rows(answered), batch)
+        expired = pairs.where("answer IS NULL")
+        if (around := self._around(expired)) is not None:
+            alone = expired.join(self._answered(expired, around), "waiter", "left_anti")
+            self._timeouts.append(self._wait.rows(alone).drop("rank"), batch)
+
+    def _around(self, events: DataFrame) -> DataFrame | None:
+        """The archived events that may belong with some given ones; None if none are given."""
+        first, last = events.agg(*exprs("unix_micros(min(at))", "unix_micros(max(at))")).first()
+        if first is None:
+            return None
+        reach = self._wait.micros
+        start, end = f"timestamp_micros({first - reach})", f"timestamp_micros({last + reach})"
+        days = f"day >= {day_of(start)} AND day <= {day_of(end)}"
+        archived = self._archive.read().where(f"{days} AND at >= {start} AND at <= {end}")
+        return prefilter(archived, events, "key")
+
+    def _answered(self, waiting: DataFrame, archived: DataFrame) -> DataFrame:
         nearest = asof_join(
-            events.where(f"waiter IS NOT NULL AND {affected}").drop("answer"),
-            events.where("answer IS NOT NULL").selectExpr("key", "at AS answered_at", "answer"),
+            waiting.select("waiter", "key", "at"),
+            archived.where("answer IS NOT NULL").selectExpr("key", "at AS answered_at", "answer"),
             on=["key"],
             row_id="waiter",
             row_time="at",
             mark_time="answered_at",
             forward=True,
-            strict=wait.strictly_later,
-        )
-        in_time = f"unix_micros(answered_at) - unix_micros(at) <= {limit}"
-        settled = nearest.selectExpr(
-            "* EXCEPT (answer, answered_at)",
-            f"IF({in_time}, answer, NULL) AS answer",
-            f"IF({in_time}, answered_at, NULL) AS answered_at",
+            strict=self._wait.strictly_later,
         )
-        lake.stored(wait.table).upsert(settled.selectExpr(*wait.columns), batch)
+        return nearest.where(self._wait.in_time)
 
-    events = waiters.unionByName(answers, allowMissingColumns=True)
-    return run_stream(lake, wait.name, events, settle, wait.table, interval)
+
+def await_answers(
+    lake: Lake, wait: Wait, waiters: DataFrame, answers: DataFrame, interval: str | None
+) -> DataFrame:
+    """Keep one row per event of ``(key, at, waiter)`` with its first of ``(key, at, answer)``.
+
+    An event is stored as unanswered at once, and corrected whenever an earlier answer turns up.
+    """
+    events = observe_lag(lake, waiters.unionByName(answers, allowMissingColumns=True), "at")
+    rows = run_stream(lake, wait.name, events, _Pairing(lake, wait).route, wait.table, interval)
+    return rows.select(*wait.columns)
 
 
 def stream_fraud_pairing(

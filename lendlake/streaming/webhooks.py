@@ -1,23 +1,36 @@
 """The screening webhook stream: intake, removal of repeats and the live screening table."""
 
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendlake.defaults import AS_OF
 from lendlake.functions.sql import exprs, literal
 from lendlake.functions.times import day_of
-from lendlake.operators.picks import MergeRule
+from lendlake.operators.joins import prefilter
+from lendlake.operators.picks import MergeRule, earliest_per_key
 from lendlake.plans.ingest.loading import OBJECT_FACTS
 from lendlake.plans.ingest.screenings import SCREENINGS, judge_deliveries
 from lendlake.session import concurrently
+from lendlake.sources.folders import small_frame
 from lendlake.sources.lake import Lake
 from lendlake.sources.store import TableSpec
-from lendlake.streaming.runner import run_stream
+from lendlake.streaming.progress import observe_lag, stream_progress
+from lendlake.streaming.relay import Relay
+from lendlake.streaming.runner import consume, run_stream
+
+# A message stays in Spark's state for at least this long.
+REMEMBERED_FOR = timedelta(days=7)
 
 ACCEPTED_BODIES = TableSpec("bronze/accepted_webhooks", partition_by=("ingest_date",))
 ACCEPTED_DELIVERIES = TableSpec("audit/accepted_webhooks")
 REFUSED_DELIVERIES = TableSpec("quarantine/refused_webhooks")
-DISTINCT_MESSAGES = TableSpec("bronze/distinct_webhooks")
+DISTINCT_MESSAGES = TableSpec(
+    "bronze/distinct_webhooks",
+    key=("event_id", "sha256_hex"),
+    columns="event_id string, sha256_hex string, object_id bigint, received_at timestamp",
+)
 DEAD_LETTERS = TableSpec("quarantine/screening_dead_letters")
 DELIVERY_COUNTS = TableSpec(
     "silver/screening_deliveries", key=("aml_event_id",), merge=MergeRule(summed=("deliveries",))
@@ -84,31 +97,57 @@ def stream_aml_dedupe(
 ) -> DataFrame:
     """Drop the byte-identical repeats of an at-least-once webhook stream; updates pass.
 
-    The messages seen stay in Spark's state store for good, on disk unless the session says
-    otherwise. They are tracked by an aggregate, because ``dropDuplicates`` would send a storm of
-    one message to a single task. A message is new while all its sightings are from one micro-batch.
+    Repeats within a micro-batch are folded first, so a storm of one message reaches no single task.
+    Recent messages are then recognised by Spark's state, which expires with the watermark, and
+    older ones by the keys in the stored table.
     """
     lake = Lake(spark, input_dir, output_dir)
-    sightings = (
+    messages, key = lake.stored(DISTINCT_MESSAGES), list(DISTINCT_MESSAGES.key)
+
+    def append_new(unseen: DataFrame, batch: str) -> None:
+        if not unseen.isEmpty():
+            forgotten = messages.read().where(relay.is_late("received_at"))
+            new = unseen.join(prefilter(forgotten, unseen, "sha256_hex"), key, "left_anti")
+            messages.append(new.withColumnRenamed("at", "received_at"), batch)
+
+    def without_recent(sightings: DataFrame) -> DataFrame:
+        return sightings.dropDuplicatesWithinWatermark(key)
+
+    def fold(sightings: DataFrame, batch: str) -> None:
+        relay.send(earliest_per_key(sightings, key, ["at", "object_id"]), batch)
+
+    relay = Relay(lake, "recent_webhooks", REMEMBERED_FOR, without_recent, append_new)
+    accepted = (
         judge_deliveries(_webhooks(lake, files_per_batch), lake.webhook_secret)
         .where("verdict = 'accepted'")
-        .selectExpr("*", "sha2(body, 256) AS sha256_hex", "current_timestamp() AS batch_time")
-        .groupBy("event_id", "sha256_hex")
-        .agg(
-            *exprs(
-                "min(struct(received_at, object_id)) AS first",
-                "min(batch_time) = max(batch_time) AS is_new",
-            )
-        )
+        .selectExpr("event_id", "sha2(body, 256) AS sha256_hex", "object_id", "received_at AS at")
     )
+    if not messages.exists():
+        messages.append(small_frame(spark, [], DISTINCT_MESSAGES.columns))
+    consume(lake, "webhook_dedupe", observe_lag(lake, accepted, "at"), fold, interval)
+    return messages.read()
+
+
+def _promote_screenings(
+    lake: Lake, files_per_batch: int | None, interval: str | None, as_of: datetime | None = None
+) -> DataFrame:
+    """Upsert the stream into the screening table, and return each event's number of deliveries."""
 
-    def append_new(rows: DataFrame, batch: str) -> None:
-        new = rows.where("is_new").selectExpr(
-            "event_id", "sha256_hex", "first.object_id", "first.received_at"
+    def promote(records: DataFrame, batch: str) -> None:
+        counts = records.where("error IS NULL").groupBy("aml_event_id").agg(
+            *exprs("count(*) AS deliveries")
+        )
+        refused = records.where("error IS NOT NULL").selectExpr("object_id", "received_at", "error")
+        concurrently(
+            lake.spark,
+            partial(lake.stored(SCREENINGS.table).upsert, SCREENINGS.merged(records), batch),
+            partial(lake.stored(DELIVERY_COUNTS).upsert, counts, batch),
+            partial(lake.stored(DEAD_LETTERS).append, refused, batch),
         )
-        lake.stored(DISTINCT_MESSAGES).append(new, batch)
 
-    return run_stream(lake, "webhook_dedupe", sightings, append_new, DISTINCT_MESSAGES, interval)
+    records = SCREENINGS.parse(lake, _webhooks(lake, files_per_batch))
+    observed = observe_lag(lake, records, "received_at", as_of)
+    return run_stream(lake, "screenings", observed, promote, DELIVERY_COUNTS, interval)
 
 
 def stream_aml_reconcile(
@@ -124,21 +163,32 @@ def stream_aml_reconcile(
     The table ends up as the batch job leaves it, in whatever order and batches deliveries come.
     """
     lake = Lake(spark, input_dir, output_dir)
-
-    def promote(records: DataFrame, batch: str) -> None:
-        counts = records.where("error IS NULL").groupBy("aml_event_id").agg(
-            *exprs("count(*) AS deliveries")
-        )
-        refused = records.where("error IS NOT NULL").selectExpr("object_id", "received_at", "error")
-        concurrently(
-            spark,
-            partial(lake.stored(SCREENINGS.table).upsert, SCREENINGS.merged(records), batch),
-            partial(lake.stored(DELIVERY_COUNTS).upsert, counts, batch),
-            partial(lake.stored(DEAD_LETTERS).append, refused, batch),
-        )
-
-    records = SCREENINGS.parse(lake, _webhooks(lake, files_per_batch))
-    counts = run_stream(lake, "screenings", records, promote, DELIVERY_COUNTS, interval)
+    counts = _promote_screenings(lake, files_per_batch, interval)
     return SCREENINGS.loaded(lake).join(counts, "aml_event_id").selectExpr(
         "aml_event_id", "full_name", "dob", "screening_ts", "status", "raw_object_id", "deliveries"
     )
+
+
+def stream_promotion_lag(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: datetime = AS_OF,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Promote the waiting webhooks, and report the lag and backlog of every micro-batch so far.
+
+    The figures are gathered as the rows pass, so nothing is read twice. ``backlog`` counts the
+    deliveries that had waited longer than the limit, ten minutes unless the session sets another.
+    """
+    lake = Lake(spark, input_dir, output_dir)
+    _promote_screenings(lake, files_per_batch, None, as_of)
+    return stream_progress(lake).where("stream = 'screenings'").selectExpr(
+        "batch_id",
+        "arrivals AS deliveries",
+        "backlog",
+        "lag_minutes",
+        "least_lag_minutes",
+        "backlog = 0 AS on_time",
+    )

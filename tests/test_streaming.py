@@ -159,5 +159,5 @@ def test_caps_follow_request_time_whatever_the_order_of_files(lake, run, stored,
 def test_stream_state_is_on_disk_without_a_change_to_the_session(lake, run):
     r.write_tables(lake.input_dir, bronze_objects=[r.screening("e1")])
     run(jobs.stream_aml_dedupe)
-    assert "RocksDB" in lake.folder("checkpoints/webhook_dedupe/offsets").read_text("0")
+    assert "RocksDB" in lake.folder("checkpoints/recent_webhooks/offsets").read_text("0")
     assert "RocksDB" not in lake.spark.conf.get("spark.sql.streaming.stateStore.providerClass")
