@@ -1,5 +1,8 @@
 """Credit bureau XML files: one report per person and batch."""
 
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
+from itertools import chain
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -10,9 +13,12 @@ from lendlake.functions.identifiers import has_format
 from lendlake.functions.sql import literal, with_computed
 from lendlake.functions.times import read_time
 from lendlake.operators.picks import MergeRule, Pick
+from lendlake.plans.ingest.drop_folders import MAX_BODY_BYTES, BlockParser, load_folder
 from lendlake.plans.ingest.loading import Feed, load_feed
+from lendlake.sources.file_blocks import stream_files
+from lendlake.sources.folders import materialize
 from lendlake.sources.lake import Lake
-from lendlake.sources.landed_files import read_landed_files
+from lendlake.sources.landed_files import DropFolder
 from lendlake.sources.store import TableSpec
 
 FILE_SCHEMA = """struct<
@@ -20,6 +26,8 @@ FILE_SCHEMA = """struct<
     report_ts string,
     subjects array<struct<emirates_id string, score string, flags array<string>>>>"""
 
+_MALFORMED = (ElementTree.ParseError, ValueError, LookupError)
+
 # The flags that the bureau has registered.
 DELINQUENCY_FLAGS = ("Dpd30Plus", "Dpd60Plus")
 
@@ -33,9 +41,7 @@ REPORT_COLUMNS = (
 )
 
 
-def _read_xml(bodies: pa.Array) -> pa.Array:
-    """Spark's XML functions neither find elements at any depth nor survive a malformed file."""
-
+def _subjects(tree: ElementTree.Element) -> list[tuple]:
     def subject(element: ElementTree.Element) -> tuple:
         holder = element.find("Delinquencies")
         flags = {} if holder is None else {flag.tag: (flag.text or "").strip() for flag in holder}
@@ -45,14 +51,23 @@ def _read_xml(bodies: pa.Array) -> pa.Array:
             sorted(f"{tag}={text}" for tag, text in flags.items()),
         )
 
+    return [subject(element) for element in tree.iter("Subject")]
+
+
+def _heading(attributes: Mapping[str, str]) -> tuple:
+    return attributes.get("batchId") or None, attributes.get("reportTs") or None
+
+
+def _read_xml(bodies: pa.Array) -> pa.Array:
+    """Spark's XML functions neither find elements at any depth nor survive a malformed file."""
+
     def file(body: bytes) -> tuple | None:
         try:
             # Bodies are UTF-8, whatever encoding they declare.
             root = ElementTree.fromstring(body, ElementTree.XMLParser(encoding="utf-8"))
-        except (ElementTree.ParseError, ValueError, LookupError):
+        except _MALFORMED:
             return None
-        subjects = [subject(element) for element in root.iter("Subject")]
-        return root.get("batchId") or None, root.get("reportTs") or None, subjects
+        return *_heading(root.attrib), _subjects(root)
 
     text = pa.string()
     subject_type = pa.struct({"emirates_id": text, "score": text, "flags": pa.list_(text)})
@@ -60,6 +75,48 @@ def _read_xml(bodies: pa.Array) -> pa.Array:
     return pa.array([file(body) for body in bodies.to_pylist()], file_type)
 
 
+class _SubjectCollector:
+    """A parser's target that builds a tree of one subject at a time, and of nothing else."""
+
+    def __init__(self) -> None:
+        self.heading, self.subjects = None, []
+        self._tree, self._depth = ElementTree.TreeBuilder(), 0
+
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
+        self.heading = self.heading or _heading(attributes)
+        if self._depth or tag == "Subject":
+            self._tree.start(tag, attributes)
+            self._depth += 1
+
+    def data(self, text: str) -> None:
+        if self._depth:
+            self._tree.data(text)
+
+    def end(self, tag: str) -> None:
+        if self._depth:
+            element, self._depth = self._tree.end(tag), self._depth - 1
+            if not self._depth:
+                self.subjects += _subjects(element)
+                self._tree = ElementTree.TreeBuilder()
+
+
+def read_xml_blocks(blocks: Iterable[bytes]) -> Iterator[dict]:
+    """A file in parts, each with the number of subjects before it. A malformed one ends in null."""
+    target, earlier = _SubjectCollector(), 0
+    parser = ElementTree.XMLParser(target=target, encoding="utf-8")
+    try:
+        for step in chain((partial(parser.feed, block) for block in blocks), [parser.close]):
+            step()
+            if subjects := target.subjects:
+                yield {"earlier": earlier, "file": (*target.heading, subjects)}
+                target.subjects, earlier = [], earlier + len(subjects)
+    except _MALFORMED:
+        yield {"earlier": 0, "file": None}
+    else:
+        if not earlier:
+            yield {"earlier": 0, "file": (*target.heading, [])}
+
+
 def flag_name(flag: str) -> str:
     """The element name in a ``Tag=text`` delinquency flag."""
     return f"regexp_extract({flag}, {literal(r'^(?:\{[^}]*\})?[^=]*')}, 0)"
@@ -78,12 +135,14 @@ def bureau_files(objects: DataFrame) -> DataFrame:
         "object_id",
         "received_at",
         F.explode(F.array(F.arrow_udf(_read_xml, FILE_SCHEMA)(F.expr("binary(body)")))),
-    ).toDF("object_id", "received_at", "file")
+    )
+    return _judged(parsed.toDF("object_id", "received_at", "file"))
+
+
+def _judged(parsed: DataFrame) -> DataFrame:
     return with_computed(parsed, report_ts=read_time("file.report_ts")).selectExpr(
-        "object_id",
-        "received_at",
+        "* EXCEPT (file)",
         "file.batch_id",
-        "report_ts",
         "file.subjects",
         """CASE WHEN file IS NULL THEN 'malformed_xml'
                 WHEN report_ts IS NULL AND file.report_ts IS NOT NULL THEN 'unreadable_report_ts'
@@ -93,7 +152,20 @@ def bureau_files(objects: DataFrame) -> DataFrame:
 
 def bureau_records(objects: DataFrame) -> DataFrame:
     """One record per subject of a readable file, and one for each file that is not readable."""
-    subjects = bureau_files(objects).selectExpr(
+    return _records(bureau_files(objects).selectExpr("*", "0 AS earlier"))
+
+
+def _records_of_blocks(objects: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Only its end shows that a file is well-formed, so its subjects are stored until then."""
+    parts = materialize(stream_files(blocks, read_xml_blocks, f"earlier int, file {FILE_SCHEMA}"))
+    malformed = parts.where("file IS NULL")
+    kept = parts.join(F.broadcast(malformed), "object_id", "left_anti").unionByName(malformed)
+    dated = kept.join(F.broadcast(objects.select("object_id", "received_at")), "object_id")
+    return _records(_judged(dated).where("error IS NULL OR earlier = 0"))
+
+
+def _records(parts: DataFrame) -> DataFrame:
+    subjects = parts.selectExpr(
         "* EXCEPT (subjects)",
         "posexplode(IF(error IS NULL, subjects, array(NULL))) AS (position, subject)",
     )
@@ -101,7 +173,7 @@ def bureau_records(objects: DataFrame) -> DataFrame:
     return subjects.selectExpr(
         "object_id",
         "received_at",
-        "position",
+        "earlier + position AS position",
         "coalesce(error, IF(subject.emirates_id IS NULL, 'missing_emirates_id', NULL)) AS error",
         "subject.emirates_id",
         "coalesce(batch_id, 'UNKNOWN') AS bureau_batch_id",
@@ -142,8 +214,19 @@ def bureau_xml_ingest(
 
 
 def bureau_folder_ingest(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    incremental: bool = False,
+    max_body_bytes: int = MAX_BODY_BYTES,
 ) -> DataFrame:
-    """Load the bureau's ``*.xml`` files from a drop folder into the report table."""
-    files = read_landed_files(spark, input_dir, "aecb", "*.xml")
-    return load_feed(Lake(spark, input_dir, output_dir), BUREAU, files).selectExpr(*REPORT_COLUMNS)
+    """Load the bureau's ``*.xml`` files from a drop folder into the report table.
+
+    A file of over ``max_body_bytes`` is parsed subject by subject, in bounded memory. If
+    ``incremental``, a checkpoint tells which paths are new, and a replaced file is not read again.
+    """
+    folder = DropFolder(spark, input_dir, "*.xml", "'aecb'", max_body_bytes=max_body_bytes)
+    large_files = BlockParser("</Subject>", _records_of_blocks)
+    lake = Lake(spark, input_dir, output_dir)
+    return load_folder(lake, BUREAU, folder, incremental, large_files).selectExpr(*REPORT_COLUMNS)

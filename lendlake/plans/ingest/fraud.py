@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.documents import number_at, string_at, strings_at, with_json_object
 from lendlake.operators.picks import MergeRule, Pick
+from lendlake.plans.ingest.drop_folders import load_folder
 from lendlake.plans.ingest.loading import Feed, load_feed
 from lendlake.sources.lake import Lake
-from lendlake.sources.landed_files import read_landed_files
+from lendlake.sources.landed_files import DropFolder
 from lendlake.sources.store import TableSpec
 
 # What each half of a call contributes, with the JSON type declared for each field.
@@ -118,9 +119,13 @@ def fraud_folder_ingest(
     output_dir: str | None = None,
     *,
     provider_name: str | None = None,
+    incremental: bool = False,
 ) -> DataFrame:
-    """Load ``decision_id=<id>/request*.json`` and ``response*.json`` files into the score table."""
-    requests = read_landed_files(spark, input_dir, "fraud_req", "request*.json", provider_name)
-    responses = read_landed_files(spark, input_dir, "fraud_res", "response*.json", provider_name)
+    """Load ``decision_id=<id>/request*.json`` and ``response*.json`` files into the score table.
+
+    If ``incremental``, a checkpoint tells which paths are new; replaced files are not read again.
+    """
+    source = "IF(path RLIKE '/request[^/]*$', 'fraud_req', 'fraud_res')"
+    folder = DropFolder(spark, input_dir, "{request,response}*.json", source, provider_name)
     lake = Lake(spark, input_dir, output_dir)
-    return load_feed(lake, FRAUD, requests.unionByName(responses)).selectExpr(*SCORE_COLUMNS)
+    return load_folder(lake, FRAUD, folder, incremental).selectExpr(*SCORE_COLUMNS)

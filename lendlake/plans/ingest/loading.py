@@ -151,23 +151,39 @@ def load_feed(
 ) -> DataFrame:
     """Load the objects that have not been loaded yet and return the whole conformed table.
 
-    Objects enter the ledger last and every earlier step can be repeated, so a stopped load is
-    simply run again. With nothing new, nothing is written.
+    With nothing new, nothing is written.
     """
     objects = feed.objects(lake) if objects is None else objects
     ledger = lake.stored(feed.ledger)
     pending = unprocessed(objects, ledger, max_objects)
     if pending is None:
         return feed.as_loaded(lake)
+    facts = pending.selectExpr(*OBJECT_FACTS)
+    store_load(lake, feed, feed.parse(lake, pending), facts, feed.raw, pending)
+    return feed.loaded(lake)
+
 
+def store_load(
+    lake: Lake,
+    feed: Feed,
+    records: DataFrame,
+    facts: DataFrame,
+    raw_table: TableSpec,
+    raw: DataFrame,
+) -> None:
+    """Store some objects' records, errors and, if the feed keeps it, ``raw`` content, as one run.
+
+    Their ``facts`` enter the ledger last and every earlier step can be repeated, so a stopped load
+    is simply run again.
+    """
     with lake.runs.record(feed.name, parser_version=__version__) as run:
         run_id = f"{literal(run.run_id)} AS run_id"
-        records = feed.parse(lake, pending).persist()
+        records.persist()
 
         def keep_raw() -> None:
             if feed.raw_date_column:
                 day = f"{day_of('received_at')} AS {feed.raw_date_column}"
-                lake.stored(feed.raw).insert_absent(pending.selectExpr("*", day))
+                lake.stored(raw_table).insert_absent(raw.selectExpr("*", day))
 
         def conform() -> None:
             table = lake.stored(feed.table)
@@ -182,10 +198,9 @@ def load_feed(
         try:
             concurrently(lake.spark, keep_raw, conform)
             counts = records.where("error IS NULL").groupBy("object_id").count()
-            listed = pending.selectExpr(*OBJECT_FACTS, run_id).join(counts, "object_id", "left")
-            ledger.append(
+            listed = facts.selectExpr("*", run_id).join(counts, "object_id", "left")
+            lake.stored(feed.ledger).append(
                 listed.selectExpr("* EXCEPT (count)", "coalesce(count, 0) AS record_count")
             )
         finally:
             records.unpersist()
-    return feed.loaded(lake)

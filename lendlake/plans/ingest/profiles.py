@@ -3,16 +3,19 @@
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendlake.functions.delimited import csv_fields, csv_records
 from lendlake.functions.identifiers import UUID_FORMAT, has_format
-from lendlake.functions.sql import labels_where, literals, map_of, struct_of, with_computed
+from lendlake.functions.sql import labels_where, literal, literals, map_of, struct_of, with_computed
 from lendlake.functions.times import read_date, read_time
+from lendlake.operators.csv_blocks import records_of_blocks
 from lendlake.operators.picks import MergeRule, Pick
+from lendlake.plans.ingest.drop_folders import MAX_BODY_BYTES, BlockParser, load_folder
 from lendlake.plans.ingest.loading import Feed, load_feed
 from lendlake.sources.folders import materialize
 from lendlake.sources.lake import Lake
-from lendlake.sources.landed_files import read_landed_files
+from lendlake.sources.landed_files import DropFolder
 from lendlake.sources.store import TableSpec
 
 # The columns of an export, in order, and the know-your-customer statuses that are registered.
@@ -27,17 +30,31 @@ def export_lines(objects: DataFrame) -> DataFrame:
     The header is at position 0, so every file has a row. It is the only row of a file whose header
     does not begin with the expected columns.
     """
-    files = with_computed(
-        objects, records=csv_records("body"), snapshot_date=read_date("external_id")
+    headed = _with_header(with_computed(objects, records=csv_records("body")), "get(records, 0)")
+    return _lines(
+        headed.selectExpr(
+            "*", "posexplode(IF(header_ok, records, array(get(records, 0)))) AS (position, record)"
+        )
     )
-    headed = with_computed(files, header=csv_fields("get(records, 0)")).selectExpr(
+
+
+def _lines_of_blocks(objects: DataFrame, blocks: DataFrame) -> DataFrame:
+    records = materialize(records_of_blocks(blocks))
+    firsts = objects.join(records.where("position = 0"), "object_id")
+    headers = F.broadcast(_with_header(firsts, "record").drop("position", "record"))
+    return _lines(records.join(headers, "object_id").where("header_ok OR position = 0"))
+
+
+def _with_header(files: DataFrame, record: str) -> DataFrame:
+    headed = with_computed(files, header=csv_fields(record), snapshot_date=read_date("external_id"))
+    return headed.selectExpr(
         "*",
         "array_size(header) AS width",
         f"slice(header, 1, {len(HEADER)}) <=> array({literals(HEADER)}) AS header_ok",
     )
-    records = headed.selectExpr(
-        "*", "posexplode(IF(header_ok, records, array(get(records, 0)))) AS (position, record)"
-    )
+
+
+def _lines(records: DataFrame) -> DataFrame:
     return with_computed(records, fields=csv_fields("record")).selectExpr(
         "object_id",
         "received_at",
@@ -52,7 +69,11 @@ def export_lines(objects: DataFrame) -> DataFrame:
 
 def profile_records(objects: DataFrame) -> DataFrame:
     """One typed record per profile line. A rejected one keeps its text for the quarantine."""
-    lines = export_lines(objects).where("position > 0 OR error IS NOT NULL")
+    return _typed(export_lines(objects))
+
+
+def _typed(lines: DataFrame) -> DataFrame:
+    lines = lines.where("position > 0 OR error IS NOT NULL")
     typed = with_computed(lines, birth_date=read_date("dob"), effective=read_time("effective_ts"))
     judged = with_computed(
         typed,
@@ -102,11 +123,23 @@ def profile_load(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
 
 def profile_folder_load(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    incremental: bool = False,
+    max_body_bytes: int = MAX_BODY_BYTES,
 ) -> DataFrame:
-    """Load ``snapshot_date=<day>/*.csv`` files from a folder into the profile table."""
-    files = read_landed_files(spark, input_dir, "internal_profile", "*.csv")
-    profiles = load_feed(Lake(spark, input_dir, output_dir), PROFILES, files)
+    """Load ``snapshot_date=<day>/*.csv`` files from a folder into the profile table.
+
+    A file of over ``max_body_bytes`` is split among tasks, with the same rows and errors. If
+    ``incremental``, a checkpoint tells which paths are new, and a replaced file is not read again.
+    """
+    source = literal(PROFILES.name)
+    folder = DropFolder(spark, input_dir, "*.csv", source, max_body_bytes=max_body_bytes)
+    large_files = BlockParser("\n", lambda files, blocks: _typed(_lines_of_blocks(files, blocks)))
+    lake = Lake(spark, input_dir, output_dir)
+    profiles = load_folder(lake, PROFILES, folder, incremental, large_files)
     return profiles.selectExpr(*HEADER, "raw_object_id")
 
 

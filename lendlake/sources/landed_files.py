@@ -1,8 +1,7 @@
 """Raw files dropped into a folder, seen as rows of the ``bronze_objects`` table."""
 
-from urllib.parse import unquote
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,42 +13,88 @@ from lendlake.sources.schemas import INPUT_SCHEMAS
 _EXTERNAL_ID_FOLDER = r".*/(?:batch_id|decision_id|event_id|snapshot_date)=([^/]+)/"
 _FILE_STEM = r"([^/]+)\.[^./]+$"
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
-def read_landed_files(
-    spark: SparkSession, folder: str, source: str, pattern: str, provider_name: str | None = None
-) -> DataFrame:
-    """One raw object per file below ``folder`` whose name matches ``pattern``.
 
-    The external id comes from a folder such as ``decision_id=D1``, else from the file's name.
-    A file that is replaced gets a new object id, and so is loaded again as a later version.
+def plain_path(uri: str) -> str:
+    """A file's URI as the path that Spark's reader of whole files gives it."""
+    return f"replace(url_decode(replace({uri}, '+', '%2B')), ':///', ':/')"
+
+
+@dataclass(frozen=True)
+class DropFolder:
+    """The files below ``path`` whose names match ``pattern``, one raw object each, with ``length``.
+
+    ``source`` is SQL, which may read a file's ``path``. The external id comes from a folder such as
+    ``decision_id=D1``, else from the file's name. Past ``max_body_bytes`` the body is null.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter=pattern)
-        .load(str(folder))
-    )
-    return files.unionByName(_empty_files(files)).selectExpr(
-        "xxhash64(path, modificationTime, length) AS object_id",
-        f"{literal(source)} AS source",
-        "path AS object_key",
-        f"""coalesce(nullif(regexp_extract(path, {literal(_EXTERNAL_ID_FOLDER)}), ''),
-                     regexp_extract(path, {literal(_FILE_STEM)})) AS external_id""",
-        "modificationTime AS received_at",
-        f"string({literal(provider_name)}) AS provider_name",
-        "string(content) AS body",
-    ).to(StructType.fromDDL(INPUT_SCHEMAS["bronze_objects"]))
-
-
-def _empty_files(files: DataFrame) -> DataFrame:
-    """The files of no bytes, which are in Spark's listing but which its reader skips."""
-    spark = files.sparkSession
-    listed = [unquote(uri).replace(":///", ":/") for uri in files.inputFiles()]
-    paths = spark.createDataFrame(pa.table({"path": pa.array(listed, pa.string())}))
-    found = []
-    for (path,) in paths.join(files.select("path"), "path", "left_anti").toLocalIterator():
-        parent, _, name = path.rpartition("/")
-        if not (folder := Folder(spark, parent)).size(name):
-            found.append({"path": path, "millis": folder.modified_millis(name)})
-    return small_frame(spark, found, "path string, millis bigint").selectExpr(
+
+    spark: SparkSession
+    path: str
+    pattern: str
+    source: str
+    provider_name: str | None = None
+    max_body_bytes: int = 2**31 - 1
+
+    def scan(self) -> DataFrame:
+        """All files. One that is replaced gets a new object id, and so is a later version."""
+        files = self._load(self.spark.read)
+        return self._objects(self._bounded(files).unionByName(self._empty_files(files)))
+
+    def stream(self, files_per_batch: int) -> DataFrame:
+        """Each path once, oldest first. Empty files are not in it; see ``skipped``."""
+        # By default Spark skips a file that is a week older than the newest one it has seen.
+        options = {"maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch}
+        return self._objects(self._bounded(self._load(self.spark.readStream.options(**options))))
+
+    def skipped(self, checkpoint: str, batch_id: int, read: DataFrame) -> DataFrame:
+        """The empty files of a micro-batch: those in the stream's log that gave no row."""
+        log = self.spark.read.schema("path string, timestamp bigint, batchId bigint")
+        entries = log.json(f"{checkpoint}/sources/0/{{{batch_id},{batch_id}.compact}}")
+        listed = entries.where(f"batchId = {batch_id}").selectExpr(
+            f"{plain_path('path')} AS path", "timestamp AS millis"
+        )
+        unread = listed.join(read.selectExpr("object_key AS path"), "path", "left_anti")
+        return self._objects(_without_bytes(unread))
+
+    def _load(self, reader) -> DataFrame:
+        options = {"recursiveFileLookup": True, "pathGlobFilter": self.pattern}
+        return reader.load(str(self.path), "binaryFile", _FILE_COLUMNS, **options)
+
+    def _bounded(self, files: DataFrame) -> DataFrame:
+        """The filter on the length reaches the reader, which then does not open a large file."""
+        large = files.where(f"length > {self.max_body_bytes}").drop("content")
+        small = files.where(f"length <= {self.max_body_bytes}")
+        return small.unionByName(large, allowMissingColumns=True)
+
+    def _empty_files(self, files: DataFrame) -> DataFrame:
+        """The files that Spark lists but does not read. Only they pass through Python."""
+        jvm, found = self.spark._jvm, []
+        uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+        strings = jvm.org.apache.spark.sql.Encoders.STRING()
+        listing = self.spark._jsparkSession.createDataset(uris, strings).toDF()
+        paths = DataFrame(listing, self.spark).selectExpr(f"{plain_path('value')} AS path")
+        for (path,) in paths.join(files.select("path"), "path", "left_anti").toLocalIterator():
+            parent, _, name = path.rpartition("/")
+            if not (folder := Folder(self.spark, parent)).size(name):
+                found.append({"path": path, "millis": folder.modified_millis(name)})
+        return _without_bytes(small_frame(self.spark, found, "path string, millis bigint"))
+
+    def _objects(self, files: DataFrame) -> DataFrame:
+        return files.selectExpr(
+            "xxhash64(path, modificationTime, length) AS object_id",
+            f"{self.source} AS source",
+            "path AS object_key",
+            f"""coalesce(nullif(regexp_extract(path, {literal(_EXTERNAL_ID_FOLDER)}), ''),
+                         regexp_extract(path, {literal(_FILE_STEM)})) AS external_id""",
+            "modificationTime AS received_at",
+            f"string({literal(self.provider_name)}) AS provider_name",
+            "string(content) AS body",
+            "length",
+        ).to(StructType.fromDDL(f"{INPUT_SCHEMAS['bronze_objects']}, length bigint"))
+
+
+def _without_bytes(paths: DataFrame) -> DataFrame:
+    return paths.selectExpr(
         "path", "timestamp_millis(millis) AS modificationTime", "0L AS length", "X'' AS content"
     )
