@@ -69,3 +69,33 @@ def shift_from_baseline(values: DataFrame, baseline: str, bin_edges: Iterable[fl
             "max(gap) AS ks", "sum((own_share - base_share) * ln(own_share / base_share)) AS psi"
         )
     )
+
+
+def trailing_shift(
+    rows: DataFrame, period: str, cell: str, cells: int, baseline_periods: int, **values: str
+) -> DataFrame:
+    """Compare each period's rows with those of the periods before it, pooled.
+
+    ``cell`` numbers each row's combination of features from 0 to below ``cells``. Gives ``n``, the
+    stability index ``psi`` over the cells, and for each of ``values`` its mean and the baseline's,
+    as ``base_<name>``. Periods without rows are skipped, and a short baseline gives nulls. One
+    aggregate leaves a row per period, so the single window after it is bounded by the calendar.
+    """
+    sums = {"n": "1", **values, **{f"_cell{at}": f"int({cell} = {at})" for at in range(cells)}}
+    totals = rows.groupBy(period).agg(*exprs(*(f"sum({sql}) {name}" for name, sql in sums.items())))
+    before = f"OVER (ORDER BY {period} ROWS BETWEEN {baseline_periods} PRECEDING AND 1 PRECEDING)"
+    base_n = f"IF(count(*) {before} = {baseline_periods}, sum(n) {before}, NULL)"
+    means = totals.selectExpr(
+        period,
+        "n",
+        *(f"{name} / n AS {name}" for name in sums if name != "n"),
+        *(f"sum({name}) {before} / {base_n} AS base_{name}" for name in sums),
+    )
+
+    def share(column: str) -> str:
+        return f"greatest({column}, {literal(LEAST_BIN_SHARE)})"
+
+    pairs = ((share(f"_cell{at}"), share(f"base__cell{at}")) for at in range(cells))
+    psi = " + ".join(f"({own} - {base}) * ln({own} / {base})" for own, base in pairs)
+    bases = (f"base_{name}" for name in values)
+    return means.selectExpr(period, "n", *values, *bases, f"IF(base_n > 0, {psi}, NULL) AS psi")

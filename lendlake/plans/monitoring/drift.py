@@ -7,8 +7,14 @@ from lendlake.functions.documents import members_at, with_json_object
 from lendlake.functions.sql import exprs, literal, literals, map_of
 from lendlake.functions.times import day_of, month_of
 from lendlake.operators.baselines import with_preceding_days
-from lendlake.operators.distributions import shift_from_baseline
-from lendlake.plans.decisions.evidence import JSON_MEMBERS, all_snapshots, with_signals
+from lendlake.operators.distributions import shift_from_baseline, trailing_shift
+from lendlake.plans.decisions.evidence import (
+    JSON_MEMBERS,
+    VALID_FRAUD_SCORE,
+    all_snapshots,
+    signals_at_approval,
+    with_signals,
+)
 from lendlake.plans.ingest.bureau import BUREAU, DELINQUENCY_FLAGS, bureau_files, flag_name
 from lendlake.plans.ingest.fraud import FRAUD, REASON_CODES, RISK_BANDS
 from lendlake.plans.ingest.profiles import KYC_STATUSES, PROFILES
@@ -136,6 +142,58 @@ def input_distribution_shift(
     return shifts.withColumnRenamed("period", "month")
 
 
+def correlated_drift(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    baseline_days: int = 28,
+    warn_from_psi: float = 0.25,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Watch approvals and fraud scores together, and page when both rise in a changed population.
+
+    Each can look normal alone while the approvals move to riskier applicants. ``joint_psi`` is the
+    stability index over approved or not, crossed with score bins of 100 points, against the
+    preceding days that have decisions. Every day is logged, once under a given ``run_id``.
+    """
+    lake = Lake(spark, input_dir, output_dir)
+    scores = signals_at_approval(all_snapshots(lake), "fraud_score")
+    score_bin = " + ".join(f"int(fraud_score >= {edge})" for edge in PSI_BIN_EDGES)
+    scored = lake.table("decisions").join(scores, "decision_id")
+    placed = scored.where(f"{VALID_FRAUD_SCORE} IS NOT NULL").selectExpr(
+        f"{day_of('requested_at')} AS day",
+        "fraud_score",
+        "int(decision_status = 'approved') AS approved",
+        f"2 * ({score_bin}) + approved AS cell",
+    )
+    cells = 2 * (len(PSI_BIN_EDGES) + 1)
+    means = {"approval_rate": "approved", "mean_score": "fraud_score"}
+    shifts = trailing_shift(placed, "day", "cell", cells, baseline_days, **means).selectExpr(
+        "day",
+        "n",
+        *means,
+        "round(approval_rate - base_approval_rate, 6) AS approval_shift",
+        "round(mean_score - base_mean_score, 6) AS score_shift",
+        "psi AS joint_psi",
+        f"""CASE WHEN (psi >= {literal(warn_from_psi)}) IS NOT TRUE THEN 'info'
+                 WHEN approval_shift > 0 AND score_shift > 0 THEN 'page'
+                 ELSE 'warn' END AS severity""",
+    )
+    return log_findings(
+        lake.stored(ANOMALY_LOG),
+        shifts,
+        run_id,
+        once_as="correlated_drift",
+        detector_id="'approvals_by_fraud_score'",
+        method="'joint_psi'",
+        severity="severity",
+        observed_value="approval_rate",
+        baseline_value="approval_rate - approval_shift",
+        score="joint_psi",
+    )
+
+
 def model_version_shrinkage(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

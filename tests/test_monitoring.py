@@ -214,7 +214,30 @@ def test_a_dry_run_names_each_failing_clause_and_refuses_what_it_cannot_check(la
         (2, "/properties/c/then/maxLength"),
         (3, "/properties/c/else/minProperties"),
     ]
-    assert [tuple(row.values())[2:] for row in stored(VALIDATION_TOTALS)] == [(3, 2, 0)]
+    assert [tuple(row.values())[-3:] for row in stored(VALIDATION_TOTALS)] == [(3, 2, 0)]
     for schema in ('{"items": {"maxLenght": 1}}', '{"$ref": "#"}', "{"):
         with pytest.raises(ValueError, match="cannot be checked"):
             run(jobs.schema_change_dry_run, schema=schema)
+
+
+def test_approvals_moving_to_riskier_applicants_warn_and_rising_with_them_page(lake, run, stored):
+    usual = [("approved", 100), ("declined", 900)]
+    swapped = [("declined", 100), ("approved", 900)]
+    days = [usual, usual, usual, swapped, [("approved", 1000), ("approved", 1001)]]
+    decisions, snapshots = [], []
+    for day, requests in enumerate(days, 1):
+        for status, score in requests:
+            name, inputs = f"{day}-{score}", json.dumps({"fraud": {"score": score}})
+            decisions.append(r.decision(name, f"2025-06-0{day}", decision_status=status))
+            snapshots.append(r.snapshot(name, name, inputs=inputs))
+    r.write_tables(lake.input_dir, decisions=decisions, decision_snapshots=snapshots)
+    for _ in range(2):
+        found = run(jobs.correlated_drift, baseline_days=2, run_id="once")
+    assert sorted((row["day"].day, row["score_shift"], row["severity"]) for row in found) == [
+        (1, None, "info"),
+        (2, None, "info"),
+        (3, 0, "info"),
+        (4, 0, "warn"),
+        (5, 500, "page"),
+    ]
+    assert len(stored(ANOMALY_LOG)) == 5
