@@ -15,6 +15,7 @@ from lendlake.plans.decisions.snapshots import (
     decision_snapshot_write,
     snapshot_chain_heads,
 )
+from lendlake.plans.decisions.verdicts import decision_quality_evidence, decision_time_gate
 from lendlake.plans.flow import feeds_to_marts_run
 from lendlake.plans.identity.groups import identity_components
 from lendlake.plans.identity.keys import identity_keys_normalize, identity_observations_build
@@ -40,6 +41,7 @@ from lendlake.plans.models.linkage import identity_probabilistic_match
 from lendlake.plans.models.outliers import decision_outlier_scores
 from lendlake.plans.models.volume_forecast import decision_volume_forecast
 from lendlake.plans.monitoring.drift import (
+    correlated_drift,
     enum_drift,
     input_distribution_shift,
     model_version_shrinkage,
@@ -70,11 +72,11 @@ from lendlake.plans.monitoring.suite import anomaly_suite
 from lendlake.plans.provisions.backtest import ecl_pd_backtest
 from lendlake.plans.provisions.early_warning import early_warning_limit_actions
 from lendlake.plans.provisions.expected_loss import (
-    ecl_month_end_close,
     ecl_month_movement,
     ecl_provision_run,
     ecl_scenario_sensitivity,
 )
+from lendlake.plans.provisions.month_end import ecl_month_end_close
 from lendlake.plans.provisions.outcomes import (
     ecl_audit_thread,
     score_band_outcomes,
@@ -89,6 +91,7 @@ from lendlake.plans.provisions.staging import (
 )
 from lendlake.plans.quality.alerts import dq_run_alerts
 from lendlake.plans.quality.contract_rules import dq_contract_rules
+from lendlake.plans.quality.daily_release import gold_stamp_and_publish
 from lendlake.plans.quality.gate import dq_run_and_publish
 from lendlake.plans.quality.history import dq_rule_promotion, dq_rule_targets
 from lendlake.plans.quality.markers import publication_markers
@@ -131,7 +134,12 @@ from lendlake.plans.warehouse.retention import decision_retention_archive
 from lendlake.streaming.caps import stream_cap_usage
 from lendlake.streaming.pairing import stream_bureau_arrivals, stream_fraud_pairing
 from lendlake.streaming.volume import stream_feed_volume
-from lendlake.streaming.webhooks import aml_webhook_intake, stream_aml_dedupe, stream_aml_reconcile
+from lendlake.streaming.webhooks import (
+    aml_webhook_intake,
+    stream_aml_dedupe,
+    stream_aml_reconcile,
+    stream_promotion_lag,
+)
 
 __all__ = [
     "aml_delivery_sla",
@@ -146,6 +154,7 @@ __all__ = [
     "bureau_folder_ingest",
     "bureau_null_score_spikes",
     "bureau_xml_ingest",
+    "correlated_drift",
     "customer_merge_closure",
     "customer_merge_proposals",
     "customer_risk_features_latest",
@@ -155,8 +164,10 @@ __all__ = [
     "decision_outlier_scores",
     "decision_policy_audit",
     "decision_policy_derive",
+    "decision_quality_evidence",
     "decision_retention_archive",
     "decision_snapshot_write",
+    "decision_time_gate",
     "decision_volume_forecast",
     "decisions_restamp",
     "default_probability_model",
@@ -197,6 +208,7 @@ __all__ = [
     "fraud_folder_ingest",
     "fraud_p99_anomalies",
     "fraud_score_ingest",
+    "gold_stamp_and_publish",
     "identity_components",
     "identity_fuzzy_candidates",
     "identity_keys_normalize",
@@ -246,6 +258,7 @@ __all__ = [
     "stream_cap_usage",
     "stream_feed_volume",
     "stream_fraud_pairing",
+    "stream_promotion_lag",
     "vintage_default_curves",
     "volume_zscore_history",
     "warehouse_checksum_parity",

@@ -1,4 +1,4 @@
-"""Scenario-weighted expected credit loss: provision runs, the month-end close and its movement."""
+"""Scenario-weighted expected credit loss: provision runs and their movement from month to month."""
 
 from datetime import date, timedelta
 from functools import partial
@@ -11,12 +11,11 @@ from lendlake.functions.sql import exprs, literal
 from lendlake.plans.provisions.parameters import (
     scenario_factors,
     segment_scenarios,
-    values_out_of_range,
     with_lgd,
     with_pd,
     with_position,
 )
-from lendlake.plans.provisions.staging import exposures_on, restage, segment_on, staged_accounts
+from lendlake.plans.provisions.staging import exposures_on, staged_accounts
 from lendlake.session import concurrently
 from lendlake.sources.catalogue import Catalogue
 from lendlake.sources.lake import Lake
@@ -108,51 +107,6 @@ def ecl_provision_run(
     )
 
 
-def ecl_month_end_close(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    *,
-    reporting_date: date = REPORTING_DATE,
-    run_id: str = "close",
-) -> DataFrame:
-    """Close the month: restage all accounts, provide on the new stages and total the result.
-
-    Parameters outside 0 to 1 are reported in their own table. A stopped close is finished by
-    running it again with the same run id; to redo a close after corrections, give a new one.
-    """
-    lake = Lake(spark, input_dir, output_dir)
-    issues = values_out_of_range(lake.catalogue, reporting_date).selectExpr(
-        "*", f"{literal(reporting_date)} AS as_of_date", f"{literal(run_id)} AS run_id"
-    )
-    proposals, _ = concurrently(
-        spark,
-        partial(restage, lake, reporting_date),
-        partial(lake.stored(PARAMETER_ISSUES).append, issues, f"{reporting_date}/{run_id}"),
-    )
-    positions = proposals.selectExpr(
-        "*",
-        "proposed_stage AS stage",
-        f"{segment_on('as_of_date')} AS segment_id",
-        "changed AS restaged",
-    )
-    losses = expected_losses(positions, lake.catalogue, reporting_date)
-    totals = (
-        store_run(lake, losses, reporting_date, run_id)
-        .groupBy(*exprs("coalesce(segment_id, 'unassigned') AS segment_id", "stage"))
-        .agg(
-            *exprs(
-                "count(*) AS accounts",
-                "count_if(restaged) AS restaged",
-                "count(missing) AS unprovisioned",
-                "sum(IF(missing IS NULL, ead_used, 0)) AS ead_total",
-                "coalesce(sum(ecl_amount), 0) AS ecl_total",
-            )
-        )
-    )
-    return totals.selectExpr("*", "try_divide(ecl_total, ead_total) AS coverage")
-
-
 def ecl_month_movement(
     spark: SparkSession,
     input_dir: str,

@@ -31,6 +31,17 @@ def heed_warnings(proposals: DataFrame, warnings: DataFrame) -> DataFrame:
     )
 
 
+def restage_on_warnings(lake: Lake, reporting_date: date) -> DataFrame:
+    """Like ``restage``, but warned accounts go to stage 2, and their events keep the signs."""
+    exposures = exposures_on(lake, reporting_date)
+    opening = staged_accounts(lake, before_restaging_of=reporting_date)
+    warned = warned_accounts(lake, opening, reporting_date).where("proposed_stage = 'S2'")
+    warnings = materialize(warned.select("account_id", "signs"))
+    outstanding = heed_warnings(propose_stages(exposures, staged_accounts(lake)), warnings)
+    record_changes(lake, outstanding, reporting_date, detail="signs")
+    return materialize(heed_warnings(propose_stages(exposures, opening), warnings))
+
+
 def ecl_sicr_staging(
     spark: SparkSession,
     input_dir: str,
@@ -41,18 +52,11 @@ def ecl_sicr_staging(
 ) -> DataFrame:
     """Move accounts with a significant increase in credit risk to stage 2, and provide for them.
 
-    Other accounts are staged by their arrears. Events, which keep the warning signs, are stored
-    before the provisions, each once per date and run id. ``sicr_uplift`` is what the warning adds.
+    Other accounts are staged by their arrears. The ledger is first brought to the stages reported,
+    then provisions are stored, once per date and run id. ``sicr_uplift`` is what the warning adds.
     """
     lake = Lake(spark, input_dir, output_dir)
-    exposures = exposures_on(lake, reporting_date)
-    opening = staged_accounts(lake, before_restaging_of=reporting_date)
-    warned = warned_accounts(lake, opening, reporting_date).where("proposed_stage = 'S2'")
-    warnings = materialize(warned.select("account_id", "signs"))
-
-    outstanding = heed_warnings(propose_stages(exposures, staged_accounts(lake)), warnings)
-    record_changes(lake, outstanding, detail="signs", batch=f"{reporting_date}/{run_id}")
-    proposals = materialize(heed_warnings(propose_stages(exposures, opening), warnings))
+    proposals = restage_on_warnings(lake, reporting_date)
 
     def losses(accounts: DataFrame, stage: str) -> DataFrame:
         segment = f"{segment_on('as_of_date')} AS segment_id"

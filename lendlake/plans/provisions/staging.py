@@ -10,6 +10,7 @@ from lendlake.defaults import REPORTING_DATE
 from lendlake.functions.sql import exprs, literal, with_computed
 from lendlake.functions.times import month_of
 from lendlake.operators.ordered import with_totals_before
+from lendlake.plans.quality.alerts import raise_alert
 from lendlake.session import concurrently
 from lendlake.sources.catalogue import covers
 from lendlake.sources.folders import materialize
@@ -27,6 +28,7 @@ STAGE_EVENTS = TableSpec(
         account_id string, stage_event_id bigint, as_of_date date, prev_stage string,
         new_stage string, reason_code string, decided_by string, detail array<string>""",
 )
+STAGE_CONFLICTS = TableSpec("ledger/stage_conflicts")
 
 _TIMELINE = "transform(stage_events, e -> struct(e.as_of_date, e.stage_event_id, e.new_stage))"
 
@@ -94,14 +96,12 @@ def restage(lake: Lake, reporting_date: date) -> DataFrame:
     """
     exposures = exposures_on(lake, reporting_date)
     proposals = propose_stages(exposures, staged_accounts(lake, before_restaging_of=reporting_date))
-    record_changes(lake, propose_stages(exposures, staged_accounts(lake)))
+    record_changes(lake, propose_stages(exposures, staged_accounts(lake)), reporting_date)
     return proposals
 
 
-def record_changes(
-    lake: Lake, proposals: DataFrame, detail: str = "NULL", batch: str | None = None
-) -> None:
-    """Append an event for each proposal that is a change, once if the ``batch`` is named.
+def record_changes(lake: Lake, proposals: DataFrame, day: date, detail: str = "NULL") -> None:
+    """Append an event for each of a day's proposals that is a change.
 
     Ids go on from the greatest in the whole book, in order of account, so they are unused and a
     repeated attempt assigns the same ones.
@@ -117,9 +117,29 @@ def record_changes(
     )
     greatest = staged_accounts(lake).agg(F.expr("max(array_max(stage_events.stage_event_id))"))
     changes, (last_id,) = concurrently(lake.spark, partial(materialize, changes), greatest.first)
+    _report_conflicts(lake, changes, day)
     ranked = with_totals_before(changes, [], ["account_id"], earlier=("sum", "1"))
     events = ranked.selectExpr("*", f"{last_id or 0} + earlier + 1 AS stage_event_id")
-    lake.stored(STAGE_EVENTS).append(events, batch)
+    lake.stored(STAGE_EVENTS).append(events)
+
+
+def _report_conflicts(lake: Lake, changes: DataFrame, day: date) -> None:
+    """Log and alert the changes that overrule what another run has recorded for the same day."""
+    events = lake.stored(STAGE_EVENTS)
+    if not events.exists():
+        return
+    same_day = events.read().where(f"as_of_date = {literal(day)}")
+    overruled = same_day.groupBy("account_id").agg(
+        *exprs(
+            "max(stage_event_id) AS overruled_event_id",
+            "max_by(reason_code, stage_event_id) AS overruled_reason_code",
+        )
+    )
+    conflicts = changes.join(overruled, "account_id")
+    if count := conflicts.count():
+        occasion = f"staging-{day}-{events.version()}"
+        lake.stored(STAGE_CONFLICTS).append(conflicts, occasion)
+        raise_alert(lake, occasion, "Stages of one date were overruled", [str(day)], count)
 
 
 def ecl_stage_proposals(

@@ -11,7 +11,8 @@ from lendlake.plans.provisions.expected_loss import (
     PROVISIONS,
     UNPROVISIONED,
 )
-from lendlake.plans.provisions.staging import STAGE_EVENTS
+from lendlake.plans.provisions.staging import STAGE_CONFLICTS, STAGE_EVENTS
+from lendlake.plans.quality.alerts import ALERTS
 from tests.support import rows as r
 from tests.support.compare import assert_same_rows, by, only
 
@@ -217,3 +218,29 @@ def test_the_backtest_counts_defaults_up_to_the_month_end_a_year_on(lake, run):
     )
     (cohort,) = run(jobs.ecl_pd_backtest)
     assert tuple(cohort.values())[3:] == (4, 1, 0.25, Decimal("0.02"), 12.5)
+
+
+@pytest.mark.parametrize("heeding", [True, False])
+def test_the_close_and_the_warnings_agree_in_either_order_or_say_so(lake, run, stored, heeding):
+    def stages():
+        events = sorted(stored(STAGE_EVENTS), key=lambda event: event["stage_event_id"])
+        return [event["new_stage"] for event in events]
+
+    slips = [r.exposure("a", f"2025-{month}-30", days) for month, days in ((10, 40), (11, 5))]
+    r.write_tables(
+        lake.input_dir,
+        credit_accounts=[r.account("a", RETAIL, PERFORMING)],
+        exposures=[*slips, r.exposure("a", days_past_due=5)],
+    )
+    run(jobs.ecl_month_end_close, heed_warnings=heeding, run_id="early")
+    run(jobs.ecl_sicr_staging)
+    assert stages() == ["S2"]
+    (total,) = run(jobs.ecl_month_end_close, heed_warnings=heeding)
+    assert only(run(jobs.ecl_sicr_staging), "new_stage") == [{"new_stage": "S2"}]
+    if heeding:
+        assert (total["stage"], stages()) == ("S2", ["S2"])
+        assert not lake.stored(ALERTS).exists()
+    else:
+        assert (total["stage"], stages()) == ("S1", ["S2", "S1", "S2"])
+        assert by("overruled_reason_code", stored(STAGE_CONFLICTS)).keys() == {"sicr", "cure"}
+        assert [alert["violations"] for alert in stored(ALERTS)] == [1, 1]
