@@ -26,6 +26,7 @@ from lendlake.plans.identity.merges import (
     customer_survivorship_violations,
 )
 from lendlake.plans.identity.resolution import identity_resolve
+from lendlake.plans.identity.reviews import identity_link_accuracy, identity_rule_accuracy
 from lendlake.plans.ingest.backfill import silver_backfill
 from lendlake.plans.ingest.bureau import bureau_folder_ingest, bureau_xml_ingest
 from lendlake.plans.ingest.extract import profile_extract
@@ -37,6 +38,7 @@ from lendlake.plans.marts.features import customer_risk_features_latest
 from lendlake.plans.marts.portfolio import risk_portfolio_daily
 from lendlake.plans.marts.scorecard import dq_scorecard_daily
 from lendlake.plans.models.default_risk import default_probability_model
+from lendlake.plans.models.fraud_outcomes import fraud_case_outcomes, fraud_signal_performance
 from lendlake.plans.models.linkage import identity_probabilistic_match
 from lendlake.plans.models.outliers import decision_outlier_scores
 from lendlake.plans.models.volume_forecast import decision_volume_forecast
@@ -203,19 +205,23 @@ __all__ = [
     "erasure_residue_audit",
     "feed_arrival_sla",
     "feeds_to_marts_run",
+    "fraud_case_outcomes",
     "fraud_coverage_daily",
     "fraud_daily_percentiles",
     "fraud_folder_ingest",
     "fraud_p99_anomalies",
     "fraud_score_ingest",
+    "fraud_signal_performance",
     "gold_stamp_and_publish",
     "identity_components",
     "identity_fuzzy_candidates",
     "identity_keys_normalize",
+    "identity_link_accuracy",
     "identity_match_known",
     "identity_observations_build",
     "identity_probabilistic_match",
     "identity_resolve",
+    "identity_rule_accuracy",
     "ingestion_reliability_daily",
     "input_distribution_shift",
     "mart_warehouse_parity",

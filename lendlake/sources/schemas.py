@@ -25,6 +25,12 @@ INPUT_SCHEMAS = {
         observation_id bigint, source string, source_record_id string, emirates_id string,
         internal_uuid string, phone string, email string, full_name string, dob date,
         observed_at timestamp""",
+    "identity_reviews": """
+        review_id bigint, observation_id bigint, reviewed_at timestamp, reviewer string,
+        customer_keys array<string>""",
+    "fraud_findings": """
+        finding_id bigint, decision_id string, recorded_at timestamp, outcome string,
+        channel string""",
     "decisions": f"""
         decision_id string, product_type string, product_id string, requested_amount {MONEY},
         currency string, requested_at timestamp, decisioned_at timestamp, decision_status string,

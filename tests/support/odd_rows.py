@@ -349,6 +349,6 @@ def write_dirty_tables(source_folder, folder):
             for column in OPTIONAL_COLUMNS.get(table, "").split():
                 if chance.random() < 0.02:
                     row[column] = None
-        tables[table] = rows + extra[table]
+        tables[table] = rows + extra.get(table, [])
         chance.shuffle(tables[table])
     return r.write_tables(folder, **tables)
