@@ -1,10 +1,10 @@
 """Deleting runs of lines that have occurred earlier in the corpus, found by winnowing.
 
-The least line hash in each window of ``min_run`` lines is a fingerprint, so two equal runs of that
-length are sure to share one (Schleimer, Wilkerson and Aiken, SIGMOD 2003). Only fingerprints are
-shuffled for the whole corpus. Each position of a shared fingerprint is then extended backwards and
-forwards to whole windows, and every window is compared with the first of its kind, never with all.
-Overlapping windows that repeat add up to the full extent of a run.
+The least line hash in each window of lines is a fingerprint, so two equal runs of that length are
+sure to share one (Schleimer, Wilkerson and Aiken, SIGMOD 2003). Each position of a shared
+fingerprint is extended backwards and forwards to whole windows, and every window is compared with
+the first of its kind, never with all. Overlapping windows that repeat add up to the full extent of
+a run. If repeats shorter than a window are to go too, the lines that are left are compared directly.
 """
 
 import numpy as np
@@ -18,11 +18,16 @@ from lendlake.llm.batches import over_texts, structs, without_spans
 from lendlake.llm.corpus import POSITION, Corpus, or_empty
 from lendlake.llm.intervals import merged_spans
 from lendlake.operators.joins import lookup_join
-from lendlake.sources.folders import materialize
+from lendlake.sources.folders import materialize, release
 
+# The shortest window that is winnowed. With fewer lines nearly every one would be a fingerprint.
 MIN_RUN = 3
 
-_LINES = "struct<hashes: array<bigint>, offsets: array<int>, fingerprinted: array<int>>"
+# A line's 128-bit hash is kept in two halves, of which the first is winnowed.
+_LINES = (
+    "struct<hashes: array<bigint>, checks: array<bigint>, offsets: array<int>, "
+    "fingerprinted: array<int>>"
+)
 
 
 def remove_repeated_lines(
@@ -31,7 +36,7 @@ def remove_repeated_lines(
     """Delete from each text every run of ``min_run`` or more lines that occurred before.
 
     Before means in an earlier document or earlier in the same one. Lines end at line feeds and
-    are compared, by a 64-bit hash, without the white space around them. Blank lines neither count
+    are compared, by a 128-bit hash, without the white space around them. Blank lines neither count
     nor interrupt a run, and go with the line above them.
 
     Adds or replaces ``removed_lines`` and ``removed_spans``, the ``(start, end)`` code points cut
@@ -42,16 +47,19 @@ def remove_repeated_lines(
     if min_run < 1:
         raise ValueError("a run has at least one line")
     corpus = Corpus(docs, id_column, text_column)
-    winnowed = over_texts(lambda texts: _winnowed(texts, min_run), _LINES, F.col("text"))
+    window = max(min_run, MIN_RUN)
+    winnowed = over_texts(lambda texts: winnowed_lines(texts, window), _LINES, F.col("text"))
     lines = corpus.texts().withColumn("lines", winnowed).selectExpr("key", POSITION, "lines.*")
     lines = materialize(lines.distinct())
 
-    repeats = merged_spans(_later_windows(_extended(lines, min_run), min_run))
+    repeats = runs = materialize(_later_windows(_extended(lines, window), window))
+    if min_run < window:
+        repeats = runs.union(_later_windows(_outside(runs, lines, min_run), min_run))
     in_code_points = "run -> struct(offsets[run.start] AS start, offsets[run.end] AS end)"
-    findings = repeats.join(lines, "key").selectExpr(
+    findings = merged_spans(repeats).join(lines, "key").selectExpr(
         "key", "length", f"transform(spans, {in_code_points}) AS spans"
     )
-    return corpus.annotated(
+    cleaned = corpus.annotated(
         findings,
         lambda found: {
             text_column: without_spans(corpus.text, found["spans"]),
@@ -59,6 +67,8 @@ def remove_repeated_lines(
             "removed_spans": or_empty(found["spans"]),
         },
     )
+    release(lines, runs)
+    return cleaned
 
 
 def winnow(hashes: Ragged, window: int) -> Ragged:
@@ -71,29 +81,32 @@ def winnow(hashes: Ragged, window: int) -> Ragged:
     return Ragged((picked - origins).astype(np.int32), bounds)
 
 
-def _winnowed(texts: list[str], window: int) -> pa.Array:
-    hashes, offsets = zip(*map(_lines, texts), strict=True)
-    hashes = pa.array(hashes, pa.list_(pa.int64()))
+def winnowed_lines(texts: list[str], window: int) -> pa.Array:
+    """Each text's ``_LINES``: the hashes of its lines, where they start, and its fingerprints."""
+    digests, offsets = zip(*map(_lines, texts), strict=True)
+    halves = np.frombuffer(b"".join(map(b"".join, digests)), np.int64).reshape(-1, 2).T
+    hashes, checks = (Ragged.of_lengths(half, list(map(len, digests))) for half in halves)
     return structs(
-        hashes=hashes,
+        hashes=hashes.to_arrow(),
+        checks=checks.to_arrow(),
         offsets=pa.array(offsets, pa.list_(pa.int32())),
-        fingerprinted=winnow(Ragged.from_arrow(hashes), window).to_arrow(),
+        fingerprinted=winnow(hashes, window).to_arrow(),
     )
 
 
-def _lines(text: str) -> tuple[list[int], list[int]]:
+def _lines(text: str) -> tuple[list[bytes], list[int]]:
     """The hashes of the lines that are not blank, and where they start; last, the text's end."""
     hashes, offsets, at = [], [], 0
     for line in text.split("\n"):
         if content := line.strip():
-            hashes.append(xxhash.xxh3_64_intdigest(content.encode()) - 2**63)
+            hashes.append(xxhash.xxh3_128_digest(content.encode()))
             offsets.append(at)
         at += len(line) + 1
     return hashes, [*offsets, len(text)]
 
 
 def _extended(lines: DataFrame, window: int) -> DataFrame:
-    """``(place, content)`` for every window around a fingerprint that occurs more than once."""
+    """The documents, with the ``starts`` of the windows around each fingerprint that is shared."""
     fingerprints = lines.selectExpr(
         "key", "inline(transform(fingerprinted, i -> struct(hashes[i] AS hash, i AS line)))"
     )
@@ -102,13 +115,30 @@ def _extended(lines: DataFrame, window: int) -> DataFrame:
     anchors = matches.groupBy("key").agg(F.collect_list("line").alias("anchors"))
     both_ways = f"sequence(greatest(line - {window - 1}, 0), least(line, size(hashes) - {window}))"
     starts = f"array_distinct(flatten(transform(anchors, line -> {both_ways})))"
-    content = f"xxhash64(slice(hashes, i + 1, {window})) AS content"
-    place = "struct(position, key, i AS start) AS place"
-    windows = f"inline(transform({starts}, i -> struct({place}, {content})))"
-    return anchors.join(lines, "key").selectExpr(windows)
+    return anchors.join(lines, "key").withColumn("starts", F.expr(starts))
+
 
+def _outside(runs: DataFrame, lines: DataFrame, window: int) -> DataFrame:
+    """The documents, with the ``starts`` of the short windows that lie in none of the ``runs``.
 
-def _later_windows(windows: DataFrame, window: int) -> DataFrame:
-    firsts = windows.groupBy("content").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    later = lookup_join(windows, firsts.where("n > 1"), ["content"], "inner").where("place > first")
+    What lies in a repeated run has occurred before, so no first occurrence is left out.
+    """
+    inside = merged_spans(runs.withColumn("end", F.col("end") - (window - 1)))
+    spans = or_empty(F.col("spans"))
+    gaps = F.zip_with(
+        F.array_prepend(spans["end"], 0),
+        F.array_append(spans["start"], F.size("hashes") - (window - 1)),
+        lambda start, end: F.when(start < end, F.sequence(start, end - 1)),
+    )
+    return lines.join(inside, "key", "left").withColumn("starts", F.flatten(F.array_compact(gaps)))
+
+
+def _later_windows(documents: DataFrame, window: int) -> DataFrame:
+    """``(key, start, end)`` for those windows at ``starts`` that equal an earlier one of them."""
+    content = ["hashes", "checks"]
+    halves = ", ".join(f"xxhash64(slice({half}, i + 1, {window})) AS {half}" for half in content)
+    place = "struct(position, key, i AS start) AS place"
+    windows = documents.selectExpr(f"inline(transform(starts, i -> struct({place}, {halves})))")
+    firsts = windows.groupBy(content).agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    later = lookup_join(windows, firsts.where("n > 1"), content, "inner").where("place > first")
     return later.selectExpr("place.key", "place.start", f"place.start + {window} AS end")

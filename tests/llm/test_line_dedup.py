@@ -7,8 +7,8 @@ from hypothesis import strategies as st
 
 from lendlake.llm import queries
 from lendlake.llm.arrays import Ragged
-from lendlake.llm.line_dedup import remove_repeated_lines, winnow
-from tests.llm.support import ODD_ROWS, earliest_first, ordered, rows_of
+from lendlake.llm.line_dedup import remove_repeated_lines, winnow, winnowed_lines
+from tests.llm.support import ODD_ROWS, earliest_first, ordered, prose, rows_of
 
 RESULT = ("doc_id", "removed_lines", "text")
 
@@ -50,7 +50,7 @@ def test_a_run_goes_in_full_and_shorter_ones_stay(docs):
     ]
 
 
-@pytest.mark.parametrize("min_run", [1, 3, 5])
+@pytest.mark.parametrize("min_run", [1, 2, 3, 5])
 def test_runs_of_very_common_lines_are_found_exactly(docs, min_run):
     chance = random.Random(min_run)
     lines = [*"abcdé", "", " a "]
@@ -59,11 +59,20 @@ def test_runs_of_very_common_lines_are_found_exactly(docs, min_run):
     assert rows_of(cleaned, *RESULT) == by_reading_in_order(rows, min_run)
 
 
-def test_odd_rows(odd_docs, docs):
-    cleaned = remove_repeated_lines(odd_docs)
+def test_a_long_run_is_found_whole_from_fewer_fingerprints_than_lines(docs):
+    run = prose(2000, seed=0)
+    (lines,) = winnowed_lines([run], window=3).to_pylist()
+    assert len(lines["fingerprinted"]) < 0.6 * len(lines["hashes"]) == 0.6 * 200
+    cleaned = remove_repeated_lines(docs([(1, run), (2, f"before\n{run}\nafter")]))
+    assert rows_of(cleaned, *RESULT) == [(1, 0, run), (2, 200, "before\nafter")]
+
+
+@pytest.mark.parametrize("min_run", [1, 3])
+def test_odd_rows(odd_docs, docs, min_run):
+    cleaned = remove_repeated_lines(odd_docs, min_run=min_run)
     assert cleaned.columns == [*odd_docs.columns, "removed_lines"]
-    assert rows_of(cleaned, *RESULT) == by_reading_in_order(ODD_ROWS)
-    assert remove_repeated_lines(docs([])).collect() == []
+    assert rows_of(cleaned, *RESULT) == by_reading_in_order(ODD_ROWS, min_run)
+    assert remove_repeated_lines(docs([]), min_run=min_run).collect() == []
 
 
 def test_the_report_agrees_with_reading_in_order(spark, sample_dir, sample_texts):
