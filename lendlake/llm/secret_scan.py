@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
+from uuid import UUID
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,6 @@ from lendlake.llm.learning import descend, sample_per_label, sigmoid
 from lendlake.sources.folders import materialize
 
 LEARNED = "learned"
-# Training reads this much of a labelled value, which bounds the sample. Scanning reads all of it.
-MAX_TRAINING_CHARS = 512
 
 
 class Pattern(NamedTuple):
@@ -65,6 +64,11 @@ _KEY_ALPHABETS = (
     digits + ascii_letters + "+/",
     digits + ascii_letters + "-_",
 )
+# What random values that are no secret are commonly called, and what stands between name and value.
+_PUBLIC_NAMES = ("id", "uuid", "commit", "hash", "checksum", "digest", "sha256", "md5", "etag")
+_SEPARATORS = (" ", ": ", "=", " = ", '": "', '="')
+_PUBLICLY_NAMED = rf"""(?i)(^|[^a-z])({"|".join(_PUBLIC_NAMES)})["' :=]+$"""
+_UUID = "(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
 
 
 class Candidate(NamedTuple):
@@ -97,11 +101,16 @@ def candidates(texts: list[str]) -> Iterator[list[Candidate]]:
 
 @dataclass(frozen=True)
 class SecretModel:
-    """A network, the slope and offset that calibrate it, and the probability that is reported."""
+    """A network, the slope and offset that calibrate it, and the probability that is reported.
+
+    ``precision`` and ``recall`` are those at the threshold, on the findings kept out of training.
+    """
 
     network: CharCnn
     calibration: np.ndarray
     threshold: float
+    precision: float
+    recall: float
 
     def probabilities(self, snippets: list[Snippet]) -> np.ndarray:
         slope, offset = self.calibration
@@ -112,8 +121,8 @@ def label_obvious_findings(docs: DataFrame, text_column: str = "text") -> DataFr
     """``(before, value, after, label)`` for the candidates that simple rules can judge.
 
     This starts a model where nobody has reviewed findings yet. An assigned value or access key
-    that mixes letters and digits is a secret. A number, or a name made of words and short numbers,
-    is none.
+    that mixes letters and digits is a secret. A number, a name made of words and short numbers, a
+    bare UUID, or a value that is called an id or a checksum, is none.
     """
     fields = ("kind", *Snippet._fields)
 
@@ -125,23 +134,24 @@ def label_obvious_findings(docs: DataFrame, text_column: str = "text") -> DataFr
     found = docs.select(F.inline(over_texts(listed, returns, text_of(text_column))))
     jumps = F.regexp_count("value", F.lit("[0-9][A-Za-z]|[a-z][A-Z](?![a-z]{2})"))
     named = F.col("kind").isin("assign", "access")
-    label = F.when(named & (jumps >= 2), 1).when(~named & (jumps == 0), 0)
+    public = F.col("value").rlike(_UUID) | F.col("before").rlike(_PUBLICLY_NAMED)
+    label = F.when(named & (jumps >= 2), 1).when(~named & (public | (jumps == 0)), 0)
     return found.withColumn("label", label).where("label IS NOT NULL").drop("kind")
 
 
 def fit_secret_model(
-    findings: DataFrame, *, rows_per_label: int = 2000, min_recall: float = 0.99, steps: int = 250
+    findings: DataFrame, *, rows_per_label: int = 2000, min_recall: float = 0.99, steps: int = 500
 ) -> SecretModel | None:
     """Train on at most ``rows_per_label`` findings ``(before, value, after, label)`` per label.
 
-    Repeated findings count once and unlabelled ones not at all. A quarter of the values is kept
-    for calibration and for the threshold, which is one half or as much less as ``min_recall``
-    needs. If either part lacks a label, there is no model and the result is None.
+    Values are read whole. Repeated findings count once and unlabelled ones not at all. A quarter
+    of the values is kept for calibration and for the threshold, which is one half or as much less
+    as ``min_recall`` needs. If either part lacks a label, there is no model and the result is None.
     """
     rows = findings.select(*(text_of(name).alias(name) for name in Snippet._fields), "label")
     rows = rows.selectExpr(
         f"right(before, {CONTEXT_CHARS}) AS before",
-        f"left(value, {MAX_TRAINING_CHARS}) AS value",
+        "value",
         f"left(after, {CONTEXT_CHARS}) AS after",
         "int(label) AS label",
     )
@@ -156,26 +166,36 @@ def fit_secret_model(
     snippets, labels = _varied(parts[True, 0], parts[True, 1], seed=1)
     logits = network.logits(snippets)
     slope, offset = calibration = _platt_scaling(logits, labels)
-    of_secrets = sigmoid(slope * logits + offset)[labels == 1]
-    needed = np.quantile(of_secrets, 1 - min_recall, method="lower")
-    return SecretModel(network, calibration, min(0.5, float(needed)))
+    probabilities, secret = sigmoid(slope * logits + offset), labels == 1
+    threshold = min(0.5, float(np.quantile(probabilities[secret], 1 - min_recall, method="lower")))
+    reported = probabilities >= threshold
+    precision, recall = float(secret[reported].mean()), float(reported[secret].mean())
+    return SecretModel(network, calibration, threshold, precision, recall)
 
 
 def _varied(
     harmless: list[Snippet], secrets: list[Snippet], seed: int
 ) -> tuple[list[Snippet], np.ndarray]:
-    """The examples with their labels, and each secret once more in another alphabet and context.
+    """The examples with their labels, and for each secret a variant and a harmless lookalike.
 
-    Known secrets tend to come from a few patterns. Without the variants the network would learn
-    those patterns again and add nothing to them.
+    Known secrets tend to come from a few patterns. Without variants in other alphabets and contexts
+    the network would learn those patterns again and add nothing to them. Without lookalikes, which
+    are UUIDs and values called an id or a checksum, it would take all that is random for a secret.
     """
-    random, variants = np.random.default_rng(seed), []
+    random, variants, lookalikes = np.random.default_rng(seed), [], []
     for secret in secrets:
-        alphabet = list(_KEY_ALPHABETS[random.integers(len(_KEY_ALPHABETS))])
+        alphabet = list(random.choice(_KEY_ALPHABETS))
         length = random.integers(min(20, len(secret.value)), len(secret.value) + 1)
         context = harmless[random.integers(len(harmless))]
-        variants.append(context._replace(value="".join(random.choice(alphabet, length))))
-    return [*harmless, *secrets, *variants], np.repeat([0, 1], [len(harmless), 2 * len(secrets)])
+        before = re.sub(_PUBLICLY_NAMED, " ", context.before)
+        variants.append(Snippet(before, "".join(random.choice(alphabet, length)), context.after))
+
+        name = f"{before}{random.choice(_PUBLIC_NAMES)}{random.choice(_SEPARATORS)}"
+        uuid = str(UUID(bytes=random.bytes(16), version=4))
+        changes = [{"before": name}, {"value": uuid}, {"before": name, "value": uuid}]
+        lookalikes.append(variants[-1]._replace(**random.choice(changes, p=[0.6, 0.3, 0.1])))
+    snippets = [*harmless, *lookalikes, *secrets, *variants]
+    return snippets, np.repeat([0, 1], [len(harmless) + len(secrets), 2 * len(secrets)])
 
 
 def _platt_scaling(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:

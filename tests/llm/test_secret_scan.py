@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import string
+import uuid
 
 import numpy as np
 import pytest
@@ -116,6 +117,49 @@ def test_the_network_adds_keys_of_unseen_formats_and_leaves_names_alone(docs, mo
     assert sum(added[::2]) <= 0.02 * 200
 
 
+def test_ids_and_checksums_are_left_alone_at_the_required_recall(docs, model):
+    chance = random.Random(3)
+    texts = [f"request id {uuid.UUID(int=chance.getrandbits(128))} done" for _ in range(100)]
+    texts += [f"its checksum: {random_key(chance)} is right" for _ in range(100)]
+    found = rows_of(scan_secrets(docs(list(enumerate(texts))), model), "doc_id", "secrets.kind")
+    flagged = ["learned" in kinds for _, kinds in found]
+    assert not any(flagged[:100])
+    assert sum(flagged[100:]) <= 10
+    assert model.recall >= 0.99 and model.precision >= 0.9
+
+
+def plain_probability(model, before, value, after):
+    """The calibrated output of the network, computed window by window."""
+    network = model.network
+    line = [0] * (16 - len(before)) + [*before.encode(), *(128 + code for code in value.encode())]
+    line += [*after.encode(), *[0] * 80]
+    outputs = []
+    for start in {*range(0, len(value) - 48, 48), max(len(value) - 48, 0)}:
+        windows = (network.embeddings[line[at : at + 5]] for at in range(start, start + 76))
+        active = [window.T.ravel() @ network.kernels + network.kernel_biases for window in windows]
+        active = np.maximum(active, 0)
+        outputs.append([*active.max(axis=0), *active.mean(axis=0)] @ network.weights)
+    return 1 / (1 + np.exp(-model.calibration @ [max(outputs) + network.bias[0], 1]))
+
+
+def test_learned_spans_equal_a_plain_reading_of_the_network(docs, model):
+    chance = random.Random(4)
+    tokens = [random_key(chance) * (i % 4) or harmless_token(chance) for i in range(40)]
+    rows = [(i, f"It says {token} here") for i, token in enumerate(tokens)]
+    for i, spans in rows_of(scan_secrets(docs(rows), model), "doc_id", "secrets"):
+        probability = plain_probability(model, "It says ", tokens[i], " here")
+        span = ("learned", 8, 8 + len(tokens[i]), pytest.approx(probability, abs=1e-4))
+        assert spans == [span] * bool(probability >= model.threshold)
+
+
+def test_training_reads_long_values_to_their_end(spark, monkeypatch):
+    read, trained = [], CharCnn.trained
+    monkeypatch.setattr(CharCnn, "trained", lambda *given: read.extend(given[0]) or trained(*given))
+    findings = [("", f"{'x' * 2000}{i}", "", i % 2) for i in range(40)]
+    fit_secret_model(spark.createDataFrame(findings, FINDINGS), steps=1)
+    assert len({snippet.value for snippet in read} & {row[1] for row in findings}) > 20
+
+
 def test_the_threshold_falls_until_the_required_recall_is_reached(spark):
     chance = random.Random(2)
     findings = [("", random_key(chance), "", 1) for _ in range(300)]
