@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 PIECE_BYTES = 256 << 10
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCHES = {_BATCH_BYTES_SETTING: str(8 * PIECE_BYTES)}
 
 
 def prefer_small_batches(spark: SparkSession) -> None:
@@ -21,7 +22,7 @@ def prefer_small_batches(spark: SparkSession) -> None:
     By default both the JVM and each worker hold buffers of up to 64 MB outside the heap.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, 8 * PIECE_BYTES)
+        spark.conf.set(_BATCH_BYTES_SETTING, SMALL_BATCHES[_BATCH_BYTES_SETTING])
 
 
 def over_texts(

@@ -1,191 +1,329 @@
-"""Searching all earlier passages for the source of a passage, without listing all pairs.
+"""The exact search for the sources of passages that the vote of their min-hashes left unexplained.
 
-A passage can repeat another only if its first and last n-gram, and nearly all between, occurred
-before. Counting n-grams therefore rules out most passages, and none that has a source. The rest are
-laid against every different stretch that holds both their edges, in tiles of bounded size.
+1. A repeat's first and last n-gram, and most between, have occurred before. One count of the
+   n-grams rules out most passages by that, and none that has a source.
+2. A source can lack only a few of a passage's n-grams, so it has one of the few rarest. Those are
+   the anchors, and an interval of passages shares each, as it shares a min-hash.
+3. An interval is laid against its anchor's holders in passes: a few holders, then ever more, until
+   it is explained or has met them all. Rare anchors have few holders, and among the many holders
+   of a common one a source soon turns up, so the variants of a passage are not all paired.
+
+Here a place is the number of an n-gram in the corpus, so that one comparison tells what is earlier.
 """
 
+from collections.abc import Iterator
+from functools import partial
 from typing import TYPE_CHECKING
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.sql import exprs
+from lendlake.llm.arrays import Ragged
+from lendlake.llm.batches import structs
 from lendlake.llm.bloom import split_by_membership
 from lendlake.llm.corpus import broadcast_if_small
 from lendlake.operators.joins import lookup_join
-from lendlake.sources.folders import materialize
+from lendlake.sources.folders import materialize, release
 
 if TYPE_CHECKING:
     from lendlake.llm.substring_dedup import Passages
 
-# Consecutive passages from ``origin`` on: their n-grams with the slack at either end, how many of
-# those are doubles, and for each passage its code points if a source is wanted for it, else null.
-# ``tail`` says which of its edges to look up first, and changes only the cost.
-EXCERPT = (
-    "struct<origin: int, shingles: array<bigint>, doubles: int, "
-    "wanted: array<struct<start: int, end: int, tail: boolean>>>"
+# Passages that need a source: where each opens in its row's n-grams, and its code points.
+_WANTED = "array<struct<at: int, start: int, end: int>>"
+# Consecutive passages from ``origin`` on: their n-grams with the slack at either end, and how many
+# of those are doubles.
+EXCERPT = f"struct<origin: int, shingles: array<bigint>, doubles: int, wanted: {_WANTED}>"
+# An anchor, the n-grams from ``place`` on, and the passages among them that it is an anchor of.
+_INTERVALS = (
+    f"key bigint, excerpt bigint, shingle bigint, place bigint, own array<bigint>, wanted {_WANTED}"
+)
+_FOUND = pa.schema(
+    {
+        "key": pa.int64(),
+        "excerpt": pa.int64(),
+        "start": pa.int32(),
+        "end": pa.int32(),
+        "source_id": pa.int64(),
+    }
 )
 
+_FIRST_HOLDERS = 16
+_GROWTH = 16
 _HOLDERS_PER_TILE = 64
-
-_PLACE = "struct(position, key, origin + i AS at)"
-_SOURCE = "struct<position: bigint, key: bigint, passage: int, doc_id: bigint>"
+_ROUNDING = 1e-9
 
 
 def search_sources(excerpts: DataFrame, settled: DataFrame, passages: "Passages") -> DataFrame:
-    """``(key, start, end, source_id)`` for each wanted passage that repeats one of any excerpt.
+    """``settled``, and a row for each other wanted passage that repeats one of any excerpt.
 
-    ``excerpts`` has ``key``, ``doc_id``, ``position`` and the fields of ``EXCERPT``. Passages with
-    their ``(key, start)`` in ``settled`` are not searched for.
+    ``excerpts`` has ``key``, ``doc_id``, the fields of ``EXCERPT`` and ``excerpt``, the place of
+    its first n-gram. ``settled`` has ``(key, start, end, source_id)``.
     """
-    occurrences = _occurrences(excerpts)
-    narrowed = materialize(_narrowed(excerpts, occurrences, settled, passages))
-    probes = materialize(_probes(narrowed, occurrences, passages))
-    tiles = _tiles(materialize(_alike(excerpts, probes, passages)), probes, passages)
-    tried = lookup_join(probes, tiles, ["edges"], "inner").selectExpr(
-        "key", "start", "end", f"{_first_source(passages)} AS source"
-    )
-    firsts = tried.groupBy("key", "start", "end").agg(F.min("source").alias("source"))
-    return firsts.where("source IS NOT NULL").selectExpr(
-        "key", "start", "end", "source.doc_id AS source_id"
-    )
+    counts = materialize(_counted(excerpts))
+    doubtful = materialize(_made_of_known(excerpts, counts, settled, passages))
+    pending = materialize(_intervals(excerpts, doubtful, counts, passages))
+    release(counts, doubtful)
+    postings = _postings(excerpts, pending, passages)
+    met, limit = 0, _FIRST_HOLDERS
+    while not pending.isEmpty():
+        drawn = postings.where(f"lot >= {met} AND lot < {limit}")
+        found = _laid_against(pending, drawn, excerpts, passages)
+        settled = settled.unionByName(found.drop("excerpt"))
+        further = postings.where(f"lot >= {limit}")
+        tried, pending = pending, materialize(_still_wanted(pending, found, further))
+        release(tried)
+        met, limit = limit, limit * _GROWTH
+    release(pending, postings)
+    return settled
 
 
-def _occurrences(excerpts: DataFrame) -> DataFrame:
-    return excerpts.selectExpr(
-        "position", "key", "origin", "doubles", "posexplode(shingles) AS (i, shingle)"
-    ).where("shingle != 0")
+def _occurrences(excerpts: DataFrame, *columns: str) -> DataFrame:
+    spread = excerpts.selectExpr("excerpt", *columns, "posexplode(shingles) AS (i, shingle)")
+    return spread.where("shingle != 0")
 
 
-def _near(rows: DataFrame, asked: DataFrame, column: str = "shingle") -> DataFrame:
-    """A superset of the rows whose ``column`` occurs in ``asked``, found without shuffling them."""
-    return split_by_membership(rows, asked.select(column), column)[0]
+def _counted(excerpts: DataFrame) -> DataFrame:
+    """``(shingle, count, first, doubles)``; an n-gram that occurs once keeps only its place."""
+    marked = excerpts.withColumn("wanting", F.size("wanted") > 0)
+    totals = exprs("count(*) count", "min(excerpt + i) first", "max(doubles) doubles")
+    counts = _occurrences(marked, "doubles", "wanting").groupBy("shingle")
+    counts = counts.agg(*totals, F.bool_or("wanting").alias("wanting")).where("wanting")
+    return counts.selectExpr("IF(count > 1, shingle, NULL) AS shingle", "count", "first", "doubles")
 
 
-def _narrowed(
-    excerpts: DataFrame, occurrences: DataFrame, settled: DataFrame, passages: "Passages"
+def _made_of_known(
+    excerpts: DataFrame, counts: DataFrame, settled: DataFrame, passages: "Passages"
 ) -> DataFrame:
-    """The excerpts cut down to the wanted passages whose more doubtful edge occurred before."""
-    wanted = excerpts.selectExpr("*", "posexplode(wanted) AS (o, w)")
-    edge = f"o + {passages.slack} + IF(w.tail, {passages.width - 1}, 0)"
-    asked = wanted.where("w IS NOT NULL").selectExpr(
-        "position", "key", "origin", "o", "w.start", f"{edge} AS i", f"shingles[{edge}] AS shingle"
-    )
-    firsts = _near(occurrences, asked).groupBy("shingle")
-    firsts = firsts.agg(*exprs(f"min({_PLACE}) first", "count(*) n")).where("n > 1")
-    known = lookup_join(asked, firsts, ["shingle"], "inner").where(f"{_PLACE} > first")
-    kept = known.join(settled, ["key", "start"], "left_anti").groupBy("key", "origin")
-    kept = materialize(kept.agg(*exprs("min(o) low", "max(o) high", "collect_list(o) kept")))
-    return excerpts.join(broadcast_if_small(kept), ["key", "origin"]).selectExpr(
-        "position",
-        "key",
-        "origin + low AS origin",
-        "doubles",
-        f"slice(shingles, low + 1, high - low + {passages.reach}) AS shingles",
-        "transform(sequence(low, high), o -> IF(array_contains(kept, o), wanted[o], NULL)) wanted",
-    )
+    """``(excerpt, wanted)`` without the passages that are settled or too new to be repeats."""
+    new = counts.groupBy(F.expr("first DIV 64 AS word"))
+    new = new.agg(F.expr("bit_or(shiftleft(1L, int(first % 64))) AS bits"))
+    wanting = excerpts.where("size(wanted) > 0").select("key", "excerpt", "wanted")
+    last = f"excerpt + array_max(wanted.at) + {passages.reach + 64}"
+    spanned = f"explode(sequence(excerpt DIV 64, ({last}) DIV 64)) AS word"
+    words = wanting.selectExpr("excerpt", spanned)
+    masks = words.join(new, "word", "left").fillna(0).groupBy("excerpt")
+    masks = masks.agg(F.expr("sort_array(collect_list(struct(word, bits))).bits AS bits"))
+
+    rows = wanting.join(masks, "excerpt").selectExpr("key", "excerpt", "bits", "inline(wanted)")
+    head, tail = _bits_from(passages.slack), _bits_from(passages.slack + passages.width - 1)
+    inside = f"bit_count({head} & {(1 << min(passages.width, 63)) - 1}L)"
+    most_new = int((1 - passages.threshold) * passages.width + _ROUNDING)
+    rows = rows.where(f"({head} | {tail}) & 1 = 0 AND {inside} <= {most_new}")
+    rows = rows.join(settled, ["key", "start"], "left_anti").groupBy("excerpt")
+    return rows.agg(F.expr("sort_array(collect_list(struct(at, start, end))) AS wanted"))
+
 
+def _bits_from(offset: int) -> str:
+    """SQL for the 64 flags of ``bits`` that begin at the n-gram ``at + offset`` of an excerpt."""
+    bit = f"int(excerpt % 64 + at + {offset})"
+    low, high = (f"bits[({bit} >> 6) + {step}]" for step in (0, 1))
+    return f"(shiftrightunsigned({low}, {bit} % 64) | shiftleft({high} << 1, 63 - {bit} % 64))"
 
-def _probes(excerpts: DataFrame, occurrences: DataFrame, passages: "Passages") -> DataFrame:
-    """The wanted passages that can have a source, each with a hash of its two ``edges``."""
+
+def _intervals(
+    excerpts: DataFrame, doubtful: DataFrame, counts: DataFrame, passages: "Passages"
+) -> DataFrame:
+    """The ``_INTERVALS`` of the doubtful passages."""
+    asking = excerpts.drop("wanted").join(broadcast_if_small(doubtful), "excerpt")
+    asking = asking.selectExpr("*", "array_min(wanted.at) AS low", "array_max(wanted.at) AS high")
+    own = _occurrences(asking, "low", "high").where(f"i > low AND i < high + {passages.reach}")
+    known = lookup_join(own, counts, ["shingle"], "inner").where("excerpt + i > first")
+    seen = F.expr("collect_list(struct(i, count, first - excerpt AS first, doubles)) AS seen")
+    rows = asking.join(known.groupBy("excerpt").agg(seen), "excerpt")
+    rows = rows.select("key", "excerpt", "shingles", "wanted", "seen")
+    return rows.mapInArrow(partial(_anchored, passages), _INTERVALS)
+
+
+def _anchored(passages: "Passages", batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        heads, contexts, picks = [], [], []
+        wanted = Ragged.of_lengths(batch["wanted"].flatten(), batch["wanted"].value_lengths())
+        opens, starts, ends = (field.to_numpy() for field in wanted.values.flatten())
+        opens = Ragged(opens + passages.slack, wanted.bounds)
+        shingles = Ragged.from_arrow(batch["shingles"])
+        for row, seen in enumerate(batch["seen"]):
+            for anchor, chosen in _anchors(shingles[row], opens[row], seen.values, passages):
+                first, last = opens[row][chosen[[0, -1]]]
+                heads.append((row, anchor, first))
+                contexts.append(shingles[row][first : last + passages.width])
+                picks.append(wanted.bounds[row] + chosen)
+        if not heads:
+            continue
+        rows, anchors, firsts = map(np.array, zip(*heads, strict=True))
+        picked = Ragged.of_lengths(np.concatenate(picks), list(map(len, picks)))
+        listed = structs(
+            at=opens.values[picked.values] - firsts[picked.rows],
+            start=starts[picked.values],
+            end=ends[picked.values],
+        )
+        yield pa.record_batch(
+            {
+                "key": batch["key"].take(rows),
+                "excerpt": batch["excerpt"].take(rows),
+                "shingle": anchors,
+                "place": batch["excerpt"].to_numpy()[rows] + firsts,
+                "own": pa.array(contexts),
+                "wanted": Ragged(listed, picked.bounds).to_arrow(),
+            }
+        )
+
+
+def _anchors(
+    shingles: np.ndarray, opens: np.ndarray, seen: pa.StructArray, passages: "Passages"
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each anchor in an excerpt, with the indexes into ``opens`` of the passages that it is for.
+
+    An n-gram that did not occur before a passage uses up the allowance without being an anchor. A
+    source with doubles is a smaller set and may lack more.
+    """
     width, threshold = passages.width, passages.threshold
-    own = _occurrences(excerpts).drop("doubles")
-    counts = _near(occurrences, own).groupBy("shingle")
-    counts = counts.agg(*exprs(f"min({_PLACE}) first", "count(*) n", "max(doubles) doubles"))
-    later = lookup_join(own, counts.where("n > 1"), ["shingle"], "inner")
-    seen = later.where(f"{_PLACE} > first").groupBy("key", "origin")
-    seen = seen.agg(F.expr("sort_array(collect_list(struct(i, doubles))) AS seen"))
-
-    # Each n-gram that is new to the corpus is missing from the intersection and adds to the union.
-    bearable = [new for new in range(width - 1) if (width - new) / width >= threshold]
-    known = " OR ".join(
-        f"get(seen, j + {width - 1 - new}).i = head.i + {width - 1} "
-        f"AND {width - new} / greatest({width + new} - head.doubles, 1) >= {threshold}"
-        for new in bearable
+    distinct, numbers = np.unique(shingles, return_inverse=True)
+    at, *facts = (field.to_numpy() for field in seen.flatten())
+    table = np.tile([[0], [len(shingles)], [0]], len(distinct))
+    table[:, numbers[at]] = facts
+    counts, firsts, doubles = table
+
+    members, old = _members(numbers, opens, width, len(distinct)), firsts < opens[:, None]
+    sizes, edges = members.sum(axis=1), numbers[[opens, opens + width - 1]]
+    lacking = sizes - _least_shared(sizes, width - doubles[edges].min(axis=0), threshold)
+    allowance = np.where((firsts[edges] < opens).all(axis=0), lacking - (members > old).sum(1), -1)
+    by_rarity = np.argsort(counts, kind="stable")
+    ranked = (members & old)[:, by_rarity]
+    chosen = ranked & (ranked.cumsum(axis=1) <= allowance[:, None] + 1)
+    for column in np.flatnonzero(chosen.any(axis=0)):
+        yield distinct[by_rarity[column]], np.flatnonzero(chosen[:, column])
+
+
+def _members(numbers: np.ndarray, opens: np.ndarray, width: int, columns: int) -> np.ndarray:
+    """For each passage a row that flags the numbers of its n-grams."""
+    members = np.zeros((len(opens), columns), bool)
+    members[np.arange(len(opens))[:, None], numbers[opens[:, None] + np.arange(width)]] = True
+    return members
+
+
+def _least_shared(sizes: np.ndarray, others: np.ndarray, threshold: float) -> np.ndarray:
+    """What sets of ``sizes`` have in common with any similar set of at least ``others``."""
+    return threshold * np.maximum(sizes, (sizes + others) / (1 + threshold)) - _ROUNDING
+
+
+def _postings(excerpts: DataFrame, intervals: DataFrame, passages: "Passages") -> DataFrame:
+    """``(shingle, excerpt, low, high, lot)``: the passages of an excerpt that hold an anchor.
+
+    Of equal excerpts only the first is listed. Lots put an anchor's holders in a random order.
+    """
+    hashed = excerpts.selectExpr("*", "explode(array(xxhash64(shingles))) AS content")
+    near, _ = split_by_membership(_occurrences(hashed, "content"), intervals, "shingle")
+    held = near.groupBy("shingle", "content", F.expr(f"i DIV {passages.width} AS block")).agg(
+        F.min("excerpt").alias("excerpt"),
+        F.expr(f"greatest(min(i) - {passages.slack + passages.width - 1}, 0) AS low"),
+        F.expr(f"max(i) - {passages.slack} AS high"),
     )
-    wanted = f"get(wanted, head.i - {passages.slack}) IS NOT NULL"
-    heads = f"explode(filter(seen, (head, j) -> {wanted} AND ({known})).i) AS i"
-    possible = seen.where(f"size(seen) > {width - len(bearable)}").join(excerpts, ["key", "origin"])
-    return possible.selectExpr("*", heads).selectExpr(
-        "position",
-        "key",
-        f"origin + i - {passages.slack} AS passage",
-        f"wanted[i - {passages.slack}].start AS start",
-        f"wanted[i - {passages.slack}].end AS end",
-        f"slice(shingles, i + 1, {width}) AS own",
-        f"xxhash64(shingles[i], shingles[i + {width - 1}]) AS edges",
+    held = materialize(held.where("low <= high"))
+    drawn = lookup_join(held, held.groupBy("shingle").count(), ["shingle"]).selectExpr(
+        "shingle", "excerpt", "low", "high", "pmod(xxhash64(content, block), count) AS lot"
     )
+    postings = materialize(drawn)
+    release(held)
+    return postings
 
 
-def _alike(excerpts: DataFrame, probes: DataFrame, passages: "Passages") -> DataFrame:
-    """The excerpts cut down to where they have enough of the probes' n-grams to be a source."""
-    width, slack, reach = passages.width, passages.slack, passages.reach
-    probed = materialize(probes.selectExpr("explode(own) AS shingle").distinct())
-    marked = _near(_occurrences(excerpts), probed).groupBy("key", "origin")
-    least = min(n for n in range(width + 1) if n == width or n / width >= passages.threshold)
-    needed = f"greatest({least} - max(doubles), 1) needed"
-    marked = marked.agg(*exprs("sort_array(collect_list(i)) marks", needed))
-    dense = f"filter(marks, (i, j) -> get(marks, j + needed - 1) - i < {width}) AS dense"
-    bounds = marked.selectExpr("*", dense).selectExpr(
-        "key",
-        "origin",
-        f"greatest(array_min(dense) + needed - {width + slack}, 0) AS low",
-        f"array_max(dense) - {slack} AS high",
-    )
-    bounds = broadcast_if_small(materialize(bounds.where("low <= high")))
-    shingles = f"slice(shingles, low + 1, high - low + {reach}) AS shingles"
-    alike = excerpts.join(bounds, ["key", "origin"])
-    alike = alike.selectExpr("position", "key", "doc_id", "origin + low AS origin", shingles)
-    return alike.where(f"size(shingles) >= {reach}")
-
-
-def _tiles(excerpts: DataFrame, probes: DataFrame, passages: "Passages") -> DataFrame:
-    """``(edges, holders)``: the first holder of each different stretch with a probe's edges."""
-    reach = passages.reach
-    heads = excerpts.selectExpr("*", "posexplode(shingles) AS (i, shingle)")
-    heads = _near(heads, probes.selectExpr("own[0] AS shingle"))
-    nearby = f"sequence(greatest(i - {reach - 1}, 0), least(i + {reach}, size(shingles)) - 1)"
-    pairs = heads.selectExpr("*", f"explode({nearby}) AS j").selectExpr(
-        "position", "key", "origin", "i", "j", "xxhash64(shingle, shingles[j]) AS edges"
+def _laid_against(
+    intervals: DataFrame, postings: DataFrame, excerpts: DataFrame, passages: "Passages"
+) -> DataFrame:
+    """A stored table of ``_FOUND``, for the passages that some of the given holders explain."""
+    hit = f"struct(shingle, low, high, lot DIV {_HOLDERS_PER_TILE} AS tile)"
+    asked = _with_anchors_of(postings, intervals).groupBy("excerpt")
+    drawn = materialize(asked.agg(F.expr(f"collect_list({hit}) AS hits")))
+
+    context = f"slice(shingles, low + 1, high - low + {passages.reach}) AS context"
+    holders = excerpts.join(broadcast_if_small(drawn), "excerpt").selectExpr("*", "inline(hits)")
+    holders = holders.where(f"low + {passages.reach} <= size(shingles)").selectExpr(
+        "shingle", "tile", f"struct(excerpt + low AS place, doubles, doc_id, {context}) AS holder"
     )
-    last = F.expr(f"max(struct(position, key, passage + {passages.slack} AS at)) AS last")
-    probed = probes.groupBy("edges").agg(last)
-    low = f"greatest(min(greatest(i, j)) - {reach - 1}, 0) low"
-    hits = _near(pairs, probes, "edges").groupBy("position", "key", "origin", "edges")
-    hits = hits.agg(*exprs("min(i) i", low, "max(least(i, j)) high"))
-    hits = lookup_join(hits, probed, ["edges"], "inner").where(f"{_PLACE} < last")
-    hits = materialize(hits.select("key", "origin", "edges", "low", "high"))
-
-    sizes = hits.groupBy("edges").agg(F.expr(f"ceil(count(*) / {_HOLDERS_PER_TILE}) AS tiles"))
-    hits = lookup_join(hits, sizes.where("tiles > 1"), ["edges"]).groupBy("key", "origin")
-    hits = materialize(hits.agg(F.expr("collect_list(struct(edges, low, high, tiles)) AS hits")))
-    holders = excerpts.join(broadcast_if_small(hits), ["key", "origin"])
-    holders = holders.selectExpr("*", "inline(hits)").selectExpr(
-        "edges",
-        "tiles",
-        f"slice(shingles, low + 1, high - low + {reach}) AS context",
-        "struct(position, key, origin + low AS passage, doc_id) AS source",
+    tiles = holders.groupBy("shingle", "tile").agg(F.collect_list("holder").alias("holders"))
+    found = lookup_join(intervals, tiles.hint("merge"), ["shingle"], "inner").mapInArrow(
+        partial(_explained, passages),
+        "key bigint, excerpt bigint, start int, end int, source_id bigint",
     )
-    holders = holders.withColumn("tile", F.expr("pmod(xxhash64(context), coalesce(tiles, 1))"))
-    distinct = holders.groupBy("edges", "tile", "context").agg(F.min("source").alias("source"))
-    listed = F.expr("sort_array(collect_list(struct(source, context))) AS holders")
-    return distinct.groupBy("edges", "tile").agg(listed).drop("tile")
+    sourced = found.groupBy("key", "excerpt", "start", "end")
+    stored = materialize(sourced.agg(F.min("source_id").alias("source_id")))
+    release(drawn)
+    return stored
+
+
+def _with_anchors_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return lookup_join(rows, others.select("shingle").distinct(), ["shingle"], "left_semi")
 
 
-def _first_source(passages: "Passages") -> str:
-    """SQL for the first of ``holders`` that has a passage which ``own`` repeats, or null."""
+def _explained(passages: "Passages", batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = []
+        for row in batch.to_struct_array():
+            opens, starts, ends = (field.to_numpy() for field in row["wanted"].values.flatten())
+            origin = row["key"].as_py(), row["excerpt"].as_py()
+            for repeats, source_id in _sources(row, opens, passages):
+                spans = zip(starts[repeats].tolist(), ends[repeats].tolist(), strict=True)
+                found += [(*origin, *span, source_id) for span in spans]
+        if found:
+            yield pa.record_batch(list(zip(*found, strict=True)), schema=_FOUND)
+
+
+def _sources(
+    row: pa.StructScalar, opens: np.ndarray, passages: "Passages"
+) -> Iterator[tuple[np.ndarray, int | None]]:
+    """Holder by holder, the indexes of an interval's passages that it is the first to explain."""
+    width, own, holders = passages.width, row["own"].values.to_numpy(), row["holders"].values
+    places, doubles, source_ids, contexts = holders.flatten()
+    leads = row["place"].as_py() - places.to_numpy() - passages.slack
+    contexts = Ragged.from_arrow(contexts)
+
+    # A holder is worth verifying only if it has a passage's edges and enough of its n-grams.
+    distinct, numbers = np.unique(own, return_inverse=True)
+    members = _members(numbers, opens, width, len(distinct)).astype(np.float32)
+    columns = np.searchsorted(distinct, contexts.values)
+    common = distinct.take(columns, mode="clip") == contexts.values
+    present = np.zeros((len(holders), len(distinct)), bool)
+    present[contexts.rows[common], columns[common]] = True
+    needed = _least_shared(members.sum(1), width - doubles.to_numpy()[:, None], passages.threshold)
+    likely = present[:, numbers[opens]] & present[:, numbers[opens + width - 1]]
+    likely &= (present @ members.T >= needed) & (leads[:, None] + opens >= passages.words)
+
+    promising = np.flatnonzero(likely.any(axis=1))
+    for i in promising[np.argsort(-leads[promising])]:
+        if len(tried := np.flatnonzero(likely[i])):
+            repeats = tried[_repeating(own, opens[tried], contexts[i], leads[i], passages)]
+            likely[:, repeats] = False
+            yield repeats, source_ids[i].as_py()
+
+
+def _repeating(
+    own: np.ndarray, opens: np.ndarray, theirs: np.ndarray, lead: int, passages: "Passages"
+) -> np.ndarray:
+    """Whether each passage at ``opens`` repeats any of ``theirs``, which begin ``lead`` earlier."""
     width, slack, reach = passages.width, passages.slack, passages.reach
-    distance = f"IF(h.source.key = key, passage - h.source.passage - a, {reach})"
-    around = f"slice(h.context, a + 1, least({distance} + {slack}, {reach}))"
-    other = f"slice(h.context, a + {slack + 1}, {width})"
-    similarity = f"size(array_intersect(own, {other})) / size(array_union(own, {other}))"
-    edged = f"array_contains({around}, own[0]) AND array_contains({around}, own[{width - 1}])"
-    at_most = "size(array_intersect(own, h.context)) / size(array_distinct(own))"
-    repeats = f"""
-        (h.source.position < position OR h.source.position = position AND h.source.key <= key)
-        AND {at_most} >= {passages.threshold}
-        AND exists(sequence(0, size(h.context) - {reach}), a -> {distance} >= {passages.words}
-            AND {edged} AND {similarity} >= {passages.threshold})"""
-    step = f"(found, h) -> coalesce(found, IF({repeats}, h.source, NULL))"
-    return f"aggregate(holders, CAST(NULL AS {_SOURCE}), {step})"
+    distinct, numbers = np.unique(np.concatenate([own, theirs]), return_inverse=True)
+    offsets = np.arange(len(theirs) - reach + 1)
+    ours, others = (
+        _members(numbers, starts, width, len(distinct)).astype(np.float32)
+        for starts in (opens, len(own) + slack + offsets)
+    )
+    shared = (ours @ others.T).astype(np.float64)
+    similarity = shared / (ours.sum(axis=1)[:, None] + others.sum(axis=1) - shared)
+    distances = lead + opens[:, None] - offsets
+    rows, offsets = np.nonzero((similarity >= passages.threshold) & (distances >= passages.words))
+
+    around = theirs[offsets[:, None] + np.arange(reach)]
+    earlier = np.arange(reach) < distances[rows, offsets, None] + slack
+    head, tail = (earlier & (around == own[opens[rows, None] + edge]) for edge in (0, width - 1))
+    return np.bincount(rows[head.any(axis=1) & tail.any(axis=1)], minlength=len(opens)) > 0
+
+
+def _still_wanted(intervals: DataFrame, found: DataFrame, postings: DataFrame) -> DataFrame:
+    """The intervals that have holders among ``postings``, without the passages that were found."""
+    done = found.groupBy("excerpt").agg(F.collect_list("start").alias("done"))
+    left = F.expr("filter(wanted, w -> done IS NULL OR NOT array_contains(done, w.start))")
+    rows = _with_anchors_of(intervals, postings).join(done, "excerpt", "left")
+    return rows.withColumn("wanted", left).where("size(wanted) > 0").drop("done")

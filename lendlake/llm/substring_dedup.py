@@ -9,7 +9,8 @@
    if no source explains them, are compared with each other by a hash of all their words. With that,
    no word-for-word repeat is ever missed.
 5. A first occurrence can also hide the source of a near repeat. So a passage that shares enough
-   min-hashes and is still unexplained is searched for among all earlier passages that share enough.
+   min-hashes and is still unexplained is searched for among all earlier passages that share enough;
+   see :mod:`lendlake.llm.passage_search`.
 """
 
 from dataclasses import dataclass
@@ -22,13 +23,15 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.sql import exprs
 from lendlake.llm.arrays import Ragged, Words, coverage, ranges, runs, scrambled, span_hashes
-from lendlake.llm.batches import over_texts, structs, without_spans
+from lendlake.llm.batches import SMALL_BATCHES, over_texts, structs, without_spans
 from lendlake.llm.compact_windows import compact_windows
 from lendlake.llm.corpus import POSITION, Corpus, or_empty
-from lendlake.llm.intervals import covered, merged_spans
+from lendlake.llm.intervals import covered, covered_by_kind, merged_spans
 from lendlake.llm.passage_search import EXCERPT, search_sources
 from lendlake.operators.joins import lookup_join
-from lendlake.sources.folders import materialize
+from lendlake.operators.ordered import with_totals_before
+from lendlake.session import falling_back_to
+from lendlake.sources.folders import materialize, release
 
 # One document in this many is probed for frequent min-hashes, of which so many are broadcast.
 _PROBE_ONE_IN = 50
@@ -37,11 +40,13 @@ _MAX_SPREAD_HASHES = 200_000
 _VERIFIED_AT_ONCE = 4096
 # Longer runs of passages are split into several excerpts, so that rows stay small.
 _PASSAGES_PER_EXCERPT = 512
+# Every step ends in a stored table, so its shuffle files can go as soon as it has finished.
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _WINDOWS = "array<struct<minhash: bigint, centre: int, start: int, end: int>>"
 _VERDICTS = (
     "struct<repeats: array<struct<start: int, end: int, source_id: bigint>>, "
-    "unexplained: array<struct<content: bigint, start: int, end: int>>, "
+    "unexplained: array<struct<content: bigint, check: bigint, start: int, end: int>>, "
     "echoes: array<struct<start: int, end: int>>, "
     f"excerpts: array<{EXCERPT}>>"
 )
@@ -178,11 +183,12 @@ class Passages:
 
         echoed = self._echoed(shingles, np.flatnonzero(shared))
         span_type = pa.struct({"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64()})
+        sought = later & ~explained & ~echoed
         return structs(
             repeats=pa.array(repeats, pa.list_(span_type)),
             unexplained=self._hashed(words, shingles, np.flatnonzero(suspects & ~explained)),
             echoes=self._spans(words, shingles, echoed & ~explained),
-            excerpts=self._excerpts(words, shingles, shared & ~copied, later, explained | echoed),
+            excerpts=self._excerpts(words, shingles, shared & ~copied, sought),
         )
 
     def _echoed(self, shingles: Ragged, starts: np.ndarray) -> np.ndarray:
@@ -206,16 +212,9 @@ class Passages:
         return Ragged(spans, bounds).to_arrow()
 
     def _excerpts(
-        self, words: Words, shingles: Ragged, chosen: np.ndarray, later: np.ndarray, cut: np.ndarray
+        self, words: Words, shingles: Ragged, chosen: np.ndarray, sought: np.ndarray
     ) -> pa.Array:
         """Each text's ``EXCERPT`` list, which holds the passages that are ``chosen``."""
-        sought = later & ~cut
-        # The edge that points away from a cut neighbour, or else outwards, is more often new.
-        tails = np.zeros_like(sought)
-        for first, stop in zip(*runs(sought), strict=True):
-            middle = (first + stop) // 2
-            tails[first:middle], tails[middle:stop] = cut[first - 1], not cut[stop]
-
         firsts, stops = runs(chosen)
         parts = -((firsts - stops) // _PASSAGES_PER_EXCERPT)
         firsts = np.repeat(firsts, parts) + _PASSAGES_PER_EXCERPT * ranges(0 * parts, parts)
@@ -226,30 +225,34 @@ class Passages:
         sizes = counts + self.reach - 1
         held = Ragged.of_lengths(padded.values[ranges(places[firsts] - self.slack, sizes)], sizes)
         filled = (held[i][held[i] != 0].tolist() for i in range(len(held)))
-        opening = ranges(firsts + (words.hashes.bounds - shingles.bounds)[rows], counts)
-        edges = words.starts.values[opening], words.ends.values[opening + self.words - 1]
-        starts = ranges(firsts, counts)
-        wanted = pa.StructArray.from_arrays(
-            [*(edge.astype(np.int32) for edge in edges), tails[starts]],
-            ["start", "end", "tail"],
-            mask=pa.array(~sought[starts]),
+        starts = np.flatnonzero(chosen & sought)
+        owners = np.searchsorted(firsts, starts, "right") - 1
+        opening = starts + (words.hashes.bounds - shingles.bounds)[rows[owners]]
+        wanted = structs(
+            at=(starts - firsts[owners]).astype(np.int32),
+            start=words.starts.values[opening].astype(np.int32),
+            end=words.ends.values[opening + self.words - 1].astype(np.int32),
         )
         excerpts = structs(
             origin=(firsts - shingles.bounds[rows]).astype(np.int32),
             shingles=held.to_arrow(),
             doubles=pa.array((len(each) - len(set(each)) for each in filled), pa.int32()),
-            wanted=Ragged.of_lengths(wanted, counts).to_arrow(),
+            wanted=Ragged.of_lengths(wanted, np.bincount(owners, minlength=len(rows))).to_arrow(),
         )
         return Ragged(excerpts, np.searchsorted(firsts, shingles.bounds)).to_arrow()
 
     def _hashed(self, words: Words, shingles: Ragged, starts: np.ndarray) -> pa.Array:
-        """Each text's ``(content, start, end)`` for the passages that open at ``starts``."""
-        contents = span_hashes(shingles.values, starts, starts + self.width)
-        single = np.array([shingles.rows[starts], contents, starts, starts + 1])
-        rows, contents, starts, ends = _joined(single)
+        """Each text's passages that open at ``starts``: a hash in two halves, and code points."""
+        halves = (
+            span_hashes(values, starts, starts + self.width)
+            for values in (shingles.values, scrambled(shingles.values))
+        )
+        single = np.array([shingles.rows[starts], *halves, starts, starts + 1])
+        rows, contents, checks, starts, ends = _joined(single)
         to_word = (words.hashes.bounds - shingles.bounds)[rows]
         passages = structs(
             content=contents,
+            check=checks,
             start=words.starts.values[starts + to_word].astype(np.int32),
             end=words.ends.values[ends + to_word + self.words - 2].astype(np.int32),
         )
@@ -288,7 +291,8 @@ def remove_repeated_passages(
     Texts of any length are read whole, and no rows give no rows.
     """
     corpus = Corpus(docs, id_column, text_column)
-    repeats = materialize(find_repeats(corpus, passages))
+    with falling_back_to(docs.sparkSession, SMALL_BATCHES | _SHUFFLE_CLEANUP):
+        repeats = find_repeats(corpus, passages)
     sources = repeats.groupBy("key").agg(F.expr("sort_array(collect_set(source_id)) AS source_ids"))
     return corpus.annotated(
         merged_spans(repeats).join(sources, "key"),
@@ -304,39 +308,59 @@ def remove_repeated_passages(
 def find_repeats(corpus: Corpus, passages: Passages) -> DataFrame:
     """``(key, start, end, source_id)`` for spans of code points that repeat; they may overlap."""
     shared = _shared_windows(corpus, passages)
-    matches = materialize(_matches(shared.where("centre IS NOT NULL")))
+    matches, bases = materialize(_matches(shared)), _bases(shared, passages)
+    release(shared)
+    evidence = _evidence(matches, corpus, passages)
+    release(matches)
+    judge = over_texts(passages.verdicts, _VERDICTS, F.col("text"), F.col("stretches"))
+    judged = corpus.texts_of(evidence).join(evidence, "key").join(bases, "key")
+    verdicts = materialize(judged.select("key", "doc_id", "base", F.inline(F.array(judge))))
+    release(evidence, bases)
+
+    echoes = verdicts.select("key", F.inline("echoes"), F.col("doc_id").alias("source_id"))
+    verified = verdicts.select("key", F.inline("repeats")).unionByName(echoes)
+    verbatim = materialize(_among_unexplained(verdicts))
+    excerpts = verdicts.select("key", "doc_id", "base", F.inline("excerpts"))
+    excerpts = excerpts.withColumn("excerpt", F.expr("base + origin"))
+    repeats = materialize(verified.unionByName(search_sources(excerpts, verbatim, passages)))
+    release(verdicts, verbatim)
+    return repeats
+
+
+def _bases(shared: DataFrame, passages: Passages) -> DataFrame:
+    """``(key, base)``: where each text starts if all are laid out in order, a passage apart."""
+    extents = materialize(shared.groupBy("position", "key").agg(F.max("end").alias("end")))
+    length = f"bigint(end) + {passages.reach + passages.words}"
+    placed = with_totals_before(extents, [], ["position", "key"], base=("sum", length))
+    bases = materialize(placed.select("key", "base"))
+    release(extents)
+    return bases
+
+
+def _evidence(matches: DataFrame, corpus: Corpus, passages: Passages) -> DataFrame:
+    """A stored table of each document's ``stretches``, as :meth:`Passages.verdicts` takes them."""
     # At a shift of just one passage the source's slack overlaps the repeat; later steps take those.
-    apart = matches.where(f"source != key OR shift < {-passages.words}")
+    apart = matches.where(f"follows AND (source != key OR shift < {-passages.words})")
     # A text's opening words are no source for its later ones until they make a whole passage.
     whole = F.expr("IF(source = key, greatest(start, -shift), start)")
     apart = apart.withColumn("start", whole).where("start < end")
     candidates = materialize(covered(apart, "source", "shift", depth=passages.votes))
     # A passage's first occurrence fails to get the votes of its repeats only if this many of its
     # own min-hashes are tied or were seen before it. Then both are suspects.
-    interval = ("key", "start", "end")
-    doubts = matches.select(*interval).union(shared.where("centre IS NULL").select(*interval))
-    suspects = covered(doubts, depth=passages.hashes - passages.votes + 1)
-    sharing = covered(shared.select(*interval), depth=passages.votes)
-    # Tied windows have no order, so all that share their min-hash may come after one.
-    tied = shared.where("centre IS NULL").select("minhash").distinct()
-    unordered = lookup_join(shared, tied, ["minhash"], "left_semi").select(*interval)
-    later = covered(matches.select(*interval).union(unordered), depth=passages.votes)
+    kinds = "true AS shared", "follows OR shift IS NULL AS suspected", "follows OR tied AS later"
+    voted = covered_by_kind(
+        matches.selectExpr("key", "start", "end", *kinds),
+        shared=passages.votes,
+        suspected=passages.hashes - passages.votes + 1,
+        later=passages.votes,
+    )
     stretches = _with_sources(candidates, corpus, passages)
-    flagged = suspects.selectExpr("*", "true suspected"), later.selectExpr("*", "true later")
-    for unsourced in (sharing, *flagged):
-        stretches = stretches.unionByName(unsourced, allowMissingColumns=True)
+    stretches = stretches.unionByName(voted, allowMissingColumns=True)
     stretch = "struct(start, end, source_id, theirs, suspected, later)"
     listed = F.expr(f"collect_list({stretch}) AS stretches")
     evidence = materialize(stretches.groupBy("key").agg(listed))
-
-    judge = over_texts(passages.verdicts, _VERDICTS, F.col("text"), F.col("stretches"))
-    judged = corpus.texts_of(evidence).join(evidence, "key").withColumn("verdicts", judge)
-    verdicts = materialize(judged.select("key", "doc_id", "verdicts.*"))
-    echoes = verdicts.select("key", F.inline("echoes"), F.col("doc_id").alias("source_id"))
-    verified = verdicts.select("key", F.inline("repeats")).unionByName(echoes)
-    verbatim = materialize(_among_unexplained(verdicts))
-    excerpts = verdicts.select("key", "doc_id", F.expr(POSITION), F.inline("excerpts"))
-    return verified.unionByName(verbatim).unionByName(search_sources(excerpts, verbatim, passages))
+    release(candidates)
+    return evidence
 
 
 def _shared_windows(corpus: Corpus, passages: Passages) -> DataFrame:
@@ -362,16 +386,28 @@ def _shared_windows(corpus: Corpus, passages: Passages) -> DataFrame:
     several = F.min("key").over(together) < F.max("key").over(together)
     apart = F.max("end").over(together) - F.min("start").over(together) > passages.words
     met = routed.withColumn("shared", several | apart)
-    return materialize(met.where("shared OR salt != 0").distinct().drop("shared", "salt"))
+    shared = materialize(met.where("shared OR salt != 0").distinct().drop("shared", "salt"))
+    release(repeated)
+    return shared
 
 
-def _matches(placed: DataFrame) -> DataFrame:
-    """``(key, start, end, source, shift)``: each window against the first with its min-hash."""
+def _matches(shared: DataFrame) -> DataFrame:
+    """``(key, start, end, source, shift)``: each window against the first with its min-hash.
+
+    ``follows`` says that it comes after that one. Windows without a place have no shift and no
+    order, so all that share a ``tied`` min-hash with one may come after it.
+    """
     place = "struct(position, key, centre)"
-    firsts = placed.groupBy("minhash").agg(F.expr(f"min({place}) AS first"))
-    later = lookup_join(placed, firsts, ["minhash"], "inner").where(f"{place} > first")
-    return later.selectExpr(
-        "key", "start", "end", "first.key source", "first.centre - centre shift"
+    first = f"min({place}) FILTER (WHERE centre IS NOT NULL) AS first"
+    firsts = shared.groupBy("minhash").agg(*exprs(first, "any(centre IS NULL) AS tied"))
+    return lookup_join(shared, firsts, ["minhash"], "inner").selectExpr(
+        "key",
+        "start",
+        "end",
+        "first.key AS source",
+        "first.centre - centre AS shift",
+        f"centre IS NOT NULL AND {place} > first AS follows",
+        "tied",
     )
 
 
@@ -388,10 +424,11 @@ def _with_sources(candidates: DataFrame, corpus: Corpus, passages: Passages) ->
 
 def _among_unexplained(verdicts: DataFrame) -> DataFrame:
     passages = verdicts.select("key", "doc_id", F.inline("unexplained"))
-    firsts = passages.groupBy("content").agg(
+    content = ["content", "check"]
+    firsts = passages.groupBy(content).agg(
         F.expr(f"min(struct({POSITION}, key, doc_id)) AS first"), F.count("*").alias("count")
     )
-    later = lookup_join(passages, firsts.where("count > 1"), ["content"], "inner")
+    later = lookup_join(passages, firsts.where("count > 1"), content, "inner")
     return later.where("key != first.key").selectExpr(
         "key", "start", "end", "first.doc_id source_id"
     )

@@ -141,6 +141,13 @@ def test_older_variants_do_not_hide_the_source_of_a_near_repeat(docs):
     assert recall(docs, rows) >= 0.97
 
 
+def test_sources_are_found_among_many_variants_with_recurring_edits(docs):
+    chance, text = random.Random(0), prose(70, seed=0)
+    edits = (chance.sample(range(0, 70, 3), chance.randint(1, 4)) for _ in range(80))
+    rows = [(i, edited(text, *places, tag=chance.choice("abc"))) for i, places in enumerate(edits)]
+    assert recall(docs, rows) >= 0.97
+
+
 def test_a_passage_that_repeats_within_a_text_stays_once(docs):
     short, exact, longer = (prose(length, seed=length) for length in (49, 50, 70))
     texts = [f"{short} {short}", f"{exact} {exact}", f"{longer} and {longer} end"]
