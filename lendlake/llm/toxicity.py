@@ -4,150 +4,76 @@ A text is the bag of the character n-grams of its words, with the word's edges m
 their embeddings goes into a linear softmax, and both layers are trained together. A misspelt word
 that was never seen still shares most n-grams, and so most vectors, with its proper spelling.
 
-A few words can make a long text toxic, so their signal is small beside the noise of all others.
-Only n-grams that are significantly more common in toxic texts therefore get a vector to learn;
-the others have the zero vector. Spark counts and selects them and builds the bags.
+Every n-gram hashes to a bucket, and every bucket has a vector. A few words can make a long text
+toxic, so their signal is small beside the noise of all others. Each vector is therefore held the
+closer to zero, the less the whole sample tells the classes apart by its n-grams. Tasks train on
+shards of the sample, and their models are averaged (Zinkevich et al., NIPS 2010).
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.sql import exprs
-from lendlake.llm.arrays import DIGIT, LOWER, Ragged, Words, code_points, kinds, lowered, scrambled
-from lendlake.llm.batches import over_texts, pieces, strings, structs
+from lendlake.llm.arrays import Ragged, Words, scrambled
+from lendlake.llm.batches import over_texts, pieces, strings
 from lendlake.llm.corpus import Corpus, text_of
 from lendlake.llm.learning import binary_labels, descend, sample_per_label, sigmoid
-from lendlake.sources.folders import materialize
-
-SHORTEST_NGRAM, LONGEST_NGRAM = 3, 6
-_BUCKET_BITS = 22
-_MULTIPLIER = np.uint32(0x9E3779B1)
-# Every bag also holds this many zero vectors, so that one n-gram cannot decide a tiny text.
-_PADDING = 1500
-# Means are taken per this many n-grams, about a page, which keeps the vectors near unit size.
-_SCALE = 3000
-# Repeats of an n-gram this close together are one burst, which counts by its logarithm. Otherwise
-# a harmless word that is stuttered outweighs a real insult.
-_BURST_GAP = 32
+from lendlake.llm.subwords import BUCKETS, Bags
+from lendlake.sources.folders import materialize, release
+
 _SKETCH_WORDS = 5
 _SKETCH_FACTORS = scrambled(np.arange(1, 5)) | 1
+# With two classes, a softmax depends only on the difference of its outputs.
+_CONTRAST = np.array([-1, 1], np.float32)
+# A shard's model travels as rows of this many buckets. Each row also has the softmax.
+_BUCKETS_PER_ROW = 1 << 15
+_SHARD_MODEL = "shard int, buckets binary, embeddings binary, weights binary, biases binary"
 
 
 @dataclass(frozen=True)
 class Training:
     """How a model is fitted.
 
-    ``rows_per_label`` bounds the random sample of labelled documents. ``max_vocabulary`` and
-    ``max_bag_entries`` bound the model and the bags that the gradient steps hold in memory; the
-    most significant n-grams come first. ``min_significance`` is a G statistic.
+    ``rows_per_label`` bounds the random sample of labelled documents, which are read whole. A task
+    trains on about ``shard_bytes`` of their text. A vector has half of its full freedom where the G
+    statistic of its n-grams is ``half_significance``.
     """
 
     rows_per_label: int = 12_000
-    max_vocabulary: int = 16_384
-    max_bag_entries: int = 3_000_000
-    min_significance: float = 16.0
-    dimensions: int = 16
+    shard_bytes: int = 4 << 20
+    half_significance: float = 16.0
+    dimensions: int = 8
     weight_decay: float = 1e-5
-    steps: int = 250
-
-
-@dataclass(frozen=True)
-class Bags:
-    """A sparse matrix: n-gram ``terms[i]`` has the weight ``shares[i]`` in the mean of its text."""
-
-    terms: Ragged
-    shares: np.ndarray
-
-    @cached_property
-    def _rows(self) -> np.ndarray:
-        return self.terms.rows
-
-    def means(self, per_term: np.ndarray) -> np.ndarray:
-        return np.bincount(self._rows, self.shares * per_term[self.terms.values], len(self.terms))
-
-    def totals(self, per_text: np.ndarray, terms: int) -> np.ndarray:
-        return np.bincount(self.terms.values, self.shares * per_text[self._rows], terms)
-
-
-class Vocabulary:
-    """The hash buckets of the n-grams that have a vector."""
-
-    def __init__(self, buckets: np.ndarray):
-        self.buckets = buckets
-
-    def __getstate__(self) -> dict:
-        return {"buckets": self.buckets}
-
-    @cached_property
-    def _term_of_bucket(self) -> np.ndarray:
-        terms = np.full(1 << _BUCKET_BITS, -1, np.min_scalar_type(-len(self.buckets) - 1))
-        terms[self.buckets] = np.arange(len(self.buckets))
-        return terms
-
-    def bags(self, texts: list[str]) -> Bags:
-        sizes, hits = np.full(len(texts), _PADDING), []
-        for buckets in subwords(texts):
-            sizes += buckets.lengths
-            terms = self._term_of_bucket[buckets.values]
-            places = np.flatnonzero(terms >= 0)
-            rows = np.searchsorted(buckets.bounds, places, "right") - 1
-            hits.append([rows << 32 | terms[places], places])
-        hits = np.concatenate(hits, axis=1)
-        cells, places = hits[:, np.argsort(hits[0], kind="stable")]
-        is_first = np.diff(cells, prepend=-1) != 0
-        opens_burst = is_first | (np.diff(places, prepend=0) > _BURST_GAP)
-        entry = np.cumsum(is_first) - 1
-        counts, bursts = np.bincount(entry), np.bincount(entry, opens_burst)
-        rows, terms = np.divmod(cells[is_first], 1 << 32)
-        shares = _SCALE * bursts * (1 + np.log(counts / bursts)) / sizes[rows]
-        lengths = np.bincount(rows, minlength=len(texts))
-        return Bags(Ragged.of_lengths(terms.astype(np.int32), lengths), shares.astype(np.float32))
+    steps: int = 120
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """One embedding for each n-gram of the vocabulary, and the softmax over (clean, toxic)."""
+    """One embedding for each bucket of n-grams, and the softmax over (clean, toxic)."""
 
-    vocabulary: Vocabulary
     embeddings: np.ndarray
     weights: np.ndarray
     biases: np.ndarray
 
-    def scores(self, texts: list[str]) -> np.ndarray:
-        return self.probabilities(self.vocabulary.bags(texts))
+    @cached_property
+    def scores(self) -> partial[np.ndarray]:
+        """The function from texts to the softmax of their mean embeddings.
 
-    def probabilities(self, bags: Bags) -> np.ndarray:
-        """The softmax of the mean embedding. Both steps are linear, so the mean is taken last."""
-        contrast = np.array([-1.0, 1.0])
-        per_term = self.embeddings @ (self.weights @ contrast)
-        return sigmoid(bags.means(per_term) + self.biases @ contrast)
+        Both steps are linear, so the mean is taken last and tasks need one number for each bucket.
+        """
+        per_bucket = self.embeddings @ (self.weights @ _CONTRAST)
+        return partial(_scores, per_bucket, self.biases @ _CONTRAST)
 
 
-def subwords(texts: list[str]) -> Iterator[Ragged]:
-    """For each n-gram length, the buckets of every text's n-grams.
-
-    Words are runs of letters and digits, lower-cased, with a space at either edge.
-    """
-    chars = code_points([f" {text}" for text in texts])
-    kind = kinds(chars.values)
-    in_word = (kind >= LOWER) & (kind <= DIGIT)
-    codes = np.where(in_word, lowered(chars.values), ord(" ")).astype(np.uint32)
-    hashes, inside = codes * _MULTIPLIER, np.ones(len(codes) - 1, bool)
-    for length in range(2, LONGEST_NGRAM + 1):
-        hashes = ((hashes ^ (hashes >> 15))[:-1] + codes[length - 1 :]) * _MULTIPLIER
-        if length > 2:
-            inside = inside[:-1] & in_word[length - 2 : -1]
-        if length >= SHORTEST_NGRAM:
-            starts = np.flatnonzero(inside)
-            yield Ragged(
-                hashes[starts] >> (32 - _BUCKET_BITS), np.searchsorted(starts, chars.bounds)
-            )
+def _scores(per_bucket: np.ndarray, bias: float, texts: list[str]) -> np.ndarray:
+    return sigmoid(Bags.of([texts]).means(per_bucket) + bias)
 
 
 def fit_toxicity(
@@ -169,30 +95,21 @@ def fit_toxicity(
     chosen = F.broadcast(sample_per_label(known, training.rows_per_label))
     labelled = Corpus(docs, id_column, text_column).by_id().join(chosen, "doc_id")
     sample = _without_lookalikes(labelled.select("text", "label").distinct())
-    sampled = _label_counts(sample)
-    vocabulary = _telling_ngrams(sample, sampled, training)
-    bags, toxic = _collected_bags(sample, vocabulary)
-
-    prior = _label_counts(known) + [2, 1]
+    sampled, prior = _label_counts(sample), _label_counts(known) + [2, 1]
     prior = prior / prior.sum()
-    random = np.random.default_rng(0)
-    model = ToxicityModel(
-        vocabulary,
-        embeddings=random.normal(0, 0.01, (len(vocabulary.buckets), training.dimensions)),
-        weights=random.normal(0, 0.3, (training.dimensions, 2)),
-        biases=np.log(prior),
-    )
     if sampled.all():
-        # Each class weighs as much as among all labels, however many of it were sampled.
-        _train(model, bags, toxic, (prior / sampled)[toxic], training)
+        model = _averaged(_shard_models(sample, sampled, prior, training), training.dimensions)
+    else:
+        shapes = (BUCKETS, training.dimensions), (training.dimensions, 2)
+        model = ToxicityModel(*(np.zeros(shape, np.float32) for shape in shapes), np.log(prior))
+    release(known, sample)
     return model
 
 
 def _without_lookalikes(sample: DataFrame) -> DataFrame:
     """Of the texts with one label that share any of a few min-hashes, the first by hash.
 
-    A toxic text with a thousand near copies would make every n-gram in it look significant, and
-    those would crowd the real signs out of the vocabulary.
+    A toxic text with a thousand near copies would make every n-gram in it look significant.
     """
 
     def minhashes(texts: list[str]) -> pa.Array:
@@ -206,79 +123,109 @@ def _without_lookalikes(sample: DataFrame) -> DataFrame:
     rows = materialize(sample.withColumns({"sketch": sketch, "lot": F.xxhash64("text", "label")}))
     marks = rows.selectExpr("lot", "label", "explode(sketch) AS minhash")
     ranked = marks.selectExpr("lot", "min(lot) OVER (PARTITION BY label, minhash) AS first")
-    lookalikes = F.broadcast(materialize(ranked.where("lot > first")))
-    return rows.join(lookalikes, "lot", "left_anti").select("text", "label")
+    kept = rows.join(F.broadcast(ranked.where("lot > first")), "lot", "left_anti")
+    stored = materialize(kept.select("lot", "text", "label"))
+    release(rows)
+    return stored
 
 
 def _label_counts(rows: DataFrame) -> np.ndarray:
     return np.array(rows.agg(*exprs("count_if(label = 0)", "count_if(label = 1)")).first())
 
 
-def _telling_ngrams(sample: DataFrame, sampled: np.ndarray, training: Training) -> Vocabulary:
-    n_clean, n_toxic = sampled.tolist()
-    partial = sample.mapInArrow(_document_frequencies, "bucket int, clean int, toxic int")
-    counts = partial.groupBy("bucket").agg(*exprs("sum(clean) AS clean", "sum(toxic) AS toxic"))
+def _shard_models(
+    sample: DataFrame, sampled: np.ndarray, prior: np.ndarray, training: Training
+) -> DataFrame:
+    size = sample.agg(F.sum(F.octet_length("text"))).first()[0]
+    shards = size // training.shard_bytes + 1
+    sharded = sample.withColumn("shard", F.expr(f"int(pmod(lot, {shards}))"))
+    sharded = sharded.repartitionById(shards, "shard").sortWithinPartitions("lot")
+    freedom = sample.sparkSession.sparkContext.broadcast(_freedom(sharded, sampled, training))
+    # Each class weighs as much as among all labels, however many of it were sampled.
+    train = partial(_trained, freedom, shards * prior / sampled, np.log(prior), training)
+    return materialize(sharded.mapInArrow(train, _SHARD_MODEL))
 
-    def log_likelihood(having: str, total: int) -> str:
-        parts = (f"({having})", f"({total} - ({having}))")
-        return " + ".join(f"{part} * ln(greatest({part}, 1) / {max(total, 1)})" for part in parts)
 
-    apart = f"{log_likelihood('clean', n_clean)} + {log_likelihood('toxic', n_toxic)}"
-    pooled = log_likelihood("clean + toxic", n_clean + n_toxic)
-    ranked = (
-        counts.where(f"toxic * {n_clean} > clean * {n_toxic}")
-        .selectExpr(
-            "bucket", "clean + toxic AS texts", f"2 * ({apart} - ({pooled})) AS significance"
-        )
-        .where(F.col("significance") >= training.min_significance)
-        .orderBy(F.desc("significance"), "bucket")
-    )
-    best = ranked.limit(training.max_vocabulary).toArrow()
-    fits = np.cumsum(best["texts"].to_numpy()) <= training.max_bag_entries
-    return Vocabulary(best["bucket"].to_numpy()[fits])
+def _freedom(sample: DataFrame, sampled: np.ndarray, training: Training) -> np.ndarray:
+    """For each bucket a factor from 0 to 1, by how unevenly the two classes have its n-grams."""
+    having = np.zeros((2, BUCKETS), np.float32)
+    partial_counts = materialize(sample.mapInArrow(_document_frequencies, "counts binary"))
+    for row in partial_counts.toLocalIterator():
+        having += np.frombuffer(row.counts, np.float32).reshape(having.shape)
+    release(partial_counts)
+
+    def log_likelihood(counts: np.ndarray, total: int) -> np.ndarray:
+        return sum(part * np.log(np.maximum(part, 1) / total) for part in (counts, total - counts))
+
+    apart = sum(map(log_likelihood, having, sampled))
+    squares = (2 * (apart - log_likelihood(having.sum(axis=0), sampled.sum()))) ** 2
+    return (squares / (squares + training.half_significance**2)).astype(np.float32)
 
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each bucket, how many clean and how many toxic texts of a partition have it."""
-    counts = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
+    counts = np.zeros((2, BUCKETS), np.float32)
     for batch in batches:
         for piece in pieces(batch["text"]):
-            by_length = list(subwords(strings(batch["text"][piece])))
+            bags = Bags.of([strings(batch["text"][piece])])
             for row, label in enumerate(batch["label"][piece].to_pylist()):
                 # An indexed increment counts a repeated index once.
-                counts[label][np.concatenate([buckets[row] for buckets in by_length])] += 1
-    seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
-    yield pa.record_batch([seen, counts[0, seen], counts[1, seen]], ["bucket", "clean", "toxic"])
-
-
-def _collected_bags(sample: DataFrame, vocabulary: Vocabulary) -> tuple[Bags, np.ndarray]:
-    def bags_of(texts: list[str]) -> pa.Array:
-        bags = vocabulary.bags(texts)
-        shares = Ragged(bags.shares, bags.terms.bounds)
-        return structs(terms=bags.terms.to_arrow(), shares=shares.to_arrow())
-
-    bag = over_texts(bags_of, "struct<terms: array<int>, shares: array<float>>", F.col("text"))
-    table = sample.withColumn("bag", bag).select("label", "bag.*").toArrow()
-    terms, shares = (
-        Ragged.from_arrow(table[name].combine_chunks()) for name in ("terms", "shares")
-    )
-    indexes = Ragged(terms.values.astype(np.intp), terms.bounds)
-    return Bags(indexes, shares.values), table["label"].to_numpy()
-
+                counts[label][bags.buckets_of(row)] += 1
+    if counts.any():
+        yield pa.record_batch({"counts": [counts.tobytes()]})
+
+
+def _trained(
+    freedom: Broadcast,
+    importance: np.ndarray,
+    biases: np.ndarray,
+    training: Training,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """One partition's ``_SHARD_MODEL``. All start from one softmax, so they can be averaged."""
+    if not (held := list(batches)):
+        return
+    shard = pa.concat_batches(held)
+    texts, toxic = shard["text"], shard["label"].to_numpy()
+    buckets, bags = Bags.of(strings(texts[piece]) for piece in pieces(texts)).renumbered()
+    factors, decay = freedom.value[buckets], training.weight_decay
+    free = np.zeros((training.dimensions, len(buckets)), np.float32)
+    weights = np.random.default_rng(0).normal(0, 0.5, (training.dimensions, 2)).astype(np.float32)
+    biases = biases.astype(np.float32)
 
-def _train(
-    model: ToxicityModel, bags: Bags, toxic: np.ndarray, importance: np.ndarray, training: Training
-) -> None:
     def gradients() -> list[np.ndarray]:
-        errors = (model.probabilities(bags) - toxic) * importance
-        per_term = np.outer(bags.totals(errors, len(model.embeddings)), [-1, 1])
+        direction = weights @ _CONTRAST
+        logits = bags.means(factors * (direction @ free)) + biases @ _CONTRAST
+        errors = (sigmoid(logits) - toxic) * importance[toxic]
+        per_bucket = factors * bags.totals(errors, len(buckets)).astype(np.float32)
         return [
-            per_term @ model.weights.T + training.weight_decay * model.embeddings,
-            model.embeddings.T @ per_term + training.weight_decay * model.weights,
-            errors.sum() * np.array([-1, 1]),
+            np.outer(direction, per_bucket) + decay * free,
+            np.outer(free @ per_bucket, _CONTRAST) + decay * weights,
+            errors.sum() * _CONTRAST,
         ]
 
-    descend([model.embeddings, model.weights, model.biases], gradients, training.steps, rate=0.03)
+    descend([free, weights, biases], gradients, training.steps, rate=0.05)
+    embeddings = (factors * free).T
+    for start in range(0, len(buckets) + 1, _BUCKETS_PER_ROW):
+        part = slice(start, start + _BUCKETS_PER_ROW)
+        values = [[each.tobytes()] for each in (buckets[part], embeddings[part], weights, biases)]
+        names = ["shard", "buckets", "embeddings", "weights", "biases"]
+        yield pa.record_batch([shard["shard"][:1], *values], names)
+
+
+def _averaged(shard_models: DataFrame, dimensions: int) -> ToxicityModel:
+    """The mean of the softmaxes, and for each bucket the mean over the shards that have it."""
+    embeddings, holders = (np.zeros((BUCKETS, width), np.float32) for width in (dimensions, 1))
+    softmaxes = {}
+    for row in shard_models.toLocalIterator():
+        buckets = np.frombuffer(row.buckets, np.int32)
+        embeddings[buckets] += np.frombuffer(row.embeddings, np.float32).reshape(-1, dimensions)
+        holders[buckets] += 1
+        softmaxes[row.shard] = np.frombuffer(row.weights + row.biases, np.float32).reshape(-1, 2)
+    release(shard_models)
+    embeddings /= np.maximum(holders, 1)
+    softmax = np.mean(list(softmaxes.values()), axis=0)
+    return ToxicityModel(embeddings, softmax[:-1], softmax[-1])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
@@ -298,4 +245,5 @@ def drop_toxic(
 
 
 def _toxicity(model: ToxicityModel, text_column: str) -> Column:
-    return over_texts(lambda texts: pa.array(model.scores(texts)), "double", text_of(text_column))
+    scores = model.scores
+    return over_texts(lambda texts: pa.array(scores(texts)), "double", text_of(text_column))

@@ -1,4 +1,6 @@
+import re
 import zlib
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -7,7 +9,8 @@ import pytest
 from lendlake.llm import queries
 from lendlake.llm.learning import binary_labels, sample_per_label
 from lendlake.llm.quality import STATISTICS, QualityModel, fit_quality, score_quality, statistics
-from lendlake.llm.toxicity import Training, drop_toxic, fit_toxicity, score_toxicity, subwords
+from lendlake.llm.subwords import Bags
+from lendlake.llm.toxicity import Training, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import ODD_ROWS, TEXT, edited, held_out_rates, prose, rows_of, tables_in
 
 # Made-up insults for the test.
@@ -70,10 +73,37 @@ def test_unusable_labels_are_left_out_and_samples_are_bounded(labels):
     assert rows_of(sample_per_label(usable, 2), "label") == [(0,), (0,), (1,)]
 
 
+def plain_buckets(word):
+    """The bucket of every three to six characters of a word and the spaces around it."""
+    buckets, edged = [], f" {word} "
+    for start in range(len(edged)):
+        state = 0
+        for size, char in enumerate(edged[start : start + 6], 1):
+            state = ((state ^ state >> 15) + ord(char)) * 0x9E3779B1 % 2**32
+            buckets += [state >> 12] * (size >= 3)
+    return buckets
+
+
+def plain_toxicity(model, text):
+    """The softmax of a text's mean embedding, word by word."""
+    bursts, latest = Counter(), {}
+    for at, word in enumerate(re.findall(r"[^\W_]+", text.lower())):
+        first, last = latest.get(word, (at, at))
+        latest[word] = first if at - last <= 6 else at, at
+        bursts[word, latest[word][0]] += 1
+    total, size = np.zeros(len(model.weights)), 1500
+    for (word, _), count in bursts.items():
+        total += (1 + np.log(count)) * model.embeddings[plain_buckets(word)].sum(axis=0)
+        size += count * len(plain_buckets(word))
+    outputs = np.exp(3000 * total / size @ model.weights + model.biases)
+    return outputs[1] / outputs.sum()
+
+
 def test_subwords_are_the_ngrams_of_each_word_with_its_edges():
-    bags = list(subwords(["Abc, de", "de\nABC!", ""]))
-    assert [bag.lengths.tolist() for bag in bags] == [[5, 5, 0], [3, 3, 0], [1, 1, 0], [0, 0, 0]]
-    assert all(sorted(bag[0]) == sorted(bag[1]) for bag in bags)
+    bags = Bags.of([["Abc, de"], ["de\nABC!", ""]])
+    expected = sorted(plain_buckets("abc") + plain_buckets("de"))
+    assert len(expected) == 5 + 3 + 1
+    assert [sorted(bags.buckets_of(row)) for row in range(3)] == [expected, expected, []]
 
 
 def test_unseen_misspellings_are_toxic_and_the_score_is_a_softmax(docs, labels):
@@ -81,20 +111,45 @@ def test_unseen_misspellings_are_toxic_and_the_score_is_a_softmax(docs, labels):
     marks = labels([(i, int(i % 5 == 0)) for i, _ in rows])
     model = fit_toxicity(docs(rows), marks, training=Training(rows_per_label=100))
     texts = [f"{prose(30, 999)} {word}" for word in ("", "VEXWHOOOZY!", "chawjyvix", "vexwh0ozy")]
-    scores = model.scores(texts)
-    assert (scores >= 0.5).tolist() == [False, True, True, True]
-    bags = model.vocabulary.bags(texts[2:3])
-    outputs = np.exp(
-        bags.shares @ model.embeddings[bags.terms.values] @ model.weights + model.biases
-    )
-    assert scores[2] == pytest.approx(outputs[1] / outputs.sum())
+    assert (model.scores(texts) >= 0.5).tolist() == [False, True, True, True]
+    texts += ["", "No no no, NO! " * 3 + prose(9, 1) + " no", rows[5][1]]
+    scored = rows_of(score_toxicity(docs(list(enumerate(texts))), model), "doc_id", "toxicity")
+    expected = [plain_toxicity(model, text) for text in texts]
+    assert [score for _, score in scored] == pytest.approx(expected, abs=1e-4)
+
+
+def test_shards_are_averaged_into_a_model_with_a_vector_for_every_ngram(docs, labels):
+    rows = insulting_rows()
+    marks = labels([(i, int(i % 5 == 0)) for i, _ in rows])
+    model = fit_toxicity(docs(rows), marks, training=Training(shard_bytes=50_000))
+    texts = [f"{prose(30, 999)} {word}" for word in ("", *INSULTS)]
+    assert (model.scores(texts) >= 0.5).tolist() == [False, True, True]
+    seen = Bags.of([[text for _, text in rows]]).spellings.values
+    assert model.embeddings[np.unique(seen)].any(axis=1).mean() > 0.99
+
+
+@pytest.mark.parametrize(
+    ("report", "scorer", "column", "threshold"),
+    [
+        (queries.toxicity_scores, "score_toxicity", "toxicity", 0.5),
+        (queries.quality_scores, "score_quality", "quality_score", 0.3),
+    ],
+)
+def test_a_score_equal_to_the_threshold_predicts_one(
+    spark, sample_data, monkeypatch, report, scorer, column, threshold
+):
+    scores = [(1, threshold), (2, float(np.nextafter(threshold, 0)))]
+    scored = spark.createDataFrame(scores, f"doc_id long, {column} double")
+    monkeypatch.setattr(queries, scorer, lambda docs, model: scored)
+    predicted = report(spark, str(sample_data / "sf0.001"))
+    assert rows_of(predicted, "doc_id", "predicted") == [(1, 1), (2, 0)]
 
 
 def test_a_toxic_text_with_many_near_copies_does_not_take_over_the_model(docs, labels):
     copies = [(1000 + i, f"{edited(TEXT, i % 120, tag=str(i))} {INSULTS[0]}") for i in range(300)]
     rows = insulting_rows() + copies
     marks = labels([(i, int(i % 5 == 0 or i >= 1000)) for i, _ in rows])
-    model = fit_toxicity(docs(rows), marks, training=Training(max_vocabulary=100))
+    model = fit_toxicity(docs(rows), marks)
     assert (model.scores([TEXT, f"{prose(30, 999)} {INSULTS[1]}"]) >= 0.5).tolist() == [False, True]
 
 
