@@ -60,6 +60,11 @@ class Corpus:
         return text_of(self.text_column)
 
     @cached_property
+    def has_unique_ids(self) -> bool:
+        rows, ids = self.rows.agg(F.count("*"), F.count_distinct(self.id)).first()
+        return rows == ids
+
+    @property
     def key(self) -> Column:
         """A well-mixed 64-bit number for each document.
 
@@ -67,8 +72,11 @@ class Corpus:
         there are. If some ids are null or repeated, the text is hashed in to tell those documents
         apart, and among billions of keys a few may then collide.
         """
-        rows, ids = self.rows.agg(F.count("*"), F.count_distinct(self.id)).first()
-        return F.xxhash64(self.id) if rows == ids else F.xxhash64(self.id, self.text)
+        return F.xxhash64(self.id) if self.has_unique_ids else F.xxhash64(self.id, self.text)
+
+    def without_repeats(self, derived: DataFrame) -> DataFrame:
+        """Rows derived from the documents, once each even where a document's row is repeated."""
+        return derived if self.has_unique_ids else derived.distinct()
 
     def by_id(self) -> DataFrame:
         """``(doc_id, text)`` for every row."""
@@ -81,7 +89,7 @@ class Corpus:
     def texts_of(self, wanted: DataFrame) -> DataFrame:
         """``(key, doc_id, text)``, once for each document whose key is in ``wanted``."""
         keys = materialize(wanted.select("key").distinct())
-        return _joined(self.texts(), keys, "key", "left_semi").distinct()
+        return self.without_repeats(_joined(self.texts(), keys, "key", "left_semi"))
 
     def annotated(
         self, findings: DataFrame, columns: Callable[[Column], dict[str, Column]]

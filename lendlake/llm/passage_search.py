@@ -145,7 +145,7 @@ def _anchored(passages: "Passages", batches: Iterator[pa.RecordBatch]) -> Iterat
         opens = Ragged(opens + passages.slack, wanted.bounds)
         shingles = Ragged.from_arrow(batch["shingles"])
         for row, seen in enumerate(batch["seen"]):
-            for anchor, chosen in _anchors(shingles[row], opens[row], seen.values, passages):
+            for chosen, anchor in _anchors(shingles[row], opens[row], seen.values, passages):
                 first, last = opens[row][chosen[[0, -1]]]
                 heads.append((row, anchor, first))
                 contexts.append(shingles[row][first : last + passages.width])
@@ -173,8 +173,8 @@ def _anchored(passages: "Passages", batches: Iterator[pa.RecordBatch]) -> Iterat
 
 def _anchors(
     shingles: np.ndarray, opens: np.ndarray, seen: pa.StructArray, passages: "Passages"
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each anchor in an excerpt, with the indexes into ``opens`` of the passages that it is for.
+) -> Iterator[tuple[np.ndarray, int]]:
+    """Pairs of some indexes into ``opens`` and an anchor of those passages.
 
     An n-gram that did not occur before a passage uses up the allowance without being an anchor. A
     source with doubles is a smaller set and may lack more.
@@ -190,17 +190,21 @@ def _anchors(
     sizes, edges = members.sum(axis=1), numbers[[opens, opens + width - 1]]
     lacking = sizes - _least_shared(sizes, width - doubles[edges].min(axis=0), threshold)
     allowance = np.where((firsts[edges] < opens).all(axis=0), lacking - (members > old).sum(1), -1)
+    if allowance.max() < 0:
+        return
     by_rarity = np.argsort(counts, kind="stable")
     ranked = (members & old)[:, by_rarity]
-    chosen = ranked & (ranked.cumsum(axis=1) <= allowance[:, None] + 1)
+    ranks = ranked.cumsum(axis=1, dtype=np.int32)
+    chosen = ranked & (ranks <= np.floor(allowance).astype(np.int32)[:, None] + 1)
     for column in np.flatnonzero(chosen.any(axis=0)):
-        yield distinct[by_rarity[column]], np.flatnonzero(chosen[:, column])
+        yield np.flatnonzero(chosen[:, column]), distinct[by_rarity[column]]
 
 
 def _members(numbers: np.ndarray, opens: np.ndarray, width: int, columns: int) -> np.ndarray:
     """For each passage a row that flags the numbers of its n-grams."""
     members = np.zeros((len(opens), columns), bool)
-    members[np.arange(len(opens))[:, None], numbers[opens[:, None] + np.arange(width)]] = True
+    cells = numbers.take(opens[:, None] + np.arange(width))
+    members.put(cells + np.arange(0, members.size, columns)[:, None], True)
     return members
 
 
@@ -312,13 +316,17 @@ def _repeating(
     )
     shared = (ours @ others.T).astype(np.float64)
     similarity = shared / (ours.sum(axis=1)[:, None] + others.sum(axis=1) - shared)
-    distances = lead + opens[:, None] - offsets
-    rows, offsets = np.nonzero((similarity >= passages.threshold) & (distances >= passages.words))
-
-    around = theirs[offsets[:, None] + np.arange(reach)]
-    earlier = np.arange(reach) < distances[rows, offsets, None] + slack
-    head, tail = (earlier & (around == own[opens[rows, None] + edge]) for edge in (0, width - 1))
-    return np.bincount(rows[head.any(axis=1) & tail.any(axis=1)], minlength=len(opens)) > 0
+    rows, offsets = np.nonzero(similarity >= passages.threshold)
+    distances = lead + opens[rows] - offsets
+    edged = distances >= passages.words
+
+    # Sorted by n-gram and then place, an edge's occurrences in a range of places are neighbours.
+    held = np.sort(numbers[len(own) :] << 32 | np.arange(len(theirs)))
+    for edge in (0, width - 1):
+        first = numbers[opens[rows] + edge] << 32 | offsets
+        last = first + np.minimum(distances + slack, reach)
+        edged &= held.searchsorted(first) < held.searchsorted(last)
+    return np.bincount(rows[edged], minlength=len(opens)) > 0
 
 
 def _still_wanted(intervals: DataFrame, found: DataFrame, postings: DataFrame) -> DataFrame:

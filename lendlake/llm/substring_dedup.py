@@ -36,8 +36,8 @@ from lendlake.sources.folders import materialize, release
 # One document in this many is probed for frequent min-hashes, of which so many are broadcast.
 _PROBE_ONE_IN = 50
 _MAX_SPREAD_HASHES = 200_000
-# A stretch is verified this many passages at a time.
-_VERIFIED_AT_ONCE = 4096
+# Passages are verified this many at a time.
+_VERIFIED_AT_ONCE = 1024
 # Longer runs of passages are split into several excerpts, so that rows stay small.
 _PASSAGES_PER_EXCERPT = 512
 # Every step ends in a stored table, so its shuffle files can go as soon as it has finished.
@@ -126,26 +126,49 @@ class Passages:
         padded[places] = shingles.values
         return Ragged.of_lengths(padded, shingles.lengths + 2 * margin), places
 
-    def repeated(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    def repeated(self, ours: np.ndarray, theirs: np.ndarray, opens: np.ndarray) -> np.ndarray:
         """Whether each passage of ``ours`` repeats the one of ``theirs`` that it is laid against.
 
-        ``theirs`` has ``slack`` more n-grams at either end.
+        A passage and the ``slack`` at either end of it begin at one of ``opens``, in both.
         """
-        aligned = theirs[self.slack : -self.slack]
-        differences = np.concatenate([[0], np.cumsum(ours != aligned)])
-        verdicts = differences[self.width :] == differences[: -self.width]
+        differences = np.concatenate([[0], np.cumsum(ours != theirs)])[self.slack :]
+        verdicts = differences[opens + self.width] == differences[opens]
         unequal = np.flatnonzero(~verdicts)
         for at in range(0, len(unequal), _VERIFIED_AT_ONCE):
-            starts = unequal[at : at + _VERIFIED_AT_ONCE]
-            own = sliding_window_view(ours, self.width)[starts]
-            around = sliding_window_view(theirs, self.width + 2 * self.slack)[starts]
-            edged = (around == own[:, :1]).any(axis=1) & (around == own[:, -1:]).any(axis=1)
-            own, other = own[edged], around[edged, self.slack : -self.slack]
+            tried = unequal[at : at + _VERIFIED_AT_ONCE]
+            for edge in (self.slack, self.slack + self.width - 1):
+                edged = ours[opens[tried] + edge] == theirs[opens[tried] + edge]
+                moved = opens[tried[~edged]]
+                around = sliding_window_view(theirs, self.reach)[moved]
+                edged[~edged] = (around == ours[moved + edge, None]).any(axis=1)
+                tried = tried[edged]
+            starts = opens[tried] + self.slack
+            own, other = (sliding_window_view(side, self.width)[starts] for side in (ours, theirs))
             union = _distinct(np.hstack([own, other]))
-            similarity = (_distinct(own) + _distinct(other) - union) / union
-            verdicts[starts[edged]] = similarity >= self.threshold
+            verdicts[tried] = (_distinct(own) + _distinct(other) - union) / union >= self.threshold
         return verdicts
 
+    def _verified(
+        self, shingles: Ragged, starts: np.ndarray, theirs: Ragged
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Lay the stretches that open at ``starts`` against the n-grams of their sources.
+
+        Returns the stretch, start and end of each run of repeats, and flags for the passages that
+        equal their source, slack and all. Those can explain nothing that the source does not.
+        """
+        padded, places = self._padded(shingles)
+        ours = padded.values[ranges(places[starts] - self.slack, theirs.lengths)]
+        counts = theirs.lengths - self.reach + 1
+        opens = ranges(theirs.bounds[:-1], counts)
+        repeated, copied = np.zeros(len(ours), bool), np.zeros(len(places), bool)
+        repeated[opens] = self.repeated(ours, theirs.values, opens)
+        unequal = np.concatenate([[0], np.cumsum((ours != theirs.values) & (ours != 0))])
+        copied[ranges(starts, counts)[unequal[opens + self.reach] == unequal[opens]]] = True
+        firsts, stops = runs(repeated)
+        owners = np.searchsorted(theirs.bounds, firsts, "right") - 1
+        shifts = starts[owners] - theirs.bounds[owners]
+        return owners, firsts + shifts, stops + shifts, copied
+
     def verdicts(self, texts: list[str], stretches: pa.Array) -> pa.Array:
         """Each text's ``_VERDICTS``, in code points, from its stretches of passages.
 
@@ -163,29 +186,22 @@ class Passages:
             coverage(starts[chosen], ends[chosen], len(shingles.values)) > 0
             for chosen in (*map(np.asarray, flags), ~sourced)
         )
-        explained, copied = np.zeros_like(shared), np.zeros_like(shared)
-        padded, places = self._padded(shingles)
-        to_word = words.hashes.bounds - shingles.bounds
-
-        repeats = [[] for _ in texts]
-        sources, source_ids = flat.field("theirs"), flat.field("source_id").to_pylist()
-        for i in np.flatnonzero(sourced):
-            theirs = sources[i].values.to_numpy()
-            around = padded.values[places[starts[i]] - self.slack :][: len(theirs)]
-            repeated = self.repeated(around[self.slack : -self.slack], theirs)
-            explained[starts[i] : ends[i]] |= repeated
-            # What equals its source, slack and all, can explain nothing that the source does not.
-            unequal = np.concatenate([[0], np.cumsum((around != theirs) & (around != 0))])
-            copied[starts[i] : ends[i]] |= unequal[self.reach :] == unequal[: -self.reach]
-            firsts, stops = (edge + starts[i] + to_word[rows[i]] for edge in runs(repeated))
-            spans = words.starts.values[firsts], words.ends.values[stops + self.words - 2]
-            repeats[rows[i]] += [(*span, source_ids[i]) for span in zip(*spans, strict=True)]
+        sources = flat.filter(sourced)
+        theirs = Ragged.from_arrow(sources.field("theirs"))
+        owners, firsts, stops, copied = self._verified(shingles, starts[sourced], theirs)
+        explained = coverage(firsts, stops, len(shingles.values)) > 0
+        holders = rows[sourced][owners]
+        to_word = (words.hashes.bounds - shingles.bounds)[holders]
+        repeats = structs(
+            start=words.starts.values[firsts + to_word].astype(np.int32),
+            end=words.ends.values[stops + to_word + self.words - 2].astype(np.int32),
+            source_id=sources.field("source_id").take(owners),
+        )
 
         echoed = self._echoed(shingles, np.flatnonzero(shared))
-        span_type = pa.struct({"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64()})
-        sought = later & ~explained & ~echoed
+        sought = later & ~self._with_enclosed(shingles, explained | echoed)
         return structs(
-            repeats=pa.array(repeats, pa.list_(span_type)),
+            repeats=Ragged(repeats, np.searchsorted(holders, np.arange(len(texts) + 1))).to_arrow(),
             unexplained=self._hashed(words, shingles, np.flatnonzero(suspects & ~explained)),
             echoes=self._spans(words, shingles, echoed & ~explained),
             excerpts=self._excerpts(words, shingles, shared & ~copied, sought),
@@ -195,11 +211,20 @@ class Passages:
         """Flags those passages of ``starts`` that their own text has had in full before."""
         rows = np.searchsorted(shingles.bounds, starts, "right")
         contents = span_hashes(shingles.values, starts, starts + self.width) + rows
-        _, firsts, kinds = np.unique(contents, return_index=True, return_inverse=True)
+        order = np.argsort(contents)
+        kinds = np.flatnonzero(np.diff(contents[order], prepend=~contents[order[:1]]))
+        firsts = np.minimum.reduceat(starts[order], kinds).repeat(np.diff(kinds, append=len(order)))
         echoed = np.zeros(len(shingles.values), bool)
-        echoed[starts] = starts - starts[firsts][kinds] >= self.words
+        echoed[starts[order]] = starts[order] - firsts >= self.words
         return echoed
 
+    def _with_enclosed(self, shingles: Ragged, cut: np.ndarray) -> np.ndarray:
+        """Also flags the passages between two that are ``cut`` and overlap, which go with them."""
+        firsts, stops = runs(cut)
+        rows = np.searchsorted(shingles.bounds, firsts, "right")
+        overlap = (firsts[1:] - stops[:-1] < self.words - 1) & (rows[1:] == rows[:-1])
+        return cut | (coverage(stops[:-1][overlap], firsts[1:][overlap], len(cut)) > 0)
+
     def _spans(self, words: Words, shingles: Ragged, chosen: np.ndarray) -> pa.Array:
         """Each text's ``(start, end)`` for the runs of passages that are ``chosen``."""
         firsts, stops = runs(chosen)
@@ -224,7 +249,9 @@ class Passages:
         padded, places = self._padded(shingles)
         sizes = counts + self.reach - 1
         held = Ragged.of_lengths(padded.values[ranges(places[firsts] - self.slack, sizes)], sizes)
-        filled = (held[i][held[i] != 0].tolist() for i in range(len(held)))
+        # With the excerpt in its upper bits, an n-gram sorts next to its doubles there.
+        marked = np.sort((held.rows << 40 | held.values & (1 << 40) - 1)[held.values != 0])
+        doubles = np.bincount(marked[1:][marked[1:] == marked[:-1]] >> 40, minlength=len(held))
         starts = np.flatnonzero(chosen & sought)
         owners = np.searchsorted(firsts, starts, "right") - 1
         opening = starts + (words.hashes.bounds - shingles.bounds)[rows[owners]]
@@ -236,7 +263,7 @@ class Passages:
         excerpts = structs(
             origin=(firsts - shingles.bounds[rows]).astype(np.int32),
             shingles=held.to_arrow(),
-            doubles=pa.array((len(each) - len(set(each)) for each in filled), pa.int32()),
+            doubles=doubles.astype(np.int32),
             wanted=Ragged.of_lengths(wanted, np.bincount(owners, minlength=len(rows))).to_arrow(),
         )
         return Ragged(excerpts, np.searchsorted(firsts, shingles.bounds)).to_arrow()
@@ -267,7 +294,8 @@ def _joined(windows: np.ndarray) -> np.ndarray:
 
 
 def _distinct(rows: np.ndarray) -> np.ndarray:
-    return 1 + np.count_nonzero(np.diff(np.sort(rows, axis=1), axis=1), axis=1)
+    ordered = np.sort(rows, axis=1)
+    return 1 + (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1)
 
 
 def remove_repeated_passages(
@@ -386,7 +414,8 @@ def _shared_windows(corpus: Corpus, passages: Passages) -> DataFrame:
     several = F.min("key").over(together) < F.max("key").over(together)
     apart = F.max("end").over(together) - F.min("start").over(together) > passages.words
     met = routed.withColumn("shared", several | apart)
-    shared = materialize(met.where("shared OR salt != 0").distinct().drop("shared", "salt"))
+    kept = corpus.without_repeats(met.where("shared OR salt != 0"))
+    shared = materialize(kept.drop("shared", "salt"))
     release(repeated)
     return shared
 
