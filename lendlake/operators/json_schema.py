@@ -223,7 +223,8 @@ class _Compiler:
         return f"concat({', '.join(_Assertions(self, schema, value)) or 'array()'})"
 
     def satisfied(self, schema: Subschema, value: _Value) -> str:
-        return f"(size({self.checks(schema, value, 'schema')}) = 0)"
+        """Whether a value fits. Asking what was evaluated can re-enter any part of a schema."""
+        return f"(size({self.followed(schema, value, 'schema')}) = 0)"
 
 
 @dataclass(frozen=True)

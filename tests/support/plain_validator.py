@@ -104,7 +104,8 @@ class _Walk:
             if name in schema.get("properties", {}):
                 parts.append((schema["properties"][name], "properties"))
             if not parts and "additionalProperties" in schema:
-                parts.append((schema["additionalProperties"], "additionalProperties"))
+                self.require("additionalProperties", schema["additionalProperties"] is not False)
+                parts.append((schema["additionalProperties"] or {}, "additionalProperties"))
             for part, keyword in parts:
                 self.inside(name, part, keyword)
         self.on_the_rest("unevaluatedProperties", value.keys())
