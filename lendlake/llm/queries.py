@@ -37,6 +37,8 @@ COUNTING_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
+# A mined URL rule that never errs is this sure after 16 examples.
+ASSURED_CONFIDENCE = 0.8
 
 # A fifth of the documents, whose labels no model sees, so that its accuracy can be measured.
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
@@ -94,7 +96,8 @@ def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each page's verdict. The URLs that the list covers are the labels for all the others."""
     pages = read_table(spark, input_dir, "pages").select("page_id", "url")
     labelled = pages.withColumn("blocked", listed(text_of("url"), URL_LIST)["verdict"] == BLOCK)
-    return judge_urls(pages, URL_LIST, mine_block_rules(labelled)).drop("url")
+    rules = mine_block_rules(labelled, min_assured=ASSURED_CONFIDENCE)
+    return judge_urls(pages, URL_LIST, rules).drop("url")
 
 
 def repeated_lines(spark: SparkSession, input_dir: str) -> DataFrame:

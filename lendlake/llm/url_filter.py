@@ -16,6 +16,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.functions.proportions import wilson_interval
 from lendlake.functions.sql import exprs
 from lendlake.llm.corpus import Corpus, broadcast_if_small, text_of
 from lendlake.sources.folders import materialize, small_frame
@@ -96,12 +97,16 @@ def mine_block_rules(
     min_support: float = 0.005,
     min_count: int = 5,
     min_confidence: float = 0.95,
+    min_assured: float = 0.0,
     max_rule_tokens: int = 3,
     max_basket_tokens: int = 12,
 ) -> DataFrame:
     """The inverted index ``(rarest, tokens, support, confidence)`` of the rules that imply block.
 
     A rule must hold for ``min_count`` blocked URLs and for ``min_support`` of all labelled ones.
+    The low end of the 95% interval of its confidence must reach ``min_assured``, which prunes rules
+    that rest on a few lucky URLs.
+
     A repeated URL counts once for each label it has, null labels are ignored, and without enough
     blocked URLs there are no rules.
 
@@ -131,7 +136,8 @@ def mine_block_rules(
     if not long.isEmpty():
         found += _level_by_level(long.distinct(), baskets, frequent, needed, max_rule_tokens)
     itemsets = reduce(DataFrame.union, found).where(f"size(tokens) <= {max_rule_tokens}")
-    measured = _counted(itemsets, baskets, frequent)
+    assured, _ = wilson_interval("support", "urls")
+    measured = _counted(itemsets, baskets, frequent).where(F.expr(assured) >= min_assured)
     measured = measured.selectExpr("rarest", "tokens", "support", "support / urls AS confidence")
     return _without_redundant(materialize(measured.where(F.col("confidence") >= min_confidence)))
 

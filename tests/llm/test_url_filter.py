@@ -3,11 +3,12 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import duckdb
 import pytest
 
 from lendlake.llm import queries
 from lendlake.llm.url_filter import ListEntry, judge_urls, mine_block_rules
-from tests.llm.support import ODD_ROWS, rows_of
+from tests.llm.support import ODD_ROWS, rows_of, tables_in
 
 COLUMNS = {"id_column": "doc_id", "url_column": "text"}
 
@@ -33,15 +34,18 @@ def list_verdict(url):
     return (host, path, *max(fitting, default=(0, None, None))[1:])
 
 
-def rules_by_counting(labelled, needed=5):
+def rules_by_counting(labelled, needed=5, assured=0.0):
     seen, support = Counter(), Counter()
     for url, blocked in set(labelled):
         subsets = [each for size in (1, 2, 3) for each in combinations(sorted(tokens(url)), size)]
         seen.update(subsets)
         support.update(subsets * blocked)
-    sure = {
-        rule: n / seen[rule] for rule, n in support.items() if n >= max(needed, 0.95 * seen[rule])
-    }
+
+    def least(urls):
+        by_luck = assured * urls + 1.96 * (assured * (1 - assured) * urls) ** 0.5
+        return max(needed, 0.95 * urls, by_luck)
+
+    sure = {rule: n / seen[rule] for rule, n in support.items() if n >= least(seen[rule])}
     return {
         rule: (support[rule], confidence)
         for rule, confidence in sure.items()
@@ -78,6 +82,14 @@ def test_mined_rules_are_the_shortest_confident_ones_and_judge_new_urls(mine, do
     ]
 
 
+def test_a_rule_that_rests_on_a_few_urls_is_not_assured(spark):
+    labelled = [*made_up_urls(600, seed=0), *((f"http://lucky.com/{i}", True) for i in range(8))]
+    frame = spark.createDataFrame(labelled, "url string, blocked boolean")
+    found = {tuple(row.tokens) for row in mine_block_rules(frame, min_assured=0.8).collect()}
+    assert found == rules_by_counting(labelled, assured=0.8).keys()
+    assert rules_by_counting(labelled).keys() - found == {("host:lucky",)}
+
+
 def test_a_long_template_does_not_make_mining_exponential(mine):
     template = "/".join(f"step{i}" for i in range(60))
     blocked = [(f"http://example.com/{template}/{i}", True) for i in range(50)]
@@ -130,13 +142,16 @@ def test_odd_rows(mine, odd_docs, docs):
     assert judge_urls(docs([]), queries.URL_LIST, rules, **COLUMNS).collect() == []
 
 
-def test_the_report_follows_the_list_and_then_the_mined_rules(spark, sample_dir, sample_db):
-    pages = sample_db.sql("SELECT page_id, url FROM pages ORDER BY page_id").fetchall()
+def test_the_report_follows_the_list_and_then_the_mined_rules(spark, sample_data):
+    folder = str(sample_data / "sf0.1")
+    tables = tables_in(duckdb.connect(), folder)
+    pages = tables.sql("SELECT page_id, url FROM pages ORDER BY page_id").fetchall()
     verdicts = {url: list_verdict(url) for _, url in pages}
-    rules = rules_by_counting([(url, v[3] == "block") for url, v in verdicts.items() if v[3]])
+    labelled = [(url, v[3] == "block") for url, v in verdicts.items() if v[3]]
+    rules = rules_by_counting(labelled, assured=queries.ASSURED_CONFIDENCE)
     assert rules
     mined = {url: any(tokens(url).issuperset(rule) for rule in rules) for url in verdicts}
-    report = rows_of(queries.url_verdicts(spark, sample_dir))
+    report = rows_of(queries.url_verdicts(spark, folder))
     assert [row[:5] for row in report] == [
         (page_id, *verdicts[url][:3], verdicts[url][3] or ("block" if mined[url] else "allow"))
         for page_id, url in pages
