@@ -5,7 +5,15 @@ import pytest
 import corpus_pipeline
 from lendlake.llm import queries
 from lendlake.sources.folders import materialize
-from tests.llm.support import benchmark_hits, jaccard_classes, rows_of
+from tests.llm.support import (
+    ODD_ROWS,
+    TEXT,
+    benchmark_hits,
+    jaccard_classes,
+    ordered,
+    prose,
+    rows_of,
+)
 
 
 def test_each_stage_drops_just_what_it_should(spark, sample_dir, sample_db, monkeypatch):
@@ -52,3 +60,21 @@ def test_odd_and_empty_tables_pass_every_stage(spark, odd_docs, tmp_path, condit
         assert docs.columns == odd_docs.columns
         docs = materialize(stage(spark, docs, str(tmp_path)))
     assert rows_of(docs, "doc_id", "round_trip") == [(doc_id, True) for doc_id in kept]
+
+
+def test_odd_rows_are_dropped_if_toxic_or_contaminated(spark, docs, odd_docs, tmp_path):
+    # The insult is made up for the test.
+    examples = [(i, f"{prose(60, 10 + i)} {'vexwhoozy' * (i % 5 == 0)}") for i in range(400)]
+    tables = {
+        "documents": docs(examples),
+        "labels": docs(examples).selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic"),
+        "benchmark": docs([(None, TEXT), (1, None)]).toDF("item_id", "text"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    insults = docs([(None, "Vexwhoozy!"), (4, "vexwhoozy"), (4, "vexwhoozy")])
+    given = odd_docs.drop("a.b").unionByName(insults, allowMissingColumns=True)
+    harmless = corpus_pipeline.filter_toxic(spark, given, str(tmp_path))
+    assert rows_of(harmless, "doc_id", "text") == ordered(ODD_ROWS)
+    clean = corpus_pipeline.decontaminate(spark, odd_docs, str(tmp_path))
+    assert rows_of(clean, "doc_id", "text") == ordered(row for row in ODD_ROWS if row[1] != TEXT)
