@@ -6,8 +6,9 @@ that was never seen still shares most n-grams, and so most vectors, with its pro
 
 Every n-gram hashes to a bucket, and every bucket has a vector. A few words can make a long text
 toxic, so their signal is small beside the noise of all others. Each vector is therefore held the
-closer to zero, the less the whole sample tells the classes apart by its n-grams. Tasks train on
-shards of the sample, and their models are averaged (Zinkevich et al., NIPS 2010).
+closer to zero, the less surely its n-grams lean to the toxic texts of the sample. Tasks train on
+shards of the sample, their models are averaged (Zinkevich et al., NIPS 2010), and the softmax is
+fitted once more to the whole sample.
 """
 
 from collections.abc import Iterator
@@ -30,6 +31,7 @@ from lendlake.sources.folders import materialize, release
 
 _SKETCH_WORDS = 5
 _SKETCH_FACTORS = scrambled(np.arange(1, 5)) | 1
+_LEAST_LEAN = 0.02
 # With two classes, a softmax depends only on the difference of its outputs.
 _CONTRAST = np.array([-1, 1], np.float32)
 # A shard's model travels as rows of this many buckets. Each row also has the softmax.
@@ -42,7 +44,7 @@ class Training:
     """How a model is fitted.
 
     ``rows_per_label`` bounds the random sample of labelled documents, which are read whole. A task
-    trains on about ``shard_bytes`` of their text. A vector has half of its full freedom where the G
+    trains on about ``shard_bytes`` of their text. Doubt halves a vector's freedom where the G
     statistic of its n-grams is ``half_significance``.
     """
 
@@ -51,7 +53,7 @@ class Training:
     half_significance: float = 16.0
     dimensions: int = 8
     weight_decay: float = 1e-5
-    steps: int = 120
+    steps: int = 100
 
 
 @dataclass(frozen=True)
@@ -62,18 +64,21 @@ class ToxicityModel:
     weights: np.ndarray
     biases: np.ndarray
 
+    def scores(self, texts: list[str]) -> np.ndarray:
+        return sigmoid(self.logits(texts))
+
     @cached_property
-    def scores(self) -> partial[np.ndarray]:
-        """The function from texts to the softmax of their mean embeddings.
+    def logits(self) -> partial[np.ndarray]:
+        """The function from texts, through their mean embeddings, to the log odds of toxicity.
 
         Both steps are linear, so the mean is taken last and tasks need one number for each bucket.
         """
         per_bucket = self.embeddings @ (self.weights @ _CONTRAST)
-        return partial(_scores, per_bucket, self.biases @ _CONTRAST)
+        return partial(_logits, per_bucket, self.biases @ _CONTRAST)
 
 
-def _scores(per_bucket: np.ndarray, bias: float, texts: list[str]) -> np.ndarray:
-    return sigmoid(Bags.of([texts]).means(per_bucket) + bias)
+def _logits(per_bucket: np.ndarray, bias: float, texts: list[str]) -> np.ndarray:
+    return Bags.of([texts]).means(per_bucket) + float(bias)
 
 
 def fit_toxicity(
@@ -99,6 +104,7 @@ def fit_toxicity(
     prior = prior / prior.sum()
     if sampled.all():
         model = _averaged(_shard_models(sample, sampled, prior, training), training.dimensions)
+        model = _rescaled(model, sample, prior / sampled)
     else:
         shapes = (BUCKETS, training.dimensions), (training.dimensions, 2)
         model = ToxicityModel(*(np.zeros(shape, np.float32) for shape in shapes), np.log(prior))
@@ -147,7 +153,10 @@ def _shard_models(
 
 
 def _freedom(sample: DataFrame, sampled: np.ndarray, training: Training) -> np.ndarray:
-    """For each bucket a factor from 0 to 1, by how unevenly the two classes have its n-grams."""
+    """For each bucket a factor from 0 to 1, by how surely and how far it leans to toxic texts.
+
+    No word makes a text harmless, so a lean to the clean texts counts for very little.
+    """
     having = np.zeros((2, BUCKETS), np.float32)
     partial_counts = materialize(sample.mapInArrow(_document_frequencies, "counts binary"))
     for row in partial_counts.toLocalIterator():
@@ -158,8 +167,11 @@ def _freedom(sample: DataFrame, sampled: np.ndarray, training: Training) -> np.n
         return sum(part * np.log(np.maximum(part, 1) / total) for part in (counts, total - counts))
 
     apart = sum(map(log_likelihood, having, sampled))
-    squares = (2 * (apart - log_likelihood(having.sum(axis=0), sampled.sum()))) ** 2
-    return (squares / (squares + training.half_significance**2)).astype(np.float32)
+    significance = 2 * (apart - log_likelihood(having.sum(axis=0), sampled.sum()))
+    clean, toxic = having / sampled[:, None].astype(np.float32)
+    lean = np.maximum((toxic - clean) / np.maximum(toxic, 1 / sampled[1]), _LEAST_LEAN)
+    odds = (significance / training.half_significance) ** 2
+    return (lean**2 * odds / (1 + odds)).astype(np.float32)
 
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,6 +240,22 @@ def _averaged(shard_models: DataFrame, dimensions: int) -> ToxicityModel:
     return ToxicityModel(embeddings, softmax[:-1], softmax[-1])
 
 
+def _rescaled(model: ToxicityModel, sample: DataFrame, importance: np.ndarray) -> ToxicityModel:
+    """Refit the softmax's scale and biases, as the average is less noisy than any shard's model."""
+    judged = sample.select(_log_odds(model, "text"), "label").toArrow()
+    logits, toxic = (column.to_numpy() for column in judged.columns)
+    inputs, line = np.column_stack([logits, np.ones(len(logits))]), np.array([1.0, 0.0])
+
+    def gradients() -> list[np.ndarray]:
+        errors = (sigmoid(inputs @ line) - toxic) * importance[toxic]
+        return [errors @ inputs + (line - [1, 0]) / len(toxic)]
+
+    descend([line], gradients, steps=300, rate=0.05)
+    slope, offset = line.astype(np.float32)
+    biases = slope * model.biases + offset * _CONTRAST / 2
+    return ToxicityModel(model.embeddings, slope * model.weights, biases)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """Add or replace ``toxicity``, the probability that the whole text is toxic.
 
@@ -245,5 +273,9 @@ def drop_toxic(
 
 
 def _toxicity(model: ToxicityModel, text_column: str) -> Column:
-    scores = model.scores
-    return over_texts(lambda texts: pa.array(scores(texts)), "double", text_of(text_column))
+    return 1 / (1 + F.exp(-_log_odds(model, text_column)))
+
+
+def _log_odds(model: ToxicityModel, text_column: str) -> Column:
+    logits = model.logits
+    return over_texts(lambda texts: pa.array(logits(texts)), "double", text_of(text_column))
