@@ -2,7 +2,6 @@
 
 import unicodedata
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +12,6 @@ _SENTENCE_MARKS = ".,;:?'\"()-‘’“”、。"
 _LAST_TABLED = 0xFFFF
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
-# Enough for the usual piece of texts, at 4 MB for each base.
-_KEPT_POWERS = 1 << 19
 
 
 def _kind(char: str) -> int:
@@ -115,16 +112,9 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 
 def _powers(base: int, count: int) -> np.ndarray:
-    if count < _KEPT_POWERS:
-        return _kept_powers(base)[:count]
     return np.cumprod(np.broadcast_to(np.uint64(base), count))
 
 
-@cache
-def _kept_powers(base: int) -> np.ndarray:
-    return _powers(base, _KEPT_POWERS)
-
-
 @dataclass(frozen=True)
 class Words:
     """The lower-cased runs of non-space characters of several texts, and where each one lies."""
