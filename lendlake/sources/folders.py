@@ -5,7 +5,6 @@ import tempfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +12,6 @@ from lendlake.functions.sql import literal
 
 # The scratch tables that this process has written and not yet removed.
 _scratch_tables: set[str] = set()
-_scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 class Folder:
@@ -95,14 +93,14 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     stored = spark.read.schema(rows.schema).parquet(path)
     _scratch_tables.add(path)
-    _scratch_paths[stored] = path
+    stored._scratch_path = path
     return stored
 
 
 def release(*stored: DataFrame) -> None:
     """Remove scratch tables, given as ``materialize`` returned them, that nothing reads again."""
     for table in stored:
-        _remove_scratch(table.sparkSession, _scratch_paths.pop(table))
+        _remove_scratch(table.sparkSession, vars(table).pop("_scratch_path"))
 
 
 def _remove_scratch(spark: SparkSession, path: str) -> None:
