@@ -1,6 +1,7 @@
 import re
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import duckdb
 import numpy as np
@@ -172,6 +173,55 @@ def test_quality_is_the_posterior_of_two_shrunken_gaussians():
     assert model.probabilities(probes) == pytest.approx(densities[1] / sum(densities))
 
 
+def plain_statistics(text):
+    """The statistics of a text, character by character."""
+    words, visible = text.lower().split(), "".join(text.split())
+    phrases = [tuple(words[i : i + 3]) for i in range(max(len(words) - 2, bool(words)))]
+
+    def is_mark(char):
+        return char in ".,;:?'\"()-‘’“”、。"
+
+    def is_symbol(char):
+        return not (char.isalnum() or is_mark(char))
+
+    def share(part, whole):
+        return np.arcsin(np.sqrt(part / (len(whole) + 2)))
+
+    kinds = (str.isupper, str.isdigit, is_mark, is_symbol)
+    return (
+        np.log1p(len(words)),
+        np.log((len(visible) + 5) / (len(words) + 1)),
+        np.log1p(len(words) / (text.count("\n") + 1)),
+        *(share(sum(map(kind, visible)), visible) for kind in kinds),
+        share(sum(is_symbol(word[-1]) for word in words), words),
+        share(len(words) - len(set(words)), words),
+        share(sum(a == b for a, b in pairwise(words)), words),
+        share(len(phrases) - len(set(phrases)), phrases),
+    )
+
+
+def test_quality_scores_agree_with_a_plain_version_from_text_to_score(docs, labels):
+    endings = ("", "Yes, so.", "BUY 24 now!", "no no no no", "a b c a b c", "#1 (new)", "\n\nEnd?")
+    rows = [(i, f"{prose(10 + i % 23, i, 3 + i % 5)} {endings[i % 7]}") for i in range(120)]
+    rows += [(120, ""), (121, None)]
+    marks = {i: int(i % 7 < 2 or i % 4 == 0) for i in range(100)}
+    model = fit_quality(docs(rows), labels(marks.items()))
+    scored = rows_of(score_quality(docs(rows), model), "doc_id", "quality_score")
+
+    points = [plain_statistics(text or "") for _, text in rows]
+    classes = [np.array([*{points[i] for i in marks if marks[i] == label}]) for label in (0, 1)]
+    own = [np.cov(members.T, bias=True) for members in classes]
+    pooled, logs = np.average(own, axis=0, weights=list(map(len, classes))), []
+    for members, covariance in zip(classes, own, strict=True):
+        shrunk = 0.9 * (covariance + pooled) / 2 + np.diag(0.1 * np.diag(pooled) + 1e-4)
+        offsets = points - members.mean(axis=0)
+        distances = (offsets @ np.linalg.inv(shrunk) * offsets).sum(axis=1)
+        logs.append(np.log(len(members) + 1) - (distances + np.linalg.slogdet(shrunk)[1]) / 2)
+    expected = np.exp(logs[1] - np.logaddexp(*logs))
+    assert ((expected > 0.05) & (expected < 0.95)).sum() > 20
+    assert [score for _, score in scored] == pytest.approx(expected, abs=1e-6)
+
+
 def test_statistics_do_not_depend_on_neighbouring_texts():
     texts = ["no no NO way! 12\nway", "way", "", TEXT]
     together = statistics(texts)
