@@ -50,6 +50,11 @@ class Ragged:
     def __getitem__(self, row: int) -> np.ndarray:
         return self.values[self.bounds[row] : self.bounds[row + 1]]
 
+    def between(self, start: int, stop: int) -> "Ragged":
+        """The rows from ``start`` up to ``stop``."""
+        bounds = self.bounds[start : stop + 1]
+        return Ragged(self.values[bounds[0] : bounds[-1]], bounds - bounds[0])
+
     @property
     def lengths(self) -> np.ndarray:
         return np.diff(self.bounds)
@@ -80,6 +85,19 @@ def coverage(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     return np.cumsum(opened - closed)[:length]
 
 
+def deep_stretches(
+    groups: np.ndarray, starts: np.ndarray, ends: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group, start and end of the longest stretches in ``depth`` or more intervals of one group.
+
+    Groups and edges are numbers from 0 to 2 ** 31 - 1.
+    """
+    grouped = np.tile(groups.astype(np.int64), 2) << 32 | np.concatenate([starts, ends])
+    edges, numbers = np.unique(grouped, return_inverse=True)
+    firsts, stops = runs(coverage(*np.split(numbers, 2), len(edges)) >= depth)
+    return edges[firsts] >> 32, edges[firsts].astype(np.int32), edges[stops].astype(np.int32)
+
+
 def code_points(texts: list[str]) -> Ragged:
     """The code points of each text, followed by a line feed that parts it from the next."""
     joined = "\n".join([*texts, ""]).encode("utf-32-le")

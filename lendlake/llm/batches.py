@@ -51,6 +51,20 @@ def pieces(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*cuts.tolist(), len(texts)]))
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Batches that ascend by a column, cut anew so that rows with one value stay together."""
+    held = []
+    for batch in filter(len, batches):
+        values = batch[column].to_numpy()
+        last = int(values.searchsorted(values[-1]))
+        if last or held and held[0][column][0] != batch[column][0]:
+            yield pa.concat_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def strings(texts: pa.Array) -> list[str]:
     """Texts as Python strings. Spark's may hold bytes that are not UTF-8; those become U+FFFD."""
     encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()

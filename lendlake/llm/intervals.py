@@ -22,25 +22,6 @@ def covered(intervals: DataFrame, *by: str, depth: int = 1) -> DataFrame:
     return stretches.selectExpr(*group, "edge AS start", "end")
 
 
-def covered_by_kind(intervals: DataFrame, **depths: int) -> DataFrame:
-    """:func:`covered` for several kinds of intervals in one sweep: ``(key, start, end, *depths)``.
-
-    Each name is a boolean column that marks the intervals of a kind. In the result it says that
-    the stretch lies in at least so many of them. Stretches where none is true are left out.
-    """
-    steps = intervals.repartition("key").selectExpr("key", *depths, _EDGES)
-    sums = (F.expr(f"sum(step * int({kind})) AS {kind}") for kind in depths)
-    sweep = Window.partitionBy("key").orderBy("edge")
-    deep, crossed = {}, F.lit(False)
-    for kind, depth in depths.items():
-        level = F.sum(kind).over(sweep)
-        deep[kind] = level >= depth
-        crossed |= deep[kind] != (level - F.col(kind) >= depth)
-    levels = steps.groupBy("key", "edge").agg(*sums).withColumns({"crossed": crossed, **deep})
-    stretches = levels.where("crossed").withColumn("end", F.lead("edge").over(sweep))
-    return stretches.where(" OR ".join(depths)).selectExpr("key", "edge AS start", "end", *depths)
-
-
 def merged_spans(intervals: DataFrame) -> DataFrame:
     """``(key, spans, length)``: the union of each document's intervals, in order, and its size."""
     return (

@@ -13,6 +13,7 @@ Here a place is the number of an n-gram in the corpus, so that one comparison te
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import TYPE_CHECKING
 
 import numpy as np
@@ -33,22 +34,15 @@ if TYPE_CHECKING:
 
 # Passages that need a source: where each opens in its row's n-grams, and its code points.
 _WANTED = "array<struct<at: int, start: int, end: int>>"
-# Consecutive passages from ``origin`` on: their n-grams with the slack at either end, and how many
-# of those are doubles.
-EXCERPT = f"struct<origin: int, shingles: array<bigint>, doubles: int, wanted: {_WANTED}>"
+# Consecutive passages from ``origin`` on: their n-grams with the slack at either end, how many of
+# those are doubles, and whether any of the passages needs a source.
+EXCERPT = "struct<origin: int, shingles: array<bigint>, doubles: int, wanting: boolean>"
+REQUEST = f"struct<origin: int, wanted: {_WANTED}>"
 # An anchor, the n-grams from ``place`` on, and the passages among them that it is an anchor of.
 _INTERVALS = (
     f"key bigint, excerpt bigint, shingle bigint, place bigint, own array<bigint>, wanted {_WANTED}"
 )
-_FOUND = pa.schema(
-    {
-        "key": pa.int64(),
-        "excerpt": pa.int64(),
-        "start": pa.int32(),
-        "end": pa.int32(),
-        "source_id": pa.int64(),
-    }
-)
+_FOUND = "key bigint, excerpt bigint, start int, end int, source_id bigint"
 
 _FIRST_HOLDERS = 16
 _GROWTH = 16
@@ -56,14 +50,17 @@ _HOLDERS_PER_TILE = 64
 _ROUNDING = 1e-9
 
 
-def search_sources(excerpts: DataFrame, settled: DataFrame, passages: "Passages") -> DataFrame:
+def search_sources(
+    excerpts: DataFrame, requests: DataFrame, settled: DataFrame, passages: "Passages"
+) -> DataFrame:
     """``settled``, and a row for each other wanted passage that repeats one of any excerpt.
 
     ``excerpts`` has ``key``, ``doc_id``, the fields of ``EXCERPT`` and ``excerpt``, the place of
-    its first n-gram. ``settled`` has ``(key, start, end, source_id)``.
+    its first n-gram. ``requests`` has the same for ``REQUEST``, and ``settled`` has ``(key, start,
+    end, source_id)``.
     """
     counts = materialize(_counted(excerpts))
-    doubtful = materialize(_made_of_known(excerpts, counts, settled, passages))
+    doubtful = materialize(_made_of_known(requests, counts, settled, passages))
     pending = materialize(_intervals(excerpts, doubtful, counts, passages))
     release(counts, doubtful)
     postings = _postings(excerpts, pending, passages)
@@ -87,20 +84,19 @@ def _occurrences(excerpts: DataFrame, *columns: str) -> DataFrame:
 
 def _counted(excerpts: DataFrame) -> DataFrame:
     """``(shingle, count, first, doubles)``; an n-gram that occurs once keeps only its place."""
-    marked = excerpts.withColumn("wanting", F.size("wanted") > 0)
     totals = exprs("count(*) count", "min(excerpt + i) first", "max(doubles) doubles")
-    counts = _occurrences(marked, "doubles", "wanting").groupBy("shingle")
+    counts = _occurrences(excerpts, "doubles", "wanting").groupBy("shingle")
     counts = counts.agg(*totals, F.bool_or("wanting").alias("wanting")).where("wanting")
     return counts.selectExpr("IF(count > 1, shingle, NULL) AS shingle", "count", "first", "doubles")
 
 
 def _made_of_known(
-    excerpts: DataFrame, counts: DataFrame, settled: DataFrame, passages: "Passages"
+    requests: DataFrame, counts: DataFrame, settled: DataFrame, passages: "Passages"
 ) -> DataFrame:
     """``(excerpt, wanted)`` without the passages that are settled or too new to be repeats."""
     new = counts.groupBy(F.expr("first DIV 64 AS word"))
     new = new.agg(F.expr("bit_or(shiftleft(1L, int(first % 64))) AS bits"))
-    wanting = excerpts.where("size(wanted) > 0").select("key", "excerpt", "wanted")
+    wanting = requests.where("size(wanted) > 0").select("key", "excerpt", "wanted")
     last = f"excerpt + array_max(wanted.at) + {passages.reach + 64}"
     spanned = f"explode(sequence(excerpt DIV 64, ({last}) DIV 64)) AS word"
     words = wanting.selectExpr("excerpt", spanned)
@@ -127,7 +123,7 @@ def _intervals(
     excerpts: DataFrame, doubtful: DataFrame, counts: DataFrame, passages: "Passages"
 ) -> DataFrame:
     """The ``_INTERVALS`` of the doubtful passages."""
-    asking = excerpts.drop("wanted").join(broadcast_if_small(doubtful), "excerpt")
+    asking = excerpts.join(broadcast_if_small(doubtful), "excerpt")
     asking = asking.selectExpr("*", "array_min(wanted.at) AS low", "array_max(wanted.at) AS high")
     own = _occurrences(asking, "low", "high").where(f"i > low AND i < high + {passages.reach}")
     known = lookup_join(own, counts, ["shingle"], "inner").where("excerpt + i > first")
@@ -248,10 +244,8 @@ def _laid_against(
         "shingle", "tile", f"struct(excerpt + low AS place, doubles, doc_id, {context}) AS holder"
     )
     tiles = holders.groupBy("shingle", "tile").agg(F.collect_list("holder").alias("holders"))
-    found = lookup_join(intervals, tiles.hint("merge"), ["shingle"], "inner").mapInArrow(
-        partial(_explained, passages),
-        "key bigint, excerpt bigint, start int, end int, source_id bigint",
-    )
+    laid = lookup_join(intervals, tiles.hint("merge"), ["shingle"], "inner")
+    found = laid.mapInArrow(partial(_explained, passages), _FOUND)
     sourced = found.groupBy("key", "excerpt", "start", "end")
     stored = materialize(sourced.agg(F.min("source_id").alias("source_id")))
     release(drawn)
@@ -264,34 +258,49 @@ def _with_anchors_of(rows: DataFrame, others: DataFrame) -> DataFrame:
 
 def _explained(passages: "Passages", batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = []
-        for row in batch.to_struct_array():
-            opens, starts, ends = (field.to_numpy() for field in row["wanted"].values.flatten())
-            origin = row["key"].as_py(), row["excerpt"].as_py()
-            for repeats, source_id in _sources(row, opens, passages):
-                spans = zip(starts[repeats].tolist(), ends[repeats].tolist(), strict=True)
-                found += [(*origin, *span, source_id) for span in spans]
-        if found:
-            yield pa.record_batch(list(zip(*found, strict=True)), schema=_FOUND)
+        wanted, holders = (
+            Ragged.of_lengths(batch[name].flatten(), batch[name].value_lengths())
+            for name in ("wanted", "holders")
+        )
+        at, starts, ends = wanted.values.flatten()
+        places, doubles, source_ids, contexts = holders.values.flatten()
+        own, contexts = Ragged.from_arrow(batch["own"]), Ragged.from_arrow(contexts)
+        leads = batch["place"].to_numpy()[holders.rows] - places.to_numpy() - passages.slack
+        opens, doubles = Ragged(at.to_numpy(), wanted.bounds), doubles.to_numpy()
+        sources = np.full(len(at), -1)
+        for row, (low, high) in enumerate(pairwise(holders.bounds.tolist())):
+            tile = contexts.between(low, high), leads[low:high], doubles[low:high]
+            for repeats, holder in _sources(own[row], opens[row], *tile, passages):
+                sources[wanted.bounds[row] + repeats] = low + holder
+        found = np.flatnonzero(sources >= 0)
+        yield pa.record_batch(
+            {
+                **{name: batch[name].take(wanted.rows[found]) for name in ("key", "excerpt")},
+                "start": starts.take(found),
+                "end": ends.take(found),
+                "source_id": source_ids.take(sources[found]),
+            }
+        )
 
 
 def _sources(
-    row: pa.StructScalar, opens: np.ndarray, passages: "Passages"
-) -> Iterator[tuple[np.ndarray, int | None]]:
+    own: np.ndarray,
+    opens: np.ndarray,
+    contexts: Ragged,
+    leads: np.ndarray,
+    doubles: np.ndarray,
+    passages: "Passages",
+) -> Iterator[tuple[np.ndarray, int]]:
     """Holder by holder, the indexes of an interval's passages that it is the first to explain."""
-    width, own, holders = passages.width, row["own"].values.to_numpy(), row["holders"].values
-    places, doubles, source_ids, contexts = holders.flatten()
-    leads = row["place"].as_py() - places.to_numpy() - passages.slack
-    contexts = Ragged.from_arrow(contexts)
-
+    width = passages.width
     # A holder is worth verifying only if it has a passage's edges and enough of its n-grams.
     distinct, numbers = np.unique(own, return_inverse=True)
     members = _members(numbers, opens, width, len(distinct)).astype(np.float32)
     columns = np.searchsorted(distinct, contexts.values)
     common = distinct.take(columns, mode="clip") == contexts.values
-    present = np.zeros((len(holders), len(distinct)), bool)
+    present = np.zeros((len(contexts), len(distinct)), bool)
     present[contexts.rows[common], columns[common]] = True
-    needed = _least_shared(members.sum(1), width - doubles.to_numpy()[:, None], passages.threshold)
+    needed = _least_shared(members.sum(1), width - doubles[:, None], passages.threshold)
     likely = present[:, numbers[opens]] & present[:, numbers[opens + width - 1]]
     likely &= (present @ members.T >= needed) & (leads[:, None] + opens >= passages.words)
 
@@ -300,7 +309,7 @@ def _sources(
         if len(tried := np.flatnonzero(likely[i])):
             repeats = tried[_repeating(own, opens[tried], contexts[i], leads[i], passages)]
             likely[:, repeats] = False
-            yield repeats, source_ids[i].as_py()
+            yield repeats, i
 
 
 def _repeating(

@@ -18,24 +18,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.sql import exprs
 from lendlake.llm.arrays import Ragged, Words, coverage, ranges, runs, scrambled, span_hashes
 from lendlake.llm.batches import SMALL_BATCHES, over_texts, structs, without_spans
 from lendlake.llm.compact_windows import compact_windows
 from lendlake.llm.corpus import POSITION, Corpus, or_empty
-from lendlake.llm.intervals import covered, covered_by_kind, merged_spans
-from lendlake.llm.passage_search import EXCERPT, search_sources
+from lendlake.llm.intervals import merged_spans
+from lendlake.llm.passage_search import EXCERPT, REQUEST, search_sources
+from lendlake.llm.window_votes import voted_stretches
 from lendlake.operators.joins import lookup_join
 from lendlake.operators.ordered import with_totals_before
 from lendlake.session import falling_back_to
 from lendlake.sources.folders import materialize, release
 
-# One document in this many is probed for frequent min-hashes, of which so many are broadcast.
-_PROBE_ONE_IN = 50
-_MAX_SPREAD_HASHES = 200_000
 # Passages are verified this many at a time.
 _VERIFIED_AT_ONCE = 1024
 # Longer runs of passages are split into several excerpts, so that rows stay small.
@@ -43,12 +40,11 @@ _PASSAGES_PER_EXCERPT = 512
 # Every step ends in a stored table, so its shuffle files can go as soon as it has finished.
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_WINDOWS = "array<struct<minhash: bigint, centre: int, start: int, end: int>>"
 _VERDICTS = (
     "struct<repeats: array<struct<start: int, end: int, source_id: bigint>>, "
     "unexplained: array<struct<content: bigint, check: bigint, start: int, end: int>>, "
     "echoes: array<struct<start: int, end: int>>, "
-    f"excerpts: array<{EXCERPT}>>"
+    f"excerpts: array<{EXCERPT}>, requests: array<{REQUEST}>>"
 )
 
 
@@ -89,10 +85,10 @@ class Passages:
         """The n-grams in a passage with the slack at either end."""
         return self.width + 2 * self.slack
 
-    def windows(self, texts: list[str]) -> pa.Array:
-        """Each text's ``_WINDOWS``: a min-hash, its place, and where its passages start.
+    def windows(self, texts: list[str]) -> np.ndarray:
+        """A column for each window: text, min-hash, its place, and the range of passage starts.
 
-        Passages that have their min-hash twice or more are in windows without a place. Neighbouring
+        Passages that have their min-hash twice or more are in windows whose place is -1. Adjacent
         ones are joined, or a text that repeats one word would have a window for every word.
         """
         shingles = Words.of(texts).shingles(self.shingle_words)
@@ -107,11 +103,12 @@ class Passages:
             tied = np.array([nodes.rows, minhashes, np.full(len(ends), -1), tied_from, ends])
             found += [placed[:, starts < tied_from], _joined(tied[:, tied_from < ends])]
         table = np.concatenate(found, axis=1)
-        rows, minhashes, *places = table[:, np.argsort(table[0], kind="stable")]
-        centres, starts, ends = (column.astype(np.int32) for column in places)
-        centres = pa.array(centres, mask=centres < 0)
-        windows = structs(minhash=minhashes, centre=centres, start=starts, end=ends)
-        return Ragged.of_lengths(windows, np.bincount(rows, minlength=len(texts))).to_arrow()
+        return table[:, np.argsort(table[0], kind="stable")]
+
+    def minhashes(self, texts: list[str]) -> pa.Array:
+        """The min-hashes of each text's windows."""
+        rows, minhashes, *_ = self.windows(texts)
+        return Ragged.of_lengths(minhashes, np.bincount(rows, minlength=len(texts))).to_arrow()
 
     def padded_shingles(self, texts: list[str]) -> pa.Array:
         """Each text's n-grams, between enough zeros for any passage to be laid against them."""
@@ -200,11 +197,13 @@ class Passages:
 
         echoed = self._echoed(shingles, np.flatnonzero(shared))
         sought = later & ~self._with_enclosed(shingles, explained | echoed)
+        excerpts, requests = self._excerpts(words, shingles, shared & ~copied, sought)
         return structs(
             repeats=Ragged(repeats, np.searchsorted(holders, np.arange(len(texts) + 1))).to_arrow(),
             unexplained=self._hashed(words, shingles, np.flatnonzero(suspects & ~explained)),
             echoes=self._spans(words, shingles, echoed & ~explained),
-            excerpts=self._excerpts(words, shingles, shared & ~copied, sought),
+            excerpts=excerpts,
+            requests=requests,
         )
 
     def _echoed(self, shingles: Ragged, starts: np.ndarray) -> np.ndarray:
@@ -238,8 +237,8 @@ class Passages:
 
     def _excerpts(
         self, words: Words, shingles: Ragged, chosen: np.ndarray, sought: np.ndarray
-    ) -> pa.Array:
-        """Each text's ``EXCERPT`` list, which holds the passages that are ``chosen``."""
+    ) -> tuple[pa.Array, pa.Array]:
+        """Each text's ``EXCERPT`` list of the ``chosen`` passages, and a ``REQUEST`` for each."""
         firsts, stops = runs(chosen)
         parts = -((firsts - stops) // _PASSAGES_PER_EXCERPT)
         firsts = np.repeat(firsts, parts) + _PASSAGES_PER_EXCERPT * ranges(0 * parts, parts)
@@ -260,13 +259,17 @@ class Passages:
             start=words.starts.values[opening].astype(np.int32),
             end=words.ends.values[opening + self.words - 1].astype(np.int32),
         )
+        origins = (firsts - shingles.bounds[rows]).astype(np.int32)
+        listed = Ragged.of_lengths(wanted, np.bincount(owners, minlength=len(rows)))
         excerpts = structs(
-            origin=(firsts - shingles.bounds[rows]).astype(np.int32),
+            origin=origins,
             shingles=held.to_arrow(),
             doubles=doubles.astype(np.int32),
-            wanted=Ragged.of_lengths(wanted, np.bincount(owners, minlength=len(rows))).to_arrow(),
+            wanting=listed.lengths > 0,
         )
-        return Ragged(excerpts, np.searchsorted(firsts, shingles.bounds)).to_arrow()
+        requests = structs(origin=origins, wanted=listed.to_arrow())
+        bounds = np.searchsorted(firsts, shingles.bounds)
+        return Ragged(excerpts, bounds).to_arrow(), Ragged(requests, bounds).to_arrow()
 
     def _hashed(self, words: Words, shingles: Ragged, starts: np.ndarray) -> pa.Array:
         """Each text's passages that open at ``starts``: a hash in two halves, and code points."""
@@ -335,29 +338,33 @@ def remove_repeated_passages(
 
 def find_repeats(corpus: Corpus, passages: Passages) -> DataFrame:
     """``(key, start, end, source_id)`` for spans of code points that repeat; they may overlap."""
-    shared = _shared_windows(corpus, passages)
-    matches, bases = materialize(_matches(shared)), _bases(shared, passages)
-    release(shared)
-    evidence = _evidence(matches, corpus, passages)
-    release(matches)
+    stretches = voted_stretches(corpus, passages)
+    bases, evidence = _bases(stretches, passages), _evidence(stretches, corpus, passages)
     judge = over_texts(passages.verdicts, _VERDICTS, F.col("text"), F.col("stretches"))
-    judged = corpus.texts_of(evidence).join(evidence, "key").join(bases, "key")
-    verdicts = materialize(judged.select("key", "doc_id", "base", F.inline(F.array(judge))))
-    release(evidence, bases)
+    judged = corpus.texts_of(bases).join(evidence.hint("merge"), "key").join(bases, "key")
+    judged = judged.withColumn("verdict", judge)
+    verdicts = materialize(judged.select("key", "doc_id", "base", "verdict.*"))
+    release(stretches, bases)
 
     echoes = verdicts.select("key", F.inline("echoes"), F.col("doc_id").alias("source_id"))
     verified = verdicts.select("key", F.inline("repeats")).unionByName(echoes)
     verbatim = materialize(_among_unexplained(verdicts))
-    excerpts = verdicts.select("key", "doc_id", "base", F.inline("excerpts"))
-    excerpts = excerpts.withColumn("excerpt", F.expr("base + origin"))
-    repeats = materialize(verified.unionByName(search_sources(excerpts, verbatim, passages)))
+    # Stored apart, these two are read only by the steps of the search that need them.
+    excerpts, requests = (
+        verdicts.select("key", "doc_id", "base", F.inline(column)).withColumn(
+            "excerpt", F.expr("base + origin")
+        )
+        for column in ("excerpts", "requests")
+    )
+    searched = search_sources(excerpts, requests, verbatim, passages)
+    repeats = materialize(verified.unionByName(searched))
     release(verdicts, verbatim)
     return repeats
 
 
-def _bases(shared: DataFrame, passages: Passages) -> DataFrame:
+def _bases(stretches: DataFrame, passages: Passages) -> DataFrame:
     """``(key, base)``: where each text starts if all are laid out in order, a passage apart."""
-    extents = materialize(shared.groupBy("position", "key").agg(F.max("end").alias("end")))
+    extents = materialize(stretches.groupBy("position", "key").agg(F.max("end").alias("end")))
     length = f"bigint(end) + {passages.reach + passages.words}"
     placed = with_totals_before(extents, [], ["position", "key"], base=("sum", length))
     bases = materialize(placed.select("key", "base"))
@@ -365,79 +372,16 @@ def _bases(shared: DataFrame, passages: Passages) -> DataFrame:
     return bases
 
 
-def _evidence(matches: DataFrame, corpus: Corpus, passages: Passages) -> DataFrame:
-    """A stored table of each document's ``stretches``, as :meth:`Passages.verdicts` takes them."""
-    # At a shift of just one passage the source's slack overlaps the repeat; later steps take those.
-    apart = matches.where(f"follows AND (source != key OR shift < {-passages.words})")
-    # A text's opening words are no source for its later ones until they make a whole passage.
-    whole = F.expr("IF(source = key, greatest(start, -shift), start)")
-    apart = apart.withColumn("start", whole).where("start < end")
-    candidates = materialize(covered(apart, "source", "shift", depth=passages.votes))
-    # A passage's first occurrence fails to get the votes of its repeats only if this many of its
-    # own min-hashes are tied or were seen before it. Then both are suspects.
-    kinds = "true AS shared", "follows OR shift IS NULL AS suspected", "follows OR tied AS later"
-    voted = covered_by_kind(
-        matches.selectExpr("key", "start", "end", *kinds),
-        shared=passages.votes,
-        suspected=passages.hashes - passages.votes + 1,
-        later=passages.votes,
+def _evidence(stretches: DataFrame, corpus: Corpus, passages: Passages) -> DataFrame:
+    """Each document's ``stretches``, as :meth:`Passages.verdicts` takes them."""
+    sourced = _with_sources(stretches.where("kind = 'sourced'"), corpus, passages)
+    voted = stretches.where("kind != 'sourced'").selectExpr(
+        "key", "start", "end", "kind = 'suspected' AS suspected", "kind = 'later' AS later"
     )
-    stretches = _with_sources(candidates, corpus, passages)
-    stretches = stretches.unionByName(voted, allowMissingColumns=True)
     stretch = "struct(start, end, source_id, theirs, suspected, later)"
     listed = F.expr(f"collect_list({stretch}) AS stretches")
-    evidence = materialize(stretches.groupBy("key").agg(listed))
-    release(candidates)
-    return evidence
-
-
-def _shared_windows(corpus: Corpus, passages: Passages) -> DataFrame:
-    """The windows whose min-hash occurs in passages that do not overlap, found in one shuffle.
-
-    A min-hash that repeats in a small probe of the corpus is shared for certain, so its windows
-    need not meet in one task. The probe decides only where rows go, never which are kept.
-    """
-
-    def windows(texts: DataFrame) -> DataFrame:
-        found = over_texts(passages.windows, _WINDOWS, F.col("text"))
-        return texts.select("key", F.expr(POSITION), F.inline(found))
-
-    probe = windows(corpus.texts().where(f"pmod(key, {_PROBE_ONE_IN}) = 0"))
-    counts = probe.groupBy("minhash").agg(*exprs("count(*) count", "min(key) < max(key) shared"))
-    repeated = materialize(counts.where("shared").drop("shared"))
-    total = repeated.agg(F.sum("count")).first()[0] or 0
-    frequent = F.broadcast(repeated.where(f"count > {total // _MAX_SPREAD_HASHES}"))
-
-    routed = windows(corpus.texts()).join(frequent, "minhash", "left")
-    routed = routed.withColumn("salt", F.expr("IF(count IS NULL, 0, key | 1)")).drop("count")
-    together = Window.partitionBy("minhash", "salt")
-    several = F.min("key").over(together) < F.max("key").over(together)
-    apart = F.max("end").over(together) - F.min("start").over(together) > passages.words
-    met = routed.withColumn("shared", several | apart)
-    kept = corpus.without_repeats(met.where("shared OR salt != 0"))
-    shared = materialize(kept.drop("shared", "salt"))
-    release(repeated)
-    return shared
-
-
-def _matches(shared: DataFrame) -> DataFrame:
-    """``(key, start, end, source, shift)``: each window against the first with its min-hash.
-
-    ``follows`` says that it comes after that one. Windows without a place have no shift and no
-    order, so all that share a ``tied`` min-hash with one may come after it.
-    """
-    place = "struct(position, key, centre)"
-    first = f"min({place}) FILTER (WHERE centre IS NOT NULL) AS first"
-    firsts = shared.groupBy("minhash").agg(*exprs(first, "any(centre IS NULL) AS tied"))
-    return lookup_join(shared, firsts, ["minhash"], "inner").selectExpr(
-        "key",
-        "start",
-        "end",
-        "first.key AS source",
-        "first.centre - centre AS shift",
-        f"centre IS NOT NULL AND {place} > first AS follows",
-        "tied",
-    )
+    both = sourced.unionByName(voted, allowMissingColumns=True)
+    return both.groupBy("key").agg(listed)
 
 
 def _with_sources(candidates: DataFrame, corpus: Corpus, passages: Passages) -> DataFrame:
@@ -445,7 +389,7 @@ def _with_sources(candidates: DataFrame, corpus: Corpus, passages: Passages) ->
     shingles = over_texts(passages.padded_shingles, "array<bigint>", F.col("text"))
     texts = corpus.texts_of(candidates.selectExpr("source AS key"))
     sources = texts.select("key", "doc_id", shingles).toDF("source", "source_id", "padded")
-    joined = lookup_join(candidates, sources, ["source"])
+    joined = lookup_join(candidates, sources.hint("merge"), ["source"])
     length = f"end - start + {passages.width - 1 + 2 * passages.slack}"
     theirs = f"slice(padded, start + shift + {passages.width + 1}, {length}) AS theirs"
     return joined.selectExpr("key", "start", "end", "source_id", theirs)

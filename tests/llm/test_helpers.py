@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lendlake.llm import batches, bloom
-from lendlake.llm.arrays import Words
+from lendlake.llm.arrays import Words, deep_stretches
 from lendlake.llm.corpus import Corpus
 from lendlake.llm.intervals import covered
 from tests.llm.support import ODD_ROWS, ordered, plan_of, rows_of
@@ -52,6 +53,18 @@ def test_the_sweep_finds_the_longest_stretches_under_enough_intervals(spark, dep
     points = [(key, at) for key, start, end in found for at in range(start, end)]
     assert sorted(points) == sorted(point for point, count in counts.items() if count >= depth)
     assert not {(key, end) for key, _, end in found} & set(points)
+    assert ordered(np.transpose(deep_stretches(*np.transpose(intervals), depth)).tolist()) == [
+        list(row) for row in found
+    ]
+
+
+@given(st.lists(st.integers(0, 6)).map(sorted), st.integers(1, 5))
+def test_batches_are_cut_anew_between_groups(values, size):
+    table = pa.table({"key": pa.array(values, pa.int64())})
+    cut = [each["key"].to_pylist() for each in batches.whole_groups(table.to_batches(size), "key")]
+    assert sum(cut, []) == values
+    assert sum(len(set(part)) for part in cut) == len(set(values))
+    assert all(len(part) < part.count(part[0]) + size for part in cut)
 
 
 @pytest.mark.parametrize(("limit", "words"), [(1 << 20, 0), (0, 0), (0, 1), (0, 100)])

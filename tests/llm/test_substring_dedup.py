@@ -6,9 +6,10 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from lendlake.llm import queries
+from lendlake.llm import queries, window_votes
 from lendlake.llm.arrays import Ragged
 from lendlake.llm.compact_windows import compact_windows
+from lendlake.llm.corpus import Corpus
 from lendlake.llm.substring_dedup import Passages, remove_repeated_passages
 from tests.llm.support import LONG_TEXT, TEXT, edited, jaccard, prose, rows_of, shingles
 
@@ -42,8 +43,23 @@ def test_compact_windows_are_the_wide_nodes_of_the_cartesian_tree(rows, width):
 
 
 def test_a_text_of_one_word_has_one_window_for_each_hash_function():
-    (windows,) = Passages().windows(["la " * 10_000]).to_pylist()
-    assert [(w["centre"], w["start"], w["end"]) for w in windows] == [(None, 0, 9951)] * 4
+    windows = Passages().windows(["la " * 10_000])
+    assert windows[2:].T.tolist() == [[-1, 0, 9951]] * 4
+
+
+def test_buckets_and_spread_hashes_do_not_change_the_votes(docs, monkeypatch):
+    chance = random.Random(0)
+    scraps = [*(prose(chance.randint(20, 70), seed) for seed in range(30)), "la " * 60]
+    rows = [(i, " ".join(chance.choices(scraps, k=i % 4))) for i in range(60)]
+    corpus, found = Corpus(docs(rows)), []
+    for one_in, bucket_bytes in ((1 << 40, 1 << 30), (2, 1000)):
+        monkeypatch.setattr(window_votes, "PROBE_ONE_IN", one_in)
+        monkeypatch.setattr(window_votes, "BUCKET_TEXT_BYTES", bucket_bytes)
+        stretches = window_votes.voted_stretches(corpus, Passages())
+        source = "IF(kind = 'sourced', array(source, shift), NULL) AS source"
+        found.append(rows_of(stretches, "position", "kind", "start", "end", source))
+    assert found[0] == found[1]
+    assert {row[1] for row in found[0]} == {"sourced", "shared", "later", "suspected"}
 
 
 def cut_words(text, spans):
