@@ -1,8 +1,8 @@
 """A self-join of documents by the Jaccard similarity of their sets of word n-grams.
 
 1. Documents with the same n-grams become one weighted node.
-2. An LSH forest brings similar nodes together in branches, and each node takes as its pivot the
-   most central node that it met.
+2. An LSH forest brings similar nodes together in branches. Crowded branches are split, without
+   loss, by their members' rarest n-grams. Each node takes as its pivot the most central one it met.
 3. The nodes around a pivot form two cells. Those within half the allowed Jaccard distance of it
    are its core: by the triangle inequality all are linked, so they are counted and not compared.
    The others are its fringe.
@@ -15,13 +15,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.sql import exprs
 from lendlake.llm.arrays import Words
 from lendlake.llm.batches import over_texts, structs
 from lendlake.llm.corpus import POSITION, Corpus, broadcast_if_small
+from lendlake.llm.families import split_crowds
 from lendlake.llm.lsh_forest import LABELS, Forest
 from lendlake.llm.set_overlaps import LINKS, links_of_tiles
 from lendlake.operators.components import connected_components
@@ -35,6 +36,8 @@ TARGET_RECALL = 0.999
 # which also bounds the number of sets.
 BLOCK_SHINGLES = 1 << 17
 _SET_OVERHEAD = 256
+# Up to about a block of sets, comparing all of them costs less than looking for families.
+CROWD = 128
 # Equal sets are told by 128 bits, because 64 would collide among billions of documents.
 _FINGERPRINT = "struct(checksum, xxhash64(labels) AS sketch) AS fingerprint"
 
@@ -74,6 +77,7 @@ def classify(
     target_recall: float = TARGET_RECALL,
     forest: Forest = Forest(),
     block_shingles: int = BLOCK_SHINGLES,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """The result of :func:`jaccard_join`, with each row's key, and ``n_links`` if asked for.
 
@@ -89,7 +93,13 @@ def classify(
         F.expr("any_value(labels) AS labels"),
     )
     nodes = materialize(groups.withColumn("node", F.col("first.key")))
-    meetings = materialize(forest.meetings(nodes, threshold, target_recall))
+
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        texts = corpus.texts_of(wanted.selectExpr("node AS key"))
+        return texts.select(F.col("key").alias("node"), _shingles(shingle_words))
+
+    split = partial(split_crowds, sets_of=sets_of, threshold=threshold, crowd=crowd)
+    meetings = materialize(forest.meetings(nodes, threshold, target_recall, split))
     sets = _sets(corpus, nodes, meetings, shingle_words)
     members = materialize(_in_cells(sets, (1 + threshold) / 2 if count_links else threshold))
     # Within a settled cell there is nothing to compare.
@@ -122,8 +132,8 @@ def _signatures(texts: list[str], width: int, forest: Forest) -> pa.Array:
     return structs(checksum=np.diff(sums[shingles.bounds]), labels=forest.labels(shingles))
 
 
-def _sets(corpus: Corpus, nodes: DataFrame, meetings: DataFrame, width: int) -> DataFrame:
-    """``(node, copies, pivot, shingles)`` for the nodes that met another."""
+def _shingles(width: int) -> Column:
+    """The set of the n-grams of ``text``."""
 
     def distinct_shingles(texts: list[str]) -> pa.Array:
         shingles = Words.of(texts).shingles(width)
@@ -131,11 +141,15 @@ def _sets(corpus: Corpus, nodes: DataFrame, meetings: DataFrame, width: int) ->
         sets = [row[np.diff(row, prepend=~row[:1]) != 0] for row in ordered]
         return pa.array(sets, pa.list_(pa.int64()))
 
+    return over_texts(distinct_shingles, "array<bigint>", F.col("text")).alias("shingles")
+
+
+def _sets(corpus: Corpus, nodes: DataFrame, meetings: DataFrame, width: int) -> DataFrame:
+    """``(node, copies, pivot, shingles)`` for the nodes that met another."""
     pivots = meetings.groupBy("node").agg(F.expr("max(leader).node AS pivot"))
     wanted = materialize(pivots.join(nodes, "node").select("node", "copies", "pivot", "first.key"))
-    shingles = over_texts(distinct_shingles, "array<bigint>", F.col("text")).alias("shingles")
     texts = corpus.texts_of(wanted).join(broadcast_if_small(wanted), "key")
-    return materialize(texts.select("node", "copies", "pivot", shingles))
+    return materialize(texts.select("node", "copies", "pivot", _shingles(width)))
 
 
 def _in_cells(sets: DataFrame, core_similarity: float) -> DataFrame:

@@ -6,7 +6,7 @@ share a prefix of length d in a given tree with probability s ** d, so shortenin
 must match raises recall.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,7 +62,13 @@ class Forest:
         leaves = structs(root=roots.ravel(), path=paths.ravel())
         return Ragged.of_lengths(leaves, filled * self.trees).to_arrow()
 
-    def meetings(self, sets: DataFrame, similarity: float, recall: float) -> DataFrame:
+    def meetings(
+        self,
+        sets: DataFrame,
+        similarity: float,
+        recall: float,
+        refine: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
         """``(branch, node, leader)``: the trie branches in which sets ``(node, labels)`` meet.
 
         Every set starts from its whole labels and shortens them until it reaches the target: all
@@ -70,7 +76,8 @@ class Forest:
         a whole label with it, the more partners it has to lose, and the further it climbs, but
         not above ``shortest``. Any single pair is found with at least that probability.
 
-        A branch's leader ``(centrality, node)`` is its member with the most company.
+        A branch's leader ``(centrality, node)`` is its member with the most company. Before leaders
+        are chosen, ``refine`` may move rows with a ``branch`` and a ``node`` to narrower branches.
         """
         if self.miss_chance(similarity, self.shortest) > 1 - recall:
             raise ValueError(f"{self} cannot reach recall {recall} at similarity {similarity}")
@@ -96,6 +103,7 @@ class Forest:
             .selectExpr("*", f"explode(sequence(top, least(matched, {lowest_stop}))) AS depth")
             .selectExpr(self._branch("depth"), "node", "coalesce(centrality, 0) AS centrality")
         )
+        members = refine(members) if refine else members
         branches = members.groupBy("branch").agg(
             *exprs("count(*) AS size", "max(struct(centrality, node)) AS leader")
         )

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -9,10 +10,11 @@ from lendlake.llm import jaccard_join as module
 from lendlake.llm import queries
 from lendlake.llm.arrays import Ragged, scrambled
 from lendlake.llm.batches import structs
+from lendlake.llm.families import families
 from lendlake.llm.jaccard_join import drop_near_copies, jaccard_join
 from lendlake.llm.lsh_forest import LABELS, Forest
 from lendlake.llm.set_overlaps import overlaps
-from tests.llm.support import ODD_ROWS, edited, jaccard_classes, prose, rows_of
+from tests.llm.support import ODD_ROWS, edited, jaccard, jaccard_classes, prose, rows_of
 
 CLASSES = ("doc_id", "class_id", "class_size", "n_links")
 
@@ -88,8 +90,34 @@ def test_a_tight_group_is_counted_without_comparing_its_members(docs, monkeypatc
     assert tiles[0].isEmpty()
 
 
+def test_similar_sets_are_always_in_one_family(spark):
+    chance = random.Random(0)
+    sets = [set(), *(set(range(1000, 1000 + size)) for size in (40, 50))]
+    for base in range(100, 1000, 15):
+        pool = [*range(6), *range(base, base + chance.randint(1, 15))]
+        sets += [set(chance.sample(pool, len(pool) - chance.randint(0, 3))) for _ in range(4)]
+    frame = spark.createDataFrame(enumerate(map(list, sets)), "node long, shingles array<long>")
+    found = dict(rows_of(families(frame, 0.8)))
+    pairs = combinations(range(len(sets)), 2)
+    links = [(a, b) for a, b in pairs if jaccard(sets[a], sets[b]) >= 0.8]
+    assert (1, 2) in links and all(found[a] == found[b] for a, b in links)
+    assert 0 not in found and len(set(found.values())) > 30
+
+
+def test_pages_on_one_template_are_compared_only_with_their_own_variants(docs, monkeypatch):
+    tiles, make_tiles = [], module._tiles
+    monkeypatch.setattr(
+        module, "_tiles", lambda *frames: tiles.append(make_tiles(*frames)) or tiles[0]
+    )
+    pages = [f"{prose(200, seed=0)} {prose(100, seed)}" for seed in range(1, 401)]
+    rows = list(enumerate([*pages, *(edited(page, 220, 250, 280, 290) for page in pages[:50])]))
+    assert rows_of(jaccard_join(docs(rows), crowd=1), *CLASSES) == jaccard_classes(rows)
+    assert rows_of(tiles[0], "size(first)", "size(second)") == [(1, 1)] * 50
+
+
 def test_odd_rows(odd_docs, docs):
     assert rows_of(jaccard_join(odd_docs), *CLASSES) == jaccard_classes(ODD_ROWS)
+    assert rows_of(jaccard_join(odd_docs, crowd=1), *CLASSES) == jaccard_classes(ODD_ROWS)
     kept = drop_near_copies(odd_docs)
     assert kept.columns == odd_docs.columns
     assert [row[0] for row in rows_of(kept, "doc_id")] == [-9, 1, 4, 6, 6, 7, None]
