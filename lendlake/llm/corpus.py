@@ -88,8 +88,12 @@ class Corpus:
 
     def texts_of(self, wanted: DataFrame) -> DataFrame:
         """``(key, doc_id, text)``, once for each document whose key is in ``wanted``."""
+        return self.without_repeats(self.all_texts_of(wanted))
+
+    def all_texts_of(self, wanted: DataFrame) -> DataFrame:
+        """``(key, doc_id, text)`` for every row whose key is in ``wanted``, repeated ones too."""
         keys = materialize(wanted.select("key").distinct())
-        return self.without_repeats(_joined(self.texts(), keys, "key", "left_semi"))
+        return _joined(self.texts(), keys, "key", "left_semi")
 
     def annotated(
         self, findings: DataFrame, columns: Callable[[Column], dict[str, Column]]

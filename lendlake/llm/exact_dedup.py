@@ -5,6 +5,7 @@ is a range of hashes. While some bucket holds too many bytes of distinct text, t
 and those buckets split. One task owns each bucket: it compares the bytes of texts with equal hashes
 and chains those that differ. Splitting cannot spread copies of one text, so a bucket swollen by
 copies gets overflow pages, which other tasks reduce to one entry per text before they are merged.
+A text whose hash occurs once has nothing to be compared with, so only its hash goes to the owner.
 
 Everything here is a DataFrame operation; no Python runs on the executors.
 """
@@ -68,17 +69,26 @@ def drop_exact_copies(
     return corpus.once_each(_verdicts(corpus, bucket_bytes, hash_bits=64))
 
 
-def _verdicts(corpus: Corpus, bucket_bytes: int, hash_bits: int) -> DataFrame:
+def _hashed(texts: DataFrame, hash_bits: int) -> DataFrame:
     spaced = F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
-    texts = corpus.texts().withColumn("text", spaced)
-    texts = texts.selectExpr(
+    return texts.withColumn("text", spaced).selectExpr(
         "*",
         f"shiftleft(xxhash64(text), {64 - hash_bits}) AS hash",
         "sha2(text, 256) AS text_sha256",
         f"octet_length(text) + {_ENTRY_BYTES}L AS bytes",
     )
-    rows = materialize(texts.drop("text"))
-    entries = _entries(texts, grow_directory(rows, bucket_bytes))
+
+
+def _verdicts(corpus: Corpus, bucket_bytes: int, hash_bits: int) -> DataFrame:
+    rows = materialize(_hashed(corpus.texts(), hash_bits).drop("text"))
+    repeated = materialize(rows.groupBy("hash").count().where("count > 1").select("hash"))
+    contested, alone = (
+        lookup_join(rows, repeated, ["hash"], how) for how in ("left_semi", "left_anti")
+    )
+    alone = alone.withColumn("bytes", F.lit(_ENTRY_BYTES))
+    directory = grow_directory(contested.unionByName(alone), bucket_bytes)
+    texts = _hashed(corpus.all_texts_of(contested), hash_bits)
+    entries = _entries(texts.unionByName(alone, allowMissingColumns=True), directory)
 
     # The owners have compared the bytes of all rows with one hash. Only where they found different
     # texts must a row's text be read again to tell which entry of the chain is its own.

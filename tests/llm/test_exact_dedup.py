@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 from lendlake.crosscheck import statements
-from lendlake.llm import queries
+from lendlake.llm import exact_dedup, queries
 from lendlake.llm.exact_dedup import drop_exact_copies, find_exact_copies, grow_directory
 from tests.llm.support import TEXT, ordered, prose, rows_of
 
@@ -32,6 +32,16 @@ def test_splits_overflow_pages_and_collisions_do_not_change_the_result(docs, has
     ]
 
 
+def test_only_texts_that_share_a_hash_travel_to_their_owner(docs, monkeypatch):
+    sent, entries = [], exact_dedup._entries
+    monkeypatch.setattr(
+        exact_dedup, "_entries", lambda texts, index: sent.append(texts) or entries(texts, index)
+    )
+    find_exact_copies(docs([(1, "a b"), (2, "a  b"), (3, "c"), (4, "d"), (4, "d")]))
+    expected = [(1, "a b"), (2, "a b"), (3, None), (4, "d"), (4, "d")]
+    assert rows_of(sent[0], "doc_id", "text") == expected
+
+
 def test_the_directory_doubles_for_crowded_ranges_and_copies_only_add_pages(spark):
     crowded = [(i << 56, 100) for i in range(32)]
     copies = [(-1, 100)] * 40
