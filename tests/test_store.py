@@ -6,7 +6,7 @@ from lendlake.operators.picks import MergeRule
 from lendlake.sources.catalogue import Catalogue
 from lendlake.sources.derived import append_and_derive
 from lendlake.sources.folders import Folder, materialize, reclaiming_scratch, release
-from lendlake.sources.store import TableSpec
+from lendlake.sources.store import TableSpec, clustered
 from tests.support import rows as r
 from tests.support.compare import by
 
@@ -189,3 +189,24 @@ def test_a_released_scratch_table_is_gone_and_others_stay(spark):
     release(done)
     assert not folder.exists()
     assert kept.count() == 3
+
+
+def test_a_partitioned_write_is_dealt_to_tasks_by_bytes(spark, monkeypatch):
+    rows = spark.range(20_000).selectExpr(
+        "id",
+        "IF(id % 50 = 0, NULL, id % 3) AS day",
+        "repeat('x', IF(id % 50 = 0, 100000, 10)) AS body",
+        "map('id', id) AS tags",
+    )
+
+    def most_bytes():
+        dealt = clustered(rows, ["day"])
+        assert dealt.schema == rows.schema
+        sizes = dealt.selectExpr("spark_partition_id() AS task", "length(body) AS size")
+        totals = [total for _, total in sizes.groupBy("task").sum("size").collect()]
+        assert sum(totals) == 400 * 100_000 + 19_600 * 10
+        return max(totals)
+
+    assert most_bytes() < 8_000_000
+    monkeypatch.setattr("lendlake.sources.store.WRITE_TASK_BYTES", 2_000_000)
+    assert most_bytes() < 3_500_000
