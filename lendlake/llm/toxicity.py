@@ -8,12 +8,14 @@ Every n-gram hashes to a bucket, and every bucket has a vector. A few words can
 toxic, so their signal is small beside the noise of all others. Each vector is therefore held the
 closer to zero, the less surely its n-grams lean to the toxic texts of the sample. Tasks train on
 shards of the sample, their models are averaged (Zinkevich et al., NIPS 2010), and the softmax is
-fitted once more to the whole sample.
+fitted once more to the whole sample. Tasks also merge the shards' counts and models, a block of
+buckets each, so the driver receives one model in small pieces however many shards there are.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +36,14 @@ _SKETCH_FACTORS = scrambled(np.arange(1, 5)) | 1
 _LEAST_LEAN = 0.02
 # With two classes, a softmax depends only on the difference of its outputs.
 _CONTRAST = np.array([-1, 1], np.float32)
-# A shard's model travels as rows of this many buckets. Each row also has the softmax.
-_BUCKETS_PER_ROW = 1 << 15
-_SHARD_MODEL = "shard int, buckets binary, embeddings binary, weights binary, biases binary"
+# Counts and models travel as rows for blocks of this many buckets. A model's rows have its softmax.
+_BUCKETS_PER_BLOCK = 1 << 13
+_BLOCKS = BUCKETS // _BUCKETS_PER_BLOCK
+_COUNTS = "block bigint, counts binary"
+_SHARD_MODEL = "block bigint, shard int, places binary, embeddings binary, softmax binary"
+_MODEL = "block bigint, embeddings binary, softmax binary"
+# The driver holds what it fetches several times over, so it takes a model in this many pieces.
+_MODEL_PIECES = 16
 
 
 @dataclass(frozen=True)
@@ -149,7 +156,7 @@ def _shard_models(
     freedom = sample.sparkSession.sparkContext.broadcast(_freedom(sharded, sampled, training))
     # Each class weighs as much as among all labels, however many of it were sampled.
     train = partial(_trained, freedom, shards * prior / sampled, np.log(prior), training)
-    return materialize(sharded.mapInArrow(train, _SHARD_MODEL))
+    return sharded.mapInArrow(train, _SHARD_MODEL)
 
 
 def _freedom(sample: DataFrame, sampled: np.ndarray, training: Training) -> np.ndarray:
@@ -157,11 +164,21 @@ def _freedom(sample: DataFrame, sampled: np.ndarray, training: Training) -> np.n
 
     No word makes a text harmless, so a lean to the clean texts counts for very little.
     """
-    having = np.zeros((2, BUCKETS), np.float32)
-    partial_counts = materialize(sample.mapInArrow(_document_frequencies, "counts binary"))
-    for row in partial_counts.toLocalIterator():
-        having += np.frombuffer(row.counts, np.float32).reshape(having.shape)
-    release(partial_counts)
+
+    def weighed(parts: pa.Table) -> pa.Table:
+        having = sum(np.frombuffer(counts, np.float32) for counts in parts["counts"].to_pylist())
+        factors = _factors(having.reshape(2, -1), sampled, training)
+        return pa.table({"block": parts["block"][:1], "factors": [factors.tobytes()]})
+
+    counts = sample.mapInArrow(_document_frequencies, _COUNTS).groupBy("block")
+    freedom = np.zeros((_BLOCKS, _BUCKETS_PER_BLOCK), np.float32)
+    for row in counts.applyInArrow(weighed, "block bigint, factors binary").toLocalIterator():
+        freedom[row.block] = np.frombuffer(row.factors, np.float32)
+    return freedom.ravel()
+
+
+def _factors(having: np.ndarray, sampled: np.ndarray, training: Training) -> np.ndarray:
+    """The freedom of buckets that so many of the sampled clean and toxic texts have."""
 
     def log_likelihood(counts: np.ndarray, total: int) -> np.ndarray:
         return sum(part * np.log(np.maximum(part, 1) / total) for part in (counts, total - counts))
@@ -184,7 +201,8 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
                 # An indexed increment counts a repeated index once.
                 counts[label][bags.buckets_of(row)] += 1
     if counts.any():
-        yield pa.record_batch({"counts": [counts.tobytes()]})
+        for block, part in enumerate(np.hsplit(counts, _BLOCKS)):
+            yield pa.record_batch({"block": [block], "counts": [part.tobytes()]})
 
 
 def _trained(
@@ -218,26 +236,35 @@ def _trained(
 
     descend([free, weights, biases], gradients, training.steps, rate=0.05)
     embeddings = (factors * free).T
-    for start in range(0, len(buckets) + 1, _BUCKETS_PER_ROW):
-        part = slice(start, start + _BUCKETS_PER_ROW)
-        values = [[each.tobytes()] for each in (buckets[part], embeddings[part], weights, biases)]
-        names = ["shard", "buckets", "embeddings", "weights", "biases"]
-        yield pa.record_batch([shard["shard"][:1], *values], names)
+    bounds = np.searchsorted(buckets, _BUCKETS_PER_BLOCK * np.arange(_BLOCKS + 1))
+    places, softmax = buckets % _BUCKETS_PER_BLOCK, np.vstack([weights, biases])
+    for block, (start, end) in enumerate(pairwise(bounds)):
+        values = [[each.tobytes()] for each in (places[start:end], embeddings[start:end], softmax)]
+        names = ["block", "shard", "places", "embeddings", "softmax"]
+        yield pa.record_batch([[block], shard["shard"][:1], *values], names)
 
 
 def _averaged(shard_models: DataFrame, dimensions: int) -> ToxicityModel:
     """The mean of the softmaxes, and for each bucket the mean over the shards that have it."""
-    embeddings, holders = (np.zeros((BUCKETS, width), np.float32) for width in (dimensions, 1))
-    softmaxes = {}
-    for row in shard_models.toLocalIterator():
-        buckets = np.frombuffer(row.buckets, np.int32)
-        embeddings[buckets] += np.frombuffer(row.embeddings, np.float32).reshape(-1, dimensions)
-        holders[buckets] += 1
-        softmaxes[row.shard] = np.frombuffer(row.weights + row.biases, np.float32).reshape(-1, 2)
-    release(shard_models)
-    embeddings /= np.maximum(holders, 1)
-    softmax = np.mean(list(softmaxes.values()), axis=0)
-    return ToxicityModel(embeddings, softmax[:-1], softmax[-1])
+
+    def mean(parts: pa.Table) -> pa.Table:
+        totals, holders = (np.zeros((_BUCKETS_PER_BLOCK, n), np.float32) for n in (dimensions, 1))
+        softmaxes = []
+        for part in parts.sort_by("shard").to_pylist():
+            places = np.frombuffer(part["places"], np.int32)
+            totals[places] += np.frombuffer(part["embeddings"], np.float32).reshape(-1, dimensions)
+            holders[places] += 1
+            softmaxes.append(np.frombuffer(part["softmax"], np.float32))
+        means = {"embeddings": totals / np.maximum(holders, 1), "softmax": np.mean(softmaxes, 0)}
+        packed = {name: [values.tobytes()] for name, values in means.items()}
+        return pa.table({"block": parts["block"][:1], **packed})
+
+    blocks = shard_models.repartition(_MODEL_PIECES, "block").groupBy("block")
+    embeddings = np.zeros((_BLOCKS, _BUCKETS_PER_BLOCK * dimensions), np.float32)
+    for row in blocks.applyInArrow(mean, _MODEL).toLocalIterator():
+        embeddings[row.block] = np.frombuffer(row.embeddings, np.float32)
+        softmax = np.frombuffer(row.softmax, np.float32).reshape(-1, 2).copy()
+    return ToxicityModel(embeddings.reshape(BUCKETS, dimensions), softmax[:-1], softmax[-1])
 
 
 def _rescaled(model: ToxicityModel, sample: DataFrame, importance: np.ndarray) -> ToxicityModel:

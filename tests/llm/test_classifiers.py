@@ -251,3 +251,24 @@ def test_odd_rows_and_labels(odd_docs, docs, labels, fit, score, column, marks):
 def test_without_documents_or_labels_nothing_is_toxic(odd_docs, docs, labels):
     kept = drop_toxic(odd_docs, fit_toxicity(docs([]), labels([])))
     assert (kept.columns, kept.count()) == (odd_docs.columns, len(ODD_ROWS))
+
+
+def test_the_driver_fetches_one_model_in_small_rows_however_many_shards_train(
+    docs, labels, monkeypatch
+):
+    rows = docs(insulting_rows())
+    marks = labels([(i, int(i % 5 == 0)) for i, _ in insulting_rows()])
+    fetch, fetched = type(rows).toLocalIterator, []
+
+    def measured(frame):
+        for row in fetch(frame):
+            fetched[-1].append(sum(len(value) for value in row if not isinstance(value, int)))
+            yield row
+
+    monkeypatch.setattr(type(rows), "toLocalIterator", measured)
+    for shard_bytes in (1 << 20, 50_000):
+        fetched.append([])
+        fit_toxicity(rows, marks, training=Training(shard_bytes=shard_bytes, steps=2))
+    one, several = fetched
+    assert sum(several) == sum(one)
+    assert max(several) < 1 << 20
