@@ -24,6 +24,16 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if _is_small(stored) else stored
 
 
+def sparse_join(rows: DataFrame, stored: DataFrame, column: str) -> DataFrame:
+    """An inner join of wide rows to a stored table, which shuffles few rows without a partner."""
+    if _is_small(stored):
+        return rows.join(F.broadcast(stored), column)
+    key = _unused_name()
+    hashed = (side.withColumn(key, F.xxhash64(column)) for side in (rows, stored))
+    possible, _ = split_by_membership(*hashed, key)
+    return possible.drop(key).join(stored, column)
+
+
 def _is_small(stored: DataFrame) -> bool:
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_TABLE_ROW_BYTES
     return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES

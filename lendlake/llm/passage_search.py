@@ -25,7 +25,7 @@ from lendlake.functions.sql import exprs
 from lendlake.llm.arrays import Ragged
 from lendlake.llm.batches import structs
 from lendlake.llm.bloom import split_by_membership
-from lendlake.llm.corpus import broadcast_if_small
+from lendlake.llm.corpus import sparse_join
 from lendlake.operators.joins import lookup_join
 from lendlake.sources.folders import materialize, release
 
@@ -123,12 +123,16 @@ def _intervals(
     excerpts: DataFrame, doubtful: DataFrame, counts: DataFrame, passages: "Passages"
 ) -> DataFrame:
     """The ``_INTERVALS`` of the doubtful passages."""
-    asking = excerpts.join(broadcast_if_small(doubtful), "excerpt")
-    asking = asking.selectExpr("*", "array_min(wanted.at) AS low", "array_max(wanted.at) AS high")
-    own = _occurrences(asking, "low", "high").where(f"i > low AND i < high + {passages.reach}")
+    asking = excerpts.where("wanting").select("key", "excerpt", "shingles")
+    extents = doubtful.selectExpr(
+        "excerpt", "array_min(wanted.at) AS low", "array_max(wanted.at) AS high"
+    )
+    own = _occurrences(sparse_join(asking, extents, "excerpt"), "low", "high")
+    own = own.where(f"i > low AND i < high + {passages.reach}")
     known = lookup_join(own, counts, ["shingle"], "inner").where("excerpt + i > first")
     seen = F.expr("collect_list(struct(i, count, first - excerpt AS first, doubles)) AS seen")
-    rows = asking.join(known.groupBy("excerpt").agg(seen), "excerpt")
+    rows = sparse_join(asking, doubtful, "excerpt")
+    rows = rows.join(known.groupBy("excerpt").agg(seen), "excerpt")
     rows = rows.select("key", "excerpt", "shingles", "wanted", "seen")
     return rows.mapInArrow(partial(_anchored, passages), _INTERVALS)
 
@@ -239,7 +243,7 @@ def _laid_against(
     drawn = materialize(asked.agg(F.expr(f"collect_list({hit}) AS hits")))
 
     context = f"slice(shingles, low + 1, high - low + {passages.reach}) AS context"
-    holders = excerpts.join(broadcast_if_small(drawn), "excerpt").selectExpr("*", "inline(hits)")
+    holders = sparse_join(excerpts, drawn, "excerpt").selectExpr("*", "inline(hits)")
     holders = holders.where(f"low + {passages.reach} <= size(shingles)").selectExpr(
         "shingle", "tile", f"struct(excerpt + low AS place, doubles, doc_id, {context}) AS holder"
     )

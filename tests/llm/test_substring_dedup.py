@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from lendlake.llm import queries, window_votes
+from lendlake.llm import passage_search, queries, window_votes
 from lendlake.llm.arrays import Ragged
 from lendlake.llm.compact_windows import compact_windows
 from lendlake.llm.corpus import Corpus
@@ -245,3 +245,36 @@ def test_the_report_cuts_all_exact_repeats_and_only_near_ones(spark, sample_dir,
             earlier = (passages(source)[: before.get(source)] for source in source_ids)
             theirs = [each for held in earlier for each in held if each & reach]
             assert any(jaccard(ours, other) >= 0.8 for ours in around for other in theirs)
+
+
+def shuffled_bytes(plan):
+    written, children = plan.metrics().get("shuffleBytesWritten"), plan.children()
+    below = sum(shuffled_bytes(children.apply(i)) for i in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_excerpts_without_a_doubtful_passage_stay_out_of_the_shuffle(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    monkeypatch.setattr("lendlake.llm.corpus.MAX_BROADCAST_BYTES", 0)
+    excerpts = spark.range(2000).selectExpr(
+        "id AS key",
+        "id * 1000 AS excerpt",
+        "transform(sequence(0, 99), i -> xxhash64(id, i)) AS shingles",
+        "true AS wanting",
+    )
+    doubtful = spark.createDataFrame(
+        [(7000, [(0, 0, 9)])], "excerpt long, wanted array<struct<at: int, start: int, end: int>>"
+    )
+    counts = excerpts.where("key = 7").selectExpr(
+        "explode(shingles) AS shingle", "2L AS count", "0L AS first", "0 AS doubles"
+    )
+    intervals = passage_search._intervals(excerpts, doubtful, counts, Passages())
+    assert {row.key for row in intervals.collect()} == {7}
+    assert 0 < shuffled_bytes(intervals._jdf.queryExecution().executedPlan()) < 2000 * 100 * 8 / 10
+
+
+def test_near_repeats_are_the_same_where_nothing_fits_a_broadcast(docs, monkeypatch):
+    rows = docs([(i, edited(prose(70, i // 3), *[(10, 40), (), (25,)][i % 3])) for i in range(90)])
+    expected = rows_of(remove_repeated_passages(rows))
+    monkeypatch.setattr("lendlake.llm.corpus.MAX_BROADCAST_BYTES", 0)
+    assert rows_of(remove_repeated_passages(rows)) == expected
