@@ -1,15 +1,18 @@
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from lendlake import jobs
+from lendlake.plans.ingest import loading
 from lendlake.plans.ingest.bureau import BUREAU
 from lendlake.plans.ingest.extract import EXPORT_FOLDER, EXPORTED_FILES
 from lendlake.plans.ingest.fraud import FRAUD
 from lendlake.plans.ingest.landing import HASH_LOG, MANIFEST, RAW_OBJECTS
 from lendlake.plans.ingest.profiles import HEADER, PROFILES
 from lendlake.plans.ingest.screenings import SCREENINGS
+from lendlake.sources.lake import Lake
 from tests.support import rows as r
 from tests.support.brute_force import sha256
 from tests.support.compare import assert_same_rows, by, only
@@ -285,3 +288,21 @@ def test_empty_files_are_logged_and_declared_encodings_are_ignored(lake, stored,
         reports = jobs.bureau_folder_ingest(lake.spark, str(folder), lake.output_dir)
     assert by("bureau_batch_id", reports).keys() == {"é-ISO-8859-1", "é-UTF-16"}
     assert only(stored(BUREAU.errors), "error") == [{"error": "malformed_xml"}]
+
+
+def test_later_jobs_search_for_unloaded_objects_only_if_there_can_be_some(lake, run, monkeypatch):
+    search = Mock(wraps=loading.unprocessed)
+    monkeypatch.setattr(loading, "unprocessed", search)
+
+    def events_and_searches():
+        search.reset_mock()
+        later = Lake(lake.spark, lake.input_dir, lake.output_dir)
+        return SCREENINGS.conformed(later, "aml_event_id").count(), search.call_count
+
+    r.write_tables(lake.input_dir, bronze_objects=[r.screening("e1"), r.screening("e2")])
+    run(jobs.aml_reconcile, max_objects=1)
+    assert events_and_searches() == (2, 1)
+    run(jobs.aml_reconcile)
+    assert events_and_searches() == (2, 0)
+    r.write_tables(lake.input_dir, bronze_objects=[r.screening("e3")])
+    assert events_and_searches() == (3, 1)
