Halve the CPU of decontamination by splitting words at listed separators

Symptom: The decontamination query (benchmark_overlap) took 467 CPU seconds a GB, nearly all of it in its two scans of the text.
Evidence: On 0.51 GB the search scan used 137 JVM CPU seconds, and the scan that only counts words 94. Both matched every word against a negated class of four ranges, which Java tries one by one for each character.
Fix: List the separators, so that Java looks them up in one table, and split at them instead of extracting each word. The words are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 870 -> 488 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 123 -> 123 MB; at 6 GB of input CPU 6293 -> 1919 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 12.16 -> 12.16 GB, longest task 71 -> 33 s, peak JVM execution memory of a task 211 -> 211 MB; with hot keys, at 0.6 GB of input CPU 464 -> 338 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -22,8 +22,9 @@ from lendlake.sources.folders import materialize
 NGRAM_WORDS = 13
 CONTAMINATED_SHARE = 0.05
 
-# All of ASCII but digits and letters.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# All of ASCII but digits and letters. Java's regular expressions look listed characters up in one
+# table, whereas they try ranges one after another, at several times the cost.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 # A window is hashed whole only if some n-gram opens with the same few words.
 _OPENING_WORDS = 3
 # Texts are scanned in overlapping segments, so that no row of the scan carries a long text.
@@ -32,8 +33,11 @@ _SEGMENT_WORDS = 256
 
 def words_of(text: Column) -> Column:
     """The runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased."""
-    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]+"), 0)
+    return _words_as_written(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
+def _words_as_written(text: Column) -> Column:
+    return F.array_remove(F.split(text, f"[{_SEPARATORS}]+"), "")
 
 
 @dataclass(frozen=True)
@@ -145,7 +149,7 @@ def find_contamination(
     return corpus.annotated(
         _findings(corpus, benchmark, share),
         lambda found: {
-            "n_words": F.regexp_count(corpus.text, F.lit(f"[^{_SEPARATORS}]+")).cast("bigint"),
+            "n_words": F.size(_words_as_written(corpus.text)).cast("bigint"),
             "n_hit": F.coalesce(found["length"], F.lit(0)),
             "hit_spans": or_empty(found["spans"]),
             "item_ids": or_empty(found["item_ids"]),

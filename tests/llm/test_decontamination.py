@@ -1,11 +1,22 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendlake.crosscheck import statements
 from lendlake.llm import queries
-from lendlake.llm.decontamination import Benchmark, drop_contaminated, find_contamination
-from tests.llm.support import LONG_TEXT, ODD_ROWS, TEXT, benchmark_hits, ordered, prose, rows_of
+from lendlake.llm.decontamination import Benchmark, drop_contaminated, find_contamination, words_of
+from tests.llm.support import (
+    LONG_TEXT,
+    ODD_ROWS,
+    TEXT,
+    benchmark_hits,
+    benchmark_words,
+    ordered,
+    plan_of,
+    prose,
+    rows_of,
+)
 
 MEASURES = ("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
 ITEM = prose(20, seed=10)
@@ -59,3 +70,25 @@ def test_odd_rows(odd_docs, docs, benchmark_of):
     assert rows_of(kept, "doc_id", "text") == ordered(row for row in ODD_ROWS if row[1] != TEXT)
     assert find_contamination(docs([]), benchmark).collect() == []
     assert drop_contaminated(odd_docs, benchmark_of([])).count() == len(ODD_ROWS)
+
+
+def test_words_are_cut_at_listed_separators_and_not_matched_one_by_one(docs, benchmark_of):
+    rows = docs([(1, ITEM)])
+    counted = find_contamination(rows, benchmark_of([(1, ITEM)])).select("n_words")
+    for plan in map(plan_of, (counted, rows.select(words_of(F.col("text"))))):
+        assert "regexp_extract_all" not in plan
+        assert r"[\x00\x01\x02" in plan
+
+
+def test_only_ascii_characters_part_words_or_change_case(spark, benchmark_of):
+    # Made up for the test: every character up to U+017F, and bytes that are not UTF-8.
+    texts = [f"{char}A{char}b{char * 2}".encode() for char in map(chr, range(0x180))]
+    texts += [b"", b" ?! ", "ΟΔΟΣ\u2028İ 🙂\u3000K".encode(), b"A\xff b\xe2\x82 \x80,\xc3", None]
+    rows = spark.createDataFrame(enumerate(texts), "doc_id bigint, text binary")
+    found = find_contamination(rows, benchmark_of([(1, "a b")]))
+    found = found.withColumn("words", words_of(F.col("text").cast("string")))
+    words = [benchmark_words(text.decode(errors="replace")) for text in texts[:-1]]
+    assert rows_of(found, "doc_id", "words", "n_words", "contaminated") == [
+        *((doc_id, each, len(each), each == ["a", "b"]) for doc_id, each in enumerate(words)),
+        (len(words), None, 0, False),
+    ]
