@@ -18,6 +18,7 @@ from lendlake.plans.quality.publication import (
 )
 from lendlake.plans.quality.rules import (
     MUST_PASS,
+    TALLIED_IDS,
     WARN,
     Metric,
     Rule,
@@ -333,6 +334,28 @@ def test_ten_violations_give_ten_samples_without_personal_data(lake):
     assert "private" not in str(result.samples)
 
 
+@pytest.mark.parametrize(
+    ("distinct", "passes"),
+    [(0, 1), (3, 1), (TALLIED_IDS, 1), (TALLIED_IDS + 1, 2), (5 * TALLIED_IDS, 2)],
+)
+def test_samples_are_the_least_ids_and_need_no_second_pass_while_few(lake, distinct, passes):
+    numbers = lake.spark.range(10_000).selectExpr("string(id) AS id")
+    in_one_slot = [row.id for row in numbers.where("pmod(xxhash64(id), 10) = 0").take(distinct)]
+    violating = [*in_one_slot, *in_one_slot[::2], None, None]
+    records = [(each, True) for each in violating] + [("", False), ("!", None)]
+    read = lake.spark.sparkContext.accumulator(0)
+
+    def counted(record):
+        read.add(1)
+        return record
+
+    rows = lake.spark.sparkContext.parallelize(records, 3).map(counted)
+    measure = Violations(lambda _: rows.toDF("id string, bad boolean"), "bad", "id")
+    (result,) = evaluate(lake, [Rule("some", MUST_PASS, "gold", measure=measure)], AS_OF)
+    assert (result.violation_count, result.samples) == (len(violating), sorted(in_one_slot)[:10])
+    assert read.value == passes * len(records)
+
+
 def test_a_storage_failure_is_raised_instead_of_being_blamed_on_the_rule(lake):
     Path(lake.input_dir, "decisions.parquet", "part-cut.parquet").write_text("made-up junk")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
