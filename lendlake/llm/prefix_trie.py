Number turns in the prefix trie only where a conversation must be cut

Symptom: The prefix trie query (conversation_trie) sampled, shuffled and numbered every turn, then shuffled twice more to build the paths.
Evidence: On 0.05 GB those stages took 5.5 of 18.4 raw JVM CPU seconds and shuffled 11 MB. The numbers only say where to cut a conversation that fills a path; other turns just need sorting.
Fix: Count the turns of each conversation and gather the shorter ones in one grouping, whose groups stay under a path's length. Longer ones are numbered in blocks as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 324 -> 259 s, shuffle 0.12 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 654 -> 506 s, shuffle 1.13 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 153 -> 153 MB; with hot keys, at 0.6 GB of input CPU 259 -> 272 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.sql import exprs
-from lendlake.llm.corpus import text_of
+from lendlake.llm.corpus import broadcast_if_small, text_of
 from lendlake.llm.trie_forest import FOREST_SCHEMA, SYMBOL_BYTES, TALLIES, contract_forest
 from lendlake.operators.joins import lookup_join
 from lendlake.operators.ordered import with_totals_before
@@ -119,6 +119,36 @@ def _digest(value: str) -> str:
 def _paths(symbols: DataFrame, ids: DataFrame, turns_per_path: int) -> DataFrame:
     """``(conv_id, offset, path, sizes, goes_on)``, where ``offset`` turns come before the path.
 
+    Numbering turns takes several passes and shuffles, and only conversations to be cut need it.
+    """
+    lengths = symbols.groupBy("conv_id").count()
+    too_long = lengths.where(f"count >= {turns_per_path}").select("conv_id")
+    to_cut = broadcast_if_small(materialize(too_long))
+    steps = symbols.selectExpr("conv_id", "struct(turn, symbol, size) AS step")
+    uncut = steps.unionByName(ids, allowMissingColumns=True).join(to_cut, "conv_id", "left_anti")
+    opening = _digest("''")
+    whole = _gathered(uncut, "conv_id").selectExpr(
+        "conv_id", "0L AS offset", f"concat({opening}, symbols) AS path", "sizes", "false goes_on"
+    )
+    return whole.union(_cut_paths(symbols.join(to_cut, "conv_id", "left_semi"), turns_per_path))
+
+
+def _gathered(steps: DataFrame, *by: str) -> DataFrame:
+    """The ``symbols`` and ``sizes`` of each group's steps, in order."""
+    return (
+        steps.groupBy(*by)
+        .agg(F.expr("sort_array(collect_list(step)) AS steps"))
+        .selectExpr(
+            *by,
+            "unhex(array_join(transform(steps.symbol, s -> hex(s)), '')) AS symbols",
+            "array_prepend(steps.size, 0L) AS sizes",
+        )
+    )
+
+
+def _cut_paths(symbols: DataFrame, turns_per_path: int) -> DataFrame:
+    """The paths of conversations that fill at least one.
+
     A full path is always followed by another, if need be without turns, so that the node at which
     they meet has all its members on both sides.
     """
@@ -131,22 +161,11 @@ def _paths(symbols: DataFrame, ids: DataFrame, turns_per_path: int) -> DataFrame
             struct({offset.format("(place + 1)", turns_per_path)}, NULL AS step)),
             1, IF((place + 1) % {turns_per_path} = 0, 2, 1)))""",
     )
-    grouped = (
-        steps.unionByName(ids.selectExpr("conv_id", "0L AS offset"), allowMissingColumns=True)
-        .groupBy("conv_id", "offset")
-        .agg(F.expr("sort_array(collect_list(step)) AS steps"))
-        .selectExpr(
-            "conv_id",
-            "offset",
-            "unhex(array_join(transform(steps.symbol, s -> hex(s)), '')) AS symbols",
-            "array_prepend(steps.size, 0L) AS sizes",
-        )
-    )
     in_order = "PARTITION BY conv_id ORDER BY offset"
     before = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     halves = (f"bit_xor(xxhash64({half}, offset, symbols)) {before}" for half in range(2))
     opening = _digest(f"concat_ws(':', {', '.join(halves)})")
-    return grouped.selectExpr(
+    return _gathered(steps, "conv_id", "offset").selectExpr(
         "conv_id",
         "offset",
         f"concat({opening}, symbols) AS path",

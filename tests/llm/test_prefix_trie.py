@@ -7,8 +7,10 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
+from lendlake.llm import prefix_trie
 from lendlake.llm.prefix_trie import TrieLayout, build_prefix_trie
 from lendlake.llm.queries import read_table, trie_report
+from lendlake.operators.ordered import with_totals_before
 from tests.llm.support import LONG_TEXT, ordered, rows_of
 
 COLUMNS = "conv_id bigint, turn bigint, role string, text string"
@@ -117,3 +119,22 @@ def test_tied_turns_have_one_order_in_all_conversations(spark):
 @pytest.mark.parametrize("conversations", [{}, {4: [], 10: []}])
 def test_no_turns_give_at_most_the_root(trie_of, conversations):
     assert rows_of(trie_report(trie_of(conversations))) == listing_every_prefix(conversations)
+
+
+def test_only_conversations_that_fill_a_path_are_numbered(spark, monkeypatch):
+    numbered = set()
+
+    def noting(turns, *columns, **totals):
+        numbered.update(row.conv_id for row in turns.collect())
+        return with_totals_before(turns, *columns, **totals)
+
+    monkeypatch.setattr(prefix_trie, "with_totals_before", noting)
+    turns = [(None, None, None), (4, "bot", "a"), (4, "bot", "a"), (9, "user", "")]
+    rows = [(length, *turn) for length in (1, 3, 4) for turn in reversed(turns[:length])]
+    table = spark.createDataFrame(rows + [(None, *turn) for turn in turns], COLUMNS)
+    ids = spark.createDataFrame([(0,), (0,), (3,), (4,), (4,), (None,)], "conv_id bigint")
+    trie = build_prefix_trie(table, conversations=ids, layout=TrieLayout(turns_per_path=4))
+    assert numbered == {4}
+    texts = [(role or "", text or "") for _, role, text in turns]
+    expected = listing_every_prefix({length: texts[:length] for length in (0, 1, 3, 4)})
+    assert rows_of(trie_report(trie)) == expected
