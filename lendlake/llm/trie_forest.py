Stop the prefix trie's sweep from building Python objects row by row

Symptom: The prefix trie query (conversation_trie) spent 26 Python CPU seconds a GB, most of them in the union-find sweep.
Evidence: A profile puts the time in copying a dict for every node, copying components, and converting Arrow values one at a time, not in the unions.
Fix: Nodes are small records, a finished component moves up in place, and batches are converted by column. The method and the rows are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 324 -> 259 s, shuffle 0.12 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 654 -> 506 s, shuffle 1.13 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 153 -> 153 MB; with hot keys, at 0.6 GB of input CPU 259 -> 272 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -9,8 +9,9 @@ several tasks are merged by the very same sweep.
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from itertools import batched, pairwise
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -28,6 +29,24 @@ _ROWS = pa.schema(
 )
 FOREST_SCHEMA = from_arrow_schema(_ROWS)
 _ROWS_PER_BATCH = 10_000
+_top_node = attrgetter(*TALLIES, "offset", "was_open")
+
+
+@dataclass(slots=True)
+class _Node:
+    """A node of ``level`` symbols whose subtree is complete, with its name and its parent's."""
+
+    conv_id: int
+    n_convs: int
+    n_children: int
+    n_leaves: int
+    saved_tokens: int
+    offset: int
+    was_open: bool
+    level: int
+    node: bytes
+    parent: bytes
+    parent_conv_id: int | None
 
 
 @dataclass(slots=True)
@@ -35,7 +54,7 @@ class _Component:
     """Neighbouring entries, by the node of ``level`` symbols above them and what hangs from it.
 
     The tallies cover the conversations that end at the node and its complete subtrees. ``waiting``
-    are the rows of those subtrees' top nodes, which still lack their parent's conversation.
+    are those subtrees' top nodes, which still lack their parent's conversation.
     """
 
     path: bytes
@@ -50,7 +69,7 @@ class _Component:
     n_children: int = 0
     n_leaves: int = 0
     saved_tokens: int = 0
-    waiting: list[dict] = field(default_factory=list)
+    waiting: list[_Node] = field(default_factory=list)
 
     def absorb(self, other: "_Component") -> None:
         """Take in another component that has the same top node."""
@@ -79,7 +98,7 @@ class Sweep:
     """The finished ``nodes`` and the ``bundles`` of some entries, which are all if ``whole``."""
 
     def __init__(self, entries: list[dict], whole: bool):
-        self.nodes: list[dict] = []
+        self.nodes: list[_Node] = []
         self._bundles: dict[int, dict] = {}
         ends = () if whole else (0, len(entries) - 1)
         components = [
@@ -112,13 +131,11 @@ class Sweep:
         """The component as a part of its ancestor at ``level``."""
         if below.level == level:
             return below
-        above = _Component(below.path, below.sizes, below.offset, level, below.is_open)
         if below.is_open:
             self._contract(below)
-            return above
-        top = self._finish(below, level)
-        tallies = {name: top[name] for name in TALLIES} | {"n_children": 1}
-        return replace(above, **tallies, place=below.place, waiting=[top])
+            return _Component(below.path, below.sizes, below.offset, level, is_open=True)
+        self._finish(below, level)
+        return below
 
     def _contract(self, component: _Component) -> None:
         self.nodes += component.waiting
@@ -129,36 +146,53 @@ class Sweep:
                 "was_open": True,
             }
 
-    def _finish(self, component: _Component, above: int) -> dict:
-        """Make its top node and that node's ancestors below ``above``, and return the highest."""
-        self.nodes += (row | {"parent_conv_id": component.conv_id} for row in component.waiting)
+    def _finish(self, component: _Component, above: int) -> None:
+        """Move a component up to level ``above``, making each node that it leaves behind."""
         digest = hashlib.sha256(component.path[: above * SYMBOL_BYTES])
         names = [digest.digest()[:SYMBOL_BYTES]]
         for level in range(above, component.level):
             digest.update(component.path[level * SYMBOL_BYTES : (level + 1) * SYMBOL_BYTES])
             names.append(digest.digest()[:SYMBOL_BYTES])
 
-        row = component.tallies() | {"was_open": component.was_open}
-        row["n_leaves"] += not component.n_children
+        for child in component.waiting:
+            child.parent_conv_id = component.conv_id
+        self.nodes += component.waiting
+        component.n_leaves += not component.n_children
         for level in range(component.level, above, -1):
-            if level < component.level:
-                self.nodes.append(row | {"parent_conv_id": component.conv_id})
-                row.update(n_children=1, was_open=False)
-            row["saved_tokens"] += (component.n_convs - 1) * component.sizes[level - 1]
-            row.update(level=level, node=names.pop(), parent=names[-1])
-        return row
+            component.saved_tokens += (component.n_convs - 1) * component.sizes[level - 1]
+            node = _Node(*_top_node(component), level, names.pop(), names[-1], component.conv_id)
+            self.nodes.append(node)
+            component.n_children, component.was_open = 1, False
+        highest = self.nodes.pop()
+        highest.parent_conv_id = None
+        component.level, component.waiting = above, [highest]
 
 
-def contract_forest(whole: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sweep a task's entries batch by batch. Unless they are the ``whole``, bundles are left."""
+def _entries(batch: pa.RecordBatch) -> list[dict]:
+    """Rows without nulls, converted by column, which spares an Arrow object for each value."""
+    names = batch.schema.names
+    columns = {name: batch[name].to_numpy(zero_copy_only=False).tolist() for name in names}
+    columns["sizes"] = [sizes.tolist() for sizes in columns["sizes"]]
+    return [dict(zip(names, row, strict=True)) for row in zip(*columns.values(), strict=True)]
+
 
-    def in_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_pylist(some, _ROWS) for some in batched(rows, _ROWS_PER_BATCH))
+def _node_batches(nodes: list[_Node]) -> Iterator[pa.RecordBatch]:
+    for some in batched(nodes, _ROWS_PER_BATCH):
+        blank = {column.name: pa.nulls(len(some), column.type) for column in _ROWS}
+        filled = {name: list(map(attrgetter(name), some)) for name in _Node.__slots__}
+        yield pa.RecordBatch.from_pydict(blank | filled, _ROWS)
 
+
+def contract_forest(whole: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sweep a task's entries batch by batch. Unless they are the ``whole``, bundles are left."""
     bundles = []
     for batch in batches:
-        sweep = Sweep(bundles + batch.to_pylist(), whole=False)
+        sweep = Sweep(bundles + _entries(batch), whole=False)
         bundles = sweep.bundles
-        yield from in_batches(sweep.nodes)
-    placed = (bundle | {"place": place} for place, bundle in enumerate(bundles))
-    yield from in_batches(Sweep(bundles, whole=True).nodes if whole else placed)
+        yield from _node_batches(sweep.nodes)
+    if whole:
+        yield from _node_batches(Sweep(bundles, whole=True).nodes)
+    else:
+        placed = (bundle | {"place": place} for place, bundle in enumerate(bundles))
+        for some in batched(placed, _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(some, _ROWS)

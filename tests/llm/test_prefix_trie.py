@@ -1,15 +1,18 @@
 """All conversations here are made up for the tests."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lendlake.llm import prefix_trie
 from lendlake.llm.prefix_trie import TrieLayout, build_prefix_trie
 from lendlake.llm.queries import read_table, trie_report
+from lendlake.llm.trie_forest import SYMBOL_BYTES, TALLIES, contract_forest
 from lendlake.operators.ordered import with_totals_before
 from tests.llm.support import LONG_TEXT, ordered, rows_of
 
@@ -138,3 +141,20 @@ def test_only_conversations_that_fill_a_path_are_numbered(spark, monkeypatch):
     texts = [(role or "", text or "") for _, role, text in turns]
     expected = listing_every_prefix({length: texts[:length] for length in (0, 1, 3, 4)})
     assert rows_of(trie_report(trie)) == expected
+
+
+def test_a_sweep_holds_little_for_each_node_and_takes_empty_batches():
+    chance, turns = random.Random(0), 50
+    alike = dict.fromkeys(TALLIES, 0) | {"n_convs": 1, "offset": 0, "sizes": [2**62] * turns}
+    paths = sorted(chance.randbytes(turns * SYMBOL_BYTES) for _ in range(400))
+    batch = pa.RecordBatch.from_pylist(
+        [alike | {"conv_id": 2**62 + at, "path": path} for at, path in enumerate(paths)]
+    )
+    nodes = pa.Table.from_batches(contract_forest(True, [batch[:0], batch, batch[:0]]))
+    assert sorted(nodes["conv_id"].to_pylist()) == sorted(batch["conv_id"].to_pylist() * turns)
+    tracemalloc.start()
+    try:
+        list(contract_forest(True, [batch]))
+        assert tracemalloc.get_traced_memory()[1] < 350 * len(nodes)
+    finally:
+        tracemalloc.stop()
