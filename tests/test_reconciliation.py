@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 
 from lendlake import jobs
+from lendlake.plans.decisions.replay import replay_some
 from lendlake.plans.quality.alerts import ALERTS
 from lendlake.plans.quality.gate import RESULTS
 from lendlake.plans.quality.markers import MARKERS
@@ -112,6 +113,23 @@ def test_a_window_reports_its_own_days_and_finds_counterparts_beyond_them(lake,
     assert {row["hold_publication"] for row in quiet} == {False}
 
 
+def test_the_daily_replay_keeps_odd_snapshots_and_does_not_reread_history(lake, run, monkeypatch):
+    files = []
+
+    def watched(snapshots, objects):
+        files.extend(snapshots.inputFiles())
+        return replay_some(snapshots, objects)
+
+    monkeypatch.setattr("lendlake.plans.reconciliation.cross_store.replay_some", watched)
+    # Made up for the test: no hash matches, so every replayed row counts as a failure.
+    recent = [r.snapshot("twice", "d"), r.snapshot("twice", "d"), r.snapshot("unlinked", None)]
+    others = [r.snapshot("old", "d", "2025-06-01 10:00"), r.snapshot("x", "d", snapshot_ts=None)]
+    r.write_tables(lake.input_dir, decision_snapshots=recent + others)
+    assert by("check_name", run(jobs.reconcile_cross_store))["replay"]["failures"] == len(recent)
+    assert files
+    assert not any("decision_snapshots" in file for file in files)
+
+
 def test_the_replay_sample_has_its_size_even_if_the_first_lots_fall_short(lake, run, monkeypatch):
     monkeypatch.setattr("lendlake.plans.reconciliation.cross_store.SPARE_DEVIATIONS", -3)
     r.write_tables(lake.input_dir, decision_snapshots=[r.snapshot(f"s{n}", "d") for n in range(60)])
